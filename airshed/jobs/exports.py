@@ -1,0 +1,32 @@
+"""Jobs that take in the history kept in older CSV exports."""
+
+from pyspark.sql import DataFrame
+
+from airshed.jobs.run import Run, recorded
+from airshed.operators.cleaning import LayoutDifference, leaky_columns
+from airshed.operators.merging import merge_export
+from airshed.sources import exports
+from airshed.sources.store import Store
+
+
+def run_import(store: Store, lines: DataFrame) -> Run:
+    """Convert exported lines to storage types, setting aside those without a readable time."""
+    with recorded(store, "import") as run:
+        store.rejected_lines.upsert(exports.unreadable_lines(lines))
+        run.outputs["imported"] = store.publish("imported_lines", exports.import_lines(lines))
+        run.completed("import", dropped_columns=leaky_columns(lines.columns))
+    return run
+
+
+def run_export_merge(store: Store, lines: DataFrame, loads: DataFrame) -> Run:
+    """Merge each station's newest full export with the load log.
+
+    If the two share too few columns, the run fails and the stored result stays as it was.
+    """
+    with recorded(store, "export-merge") as run:
+        difference = LayoutDifference.between(lines.columns, loads.columns)
+        run.completed("compare", only_exported=difference.missing, only_loaded=difference.extra)
+        merged = merge_export(exports.newest_full_export(lines), loads)
+        run.outputs["merged"] = store.publish("merged_history", merged)
+        run.completed("merge")
+    return run

@@ -1,0 +1,73 @@
+"""A folder of numbered writes, each of which is visible completely or not at all.
+
+Plain files offer no transactions. Every write therefore goes to a new subfolder and is sealed
+with a manifest afterwards. Readers skip unsealed folders, so a stopped job leaves nothing
+half-written in sight, and nothing is ever overwritten or deleted. One writer at a time is assumed.
+"""
+
+import json
+import re
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+from airshed import files
+
+_MANIFEST = "_manifest.json"
+_ENTRY_NAME = re.compile(r"(?P<number>\d+)-(?P<label>[\w-]*)-[0-9a-f]{8}")
+
+
+@dataclass(frozen=True)
+class Entry:
+    """One sealed write."""
+
+    spark: SparkSession
+    path: str
+    number: int
+    label: str
+
+    @cached_property
+    def manifest(self) -> dict:
+        return json.loads(files.read_text(self.spark, f"{self.path}/{_MANIFEST}"))
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.manifest["schema"])
+
+
+class Ledger:
+    """The sealed writes under one path."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._sealed: dict[str, Entry] = {}
+
+    def entries(self) -> list[Entry]:
+        """All sealed writes, oldest first."""
+        for name in files.list_names(self.spark, self.path):
+            parts, path = _ENTRY_NAME.fullmatch(name), f"{self.path}/{name}"
+            if not parts or name in self._sealed:
+                continue
+            if files.exists(self.spark, f"{path}/{_MANIFEST}"):
+                self._sealed[name] = Entry(self.spark, path, int(parts["number"]), parts["label"])
+        return sorted(self._sealed.values(), key=lambda entry: entry.number)
+
+    def find(self, label: str) -> Entry | None:
+        return next((entry for entry in self.entries() if entry.label == label), None)
+
+    def add(self, write: Callable[[str], None], label: str = "", **manifest) -> Entry:
+        """Let ``write`` fill a new folder, then seal it as the next entry."""
+        number = max((entry.number for entry in self.entries()), default=0) + 1
+        name = f"{number:06d}-{label}-{uuid.uuid4().hex[:8]}"
+        if not _ENTRY_NAME.fullmatch(name):
+            raise ValueError(f"a label may hold only letters, digits, - and _, not {label!r}")
+        entry = Entry(self.spark, f"{self.path}/{name}", number, label)
+        write(entry.path)
+        files.create(self.spark, f"{entry.path}/{_MANIFEST}", json.dumps(manifest).encode())
+        self._sealed[name] = entry
+        return entry

@@ -1,0 +1,138 @@
+"""Exact medians of many columns without sorting or shuffling their values.
+
+Each pass sketches the values that can still be the median and narrows that range by a factor of
+several hundred, until the sketch holds them all (Munro and Paterson, 1980). A column with few
+distinct values takes one pass, a billion distinct values about four.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+from airshed.stats.blocks import RowBlocks, merge_each
+
+SKETCH_SIZE = 2048
+
+
+@dataclass(frozen=True)
+class Tally:
+    """Sorted distinct values and their counts.
+
+    Thinning moves the counts of dropped values up to the next kept one. The count of values up to
+    any bound may then fall short, but by no more than ``slack``.
+    """
+
+    values: np.ndarray
+    counts: np.ndarray
+    slack: int = 0
+
+    @classmethod
+    def of(cls, values: np.ndarray) -> Tally:
+        return cls(*np.unique(values, return_counts=True))
+
+    @classmethod
+    def merge(cls, parts: Sequence[Tally]) -> Tally:
+        values, slots = np.unique(np.concatenate([p.values for p in parts]), return_inverse=True)
+        counts = np.bincount(slots, np.concatenate([part.counts for part in parts]), len(values))
+        return cls(values, counts.astype(np.int64), sum(part.slack for part in parts))
+
+    @property
+    def total(self) -> int:
+        return int(self.counts.sum())
+
+    def thinned(self, size: int) -> Tally:
+        """At most ``size`` values, evenly spaced by rank."""
+        if len(self.values) <= size:
+            return self
+        through, step = np.cumsum(self.counts), math.ceil(self.total / size)
+        ranks = np.append(np.arange(step, self.total, step), self.total)
+        kept = np.searchsorted(through, ranks)
+        kept = kept[np.diff(kept, prepend=-1) > 0]
+        return Tally(self.values[kept], np.diff(through[kept], prepend=0), self.slack + step - 1)
+
+
+class Medians(NamedTuple):
+    """Each column's median, NaN if it has no value, and its number of values."""
+
+    values: np.ndarray
+    counts: np.ndarray
+
+
+class _Range(NamedTuple):
+    """The wanted value of a column lies above ``low`` and at or below ``high``."""
+
+    column: int
+    low: float = -math.inf
+    high: float = math.inf
+
+
+def sketch_columns(blocks: RowBlocks, columns: int, size: int = SKETCH_SIZE) -> list[Tally]:
+    """A thinned tally of each of the first columns."""
+    sketches = _sketch_ranges(blocks, [_Range(column) for column in range(columns)], size)
+    return [tally for _, tally in sketches.values()]
+
+
+def exact_medians(blocks: RowBlocks, columns: int, size: int = SKETCH_SIZE) -> Medians:
+    """The medians of the first columns; for an even count, the mean of the middle two."""
+    sketches = _sketch_ranges(blocks, [_Range(column) for column in range(columns)], size)
+    counts = [tally.total for _, tally in sketches.values()]
+    middles = [((count + 1) // 2, count // 2 + 1) if count else () for count in counts]
+
+    pending = {(column, rank): _Range(column) for column in range(columns) for rank in middles[column]}
+    found = {}
+    while pending:
+        for target, bounds in pending.items():
+            below, tally = sketches[bounds]
+            pending[target] = _narrow(bounds, tally, target[1] - below)
+        found |= {target: high for target, (_, low, high) in pending.items() if low == high}
+        pending = {target: bounds for target, bounds in pending.items() if target not in found}
+        if pending:
+            sketches = _sketch_ranges(blocks, sorted(set(pending.values())), size)
+
+    values = [
+        sum(found[column, rank] / 2 for rank in ranks) if ranks else math.nan
+        for column, ranks in enumerate(middles)
+    ]
+    return Medians(np.array(values), np.array(counts))
+
+
+def _narrow(bounds: _Range, inside: Tally, rank: int) -> _Range:
+    """Close in on the value of a rank, counted from 1 above the lower bound."""
+    if rank > inside.total:
+        return bounds._replace(low=bounds.high)
+    through = np.cumsum(inside.counts)
+    high = inside.values[np.searchsorted(through, rank)]
+    if not inside.slack:
+        return bounds._replace(low=high, high=high)
+    surely_below = np.searchsorted(through, rank - inside.slack)
+    low = inside.values[surely_below - 1] if surely_below else bounds.low
+    return bounds._replace(low=low, high=high)
+
+
+def _sketch_ranges(
+    blocks: RowBlocks, ranges: Sequence[_Range], size: int
+) -> dict[_Range, tuple[int, Tally]]:
+    """For each range, the number of values up to it and a sketch of those strictly inside.
+
+    Leaving out both ends means that a heavily repeated value cannot stall the narrowing.
+    """
+
+    def sketch(values: np.ndarray, bounds: _Range) -> tuple[int, Tally]:
+        inside = values[(values > bounds.low) & (values < bounds.high)]
+        return np.count_nonzero(values <= bounds.low), Tally.of(inside).thinned(size)
+
+    def merge(parts: list[tuple[int, Tally]]) -> tuple[int, Tally]:
+        below, tallies = zip(*parts, strict=True)
+        return sum(below), Tally.merge(tallies).thinned(size)
+
+    sketches = blocks.reduce(
+        lambda block: [sketch(block[:, bounds.column], bounds) for bounds in ranges],
+        merge_each(merge),
+    )
+    sketches = sketches or [sketch(np.empty(0), bounds) for bounds in ranges]
+    return dict(zip(ranges, sketches, strict=True))
