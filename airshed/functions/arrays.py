@@ -23,9 +23,3 @@ def mean(values: Column) -> Column:
     """The mean of a list without nulls; null if it is empty."""
     total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
     return F.try_divide(total, F.array_size(values))
-
-
-def middle(ordered: Column) -> Column:
-    """The median of a sorted list without nulls; null if it is empty."""
-    size = F.array_size(ordered)
-    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2

@@ -1,11 +1,9 @@
 """Strict readers for times and numbers that arrive as text. Anything else reads as null.
 
-A plain cast is too forgiving: it takes ``nan``, ``1d`` or a bare year.
+A plain cast is too forgiving: it takes ``nan``, ``1d`` or a bare year. The functions take and
+return SQL text, since they are applied to dozens of columns or inside list lambdas.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _PROVIDER_TIME = rf"\A{_DATE}T\d{{2}}:\d{{2}}\z"
 _CELL_TIME = rf"\A *({_DATE}[ T]\d{{2}}:\d{{2}}(?::\d{{2}})?)(?:Z|[+-]\d{{2}}:\d{{2}})? *\z"
@@ -15,21 +13,17 @@ _CELL_NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _NUMBER_LIMIT = 1e18
 
 
-def provider_time(text: Column) -> Column:
+def provider_time(text: str) -> str:
     """A time written exactly as ``yyyy-MM-ddTHH:mm``."""
-    return F.when(text.rlike(_PROVIDER_TIME), text.try_cast("timestamp_ntz"))
+    return f"if({text} rlike r'{_PROVIDER_TIME}', try_cast({text} as timestamp_ntz), null)"
 
 
-def cell_time(cell: Column) -> Column:
+def cell_time(cell: str) -> str:
     """The wall clock in a CSV cell. Seconds are optional; a zone is dropped, not applied."""
-    return F.regexp_extract(cell, _CELL_TIME, 1).try_cast("timestamp_ntz")
+    return f"try_cast(regexp_extract({cell}, r'{_CELL_TIME}', 1) as timestamp_ntz)"
 
 
-def cell_number(cell: Column) -> Column:
+def cell_number(cell: str) -> str:
     """The ASCII decimal in a CSV cell."""
-    number = cell.try_cast("double")
-    return F.when(cell.rlike(_CELL_NUMBER) & (F.abs(number) < _NUMBER_LIMIT), number)
-
-
-def is_blank(cell: Column) -> Column:
-    return cell.isNull() | (F.trim(cell) == "")
+    number = f"try_cast({cell} as double)"
+    return f"if({cell} rlike r'{_CELL_NUMBER}' and abs({number}) < {_NUMBER_LIMIT}, {number}, null)"

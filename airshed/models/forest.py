@@ -18,7 +18,7 @@ import pyarrow as pa
 
 from airshed.models.model import CLASSICAL, Model
 from airshed.models.training_set import Examples, Fit, TrainingSet
-from airshed.operators.batches import PACKED_SCHEMA, map_groups, pack_by_key, split_groups, unpack
+from airshed.operators.batches import PACKED_SCHEMA, Batches, map_each_group, pack_by_key, unpack
 from airshed.stats.blocks import RowBlocks
 from airshed.stats.draws import uniform
 from airshed.stats.quantiles import sketch_columns
@@ -134,7 +134,7 @@ class _Grower:
             nodes = _sorted_nodes(nodes, children)
 
         parcels = blocks.emit(partial(self._hand_over, nodes), PACKED_SCHEMA)
-        subtrees = map_groups(parcels, ["key"], [], self._finish, PACKED_SCHEMA)
+        subtrees = map_each_group(parcels, ["key"], [], self._finish, PACKED_SCHEMA)
         nodes = _sorted_nodes(nodes[~self._is_open(nodes)], unpack(subtrees.toArrow(), NODE))
 
         splits = np.flatnonzero(nodes["feature"] != LEAF)
@@ -157,20 +157,17 @@ class _Grower:
                 _add_rows(histograms, tried, bag.compress(slot >= 0), slot[slot >= 0])
         return histograms
 
-    def _hand_over(self, nodes: np.ndarray, block: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def _hand_over(self, nodes: np.ndarray, block: np.ndarray) -> Batches:
         """A block's rows of every tree, addressed to the open node that they reach."""
         forest, is_open = Forest.of(nodes), self._is_open(nodes)
         for tree, bag in self._bootstraps(block, np.unique(nodes["key"][is_open] >> _TREE_SHIFT)):
             leaf = forest.leaves(np.ascontiguousarray(bag["bins"]), tree)
             yield pack_by_key(nodes["key"][leaf[is_open[leaf]]], bag.compress(is_open[leaf]))
 
-    def _finish(self, batch: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
-        keys = batch["key"].take(starts)
-        subtrees = [
-            self._subtree(key, unpack(parcels, self._row_type)).tobytes()
-            for key, parcels in zip(keys.to_pylist(), split_groups(batch, starts), strict=True)
-        ]
-        return pa.record_batch({"key": keys, "records": subtrees})
+    def _finish(self, parcels: pa.RecordBatch) -> Batches:
+        key = parcels["key"][0].as_py()
+        subtree = self._subtree(key, unpack(parcels, self._row_type))
+        yield pa.record_batch({"key": [key], "records": [subtree.tobytes()]})
 
     def _subtree(self, key: int, bag: np.ndarray) -> np.ndarray:
         """All nodes from one node down, grown a level at a time from that node's rows."""
@@ -187,7 +184,7 @@ class _Grower:
             onward = np.full((len(level), 2), -1)
             next_slots = np.where(is_open, np.cumsum(is_open) - 1, -1)
             onward[level["feature"] != LEAF] = next_slots.reshape(-1, 2)
-            bins = bag["bins"][np.arange(len(bag)), level["feature"][slot]]
+            bins = _bins_of(bag, level["feature"][slot])
             slot = onward.ravel()[2 * slot + (bins > level["value"][slot])]
             level, bag, slot = children[is_open], bag.compress(slot >= 0), slot[slot >= 0]
         return np.concatenate(finished)
@@ -256,11 +253,17 @@ def _add_rows(histograms: np.ndarray, tried: np.ndarray, bag: np.ndarray, slot:
     """Count rows into the histograms of the nodes in their slots."""
     _, _, choices, bin_count = histograms.shape
     weight = bag["weight"].astype(np.float64)
-    amounts, row = (np.ones(len(bag)), weight, weight * bag["label"]), np.arange(len(bag))
+    amounts, first_cell = (1.0, weight, weight * bag["label"]), slot * (choices * bin_count)
     for choice in range(choices):
-        cell = (slot * choices + choice) * bin_count + bag["bins"][row, tried[:, choice][slot]]
+        cell = first_cell + _bins_of(bag, tried[:, choice].take(slot))
         for histogram, amount in zip(histograms, amounts, strict=True):
-            np.add.at(histogram.ravel(), cell, amount)
+            np.add.at(histogram.ravel()[choice * bin_count :], cell, amount)
+
+
+def _bins_of(bag: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Each row's bin of its own feature. One flat lookup is far quicker than indexing two axes."""
+    row_starts = np.arange(bag.dtype.fields["bins"][1], bag.nbytes, bag.itemsize)
+    return bag.view(np.uint8).take(row_starts + features)
 
 
 def _new_leaves(keys: np.ndarray, mean: np.ndarray | float, rows: np.ndarray | float) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -79,26 +79,42 @@ class Model:
     def estimate(self, rows: DataFrame) -> Column:
         """The estimate for each of the rows. A null or missing feature takes its fill value.
 
-        A linear model is a plain expression. Any other runs on Arrow batches; its size depends on
-        its settings alone, and Spark broadcasts it with the function.
+        A linear model is a plain expression; any other runs on Arrow batches.
         """
-        missing = self.missing_features(rows)
-        values = [f"double({'null' if name in missing else quoted(name)})" for name in self.features]
-        if isinstance(self.regressor, Layers) and len(self.regressor.layers) == 1:
-            [([weights], [bias])] = self.regressor.layers
-            terms = [
-                f" + ({weight}d) * ({self.inputs.scaled_sql(place, values[place])})"
-                for place, weight in enumerate(weights)
-            ]
-            return F.expr(f"{bias}d{''.join(terms)}") * self.label_scale + self.label_mean
-
-        def predict(inputs: pa.Array) -> pa.Array:
-            matrix = as_floats(inputs.flatten()).reshape(len(inputs), len(self.features))
-            return pa.array(self.predict(matrix))
-
-        ship_package(rows.sparkSession)
-        inputs = F.expr(f"cast(array({', '.join(values)}) as array<double>)")
-        return F.arrow_udf(predict, "double")(inputs)
+        if not isinstance(self.regressor, Layers) or len(self.regressor.layers) > 1:
+            return estimate_all([self], rows)[0]
+        [([weights], [bias])] = self.regressor.layers
+        scaler = self.inputs
+        numbers = zip(scaler.fill_values, scaler.means, weights / scaler.scales, strict=True)
+        terms = "".join(
+            f" + (coalesce({value}, {fill}d) - ({mean}d)) * ({slope}d)"
+            for value, (fill, mean, slope) in zip(_inputs(rows, self.features), numbers, strict=True)
+        )
+        return F.expr(f"({bias}d{terms}) * {self.label_scale}d + ({self.label_mean}d)")
+
+
+def estimate_all(models: Sequence[Model], rows: DataFrame) -> Column:
+    """The list of several models' estimates, with each feature sent to Python only once.
+
+    A model's size depends on its settings alone, and Spark broadcasts it with the function.
+    """
+    features = list(dict.fromkeys(name for model in models for name in model.features))
+    places = [[features.index(name) for name in model.features] for model in models]
+
+    def predict(inputs: pa.Array) -> pa.Array:
+        matrix = as_floats(inputs.flatten()).reshape(len(inputs), len(features))
+        estimates = [m.predict(matrix[:, own]) for m, own in zip(models, places, strict=True)]
+        offsets = np.arange(len(inputs) + 1, dtype=np.int32) * len(models)
+        return pa.ListArray.from_arrays(offsets, np.column_stack(estimates).ravel())
+
+    ship_package(rows.sparkSession)
+    inputs = F.expr(f"cast(array({', '.join(_inputs(rows, features))}) as array<double>)")
+    return F.arrow_udf(predict, "array<double>")(inputs)
+
+
+def _inputs(rows: DataFrame, features: Sequence[str]) -> list[str]:
+    numeric = numeric_columns(rows)
+    return [f"double({quoted(name) if name in numeric else 'null'})" for name in features]
 
 
 def numeric_columns(rows: DataFrame) -> list[str]:

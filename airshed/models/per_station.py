@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 
 from airshed.functions import metrics
 from airshed.models.linear import LinearCandidate
-from airshed.operators.batches import as_matrix, map_groups, split_groups
+from airshed.operators.batches import Batches, as_floats, as_matrix, map_groups
 from airshed.operators.histories import Histories
 from airshed.schema import LABEL, STATION, quoted
 from airshed.stats.blocks import fill_missing
 from airshed.stats.moments import Moments
 
+_PART_SCHEMA = f"{STATION} bigint, fill_values array<double>, moments binary"
 _MODEL_SCHEMA = f"""
     {STATION} bigint, fill_values array<double>, feature_means array<double>,
     feature_scales array<double>, weights array<double>, intercept double"""
@@ -28,30 +30,28 @@ def fit_station_models(
 
     Each segment of a station contributes its moments, so no task needs a busy station whole.
     """
-    medians = {
-        f"_median_{place}": (f"if(split = 'train', {quoted(name)}, null)", 0.5)
+    training_values = {
+        f"_median_{place}": f"if(split = 'train', {quoted(name)}, null)"
         for place, name in enumerate(features)
     }
+    medians = [f"coalesce({name}[0], 0d) as {name}" for name in training_values]
+    prepared = examples.with_quantiles(training_values, [0.5]).select(
+        *map(quoted, features), LABEL, "split = 'train' as _trains", *medians
+    )
 
-    def gather(batch: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
-        fills = np.nan_to_num(as_matrix(batch.select(list(medians))))
+    def gather(batch: pa.RecordBatch, starts: np.ndarray) -> Batches:
+        fills = as_matrix(batch.select(list(training_values)))
         inputs = fill_missing(as_matrix(batch.select(list(features))), fills)
-        rows = np.column_stack([inputs, as_matrix(batch.select([LABEL]))])
-        trains = batch["split"].to_numpy(zero_copy_only=False) == "train"
+        rows = np.column_stack([inputs, as_floats(batch[LABEL])])
+        trains = batch["_trains"].to_numpy(zero_copy_only=False)
         parts = zip(np.split(rows, starts[1:]), np.split(trains, starts[1:]), strict=True)
-        return pa.record_batch(
-            {
-                STATION: batch[STATION].take(starts),
-                "fill_values": fills[starts].tolist(),
-                "moments": [pickle.dumps(Moments.of(part[used])) for part, used in parts],
-            }
-        )
+        moments = [pickle.dumps(Moments.of(part[used])) for part, used in parts]
+        columns = [batch[STATION].take(starts), fills[starts].tolist(), moments]
+        yield pa.record_batch(columns, names=[STATION, "fill_values", "moments"])
 
-    def solve(batch: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
-        stations = [
-            Moments.merge([pickle.loads(part) for part in group["moments"].to_pylist()])
-            for group in split_groups(batch, starts)
-        ]
+    def solve(batch: pa.RecordBatch, starts: np.ndarray) -> Batches:
+        parts = [pickle.loads(part) for part in batch["moments"].to_pylist()]
+        stations = [Moments.merge(parts[start:end]) for start, end in pairwise([*starts, None])]
         models = {
             STATION: batch[STATION].take(starts),
             "fill_values": batch["fill_values"].take(starts),
@@ -60,11 +60,9 @@ def fit_station_models(
             "weights": [candidate.weights(moments, moments.scale[:-1]) for moments in stations],
             "intercept": [moments.mean[-1] for moments in stations],
         }
-        return pa.record_batch(models).filter([moments.count > 0 for moments in stations])
+        yield pa.record_batch(models).filter([moments.count > 0 for moments in stations])
 
-    parts = examples.with_quantiles(medians).summarize(
-        gather, f"{STATION} bigint, fill_values array<double>, moments binary"
-    )
+    parts = prepared.summarize(gather, _PART_SCHEMA)
     models = map_groups(parts, [STATION], [], solve, _MODEL_SCHEMA)
     return models.withColumn("feature_columns", F.lit(list(features)))
 
@@ -73,12 +71,11 @@ def evaluate_station_models(
     examples: Histories, features: Sequence[str], models: DataFrame
 ) -> DataFrame:
     """Each station's errors under its own model, on its training rows and on its test rows."""
-    terms = "".join(
-        f" + weights[{place}] * (coalesce({quoted(name)}, fill_values[{place}])"
-        f" - feature_means[{place}]) / feature_scales[{place}]"
-        for place, name in enumerate(features)
-    )
-    scored = examples.join(models, "inner").select("split", LABEL, f"intercept{terms} as estimate")
+    inputs = ", ".join(f"double({quoted(name)})" for name in features)
+    term = "weights[i] * (coalesce(x, fill_values[i]) - feature_means[i]) / feature_scales[i]"
+    terms = f"transform(array({inputs}), (x, i) -> {term})"
+    total = f"aggregate({terms}, intercept, (so_far, term) -> so_far + term) as estimate"
+    scored = examples.join(models, "inner").select("split", LABEL, total)
     train, test = (F.when(F.col("split") == side, F.col(LABEL)) for side in ("train", "test"))
     estimate = F.col("estimate")
     return (

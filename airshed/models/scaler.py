@@ -45,16 +45,12 @@ class Scaler:
     def apply(self, matrix: np.ndarray) -> np.ndarray:
         return (fill_missing(matrix, self.fill_values) - self.means) / self.scales
 
-    def scaled_sql(self, place: int, value: str) -> str:
-        """SQL that fills and scales an expression as the column at ``place``."""
-        fill, mean, scale = self.fill_values[place], self.means[place], self.scales[place]
-        return f"(coalesce({value}, {fill}d) - ({mean}d)) / {scale}d"
-
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace the scaler's columns by their standardized values."""
+        numbers = zip(self.columns, self.fill_values, self.means, self.scales, strict=True)
         scaled = {
-            name: f"{self.scaled_sql(place, quoted(name))} as {quoted(name)}"
-            for place, name in enumerate(self.columns)
+            name: f"(coalesce({quoted(name)}, {fill}d) - ({mean}d)) / {scale}d as {quoted(name)}"
+            for name, fill, mean, scale in numbers
         }
         return rows.selectExpr(*(scaled.get(name, quoted(name)) for name in rows.columns))
 

@@ -4,17 +4,18 @@ import logging
 import math
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.errors import NoModelError
 from airshed.functions import aqi
 from airshed.functions.metrics import agreement, regression_metrics
-from airshed.models.model import FAMILIES, NETWORK, Model, numeric_columns
+from airshed.models.model import FAMILIES, NETWORK, Model, estimate_all, numeric_columns
 from airshed.models.split import split_examples
 from airshed.operators.features import engineer_features
 from airshed.operators.histories import Histories
 from airshed.schema import KEY, LABEL, STATION, quoted
+from airshed.session import small_table
 
 logger = logging.getLogger(__name__)
 
@@ -135,21 +136,20 @@ def compare_models(histories: Histories, models: Sequence[Model]) -> DataFrame:
     """The errors of several models on the training and the test rows, from a single pass."""
     features = {name for model in models for name in model.features}
     rows = labelled_features(histories, features)
-
-    def entry(model: Model) -> Column:
-        return F.struct(
-            F.lit(model.version), F.lit(model.family), F.lit(model.name), model.estimate(rows)
-        )
-
-    entries = F.array(*map(entry, models)).cast(
-        "array<struct<model_version bigint, model_type string, model_name string, estimate double>>"
+    observed, estimate = F.col(LABEL), F.col("estimate")
+    identities = small_table(
+        rows.sparkSession,
+        [(place, model.version, model.family, model.name) for place, model in enumerate(models)],
+        "place int, model_version bigint, model_type string, model_name string",
     )
-    return (
+    errors = (
         split_examples(rows)
-        .select("split", LABEL, entries.alias("entries"))
-        .select("split", LABEL, F.inline("entries"))
-        .groupBy("model_version", "split", "model_type", "model_name")
-        .agg(*regression_metrics(F.col(LABEL), F.col("estimate")))
+        .select("split", LABEL, F.posexplode(estimate_all(models, rows)).alias("place", "estimate"))
+        .groupBy("place", "split")
+        .agg(*regression_metrics(observed, estimate))
+    )
+    return errors.join(identities, "place").select(
+        "model_version", "split", "model_type", "model_name", "samples", "r2", "rmse", "mae"
     )
 
 

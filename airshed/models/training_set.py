@@ -17,7 +17,6 @@ from airshed.models.model import Model
 from airshed.models.scaler import Scaler
 from airshed.models.split import FOLDS
 from airshed.schema import LABEL, quoted
-from airshed.session import materialize
 from airshed.stats.blocks import RowBlocks, fill_missing, merge_each
 from airshed.stats.draws import ROW_SEED, row_seed
 from airshed.stats.moments import Moments
@@ -112,10 +111,9 @@ class TrainingSet:
 
 
 def _deal(seeded: DataFrame) -> DataFrame:
-    stored = materialize(seeded)
-    count, cores = stored.count(), seeded.sparkSession.sparkContext.defaultParallelism
+    count, cores = seeded.count(), seeded.sparkSession.sparkContext.defaultParallelism
     shards = max(min(cores, count // _MIN_SHARD_ROWS), math.ceil(count / _MAX_SHARD_ROWS), 2)
-    return stored.repartition(shards, ROW_SEED).sortWithinPartitions(ROW_SEED)
+    return seeded.repartition(shards, ROW_SEED).sortWithinPartitions(ROW_SEED)
 
 
 def _moments_by_fold(block: np.ndarray) -> list[Moments]:

@@ -1,6 +1,6 @@
 """Running vectorized code over the Arrow batches of a partition."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -11,12 +11,13 @@ from pyspark.sql.types import StructType
 from airshed.session import ship_package
 
 Batches = Iterator[pa.RecordBatch]
+BatchFunction = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 PACKED_SCHEMA = "key bigint, records binary"
 
 
 def map_batches(
-    rows: DataFrame, function: Callable[[Batches], Iterable[pa.RecordBatch]], schema: StructType | str
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for functions of this package."""
     ship_package(rows.sparkSession)
@@ -27,7 +28,7 @@ def map_groups(
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
-    function: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
+    function: Callable[[pa.RecordBatch, np.ndarray], Batches],
     schema: StructType | str,
 ) -> DataFrame:
     """Call ``function(batch, starts)`` on batches of whole, sorted groups.
@@ -39,11 +40,27 @@ def map_groups(
 
     def run(batches: Batches) -> Batches:
         for batch in _whole_groups(batches, key):
-            yield function(batch, _group_starts(batch, key))
+            yield from function(batch, _group_starts(batch, key))
 
     return map_batches(rows.repartition(*key).sortWithinPartitions(*key, *order), run, schema)
 
 
+def map_each_group(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    function: Callable[[pa.RecordBatch], Batches],
+    schema: StructType | str,
+) -> DataFrame:
+    """:func:`map_groups` for a function that takes one sorted group at a time."""
+
+    def run(batch: pa.RecordBatch, starts: np.ndarray) -> Batches:
+        for start, end in pairwise([*starts, batch.num_rows]):
+            yield from function(batch.slice(start, end - start))
+
+    return map_groups(rows, key, order, run, schema)
+
+
 def as_floats(column: pa.Array) -> np.ndarray:
     """A numeric column as doubles, with NaN for null."""
     return column.to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
@@ -54,13 +71,8 @@ def as_matrix(batch: pa.RecordBatch) -> np.ndarray:
     return np.stack([as_floats(column) for column in batch.columns]).T
 
 
-def split_groups(batch: pa.RecordBatch, starts: np.ndarray) -> Batches:
-    for start, end in pairwise([*starts, batch.num_rows]):
-        yield batch.slice(start, end - start)
-
-
 def pack_by_key(keys: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    """One ``PACKED_SCHEMA`` row per key, so that a shuffle moves a few long rows, not many short."""
+    """One ``PACKED_SCHEMA`` row per key, so that a shuffle moves few rows instead of many."""
     order = np.argsort(keys, kind="stable")
     distinct, starts = np.unique(keys[order], return_index=True)
     offsets = (np.append(starts, len(keys)) * records.itemsize).astype(np.int32)

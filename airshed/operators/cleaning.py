@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from airshed.errors import LayoutError
@@ -88,12 +87,12 @@ def shared_measures(old: Sequence[str], new: Sequence[str]) -> list[str]:
     return measures
 
 
-def as_doubles(rows: DataFrame, measures: Iterable[str]) -> list[Column]:
-    """The measures as doubles, whether they are held as numbers or as text."""
+def as_doubles(rows: DataFrame, measures: Iterable[str]) -> list[str]:
+    """SQL for the measures as doubles, whether the rows hold them as numbers or as text."""
     types = dict(rows.dtypes)
 
-    def number(name: str) -> Column:
-        value = F.col(quoted(name))
-        return cell_number(value) if types[name] == "string" else value.cast("double")
+    def number(measure: str) -> str:
+        name = quoted(measure)
+        return f"double({cell_number(name) if types[measure] == 'string' else name}) as {name}"
 
-    return [number(name).alias(name) for name in measures]
+    return [number(measure) for measure in measures]

@@ -1,14 +1,14 @@
 """The model features: calendar fields, interactions, trailing statistics and flags."""
 
-import re
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from airshed.functions.numbers import finite_sql
+from airshed.operators.batches import BatchFunction
 from airshed.operators.cleaning import leaky_columns
 from airshed.operators.histories import Histories
-from airshed.operators.trailing import Trail, Trailing, fill_gaps, newest_filled
+from airshed.operators.trailing import Trail, Trailing, fill_gaps, map_filled, newest_filled
 from airshed.schema import KEY, TRACKED_MEASURES, quoted
 
 ROLLING_ROWS = (3, 6, 12, 24)
@@ -64,19 +64,14 @@ INTERACTIONS = _finite(
 )
 
 # What counts as hot or windy depends on the place, so those limits are the station's quartiles.
-_QUARTILES = {
-    "_temperature_q1": ("temperature", 0.25),
-    "_temperature_q3": ("temperature", 0.75),
-    "_wind_speed_q1": ("wind_speed", 0.25),
-    "_wind_speed_q3": ("wind_speed", 0.75),
-}
+_QUARTILES = {"_temperature_quartiles": "temperature", "_wind_quartiles": "wind_speed"}
 WEATHER_FLAGS = _flags(
-    is_hot="temperature > _temperature_q3",
-    is_cold="temperature < _temperature_q1",
+    is_hot="temperature > _temperature_quartiles[1]",
+    is_cold="temperature < _temperature_quartiles[0]",
     is_humid="humidity > 70",
     is_dry="humidity < 30",
-    is_windy="wind_speed > _wind_speed_q3",
-    is_calm="wind_speed < _wind_speed_q1",
+    is_windy="wind_speed > _wind_quartiles[1]",
+    is_calm="wind_speed < _wind_quartiles[0]",
     is_rainy="precipitation > 0",
     is_cloudy="cloud_cover > 75",
     is_clear="cloud_cover < 25",
@@ -91,7 +86,7 @@ TIME_FLAGS = _flags(
     is_evening="hour(datetime) between 18 and 21",
 )
 
-_ROW_FORMULAS = CALENDAR | INTERACTIONS | WEATHER_FLAGS | TIME_FLAGS
+_LATE_FORMULAS = CALENDAR | WEATHER_FLAGS | TIME_FLAGS
 
 ROLLING = tuple(
     Trailing(f"{measure}_{kind}_{rows}h", measure, statistic, rows)
@@ -154,24 +149,41 @@ def engineer_features(
     """
     columns = engineered_columns(histories.columns)[len(KEY) :]
     wanted = [name for name in columns if only is None or name in only]
-    trailing = [TRAILING[name] for name in wanted if name in TRAILING]
-    inputs = dict.fromkeys(TRAILING[name].measure if name in TRAILING else name for name in wanted)
-
-    histories = _with_row_features(histories, inputs)
+    prepared, trailing = _prepare(histories, wanted)
     if newest_only:
-        filled = newest_filled(histories, 1, trailing)
+        filled = newest_filled(prepared, 1, trailing)
     else:
-        filled = fill_gaps(histories, trailing).rows()
+        filled = fill_gaps(prepared, trailing).rows()
     return filled.selectExpr(*KEY, *map(quoted, wanted))
 
 
-def _with_row_features(histories: Histories, names: Iterable[str]) -> Histories:
-    """Keep the key and the named measures and row-wise features."""
-    formulas = {name: _ROW_FORMULAS.get(name, quoted(name)) for name in names}
-    used = set(re.findall(r"\w+", " ".join(formulas.values())))
-    if quartiles := {name: quartile for name, quartile in _QUARTILES.items() if name in used}:
-        histories = histories.with_quantiles(quartiles)
-    return histories.select(*_aliased(formulas))
+def map_engineered(histories: Histories, function: BatchFunction, schema: str) -> DataFrame:
+    """Pass the rows of :func:`engineer_features` through a function of Arrow batches.
+
+    This spares a consumer in Python two conversions of the wide rows.
+    """
+    wanted = engineered_columns(histories.columns)[len(KEY) :]
+    return map_filled(*_prepare(histories, wanted), function, schema)
+
+
+def _prepare(histories: Histories, wanted: Sequence[str]) -> tuple[Histories, list[Trailing]]:
+    """The wanted row-wise columns with the measures that the wanted trailing ones need."""
+    inputs = dict.fromkeys(TRAILING[name].measure if name in TRAILING else name for name in wanted)
+    trailing = [TRAILING[name] for name in wanted if name in TRAILING]
+    return _with_row_features(histories, inputs), trailing
+
+
+def _with_row_features(histories: Histories, names: Collection[str]) -> Histories:
+    """Keep the key and the named measures and row-wise features.
+
+    The interactions go before the quartile window and the rest after it. As one projection they
+    would generate a method too long for the JVM to compile, which then runs several times slower.
+    """
+    early = _aliased({name: INTERACTIONS[name] for name in names if name in INTERACTIONS})
+    histories = histories.transform(lambda rows: rows.selectExpr("*", *early))
+    late = _aliased({name: _LATE_FORMULAS.get(name, quoted(name)) for name in names})
+    used = {name: value for name, value in _QUARTILES.items() if name in " ".join(late)}
+    return (histories.with_quantiles(used, [0.25, 0.75]) if used else histories).select(*late)
 
 
 def _aliased(formulas: Mapping[str, str]) -> list[str]:

@@ -3,23 +3,40 @@
 All functions take payloads as :func:`airshed.sources.payloads.parse_payloads` returns them.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions import arrays
 from airshed.schema import DEFAULT_VISIBILITY, MEASURES, STATION, TIME
 from airshed.sources.payloads import FETCH_KEY
 
 # Tells apart, and orders, the fetched rows that describe the same hour.
 FETCH_ORDER = ("fetch_id", "weather_position", "air_position")
 
+# The entries of equal time in a fetch's two answers. Nearly always they are simply in step.
+_PAIRS = """cast(
+    if(
+        weather.times = air.times and array_distinct(air.times) = air.times,
+        transform(weather.times, (moment, w) -> (moment, w, w as a)),
+        flatten(transform(weather.times, (moment, w) -> transform(
+            filter(sequence(0, array_size(air.times) - 1), a -> air.times[a] = moment),
+            a -> (moment, w, a)))))
+    as array<struct<time timestamp_ntz, weather_position int, air_position int>>)"""
 
-def judge_fetches(weather: DataFrame, air: DataFrame) -> DataFrame:
+_PAIRED_LISTS = """concat(
+    transform(weather.lists, list -> transform(pairs, pair -> list[pair.weather_position])),
+    transform(air.lists, list -> transform(pairs, pair -> list[pair.air_position])))"""
+
+# Only lists with a null are sorted; the others need no median.
+_MEDIANS = """transform(
+    transform(lists, list -> if(exists(list, x -> x is null), array_compact(sort_array(list)), null)),
+    known -> (get(known, (array_size(known) - 1) div 2) + get(known, array_size(known) div 2)) / 2)"""
+
+
+def judge_fetches(payloads: DataFrame) -> DataFrame:
     """The payloads of both feeds, with their ``hours`` and whether the fetch is ``paired``."""
     usable_answers = F.count_if(F.col("verdict") == "ok").over(Window.partitionBy(*FETCH_KEY))
     return (
-        weather.unionByName(air)
-        .withColumn("hours", F.array_size("readings.times"))
+        payloads.withColumn("hours", F.array_size("readings.times"))
         .drop("readings")
         .withColumn("paired", usable_answers == 2)
     )
@@ -32,15 +49,11 @@ def rejected_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def skipped_payloads(weather: DataFrame, air: DataFrame) -> DataFrame:
-    """The rejected payloads and, without their body, the sound ones that lack a partner."""
-    unpaired = (
-        judge_fetches(weather, air)
-        .where((F.col("verdict") == "ok") & ~F.col("paired"))
-        .select("feed", *FETCH_KEY, F.lit("unpaired").alias("reason"), "http_status")
-    )
-    rejected = rejected_payloads(weather.unionByName(air))
-    return rejected.unionByName(unpaired, allowMissingColumns=True)
+def skipped_payloads(payloads: DataFrame) -> DataFrame:
+    """Of both feeds, the rejected payloads and the sound ones that lack a partner."""
+    is_alone = (F.col("verdict") == "ok") & ~F.col("paired")
+    verdict = F.when(is_alone, "unpaired").otherwise(F.col("verdict"))
+    return rejected_payloads(judge_fetches(payloads).withColumn("verdict", verdict))
 
 
 def fetched_hours(weather: DataFrame, air: DataFrame) -> DataFrame:
@@ -56,23 +69,11 @@ def combine_feeds(weather: DataFrame, air: DataFrame) -> DataFrame:
     visibility takes its default instead. A fetch spans at most a month, so its hours are matched
     and its medians found inside one row, and hourly rows are never shuffled.
     """
-
-    def paired_lists(side: str) -> Column:
-        positions = F.col(f"pairs.{side}_position")
-        return F.transform(
-            f"{side}.lists", lambda values: F.transform(positions, lambda place: values[place])
-        )
-
-    def sorted_if_gappy(values: Column) -> Column:
-        return F.when(F.exists(values, F.isnull), F.array_compact(F.sort_array(values)))
-
-    medians = F.transform(F.transform("lists", sorted_if_gappy), arrays.middle)
     fetches = (
         _pair_hours(weather, air)
-        .withColumn("lists", F.concat(paired_lists("weather"), paired_lists("air")))
-        .withColumn("medians", medians)
+        .withColumn("lists", F.expr(_PAIRED_LISTS))
+        .withColumn("medians", F.expr(_MEDIANS))
     )
-
     lists = ", ".join(f"lists[{place}]" for place in range(len(MEASURES)))
     entries = f"inline(arrays_zip(pairs, {lists})) as (pair, {', '.join(MEASURES)})"
     fills = {measure: f"medians[{place}]" for place, measure in enumerate(MEASURES)}
@@ -93,21 +94,4 @@ def _pair_hours(weather: DataFrame, air: DataFrame) -> DataFrame:
     weather = weather.select(*FETCH_KEY, "fetch_kind", F.col("readings").alias("weather"))
     air = air.select(*FETCH_KEY, F.col("readings").alias("air"))
     fetches = weather.dropna(subset="weather").join(air.dropna(subset="air"), list(FETCH_KEY))
-    weather_times, air_times = F.col("weather.times"), F.col("air.times")
-
-    def pair(time: Column, weather_position: Column, air_position: Column) -> Column:
-        return F.struct(
-            time.alias("time"),
-            weather_position.alias("weather_position"),
-            air_position.alias("air_position"),
-        )
-
-    def partners(time: Column, place: Column) -> Column:
-        air_places = F.sequence(F.lit(0), F.array_size(air_times) - 1)
-        matches = F.filter(air_places, lambda other: air_times[other] == time)
-        return F.transform(matches, lambda other: pair(time, place, other))
-
-    in_step = (weather_times == air_times) & (F.array_distinct(air_times) == air_times)
-    one_to_one = F.transform(weather_times, lambda time, place: pair(time, place, place))
-    searched = F.flatten(F.transform(weather_times, partners))
-    return fetches.withColumn("pairs", F.when(in_step, one_to_one).otherwise(searched))
+    return fetches.withColumn("pairs", F.expr(_PAIRS))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from airshed.schema import KEY, LOAD_ORDER, STATION, TIME
 from airshed.session import materialize
 
 SEGMENT_ROWS_SETTING = "spark.airshed.segmentRows"
-DEFAULT_SEGMENT_ROWS = 100_000
+DEFAULT_SEGMENT_ROWS = 50_000
 
 POSITION = "_position"
 SEGMENT = "_segment"
@@ -120,8 +121,8 @@ class Histories:
         by_station = Window.partitionBy(STATION).orderBy(TIME)
         by_segment = Window.partitionBy(*SEGMENT_KEY).orderBy(TIME)
 
-        def on_segments(rows: DataFrame) -> DataFrame:
-            extended = self.overlap(rows, reach).withColumns(columns(by_segment))
+        def on_segments(_: DataFrame) -> DataFrame:
+            extended = self.overlapping_segments(reach).withColumns(columns(by_segment))
             return extended.where(~F.col(BORROWED)).drop(BORROWED)
 
         return self.transform(lambda rows: rows.withColumns(columns(by_station)), on_segments)
@@ -134,15 +135,16 @@ class Histories:
         """Add the least value among all later rows of the station."""
         return self._with_extreme(name, value, F.min, F.least, F.desc)
 
-    def with_quantiles(self, quantiles: Mapping[str, tuple[str, float]]) -> Histories:
-        """Add exact, interpolated quantiles of each station, given as ``name: (SQL, share)``."""
+    def with_quantiles(self, values: Mapping[str, str], shares: Sequence[float]) -> Histories:
+        """For each named SQL value, add the list of its exact quantiles within the station."""
+        listed = ", ".join(f"{share}d" for share in shares)
         windows = [
-            f"percentile({value}, {share}) over (partition by {STATION}) as {name}"
-            for name, (value, share) in quantiles.items()
+            f"percentile({value}, array({listed})) over (partition by {STATION}) as {name}"
+            for name, value in values.items()
         ]
         return self.transform(
             lambda rows: rows.selectExpr("*", *windows),
-            lambda rows: _join_by_segment(rows, _bracketed_quantiles(rows, quantiles), "inner"),
+            lambda rows: _join_by_segment(rows, _bracketed_quantiles(rows, values, shares)),
         )
 
     def summarize(self, function: Callable, schema: str) -> DataFrame:
@@ -152,14 +154,14 @@ class Histories:
             return summaries
         return summaries.union(map_groups(self.segmented, SEGMENT_KEY, [TIME], function, schema))
 
-    def overlap(self, segmented: DataFrame, reach: int) -> DataFrame:
-        """Lend the last ``reach`` rows of each segment to the next one, marked as borrowed."""
+    def overlapping_segments(self, reach: int) -> DataFrame:
+        """The segments, each with the last ``reach`` rows of the one before marked as borrowed."""
         size = self.segment_rows
         if reach > size:
             raise ValueError(f"{SEGMENT_ROWS_SETTING} must be at least {reach}")
         is_lent = F.col(POSITION) % size >= size - reach
         copies = F.when(is_lent, F.lit([False, True])).otherwise(F.lit([False]))
-        return segmented.withColumn(BORROWED, F.explode(copies)).withColumn(
+        return self.segmented.withColumn(BORROWED, F.explode(copies)).withColumn(
             SEGMENT, F.col(SEGMENT) + F.col(BORROWED).cast("int")
         )
 
@@ -195,13 +197,15 @@ def _number_by_day(series: DataFrame) -> DataFrame:
     return numbered.drop("_day")
 
 
-def _join_by_segment(rows: DataFrame, per_station: DataFrame, how: str) -> DataFrame:
+def _join_by_segment(rows: DataFrame, per_station: DataFrame, how: str = "inner") -> DataFrame:
     """Join through one copy of the station's row per segment, so that no key is hot."""
     per_segment = rows.select(*SEGMENT_KEY).distinct().join(per_station, STATION)
     return rows.join(materialize(per_segment), list(SEGMENT_KEY), how)
 
 
-def _bracketed_quantiles(rows: DataFrame, quantiles: Mapping[str, tuple[str, float]]) -> DataFrame:
+def _bracketed_quantiles(
+    rows: DataFrame, values: Mapping[str, str], shares: Sequence[float]
+) -> DataFrame:
     """Exact quantiles of stations whose distinct values would not fit an aggregation buffer.
 
     A sketch finds two values that surely enclose the quantile. Clamping every value to them
@@ -210,13 +214,19 @@ def _bracketed_quantiles(rows: DataFrame, quantiles: Mapping[str, tuple[str, flo
     there are more values than the sketch's accuracy; fewer need no clamping.
     """
     margin = 3 / _SKETCH_ACCURACY
-    brackets, exact = [], []
-    for name, (value, share) in quantiles.items():
-        shares = f"array({max(share - margin, 0)}d, {min(share + margin, 1)}d)"
-        sketch = f"percentile_approx({value}, {shares}, {_SKETCH_ACCURACY})"
-        brackets.append(F.expr(f"if(count({value}) > {_SKETCH_ACCURACY}, {sketch}, null) {name}"))
-        low, high = f"{name}[0]", f"{name}[1]"
-        clamped = f"if({value} < {low}, {low}, if({value} > {high}, {high}, {value}))"
-        exact.append(F.expr(f"percentile({clamped}, {share}) {name}"))
-    bracketed = _join_by_segment(rows, rows.groupBy(STATION).agg(*brackets), "inner")
-    return bracketed.groupBy(STATION).agg(*exact)
+    ends = ", ".join(f"{max(share - margin, 0)}d, {min(share + margin, 1)}d" for share in shares)
+
+    def brackets(name: str, value: str) -> Column:
+        sketch = f"percentile_approx({value}, array({ends}), {_SKETCH_ACCURACY})"
+        return F.expr(f"if(count({value}) > {_SKETCH_ACCURACY}, {sketch}, null) as {name}")
+
+    def exact(name: str, value: str) -> Column:
+        quantiles = []
+        for place, share in enumerate(shares):
+            low, high = f"{name}[{2 * place}]", f"{name}[{2 * place + 1}]"
+            clamped = f"if({value} < {low}, {low}, if({value} > {high}, {high}, {value}))"
+            quantiles.append(f"percentile({clamped}, {share}d)")
+        return F.expr(f"array({', '.join(quantiles)}) as {name}")
+
+    sketched = rows.groupBy(STATION).agg(*starmap(brackets, values.items()))
+    return _join_by_segment(rows, sketched).groupBy(STATION).agg(*starmap(exact, values.items()))

@@ -21,7 +21,7 @@ def impute_medians(histories: Histories, measures: Sequence[str]) -> DataFrame:
 
     medians, filled = {}, []
     for place, name in enumerate(map(quoted, measures)):
-        medians[f"_median_{place}"] = name, 0.5
+        medians[f"_median_{place}"] = name
         fallback = "null" if math.isnan(pooled[place]) else f"{pooled[place]}d"
-        filled.append(f"coalesce(double({name}), _median_{place}, {fallback}) as {name}")
-    return histories.with_quantiles(medians).select(*filled).rows()
+        filled.append(f"coalesce(double({name}), _median_{place}[0], {fallback}) as {name}")
+    return histories.with_quantiles(medians, [0.5]).select(*filled).rows()

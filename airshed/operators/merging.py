@@ -92,8 +92,9 @@ def merge_export(lines: DataFrame, loads: DataFrame) -> DataFrame:
     measures = shared_measures(lines.columns, loads.columns)
 
     def side(rows: DataFrame, source: str, rank: int, order: str) -> DataFrame:
-        aligned = rows.select(*KEY, *as_doubles(rows, measures), F.col(order).alias("_order"))
-        return aligned.withColumns({"source": F.lit(source), "_rank": F.lit(rank)})
+        precedence = f"{rank} as _rank", f"{order} as _order"
+        numbers = as_doubles(rows, measures)
+        return rows.selectExpr(*KEY, *numbers, f"'{source}' as source", *precedence)
 
     both = side(lines, "snapshot", 0, LINE_ORDER).union(side(loads, "store", 1, LOAD_ORDER))
     return keep_last(both, KEY, ["_rank", "_order"]).select(*sorted([*KEY, *measures]), "source")

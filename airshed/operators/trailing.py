@@ -8,6 +8,7 @@ sorts the histories, and each task derives all columns in one vectorized pass.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -15,15 +16,17 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from airshed.operators.batches import as_floats, map_groups
-from airshed.operators.histories import BORROWED, POSITION, SEGMENT, SEGMENT_KEY, Histories
+from airshed.operators.batches import Batches, BatchFunction, as_floats, map_each_group, map_groups
+from airshed.operators.histories import BORROWED, SEGMENT, SEGMENT_KEY, Histories
 from airshed.operators.ranking import newest_rows
-from airshed.schema import KEY, STATION, TIME, quoted
-from airshed.session import materialize
+from airshed.schema import STATION, TIME
+
+_SEED = "_seed"
+_ONE_GROUP = np.array([0])
 
 
 class Trail:
@@ -66,7 +69,8 @@ class Trail:
 
     @cached_property
     def _last_known(self) -> np.ndarray:
-        return self.values[_nearest_earlier(~np.isnan(self.values), self.age == 0)]
+        is_anchor = ~np.isnan(self.values) | (self.age == 0)
+        return self.values[np.maximum.accumulate(np.arange(len(self.values)) * is_anchor)]
 
     @cached_property
     def _frames(self) -> tuple[np.ndarray, np.ndarray]:
@@ -93,10 +97,20 @@ class Trailing:
 
 def add_trailing(histories: Histories, features: Sequence[Trailing]) -> Histories:
     """Append trailing columns. Results that are undefined or not finite are null."""
-    derive = _Pass(tuple(features))
+
+    def on_stations(batch: pa.RecordBatch, starts: np.ndarray) -> Batches:
+        yield _derive(batch, starts, features)
+
+    def on_segment(segment: pa.RecordBatch) -> Batches:
+        yield _derive_own_rows(segment, features)
+
+    def on_segments(rows: DataFrame) -> DataFrame:
+        context = _with_context(histories, features)
+        return map_each_group(context, SEGMENT_KEY, [TIME], on_segment, _extended(rows, features))
+
     return histories.transform(
-        derive.over_stations,
-        lambda rows: derive.over_segments(_with_context(histories, rows, features)),
+        lambda rows: map_groups(rows, [STATION], [TIME], on_stations, _extended(rows, features)),
+        on_segments,
     )
 
 
@@ -105,154 +119,155 @@ def fill_gaps(histories: Histories, features: Sequence[Trailing] = ()) -> Histor
 
     Trailing ``features`` are derived first, from the unfilled values, and filled with the rest.
     """
-    return histories.transform(
-        _Pass(tuple(features), forward=True, backward=True).over_stations,
-        lambda rows: _fill_segments(_with_context(histories, rows, features), features),
-    )
+    return _fill_histories(histories, features)
 
 
 def newest_filled(histories: Histories, count: int, features: Sequence[Trailing] = ()) -> DataFrame:
     """Each station's newest ``count`` rows of :func:`fill_gaps`; older rows never leave a task."""
-    fill = _Pass(tuple(features), forward=True, backward=True, newest=count)
-    newest = fill.over_stations(histories.whole)
-    if histories.segmented is None:
-        return newest
-    context = _with_context(histories, histories.segmented, features)
-    ends = newest_rows(_fill_segments(context, features, count), count)
-    return newest.unionByName(ends.drop("recency", POSITION, SEGMENT))
+    ends = _fill_histories(histories, features, newest=count)
+    return ends.transform(_unchanged, lambda rows: newest_rows(rows, count).drop("recency")).rows()
 
 
-@dataclass(frozen=True)
-class _Pass:
-    """One pass over sorted groups: derive features, drop borrowed rows, fill, and thin out.
+def map_filled(
+    histories: Histories, features: Sequence[Trailing], function: BatchFunction, schema: str
+) -> DataFrame:
+    """Pass the rows of :func:`fill_gaps` through a function before they return to the JVM."""
+    return _fill_histories(histories, features, finish=function, schema=schema).rows()
 
-    With ``newest`` set, each group gives only that many of its last rows and ``oldest`` of its
-    first.
-    """
 
-    features: tuple[Trailing, ...] = ()
-    forward: bool = False
-    backward: bool = False
-    newest: int | None = None
-    oldest: int = 0
-
-    def over_stations(self, rows: DataFrame, order: Sequence[str] = (TIME,)) -> DataFrame:
-        return map_groups(rows, [STATION], order, self._run, self._schema(rows))
-
-    def over_segments(self, rows: DataFrame) -> DataFrame:
-        return map_groups(rows, SEGMENT_KEY, [TIME], self._run, self._schema(rows)).drop(BORROWED)
-
-    def _schema(self, rows: DataFrame) -> StructType:
-        added = [StructField(feature.name, DoubleType()) for feature in self.features]
-        return StructType([*rows.schema.toNullable(), *added])
-
-    def _run(self, batch: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
-        group = np.repeat(np.arange(len(starts)), np.diff(starts, append=batch.num_rows))
-        batch = self._derive(batch, np.arange(batch.num_rows) - starts[group])
-        if BORROWED in batch.schema.names:
-            own = ~batch[BORROWED].to_numpy(zero_copy_only=False)
-            batch, group = batch.filter(own), group[own]
-
-        index = np.arange(batch.num_rows)
-        age = index - np.searchsorted(group, group, "left")
-        remaining = np.searchsorted(group, group, "right") - 1 - index
-        if self.newest is not None:
-            index = index[(remaining < self.newest) | (age < self.oldest)]
-        is_first, is_last = age == 0, remaining == 0
-        columns = [self._fill(column, index, is_first, is_last) for column in batch.columns]
-        return pa.record_batch(columns, names=batch.schema.names)
-
-    def _derive(self, batch: pa.RecordBatch, age: np.ndarray) -> pa.RecordBatch:
-        columns = dict(zip(batch.schema.names, batch.columns, strict=True))
-        derived = dict.fromkeys(feature.name for feature in self.features)
-        for measure in _measures(self.features):
-            features = [feature for feature in self.features if feature.measure == measure]
-            trail = Trail(as_floats(columns[measure]), age, _reach(features))
-            for feature in features:
-                with np.errstate(all="ignore"):
-                    values = feature.statistic(trail, feature.rows)
-                derived[feature.name] = pa.array(values, mask=~np.isfinite(values))
-        return pa.record_batch(columns | derived)
-
-    def _fill(
-        self, column: pa.Array, index: np.ndarray, is_first: np.ndarray, is_last: np.ndarray
-    ) -> pa.Array:
-        if not (self.forward and column.null_count):
-            return column if len(index) == len(column) else column.take(index)
-        known = column.is_valid().to_numpy(zero_copy_only=False)
-        source = _nearest_earlier(known, is_first)
-        if self.backward:
-            later = len(known) - 1 - _nearest_earlier(known[::-1], is_last[::-1])[::-1]
-            source = np.where(known[source], source, later)
-        return column.take(source[index])
-
-
-def _nearest_earlier(known: np.ndarray, is_first: np.ndarray) -> np.ndarray:
-    """For each row, the last known row up to it; its group's first row if there is none."""
-    return np.maximum.accumulate(np.arange(len(known)) * (known | is_first))
+def _unchanged[T](value: T) -> T:
+    return value
 
 
-def _measures(features: Sequence[Trailing]) -> list[str]:
-    return list(dict.fromkeys(feature.measure for feature in features))
+def _fill_histories(
+    histories: Histories,
+    features: Sequence[Trailing],
+    newest: int | None = None,
+    finish: BatchFunction = _unchanged,
+    schema: str | None = None,
+) -> Histories:
+    def on_stations(batch: pa.RecordBatch, starts: np.ndarray) -> Batches:
+        yield finish(_fill(_derive(batch, starts, features), starts, newest))
 
+    def on_segment(segment: pa.RecordBatch) -> Batches:
+        if len(own := _derive_own_rows(segment.drop_columns(_SEED), features)):
+            seed = pickle.loads(segment[_SEED].drop_null()[0].as_py())
+            wanted = min(newest or len(own), len(own))
+            yield finish(_fill(pa.concat_batches([seed, own]), _ONE_GROUP, wanted))
 
-def _reach(features: Sequence[Trailing]) -> int:
-    return max(feature.rows for feature in features)
+    def on_whole(rows: DataFrame) -> DataFrame:
+        return map_groups(rows, [STATION], [TIME], on_stations, schema or _extended(rows, features))
 
+    def on_segments(rows: DataFrame) -> DataFrame:
+        context = _with_context(histories, features)
+        seeded = context.unionByName(_seeds(context, features), allowMissingColumns=True)
+        layout = schema or _extended(rows, features)
+        return map_each_group(seeded, SEGMENT_KEY, [TIME], on_segment, layout)
 
-def _with_context(histories: Histories, rows: DataFrame, features: Sequence[Trailing]) -> DataFrame:
-    """Put before each segment what its features need from earlier ones.
+    return histories.transform(on_whole, on_segments)
+
+
+def _with_context(histories: Histories, features: Sequence[Trailing]) -> DataFrame:
+    """The segments, each preceded by what its features need from earlier ones.
 
     That is the rows within reach and, just out of reach before them, one timeless row with each
     measure's last known value, however long ago that was.
     """
-    if not features:
+    rows = histories.overlapping_segments(_reach(features))
+    if not (measures := _measures(features)):
         return rows
-    measures = _measures(features)
-    so_far = Window.partitionBy(STATION).orderBy(SEGMENT)
-    last_known = [
-        F.max_by(measure, F.when(F.isnotnull(measure), F.col(TIME))).alias(measure)
-        for measure in measures
-    ]
+    newest = [F.expr(f"max_by({m}, if({m} is null, null, {TIME})) as {m}") for m in measures]
+    so_far = f"over (partition by {STATION} order by {SEGMENT})"
+    carried = [f"last({measure}) ignore nulls {so_far} as {measure}" for measure in measures]
     memory = (
-        rows.groupBy(*SEGMENT_KEY)
-        .agg(*last_known)
-        .select(
-            STATION,
-            (F.col(SEGMENT) + 1).alias(SEGMENT),
-            F.lit(True).alias(BORROWED),
-            *(F.last(measure, ignorenulls=True).over(so_far).alias(measure) for measure in measures),
-        )
+        histories.segmented.groupBy(*SEGMENT_KEY)
+        .agg(*newest)
+        .selectExpr(STATION, f"{SEGMENT} + 1 as {SEGMENT}", f"true as {BORROWED}", *carried)
     )
-    return histories.overlap(rows, _reach(features)).unionByName(memory, allowMissingColumns=True)
+    return rows.unionByName(memory, allowMissingColumns=True)
 
 
-def _fill_segments(
-    rows: DataFrame, features: Sequence[Trailing], newest: int | None = None
-) -> DataFrame:
-    """Fill segments forward, then fill the nulls left at their start from a seed row.
+def _seeds(context: DataFrame, features: Sequence[Trailing]) -> DataFrame:
+    """For each segment, a packed row of the values that fill the nulls at its start.
 
     The first and last filled row of each segment make a short outline of the station. A blank
     row put before each segment and filled along that outline is the segment's seed.
     """
-    ends = _Pass(tuple(features), forward=True, backward=True, newest=1, oldest=1)
-    blanks = rows.select(*SEGMENT_KEY).distinct().withColumn("_outlines", F.lit(False))
-    outline = (
-        ends.over_segments(rows)
-        .withColumn("_outlines", F.lit(True))
-        .unionByName(blanks, allowMissingColumns=True)
-    )
-    filled = _Pass(forward=True, backward=True).over_stations(outline, [SEGMENT, "_outlines", TIME])
-    seeds = materialize(filled.where("not _outlines"))
-
-    forward = _Pass(tuple(features), forward=True, newest=newest).over_segments(rows)
-    layout = (*KEY, POSITION, SEGMENT)
-    values = [quoted(name) for name in forward.columns if name not in layout]
-    return (
-        forward.alias("own")
-        .join(seeds.alias("seed"), list(SEGMENT_KEY))
-        .selectExpr(
-            *(f"own.{name}" for name in layout),
-            *(f"coalesce(own.{name}, seed.{name}) as {name}" for name in values),
-        )
-    )
+    schema = f"{STATION} bigint, {SEGMENT} bigint, {_SEED} binary"
+
+    def outline(segment: pa.RecordBatch) -> Batches:
+        if len(own := _derive_own_rows(segment, features)):
+            blank_and_ends = _fill(own, _ONE_GROUP).take([None, 0, len(own) - 1])
+            yield own.select(SEGMENT_KEY)[:1].append_column(_SEED, [pickle.dumps(blank_and_ends)])
+
+    def fill_blanks(station: pa.RecordBatch) -> Batches:
+        parts = [pickle.loads(part) for part in station[_SEED].to_pylist()]
+        filled = _fill(pa.concat_batches(parts), _ONE_GROUP)
+        seeds = [pickle.dumps(filled.take([blank])) for blank in range(0, len(filled), 3)]
+        yield station.select(SEGMENT_KEY).append_column(_SEED, seeds)
+
+    outlines = map_each_group(context, SEGMENT_KEY, [TIME], outline, schema)
+    seeds = map_each_group(outlines, [STATION], [SEGMENT], fill_blanks, schema)
+    return seeds.withColumn(BORROWED, F.lit(True))
+
+
+def _derive(
+    batch: pa.RecordBatch, starts: np.ndarray, features: Sequence[Trailing]
+) -> pa.RecordBatch:
+    age, _ = _places(len(batch), starts)
+    columns = dict(zip(batch.schema.names, batch.columns, strict=True))
+    derived = dict.fromkeys(feature.name for feature in features)
+    for measure in _measures(features):
+        wanted = [feature for feature in features if feature.measure == measure]
+        trail = Trail(as_floats(columns[measure]), age, _reach(wanted))
+        for feature in wanted:
+            with np.errstate(all="ignore"):
+                values = feature.statistic(trail, feature.rows)
+            derived[feature.name] = pa.array(values, mask=~np.isfinite(values))
+    return pa.record_batch(columns | derived)
+
+
+def _derive_own_rows(segment: pa.RecordBatch, features: Sequence[Trailing]) -> pa.RecordBatch:
+    borrowed = segment[BORROWED].true_count
+    return _derive(segment.drop_columns(BORROWED), _ONE_GROUP, features)[borrowed:]
+
+
+def _fill(batch: pa.RecordBatch, starts: np.ndarray, newest: int | None = None) -> pa.RecordBatch:
+    """Fill the nulls within each group, and keep all its rows or only the newest."""
+    age, remaining = _places(len(batch), starts)
+    kept = np.flatnonzero(remaining < (newest or len(batch)))
+
+    def filled(column: pa.Array) -> pa.Array:
+        if column.null_count in (0, len(column)):
+            return column if len(kept) == len(column) else column.take(kept)
+        is_known = column.is_valid().to_numpy(zero_copy_only=False)
+        known = np.concatenate([[-1], np.flatnonzero(is_known), [len(column)]])
+        gaps = np.flatnonzero(~is_known[kept])
+        rows, source = kept[gaps], kept.copy()
+        following = np.searchsorted(known, rows)
+        earlier, later = known[following - 1], known[following]
+        fallback = np.where(later - rows <= remaining[rows], later, rows)
+        source[gaps] = np.where(rows - earlier <= age[rows], earlier, fallback)
+        return column.take(source)
+
+    return pa.record_batch([filled(column) for column in batch.columns], names=batch.schema.names)
+
+
+def _places(count: int, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, how many rows of its group come before it and how many after."""
+    sizes = np.diff(starts, append=count)
+    age = np.arange(count) - np.repeat(starts, sizes)
+    return age, np.repeat(sizes, sizes) - 1 - age
+
+
+def _extended(rows: DataFrame, features: Sequence[Trailing]) -> StructType:
+    added = [StructField(feature.name, DoubleType()) for feature in features]
+    return StructType([*rows.schema.toNullable(), *added])
+
+
+def _measures(features: Sequence[Trailing]) -> list[str]:
+    return list(dict.fromkeys(feature.measure for feature in features))
+
+
+def _reach(features: Sequence[Trailing]) -> int:
+    return max((feature.rows for feature in features), default=0)

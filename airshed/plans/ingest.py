@@ -10,14 +10,14 @@ from airshed.plans import inputs
 from airshed.plans.inputs import AS_OF
 from airshed.schema import KEY, MEASURES, STATION
 from airshed.sources.forecasts import decode_forecasts
-from airshed.sources.payloads import AIR, WEATHER, decode_payloads
+from airshed.sources.payloads import AIR, WEATHER, decode_payloads, parse_feeds
 from airshed.sources.tables import read_loads, read_table
 
 
 def payload_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on every landed payload. Rejected ones go to quarantine with their body."""
     store = inputs.new_store(spark)
-    judged = feeds.judge_fetches(*inputs.parsed_feeds(spark, folder))
+    judged = feeds.judge_fetches(parse_feeds(*inputs.landed_feeds(spark, folder)))
     judged = store.publish("payload_verdicts", judged)
     store.rejected_payloads.upsert(feeds.rejected_payloads(judged))
     return judged.select("feed", "fetch_id", STATION, "deliveries", "verdict", "hours", "paired")

@@ -1,7 +1,6 @@
 """The provider's own forecasts, which land already parsed."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from airshed.operators.cleaning import nullify_non_finite
 from airshed.schema import GASES, LABEL, STATION, TIME
@@ -9,7 +8,7 @@ from airshed.sources.payloads import explode_readings, with_readings
 
 
 def _usable(payloads: DataFrame) -> DataFrame:
-    checked = with_readings(payloads, F.col("hourly"), [LABEL, *GASES])
+    checked = with_readings(payloads, [LABEL, *GASES])
     return checked.select("forecast_id", STATION, "landed_at", "readings").dropna(subset="readings")
 
 

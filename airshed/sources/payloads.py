@@ -1,20 +1,22 @@
 """Parsing and judging the provider's JSON answers, which hold one list per measure."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions import arrays
-from airshed.functions.numbers import holds
 from airshed.functions.text import provider_time
 from airshed.schema import AIR_MEASURES, STATION, TIME, WEATHER_FIELDS
 
 FETCH_KEY = ("fetch_id", STATION)
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Spark's parsers stop after the first JSON value and ignore what follows. A body is therefore put
+# in a list before a mark, which is the second entry only if the body is exactly one value.
 _END_MARK = "_end_of_payload"
+_CLOSED_BODY = f"""concat('[', body, ', {{"{_END_MARK}": true}}]')"""
 
 
 @dataclass(frozen=True)
@@ -43,55 +45,62 @@ def parse_payloads(payloads: DataFrame, feed: Feed) -> DataFrame:
     copied = [F.first(name).alias(name) for name in ("fetch_kind", "http_status", "body")]
     fetches = payloads.groupBy(*FETCH_KEY).agg(F.count("*").alias("deliveries"), *copied)
 
-    answered = holds(F.col("http_status") == 200)
-    parsed = F.from_json(F.when(answered, _closed(F.col("body"))), feed.json_schema, _STRICT_JSON)
-    hourly = F.expr(f"if(get(_parsed, 1).{_END_MARK}, get(_parsed, 0).hourly, null)")
-    checked = with_readings(fetches.withColumn("_parsed", parsed), hourly, feed.fields.values())
-
-    usable = F.col("readings").isNotNull()
-    tree = F.try_parse_json(F.when(answered & ~usable, _closed(F.col("body"))))
-    verdict = F.when(usable, "ok").when(~answered, "failed").otherwise(_fault(F.col("_tree"), feed))
-    return checked.withColumn("_tree", tree).select(
-        F.lit(feed.name).alias("feed"),
-        *FETCH_KEY,
-        "fetch_kind",
-        "deliveries",
-        "http_status",
-        verdict.alias("verdict"),
-        "readings",
-        F.when(~usable, F.col("body")).alias("body"),
+    answer = F.expr(f"if(http_status = 200, {_CLOSED_BODY}, null)")
+    parsed = fetches.withColumn("_parsed", F.from_json(answer, feed.json_schema, _STRICT_JSON))
+    hourly = f"if(get(_parsed, 1).{_END_MARK}, get(_parsed, 0).hourly, null) as hourly"
+    tree = f"try_parse_json(if(readings is null, {_CLOSED_BODY}, null)) as _tree"
+    return (
+        with_readings(parsed.selectExpr("*", hourly), feed.fields.values())
+        .selectExpr("*", tree)
+        .selectExpr(
+            f"'{feed.name}' as feed",
+            *FETCH_KEY,
+            "fetch_kind",
+            "deliveries",
+            "http_status",
+            f"if(readings is null, {_fault(feed)}, 'ok') as verdict",
+            "readings",
+            "if(readings is null, body, null) as body",
+        )
     )
 
 
-def with_readings(rows: DataFrame, hourly: Column, fields: Iterable[str]) -> DataFrame:
-    """Add ``readings``: the ``times`` and the named ``lists`` of a struct of parallel lists.
+def parse_feeds(weather: DataFrame, air: DataFrame) -> DataFrame:
+    """The parsed payloads of both feeds as one table."""
+    return parse_payloads(weather, WEATHER).union(parse_payloads(air, AIR))
+
+
+def split_feeds(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The weather rows and the air rows of a table with a ``feed`` column."""
+    feed = F.col("feed")
+    return payloads.where(feed == WEATHER.name), payloads.where(feed == AIR.name)
+
+
+def with_readings(rows: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """Add ``readings``: the ``times`` and the named ``lists`` of the struct column ``hourly``.
 
     It is null unless there is a time, every time is valid, and every list is equally long.
     """
-    unchecked = F.struct(
-        F.transform(hourly["time"], provider_time).alias("times"),
-        F.array(*(hourly[field] for field in fields)).alias("lists"),
-    )
-
-    def is_sound(readings: Column) -> Column:
-        hours = arrays.length(readings["times"])
-        return (
-            (hours > 0)
-            & F.forall(readings["times"], F.isnotnull)
-            & F.forall(readings["lists"], lambda values: arrays.length(values) == hours)
-        )
+    lists = ", ".join(f"hourly.{field}" for field in fields)
+    times = f"transform(hourly.time, text -> {provider_time('text')})"
+    unchecked = f"struct({times} as times, array({lists}) as lists)"
+    is_sound = """
+        array_size(it.times) > 0
+        and forall(it.times, moment -> moment is not null)
+        and forall(it.lists, list -> array_size(list) <=> array_size(it.times))"""
 
     # Filters do not move past a generator, so later ones cannot repeat the parsing.
-    return rows.withColumn("readings", F.explode_outer(F.filter(F.array(unchecked), is_sound)))
+    checked = f"explode_outer(filter(array({unchecked}), it -> {is_sound})) as readings"
+    return rows.selectExpr("*", checked)
 
 
-def explode_readings(rows: DataFrame, measures: Iterable[str]) -> DataFrame:
+def explode_readings(rows: DataFrame, measures: Collection[str]) -> DataFrame:
     """One row per list position of ``readings``, with ``hour_position``, time and measures."""
-    lists = [F.col("readings.lists")[place].alias(name) for place, name in enumerate(measures)]
-    entries = F.arrays_zip(F.col("readings.times").alias(TIME), *lists)
+    lists = ", ".join(f"readings.lists[{place}]" for place in range(len(measures)))
+    entries = f"arrays_zip(sequence(0, array_size(readings.times) - 1), readings.times, {lists})"
+    names = ", ".join(["hour_position", TIME, *measures])
     kept = [name for name in rows.columns if name != "readings"]
-    exploded = rows.select(*kept, F.posexplode(entries).alias("hour_position", "_entry"))
-    return exploded.select(*kept, "hour_position", "_entry.*")
+    return rows.selectExpr(*kept, f"inline({entries}) as ({names})")
 
 
 def decode_payloads(payloads: DataFrame, feed: Feed) -> DataFrame:
@@ -100,28 +109,18 @@ def decode_payloads(payloads: DataFrame, feed: Feed) -> DataFrame:
     return hours.select("fetch_id", "hour_position", STATION, TIME, *feed.fields)
 
 
-def _closed(body: Column) -> Column:
-    """The body as the first entry of a JSON list that ends with a mark.
-
-    Spark's parsers stop after the first JSON value and ignore what follows. The mark is the
-    second entry only if the body is exactly one value.
-    """
-    return F.concat(F.lit("["), body, F.lit(f', {{"{_END_MARK}": true}}]'))
-
-
-def _fault(tree: Column, feed: Feed) -> Column:
-    """Why an answer is unusable, from its JSON parsed without a schema."""
+def _fault(feed: Feed) -> str:
+    """SQL for why an answer is unusable, from its JSON parsed without a schema as ``_tree``."""
 
-    def size(field: str) -> Column:
-        return F.array_size(F.try_variant_get(tree, f"$[0].hourly.{field}", "array<variant>"))
+    def size(field: str) -> str:
+        return f"array_size(try_variant_get(_tree, '$[0].hourly.{field}', 'array<variant>'))"
 
-    is_object = F.try_variant_get(tree, "$[0]", "map<string, variant>").isNotNull()
-    is_closed = holds(F.try_variant_get(tree, f"$[1].{_END_MARK}", "boolean"))
-    hours, sizes = size("time"), F.array(*map(size, feed.fields.values()))
-    return (
-        F.when(~(is_object & is_closed), "malformed")
-        .when(~holds(hours > 0), "empty")
-        .when(F.exists(sizes, F.isnull), "missing_field")
-        .when(F.exists(sizes, lambda entries: entries != hours), "ragged")
-        .otherwise("bad_value")
-    )
+    hours, sizes = size("time"), f"array({', '.join(map(size, feed.fields.values()))})"
+    return f"""case
+        when http_status is distinct from 200 then 'failed'
+        when try_variant_get(_tree, '$[0]', 'map<string, variant>') is null
+            or try_variant_get(_tree, '$[1].{_END_MARK}', 'boolean') is not true then 'malformed'
+        when coalesce({hours}, 0) = 0 then 'empty'
+        when exists({sizes}, entries -> entries is null) then 'missing_field'
+        when array_distinct({sizes}) <> array({hours}) then 'ragged'
+        else 'bad_value' end"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 from itertools import chain
 
@@ -14,9 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.operators.batches import Batches, as_matrix, map_batches, map_groups, split_groups
+from airshed.operators.batches import Batches, as_matrix, map_batches, map_each_group
 from airshed.schema import quoted
 
+BLOCK_SCHEMA = "height int, block binary"
+_BLOCK_ROWS = 20_000
+
 # The most summaries that are merged in one place, be it a task or the caller.
 MERGE_FAN_IN = 16
 
@@ -26,7 +29,7 @@ _TASK_ROWS = 2_000_000
 
 @dataclass(frozen=True)
 class RowBlocks:
-    """Rows as matrices of doubles, one per Arrow batch, with NaN for null.
+    """Rows as matrices of doubles, with NaN for null.
 
     A pass reads whole blocks, so it pays nothing per row to cross between the JVM and Python. The
     cache keeps its lineage, and blocks on a lost executor are rebuilt.
@@ -39,19 +42,25 @@ class RowBlocks:
     steps: tuple[Callable[[np.ndarray], np.ndarray], ...] = ()
 
     @classmethod
-    @contextmanager
-    def cached(cls, rows: DataFrame, columns: Sequence[str]) -> Iterator[RowBlocks]:
-        """Pack and cache the columns for the length of a ``with`` block."""
+    def cached(cls, rows: DataFrame, columns: Sequence[str]) -> AbstractContextManager[RowBlocks]:
+        """Pack and cache some columns for the length of a ``with`` block."""
         numbers = rows.selectExpr(*(f"double({name}) as {name}" for name in map(quoted, columns)))
-        packed = map_batches(numbers, _pack, "height int, block binary").persist()
+        packed = map_batches(numbers, lambda batches: map(pack, batches), BLOCK_SCHEMA)
+        return cls.of_packed(packed, len(columns))
+
+    @classmethod
+    @contextmanager
+    def of_packed(cls, packed: DataFrame, width: int) -> Iterator[RowBlocks]:
+        """Cache rows made by :func:`pack` for the length of a ``with`` block."""
+        packed = packed.persist()
         try:
             totals = packed.select("height", F.spark_partition_id().alias("part"))
             row_count, last = totals.agg(F.sum("height"), F.max("part")).first()
             row_count, partitions = row_count or 0, (last or 0) + 1
-            cores = rows.sparkSession.sparkContext.defaultParallelism
+            cores = packed.sparkSession.sparkContext.defaultParallelism
             tasks = min(partitions, max(cores, math.ceil(row_count / _TASK_ROWS)))
             blocks = packed.coalesce(tasks) if tasks < partitions else packed
-            yield cls(blocks.select("block"), len(columns), row_count, tasks)
+            yield cls(blocks.select("block"), width, row_count, tasks)
         finally:
             packed.unpersist()
 
@@ -59,9 +68,7 @@ class RowBlocks:
         """The same cache with a function applied to each block whenever it is read."""
         return replace(self, steps=(*self.steps, step))
 
-    def emit(
-        self, function: Callable[[np.ndarray], Iterable[pa.RecordBatch]], schema: str
-    ) -> DataFrame:
+    def emit(self, function: Callable[[np.ndarray], Batches], schema: str) -> DataFrame:
         """The rows that a function makes of each block."""
         read = self._reader()
         return map_batches(
@@ -86,10 +93,10 @@ class RowBlocks:
                 summary = pickle.dumps(summarize(chain([first], blocks)))
                 yield pa.record_batch({"summary": [summary]})
 
-        def merge_groups(batch: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
-            groups = (group["summary"].to_pylist() for group in split_groups(batch, starts))
-            merged = [pickle.dumps(merge(list(map(pickle.loads, group)))) for group in groups]
-            return pa.record_batch({"summary": merged, "part": batch["parent"].take(starts)})
+        def merge_siblings(siblings: pa.RecordBatch) -> Batches:
+            merged = merge([pickle.loads(part) for part in siblings["summary"].to_pylist()])
+            parent = siblings["parent"][:1]
+            yield pa.record_batch({"summary": [pickle.dumps(merged)], "part": parent})
 
         summaries = map_batches(self.packed, summarize_partition, "summary binary")
         remaining = self.partitions
@@ -98,7 +105,7 @@ class RowBlocks:
         while remaining > MERGE_FAN_IN:
             siblings = summaries.withColumn("parent", F.expr(f"part div {MERGE_FAN_IN}"))
             schema = "summary binary, part bigint"
-            summaries = map_groups(siblings, ["parent"], ["part"], merge_groups, schema)
+            summaries = map_each_group(siblings, ["parent"], ["part"], merge_siblings, schema)
             remaining = math.ceil(remaining / MERGE_FAN_IN)
         parts = [pickle.loads(row.summary) for row in summaries.collect()]
         return merge(parts) if parts else None
@@ -126,12 +133,13 @@ def fill_missing(block: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(np.isnan(block), values, block)
 
 
-def _pack(batches: Batches) -> Batches:
-    for batch in filter(len, batches):
-        block = as_matrix(batch)
-        block[np.isinf(block)] = np.nan
-        height = pa.array([batch.num_rows], pa.int32())
-        yield pa.record_batch({"height": height, "block": [block.tobytes("F")]})
+def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Numeric columns as evenly sized rows of ``BLOCK_SCHEMA``."""
+    matrix = as_matrix(batch)
+    matrix[np.isinf(matrix)] = np.nan
+    blocks = np.array_split(matrix, len(matrix) // _BLOCK_ROWS + 1)
+    heights = pa.array(map(len, blocks), pa.int32())
+    return pa.record_batch({"height": heights, "block": [b.T.tobytes() for b in blocks]})
 
 
 def _fold[T](summaries: Iterable[T], merge: Callable[[list[T]], T]) -> T:
