@@ -67,7 +67,7 @@ class Lasso(LinearCandidate):
     penalty: float = 0.1
     name: str = "lasso"
     tolerance: float = 1e-10
-    max_sweeps: int = 100_000
+    max_sweeps: int = 10_000
 
     def solve(self, gram: np.ndarray, products: np.ndarray, count: int) -> np.ndarray:
         """Cyclic coordinate descent (Friedman, Hastie and Tibshirani, 2010)."""
@@ -81,9 +81,20 @@ class Lasso(LinearCandidate):
                 weights[place] = (pull - min(max(pull, -threshold), threshold)) / gram[place, place]
             if np.abs(weights - before).max(initial=0.0) <= self.tolerance:
                 break
+            _leap(weights, gram, products - threshold * np.sign(weights))
         return weights
 
 
+def _leap(weights: np.ndarray, gram: np.ndarray, pulls: np.ndarray) -> None:
+    """Move the non-zero weights toward their joint optimum, as far as their signs hold.
+
+    Coordinate descent alone crawls when two features are almost the same.
+    """
+    active = np.flatnonzero(weights)
+    step = np.linalg.lstsq(gram[np.ix_(active, active)], (pulls - gram @ weights)[active])[0]
+    weights[active] += step / np.max(-step / weights[active], initial=1.0)
+
+
 def linear_terms(spark: SparkSession, model: Model | None) -> DataFrame:
     """Each feature's fill value, scaling and standardized weight, then the intercept."""
     rows = []

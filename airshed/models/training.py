@@ -19,7 +19,7 @@ from airshed.functions.metrics import regression_metrics
 from airshed.models.forest import RandomForest
 from airshed.models.linear import Lasso, LinearCandidate, Ridge
 from airshed.models.model import FAMILIES, Model
-from airshed.models.network import DEEP_NETWORK, SIMPLE_NETWORK
+from airshed.models.network import DEEP_NETWORK, MAX_EPOCHS, SIMPLE_NETWORK
 from airshed.models.review import flag_overfitting, rank_candidates
 from airshed.models.split import FOLDS, training_rows
 from airshed.models.training_set import Fit, TrainingSet
@@ -68,7 +68,7 @@ class Contest:
 
 
 def default_candidates(
-    epochs: int = SIMPLE_NETWORK.epochs, families: Collection[str] = FAMILIES
+    epochs: int = MAX_EPOCHS, families: Collection[str] = FAMILIES
 ) -> list[Candidate]:
     """The models of a routine training. Of equally good ones, the earlier wins."""
     networks = [replace(network, epochs=epochs) for network in (SIMPLE_NETWORK, DEEP_NETWORK)]

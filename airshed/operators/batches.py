@@ -1,6 +1,8 @@
 """Running vectorized code over the Arrow batches of a partition."""
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -20,8 +22,13 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for functions of this package."""
+
+    def run(batches: Batches) -> Batches:
+        _exempt_imports_from_collection()
+        return function(batches)
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(
@@ -86,6 +93,12 @@ def unpack(packed: pa.RecordBatch | pa.Table, dtype: np.dtype) -> np.ndarray:
     return np.frombuffer(b"".join(cell.as_buffer() for cell in packed["records"]), dtype)
 
 
+@cache
+def _exempt_imports_from_collection() -> None:
+    """A worker collects garbage after every task, and would walk all imported modules each time."""
+    gc.freeze()
+
+
 def _group_starts(batch: pa.RecordBatch, key: Sequence[str]) -> np.ndarray:
     first = np.zeros(batch.num_rows, dtype=bool)
     first[:1] = True

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airshed.jobs.imports import run_load_import
 from airshed.jobs.ingest import run_backfill, run_hourly
 from airshed.operators import feeds, merging, ranges
 from airshed.plans import inputs
@@ -11,13 +12,13 @@ from airshed.plans.inputs import AS_OF
 from airshed.schema import KEY, MEASURES, STATION
 from airshed.sources.forecasts import decode_forecasts
 from airshed.sources.payloads import AIR, WEATHER, decode_payloads, parse_feeds
-from airshed.sources.tables import read_loads, read_table
+from airshed.sources.tables import read_feeds, read_loads, read_table
 
 
 def payload_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on every landed payload. Rejected ones go to quarantine with their body."""
     store = inputs.new_store(spark)
-    judged = feeds.judge_fetches(parse_feeds(*inputs.landed_feeds(spark, folder)))
+    judged = feeds.judge_fetches(parse_feeds(*read_feeds(spark, folder)))
     judged = store.publish("payload_verdicts", judged)
     store.rejected_payloads.upsert(feeds.rejected_payloads(judged))
     return judged.select("feed", "fetch_id", STATION, "deliveries", "verdict", "hours", "paired")
@@ -75,13 +76,13 @@ def merge_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def historical_backfill(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The raw stage that the backfill job builds from a year of payloads."""
-    run = run_backfill(inputs.new_store(spark), *inputs.landed_feeds(spark, folder), as_of)
+    run = run_backfill(inputs.new_store(spark), *read_feeds(spark, folder), as_of)
     return run.or_raise().outputs["raw"]
 
 
 def hourly_ingest(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The raw stage after one hourly run that starts from the loaded series."""
     store = inputs.new_store(spark)
-    store.raw.save(merging.stored_as_raw(inputs.series(spark, folder)))
-    run = run_hourly(store, *inputs.landed_feeds(spark, folder), as_of)
+    run_load_import(store, read_loads(spark, folder), as_of).or_raise()
+    run = run_hourly(store, *read_feeds(spark, folder), as_of)
     return run.or_raise().outputs["raw"].drop("fetch_id")

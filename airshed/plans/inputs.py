@@ -13,7 +13,7 @@ from airshed.session import scratch_folder
 from airshed.sources.payloads import AIR, WEATHER, parse_payloads
 from airshed.sources.registry import newest_models
 from airshed.sources.store import Store
-from airshed.sources.tables import read_loads, read_table
+from airshed.sources.tables import read_feeds, read_loads, read_table
 
 # The moment that a named query takes as now unless it is given another.
 AS_OF = datetime(2024, 3, 4, 12, 20)
@@ -37,12 +37,8 @@ def histories(spark: SparkSession, folder: str, measures: Sequence[str] = MEASUR
     return Histories.current(read_loads(spark, folder).selectExpr(*KEY, LOAD_ORDER, *measures))
 
 
-def landed_feeds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, folder, "weather_payloads"), read_table(spark, folder, "air_payloads")
-
-
 def parsed_feeds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    weather, air = landed_feeds(spark, folder)
+    weather, air = read_feeds(spark, folder)
     return parse_payloads(weather, WEATHER), parse_payloads(air, AIR)
 
 

@@ -2,11 +2,11 @@
 
 from datetime import datetime
 from functools import reduce
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.errors import NoModelError
+from airshed.jobs.imports import run_model_import
 from airshed.jobs.run import Run
 from airshed.jobs.serving import run_comparison, run_dashboard, run_prediction
 from airshed.models import scoring
@@ -28,18 +28,16 @@ def model_registry_publish(spark: SparkSession, folder: str) -> DataFrame:
 
     ``probe_aqi`` is its estimate when each feature lies one deviation above its mean.
     """
-    registry = inputs.new_store(spark).models
-    published = [
-        (model.family, registry.publish(model), model.version)
-        for model in chain.from_iterable(model_pages(read_table(spark, folder, "model_versions")))
-    ]
+    store = inputs.new_store(spark)
+    run = run_model_import(store, read_table(spark, folder, "model_versions")).or_raise()
+    latest = {(model.family, model.version) for model in store.models.newest()}
     described = []
-    for family, version, source_version in published:
-        model = registry.load(family, version)
+    for family, version, source_version in run.facts["published"]:
+        model = store.models.load(family, version)
         [probe] = model.predict((model.inputs.means + model.inputs.scales)[None, :]).tolist()
         identity = family, version, source_version, model.name, model.metrics["test_r2"]
         size = len(model.features), model.regressor.parameter_count
-        described.append((*identity, *size, probe, version == registry.versions(family)[-1]))
+        described.append((*identity, *size, probe, (family, version) in latest))
     schema = """
         model_type string, registry_version int, source_version bigint, model_name string,
         test_r2 double, feature_count int, parameter_count bigint, probe_aqi double,

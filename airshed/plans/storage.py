@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import wall_time
-from airshed.jobs.exports import run_export_merge, run_import
+from airshed.jobs.imports import run_export_import, run_export_merge, run_load_import
 from airshed.operators import merging, profiles
 from airshed.operators.cleaning import to_storage_types
 from airshed.operators.ranking import current_series, keep_last
@@ -22,7 +22,7 @@ from airshed.sources.tables import read_loads, read_table
 def raw_stage_write(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The series stored as the raw stage and read back with each station's rows numbered."""
     store = inputs.new_store(spark)
-    store.save_raw(merging.stored_as_raw(inputs.series(spark, folder)), as_of)
+    run_load_import(store, read_loads(spark, folder), as_of).or_raise()
     return number_rows(store.load_series())
 
 
@@ -37,7 +37,7 @@ def snapshot_export(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -
 
 def snapshot_import(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of older CSV exports in storage types."""
-    run = run_import(inputs.new_store(spark), read_table(spark, folder, "snapshot_rows"))
+    run = run_export_import(inputs.new_store(spark), read_table(spark, folder, "snapshot_rows"))
     return run.or_raise().outputs["imported"]
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airshed.errors import NoDataError
 from airshed.functions.metrics import regression_metrics
 from airshed.jobs.combined import run_full, run_refresh
+from airshed.jobs.imports import run_load_import
 from airshed.jobs.training import run_single_training, run_training
 from airshed.models import review
 from airshed.models.forest import RandomForest
@@ -19,12 +20,11 @@ from airshed.models.scaler import Scaler
 from airshed.models.split import split_by_time, split_examples, training_rows
 from airshed.models.training import Candidate, fold_scores
 from airshed.models.training_set import TrainingSet
-from airshed.operators.merging import stored_as_raw
 from airshed.plans import inputs
 from airshed.plans.inputs import AS_OF
 from airshed.schema import KEY, LABEL, MEASURES, PREDICTORS, STATION, TIME
 from airshed.session import materialize, small_table
-from airshed.sources.tables import read_loads, read_table
+from airshed.sources.tables import read_feeds, read_loads, read_table
 
 _TEST_SCORES = ("test_r2", "test_rmse", "test_mae")
 _RUN_SUMMARY = {
@@ -145,7 +145,7 @@ def daily_training(spark: SparkSession, folder: str) -> DataFrame:
 
 def full_training_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The record of a full run from payloads to a prediction. Steps not reached count 0."""
-    run = run_full(inputs.new_store(spark), *inputs.landed_feeds(spark, folder), as_of)
+    run = run_full(inputs.new_store(spark), *read_feeds(spark, folder), as_of)
     facts = run.facts | {"final_status": run.status}
     row = [facts.get(name, 0 if "int" in kind else None) for name, kind in _RUN_SUMMARY.items()]
     return small_table(spark, [row], ", ".join(map(" ".join, _RUN_SUMMARY.items())))
@@ -154,8 +154,8 @@ def full_training_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF)
 def incremental_refresh_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The models published by an hourly merge into the loaded series and a training after it."""
     store = inputs.new_store(spark)
-    store.raw.save(stored_as_raw(inputs.series(spark, folder)))
-    run = run_refresh(store, *inputs.landed_feeds(spark, folder), as_of).or_raise()
+    run_load_import(store, read_loads(spark, folder), as_of).or_raise()
+    run = run_refresh(store, *read_feeds(spark, folder), as_of).or_raise()
     counts = [
         F.lit(run.facts[name]).cast("bigint").alias(name)
         for name in ("stored_rows", "merged_rows", "net_new_rows")

@@ -17,19 +17,24 @@ from pyspark.sql.types import StructType
 from airshed import files
 from airshed.errors import AirshedError
 
+# Settings that suit this library. No result depends on them.
+SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM compiles no method longer than this, which projections of wide rows can exceed.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 _shipping = threading.Lock()
 _shipped_to = weakref.WeakSet()
 
 
 def build_session(name: str = "airshed") -> SparkSession:
     """A session for the command line. Master, memory and partitions come from spark-submit."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

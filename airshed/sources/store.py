@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -76,6 +76,10 @@ class Store:
             rows = self.snapshots.read()
         return rows.drop(*PROVENANCE)
 
+    def recent_series(self, as_of: datetime, days: int) -> DataFrame:
+        """The key and measures of the raw stage from some days back; older months stay unread."""
+        return self.raw.table().read_since(as_of.date() - timedelta(days=days)).drop(*PROVENANCE)
+
     def feature_list(self) -> list[str]:
         """The features of the selected stage, in order."""
         ranking = self.table("selected_features").read().select("feature_position", "feature")

@@ -49,9 +49,13 @@ SCHEMAS = {
 }
 
 
+def table_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, a file or a folder of files, as it is."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """Read a table, a file or a folder of files, as it is."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def read_loads(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,11 +63,16 @@ def read_loads(spark: SparkSession, folder: str) -> DataFrame:
     return nullify_non_finite(read_table(spark, folder, "observations"))
 
 
+def read_feeds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The weather payloads and the air-quality payloads, as they landed."""
+    return read_table(spark, folder, "weather_payloads"), read_table(spark, folder, "air_payloads")
+
+
 def read_stream(
-    spark: SparkSession, landing: str, name: str, max_batch_bytes: int | None = None
+    spark: SparkSession, folder: str, name: str, max_batch_bytes: int | None = None
 ) -> DataFrame:
-    """Follow a folder in which Parquet files of the named table land."""
+    """Follow a table that is a folder in which files land."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(landing)
+    return reader.parquet(table_path(folder, name))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.session import scratch_folder
-from airshed.sources.tables import read_stream, read_table
+from airshed.sources.tables import read_stream, read_table, table_path
 from airshed.streaming.job import StreamJob
 
 # The column that tells when a row of each table arrived.
@@ -32,8 +32,8 @@ def replay(job: StreamJob, folder: str, deliveries: int = 3) -> DataFrame:
     }
     for delivery in range(deliveries):
         for name in job.inputs:
-            parts[name][delivery].write.mode("append").parquet(f"{landing}/{name}")
-        streams = [read_stream(spark, f"{landing}/{name}", name) for name in job.inputs]
+            parts[name][delivery].write.mode("append").parquet(table_path(landing, name))
+        streams = [read_stream(spark, landing, name) for name in job.inputs]
         job.start(*streams).awaitTermination()
     return job.result()
 

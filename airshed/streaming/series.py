@@ -108,6 +108,9 @@ class CurrentEstimates(SeriesUpsert):
     Features such as the quartile flags depend on a station's whole series, so a station is scored
     again whenever any of its hours changes.
 
+    Args:
+        models: The models to choose from; by default the newest in the store's registry.
+
     Raises:
         NoModelError: If there is no model.
     """
@@ -115,9 +118,9 @@ class CurrentEstimates(SeriesUpsert):
     name = "current_estimates"
     columns = MEASURES
 
-    def __init__(self, store: Store, models: Sequence[Model]):
+    def __init__(self, store: Store, models: Sequence[Model] | None = None):
         super().__init__(store)
-        self.model = ModelSet(models).best_only()
+        self.model = ModelSet(store.models.newest() if models is None else models).best_only()
         self.estimates = store.table(self.name, [STATION])
 
     def update(self, batch: DataFrame, label: str) -> None:

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from airshed.models.model import Layers, Model
+from airshed.models.scaler import Scaler
 from airshed.sources.payloads import Feed
 from airshed.sources.tables import SCHEMAS
 
@@ -74,6 +76,10 @@ def values(rows: DataFrame, column: str, *order: str) -> list:
     return [row[column] for row in rows.orderBy(*order or ["datetime"]).collect()]
 
 
+def optimized_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan that adaptive execution ended up running."""
     rows.collect()
@@ -131,3 +137,25 @@ def payload(
 ) -> dict:
     landed = {"landed_at": hour(fetch_id), "http_status": 200, "body": text}
     return {"fetch_id": fetch_id, "station_id": station, "fetch_kind": kind, **landed, **other}
+
+
+def matrix_frame(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
+    columns = {f"c{place}": values for place, values in enumerate(matrix.astype(float).T)}
+    return spark.createDataFrame(pa.table(columns))
+
+
+def hourly_frame(spark: SparkSession, **columns: Sequence) -> DataFrame:
+    """One station's consecutive hours with the given columns; NaN becomes null."""
+    frame = pd.DataFrame(columns)
+    frame.insert(0, "datetime", [hour(number) for number in range(len(frame))])
+    frame.insert(0, "station_id", 1)
+    names = ", ".join(f"{name} double" for name in columns)
+    schema = StructType.fromDDL(f"station_id bigint, datetime timestamp_ntz, {names}")
+    return spark.createDataFrame(pa.table(frame).cast(to_arrow_schema(schema)), schema)
+
+
+def linear_model(level: float, features: tuple[str, ...] = ("ozone",)) -> Model:
+    """A model whose estimate is a level plus the sum of its features."""
+    zeros, ones = np.zeros(len(features)), np.ones(len(features))
+    layer = ones[None, :], np.zeros(1)
+    return Model("sum", "classical", Scaler(features, zeros, zeros, ones), Layers((layer,)), level)
