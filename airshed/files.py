@@ -3,8 +3,12 @@
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.{name}")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -24,7 +28,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # Joined in the JVM, since fetching each name by itself would take several calls.
+    paths = _java(spark, "hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    each = _java(spark, "commons.collections4.IteratorUtils").arrayIterator(paths)
+    listing = _java(spark, "commons.lang3.StringUtils").join(each, "\r\n")
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
 def read_text(spark: SparkSession, path: str) -> str:

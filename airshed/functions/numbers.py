@@ -16,7 +16,7 @@ def finite(value: Column) -> Column:
 
 def finite_sql(expression: str) -> str:
     """:func:`finite` as SQL text, which is far quicker to build for wide tables."""
-    return f"if(abs({expression}) < double('inf'), {expression}, null)"
+    return f"if(abs(double({expression})) < double('inf'), {expression}, null)"
 
 
 def clip(value: Column, low: float | Column, high: float | Column) -> Column:

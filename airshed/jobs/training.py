@@ -58,8 +58,6 @@ def run_selection(
             judged = training_rows(examples).selectExpr(*map(quoted, engineered.columns))
         with FeatureScreen.of(judged) as screen:
             selection = screen.select(options.max_features, options.estimator)
-        if not selection.features:
-            raise NoDataError("no feature varies enough to be selected")
 
         selected = project_features(engineered, selection.features)
         ranking = selection.to_table(store.spark)
@@ -85,11 +83,13 @@ def run_training(
         run.include(run_engineering(store, rows))
         run.facts["engineered_rows"] = run.outputs["engineered"].count()
         run.include(run_selection(store, options, training_only=True))
+        if not (features := store.feature_list()):
+            raise NoDataError("no feature varies enough among the training rows")
 
         examples = split_examples(run.outputs["selected"], test_percent=options.test_percent)
         training_id = int(run.started_at.timestamp() * 1000)
         contest = hold_contest(
-            examples, store.feature_list(), options.candidates, options.cross_validate, training_id
+            examples, features, options.candidates, options.cross_validate, training_id
         )
         log = store.table("training_results")
         log.upsert(contest.results, str(training_id))

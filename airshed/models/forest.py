@@ -19,7 +19,7 @@ import pyarrow as pa
 from airshed.models.model import CLASSICAL, Model
 from airshed.models.training_set import Examples, Fit, TrainingSet
 from airshed.operators.batches import PACKED_SCHEMA, Batches, map_each_group, pack_by_key, unpack
-from airshed.stats.blocks import RowBlocks
+from airshed.stats.blocks import MERGE_FAN_IN, RowBlocks
 from airshed.stats.draws import uniform
 from airshed.stats.quantiles import sketch_columns
 
@@ -30,8 +30,9 @@ LEAF = -1
 _TREE_SHIFT = 32
 _PLACE = (1 << _TREE_SHIFT) - 1
 
-# Bounds the histograms of one pass to about a hundred megabytes.
+# The most nodes whose histograms, of some 8 kB each, a task builds or merges at once.
 _NODES_PER_PASS = 16_384
+_NODES_PER_MERGE = 65_536
 
 # How often a bootstrap draws a row follows a Poisson distribution with mean 1.
 _DRAWN_AT_MOST = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
@@ -129,7 +130,8 @@ class _Grower:
         nodes = _new_leaves(roots, self.label_mean, np.inf)
         while (large := self._is_open(nodes) & (nodes["rows"] > self.settings.task_rows)).any():
             places = np.flatnonzero(large)[:_NODES_PER_PASS]
-            histograms = blocks.reduce_partitions(partial(self._gather, nodes, places), sum)
+            fan_in = min(_NODES_PER_MERGE // len(places), MERGE_FAN_IN)
+            histograms = blocks.reduce_partitions(partial(self._gather, nodes, places), sum, fan_in)
             nodes[places], children = self._split(nodes[places], histograms)
             nodes = _sorted_nodes(nodes, children)
 
@@ -232,7 +234,8 @@ class _Grower:
 
     @property
     def _row_type(self) -> np.dtype:
-        return np.dtype([("label", "f8"), ("weight", "u1"), ("bins", "u1", (len(self.thresholds),))])
+        bins = "bins", "u1", (len(self.thresholds),)
+        return np.dtype([("label", "f8"), ("weight", "u1"), bins])
 
     def _bootstraps(self, block: np.ndarray, trees: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """For each tree, the binned rows of a block that its bootstrap drew."""

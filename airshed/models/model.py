@@ -69,7 +69,8 @@ class Model:
         return self.inputs.columns
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
-        return self.regressor.predict(self.inputs.apply(matrix)) * self.label_scale + self.label_mean
+        scaled = self.regressor.predict(self.inputs.apply(matrix))
+        return scaled * self.label_scale + self.label_mean
 
     def missing_features(self, rows: DataFrame) -> list[str]:
         """The features that are not numeric columns of the rows under exactly their name."""
@@ -85,10 +86,10 @@ class Model:
             return estimate_all([self], rows)[0]
         [([weights], [bias])] = self.regressor.layers
         scaler = self.inputs
-        numbers = zip(scaler.fill_values, scaler.means, weights / scaler.scales, strict=True)
+        numbers = scaler.fill_values, scaler.means, weights / scaler.scales
         terms = "".join(
             f" + (coalesce({value}, {fill}d) - ({mean}d)) * ({slope}d)"
-            for value, (fill, mean, slope) in zip(_inputs(rows, self.features), numbers, strict=True)
+            for value, fill, mean, slope in zip(_inputs(rows, self.features), *numbers, strict=True)
         )
         return F.expr(f"({bias}d{terms}) * {self.label_scale}d + ({self.label_mean}d)")
 

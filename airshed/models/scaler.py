@@ -35,7 +35,8 @@ class Scaler:
         return small_table(spark, rows, _SCHEMA)
 
     def __getitem__(self, part: slice) -> Scaler:
-        return Scaler(self.columns[part], self.fill_values[part], self.means[part], self.scales[part])
+        numbers = self.fill_values[part], self.means[part], self.scales[part]
+        return Scaler(self.columns[part], *numbers)
 
     def fill_only(self) -> Scaler:
         """A scaler that fills the same way but leaves known values as they are."""

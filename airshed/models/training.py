@@ -157,5 +157,6 @@ def fold_scores(
         values = list(by_fold.values())
         spread = (float(np.mean(values)), float(np.std(values))) if values else (None, None)
         table += [(name, fold, size, by_fold.get(fold), *spread) for fold, size in enumerate(sizes)]
-    schema = "model_name string, fold int, fold_rows bigint, r2 double, cv_mean double, cv_std double"
+    schema = """
+        model_name string, fold int, fold_rows bigint, r2 double, cv_mean double, cv_std double"""
     return small_table(rows.sparkSession, table, schema)

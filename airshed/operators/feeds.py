@@ -28,8 +28,10 @@ _PAIRED_LISTS = """concat(
 
 # Only lists with a null are sorted; the others need no median.
 _MEDIANS = """transform(
-    transform(lists, list -> if(exists(list, x -> x is null), array_compact(sort_array(list)), null)),
-    known -> (get(known, (array_size(known) - 1) div 2) + get(known, array_size(known) div 2)) / 2)"""
+    transform(lists, list ->
+        if(exists(list, x -> x is null), array_compact(sort_array(list)), null)),
+    known ->
+        (get(known, (array_size(known) - 1) div 2) + get(known, array_size(known) div 2)) / 2)"""
 
 
 def judge_fetches(payloads: DataFrame) -> DataFrame:

@@ -16,13 +16,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airshed.operators.batches import map_groups
-from airshed.operators.ranking import keep_first
+from airshed.operators.ranking import keep_first, number_by_slice, oversized_groups, segment_rows
 from airshed.schema import KEY, LOAD_ORDER, STATION, TIME
 from airshed.session import materialize
 
-SEGMENT_ROWS_SETTING = "spark.airshed.segmentRows"
-DEFAULT_SEGMENT_ROWS = 50_000
-
 POSITION = "_position"
 SEGMENT = "_segment"
 BORROWED = "_borrowed"
@@ -49,18 +46,20 @@ class Histories:
     @classmethod
     def of(cls, rows: DataFrame, prefer: Sequence[str | Column] = ()) -> Histories:
         """Lay out rows. If an hour can repeat, the first row in the order ``prefer`` stays."""
-        size = int(rows.sparkSession.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
+        size = segment_rows(rows.sparkSession)
 
         def unique(part: DataFrame) -> DataFrame:
             return keep_first(part, KEY, prefer) if prefer else part
 
-        busy = rows.groupBy(STATION).count().where(F.col("count") > size).select(STATION)
+        busy = oversized_groups(rows, [STATION])
         if busy.isEmpty():
             return cls(unique(rows.repartition(STATION)), None, size)
 
         busy = materialize(busy)
         whole = unique(rows.join(busy, STATION, "left_anti").repartition(STATION))
-        numbered = _number_by_day(unique(rows.join(busy, STATION, "left_semi")))
+        series = unique(rows.join(busy, STATION, "left_semi"))
+        dated = series.withColumn("_day", F.col(TIME).cast("date"))
+        numbered = number_by_slice(dated, [STATION], "_day", [TIME], POSITION)
         segmented = numbered.withColumn(SEGMENT, F.expr(f"{POSITION} div {size}"))
         return cls(whole, materialize(segmented), size)
 
@@ -185,18 +184,6 @@ class Histories:
         return self.transform(lambda rows: rows.withColumn(name, over_station), on_segments)
 
 
-def _number_by_day(series: DataFrame) -> DataFrame:
-    """Number each station's rows from 0, sorting only one day of a station at a time."""
-    day_key = [STATION, "_day"]
-    dated = series.withColumn("_day", F.col(TIME).cast("date"))
-    through_day = F.sum("count").over(Window.partitionBy(STATION).orderBy("_day"))
-    offsets = dated.groupBy(day_key).count()
-    offsets = offsets.select(*day_key, (through_day - F.col("count")).alias(POSITION))
-    within_day = F.row_number().over(Window.partitionBy(day_key).orderBy(TIME)) - 1
-    numbered = dated.join(offsets, day_key).withColumn(POSITION, F.col(POSITION) + within_day)
-    return numbered.drop("_day")
-
-
 def _join_by_segment(rows: DataFrame, per_station: DataFrame, how: str = "inner") -> DataFrame:
     """Join through one copy of the station's row per segment, so that no key is hot."""
     per_segment = rows.select(*SEGMENT_KEY).distinct().join(per_station, STATION)

@@ -68,18 +68,15 @@ def profile_loads(loads: DataFrame) -> DataFrame:
         F.hll_sketch_agg(STATION, _SKETCH_BITS).alias("stations"),
         F.hll_sketch_agg(F.xxhash64(*KEY), _SKETCH_BITS).alias("hours"),
     )
-    periods = F.explode(F.array(F.col("day").cast("string"), F.lit("all")))
-    return (
-        days.withColumn("load_day", periods)
-        .groupBy("load_day")
-        .agg(
-            F.sum("rows").alias("loaded_rows"),
-            F.min("first").alias("first_datetime"),
-            F.max("last").alias("last_datetime"),
-            F.hll_sketch_estimate(F.hll_union_agg("stations")).alias("approx_stations"),
-            F.hll_sketch_estimate(F.hll_union_agg("hours")).alias("approx_station_hours"),
-        )
-    )
+    totals = [
+        F.zeroifnull(F.sum("rows")).alias("loaded_rows"),
+        F.min("first").alias("first_datetime"),
+        F.max("last").alias("last_datetime"),
+        F.hll_sketch_estimate(F.hll_union_agg("stations")).alias("approx_stations"),
+        F.hll_sketch_estimate(F.hll_union_agg("hours")).alias("approx_station_hours"),
+    ]
+    by_day = days.groupBy("day").agg(*totals).withColumn("day", F.col("day").cast("string"))
+    return days.agg(F.lit("all").alias("load_day"), *totals).union(by_day)
 
 
 def pooled_quartiles(

@@ -1,4 +1,4 @@
-"""Choosing rows within groups.
+"""Choosing and numbering rows within groups.
 
 Each choice is a filter on ``row_number``, which Spark also applies before the shuffle. A group
 of any size therefore sends only its few winners from each map task.
@@ -6,10 +6,14 @@ of any size therefore sends only its few winners from each map task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed.schema import KEY, LOAD_ORDER, STATION, TIME
+from airshed.session import materialize
+
+SEGMENT_ROWS_SETTING = "spark.airshed.segmentRows"
+DEFAULT_SEGMENT_ROWS = 50_000
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -37,3 +41,40 @@ def newest_rows(series: DataFrame, count: int) -> DataFrame:
     """Each station's newest rows, with ``recency`` counting back from 1."""
     recency = F.row_number().over(Window.partitionBy(STATION).orderBy(F.desc(TIME)))
     return series.withColumn("recency", recency).where(F.col("recency") <= count)
+
+
+def segment_rows(spark: SparkSession) -> int:
+    """The most rows of one group that a single task is given."""
+    return int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
+
+
+def oversized_groups(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that have too many rows for a single task."""
+    sizes = rows.groupBy(*key).count()
+    return sizes.where(F.col("count") > segment_rows(rows.sparkSession)).select(*key)
+
+
+def number_within(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], name: str
+) -> DataFrame:
+    """Number all rows of each group from 0, sorting an oversized group in ranges."""
+    if oversized_groups(rows, key).isEmpty():
+        place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+        return rows.withColumn(name, place.cast("bigint") - 1)
+    ranged = rows.repartitionByRange(*key, *order).withColumn("_range", F.spark_partition_id())
+    return number_by_slice(materialize(ranged), key, "_range", order, name)
+
+
+def number_by_slice(
+    rows: DataFrame, key: Sequence[str], slice_column: str, order: Sequence[str | Column], name: str
+) -> DataFrame:
+    """Number each group's rows from 0, sorting only one slice of a group at a time.
+
+    The slices must follow the order. Their column is dropped.
+    """
+    slice_key = [*key, slice_column]
+    through = F.sum("count").over(Window.partitionBy(*key).orderBy(slice_column))
+    sizes = rows.groupBy(slice_key).count()
+    offsets = sizes.select(*slice_key, (through - F.col("count")).alias(name))
+    within = F.row_number().over(Window.partitionBy(slice_key).orderBy(*order)) - 1
+    return rows.join(offsets, slice_key).withColumn(name, F.col(name) + within).drop(slice_column)

@@ -9,7 +9,6 @@ from airshed.schema import AIR_MEASURES, GASES, MEASURES, WEATHER_FIELDS, WHOLE_
 
 NOW = "timestamp '2024-03-04 12:20'"
 TODAY = "date '2024-03-04'"
-MONTH_START = "timestamp '2024-03-01'"
 
 AIR_FIELDS = {measure: measure for measure in AIR_MEASURES}
 

@@ -26,7 +26,8 @@ select station_id, datetime::date as report_date, count(*) as hours,
     count(*) filter (us_aqi > 100) as unhealthy_hours, min(us_aqi) as min_aqi,
     max(us_aqi) as max_aqi, {one_decimal("avg(us_aqi::double)")} as mean_aqi,
     {category("mean_aqi")} as category, max(no2_mean) as peak_no2_mean
-from (select *, avg(nitrogen_dioxide) over ({HISTORY} rows 23 preceding) as no2_mean from ({SERIES}))
+from (
+    select *, avg(nitrogen_dioxide) over ({HISTORY} rows 23 preceding) as no2_mean from ({SERIES}))
 group by station_id, report_date"""
 
 CURRENT_CONDITIONS = f"""

@@ -75,7 +75,8 @@ def _estimates(rows: str, models: str) -> str:
     select {{station_id: station, datetime: datetime}} as item, model_version,
         list((coalesce(x, 0) - mean) / scale order by feature_position) as signal
     from (
-        select station, datetime, unnest((select list(i) from ({_inputs(models)}) i), max_depth := 2)
+        select station, datetime,
+            unnest((select list(i) from ({_inputs(models)}) i), max_depth := 2)
         from cells where feature = 'station_id')
     left join cells using (station, datetime, feature)
     group by all"""
@@ -105,7 +106,8 @@ def _all_steps(rows: str) -> str:
         classical_aqi as classical, network_aqi as network, ensemble_aqi as ensemble))""")
 
 
-_PROBES = "select 0 as item, model_version, [1e0 for f in feature_columns] as signal from model_versions"
+_PROBES = """
+select 0 as item, model_version, [1e0 for f in feature_columns] as signal from model_versions"""
 
 MODEL_REGISTRY = f"""
 select m.model_type,

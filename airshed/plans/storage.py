@@ -21,9 +21,8 @@ from airshed.sources.tables import read_loads, read_table
 
 def raw_stage_write(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The series stored as the raw stage and read back with each station's rows numbered."""
-    store = inputs.new_store(spark)
-    run_load_import(store, read_loads(spark, folder), as_of).or_raise()
-    return number_rows(store.load_series())
+    run = run_load_import(inputs.new_store(spark), read_loads(spark, folder), as_of)
+    return number_rows(run.or_raise().outputs["raw"])
 
 
 def snapshot_export(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -44,4 +44,5 @@ def stream_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_outlook_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The board of alerts from each station's newest outlook per model."""
-    return replay(AlertBoard(inputs.new_store(spark)), folder)
+    cores = spark.sparkContext.defaultParallelism
+    return replay(AlertBoard(inputs.new_store(spark), state_partitions=cores), folder)

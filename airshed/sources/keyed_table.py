@@ -1,11 +1,12 @@
 """Parquet tables that take upserts."""
 
+import math
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +20,11 @@ _PERIOD = "period"
 _WRITE = "_write"
 
 
+def month_number(time: str) -> Column:
+    """The month of a time column as a number such as 202403."""
+    return F.year(time) * 100 + F.month(time)
+
+
 class KeyedTable:
     """A table with one row per key, kept as a first write and the changes made since.
 
@@ -54,11 +60,10 @@ class KeyedTable:
     @property
     def schema(self) -> StructType | None:
         """The stored columns; None before the first write."""
-        entries = self._ledger.entries()
-        return entries[-1].schema if entries else None
+        return newest.schema if (newest := self._ledger.newest()) else None
 
     def has_write(self, label: str) -> bool:
-        return self._ledger.find(label) is not None
+        return self._ledger.newest(label) is not None
 
     def read(self) -> DataFrame:
         """The current rows.
@@ -66,46 +71,46 @@ class KeyedTable:
         Raises:
             NoDataError: If nothing was ever written.
         """
-        return self._merge(_live(self._ledger.entries()))
+        return self._merge(self._live())
 
     def read_if_any(self) -> DataFrame | None:
         """The current rows; None if the table is absent or empty."""
-        if self.schema is None:
-            return None
-        live = _live(self._ledger.entries())
+        live = self._live()
         return None if all(self._scan(entry)[0].isEmpty() for entry in live) else self._merge(live)
 
     def read_versions(self) -> DataFrame:
         """The stored rows before winners are picked, for callers that shuffle them anyway."""
-        scans = (self._scan(entry)[0] for entry in _live(self._ledger.entries()))
+        scans = (self._scan(entry)[0] for entry in self._live())
         return reduce(DataFrame.unionByName, scans).drop(_WRITE, _PERIOD)
 
     def read_since(self, day: date) -> DataFrame:
         """The current rows from a day on, without opening the files of earlier months."""
         first = day.year * 100 + day.month
-        rows = self._merge(_live(self._ledger.entries()), lambda period: period >= first)
+        rows = self._merge(self._live(), lambda period: period >= first)
         return rows.where(F.col(TIME) >= F.lit(day).cast("timestamp_ntz"))
 
     def read_before(self, label: str) -> DataFrame | None:
         """The rows as a labelled write found them, or would find them; None if it is the first."""
-        write = self._ledger.find(label)
-        entries = self._ledger.entries()
-        earlier = [entry for entry in entries if write is None or entry.number < write.number]
-        return self._merge(_live(earlier)) if earlier else None
+        write = self._ledger.newest(label)
+        earlier = self._live(before=write.number if write else math.inf)
+        return self._merge(earlier) if earlier else None
 
     def read_write(self, label: str) -> DataFrame:
         """The rows that a labelled write brought."""
-        return self._merge([self._ledger.find(label)])
+        return self._merge([self._ledger.newest(label)])
+
+    def months_of(self, label: str) -> list[int]:
+        """The months that a labelled write touched, as :func:`month_number` gives them."""
+        return self._scan(self._ledger.newest(label))[1]
 
-    def read_months_of(self, label: str) -> DataFrame:
-        """The current rows of the months that a labelled write touched."""
-        _, touched = self._scan(self._ledger.find(label))
-        return self._merge(_live(self._ledger.entries()), lambda period: period in touched)
+    def read_months(self, months: Collection[int]) -> DataFrame:
+        """The current rows of some months; the files of the others are not opened."""
+        return self._merge(self._live(), lambda period: period in months)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Add rows, which must be unique by key."""
         self._write(rows, label, replaces_from=None)
-        live = _live(self._ledger.entries())
+        live = self._live()
         if len(live) > self.max_writes:
             self._fold(live[1:])
 
@@ -115,10 +120,18 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Rewrite the table as a single write, so that reading it needs no shuffle."""
-        live = _live(self._ledger.entries())
+        live = self._live()
         if len(live) > 1:
             self._fold(live)
 
+    def _live(self, before: float = math.inf) -> list[Entry]:
+        """The writes that no later one replaces, oldest first."""
+        live = []
+        while before > 1 and (entry := self._ledger.newest(before=before)):
+            live.insert(0, entry)
+            before = _first_covered(entry)
+        return live
+
     def _fold(self, entries: Sequence[Entry]) -> None:
         self._write(self._merge(entries), "", replaces_from=_first_covered(entries[0]))
 
@@ -128,7 +141,7 @@ class KeyedTable:
         writer = rows.write
         if self.monthly:
             writer = (
-                rows.withColumn(_PERIOD, F.year(TIME) * 100 + F.month(TIME))
+                rows.withColumn(_PERIOD, month_number(TIME))
                 .hint("rebalance", _PERIOD)
                 .sortWithinPartitions(_PERIOD, *self.key)
                 .write.partitionBy(_PERIOD)
@@ -171,12 +184,3 @@ class KeyedTable:
 
 def _first_covered(entry: Entry) -> int:
     return entry.manifest["replaces_from"] or entry.number
-
-
-def _live(entries: Sequence[Entry]) -> list[Entry]:
-    """The writes that no later one replaces, oldest first."""
-    live = []
-    for entry in reversed(entries):
-        if not live or entry.number < _first_covered(live[-1]):
-            live.append(entry)
-    return live[::-1]

@@ -6,9 +6,10 @@ half-written in sight, and nothing is ever overwritten or deleted. One writer at
 """
 
 import json
+import math
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -47,27 +48,30 @@ class Ledger:
         self.path = path
         self._sealed: dict[str, Entry] = {}
 
-    def entries(self) -> list[Entry]:
-        """All sealed writes, oldest first."""
-        for name in files.list_names(self.spark, self.path):
-            parts, path = _ENTRY_NAME.fullmatch(name), f"{self.path}/{name}"
-            if not parts or name in self._sealed:
+    def entries(self, label: str | None = None, before: float = math.inf) -> Iterator[Entry]:
+        """The sealed writes, newest first: all, or those with a label or before a number.
+
+        Seals are checked only as entries are taken, so an old ledger is as quick as a new one.
+        """
+        listed = filter(None, map(_ENTRY_NAME.fullmatch, files.list_names(self.spark, self.path)))
+        for parts in sorted(listed, key=lambda parts: int(parts["number"]), reverse=True):
+            path, number = f"{self.path}/{parts[0]}", int(parts["number"])
+            if number >= before or label not in (None, parts["label"]):
                 continue
-            if files.exists(self.spark, f"{path}/{_MANIFEST}"):
-                self._sealed[name] = Entry(self.spark, path, int(parts["number"]), parts["label"])
-        return sorted(self._sealed.values(), key=lambda entry: entry.number)
+            if path in self._sealed or files.exists(self.spark, f"{path}/{_MANIFEST}"):
+                yield self._sealed.setdefault(path, Entry(self.spark, path, number, parts["label"]))
 
-    def find(self, label: str) -> Entry | None:
-        return next((entry for entry in self.entries() if entry.label == label), None)
+    def newest(self, label: str | None = None, before: float = math.inf) -> Entry | None:
+        return next(self.entries(label, before), None)
 
     def add(self, write: Callable[[str], None], label: str = "", **manifest) -> Entry:
         """Let ``write`` fill a new folder, then seal it as the next entry."""
-        number = max((entry.number for entry in self.entries()), default=0) + 1
+        number = newest.number + 1 if (newest := self.newest()) else 1
         name = f"{number:06d}-{label}-{uuid.uuid4().hex[:8]}"
         if not _ENTRY_NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, - and _, not {label!r}")
         entry = Entry(self.spark, f"{self.path}/{name}", number, label)
         write(entry.path)
         files.create(self.spark, f"{entry.path}/{_MANIFEST}", json.dumps(manifest).encode())
-        self._sealed[name] = entry
+        self._sealed[entry.path] = entry
         return entry

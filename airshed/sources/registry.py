@@ -1,5 +1,6 @@
 """Stored models: rows of a model table, and a versioned registry of such rows."""
 
+import math
 from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 
@@ -58,7 +59,7 @@ class ModelRegistry:
         self.path = path
 
     def versions(self, family: str) -> list[int]:
-        return [entry.number for entry in self._ledger(family).entries()]
+        return sorted(entry.number for entry in self._ledger(family).entries())
 
     def publish(self, model: Model) -> int:
         """Store a model with its scaling, features and metrics, and return its new version."""
@@ -78,10 +79,10 @@ class ModelRegistry:
         Raises:
             NoModelError: If there is no such version.
         """
-        found = [e for e in self._ledger(family).entries() if version in (None, e.number)]
-        if not found:
+        entry = self._ledger(family).newest(before=math.inf if version is None else version + 1)
+        if entry is None or version not in (None, entry.number):
             raise NoModelError(f"{self.path} has no such version of a {family} model")
-        entry, forest = found[-1], None
+        forest = None
         [row] = self.spark.read.schema(_MODEL_SCHEMA).parquet(f"{entry.path}/model").collect()
         if not row.layers:
             trees = self.spark.read.schema(_TREE_SCHEMA).parquet(f"{entry.path}/trees")
@@ -90,7 +91,7 @@ class ModelRegistry:
 
     def newest(self) -> list[Model]:
         """The highest version of each family that has one."""
-        return [self.load(family) for family in FAMILIES if self.versions(family)]
+        return [self.load(family) for family in FAMILIES if self._ledger(family).newest()]
 
     def _ledger(self, family: str) -> Ledger:
         return Ledger(self.spark, f"{self.path}/{quote(family, safe='')}-versions")
@@ -101,11 +102,12 @@ def _from_row(row: Row, version: int, regressor: Regressor | None = None) -> Mod
     stored = row.asDict()
     features = tuple(row.feature_columns)
     fill_values = stored.get("fill_values", [0.0] * len(features))
+    scaling = fill_values, row.feature_means, row.feature_scales
     layers = tuple((np.array(layer.weights), np.array(layer.bias)) for layer in row.layers)
     return Model(
         name=row.model_name,
         family=row.model_type,
-        inputs=Scaler(features, *map(np.array, (fill_values, row.feature_means, row.feature_scales))),
+        inputs=Scaler(features, *map(np.array, scaling)),
         regressor=regressor or Layers(layers),
         label_mean=row.target_mean,
         label_scale=row.target_scale,
@@ -132,7 +134,9 @@ def _to_row(model: Model) -> tuple:
 def _tree_table(forest: Forest, trees_per_batch: int = 25) -> pa.Table:
     """One row per tree, in batches that are small enough to send to a task."""
     borders = np.append(forest.roots, len(forest.step)).astype(np.int32)
-    lists = {name: pa.ListArray.from_arrays(borders, getattr(forest, name)) for name in _TREE_ARRAYS}
+    lists = {
+        name: pa.ListArray.from_arrays(borders, getattr(forest, name)) for name in _TREE_ARRAYS
+    }
     table = pa.table({"tree": np.arange(len(forest.roots)), **lists})
     return pa.Table.from_batches(table.to_batches(trees_per_batch))
 

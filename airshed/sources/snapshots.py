@@ -34,7 +34,7 @@ class Snapshots:
         Raises:
             NoDataError: If there is no such snapshot.
         """
-        entries = [entry for entry in self._ledger.entries() if name in (None, entry.label)]
+        entries = list(self._ledger.entries(name))
         if not entries:
             raise NoDataError(f"no such snapshot in {self._ledger.path}")
         newest = max(entries, key=lambda entry: (entry.label, entry.number))

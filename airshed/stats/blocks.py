@@ -82,10 +82,13 @@ class RowBlocks:
         return self.reduce_partitions(lambda blocks: _fold(map(summarize, blocks), merge), merge)
 
     def reduce_partitions[T](
-        self, summarize: Callable[[Iterator[np.ndarray]], T], merge: Callable[[list[T]], T]
+        self,
+        summarize: Callable[[Iterator[np.ndarray]], T],
+        merge: Callable[[list[T]], T],
+        fan_in: int | None = None,
     ) -> T | None:
-        """Summarize the blocks of every partition and merge the summaries in a tree."""
-        read = self._reader()
+        """Summarize the blocks of every partition and merge the summaries, ``fan_in`` at a time."""
+        read, fan_in = self._reader(), fan_in or MERGE_FAN_IN
 
         def summarize_partition(batches: Batches) -> Batches:
             blocks = read(batches)
@@ -100,13 +103,13 @@ class RowBlocks:
 
         summaries = map_batches(self.packed, summarize_partition, "summary binary")
         remaining = self.partitions
-        if remaining > MERGE_FAN_IN:
+        if remaining > fan_in:
             summaries = summaries.withColumn("part", F.spark_partition_id())
-        while remaining > MERGE_FAN_IN:
-            siblings = summaries.withColumn("parent", F.expr(f"part div {MERGE_FAN_IN}"))
+        while remaining > fan_in:
+            siblings = summaries.withColumn("parent", F.expr(f"part div {fan_in}"))
             schema = "summary binary, part bigint"
             summaries = map_each_group(siblings, ["parent"], ["part"], merge_siblings, schema)
-            remaining = math.ceil(remaining / MERGE_FAN_IN)
+            remaining = math.ceil(remaining / fan_in)
         parts = [pickle.loads(row.summary) for row in summaries.collect()]
         return merge(parts) if parts else None
 

@@ -37,7 +37,8 @@ class Moments:
         high = np.max([part.high for part in parts], axis=0)
         mean = np.where(low == high, low, counts @ means / max(counts.sum(), 1))
         between = (counts * (means - mean).T) @ (means - mean)
-        return cls(int(counts.sum()), mean, sum(part.scatter for part in parts) + between, low, high)
+        within = sum(part.scatter for part in parts)
+        return cls(int(counts.sum()), mean, within + between, low, high)
 
     @property
     def variance(self) -> np.ndarray:

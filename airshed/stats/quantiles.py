@@ -83,7 +83,8 @@ def exact_medians(blocks: RowBlocks, columns: int, size: int = SKETCH_SIZE) -> M
     counts = [tally.total for _, tally in sketches.values()]
     middles = [((count + 1) // 2, count // 2 + 1) if count else () for count in counts]
 
-    pending = {(column, rank): _Range(column) for column in range(columns) for rank in middles[column]}
+    targets = [(column, rank) for column, ranks in enumerate(middles) for rank in ranks]
+    pending = {(column, rank): _Range(column) for column, rank in targets}
     found = {}
     while pending:
         for target, bounds in pending.items():

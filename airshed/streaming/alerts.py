@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from airshed.functions import aqi
 from airshed.functions.numbers import holds
@@ -13,6 +14,7 @@ from airshed.session import materialize, small_table
 from airshed.sources.store import Store
 from airshed.streaming.job import StreamJob
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _MEMORY_SCHEMA = f"{STATION} bigint, newest_hour timestamp_ntz, worst_severity int"
 
 
@@ -64,15 +66,29 @@ class AlertBoard(StreamJob):
     """Keeps the alerts of each station's newest outlook per model; a calm outlook clears them.
 
     The state is one small row per station and model, so it needs no watermark.
+
+    Args:
+        state_partitions: How many parts the state is kept in, fixed at the first start. Each part
+            writes files in every batch, so the session's shuffle partitions may be far too many.
     """
 
     name = "alert_board"
     inputs = ("outlooks",)
     output_mode = "update"
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, state_partitions: int | None = None):
         super().__init__(store)
         self.board = store.table(self.name, [STATION, "model_type"])
+        self.state_partitions = state_partitions
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        settings = self.store.spark.conf
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        try:
+            return super().start(*streams, every=every)
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)
 
     def prepare(self, outlooks: DataFrame) -> DataFrame:
         entry = F.struct(

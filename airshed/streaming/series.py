@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from airshed.functions.numbers import clip
 from airshed.models.model import Model
 from airshed.models.scoring import ModelSet, label_estimates
 from airshed.operators.cleaning import nullify_non_finite
@@ -13,9 +14,10 @@ from airshed.operators.histories import Histories
 from airshed.operators.joins import look_up
 from airshed.operators.ranking import current_series
 from airshed.operators.reports import summarize_days
-from airshed.operators.trailing import Trailing, add_trailing
+from airshed.operators.trailing import add_trailing
 from airshed.schema import KEY, LABEL, LOAD_ORDER, MEASURES, STATION, TIME, TRACKED_MEASURES
 from airshed.session import materialize
+from airshed.sources.keyed_table import month_number
 from airshed.sources.store import Store
 from airshed.streaming.job import StreamJob
 
@@ -24,6 +26,7 @@ LIVE_FEATURES = tuple(
     for measure in TRACKED_MEASURES
     for suffix in ("roll_24h", "std_24h", "lag_24h", "change_1h")
 )
+_REACH = max(feature.rows for feature in LIVE_FEATURES)
 
 
 class SeriesUpsert(StreamJob):
@@ -64,7 +67,7 @@ class DailySummary(SeriesUpsert):
         super().update(batch, label)
         day = F.col(TIME).cast("date")
         touched = self.series.read_write(label).select(STATION, day.alias("day")).distinct()
-        stored = self.series.read_months_of(label).withColumn("day", day)
+        stored = self.series.read_months(self.series.months_of(label)).withColumn("day", day)
         hours = stored.join(touched, [STATION, "day"], "left_semi")
         self.summaries.upsert(summarize_days(hours, [STATION], LABEL, "report_date"), label)
 
@@ -73,33 +76,52 @@ class DailySummary(SeriesUpsert):
 
 
 class RollingFeatures(SeriesUpsert):
-    """Keeps trailing features, redoing the rows whose frames a new or corrected hour falls in."""
+    """Keeps trailing features, redoing the rows whose frames a new or corrected hour falls in.
+
+    Frames count rows, so after an outage they reach back any length of time. A small table of each
+    station's rows per month tells which months a batch has to open.
+    """
 
     name = "rolling_features"
+    columns = TRACKED_MEASURES
 
-    def __init__(self, store: Store, features: Sequence[Trailing] = LIVE_FEATURES):
+    def __init__(self, store: Store):
         super().__init__(store)
-        self.features = features
-        self.columns = list(dict.fromkeys(feature.measure for feature in features))
-        self.table = store.table(self.name, KEY, monthly=True)
+        self.features = store.table(self.name, KEY, monthly=True)
+        self.month_sizes = store.table(f"{self.name}_months", [STATION, "month"])
 
     def update(self, batch: DataFrame, label: str) -> None:
         super().update(batch, label)
         touched = self.series.read_write(label).groupBy(STATION)
         spans = touched.agg(F.min(TIME).alias("first"), F.max(TIME).alias("last"))
-        rows = look_up(self.series.read().drop(LOAD_ORDER), spans, [STATION], "inner")
+        stored = self.series.read_months(self._months_in_reach(spans, label))
+        rows = look_up(stored, spans, [STATION], "inner")
 
         time, first, last = F.col(TIME), F.col("first"), F.col("last")
-        reach = max(feature.rows for feature in self.features)
-        margins = _nearest(rows.where(~time.between(first, last)), time - first, reach)
+        nearness = F.row_number().over(_outward(time - first))
+        margins = rows.where(~time.between(first, last)).withColumn("nearness", nearness)
+        margins = margins.where(F.col("nearness") <= _REACH).drop("nearness")
         stretch = rows.where(time.between(first, last)).unionByName(margins)
         stretch = stretch.select(*KEY, *self.columns, (time >= first).alias("affected"))
 
-        redone = add_trailing(Histories.of(materialize(stretch)), self.features).rows()
-        self.table.upsert(redone.where("affected").drop("affected", *self.columns), label)
+        redone = add_trailing(Histories.of(materialize(stretch)), LIVE_FEATURES).rows()
+        self.features.upsert(redone.where("affected").drop("affected", *self.columns), label)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.features.read()
+
+    def _months_in_reach(self, spans: DataFrame, label: str) -> list[int]:
+        """Recount the months that a batch touched, and find those that its frames can reach."""
+        touched = self.series.read_months(self.series.months_of(label))
+        sizes = touched.groupBy(STATION, month_number(TIME).alias("month")).count()
+        self.month_sizes.upsert(sizes, label)
+
+        month, first, last = F.col("month"), month_number("first"), month_number("last")
+        offset = month - clip(month, first, last)
+        rows_between = F.sum("count").over(_outward(offset)) - F.col("count")
+        months = self.month_sizes.read().join(spans, STATION)
+        months = months.withColumn("in_reach", (offset == 0) | (rows_between < _REACH))
+        return [row.month for row in months.where("in_reach").select("month").distinct().collect()]
 
 
 class CurrentEstimates(SeriesUpsert):
@@ -134,8 +156,6 @@ class CurrentEstimates(SeriesUpsert):
         return self.estimates.read()
 
 
-def _nearest(rows: DataFrame, offset: Column, count: int) -> DataFrame:
-    """Each station's rows with the smallest offsets, ``count`` on either side of zero."""
-    side = Window.partitionBy(STATION, F.signum(offset)).orderBy(F.abs(offset))
-    placed = rows.withColumn("_place", F.row_number().over(side))
-    return placed.where(F.col("_place") <= count).drop("_place")
+def _outward(offset: Column) -> WindowSpec:
+    """Each station's rows on either side of an offset of zero, the nearest first."""
+    return Window.partitionBy(STATION, F.signum(offset)).orderBy(F.abs(offset))

@@ -4,12 +4,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from airshed.operators.histories import SEGMENT_ROWS_SETTING
+from airshed.operators.ranking import SEGMENT_ROWS_SETTING
 from airshed.session import SETTINGS
 from airshed.sources.store import Store
 
 pytest.register_assert_rewrite("tests.support")
 
+# Tests run many tiny jobs, for which the JVM's optimizing compiler costs more than it saves.
+QUICK_START = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -17,6 +20,7 @@ def spark() -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config(map=SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -35,7 +35,8 @@ def test_an_empty_store_is_reported_as_a_failed_run(command):
 
 
 def test_a_stream_catches_up_and_stops(command, store, tmp_path):
-    write_table(tmp_path / "observations.parquet" / "a.parquet", "observations", loads(us_aqi=[400]))
+    landed = tmp_path / "observations.parquet" / "first.parquet"
+    write_table(landed, "observations", loads(us_aqi=[400]))
     assert command("stream", "--job", "notifications", tables=str(tmp_path))[0] == 0
     assert store.table("notices").read().count() == 1
 

@@ -61,7 +61,7 @@ def test_engineering_adds_170_features_and_drops_columns_that_leak():
 
 
 def test_quartile_flags_are_strict_and_per_station(spark, tmp_path):
-    records = loads(1, temperature=[1.0, 2.0, 3.0, 4.0, 5.0, None]) + loads(2, temperature=[40.0] * 2)
+    records = loads(1, temperature=[1, 2, 3, 4, 5, None]) + loads(2, temperature=[40, 40])
     flags = features.weather_flags(spark, write_tables(tmp_path, observations=records))
     assert values(flags, "is_hot", *KEY) == [0, 0, 0, 0, 1, 0, 0, 0]
     assert values(flags, "is_cold", *KEY) == [1, 0, 0, 0, 0, 0, 0, 0]

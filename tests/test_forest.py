@@ -77,7 +77,8 @@ def test_cross_validation_scores_rows_that_the_forest_has_not_seen(spark, inputs
 def test_a_published_forest_loads_back_unchanged(store, data, inputs):
     model = replace(SMALL, trees=60).fit(data).model
     store.models.publish(model)
-    np.testing.assert_array_equal(store.models.load("classical").predict(inputs), model.predict(inputs))
+    loaded = store.models.load("classical")
+    np.testing.assert_array_equal(loaded.predict(inputs), model.predict(inputs))
 
 
 def test_the_full_forest_predicts_held_out_hours(spark):

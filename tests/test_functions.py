@@ -54,7 +54,8 @@ def test_halves_go_to_the_even_digit(spark):
 
 
 def test_only_ascii_decimals_are_numbers(spark):
-    assert read(spark, text.cell_number, [" 2.7 ", "+3", "-.5", "1.", "1.5E2"]) == [2.7, 3, -0.5, 1, 150]
+    numbers = [" 2.7 ", "+3", "-.5", "1.", "1.5E2"]
+    assert read(spark, text.cell_number, numbers) == [2.7, 3, -0.5, 1, 150]
     # Made up for the test: cells that a plain cast would accept or that only look like numbers.
     junk = ["nan", "inf", "12,5", "−3", "1d", "0x10", "1e18", "1\n", "\t1", "٣", "", None]
     assert read(spark, text.cell_number, junk) == [None] * len(junk)

@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from airshed.operators.batches import map_groups
-from airshed.operators.histories import SEGMENT_KEY, SEGMENT_ROWS_SETTING, Histories
+from airshed.operators.histories import SEGMENT_KEY, Histories
+from airshed.operators.ranking import SEGMENT_ROWS_SETTING
 from airshed.operators.trailing import Trail, Trailing, add_trailing, fill_gaps, newest_filled
 from tests.support import NAN, assert_same_rows, final_plan, hour, loads, table
 
@@ -99,7 +100,8 @@ def test_quantiles_of_a_busy_station_are_exact(spark, configure):
 
 def test_only_busy_stations_are_cut_and_no_segment_is_larger_than_allowed(spark, configure):
     configure(SEGMENT_ROWS_SETTING, 40)
-    within_a_day = [load | {"datetime": hour(n / 60)} for n, load in enumerate(loads(1, ozone=[1.0] * 100))]
+    hourly = loads(1, ozone=[1.0] * 100)
+    within_a_day = [load | {"datetime": hour(n / 60)} for n, load in enumerate(hourly)]
     reloads = [loads(2, first_id=n, ozone=[float(n)])[0] for n in range(90)]
     log = table(spark, "observations", [*within_a_day, *reloads, *loads(3, ozone=[1.0] * 40)])
     histories = Histories.current(log)
@@ -141,7 +143,8 @@ def trail(values, reach=3):
 @settings(deadline=None, database=None)
 @given(st.lists(st.none() | st.integers(-50, 50), min_size=1, max_size=40), st.integers(1, 8))
 def test_rolling_statistics_skip_missing_values(values, rows):
-    frames = [pd.Series(values[max(end - rows, 0) : end], dtype=float) for end in range(1, len(values) + 1)]
+    ends = range(1, len(values) + 1)
+    frames = [pd.Series(values[max(end - rows, 0) : end], dtype=float) for end in ends]
     with np.errstate(all="ignore"):
         means, deviations = trail(values, 8).mean(rows), trail(values, 8).deviation(rows)
     np.testing.assert_allclose(means, [frame.mean() for frame in frames], atol=1e-12)

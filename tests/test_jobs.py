@@ -71,7 +71,7 @@ def test_the_first_backfill_of_an_hour_wins_and_a_rerun_changes_nothing(spark, s
 def test_a_backfill_without_rows_fails_and_leaves_a_record(spark, store):
     run = run_backfill(store, *feeds(spark, (1, "incremental", [0], 10)), AS_OF)
     assert isinstance(run.failure, NoDataError)
-    record = json.loads(Path(store.runs.entries()[-1].path, "run.json").read_text())
+    record = json.loads(Path(store.runs.newest().path, "run.json").read_text())
     assert (record["status"], record["steps"]) == ("failed", ["validate"])
     assert record["started_at"] <= record["ended_at"]
 
@@ -172,13 +172,15 @@ def test_training_fails_on_an_empty_store(store):
 def test_a_prediction_needs_a_model_and_recent_rows(spark, store):
     today_only = table(spark, "observations", loads(first_hour=NOON, ozone=[1.0]))
     assert isinstance(run_prediction(store, today_only, [], AS_OF).failure, NoModelError)
-    assert isinstance(run_prediction(store, today_only, [linear_model(0)], AS_OF).failure, NoDataError)
+    run = run_prediction(store, today_only, [linear_model(0)], AS_OF)
+    assert isinstance(run.failure, NoDataError)
 
 
 def test_the_comparison_goes_on_with_one_side(spark, store):
     rows = table(spark, "observations", loads(first_hour=NOON, ozone=[1.0]))
     hourly = {"time": ["2024-03-04T00:00"], "us_aqi": [160.0], **dict.fromkeys(GASES, [1.0])}
-    forecast = table(spark, "forecast_payloads", [{"forecast_id": 1, "station_id": 1, "hourly": hourly}])
+    landed = {"forecast_id": 1, "station_id": 1, "hourly": hourly}
+    forecast = table(spark, "forecast_payloads", [landed])
 
     def compared(models, forecasts):
         run = run_comparison(store, rows, models, forecasts, AS_OF, days=1).or_raise()
@@ -195,11 +197,13 @@ def test_the_comparison_goes_on_with_one_side(spark, store):
 
 def test_the_dashboard_prefers_stored_features_that_serve_the_model(spark, store):
     stations = table(spark, "stations", [{"station_id": 1}, {"station_id": 2}])
-    rows, advice = table(spark, "observations", loads(ozone=[1.0])), table(spark, "health_advice", [])
+    rows = table(spark, "observations", loads(ozone=[1.0]))
+    advice = table(spark, "health_advice", [])
 
     def refreshed():
         run = run_dashboard(store, stations, rows, [linear_model(100)], advice).or_raise()
-        return run.facts["feature_source"], values(run.outputs["dashboard"], "best_aqi", "station_id")
+        estimates = values(run.outputs["dashboard"], "best_aqi", "station_id")
+        return run.facts["feature_source"], estimates
 
     assert refreshed() == ("raw", [101, None])
     store.engineered.rebuild(hourly_frame(spark, ozone=[2.0]))

@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from airshed.models.scaler import Scaler
-from airshed.operators.histories import SEGMENT_ROWS_SETTING
+from airshed.operators.ranking import SEGMENT_ROWS_SETTING
 from airshed.plans import training
 from airshed.schema import KEY, MEASURES, PREDICTORS
 from tests import brute_force
@@ -33,7 +33,12 @@ def mllib_lasso(spark, inputs, labels):
     rows = matrix_frame(spark, np.column_stack([labels, inputs]))
     features = array_to_vector(F.array(rows.columns[1:]))
     lasso = LinearRegression(
-        labelCol="c0", regParam=0.1, elasticNetParam=1, standardization=False, maxIter=5000, tol=1e-14
+        labelCol="c0",
+        regParam=0.1,
+        elasticNetParam=1,
+        standardization=False,
+        maxIter=5000,
+        tol=1e-14,
     )
     return lasso.fit(rows.withColumn("features", features))
 
@@ -64,7 +69,8 @@ def test_ridge_copes_with_missing_constant_and_non_finite_measures(spark, tmp_pa
     folder = write_tables(tmp_path, observations=records * 2)
     examples = brute_force.split_series(folder)
     expected = brute_force.ridge_on_measures(examples, examples.split == "train")
-    np.testing.assert_allclose(in_key_order(training.ridge_regression(spark, folder)).prediction, expected)
+    found = in_key_order(training.ridge_regression(spark, folder))
+    np.testing.assert_allclose(found.prediction, expected)
 
 
 def test_lasso_reaches_the_minimum_that_mllib_finds(spark, folder, examples):
@@ -74,7 +80,8 @@ def test_lasso_reaches_the_minimum_that_mllib_finds(spark, folder, examples):
     other = mllib_lasso(spark, inputs, labels)
 
     def objective(weights, intercept):
-        return np.mean((inputs @ weights + intercept - labels) ** 2) / 2 + 0.1 * np.abs(weights).sum()
+        errors = inputs @ weights + intercept - labels
+        return np.mean(errors**2) / 2 + 0.1 * np.abs(weights).sum()
 
     reached = objective(terms[list(PREDICTORS)].to_numpy(), terms["intercept"])
     assert reached == pytest.approx(objective(other.coefficients.toArray(), other.intercept), 1e-9)
@@ -95,7 +102,8 @@ def test_cross_validation_equals_refitting_without_each_fold(spark, folder, exam
             assert found.fold_rows[name, fold] == held.sum()
             assert found.r2[name, fold] == pytest.approx(brute_force.r2(labels[held], values))
     ridge = found.loc["ridge"]
-    assert (ridge.cv_mean[0], ridge.cv_std[0]) == pytest.approx((ridge.r2.mean(), ridge.r2.std(ddof=0)))
+    assert ridge.cv_mean[0] == pytest.approx(ridge.r2.mean())
+    assert ridge.cv_std[0] == pytest.approx(ridge.r2.std(ddof=0))
 
 
 @pytest.mark.parametrize("segment_rows", [50_000, 100])

@@ -31,10 +31,12 @@ def test_thirteen_unhealthy_hours_raise_a_warning_and_twelve_do_not(spark):
 def test_a_short_outlook_has_only_the_horizons_it_reaches(spark):
     day = issued(spark, [50, 51] * 11 + [None, None], [])
     summary, empty = outlooks.summarize(day).orderBy("outlook_id").collect()
-    assert (summary.next_24h_mean, summary.next_48h_mean, summary.next_72h_mean) == (50.5, 50.5, None)
+    assert summary.next_24h_mean == summary.next_48h_mean == 50.5
+    assert summary.next_72h_mean is None
     assert (empty.forecast_hours, empty.hazardous_hours, empty.mean_aqi) == (0, 0, None)
     horizons = outlooks.summarize_horizons(day).select("horizon_hours", "mean_aqi", "category")
-    assert sorted(map(tuple, horizons.collect())) == [(hours, 50, "moderate") for hours in (6, 12, 24)]
+    expected = [(hours, 50, "moderate") for hours in (6, 12, 24)]
+    assert sorted(map(tuple, horizons.collect())) == expected
 
 
 def test_notices_go_out_when_air_gets_worse_than_ever_or_is_hazardous(spark, tmp_path):

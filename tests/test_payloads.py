@@ -1,6 +1,7 @@
 import json
 
 from airshed.operators import feeds
+from airshed.schema import GASES
 from airshed.sources.forecasts import decode_forecasts
 from airshed.sources.payloads import AIR, WEATHER, parse_feeds, parse_payloads, split_feeds
 from tests.support import INF, body, hour, optimized_plan, payload, table, values
@@ -87,7 +88,7 @@ def test_nulls_take_the_median_of_the_paired_hours_only(spark):
 
 
 def test_each_body_is_parsed_once(spark):
-    weather = parse_payloads(table(spark, "weather_payloads", [payload(1, body(WEATHER, [0]))]), WEATHER)
+    weather = parse_payloads(table(spark, "weather_payloads", [payload(1, "{}")]), WEATHER)
     air = parse_payloads(table(spark, "air_payloads", [payload(1, SOUND)]), AIR)
     plan = optimized_plan(feeds.combine_feeds(weather, air))
     assert plan.count("from_json") == 2
@@ -95,9 +96,10 @@ def test_each_body_is_parsed_once(spark):
 
 
 def test_a_forecast_counts_only_with_valid_times_and_equally_long_lists(spark):
-    gases = dict.fromkeys(("carbon_monoxide", "nitrogen_dioxide", "sulphur_dioxide", "ozone"), [1, 2])
+    gases = dict.fromkeys(GASES, [1, 2])
     sound = {"time": ["2024-03-01T00:00"] * 2, "us_aqi": [5, INF], **gases}
-    variants = [sound, sound | {"ozone": [1]}, sound | {"ozone": None}, sound | {"time": ["a", "b"]}, None]
+    faults = [{"ozone": [1]}, {"ozone": None}, {"time": ["a", "b"]}]
+    variants = [sound, *(sound | fault for fault in faults), None]
     landed = [{"forecast_id": number, "hourly": hourly} for number, hourly in enumerate(variants)]
     decoded = decode_forecasts(table(spark, "forecast_payloads", landed * 2))
     assert values(decoded, "provider_aqi", "forecast_id", "hour_position") == [5, None]

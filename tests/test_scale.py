@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from airshed.errors import AirshedError
 from airshed.operators.joins import join_as_of, look_up
 from airshed.operators.ranges import recent_days
+from airshed.operators.ranking import SEGMENT_ROWS_SETTING, number_within
 from airshed.plans import inputs, reports
 from airshed.session import scratch_folder, small_table
 from airshed.sources.tables import read_loads
-from tests.support import data_folder, final_plan, hour
+from tests.support import assert_same_rows, data_folder, final_plan, hour
 
 
 def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, configure):
@@ -23,6 +24,16 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, con
     assert "skew=true" in final_plan(look_up(rows, newest, ["key"]))
 
 
+def test_an_oversized_group_is_ranked_in_ranges(spark, configure):
+    configure(SEGMENT_ROWS_SETTING, 100)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(900).selectExpr("id", "if(id % 3 = 0, id % 7, 9) as key", "id % 2 as score")
+    ranked = number_within(rows, ["key"], [F.desc("score"), "id"], "place")
+    in_one_task = "row_number() over (partition by key order by score desc, id) - 1L as place"
+    assert_same_rows(ranked.select("id", "place"), rows.selectExpr("id", in_one_task))
+    assert len(ranked.inputFiles()) == 8
+
+
 def test_superseded_loads_are_dropped_before_the_shuffle(spark):
     plan = final_plan(inputs.series(spark, data_folder("sf0.001")))
     assert "WindowGroupLimit" in plan.split("Exchange")[1]
@@ -42,7 +53,8 @@ def test_as_of_join_equals_a_search_through_all_events(spark):
     random = np.random.default_rng(5)
 
     def moments(count):
-        return [(n, int(random.integers(3)), hour(int(random.integers(40)) * 7)) for n in range(count)]
+        keys, steps = random.integers([[3], [40]], size=(2, count)).tolist()
+        return [(number, keys[number], hour(steps[number] * 7)) for number in range(count)]
 
     rows, events = moments(120), moments(30)
     joined = join_as_of(

@@ -75,7 +75,8 @@ def test_a_healthy_model_outranks_a_better_unhealthy_one(spark):
 def test_losses_count_only_for_networks_and_folds_only_for_classical_models(spark):
     curves = {"cv_scores": [0.2, None, NAN, 0.8], "train_losses": [2.0, 1.0], "val_losses": [1.5]}
     network = curves | {"model_type": "network"}
-    flagged = logged(spark, curves, network, network | {"train_losses": [0.0]}, network | {"val_losses": []})
+    perfect, unvalidated = network | {"train_losses": [0.0]}, network | {"val_losses": []}
+    flagged = logged(spark, curves, network, perfect, unvalidated)
     assert values(flagged, "cv_std", "result_id") == [pytest.approx(0.3), None, None, None]
     assert values(flagged, "loss_ratio", "result_id") == [None, 1.5, 1, None]
     assert values(flagged, "is_healthy", "result_id") == [False, False, True, True]

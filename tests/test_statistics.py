@@ -48,7 +48,8 @@ def test_moments_merge_in_a_tree_without_losing_precision(spark, monkeypatch):
     matrix[:, 2] = 0.1
     with blocks_of(spark, matrix) as blocks:
         moments = blocks.reduce(Moments.of, Moments.merge)
-    assert (moments.count, moments.mean[2], moments.variance[2], moments.scale[2]) == (500, 0.1, 0, 1)
+    assert moments.count == 500
+    assert (moments.mean[2], moments.variance[2], moments.scale[2]) == (0.1, 0, 1)
     np.testing.assert_allclose(moments.correlation[:2, :2], np.corrcoef(matrix[:, :2].T), atol=1e-7)
     assert np.isnan(moments.correlation[2]).all()
 
@@ -119,7 +120,8 @@ def test_approximate_quartiles_are_within_a_thousandth_in_rank(spark):
     assert len(rows) == 21
     for row in rows:
         known = series[row.measure].dropna()
-        assert (row.value_count, row.min_value, row.max_value) == (len(known), known.min(), known.max())
+        assert row.value_count == len(known)
+        assert (row.min_value, row.max_value) == (known.min(), known.max())
         for share, found in ((0.25, row.q25), (0.5, row.q50), (0.75, row.q75)):
             assert (known < found).mean() <= share + 0.001
             assert (known <= found).mean() >= share - 0.001

@@ -41,7 +41,8 @@ def feed(job_type, store, deliveries, failing_batch=1):
             raise InterruptedError("stopped before the batch was committed")
 
         job.update = update_then_stop if fail else update
-        job.start(*(read_stream(store.spark, landing, name) for name in job.inputs)).awaitTermination()
+        streams = [read_stream(store.spark, landing, name) for name in job.inputs]
+        job.start(*streams).awaitTermination()
         return job
 
     for number, delivery in enumerate(deliveries):
@@ -87,16 +88,18 @@ def load_log():
 )
 def test_arrival_order_and_restarts_do_not_matter(store, tmp_path, load_log, job_type, statement):
     def group(*hundreds):
-        return {"observations": [row for row in load_log if row["row_id"] % 1000 // 100 in hundreds]}
+        rows = [row for row in load_log if row["row_id"] % 1000 // 100 in hundreds]
+        return {"observations": rows}
 
     result = feed(job_type, store, [group(2, 4), group(0, 1), group(3)])
     assert_same_rows(result, sql_result(statement, write_tables(tmp_path, observations=load_log)))
 
 
 def test_each_notice_is_sent_once_and_remembered(store, tmp_path, load_log, either_layout):
-    deliveries = [{"observations": part} for part in (load_log[:4], load_log[2:170], load_log[170:])]
+    parts = load_log[:4], load_log[2:170], load_log[170:]
+    notices = feed(Notifications, store, [{"observations": part} for part in parts])
     folder = write_tables(tmp_path, observations=load_log)
-    assert_same_rows(feed(Notifications, store, deliveries), sql_result(streams_sql.SENT_NOTICES, folder))
+    assert_same_rows(notices, sql_result(streams_sql.SENT_NOTICES, folder))
 
 
 def test_answers_pair_up_however_far_apart_and_the_later_fetch_wins(store):
@@ -121,7 +124,8 @@ def test_a_newer_calm_outlook_clears_the_board_and_an_older_one_leaves_no_trace(
         {"outlooks": [outlook(3, 1, None)]},
         {"outlooks": [outlook(2, 1, [400.0]), outlook(4, 2, [])]},
     ]
-    board = feed(AlertBoard, store, deliveries).select("outlook_id", "hazard_alert", "warning_alert")
+    board = feed(AlertBoard, store, deliveries)
+    board = board.select("outlook_id", "hazard_alert", "warning_alert")
     assert sorted(map(tuple, board.collect())) == [(3, False, False), (5, True, False)]
 
 
