@@ -132,7 +132,8 @@ class _Grower:
             places = np.flatnonzero(large)[:_NODES_PER_PASS]
             fan_in = min(_NODES_PER_MERGE // len(places), MERGE_FAN_IN)
             histograms = blocks.reduce_partitions(partial(self._gather, nodes, places), sum, fan_in)
-            nodes[places], children = self._split(nodes[places], histograms)
+            keys = nodes["key"][places]
+            nodes[places], children = self._split(keys, self._tried_features(keys), histograms)
             nodes = _sorted_nodes(nodes, children)
 
         parcels = blocks.emit(partial(self._hand_over, nodes), PACKED_SCHEMA)
@@ -179,7 +180,7 @@ class _Grower:
             tried = self._tried_features(level["key"])
             histograms = self._new_histograms(tried)
             _add_rows(histograms, tried, bag, slot)
-            level, children = self._split(level, histograms, tried)
+            level, children = self._split(level["key"], tried, histograms)
             is_open = self._is_open(children)
             finished += [level, children[~is_open]]
 
@@ -192,31 +193,30 @@ class _Grower:
         return np.concatenate(finished)
 
     def _split(
-        self, nodes: np.ndarray, histograms: np.ndarray, tried: np.ndarray | None = None
+        self, keys: np.ndarray, tried: np.ndarray, histograms: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Settle nodes by the split that lowers the squared error most, and make their children."""
-        tried = self._tried_features(nodes["key"]) if tried is None else tried
-        left = histograms.cumsum(axis=-1).reshape(3, len(nodes), -1)
+        left = histograms.cumsum(axis=-1).reshape(3, len(keys), -1)
         rows, weight, total = left
         all_rows, all_weight, all_total = whole = left[:, :, -1:]
+        means = np.full(len(keys), self.label_mean)
+        np.divide(all_total[:, 0], all_weight[:, 0], means, where=all_weight[:, 0] > 0)
+        settled = _new_leaves(keys, means, 0)
+
         smallest = self.settings.min_leaf_rows
         allowed = (rows >= smallest) & (rows <= all_rows - smallest)
         surplus, balance = total * all_weight - weight * all_total, weight * (all_weight - weight)
         gain = np.divide(surplus * surplus, balance, np.zeros_like(balance), where=allowed)
-
         splitting = np.flatnonzero(gain.max(axis=1) > 0)
         best = gain[splitting].argmax(axis=1)
         choice, cut = np.divmod(best, self.settings.max_bins)
-        means = np.full(len(nodes), self.label_mean)
-        np.divide(all_total[:, 0], all_weight[:, 0], means, where=all_weight[:, 0] > 0)
-        settled = _new_leaves(nodes["key"], means, 0)
         settled["feature"][splitting], settled["value"][splitting] = tried[splitting, choice], cut
 
         lower = left[:, splitting, best]
         sides = np.stack([lower, whole[:, splitting, 0] - lower], axis=-1)
         side_rows, side_weight, side_total = sides.reshape(3, -1)
-        keys = (_left_child(nodes["key"][splitting])[:, None] + [0, 1]).ravel()
-        return settled, _new_leaves(keys, side_total / side_weight, side_rows)
+        child_keys = (_left_child(keys[splitting])[:, None] + [0, 1]).ravel()
+        return settled, _new_leaves(child_keys, side_total / side_weight, side_rows)
 
     def _is_open(self, nodes: np.ndarray) -> np.ndarray:
         """Whether a split is still to be tried. Settled nodes have their row count cleared."""

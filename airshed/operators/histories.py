@@ -2,8 +2,9 @@
 
 A plain window by station would send a station that holds a third of the table to a single task.
 :class:`Histories` first counts each station's rows. Ordinary stations are shuffled once and stay
-whole. Busy ones are cut into segments of consecutive rows, and each operation hands the little
-that matters from one segment to the next, so results are exact and the same on both paths.
+whole. Busy ones first lose their reloads, spread over all tasks. If that is not enough, they are
+cut into segments of consecutive rows, and each operation hands the little that matters from one
+segment to the next, so results are exact and the same on both paths.
 """
 
 from __future__ import annotations
@@ -16,7 +17,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airshed.operators.batches import map_groups
-from airshed.operators.ranking import keep_first, number_by_slice, oversized_groups, segment_rows
+from airshed.operators.ranking import (
+    SEGMENT_ROWS_SETTING,
+    keep_first,
+    number_by_slice,
+    oversized_groups,
+    segment_rows,
+)
 from airshed.schema import KEY, LOAD_ORDER, STATION, TIME
 from airshed.session import materialize
 
@@ -56,12 +63,15 @@ class Histories:
             return cls(unique(rows.repartition(STATION)), None, size)
 
         busy = materialize(busy)
-        whole = unique(rows.join(busy, STATION, "left_anti").repartition(STATION))
+        ordinary = rows.join(busy, STATION, "left_anti")
         series = unique(rows.join(busy, STATION, "left_semi"))
+        if prefer and oversized_groups(series, [STATION]).isEmpty():
+            return cls(unique(ordinary.unionByName(series).repartition(STATION)), None, size)
+
         dated = series.withColumn("_day", F.col(TIME).cast("date"))
         numbered = number_by_slice(dated, [STATION], "_day", [TIME], POSITION)
         segmented = numbered.withColumn(SEGMENT, F.expr(f"{POSITION} div {size}"))
-        return cls(whole, materialize(segmented), size)
+        return cls(unique(ordinary.repartition(STATION)), materialize(segmented), size)
 
     @classmethod
     def current(cls, rows: DataFrame) -> Histories:

@@ -12,7 +12,7 @@ from airshed.operators.batches import map_groups
 from airshed.operators.histories import SEGMENT_KEY, Histories
 from airshed.operators.ranking import SEGMENT_ROWS_SETTING
 from airshed.operators.trailing import Trail, Trailing, add_trailing, fill_gaps, newest_filled
-from tests.support import NAN, assert_same_rows, final_plan, hour, loads, table
+from tests.support import NAN, assert_same_rows, final_plan, hour, loads, table, values
 
 FEATURES = [
     Trailing("mean", "ozone", Trail.mean, 24),
@@ -110,6 +110,14 @@ def test_only_busy_stations_are_cut_and_no_segment_is_larger_than_allowed(spark,
     assert histories.whole.count() == 40
 
 
+def test_a_station_that_is_busy_only_with_reloads_stays_whole(spark, configure):
+    configure(SEGMENT_ROWS_SETTING, 40)
+    reloads = [loads(1, first_id=n, ozone=[float(n)])[0] for n in range(90)]
+    histories = Histories.current(table(spark, "observations", reloads + loads(2, ozone=[1.0])))
+    assert histories.segmented is None
+    assert values(histories.rows(), "ozone", "station_id") == [89, 1]
+
+
 def test_ordinary_stations_are_shuffled_once(spark):
     histories = Histories.current(table(spark, "observations", loads(ozone=[1.0, 2.0])))
     filled = fill_gaps(histories.with_quantiles({"middle": "ozone"}, [0.5]), FEATURES)
@@ -136,17 +144,17 @@ def test_groups_arrive_whole_and_do_not_pile_up(spark, configure, group_rows):
     assert seen.held.max() <= group_rows + 10
 
 
-def trail(values, reach=3):
-    return Trail(np.array(values, dtype=float), np.arange(len(values)), reach)
+def trail(readings, reach=3):
+    return Trail(np.array(readings, dtype=float), np.arange(len(readings)), reach)
 
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.none() | st.integers(-50, 50), min_size=1, max_size=40), st.integers(1, 8))
-def test_rolling_statistics_skip_missing_values(values, rows):
-    ends = range(1, len(values) + 1)
-    frames = [pd.Series(values[max(end - rows, 0) : end], dtype=float) for end in ends]
+def test_rolling_statistics_skip_missing_values(readings, rows):
+    ends = range(1, len(readings) + 1)
+    frames = [pd.Series(readings[max(end - rows, 0) : end], dtype=float) for end in ends]
     with np.errstate(all="ignore"):
-        means, deviations = trail(values, 8).mean(rows), trail(values, 8).deviation(rows)
+        means, deviations = trail(readings, 8).mean(rows), trail(readings, 8).deviation(rows)
     np.testing.assert_allclose(means, [frame.mean() for frame in frames], atol=1e-12)
     np.testing.assert_allclose(deviations, [frame.std() for frame in frames], atol=1e-12)
 
