@@ -57,7 +57,7 @@ class Forest:
         keys, is_split = np.ascontiguousarray(nodes["key"]), nodes["feature"] != LEAF
         step = (np.searchsorted(keys, _left_child(keys)) - np.arange(len(keys))) * is_split
         feature = np.maximum(nodes["feature"], 0).astype(np.int16)
-        roots = np.flatnonzero(keys & _PLACE == 1)
+        roots = np.flatnonzero((keys & _PLACE) == 1)
         return cls(roots, feature, nodes["value"].copy(), step.astype(np.int32))
 
     def leaves(self, inputs: np.ndarray, tree: int) -> np.ndarray:
@@ -78,8 +78,8 @@ class Forest:
 class RandomForest:
     """Bootstrapped regression trees that try the square root of the features at each split.
 
-    Bootstraps and feature choices are hashes of the row or node, so the trees are the same however
-    the rows are partitioned and wherever the second phase takes over.
+    Bootstraps and feature choices are hashes of the row or node, so a retried task draws the same,
+    and the trees do not depend on where the second phase takes over.
 
     Attributes:
         max_bins: Thresholds are taken from this many quantiles of each feature, at most 256.
@@ -126,7 +126,7 @@ class _Grower:
     label_mean: float
 
     def grow(self, blocks: RowBlocks) -> Forest:
-        roots = np.arange(self.settings.trees) << _TREE_SHIFT | 1
+        roots = (np.arange(self.settings.trees) << _TREE_SHIFT) + 1
         nodes = _new_leaves(roots, self.label_mean, np.inf)
         while (large := self._is_open(nodes) & (nodes["rows"] > self.settings.task_rows)).any():
             places = np.flatnonzero(large)[:_NODES_PER_PASS]
@@ -136,9 +136,11 @@ class _Grower:
             nodes[places], children = self._split(keys, self._tried_features(keys), histograms)
             nodes = _sorted_nodes(nodes, children)
 
-        parcels = blocks.emit(partial(self._hand_over, nodes), PACKED_SCHEMA)
+        is_open = self._is_open(nodes)
+        addresses = np.where(is_open, nodes["key"], 0)
+        parcels = blocks.emit(partial(self._hand_over, Forest.of(nodes), addresses), PACKED_SCHEMA)
         subtrees = map_each_group(parcels, ["key"], [], self._finish, PACKED_SCHEMA)
-        nodes = _sorted_nodes(nodes[~self._is_open(nodes)], unpack(subtrees.toArrow(), NODE))
+        nodes = _sorted_nodes(nodes[~is_open], unpack(subtrees.toArrow(), NODE))
 
         splits = np.flatnonzero(nodes["feature"] != LEAF)
         cuts = nodes["value"][splits].astype(np.intp)
@@ -160,12 +162,11 @@ class _Grower:
                 _add_rows(histograms, tried, bag.compress(slot >= 0), slot[slot >= 0])
         return histograms
 
-    def _hand_over(self, nodes: np.ndarray, block: np.ndarray) -> Batches:
-        """A block's rows of every tree, addressed to the open node that they reach."""
-        forest, is_open = Forest.of(nodes), self._is_open(nodes)
-        for tree, bag in self._bootstraps(block, np.unique(nodes["key"][is_open] >> _TREE_SHIFT)):
-            leaf = forest.leaves(np.ascontiguousarray(bag["bins"]), tree)
-            yield pack_by_key(nodes["key"][leaf[is_open[leaf]]], bag.compress(is_open[leaf]))
+    def _hand_over(self, tops: Forest, addresses: np.ndarray, block: np.ndarray) -> Batches:
+        """A block's rows of every tree, keyed by the open node that they reach, if any."""
+        for tree, bag in self._bootstraps(block, np.arange(self.settings.trees)):
+            keys = addresses[tops.leaves(np.ascontiguousarray(bag["bins"]), tree)]
+            yield pack_by_key(keys[keys > 0], bag.compress(keys > 0))
 
     def _finish(self, parcels: pa.RecordBatch) -> Batches:
         key = parcels["key"][0].as_py()
@@ -220,7 +221,7 @@ class _Grower:
 
     def _is_open(self, nodes: np.ndarray) -> np.ndarray:
         """Whether a split is still to be tried. Settled nodes have their row count cleared."""
-        has_room = nodes["key"] & _PLACE < 1 << self.settings.max_depth
+        has_room = (nodes["key"] & _PLACE) < 2**self.settings.max_depth
         return has_room & (nodes["rows"] >= 2 * self.settings.min_leaf_rows)
 
     def _tried_features(self, keys: np.ndarray) -> np.ndarray:

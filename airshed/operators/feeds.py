@@ -12,15 +12,29 @@ from airshed.sources.payloads import FETCH_KEY
 # Tells apart, and orders, the fetched rows that describe the same hour.
 FETCH_ORDER = ("fetch_id", "weather_position", "air_position")
 
-# The entries of equal time in a fetch's two answers. Nearly always they are simply in step.
-_PAIRS = """cast(
-    if(
-        weather.times = air.times and array_distinct(air.times) = air.times,
-        transform(weather.times, (moment, w) -> (moment, w, w as a)),
-        flatten(transform(weather.times, (moment, w) -> transform(
-            filter(sequence(0, array_size(air.times) - 1), a -> air.times[a] = moment),
-            a -> (moment, w, a)))))
-    as array<struct<time timestamp_ntz, weather_position int, air_position int>>)"""
+# A sort-merge join of the two lists of times within a fetch's row: sort the entries of both,
+# find the borders between runs of equal time, and pair the weather and air entries of each run.
+_ENTRIES = """sort_array(concat(
+    transform(weather.times, (at, i) -> struct(at as time, true as is_weather, i as place)),
+    transform(air.times, (at, i) -> struct(at as time, false as is_weather, i as place))))"""
+
+_BORDERS = """filter(
+    sequence(0, array_size(entries)),
+    i -> get(entries, i - 1).time is distinct from get(entries, i).time)"""
+
+_RUNS = """transform(
+    slice(borders, 2, array_size(borders)),
+    (until, i) -> slice(entries, borders[i] + 1, until - borders[i]))"""
+
+_RUN_PAIRS = """flatten(transform(filter(run, w -> w.is_weather), w ->
+    transform(filter(run, a -> not a.is_weather), a ->
+        struct(w.time as time, w.place as weather_position, a.place as air_position))))"""
+
+# The steps are bound as lambda variables. As columns, the optimizer could inline them into the
+# lambdas that use them, where they would be computed again for every entry.
+_PAIRS = f"""transform(array({_ENTRIES}), entries ->
+    transform(array({_BORDERS}), borders ->
+        flatten(transform({_RUNS}, run -> {_RUN_PAIRS})))[0])[0]"""
 
 _PAIRED_LISTS = """concat(
     transform(weather.lists, list -> transform(pairs, pair -> list[pair.weather_position])),
@@ -60,8 +74,8 @@ def skipped_payloads(payloads: DataFrame) -> DataFrame:
 
 def fetched_hours(weather: DataFrame, air: DataFrame) -> DataFrame:
     """The fetch, station and time of each row of :func:`combine_feeds`, without the measures."""
-    fetches = _pair_hours(weather, air)
-    return fetches.select(*FETCH_KEY, "fetch_kind", F.explode("pairs.time").alias(TIME))
+    times = F.explode_outer("pairs.time").alias(TIME)
+    return _pair_hours(weather, air).select(*FETCH_KEY, "fetch_kind", times).dropna(subset=TIME)
 
 
 def combine_feeds(weather: DataFrame, air: DataFrame) -> DataFrame:

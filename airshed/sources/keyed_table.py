@@ -37,7 +37,7 @@ class KeyedTable:
         version: Columns whose greatest values win, whenever they were written. On a tie, or
             without such columns, the later write wins.
         monthly: Partition by the month of ``datetime``, which must be part of the key.
-        max_writes: Changes are folded into one once a read would have to open more writes.
+        max_writes: Recent changes are folded into one once a read would have to open more writes.
     """
 
     def __init__(
@@ -112,7 +112,7 @@ class KeyedTable:
         self._write(rows, label, replaces_from=None)
         live = self._live()
         if len(live) > self.max_writes:
-            self._fold(live[1:])
+            self._fold(_recent_changes(live))
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make these rows the whole content."""
@@ -148,6 +148,8 @@ class KeyedTable:
             )
         schema = rows.schema.toNullable().jsonValue()
         self._ledger.add(writer.parquet, label, schema=schema, replaces_from=replaces_from)
+        if replaces_from:
+            self._scans.clear()
 
     def _scan(self, entry: Entry) -> tuple[DataFrame, list[int]]:
         """The rows of a write and the months they fall in. A sealed folder is listed only once."""
@@ -184,3 +186,18 @@ class KeyedTable:
 
 def _first_covered(entry: Entry) -> int:
     return entry.manifest["replaces_from"] or entry.number
+
+
+def _recent_changes(live: Sequence[Entry]) -> Sequence[Entry]:
+    """The writes after the last one that stands for more writes than all that follow it.
+
+    A row is thus rewritten only when the changes after it have doubled, and the first write, which
+    may hold all history, is left alone.
+    """
+    start = len(live) - 2
+    while start > 1:
+        earlier = live[start - 1]
+        if earlier.number - _first_covered(earlier) >= live[-1].number - earlier.number:
+            break
+        start -= 1
+    return live[start:]

@@ -211,3 +211,5 @@ def test_the_dashboard_prefers_stored_features_that_serve_the_model(spark, store
     assert refreshed() == ("engineered", [102, None])
     store.selected.rebuild(hourly_frame(spark, ozone=[4.0]))
     assert refreshed() == ("selected", [104, None])
+    rows = table(spark, "observations", loads(1, ozone=[1.0]) + loads(2, ozone=[7.0]))
+    assert refreshed() == ("selected", [104, 107])

@@ -1,5 +1,7 @@
 import json
 
+import pytest
+
 from airshed.operators import feeds
 from airshed.schema import GASES
 from airshed.sources.forecasts import decode_forecasts
@@ -87,11 +89,13 @@ def test_nulls_take_the_median_of_the_paired_hours_only(spark):
     assert combined.visibility.tolist() == [10000, 5, 5, 5, 5]
 
 
-def test_each_body_is_parsed_once(spark):
+@pytest.mark.parametrize("pair_up", [feeds.combine_feeds, feeds.fetched_hours])
+def test_each_body_is_parsed_once_and_each_fetch_paired_once(spark, pair_up):
     weather = parse_payloads(table(spark, "weather_payloads", [payload(1, "{}")]), WEATHER)
     air = parse_payloads(table(spark, "air_payloads", [payload(1, SOUND)]), AIR)
-    plan = optimized_plan(feeds.combine_feeds(weather, air))
+    plan = optimized_plan(pair_up(weather, air))
     assert plan.count("from_json") == 2
+    assert plan.count("sort_array(concat(") == 1
     assert "parseJson" not in plan
 
 
