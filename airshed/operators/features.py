@@ -11,6 +11,7 @@ from airshed.operators.histories import Histories
 from airshed.operators.trailing import Trail, Trailing, fill_gaps, map_filled, newest_filled
 from airshed.schema import KEY, TRACKED_MEASURES, quoted
 
+# The lengths of the rolling frames and the distances of the lags, in rows.
 ROLLING_ROWS = (3, 6, 12, 24)
 LAG_ROWS = (1, 3, 6, 12, 24)
 
@@ -77,6 +78,7 @@ WEATHER_FLAGS = _flags(
     is_clear="cloud_cover < 25",
 )
 
+# Parts of the day and week, with both end hours included. Hour 6 is night as well as morning.
 TIME_FLAGS = _flags(
     is_rush_hour="hour(datetime) in (7, 8, 9, 17, 18, 19)",
     is_weekend="weekday(datetime) >= 5",

@@ -106,10 +106,10 @@ def per_station_ridge(spark: SparkSession, folder: str) -> DataFrame:
 def time_cutoff_backtest(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The errors on each day of this month of a ridge model trained on the months before."""
     examples = split_by_time(inputs.series(spark, folder), inputs.month_start(as_of))
-    train_rows = F.lit(training_rows(examples).count()).cast("bigint")
+    estimates = _estimates(examples, Ridge())
+    train_rows = F.lit(training_rows(estimates).count()).cast("bigint")
     return (
-        _estimates(examples, Ridge())
-        .where(F.col("split") == "test")
+        estimates.where(F.col("split") == "test")
         .groupBy(F.col(TIME).cast("date").alias("test_date"))
         .agg(*regression_metrics(F.col(LABEL), F.col("prediction")))
         .withColumn("train_rows", train_rows)

@@ -11,12 +11,17 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators.batches import Batches, as_matrix, map_batches, map_each_group
 from airshed.schema import quoted
 
+# Where blocks are cached. NONE reads the input again in every pass, for when they would not fit
+# the executors' disks.
+STORAGE_SETTING = "spark.airshed.blockStorage"
+
 BLOCK_SCHEMA = "height int, block binary"
 _BLOCK_ROWS = 20_000
 
@@ -52,7 +57,8 @@ class RowBlocks:
     @contextmanager
     def of_packed(cls, packed: DataFrame, width: int) -> Iterator[RowBlocks]:
         """Cache rows made by :func:`pack` for the length of a ``with`` block."""
-        packed = packed.persist()
+        level = packed.sparkSession.conf.get(STORAGE_SETTING, "MEMORY_AND_DISK_DESER")
+        packed = packed.persist(getattr(StorageLevel, level))
         try:
             totals = packed.select("height", F.spark_partition_id().alias("part"))
             row_count, last = totals.agg(F.sum("height"), F.max("part")).first()

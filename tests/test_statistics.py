@@ -14,7 +14,7 @@ from airshed.stats.moments import Moments
 from airshed.stats.neighbours import count_within, digamma, neighbour_distance
 from airshed.stats.quantiles import exact_medians
 from tests.brute_force import neighbour_estimate
-from tests.support import data_folder, matrix_frame, sql_frame
+from tests.support import data_folder, matrix_frame, optimized_plan, sql_frame
 
 
 def blocks_of(spark, matrix):
@@ -54,6 +54,13 @@ def test_moments_merge_in_a_tree_without_losing_precision(spark, monkeypatch):
     assert np.isnan(moments.correlation[2]).all()
 
 
+def test_passes_also_work_without_a_cache(spark, configure):
+    configure(blocks_module.STORAGE_SETTING, "NONE")
+    with blocks_of(spark, np.arange(10.0)[:, None]) as blocks:
+        assert "InMemory" not in optimized_plan(blocks.packed)
+        assert exact_medians(blocks, 1).values == [4.5]
+
+
 def test_no_rows_give_no_summary(spark):
     with blocks_of(spark, np.empty((0, 2))) as blocks:
         assert blocks.reduce(len, sum) is None
