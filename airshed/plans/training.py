@@ -9,7 +9,7 @@ from airshed.errors import NoDataError
 from airshed.functions.metrics import regression_metrics
 from airshed.jobs.combined import run_full, run_refresh
 from airshed.jobs.imports import run_load_import
-from airshed.jobs.training import run_single_training, run_training
+from airshed.jobs.training import TrainingOptions, run_single_training, run_training
 from airshed.models import review
 from airshed.models.forest import RandomForest
 from airshed.models.linear import Lasso, Ridge, linear_terms
@@ -135,27 +135,39 @@ def training_advice(spark: SparkSession, folder: str) -> DataFrame:
     return review.advise(_logged_results(spark, folder))
 
 
-def daily_training(spark: SparkSession, folder: str) -> DataFrame:
+def daily_training(
+    spark: SparkSession, folder: str, options: TrainingOptions | None = None
+) -> DataFrame:
     """How the five candidates fare when the daily job trains on the loaded series."""
-    run = run_training(inputs.new_store(spark), read_loads(spark, folder)).or_raise()
+    run = run_training(inputs.new_store(spark), read_loads(spark, folder), options).or_raise()
     scores = ("train_rows", "test_rows", "train_r2", *_TEST_SCORES)
     judgement = ("cv_mean", "cv_std", "loss_ratio", "is_healthy", "is_best")
     return run.outputs["results"].select("model_name", "model_type", *scores, *judgement)
 
 
-def full_training_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+def full_training_run(
+    spark: SparkSession,
+    folder: str,
+    as_of: datetime = AS_OF,
+    options: TrainingOptions | None = None,
+) -> DataFrame:
     """The record of a full run from payloads to a prediction. Steps not reached count 0."""
-    run = run_full(inputs.new_store(spark), *read_feeds(spark, folder), as_of)
+    run = run_full(inputs.new_store(spark), *read_feeds(spark, folder), as_of, options=options)
     facts = run.facts | {"final_status": run.status}
     row = [facts.get(name, 0 if "int" in kind else None) for name, kind in _RUN_SUMMARY.items()]
     return small_table(spark, [row], ", ".join(map(" ".join, _RUN_SUMMARY.items())))
 
 
-def incremental_refresh_run(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+def incremental_refresh_run(
+    spark: SparkSession,
+    folder: str,
+    as_of: datetime = AS_OF,
+    options: TrainingOptions | None = None,
+) -> DataFrame:
     """The models published by an hourly merge into the loaded series and a training after it."""
     store = inputs.new_store(spark)
     run_load_import(store, read_loads(spark, folder), as_of).or_raise()
-    run = run_refresh(store, *read_feeds(spark, folder), as_of).or_raise()
+    run = run_refresh(store, *read_feeds(spark, folder), as_of, options).or_raise()
     counts = [
         F.lit(run.facts[name]).cast("bigint").alias(name)
         for name in ("stored_rows", "merged_rows", "net_new_rows")

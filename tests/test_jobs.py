@@ -15,7 +15,10 @@ from airshed.models.linear import Ridge
 from airshed.models.network import SIMPLE_NETWORK
 from airshed.models.split import split_examples
 from airshed.models.training import evaluate
+from airshed.plans import training
+from airshed.plans.ingest_sql import HOURLY_INGEST
 from airshed.plans.inputs import AS_OF
+from airshed.plans.inputs_sql import BUCKET, SERIES
 from airshed.schema import GASES, KEY
 from airshed.sources.payloads import AIR, WEATHER
 from airshed.sources.tables import read_feeds, read_loads
@@ -28,8 +31,10 @@ from tests.support import (
     linear_model,
     loads,
     payload,
+    sql_frame,
     table,
     values,
+    write_tables,
 )
 
 NOON = 3 * 24 + 12
@@ -165,6 +170,28 @@ def test_training_goes_on_without_a_family_that_fails(spark, store):
     assert run.facts["classical_test_r2"] > 0.6
 
 
+def test_a_refresh_trains_on_every_merged_row(spark):
+    folder, options = data_folder("sf0.001"), TrainingOptions(candidates=[Ridge()])
+    [row] = training.incremental_refresh_run(spark, folder, options=options).collect()
+    merged = sql_frame(f"select {BUCKET} < 20 as is_test from ({HOURLY_INGEST})", folder)
+    assert (row.stored_rows, row.merged_rows) == (len(sql_frame(SERIES, folder)), len(merged))
+    assert (row.train_rows, row.test_rows) == ((~merged.is_test).sum(), merged.is_test.sum())
+    assert row.test_r2 > 0.6
+
+
+def test_of_equally_good_candidates_the_first_is_best(spark):
+    options = TrainingOptions(candidates=[Ridge(name="first"), Ridge(name="again")])
+    results = training.daily_training(spark, data_folder("sf0.001"), options)
+    assert values(results.where("is_best"), "model_name", "model_name") == ["first"]
+
+
+def test_a_full_run_without_payloads_is_recorded_as_failed(spark, tmp_path):
+    folder = write_tables(tmp_path, weather_payloads=[], air_payloads=[])
+    [row] = training.full_training_run(spark, folder).collect()
+    assert (row.final_status, row.raw_rows, row.predicted_stations) == ("failed", 0, 0)
+    assert (row.first_datetime, row.classical_model) == (None, None)
+
+
 def test_training_fails_on_an_empty_store(store):
     assert isinstance(run_training(store).failure, NoDataError)
 
