@@ -36,11 +36,13 @@ _DOCUMENT_OVERHEAD = 100
 class PackingRules:
     """The size of a sequence, and what a cut costs in tokens of padding.
 
-    A sequence whose length is a power of two needs no padding. A sentence may be cut only after
-    every ``long_sentence`` of its ids, so that text without full stops still fits.
+    A sequence whose length is a power of two needs no padding, but none is sought below
+    ``shortest``. A sentence may be cut only after every ``long_sentence`` of its ids, so that text
+    without full stops still fits.
     """
 
     length: int = 4096
+    shortest: int = 256
     end_id: int = 2
     document_cut_penalty: int = 16
     sentence_cut_penalty: int = 64
@@ -96,7 +98,9 @@ def assemble_sequences(pieces: DataFrame, length: int = 4096, pad_id: int = 0) -
     return pieces.groupBy("sequence_id").agg(tokens.alias("tokens"), ids.alias("ids"))
 
 
-def cheapest_cuts(positions: np.ndarray, penalties: np.ndarray, length: int) -> np.ndarray:
+def cheapest_cuts(
+    positions: np.ndarray, penalties: np.ndarray, length: int, shortest: int = 1
+) -> np.ndarray:
     """The cuts, from the first position to the last, with the least padding and penalties.
 
     A window from i to j pads ``length - positions[j] + positions[i]``, so the best start for j is
@@ -104,7 +108,7 @@ def cheapest_cuts(positions: np.ndarray, penalties: np.ndarray, length: int) ->
     its front. The few windows that are a power of two long are looked up apart.
     """
     unpadded = defaultdict(list)
-    for bit in range(length.bit_length()):
+    for bit in range((shortest - 1).bit_length(), length.bit_length()):
         starts = np.searchsorted(positions, positions - (1 << bit))
         ends = np.flatnonzero(positions[starts] == positions - (1 << bit))
         for start, end in zip(starts[ends].tolist(), ends.tolist(), strict=True):
@@ -167,7 +171,7 @@ def _runs(
 def _pack_run(run: list[_Document], rules: PackingRules, first_sequence: int) -> pa.RecordBatch:
     doc_ids, copies, ids, _ = zip(*run, strict=True)
     borders = np.cumsum([0, *map(len, ids)])
-    cuts = cheapest_cuts(*_possible_cuts(run, borders, rules), rules.length)
+    cuts = cheapest_cuts(*_possible_cuts(run, borders, rules), rules.length, rules.shortest)
 
     edges = np.union1d(borders, cuts)
     starts = edges[:-1]
