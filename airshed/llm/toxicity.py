@@ -21,12 +21,12 @@ MAX_TERMS = 4096
 FACTORS = 8
 
 # Words also count by their first letters, so that what is learned of one form serves the others.
-_STEM_LENGTHS = np.array([[4], [5], [6], [1 << 40]])
+_STEM_LENGTHS = np.array([[3], [4], [5], [6], [7], [1 << 40]])
 # The likelihood-ratio statistic that one unrelated term in 10,000 reaches by chance.
 _MIN_EVIDENCE = 15.1
 _STEPS, _BATCH_ROWS, _LEARNING_RATE = 1200, 256, 0.1
 # Penalties on the absolute weights and the squared factors, against the loss summed over examples.
-_WEIGHT_PENALTY, _FACTOR_PENALTY = 0.2, 2.0
+_WEIGHT_PENALTY, _FACTOR_PENALTY = 0.3, 2.0
 
 
 @dataclass(frozen=True)
