@@ -5,7 +5,8 @@ import re
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 
-# Deeper elements join their parent, which changes spacing but loses no text.
+# Deeper elements become siblings, which changes the layout but loses no text. Mere formatting, which
+# pages often leave open, is ignored from half this depth on.
 MAX_DEPTH = 128
 
 # Classes of elements, as the HTML standard defines them.
@@ -19,6 +20,7 @@ BLOCKS = (HEADINGS | LISTS).union(
     table xmp""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_FORMATTING = frozenset("a b big code em font i nobr s small span strike strong tt u".split())
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title xmp".split()
 _TABLE_PARTS = CELLS | ROW_GROUPS | {"tr", "caption", "colgroup"}
 _TABLE_SCOPE = frozenset({"table", "template"})
@@ -65,7 +67,7 @@ class Element:
 
 def parse(page: str) -> Element:
     """The tree of any text. Head and body are one root, since nothing in a head is visible."""
-    page = page.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    page = page.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     tree, place = _OpenElements(), 0
     while found := _MARKUP.search(page, place):
         tree.add_text(_unescape(page[place : found.start()]))
@@ -86,7 +88,7 @@ def parse(page: str) -> Element:
 
 
 def _unescape(text: str) -> str:
-    return html.unescape(_ENDLESS_REFERENCE.sub("�", text)) if "&" in text else text
+    return html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
 def _attributes(source: str) -> dict[str, str]:
@@ -119,6 +121,9 @@ class _OpenElements:
         return depth > 0
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
+        is_formatting = tag in _FORMATTING and attributes.keys().isdisjoint({"hidden", "style"})
+        if is_formatting and len(self.stack) > MAX_DEPTH // 2:
+            return
         if tag in _TABLE_PARTS:
             self._enter_table(tag)
         if tag in _ENDS:
