@@ -93,7 +93,7 @@ def _passages(text: Column, is_license_file: Column) -> Column:
         F.flatten(F.transform(F.array(paragraphs), runs)),
         F.array_compact(F.array(F.when(is_license_file, text))),
     )
-    return F.when(_has_cue(text), F.array_distinct(found))
+    return F.when(is_license_file | _has_cue(text), F.array_distinct(found))
 
 
 def _term_frequencies(rows: DataFrame, *key: str) -> DataFrame:
