@@ -33,6 +33,8 @@ BUCKETS = 1 << 13
 _REPEATED_TOKEN = 64
 # Log weights are compared with the labels in classes that are about 5 % wide.
 _CLASSES_PER_UNIT = 20
+# A few words say little either way, so the cut never lies closer to a log weight of 0 than this.
+_HIGHEST_CUT = -8.0
 
 
 @dataclass(frozen=True)
@@ -131,9 +133,11 @@ def _sample_size(weights: DataFrame) -> int:
     weight_class = F.floor(F.asinh("log_weight") * _CLASSES_PER_UNIT)
     counts = F.count_if("label"), F.count_if(~F.col("label")), F.count("*")
     classes = sorted(weights.groupBy(weight_class).agg(*counts).collect(), reverse=True)
-    _, good, bad, rows = np.cumsum([(0, 0, 0, 0), *classes], axis=0).T
-    if not good[-1] or not bad[-1]:
-        return int(rows[-1])
-    gain = good - bad
+    numbers, good, bad, rows = np.array(classes, np.int64).reshape(-1, 4).T
+    if not good.any() or not bad.any():
+        return int(rows.sum())
+    levels = np.append(np.sinh(numbers / _CLASSES_PER_UNIT), -np.inf)
+    gain = np.cumsum(good - bad)
     best = np.flatnonzero(gain == gain.max())
-    return int(rows[best[len(best) // 2]])
+    cut = min((levels[best[0]] + levels[best[-1] + 1]) / 2, _HIGHEST_CUT)
+    return int(rows[levels[:-1] > cut].sum())
