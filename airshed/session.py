@@ -1,15 +1,18 @@
 """The Spark session, its shared scratch space, and getting this package to the executors."""
 
 import io
+import pickle
 import tempfile
 import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,10 +27,15 @@ SETTINGS = {
     # The JVM compiles no method longer than this, which projections of wide rows can exceed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Shuffle files of finished passes are freed only when the application collects its garbage.
+    "spark.cleaner.periodicGC.interval": "2min",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+MAX_SHARED_BYTES = 512 << 20
+
 _shipping = threading.Lock()
 _shipped_to = weakref.WeakSet()
 
@@ -64,6 +72,29 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a ``with`` block, leaving no files behind."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Send a model to every executor once.
+
+    Raises:
+        AirshedError: If it is too large for each Python worker to hold a copy.
+    """
+    arrays = []
+    size = len(pickle.dumps(value, 5, buffer_callback=arrays.append))
+    if (size := size + sum(array.raw().nbytes for array in arrays)) > MAX_SHARED_BYTES:
+        raise AirshedError(f"a model of {size:,} bytes is too large to send to every task")
+    return spark.sparkContext.broadcast(value)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of results that are sized by the number of features or models."""
     fields = StructType.fromDDL(schema)
