@@ -14,12 +14,18 @@ from airshed.schema import KEY, LOAD_ORDER, MEASURES, STATION, TIME
 from airshed.sources.exports import LINE_ORDER
 
 
-def stored_as_raw(series: DataFrame) -> DataFrame:
+def stored_as_raw(series: DataFrame, origin: str = "stored") -> DataFrame:
     """An existing series in the layout of the raw stage."""
-    rows = series.selectExpr(*KEY, *MEASURES, "'stored' as origin", "bigint(null) as fetch_id")
+    rows = series.selectExpr(*KEY, *MEASURES, f"'{origin}' as origin", "bigint(null) as fetch_id")
     return to_storage_types(rows)
 
 
+def exported_as_raw(lines: DataFrame) -> DataFrame:
+    """Readable exported lines in the layout of the raw stage. The last line of an hour wins."""
+    hours = keep_last(lines, KEY, [LINE_ORDER])
+    return stored_as_raw(hours.selectExpr(*KEY, *as_doubles(hours, MEASURES)), "snapshot")
+
+
 def fetched_as_raw(fetched: DataFrame) -> DataFrame:
     """Combined feeds in the layout of the raw stage."""
     return to_storage_types(fetched.selectExpr(*KEY, *MEASURES, "fetch_kind as origin", "fetch_id"))

@@ -62,7 +62,9 @@ def incremental_ranges(spark: SparkSession, folder: str, as_of: datetime = AS_OF
 
 def newer_than_watermark(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Of the last day's fetched hours, those later than anything stored for their station."""
-    fetched = ranges.recent_hours(combine_feeds(spark, folder), as_of, ranges.FALLBACK_HOURS)
+    fetched = ranges.recent_hours(
+        combine_feeds(spark, folder), as_of, ranges.FALLBACK_HOURS, ranges.NEW_DAY_DELAY
+    )
     newer = merging.newer_than_stored(fetched, read_loads(spark, folder))
     return newer.select(*KEY, "stored_latest", "fetch_id", *MEASURES)
 
@@ -86,3 +88,10 @@ def hourly_ingest(spark: SparkSession, folder: str, as_of: datetime = AS_OF) ->
     run_load_import(store, read_loads(spark, folder), as_of).or_raise()
     run = run_hourly(store, *read_feeds(spark, folder), as_of)
     return run.or_raise().outputs["raw"].drop("fetch_id")
+
+
+def raw_stage_recovery(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The raw stage after an hourly run that finds it lost and rebuilds it from CSV exports."""
+    store, lines = inputs.new_store(spark), read_table(spark, folder, "snapshot_rows")
+    run = run_hourly(store, *read_feeds(spark, folder), as_of, exported_lines=lines)
+    return run.or_raise().outputs["raw"].drop("fetch_id")

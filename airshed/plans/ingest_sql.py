@@ -15,6 +15,7 @@ from airshed.plans.inputs_sql import (
     finite,
     stored_measures,
 )
+from airshed.plans.storage_sql import EXPORTED_HISTORY
 from airshed.schema import GASES, MEASURES
 
 FIRST_FETCHED = f"row_number() over ({HOUR} order by fetch_id, weather_position, air_position) = 1"
@@ -101,16 +102,27 @@ from ({COMBINE_FEEDS})
 where fetch_kind = 'backfill' and datetime::date between {TODAY} - 365 and {TODAY} - 1
 qualify {FIRST_FETCHED}"""
 
-HOURLY_INGEST = f"""
-with fetched as (from ({COMBINE_FEEDS}) left join ({WATERMARKS}) using (station_id)),
-bootstrap as (
-    from fetched
-    where latest is null and fetch_kind = 'backfill'
-        and datetime::date between {TODAY} - 365 and {TODAY} - 3
-    qualify {FIRST_FETCHED}),
-increments as (
-    from fetched where latest <= {NOW} - interval 30 minute and fetch_kind = 'incremental'
-    qualify {LAST_FETCHED})
-select station_id, datetime, {stored_measures()}, coalesce(fetch_kind, 'stored') as origin
-from (from bootstrap union all by name from increments union all by name from ({SERIES}))
-qualify row_number() over ({HOUR} order by fetch_kind is null) = 1"""
+
+def _after_hourly_run(stored: str, origin: str) -> str:
+    return f"""
+    with stored as ({stored}),
+    fetched as (
+        from ({COMBINE_FEEDS})
+        left join (select station_id, max(datetime) as latest from stored group by all)
+        using (station_id)),
+    bootstrap as (
+        from fetched
+        where latest is null and fetch_kind = 'backfill'
+            and datetime::date between {TODAY} - 365 and {TODAY} - 3
+        qualify {FIRST_FETCHED}),
+    increments as (
+        from fetched where latest <= {NOW} - interval 30 minute and fetch_kind = 'incremental'
+        qualify {LAST_FETCHED})
+    select station_id, datetime, {stored_measures()}, coalesce(fetch_kind, '{origin}') as origin
+    from (from bootstrap union all by name from increments union all by name from stored)
+    qualify row_number() over ({HOUR} order by fetch_kind is null) = 1"""
+
+
+HOURLY_INGEST = _after_hourly_run(SERIES, "stored")
+
+RECOVERED_STAGE = _after_hourly_run(EXPORTED_HISTORY, "snapshot")

@@ -35,7 +35,7 @@ from ({_READABLE_LINES}) semi join (
     qualify rank() over (partition by station_id order by created_at desc, file_name desc) = 1
 ) using (line_id)"""
 
-_EXPORTED = f"""
+EXPORTED_HISTORY = f"""
 select station_id, datetime, 'snapshot' as source, {each(f"{_NUMBER} as @", MEASURES)}
 from ({_NEWEST_FULL_LINES}) qualify row_number() over ({HOUR} order by line_id desc) = 1"""
 
@@ -59,13 +59,13 @@ select line_id, station_id, datetime,
 from ({_READABLE_LINES})"""
 
 SNAPSHOT_FALLBACK_LOAD = f"""
-{_STORED} union all from ({_EXPORTED}) anti join observations using (station_id)"""
+{_STORED} union all from ({EXPORTED_HISTORY}) anti join observations using (station_id)"""
 
 SNAPSHOT_MERGE = f"""
 select {each("@", sorted([*KEY, *MEASURES]))}, source
 from (
     {_STORED}
-    union all from ({_EXPORTED}) anti join observations using (station_id, datetime))"""
+    union all from ({EXPORTED_HISTORY}) anti join observations using (station_id, datetime))"""
 
 STAGE_SCHEMA_CHANGE = f"""
 select stage_version, column_name,

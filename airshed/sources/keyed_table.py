@@ -50,6 +50,7 @@ class KeyedTable:
         max_writes: int = 16,
     ):
         self.spark = spark
+        self.path = path
         self.key = key
         self.version = version
         self.monthly = monthly
@@ -65,6 +66,16 @@ class KeyedTable:
     def has_write(self, label: str) -> bool:
         return self._ledger.newest(label) is not None
 
+    def label_before(self, label: str) -> str:
+        """The label of the last write that changed the rows before a labelled one, if it has one."""
+        entry = self._ledger.newest(before=self._number_of(label))
+        return _last_label(entry) if entry else ""
+
+    def is_empty(self) -> bool:
+        """Whether the table is absent or has no rows. A monthly one opens no file to tell."""
+        scans = map(self._scan, self._live())
+        return all(not months if self.monthly else rows.isEmpty() for rows, months in scans)
+
     def read(self) -> DataFrame:
         """The current rows.
 
@@ -75,8 +86,7 @@ class KeyedTable:
 
     def read_if_any(self) -> DataFrame | None:
         """The current rows; None if the table is absent or empty."""
-        live = self._live()
-        return None if all(self._scan(entry)[0].isEmpty() for entry in live) else self._merge(live)
+        return None if self.is_empty() else self.read()
 
     def read_versions(self) -> DataFrame:
         """The stored rows before winners are picked, for callers that shuffle them anyway."""
@@ -89,11 +99,11 @@ class KeyedTable:
         rows = self._merge(self._live(), lambda period: period >= first)
         return rows.where(F.col(TIME) >= F.lit(day).cast("timestamp_ntz"))
 
-    def read_before(self, label: str) -> DataFrame | None:
+    def read_before(self, label: str, months: Collection[int] | None = None) -> DataFrame | None:
         """The rows as a labelled write found them, or would find them; None if it is the first."""
-        write = self._ledger.newest(label)
-        earlier = self._live(before=write.number if write else math.inf)
-        return self._merge(earlier) if earlier else None
+        if not (earlier := self._live(before=self._number_of(label))):
+            return None
+        return self._merge(earlier, lambda period: months is None or period in months)
 
     def read_write(self, label: str) -> DataFrame:
         """The rows that a labelled write brought."""
@@ -126,16 +136,16 @@ class KeyedTable:
 
     def _live(self, before: float = math.inf) -> list[Entry]:
         """The writes that no later one replaces, oldest first."""
-        live = []
-        while before > 1 and (entry := self._ledger.newest(before=before)):
-            live.insert(0, entry)
-            before = _first_covered(entry)
-        return live
+        return list(self._ledger.entries(before=before, first_covered=_first_covered))[::-1]
+
+    def _number_of(self, label: str) -> float:
+        return write.number if (write := self._ledger.newest(label)) else math.inf
 
     def _fold(self, entries: Sequence[Entry]) -> None:
-        self._write(self._merge(entries), "", replaces_from=_first_covered(entries[0]))
+        first, last = _first_covered(entries[0]), _last_label(entries[-1])
+        self._write(self._merge(entries), "", replaces_from=first, last_label=last)
 
-    def _write(self, rows: DataFrame, label: str, replaces_from: int | None) -> None:
+    def _write(self, rows: DataFrame, label: str, replaces_from: int | None, **more: str) -> None:
         if label and self.has_write(label):
             return
         writer = rows.write
@@ -147,7 +157,7 @@ class KeyedTable:
                 .write.partitionBy(_PERIOD)
             )
         schema = rows.schema.toNullable().jsonValue()
-        self._ledger.add(writer.parquet, label, schema=schema, replaces_from=replaces_from)
+        self._ledger.add(writer.parquet, label, schema=schema, replaces_from=replaces_from, **more)
         if replaces_from:
             self._scans.clear()
 
@@ -167,7 +177,7 @@ class KeyedTable:
         self, entries: Sequence[Entry], wanted: Callable[[int], bool] = lambda period: True
     ) -> DataFrame:
         if not entries:
-            raise NoDataError(f"nothing is stored in {self._ledger.path}")
+            raise NoDataError(f"nothing is stored in {self.path}")
         scans, periods = zip(*map(self._scan, entries), strict=True)
         rows = reduce(DataFrame.unionByName, scans)
         order = [*self.version, _WRITE]
@@ -188,6 +198,10 @@ def _first_covered(entry: Entry) -> int:
     return entry.manifest["replaces_from"] or entry.number
 
 
+def _last_label(entry: Entry) -> str:
+    return entry.manifest.get("last_label", entry.label)
+
+
 def _recent_changes(live: Sequence[Entry]) -> Sequence[Entry]:
     """The writes after the last one that stands for more writes than all that follow it.
 

@@ -48,10 +48,19 @@ class Ledger:
         self.path = path
         self._sealed: dict[str, Entry] = {}
 
-    def entries(self, label: str | None = None, before: float = math.inf) -> Iterator[Entry]:
+    def entries(
+        self,
+        label: str | None = None,
+        before: float = math.inf,
+        first_covered: Callable[[Entry], int] | None = None,
+    ) -> Iterator[Entry]:
         """The sealed writes, newest first: all, or those with a label or before a number.
 
-        Seals are checked only as entries are taken, so an old ledger is as quick as a new one.
+        The folder is listed once, and a seal is checked only when its entry is taken.
+
+        Args:
+            first_covered: The number of the oldest write that an entry stands for. Those that it
+                stands for are skipped.
         """
         listed = filter(None, map(_ENTRY_NAME.fullmatch, files.list_names(self.spark, self.path)))
         for parts in sorted(listed, key=lambda parts: int(parts["number"]), reverse=True):
@@ -59,14 +68,19 @@ class Ledger:
             if number >= before or label not in (None, parts["label"]):
                 continue
             if path in self._sealed or files.exists(self.spark, f"{path}/{_MANIFEST}"):
-                yield self._sealed.setdefault(path, Entry(self.spark, path, number, parts["label"]))
+                entry = Entry(self.spark, path, number, parts["label"])
+                yield (entry := self._sealed.setdefault(path, entry))
+                before = first_covered(entry) if first_covered else before
 
     def newest(self, label: str | None = None, before: float = math.inf) -> Entry | None:
         return next(self.entries(label, before), None)
 
-    def add(self, write: Callable[[str], None], label: str = "", **manifest) -> Entry:
-        """Let ``write`` fill a new folder, then seal it as the next entry."""
-        number = newest.number + 1 if (newest := self.newest()) else 1
+    def last_number(self) -> int:
+        return newest.number if (newest := self.newest()) else 0
+
+    def add(self, write: Callable[[str], None], label: str = "", span: int = 1, **manifest) -> Entry:
+        """Let ``write`` fill a new folder, then seal it under the last of ``span`` new numbers."""
+        number = self.last_number() + span
         name = f"{number:06d}-{label}-{uuid.uuid4().hex[:8]}"
         if not _ENTRY_NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, - and _, not {label!r}")

@@ -70,6 +70,12 @@ def parse_feeds(weather: DataFrame, air: DataFrame) -> DataFrame:
     return parse_payloads(weather, WEATHER).union(parse_payloads(air, AIR))
 
 
+def tag_feeds(weather: DataFrame, air: DataFrame) -> DataFrame:
+    """The landed payloads of both feeds as one table with a ``feed`` column."""
+    weather = weather.withColumn("feed", F.lit(WEATHER.name))
+    return weather.unionByName(air.withColumn("feed", F.lit(AIR.name)))
+
+
 def split_feeds(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The weather rows and the air rows of a table with a ``feed`` column."""
     feed = F.col("feed")

@@ -1,11 +1,12 @@
 """Timestamped CSV snapshots of a series, for exchange and as a fallback for the raw stage."""
 
 from datetime import datetime
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.errors import NoDataError
-from airshed.sources.ledger import Ledger
+from airshed.sources.ledger import Entry, Ledger
 
 _CSV_OPTIONS = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -21,13 +22,27 @@ class Snapshots:
         """The stored snapshots, from the oldest time to the newest."""
         return sorted({entry.label for entry in self._ledger.entries()})
 
-    def write(self, rows: DataFrame, taken_at: datetime) -> str:
-        """Store rows with a header line and empty cells for nulls, and return the name."""
-        name = f"{taken_at:%Y%m%d_%H%M%S}"
+    def write(self, rows: DataFrame, taken_at: datetime, stand_in: bool = False) -> str:
+        """Store rows with a header line and empty cells for nulls, and return the name.
+
+        Args:
+            stand_in: These are only the rows of a write that the stage could not take.
+        """
+        name, schema = f"{taken_at:%Y%m%d_%H%M%S}", rows.schema.toNullable().jsonValue()
         writer = rows.write.options(**_CSV_OPTIONS)
-        self._ledger.add(writer.csv, name, schema=rows.schema.toNullable().jsonValue())
+        self._ledger.add(writer.csv, name, schema=schema, stand_in=stand_in)
         return name
 
+    def stand_ins(self) -> dict[int, DataFrame]:
+        """The stand-ins written since the last full snapshot, by number and oldest first."""
+        entries = list(takewhile(_is_stand_in, self._ledger.entries()))
+        return {entry.number: self._read(entry) for entry in reversed(entries)}
+
+    def last_full(self) -> DataFrame | None:
+        """The snapshot of the whole series that was written last, if there is one."""
+        full = (entry for entry in self._ledger.entries() if not _is_stand_in(entry))
+        return next(map(self._read, full), None)
+
     def read(self, name: str | None = None) -> DataFrame:
         """A snapshot, by default the newest, read with the schema it was written with.
 
@@ -37,6 +52,12 @@ class Snapshots:
         entries = list(self._ledger.entries(name))
         if not entries:
             raise NoDataError(f"no such snapshot in {self._ledger.path}")
-        newest = max(entries, key=lambda entry: (entry.label, entry.number))
-        reader = self.spark.read.schema(newest.schema).options(mode="failfast", **_CSV_OPTIONS)
-        return reader.csv(newest.path)
+        return self._read(max(entries, key=lambda entry: (entry.label, entry.number)))
+
+    def _read(self, entry: Entry) -> DataFrame:
+        reader = self.spark.read.schema(entry.schema).options(mode="failfast", **_CSV_OPTIONS)
+        return reader.csv(entry.path)
+
+
+def _is_stand_in(entry: Entry) -> bool:
+    return entry.manifest.get("stand_in", False)

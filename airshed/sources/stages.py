@@ -1,7 +1,6 @@
 """Stages: named, versioned tables keyed by station and hour."""
 
 import logging
-from collections.abc import Sequence
 from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,16 +19,12 @@ class Stage:
     Args:
         monthly: Partition by month. That suits a stage that takes upserts or is read by date; one
             that is always rebuilt and read whole is better off without the extra shuffle.
-        row_version: Columns whose greatest values win an upsert, instead of the later write.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, monthly: bool = True, row_version: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, monthly: bool = True):
         self.spark = spark
         self.path = path
         self.monthly = monthly
-        self.row_version = row_version
         self._tables: dict[int, KeyedTable] = {}
 
     def versions(self) -> list[int]:
@@ -40,7 +35,7 @@ class Stage:
         version = version or max(self.versions(), default=1)
         if version not in self._tables:
             self._tables[version] = KeyedTable(
-                self.spark, f"{self.path}/v{version}", KEY, self.row_version, self.monthly
+                self.spark, f"{self.path}/v{version}", KEY, monthly=self.monthly
             )
         return self._tables[version]
 

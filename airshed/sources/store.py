@@ -7,10 +7,14 @@ from datetime import datetime, timedelta
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-
-from airshed.errors import NoDataError
-from airshed.schema import PROVENANCE
-from airshed.sources.keyed_table import KeyedTable
+from pyspark.sql import functions as F
+
+from airshed.errors import LayoutError, NoDataError
+from airshed.operators.cleaning import LayoutDifference
+from airshed.operators.merging import stored_as_raw
+from airshed.schema import KEY, PROVENANCE, TIME
+from airshed.session import cached
+from airshed.sources.keyed_table import KeyedTable, month_number
 from airshed.sources.ledger import Ledger
 from airshed.sources.registry import ModelRegistry
 from airshed.sources.snapshots import Snapshots
@@ -20,15 +24,12 @@ logger = logging.getLogger(__name__)
 
 
 class Store:
-    """The stages, snapshots, models, result tables and run records under one folder.
-
-    In the raw stage the later fetch of an hour wins, in whatever order jobs write their rows.
-    """
+    """The stages, snapshots, models, result tables and run records under one folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.raw = self.stage("raw", row_version=["fetch_id"])
+        self.raw = self.stage("raw")
         self.engineered = self.stage("engineered", monthly=False)
         self.selected = self.stage("selected", monthly=False)
         self.snapshots = Snapshots(spark, f"{root}/snapshots")
@@ -39,8 +40,8 @@ class Store:
         self.rejected_lines = KeyedTable(spark, f"{root}/quarantine/lines", ["line_id"])
         self.runs = Ledger(spark, f"{root}/runs")
 
-    def stage(self, name: str, monthly: bool = True, row_version: Sequence[str] = ()) -> Stage:
-        return Stage(self.spark, f"{self.root}/stages/{name}", monthly, row_version)
+    def stage(self, name: str, monthly: bool = True) -> Stage:
+        return Stage(self.spark, f"{self.root}/stages/{name}", monthly)
 
     def table(
         self, name: str, key: Sequence[str] = (), version: Sequence[str] = (), monthly: bool = False
@@ -56,13 +57,44 @@ class Store:
     def save_raw(self, rows: DataFrame, as_of: datetime) -> bool:
         """Upsert into the raw stage. If that fails, keep the rows as a snapshot and say False."""
         try:
+            self._merge_stand_ins()
             self.raw.save(rows)
         except (PySparkException, Py4JJavaError, OSError):
             logger.exception("the raw stage cannot be written; keeping a CSV snapshot instead")
-            self.snapshots.write(rows, as_of)
+            self.snapshots.write(rows, as_of, stand_in=True)
             return False
         return True
 
+    def merge_raw(self, rows: DataFrame, label: str, stored_wins: str | None = None) -> None:
+        """Upsert into the raw stage, once per label.
+
+        Args:
+            stored_wins: A SQL condition on ``stored`` and ``incoming`` under which an hour keeps
+                its stored row. Each job states its own; without one, incoming rows win.
+
+        Raises:
+            LayoutError: If the rows would start a new version, which would lack the history.
+        """
+        table = self.raw.table()
+        if has_rows := not table.is_empty():
+            if difference := LayoutDifference.between(table.schema.names, rows.columns):
+                raise LayoutError(f"incoming rows do not fit the raw stage: {difference}")
+        if not has_rows or not stored_wins or table.has_write(label):
+            self.raw.save(rows, label)
+            return
+        with cached(rows):
+            months = [month for (month,) in rows.select(month_number(TIME)).distinct().collect()]
+            same_hour = " and ".join(f"stored.{name} = incoming.{name}" for name in KEY)
+            is_beaten = F.expr(f"{same_hour} and ({stored_wins})")
+            stored = table.read_months(months).alias("stored")
+            self.raw.save(rows.alias("incoming").join(stored, is_beaten, "left_anti"), label)
+
+    def restore_raw(self) -> None:
+        """Rebuild a lost or empty raw stage from its snapshot, and add rows that it failed to take."""
+        if self.raw.table().is_empty() and (history := self.snapshots.last_full()) is not None:
+            self.raw.save(stored_as_raw(history, "snapshot"))
+        self._merge_stand_ins()
+
     def load_series(self) -> DataFrame:
         """The key and measures of the raw stage or, if that has no rows, of the newest snapshot.
 
@@ -84,3 +116,7 @@ class Store:
         """The features of the selected stage, in order."""
         ranking = self.table("selected_features").read().select("feature_position", "feature")
         return [feature for _, feature in sorted(ranking.collect())]
+
+    def _merge_stand_ins(self) -> None:
+        for number, rows in self.snapshots.stand_ins().items():
+            self.merge_raw(rows, f"stand-in-{number}")

@@ -2,7 +2,8 @@
 
 import json
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from airshed.models.model import Layers, Model
 from airshed.models.scaler import Scaler
-from airshed.sources.payloads import Feed
+from airshed.sources.payloads import AIR, WEATHER, Feed
 from airshed.sources.tables import SCHEMAS
 
 START = datetime(2024, 3, 1)
@@ -139,6 +140,27 @@ def payload(
     return {"fetch_id": fetch_id, "station_id": station, "fetch_kind": kind, **landed, **other}
 
 
+def feeds(spark: SparkSession, *fetches: tuple) -> tuple[DataFrame, DataFrame]:
+    """Both feeds for fetches, numbered from 0, of a station, a kind, the hours and their index."""
+    weather, air = [], []
+    for number, (station, kind, hours, index) in enumerate(fetches):
+        weather.append(payload(number, body(WEATHER, hours), station, kind))
+        air.append(payload(number, body(AIR, hours, us_aqi=[index] * len(hours)), station, kind))
+    return table(spark, "weather_payloads", weather), table(spark, "air_payloads", air)
+
+
+@contextmanager
+def unreadable_month(folder: str, month: int) -> Iterator[None]:
+    """Make any read of a month's files fail, by filling them with made-up bytes for a while."""
+    contents = {path: path.read_bytes() for path in Path(folder).rglob(f"period={month}/*.parquet")}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def matrix_frame(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
     columns = {f"c{place}": values for place, values in enumerate(matrix.astype(float).T)}
     return spark.createDataFrame(pa.table(columns))
