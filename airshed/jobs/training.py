@@ -5,7 +5,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
-from airshed.errors import NoDataError
+from airshed.errors import LayoutError, NoDataError
 from airshed.jobs.run import PARTIAL_SUCCESS, Run, recorded
 from airshed.models.selection import MAX_FEATURES, FeatureScreen, project_features
 from airshed.models.split import TEST_PERCENT, split_examples, training_rows
@@ -13,7 +13,7 @@ from airshed.models.training import Candidate, default_candidates, evaluate, hol
 from airshed.operators.cleaning import leaky_columns
 from airshed.operators.features import engineer_features
 from airshed.operators.histories import Histories
-from airshed.schema import quoted
+from airshed.schema import LABEL, quoted
 from airshed.sources.store import Store
 
 
@@ -23,6 +23,7 @@ class TrainingOptions:
 
     Attributes:
         estimator: How mutual information is estimated, ``binned`` or ``neighbours``.
+        label: The column to learn. Models of each label have their own versions in the registry.
     """
 
     max_features: int = MAX_FEATURES
@@ -30,6 +31,7 @@ class TrainingOptions:
     test_percent: int = TEST_PERCENT
     candidates: Sequence[Candidate] = field(default_factory=default_candidates)
     cross_validate: bool = True
+    label: str = LABEL
 
 
 def run_engineering(store: Store, rows: DataFrame | None = None) -> Run:
@@ -53,13 +55,15 @@ def run_selection(
     options = options or TrainingOptions()
     with recorded(store, "selection") as run:
         judged = engineered = store.engineered.table().read()
+        if options.label not in engineered.columns:
+            raise LayoutError(f"the engineered stage has no label column {options.label}")
         if training_only:
-            examples = split_examples(engineered, test_percent=options.test_percent)
+            examples = split_examples(engineered, options.label, options.test_percent)
             judged = training_rows(examples).selectExpr(*map(quoted, engineered.columns))
-        with FeatureScreen.of(judged) as screen:
-            selection = screen.select(options.max_features, options.estimator)
+        screen = FeatureScreen(judged, options.label)
+        selection = screen.select(options.max_features, options.estimator)
 
-        selected = project_features(engineered, selection.features)
+        selected = project_features(engineered, selection.features, options.label)
         ranking = selection.to_table(store.spark)
         run.outputs["selected"] = store.selected.rebuild(selected)
         run.outputs["features"] = store.publish("selected_features", ranking)
@@ -72,7 +76,8 @@ def run_training(
 ) -> Run:
     """The daily job: engineer, select, train all candidates and publish each family's best.
 
-    It is a partial success if all candidates of a family fail.
+    The reported scores are those of the models as loaded back. The run is a partial success if all
+    candidates of a family fail.
 
     Args:
         rows: The series or load log to learn from. By default it is the raw stage or, failing
@@ -86,10 +91,15 @@ def run_training(
         if not (features := store.feature_list()):
             raise NoDataError("no feature varies enough among the training rows")
 
-        examples = split_examples(run.outputs["selected"], test_percent=options.test_percent)
+        examples = split_examples(run.outputs["selected"], options.label, options.test_percent)
         training_id = int(run.started_at.timestamp() * 1000)
         contest = hold_contest(
-            examples, features, options.candidates, options.cross_validate, training_id
+            examples,
+            features,
+            options.candidates,
+            options.cross_validate,
+            training_id,
+            options.label,
         )
         log = store.table("training_results")
         log.upsert(contest.results, str(training_id))
@@ -98,11 +108,12 @@ def run_training(
 
         winners = contest.winners()
         for model in winners:
-            facts = {
-                f"{model.family}_model": model.name,
-                f"{model.family}_test_r2": model.metrics["test_r2"],
-                f"{model.family}_version": store.models.publish(model),
-            }
+            version = store.models.publish(model)
+            loaded = store.models.load(model.family, version, options.label)
+            scores = evaluate(loaded, examples.where("split = 'test'"))
+            facts = {"model": model.name, "version": version}
+            facts |= {name: scores[name] for name in ("test_r2", "test_rmse", "test_mae")}
+            facts = {f"{model.family}_{name}": value for name, value in facts.items()}
             run.completed(f"publish_{model.family}", **facts)
         if len(winners) < len({candidate.family for candidate in options.candidates}):
             run.status = PARTIAL_SUCCESS

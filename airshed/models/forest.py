@@ -15,10 +15,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 
 from airshed.models.model import CLASSICAL, Model
 from airshed.models.training_set import Examples, Fit, TrainingSet
 from airshed.operators.batches import PACKED_SCHEMA, Batches, map_each_group, pack_by_key, unpack
+from airshed.session import share
 from airshed.stats.blocks import MERGE_FAN_IN, RowBlocks
 from airshed.stats.draws import uniform
 from airshed.stats.quantiles import sketch_columns
@@ -34,6 +36,11 @@ _PLACE = (1 << _TREE_SHIFT) - 1
 _NODES_PER_PASS = 16_384
 _NODES_PER_MERGE = 65_536
 
+# Trees are handed over in waves. Eight trees' binned rows are smaller than the training set itself,
+# and a small training set takes as many trees at once as make up this many rows.
+_WAVE_TREES = 8
+_WAVE_ROWS = 4_000_000
+
 # How often a bootstrap draws a row follows a Poisson distribution with mean 1.
 _DRAWN_AT_MOST = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
 
@@ -103,8 +110,9 @@ class RandomForest:
         """R² on each usable fold of a forest grown on the other folds."""
         grower, scores = self._grower(data), {}
         for fold in data.usable_folds():
-            forest = grower.grow(data.without(fold))
+            forest = share(data.blocks.packed.sparkSession, grower.grow(data.without(fold)))
             squared_error = data.within(fold).reduce(partial(_squared_error, forest), sum)
+            forest.destroy()
             scores[fold] = float(1 - squared_error / data.fold_moments[fold].scatter[-1, -1])
         return scores
 
@@ -126,21 +134,27 @@ class _Grower:
     label_mean: float
 
     def grow(self, blocks: RowBlocks) -> Forest:
-        roots = (np.arange(self.settings.trees) << _TREE_SHIFT) + 1
-        nodes = _new_leaves(roots, self.label_mean, np.inf)
+        spark, trees = blocks.packed.sparkSession, np.arange(self.settings.trees)
+        nodes = _new_leaves((trees << _TREE_SHIFT) + 1, self.label_mean, np.inf)
         while (large := self._is_open(nodes) & (nodes["rows"] > self.settings.task_rows)).any():
             places = np.flatnonzero(large)[:_NODES_PER_PASS]
             fan_in = min(_NODES_PER_MERGE // len(places), MERGE_FAN_IN)
-            histograms = blocks.reduce_partitions(partial(self._gather, nodes, places), sum, fan_in)
+            grown = share(spark, nodes)
+            histograms = blocks.reduce_partitions(partial(self._gather, grown, places), sum, fan_in)
+            grown.destroy()
             keys = nodes["key"][places]
             nodes[places], children = self._split(keys, self._tried_features(keys), histograms)
             nodes = _sorted_nodes(nodes, children)
 
         is_open = self._is_open(nodes)
-        addresses = np.where(is_open, nodes["key"], 0)
-        parcels = blocks.emit(partial(self._hand_over, Forest.of(nodes), addresses), PACKED_SCHEMA)
-        subtrees = map_each_group(parcels, ["key"], [], self._finish, PACKED_SCHEMA)
-        nodes = _sorted_nodes(nodes[~is_open], unpack(subtrees.toArrow(), NODE))
+        tops = share(spark, (Forest.of(nodes), np.where(is_open, nodes["key"], 0)))
+        parts, per_wave = [nodes[~is_open]], max(_WAVE_TREES, _WAVE_ROWS // blocks.row_count)
+        for wave in np.array_split(trees, math.ceil(len(trees) / per_wave)):
+            parcels = blocks.emit(partial(self._hand_over, tops, wave), PACKED_SCHEMA)
+            subtrees = map_each_group(parcels, ["key"], [], self._finish, PACKED_SCHEMA)
+            parts.append(unpack(subtrees.toArrow(), NODE))
+        tops.destroy()
+        nodes = _sorted_nodes(*parts)
 
         splits = np.flatnonzero(nodes["feature"] != LEAF)
         cuts = nodes["value"][splits].astype(np.intp)
@@ -148,9 +162,10 @@ class _Grower:
         return Forest.of(nodes)
 
     def _gather(
-        self, nodes: np.ndarray, places: np.ndarray, blocks: Iterator[np.ndarray]
+        self, grown: Broadcast, places: np.ndarray, blocks: Iterator[np.ndarray]
     ) -> np.ndarray:
         """One partition's histograms for the nodes at the given places."""
+        nodes = grown.value
         keys, forest = nodes["key"][places], Forest.of(nodes)
         slots = np.full(len(nodes), -1)
         slots[places] = np.arange(len(places))
@@ -162,9 +177,10 @@ class _Grower:
                 _add_rows(histograms, tried, bag.compress(slot >= 0), slot[slot >= 0])
         return histograms
 
-    def _hand_over(self, tops: Forest, addresses: np.ndarray, block: np.ndarray) -> Batches:
-        """A block's rows of every tree, keyed by the open node that they reach, if any."""
-        for tree, bag in self._bootstraps(block, np.arange(self.settings.trees)):
+    def _hand_over(self, shared: Broadcast, trees: np.ndarray, block: np.ndarray) -> Batches:
+        """A block's rows of some trees, keyed by the open node that they reach, if any."""
+        tops, addresses = shared.value
+        for tree, bag in self._bootstraps(block, trees):
             keys = addresses[tops.leaves(np.ascontiguousarray(bag["bins"]), tree)]
             yield pack_by_key(keys[keys > 0], bag.compress(keys > 0))
 
@@ -285,6 +301,6 @@ def _sorted_nodes(*parts: np.ndarray) -> np.ndarray:
     return nodes.take(np.argsort(nodes["key"], kind="stable"))
 
 
-def _squared_error(forest: Forest, block: np.ndarray) -> float:
+def _squared_error(forest: Broadcast, block: np.ndarray) -> float:
     examples = Examples.of(block)
-    return float(np.sum((forest.predict(examples.inputs) - examples.label) ** 2))
+    return float(np.sum((forest.value.predict(examples.inputs) - examples.label) ** 2))

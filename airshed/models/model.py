@@ -14,8 +14,8 @@ from pyspark.sql.types import NumericType
 
 from airshed.models.scaler import Scaler
 from airshed.operators.batches import as_floats
-from airshed.schema import quoted
-from airshed.session import ship_package
+from airshed.schema import LABEL, quoted
+from airshed.session import share, ship_package
 
 CLASSICAL = "classical"
 NETWORK = "network"
@@ -41,10 +41,6 @@ class Layers:
             inputs = np.maximum(inputs @ weights.T + bias, 0)
         return inputs @ output_weights[0] + output_bias[0]
 
-    @property
-    def parameter_count(self) -> int:
-        return sum(weights.size + bias.size for weights, bias in self.layers)
-
 
 @dataclass(frozen=True)
 class Model:
@@ -53,6 +49,7 @@ class Model:
     Attributes:
         version: Its number where it is stored; None until then.
         metrics: Its scores when it was trained, such as ``test_r2``.
+        label: The column that it estimates.
     """
 
     name: str
@@ -63,6 +60,7 @@ class Model:
     label_scale: float = 1.0
     version: int | None = None
     metrics: Mapping[str, float | bool | None] = field(default_factory=dict)
+    label: str = LABEL
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -95,17 +93,16 @@ class Model:
 
 
 def estimate_all(models: Sequence[Model], rows: DataFrame) -> Column:
-    """The list of several models' estimates, with each feature sent to Python only once.
-
-    A model's size depends on its settings alone, and Spark broadcasts it with the function.
-    """
+    """The list of several models' estimates, with each feature sent to Python only once."""
+    shared = share(rows.sparkSession, list(models))
     features = list(dict.fromkeys(name for model in models for name in model.features))
     places = [[features.index(name) for name in model.features] for model in models]
 
     def predict(inputs: pa.Array) -> pa.Array:
         matrix = as_floats(inputs.flatten()).reshape(len(inputs), len(features))
-        estimates = [m.predict(matrix[:, own]) for m, own in zip(models, places, strict=True)]
-        offsets = np.arange(len(inputs) + 1, dtype=np.int32) * len(models)
+        pairs = zip(shared.value, places, strict=True)
+        estimates = [model.predict(matrix[:, own]) for model, own in pairs]
+        offsets = np.arange(len(inputs) + 1, dtype=np.int32) * len(places)
         return pa.ListArray.from_arrays(offsets, np.column_stack(estimates).ravel())
 
     ship_package(rows.sparkSession)

@@ -77,17 +77,17 @@ def default_candidates(
 
 
 def prepare(
-    rows: DataFrame, features: Sequence[str], candidates: Sequence[Candidate]
+    rows: DataFrame, features: Sequence[str], candidates: Sequence[Candidate], label: str = LABEL
 ) -> AbstractContextManager[TrainingSet]:
     """The training set for some candidates. Linear models alone need no shuffle."""
     shuffled = not all(isinstance(candidate, LinearCandidate) for candidate in candidates)
-    return TrainingSet.of(rows, features, shuffled=shuffled)
+    return TrainingSet.of(rows, features, label, shuffled)
 
 
 def evaluate(model: Model, examples: DataFrame) -> dict[str, float | None]:
     """The rows, R², RMSE and MAE of a model on each side of a split, such as ``test_r2``."""
-    scored = examples.select("split", LABEL, model.estimate(examples).alias("estimate"))
-    sides = scored.groupBy("split").agg(*regression_metrics(F.col(LABEL), F.col("estimate")))
+    scored = examples.select("split", model.label, model.estimate(examples).alias("estimate"))
+    sides = scored.groupBy("split").agg(*regression_metrics(F.col(model.label), F.col("estimate")))
     found = {row["split"]: row.asDict() for row in sides.collect()}
     scores = {}
     for side in _SIDES:
@@ -102,6 +102,7 @@ def hold_contest(
     candidates: Sequence[Candidate],
     cross_validate: bool = True,
     training_id: int = 1,
+    label: str = LABEL,
 ) -> Contest:
     """Fit candidates to the training side of split examples and score them on both sides.
 
@@ -116,14 +117,15 @@ def hold_contest(
     def enter(candidate: Candidate, data: TrainingSet) -> tuple[Model, tuple]:
         fit = candidate.fit(data)
         cv_scores = candidate.cross_validate(data) if cross_validate else {}
-        scores = evaluate(fit.model, examples)
+        model = replace(fit.model, label=label)
+        scores = evaluate(model, examples)
         logger.info("%s: %s", candidate.name, scores)
         curves = list(cv_scores.values()), list(fit.train_losses), list(fit.val_losses)
-        return fit.model, (*scores.values(), *curves, fit.epochs)
+        return model, (*scores.values(), *curves, fit.epochs)
 
     models, rows, failures = {}, [], {}
     with (
-        prepare(training_rows(examples), features, candidates) as data,
+        prepare(training_rows(examples), features, candidates, label) as data,
         ThreadPoolExecutor(max(len(candidates), 1)) as pool,
     ):
         entries = [

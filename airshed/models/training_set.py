@@ -22,9 +22,10 @@ from airshed.stats.draws import ROW_SEED, row_seed
 from airshed.stats.moments import Moments
 from airshed.stats.quantiles import exact_medians
 
-# Shuffled rows go to one shard per core, as far as these sizes allow.
-_MIN_SHARD_ROWS = 2_000
-_MAX_SHARD_ROWS = 2_000_000
+# The number of shards and their size both grow with the square root of the rows, up to a size that
+# fits a task. Neither depends on the cluster, so the same rows give the same model anywhere.
+_SHARD_ROWS_PER_SHARD = 1000
+_MAX_SHARD_ROWS = 1_000_000
 
 
 class Examples(NamedTuple):
@@ -42,11 +43,12 @@ class Examples(NamedTuple):
 
 @dataclass(frozen=True)
 class Fit:
-    """A fitted model and, for networks, the losses of each epoch."""
+    """A fitted model and, for networks, the losses and learning rate of each epoch."""
 
     model: Model
     train_losses: Sequence[float] = ()
     val_losses: Sequence[float] = ()
+    rates: Sequence[float] = ()
 
     @property
     def epochs(self) -> int | None:
@@ -82,7 +84,8 @@ class TrainingSet:
         """
         columns = (*features, label)
         seeded = rows.select(*map(quoted, columns), "fold", row_seed().alias(ROW_SEED))
-        with RowBlocks.cached(_deal(seeded) if shuffled else seeded, seeded.columns) as blocks:
+        dealt = _deal(seeded) if shuffled else seeded
+        with RowBlocks.cached(dealt, seeded.columns, keep_partitions=shuffled) as blocks:
             if not blocks.row_count:
                 raise NoDataError("there are no training rows")
             medians = np.nan_to_num(exact_medians(blocks, len(columns)).values)
@@ -111,8 +114,8 @@ class TrainingSet:
 
 
 def _deal(seeded: DataFrame) -> DataFrame:
-    count, cores = seeded.count(), seeded.sparkSession.sparkContext.defaultParallelism
-    shards = max(min(cores, count // _MIN_SHARD_ROWS), math.ceil(count / _MAX_SHARD_ROWS), 2)
+    count = seeded.count()
+    shards = math.ceil(max(math.sqrt(count / _SHARD_ROWS_PER_SHARD), count / _MAX_SHARD_ROWS, 1))
     return seeded.repartition(shards, ROW_SEED).sortWithinPartitions(ROW_SEED)
 
 

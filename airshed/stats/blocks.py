@@ -1,11 +1,11 @@
-"""Numeric columns cached on the executors as dense blocks, for work that takes many passes."""
+"""Numeric columns as dense blocks, and passes that merge a small summary of each block."""
 
 from __future__ import annotations
 
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import chain
 
@@ -22,7 +22,7 @@ from airshed.schema import quoted
 # the executors' disks.
 STORAGE_SETTING = "spark.airshed.blockStorage"
 
-BLOCK_SCHEMA = "height int, block binary"
+_BLOCK_SCHEMA = "height int, block binary"
 _BLOCK_ROWS = 20_000
 
 # The most summaries that are merged in one place, be it a task or the caller.
@@ -46,17 +46,14 @@ class RowBlocks:
     partitions: int
     steps: tuple[Callable[[np.ndarray], np.ndarray], ...] = ()
 
-    @classmethod
-    def cached(cls, rows: DataFrame, columns: Sequence[str]) -> AbstractContextManager[RowBlocks]:
-        """Pack and cache some columns for the length of a ``with`` block."""
-        numbers = rows.selectExpr(*(f"double({name}) as {name}" for name in map(quoted, columns)))
-        packed = map_batches(numbers, lambda batches: map(pack, batches), BLOCK_SCHEMA)
-        return cls.of_packed(packed, len(columns))
-
     @classmethod
     @contextmanager
-    def of_packed(cls, packed: DataFrame, width: int) -> Iterator[RowBlocks]:
-        """Cache rows made by :func:`pack` for the length of a ``with`` block."""
+    def cached(
+        cls, rows: DataFrame, columns: Sequence[str], keep_partitions: bool = False
+    ) -> Iterator[RowBlocks]:
+        """Pack and cache a few columns for the length of a ``with`` block."""
+        numbers = _as_doubles(rows, columns)
+        packed = map_batches(numbers, lambda batches: map(_pack, batches), _BLOCK_SCHEMA)
         level = packed.sparkSession.conf.get(STORAGE_SETTING, "MEMORY_AND_DISK_DESER")
         packed = packed.persist(getattr(StorageLevel, level))
         try:
@@ -64,9 +61,10 @@ class RowBlocks:
             row_count, last = totals.agg(F.sum("height"), F.max("part")).first()
             row_count, partitions = row_count or 0, (last or 0) + 1
             cores = packed.sparkSession.sparkContext.defaultParallelism
-            tasks = min(partitions, max(cores, math.ceil(row_count / _TASK_ROWS)))
+            enough = max(cores, math.ceil(row_count / _TASK_ROWS))
+            tasks = partitions if keep_partitions else min(partitions, enough)
             blocks = packed.coalesce(tasks) if tasks < partitions else packed
-            yield cls(blocks.select("block"), width, row_count, tasks)
+            yield cls(blocks.select("block"), len(columns), row_count, tasks)
         finally:
             packed.unpersist()
 
@@ -74,6 +72,10 @@ class RowBlocks:
         """The same cache with a function applied to each block whenever it is read."""
         return replace(self, steps=(*self.steps, step))
 
+    def only(self, columns: Sequence[int]) -> RowBlocks:
+        """The same rows with just these columns, in this order."""
+        return self.view(lambda block: block[:, columns])
+
     def emit(self, function: Callable[[np.ndarray], Batches], schema: str) -> DataFrame:
         """The rows that a function makes of each block."""
         read = self._reader()
@@ -119,12 +121,15 @@ class RowBlocks:
         parts = [pickle.loads(row.summary) for row in summaries.collect()]
         return merge(parts) if parts else None
 
+    @staticmethod
+    def _decode(batch: pa.RecordBatch, width: int) -> Iterable[np.ndarray]:
+        return (np.frombuffer(cell.as_buffer()).reshape(width, -1).T for cell in batch["block"])
+
     def _reader(self) -> Callable[[Batches], Iterator[np.ndarray]]:
-        width, steps = self.width, self.steps
+        decode, width, steps = self._decode, self.width, self.steps
 
         def read(batches: Batches) -> Iterator[np.ndarray]:
-            for cell in chain.from_iterable(batch["block"] for batch in batches):
-                block = np.frombuffer(cell.as_buffer()).reshape(width, -1).T
+            for block in chain.from_iterable(decode(batch, width) for batch in batches):
                 for step in steps:
                     block = step(block)
                 if len(block):
@@ -133,6 +138,27 @@ class RowBlocks:
         return read
 
 
+class StoredColumns(RowBlocks):
+    """Blocks that every pass reads from a stored table, opening only the columns that it needs."""
+
+    @classmethod
+    def of(cls, rows: DataFrame, columns: Sequence[str]) -> StoredColumns:
+        parts = rows.select(F.spark_partition_id().alias("part"))
+        row_count, last = parts.agg(F.count("*"), F.max("part")).first()
+        return cls(_as_doubles(rows, columns), len(columns), row_count, (last or 0) + 1)
+
+    def only(self, columns: Sequence[int]) -> RowBlocks:
+        if self.steps:
+            return super().only(columns)
+        names = self.packed.columns
+        narrow = self.packed.selectExpr(*(quoted(names[column]) for column in columns))
+        return replace(self, packed=narrow, width=len(columns))
+
+    @staticmethod
+    def _decode(batch: pa.RecordBatch, width: int) -> Iterable[np.ndarray]:
+        return [_finite_matrix(batch)]
+
+
 def merge_each[T](merge: Callable[[list[T]], T]) -> Callable[[list[Sequence[T]]], list[T]]:
     """Turn a merge of summaries into a merge of equally long lists of them."""
     return lambda parts: [merge(list(matching)) for matching in zip(*parts, strict=True)]
@@ -142,11 +168,19 @@ def fill_missing(block: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(np.isnan(block), values, block)
 
 
-def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Numeric columns as evenly sized rows of ``BLOCK_SCHEMA``."""
+def _as_doubles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.selectExpr(*(f"double({name}) as {name}" for name in map(quoted, columns)))
+
+
+def _finite_matrix(batch: pa.RecordBatch) -> np.ndarray:
     matrix = as_matrix(batch)
     matrix[np.isinf(matrix)] = np.nan
-    blocks = np.array_split(matrix, len(matrix) // _BLOCK_ROWS + 1)
+    return matrix
+
+
+def _pack(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Numeric columns as evenly sized blocks."""
+    blocks = np.array_split(_finite_matrix(batch), len(batch) // _BLOCK_ROWS + 1)
     heights = pa.array(map(len, blocks), pa.int32())
     return pa.record_batch({"height": heights, "block": [b.T.tobytes() for b in blocks]})
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 
@@ -55,3 +55,42 @@ class Moments:
         """Pearson's r for every two columns; NaN where one of them is constant."""
         spread = np.sqrt(np.where(self.variance > 0, np.diag(self.scatter), np.nan))
         return np.clip(self.scatter / np.outer(spread, spread), -1.0, 1.0)
+
+
+@dataclass(frozen=True)
+class Spread:
+    """The same for each column by itself, over its known values and without cross products."""
+
+    count: np.ndarray
+    mean: np.ndarray
+    scatter: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @classmethod
+    def of(cls, matrix: np.ndarray) -> Spread:
+        def describe(column: np.ndarray) -> tuple:
+            known = column[~np.isnan(column)]
+            low, high = known.min(initial=np.inf), known.max(initial=-np.inf)
+            mean = low if low == high else known.sum() / max(len(known), 1)
+            return len(known), mean, np.square(known - mean).sum(), low, high
+
+        return cls(*map(np.array, zip(*map(describe, matrix.T), strict=True)))
+
+    @classmethod
+    def merge(cls, parts: Sequence[Spread]) -> Spread:
+        counts, means, scatters, lows, highs = map(np.array, zip(*map(astuple, parts), strict=True))
+        count, low, high = counts.sum(axis=0), lows.min(axis=0), highs.max(axis=0)
+        mean = np.where(low == high, low, (counts * means).sum(axis=0) / np.maximum(count, 1))
+        return cls(count, mean, (scatters + counts * (means - mean) ** 2).sum(axis=0), low, high)
+
+    def filled(self, values: np.ndarray, rows: int) -> Spread:
+        """The spread once every column is made up to so many rows with its fill value."""
+        return Spread.merge([self, Spread(rows - self.count, values, 0 * values, values, values)])
+
+    def __getitem__(self, columns: Sequence[int]) -> Spread:
+        return Spread(*(part[columns] for part in astuple(self)))
+
+    @property
+    def variance(self) -> np.ndarray:
+        return self.scatter / np.maximum(self.count, 1)

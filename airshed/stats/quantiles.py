@@ -131,8 +131,12 @@ def _sketch_ranges(
         below, tallies = zip(*parts, strict=True)
         return sum(below), Tally.merge(tallies).thinned(size)
 
-    sketches = blocks.reduce(
-        lambda block: [sketch(block[:, bounds.column], bounds) for bounds in ranges],
+    if not ranges:
+        return {}
+    columns = sorted({bounds.column for bounds in ranges})
+    places = {column: place for place, column in enumerate(columns)}
+    sketches = blocks.only(columns).reduce(
+        lambda block: [sketch(block[:, places[bounds.column]], bounds) for bounds in ranges],
         merge_each(merge),
     )
     sketches = sketches or [sketch(np.empty(0), bounds) for bounds in ranges]

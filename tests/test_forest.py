@@ -3,6 +3,8 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from airshed import session
+from airshed.errors import AirshedError
 from airshed.models import forest as forest_module
 from airshed.models.forest import RandomForest
 from airshed.models.split import split_examples
@@ -31,10 +33,12 @@ def data(spark, inputs):
         yield prepared
 
 
-def test_trees_are_the_same_wherever_single_tasks_take_over(data, monkeypatch):
+def test_trees_are_the_same_in_waves_and_wherever_single_tasks_take_over(data, monkeypatch):
     early = SMALL.fit(data).model.regressor
     monkeypatch.setattr(forest_module, "_NODES_PER_PASS", 50)
-    for task_rows in (100, 0):
+    monkeypatch.setattr(forest_module, "_WAVE_TREES", 2)
+    monkeypatch.setattr(forest_module, "_WAVE_ROWS", 0)
+    for task_rows in (SMALL.task_rows, 100, 0):
         late = replace(SMALL, task_rows=task_rows).fit(data).model.regressor
         for part in ("roots", "feature", "value", "step"):
             np.testing.assert_array_equal(getattr(late, part), getattr(early, part))
@@ -81,6 +85,13 @@ def test_a_published_forest_loads_back_unchanged(store, data, inputs):
     np.testing.assert_array_equal(loaded.predict(inputs), model.predict(inputs))
 
 
+def test_a_forest_beyond_the_size_limit_is_not_sent_to_the_tasks(spark, data, monkeypatch):
+    model = SMALL.fit(data).model
+    monkeypatch.setattr(session, "MAX_SHARED_BYTES", model.regressor.value.nbytes)
+    with pytest.raises(AirshedError, match="too large"):
+        model.estimate(hourly_frame(spark, a=[1.0]))
+
+
 def test_the_full_forest_predicts_held_out_hours(spark):
     rows = training.random_forest_regression(spark, data_folder("sf0.001")).toPandas()
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]

@@ -6,15 +6,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from airshed.plans import inputs_sql, storage
+from airshed.session import materialize
 from airshed.stats import blocks as blocks_module
-from airshed.stats.blocks import RowBlocks
+from airshed.stats.blocks import RowBlocks, StoredColumns
 from airshed.stats.draws import uniform
 from airshed.stats.information import neighbour_information
-from airshed.stats.moments import Moments
-from airshed.stats.neighbours import count_within, digamma, neighbour_distance
+from airshed.stats.moments import Moments, Spread
+from airshed.stats.neighbours import NeighbourIndex, closer_than, digamma
 from airshed.stats.quantiles import exact_medians
 from tests.brute_force import neighbour_estimate
-from tests.support import data_folder, matrix_frame, optimized_plan, sql_frame
+from tests.support import data_folder, final_plan, matrix_frame, optimized_plan, sql_frame
 
 
 def blocks_of(spark, matrix):
@@ -61,6 +62,13 @@ def test_passes_also_work_without_a_cache(spark, configure):
         assert exact_medians(blocks, 1).values == [4.5]
 
 
+def test_a_pass_over_stored_columns_reads_only_those_it_needs(spark):
+    rows = materialize(matrix_frame(spark, np.arange(12.0).reshape(4, 3)))
+    narrow = StoredColumns.of(rows, rows.columns).only([2])
+    assert "ReadSchema: struct<c2:double>" in final_plan(narrow.packed)
+    assert exact_medians(narrow, 1).values == [6.5]
+
+
 def test_no_rows_give_no_summary(spark):
     with blocks_of(spark, np.empty((0, 2))) as blocks:
         assert blocks.reduce(len, sum) is None
@@ -89,20 +97,23 @@ def test_neighbour_distances_equal_brute_force(count, x_levels, y_levels):
     y.sort()
     across = np.abs(x - x[:, None])
     expected = np.sort(np.maximum(across, np.abs(y - y[:, None])), axis=1)[:, 3]
-    np.testing.assert_array_equal(neighbour_distance(x, y, 3, cluster_width=1e-9), expected)
-    closer = (across < expected[:, None]).sum(axis=1) - 1
-    assert np.abs(count_within(x, expected) - closer).sum() <= 1
+    found = NeighbourIndex(x, y, cluster_width=1e-9).nearest(x, y, 4)[:, 3]
+    np.testing.assert_array_equal(found, expected)
+    closer = (across < expected[:, None]).sum(axis=1)
+    below, through = np.searchsorted(np.sort(x), closer_than(x, expected), "right")
+    assert np.abs(through - below - closer).sum() <= 1
 
 
-@pytest.mark.parametrize("strip_rows", [50_000, 700])
-def test_neighbour_information_is_close_to_brute_force(spark, strip_rows):
+def test_neighbour_information_is_close_to_brute_force_and_the_same_for_any_strips(spark):
     random, count = np.random.default_rng(2), 3000
     signal = random.normal(size=count)
     label = np.rint(100 + 8 * (signal + random.normal(0, 0.5, count)))
     features = [signal, np.rint(signal * 3), signal > 1, random.normal(size=count), label]
     matrix = np.column_stack([*features, label, np.arange(count)])
     with blocks_of(spark, matrix) as blocks:
-        found = neighbour_information(blocks, Moments.of(matrix), range(5), 5, strip_rows)
+        spread = Spread.of(matrix[:, :-1])
+        found, in_strips = (neighbour_information(blocks, spread, size) for size in (count, 70))
+    np.testing.assert_allclose(in_strips, found, rtol=0, atol=1e-10)
     expected = [neighbour_estimate(matrix[:, column], label) for column in range(5)]
     np.testing.assert_allclose(found, expected, atol=0.05)
 
@@ -115,8 +126,8 @@ def test_neighbour_information_does_not_depend_on_partitioning(spark):
     for partitions in (1, 5):
         rows = matrix_frame(spark, matrix).repartition(partitions)
         with RowBlocks.cached(rows, rows.columns) as blocks:
-            moments = blocks.reduce(Moments.of, Moments.merge)
-            estimates.add(neighbour_information(blocks, moments, [0], 1, strip_rows=600)[0])
+            spread = blocks.reduce(Spread.of, Spread.merge)[[0, 1]]
+            estimates.add(round(neighbour_information(blocks, spread, strip_rows=600)[0], 9))
     assert len(estimates) == 1
 
 
