@@ -2,13 +2,13 @@
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from airshed.functions.numbers import finite_sql
-from airshed.operators.batches import BatchFunction
+from airshed.functions.numbers import finite, finite_sql
 from airshed.operators.cleaning import leaky_columns
 from airshed.operators.histories import Histories
-from airshed.operators.trailing import Trail, Trailing, fill_gaps, map_filled, newest_filled
+from airshed.operators.trailing import Trail, Trailing, add_trailing, fill_gaps, newest_filled
 from airshed.schema import KEY, TRACKED_MEASURES, quoted
 
 # The lengths of the rolling frames and the distances of the lags, in rows.
@@ -128,6 +128,38 @@ def weather_flags(histories: Histories) -> DataFrame:
     return _with_row_features(histories, WEATHER_FLAGS).rows()
 
 
+def lag_features(histories: Histories) -> DataFrame:
+    """The key with the tracked measures as they were some rows earlier."""
+
+    def lags(window: WindowSpec) -> dict[str, Column]:
+        return {lag.name: F.lag(lag.measure, lag.rows).over(window).cast("double") for lag in LAGS}
+
+    lagged = histories.with_lookback(max(LAG_ROWS), lags)
+    return lagged.select(*(lag.name for lag in LAGS)).rows()
+
+
+def change_features(histories: Histories) -> DataFrame:
+    """The key with the tracked measures' changes, absolute and as a fraction.
+
+    For the fraction a gap holds its last value, and a rise from zero counts 0.
+    """
+
+    def change(feature: Trailing, window: WindowSpec) -> Column:
+        value = F.col(feature.measure).cast("double")
+        if feature.statistic is Trail.change:
+            return value - F.lag(value, feature.rows).over(window)
+        previous = F.last(value, True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        fraction = F.try_divide(F.coalesce(value, previous), previous) - 1
+        return F.when((previous == 0) & (value != 0), 0.0).otherwise(fraction)
+
+    changed = histories.with_lookback(
+        max(feature.rows for feature in CHANGES),
+        lambda window: {feature.name: change(feature, window) for feature in CHANGES},
+        remembered=TRACKED_MEASURES,
+    )
+    return changed.rows().select(*KEY, *(finite(F.col(c.name)).alias(c.name) for c in CHANGES))
+
+
 def engineered_columns(raw_columns: Sequence[str]) -> list[str]:
     """The columns that engineering makes of a series, in order.
 
@@ -159,13 +191,18 @@ def engineer_features(
     return filled.selectExpr(*KEY, *map(quoted, wanted))
 
 
-def map_engineered(histories: Histories, function: BatchFunction, schema: str) -> DataFrame:
-    """Pass the rows of :func:`engineer_features` through a function of Arrow batches.
+def unfilled_features(histories: Histories, names: Sequence[str]) -> DataFrame:
+    """The named features and columns before gaps are filled.
 
-    This spares a consumer in Python two conversions of the wide rows.
+    Histories that are only the end of a series must bring the columns of :func:`quartiles_used`.
     """
-    wanted = engineered_columns(histories.columns)[len(KEY) :]
-    return map_filled(*_prepare(histories, wanted), function, schema)
+    return add_trailing(*_prepare(histories, names)).rows()
+
+
+def quartiles_used(names: Collection[str]) -> dict[str, str]:
+    """The columns of first and third quartiles that some features need, each with its measure."""
+    formulas = " ".join(WEATHER_FLAGS.get(name, "") for name in names)
+    return {name: measure for name, measure in _QUARTILES.items() if name in formulas}
 
 
 def _prepare(histories: Histories, wanted: Sequence[str]) -> tuple[Histories, list[Trailing]]:
@@ -184,7 +221,7 @@ def _with_row_features(histories: Histories, names: Collection[str]) -> Historie
     early = _aliased({name: INTERACTIONS[name] for name in names if name in INTERACTIONS})
     histories = histories.transform(lambda rows: rows.selectExpr("*", *early))
     late = _aliased({name: _LATE_FORMULAS.get(name, quoted(name)) for name in names})
-    used = {name: value for name, value in _QUARTILES.items() if name in " ".join(late)}
+    used = {name: of for name, of in quartiles_used(names).items() if name not in histories.columns}
     return (histories.with_quantiles(used, [0.25, 0.75]) if used else histories).select(*late)
 
 

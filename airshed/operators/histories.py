@@ -25,7 +25,7 @@ from airshed.operators.ranking import (
     segment_rows,
 )
 from airshed.schema import KEY, LOAD_ORDER, STATION, TIME
-from airshed.session import materialize
+from airshed.session import cached, materialize
 
 POSITION = "_position"
 SEGMENT = "_segment"
@@ -58,15 +58,17 @@ class Histories:
         def unique(part: DataFrame) -> DataFrame:
             return keep_first(part, KEY, prefer) if prefer else part
 
-        busy = oversized_groups(rows, [STATION])
-        if busy.isEmpty():
-            return cls(unique(rows.repartition(STATION)), None, size)
+        with cached(oversized_groups(rows, [STATION])) as counted:
+            if counted.isEmpty():
+                return cls(unique(rows.repartition(STATION)), None, size)
+            busy = materialize(counted)
 
-        busy = materialize(busy)
         ordinary = rows.join(busy, STATION, "left_anti")
-        series = unique(rows.join(busy, STATION, "left_semi"))
-        if prefer and oversized_groups(series, [STATION]).isEmpty():
-            return cls(unique(ordinary.unionByName(series).repartition(STATION)), None, size)
+        series = rows.join(busy, STATION, "left_semi")
+        if prefer:
+            series = materialize(unique(series))
+            if oversized_groups(series, [STATION]).isEmpty():
+                return cls(unique(ordinary.unionByName(series).repartition(STATION)), None, size)
 
         dated = series.withColumn("_day", F.col(TIME).cast("date"))
         numbered = number_by_slice(dated, [STATION], "_day", [TIME], POSITION)
@@ -124,14 +126,17 @@ class Histories:
         )
 
     def with_lookback(
-        self, reach: int, columns: Callable[[WindowSpec], dict[str, Column]]
+        self,
+        reach: int,
+        columns: Callable[[WindowSpec], dict[str, Column]],
+        remembered: Sequence[str] = (),
     ) -> Histories:
-        """Add window columns that look at most ``reach`` rows back."""
+        """Add window columns that look ``reach`` rows back, or to a last ``remembered`` value."""
         by_station = Window.partitionBy(STATION).orderBy(TIME)
         by_segment = Window.partitionBy(*SEGMENT_KEY).orderBy(TIME)
 
         def on_segments(_: DataFrame) -> DataFrame:
-            extended = self.overlapping_segments(reach).withColumns(columns(by_segment))
+            extended = self.overlapping_segments(reach, remembered).withColumns(columns(by_segment))
             return extended.where(~F.col(BORROWED)).drop(BORROWED)
 
         return self.transform(lambda rows: rows.withColumns(columns(by_station)), on_segments)
@@ -163,16 +168,31 @@ class Histories:
             return summaries
         return summaries.union(map_groups(self.segmented, SEGMENT_KEY, [TIME], function, schema))
 
-    def overlapping_segments(self, reach: int) -> DataFrame:
-        """The segments, each with the last ``reach`` rows of the one before marked as borrowed."""
+    def overlapping_segments(self, reach: int, remembered: Sequence[str] = ()) -> DataFrame:
+        """The segments, each preceded by what it needs from earlier ones, marked as borrowed.
+
+        That is the last ``reach`` rows and, just out of reach before them, one timeless row with the
+        last known value of each ``remembered`` column, however long ago that was.
+        """
         size = self.segment_rows
         if reach > size:
             raise ValueError(f"{SEGMENT_ROWS_SETTING} must be at least {reach}")
         is_lent = F.col(POSITION) % size >= size - reach
         copies = F.when(is_lent, F.lit([False, True])).otherwise(F.lit([False]))
-        return self.segmented.withColumn(BORROWED, F.explode(copies)).withColumn(
+        rows = self.segmented.withColumn(BORROWED, F.explode(copies)).withColumn(
             SEGMENT, F.col(SEGMENT) + F.col(BORROWED).cast("int")
         )
+        if not remembered:
+            return rows
+        newest = [F.expr(f"max_by({c}, if({c} is null, null, {TIME})) as {c}") for c in remembered]
+        so_far = f"over (partition by {STATION} order by {SEGMENT})"
+        carried = [f"last({name}) ignore nulls {so_far} as {name}" for name in remembered]
+        memory = (
+            self.segmented.groupBy(*SEGMENT_KEY)
+            .agg(*newest)
+            .selectExpr(STATION, f"{SEGMENT} + 1 as {SEGMENT}", f"true as {BORROWED}", *carried)
+        )
+        return rows.unionByName(memory, allowMissingColumns=True)
 
     def _with_extreme(
         self, name: str, value: Column, aggregate: Callable, combine: Callable, direction: Callable

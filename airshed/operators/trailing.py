@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from airshed.operators.batches import Batches, BatchFunction, as_floats, map_each_group, map_groups
+from airshed.operators.batches import Batches, as_floats, map_each_group, map_groups
 from airshed.operators.histories import BORROWED, SEGMENT, SEGMENT_KEY, Histories
 from airshed.operators.ranking import newest_rows
 from airshed.schema import STATION, TIME
@@ -125,66 +125,35 @@ def fill_gaps(histories: Histories, features: Sequence[Trailing] = ()) -> Histor
 def newest_filled(histories: Histories, count: int, features: Sequence[Trailing] = ()) -> DataFrame:
     """Each station's newest ``count`` rows of :func:`fill_gaps`; older rows never leave a task."""
     ends = _fill_histories(histories, features, newest=count)
-    return ends.transform(_unchanged, lambda rows: newest_rows(rows, count).drop("recency")).rows()
-
-
-def map_filled(
-    histories: Histories, features: Sequence[Trailing], function: BatchFunction, schema: str
-) -> DataFrame:
-    """Pass the rows of :func:`fill_gaps` through a function before they return to the JVM."""
-    return _fill_histories(histories, features, finish=function, schema=schema).rows()
-
-
-def _unchanged[T](value: T) -> T:
-    return value
+    newest = ends.transform(lambda rows: rows, lambda rows: newest_rows(rows, count).drop("recency"))
+    return newest.rows()
 
 
 def _fill_histories(
-    histories: Histories,
-    features: Sequence[Trailing],
-    newest: int | None = None,
-    finish: BatchFunction = _unchanged,
-    schema: str | None = None,
+    histories: Histories, features: Sequence[Trailing], newest: int | None = None
 ) -> Histories:
     def on_stations(batch: pa.RecordBatch, starts: np.ndarray) -> Batches:
-        yield finish(_fill(_derive(batch, starts, features), starts, newest))
+        yield _fill(_derive(batch, starts, features), starts, newest)
 
     def on_segment(segment: pa.RecordBatch) -> Batches:
         if len(own := _derive_own_rows(segment.drop_columns(_SEED), features)):
             seed = pickle.loads(segment[_SEED].drop_null()[0].as_py())
             wanted = min(newest or len(own), len(own))
-            yield finish(_fill(pa.concat_batches([seed, own]), _ONE_GROUP, wanted))
+            yield _fill(pa.concat_batches([seed, own]), _ONE_GROUP, wanted)
 
     def on_whole(rows: DataFrame) -> DataFrame:
-        return map_groups(rows, [STATION], [TIME], on_stations, schema or _extended(rows, features))
+        return map_groups(rows, [STATION], [TIME], on_stations, _extended(rows, features))
 
     def on_segments(rows: DataFrame) -> DataFrame:
         context = _with_context(histories, features)
         seeded = context.unionByName(_seeds(context, features), allowMissingColumns=True)
-        layout = schema or _extended(rows, features)
-        return map_each_group(seeded, SEGMENT_KEY, [TIME], on_segment, layout)
+        return map_each_group(seeded, SEGMENT_KEY, [TIME], on_segment, _extended(rows, features))
 
     return histories.transform(on_whole, on_segments)
 
 
 def _with_context(histories: Histories, features: Sequence[Trailing]) -> DataFrame:
-    """The segments, each preceded by what its features need from earlier ones.
-
-    That is the rows within reach and, just out of reach before them, one timeless row with each
-    measure's last known value, however long ago that was.
-    """
-    rows = histories.overlapping_segments(_reach(features))
-    if not (measures := _measures(features)):
-        return rows
-    newest = [F.expr(f"max_by({m}, if({m} is null, null, {TIME})) as {m}") for m in measures]
-    so_far = f"over (partition by {STATION} order by {SEGMENT})"
-    carried = [f"last({measure}) ignore nulls {so_far} as {measure}" for measure in measures]
-    memory = (
-        histories.segmented.groupBy(*SEGMENT_KEY)
-        .agg(*newest)
-        .selectExpr(STATION, f"{SEGMENT} + 1 as {SEGMENT}", f"true as {BORROWED}", *carried)
-    )
-    return rows.unionByName(memory, allowMissingColumns=True)
+    return histories.overlapping_segments(_reach(features), _measures(features))
 
 
 def _seeds(context: DataFrame, features: Sequence[Trailing]) -> DataFrame:

@@ -1,13 +1,11 @@
 """Queries that derive features from the series and fill its gaps."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.jobs.training import run_engineering
 from airshed.operators import features, sequences
 from airshed.operators.imputation import impute_medians
-from airshed.operators.trailing import Trailing, add_trailing, fill_gaps
+from airshed.operators.trailing import add_trailing, fill_gaps
 from airshed.plans import inputs
 from airshed.schema import KEY, LABEL, MEASURES, TRACKED_MEASURES
 from airshed.sources.tables import read_loads
@@ -31,17 +29,18 @@ def weather_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def rolling_features(spark: SparkSession, folder: str) -> DataFrame:
     """Means and deviations of the tracked measures over the last 3, 6, 12 and 24 rows."""
-    return _trailing(spark, folder, features.ROLLING)
+    histories = inputs.histories(spark, folder, TRACKED_MEASURES)
+    return add_trailing(histories, features.ROLLING).rows().drop(*TRACKED_MEASURES)
 
 
 def lag_features(spark: SparkSession, folder: str) -> DataFrame:
     """The tracked measures as they were 1, 3, 6, 12 and 24 rows earlier."""
-    return _trailing(spark, folder, features.LAGS)
+    return features.lag_features(inputs.histories(spark, folder, TRACKED_MEASURES))
 
 
 def change_features(spark: SparkSession, folder: str) -> DataFrame:
     """Absolute and relative changes of the tracked measures."""
-    return _trailing(spark, folder, features.CHANGES)
+    return features.change_features(inputs.histories(spark, folder, TRACKED_MEASURES))
 
 
 def gap_fill(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,8 +69,3 @@ def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def latest_sequence(spark: SparkSession, folder: str) -> DataFrame:
     """Each station's newest 24 feature rows, padded with zeros in front."""
     return sequences.scoring_sequence(inputs.histories(spark, folder, TRACKED_MEASURES))
-
-
-def _trailing(spark: SparkSession, folder: str, wanted: Sequence[Trailing]) -> DataFrame:
-    histories = inputs.histories(spark, folder, TRACKED_MEASURES)
-    return add_trailing(histories, wanted).rows().drop(*TRACKED_MEASURES)

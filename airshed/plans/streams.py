@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.plans import inputs
 from airshed.schema import KEY, MEASURES
 from airshed.streaming.alerts import AlertBoard, Notifications
+from airshed.streaming.estimates import CurrentEstimates
 from airshed.streaming.ingest import PayloadIngest
 from airshed.streaming.replay import replay
-from airshed.streaming.series import CurrentEstimates, DailySummary, RollingFeatures, SeriesUpsert
+from airshed.streaming.series import DailySummary, RollingFeatures, SeriesUpsert
 
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:

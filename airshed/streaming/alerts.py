@@ -10,7 +10,7 @@ from airshed.operators.histories import Histories
 from airshed.operators.notifications import due_notices
 from airshed.operators.outlooks import summarize
 from airshed.schema import KEY, LABEL, LOAD_ORDER, STATION, TIME
-from airshed.session import materialize, small_table
+from airshed.session import cached, small_table
 from airshed.sources.store import Store
 from airshed.streaming.job import StreamJob
 
@@ -45,9 +45,10 @@ class Notifications(StreamJob):
         load = F.col(LOAD_ORDER)
         readings = Histories.of(batch, prefer=[load]).with_later_min("overtaken_at", load)
         is_late = (F.col(TIME) <= F.col("newest_hour")) | (F.col("overtaken_at") < load)
-        accepted = readings.join(memory).rows().where(~holds(is_late))
-        accepted = materialize(accepted, self.store.spark)
+        with cached(readings.join(memory).rows().where(~holds(is_late))) as accepted:
+            self._notify(accepted, label)
 
+    def _notify(self, accepted: DataFrame, label: str) -> None:
         notices = due_notices(Histories.of(accepted), F.col("worst_severity"))
         self.notices.upsert(
             notices.select(*KEY, LOAD_ORDER, LABEL, "category", "previous_category"), label

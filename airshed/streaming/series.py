@@ -2,21 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.numbers import clip
-from airshed.models.model import Model
-from airshed.models.scoring import ModelSet, label_estimates
 from airshed.operators.cleaning import nullify_non_finite
 from airshed.operators.features import TRAILING
 from airshed.operators.histories import Histories
 from airshed.operators.joins import look_up
 from airshed.operators.ranking import current_series
 from airshed.operators.reports import summarize_days
-from airshed.operators.trailing import add_trailing
+from airshed.operators.trailing import Trail, Trailing, add_trailing
 from airshed.schema import KEY, LABEL, LOAD_ORDER, MEASURES, STATION, TIME, TRACKED_MEASURES
-from airshed.session import materialize
+from airshed.session import cached
 from airshed.sources.keyed_table import month_number
 from airshed.sources.store import Store
 from airshed.streaming.job import StreamJob
@@ -27,6 +24,7 @@ LIVE_FEATURES = tuple(
     for suffix in ("roll_24h", "std_24h", "lag_24h", "change_1h")
 )
 _REACH = max(feature.rows for feature in LIVE_FEATURES)
+_AFFECTED = Trailing("affected", "changed", Trail.mean, _REACH + 1)
 
 
 class SeriesUpsert(StreamJob):
@@ -92,70 +90,47 @@ class RollingFeatures(SeriesUpsert):
 
     def update(self, batch: DataFrame, label: str) -> None:
         super().update(batch, label)
-        touched = self.series.read_write(label).groupBy(STATION)
-        spans = touched.agg(F.min(TIME).alias("first"), F.max(TIME).alias("last"))
-        stored = self.series.read_months(self._months_in_reach(spans, label))
+        changed = self.series.read_write(label).select(*KEY, F.lit(1).alias("changed"))
+        spans = changed.groupBy(STATION).agg(*_span())
+        stored = self.series.read_months(self._months_in_reach(changed, label))
         rows = look_up(stored, spans, [STATION], "inner")
 
         time, first, last = F.col(TIME), F.col("first"), F.col("last")
-        nearness = F.row_number().over(_outward(time - first))
-        margins = rows.where(~time.between(first, last)).withColumn("nearness", nearness)
+        outward = Window.partitionBy(STATION, time > last).orderBy(F.abs(time - first))
+        margins = rows.where(~time.between(first, last))
+        margins = margins.withColumn("nearness", F.row_number().over(outward))
         margins = margins.where(F.col("nearness") <= _REACH).drop("nearness")
         stretch = rows.where(time.between(first, last)).unionByName(margins)
-        stretch = stretch.select(*KEY, *self.columns, (time >= first).alias("affected"))
+        marked = stretch.select(*KEY, *self.columns).join(changed, list(KEY), "left")
 
-        redone = add_trailing(Histories.of(materialize(stretch)), LIVE_FEATURES).rows()
-        self.features.upsert(redone.where("affected").drop("affected", *self.columns), label)
+        with cached(marked.fillna(0, ["changed"])) as needed:
+            redone = add_trailing(Histories.of(needed), [*LIVE_FEATURES, _AFFECTED]).rows()
+            names = [feature.name for feature in LIVE_FEATURES]
+            self.features.upsert(redone.where("affected > 0").select(*KEY, *names), label)
 
     def result(self) -> DataFrame:
         return self.features.read()
 
-    def _months_in_reach(self, spans: DataFrame, label: str) -> list[int]:
+    def _months_in_reach(self, changed: DataFrame, label: str) -> list[int]:
         """Recount the months that a batch touched, and find those that its frames can reach."""
-        touched = self.series.read_months(self.series.months_of(label))
-        sizes = touched.groupBy(STATION, month_number(TIME).alias("month")).count()
-        self.month_sizes.upsert(sizes, label)
-
-        month, first, last = F.col("month"), month_number("first"), month_number("last")
-        offset = month - clip(month, first, last)
-        rows_between = F.sum("count").over(_outward(offset)) - F.col("count")
-        months = self.month_sizes.read().join(spans, STATION)
-        months = months.withColumn("in_reach", (offset == 0) | (rows_between < _REACH))
-        return [row.month for row in months.where("in_reach").select("month").distinct().collect()]
-
-
-class CurrentEstimates(SeriesUpsert):
-    """Keeps the best model's estimate for each station's newest hour.
-
-    Features such as the quartile flags depend on a station's whole series, so a station is scored
-    again whenever any of its hours changes.
-
-    Args:
-        models: The models to choose from; by default the newest in the store's registry.
-
-    Raises:
-        NoModelError: If there is no model.
-    """
-
-    name = "current_estimates"
-    columns = MEASURES
-
-    def __init__(self, store: Store, models: Sequence[Model] | None = None):
-        super().__init__(store)
-        self.model = ModelSet(store.models.newest() if models is None else models).best_only()
-        self.estimates = store.table(self.name, [STATION])
-
-    def update(self, batch: DataFrame, label: str) -> None:
-        super().update(batch, label)
-        touched = self.series.read_write(label).select(STATION).distinct()
-        loads = look_up(self.series.read_versions(), touched, [STATION], "left_semi")
-        scored = self.model.score_newest(Histories.current(loads))
-        self.estimates.upsert(label_estimates(scored), label)
-
-    def result(self) -> DataFrame:
-        return self.estimates.read()
-
-
-def _outward(offset: Column) -> WindowSpec:
-    """Each station's rows on either side of an offset of zero, the nearest first."""
-    return Window.partitionBy(STATION, F.signum(offset)).orderBy(F.abs(offset))
+        time, month, key = F.col(TIME), month_number(TIME).alias("month"), self.month_sizes.key
+        spans = changed.groupBy(STATION, month).agg(*_span())
+        touched = self.series.read_months(self.series.months_of(label)).select(*KEY, month)
+        margins = F.count_if(time < F.col("first")), F.count_if(time > F.col("last"))
+        counts = look_up(touched, spans, key, "inner").groupBy(key).agg(F.count("*"), *margins)
+        self.month_sizes.upsert(counts.toDF(*key, "count", "before", "after"), label)
+
+        marks = self.month_sizes.read_write(label).drop("count")
+        months = self.month_sizes.read().select(*key, "count").join(marks, key, "left")
+        for name, order, margin in (("follows", F.asc, "after"), ("precedes", F.desc, "before")):
+            along = Window.partitionBy(STATION).orderBy(order("month"))
+            months = months.withColumn("through", F.sum("count").over(along))
+            at_last_change = F.max(F.col("through") - F.col(margin)).over(along)
+            rows_between = F.col("through") - F.col("count") - at_last_change
+            months = months.withColumn(name, rows_between < _REACH)
+        in_reach = months.where("follows or precedes").select("month").distinct()
+        return [row.month for row in in_reach.collect()]
+
+
+def _span() -> tuple[Column, Column]:
+    return F.min(TIME).alias("first"), F.max(TIME).alias("last")

@@ -6,9 +6,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from airshed.operators.batches import map_groups
+from airshed.operators.features import change_features, lag_features
 from airshed.operators.histories import SEGMENT_KEY, Histories
 from airshed.operators.ranking import SEGMENT_ROWS_SETTING
 from airshed.operators.trailing import Trail, Trailing, add_trailing, fill_gaps, newest_filled
@@ -124,6 +126,23 @@ def test_ordinary_stations_are_shuffled_once(spark):
     assert final_plan(filled.rows()).count("Exchange") == 1
 
 
+def test_a_lookback_remembers_the_last_value_across_any_distance(series, either_layout):
+    def previous(window):
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {"previous": F.last("ozone", True).over(earlier)}
+
+    found = Histories.of(series).with_lookback(1, previous, remembered=["ozone"]).rows()
+    assert_same_rows(found, series.selectExpr("*", f"{PREVIOUS} as previous"))
+
+
+def test_lags_and_changes_stay_in_the_jvm(spark, either_layout):
+    histories = Histories.current(table(spark, "observations", loads(ozone=[1.0] * 30)))
+    for features in (lag_features, change_features):
+        plan = optimized_plan(features(histories))
+        assert "Window" in plan
+        assert "Arrow" not in plan
+
+
 def test_a_frame_longer_than_a_segment_is_refused(series, configure):
     configure(SEGMENT_ROWS_SETTING, 10)
     with pytest.raises(ValueError, match="at least 24"):

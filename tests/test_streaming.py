@@ -1,27 +1,33 @@
 """Streams against their batch results, with input out of order and batches that stop halfway."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from airshed.errors import NoModelError
-from airshed.plans import streams_sql
+from airshed.models.scoring import ModelSet, label_estimates
+from airshed.plans import inputs, streams_sql
 from airshed.sources.payloads import AIR, WEATHER
 from airshed.sources.store import Store
 from airshed.sources.tables import read_stream, table_path
 from airshed.streaming.alerts import AlertBoard, Notifications
+from airshed.streaming.estimates import CurrentEstimates
 from airshed.streaming.ingest import PayloadIngest
-from airshed.streaming.series import CurrentEstimates, DailySummary, RollingFeatures, SeriesUpsert
+from airshed.streaming.series import DailySummary, RollingFeatures, SeriesUpsert
 from tests.support import (
     NAN,
     assert_same_rows,
     body,
     hour,
+    linear_model,
     loads,
     payload,
     sql_result,
+    table,
+    unreadable_month,
     values,
     write_table,
     write_tables,
@@ -46,7 +52,7 @@ def feed(job_type, store, deliveries, failing_batch=1):
         return job
 
     for number, delivery in enumerate(deliveries):
-        for name in job_type.inputs:
+        for name in job_type(store).inputs:
             path = Path(table_path(landing, name), f"{number}.parquet")
             write_table(path, name, delivery.get(name, []))
         if number == failing_batch:
@@ -112,6 +118,7 @@ def test_answers_pair_up_however_far_apart_and_the_later_fetch_wins(store):
     ]
     assert values(feed(PayloadIngest, store, deliveries), "fetch_id") == [2, 1, 2]
     assert values(store.rejected_payloads.read(), "reason", "fetch_id") == ["malformed"]
+    assert PayloadIngest(store).waiting.read().isEmpty()
 
 
 def test_a_newer_calm_outlook_clears_the_board_and_an_older_one_leaves_no_trace(store):
@@ -132,3 +139,53 @@ def test_a_newer_calm_outlook_clears_the_board_and_an_older_one_leaves_no_trace(
 def test_scoring_a_stream_needs_a_model(store):
     with pytest.raises(NoModelError):
         CurrentEstimates(store)
+
+
+def deliver(job, number, records):
+    job.update(job.prepare(table(job.store.spark, "observations", records)), f"batch-{number}")
+
+
+# One feature of each kind that looks back.
+BACKWARD = linear_model(
+    100,
+    ("ozone", "us_aqi", "ozone_lag_24h", "ozone_std_24h", "ozone_pct_change_1h", "ozone_change_3h"),
+)
+
+
+def test_estimates_equal_batch_scores_after_late_rows_and_a_lost_commit(store, tmp_path, load_log):
+    def group(*hundreds):
+        return {"observations": [r for r in load_log if r["row_id"] % 1000 // 100 in hundreds]}
+
+    job = partial(CurrentEstimates, models=[BACKWARD])
+    result = feed(job, store, [group(0, 1), group(4), group(2, 3)])
+    histories = inputs.histories(store.spark, write_tables(tmp_path, observations=load_log))
+    assert_same_rows(result, label_estimates(ModelSet([BACKWARD]).score_newest(histories)))
+
+
+def test_new_and_recently_corrected_hours_are_scored_without_old_months(store):
+    features = ("ozone", "ozone_lag_24h", "ozone_pct_change_1h", "is_hot")
+    job = CurrentEstimates(store, [linear_model(0, features)])
+    # The ozone sensor fails after 30 hours of a cold January.
+    ozone = [float(value) for value in range(1, 31)] + [None] * 370
+    deliver(job, 0, loads(first_hour=-1400, ozone=ozone, temperature=[0.0] * 400))
+    with unreadable_month(job.series.path, 202401):
+        deliver(job, 1, loads(first_id=500, ozone=[None, 90.0], temperature=[9.0, 9.0]))
+        assert job.result().first().aqi == 90 + 30 + 2 + 1
+        deliver(job, 2, loads(first_hour=1, first_id=600, ozone=[None], temperature=[1.0]))
+        assert job.result().first().aqi == 30 + 30 + 0 + 1
+
+    deliver(job, 3, loads(first_hour=-1371, first_id=700, temperature=[20.0] * 200))
+    assert job.result().first().aqi == 29 + 29 + 0 + 0
+    another = CurrentEstimates(store, [linear_model(0, ("ozone_change_3h",))])
+    deliver(another, 4, loads(first_hour=2, first_id=900, ozone=[None]))
+    assert another.result().first().aqi == 3
+
+
+def test_each_late_hour_rewrites_only_the_rows_whose_frames_hold_it(store):
+    job = RollingFeatures(store)
+    deliver(job, 0, loads(first_hour=-1000, ozone=[1.0] * 1200))
+    late = loads(first_hour=-900, first_id=2000, ozone=[2.0])
+    with unreadable_month(job.series.path, 202402):
+        deliver(job, 1, late + loads(first_hour=100, first_id=2001, ozone=[2.0]))
+    redone = values(job.features.read_write("batch-1"), "datetime")
+    assert redone == [hour(start + step) for start in (-900, 100) for step in range(25)]
