@@ -9,15 +9,18 @@ from airshed.jobs import combined, imports, ingest, serving, training
 from airshed.jobs.run import SUCCESS, Run, recorded
 from airshed.models.model import FAMILIES
 from airshed.models.network import MAX_EPOCHS
+from airshed.models.scoring import CHOICES
 from airshed.models.selection import ESTIMATORS, MAX_FEATURES
 from airshed.models.training import default_candidates
 from airshed.operators.outlooks import OUTLOOK_HOURS
+from airshed.schema import LABEL
 from airshed.session import build_session
 from airshed.sources.store import Store
 from airshed.sources.tables import read_feeds, read_loads, read_stream, read_table
 from airshed.streaming.alerts import AlertBoard, Notifications
+from airshed.streaming.estimates import CurrentEstimates
 from airshed.streaming.ingest import PayloadIngest
-from airshed.streaming.series import CurrentEstimates, DailySummary, RollingFeatures, SeriesUpsert
+from airshed.streaming.series import DailySummary, RollingFeatures, SeriesUpsert
 
 _STREAMS = {
     job.name: job
@@ -35,6 +38,10 @@ _STREAMS = {
 _OPTIONS = {
     "--years": {"type": int, "default": 1, "help": "years to backfill"},
     "--no-snapshot": {"action": "store_true", "help": "do not export the merged stage as CSV"},
+    "--from-exports": {"action": "store_true", "help": "rebuild a lost stage from snapshot_rows"},
+    "--label": {"default": LABEL, "help": "the column to learn"},
+    "--model": {"choices": CHOICES, "default": "best", "help": "whose estimate to serve"},
+    "--weights": {"type": float, "nargs": 2, "metavar": FAMILIES, "help": "in the ensemble"},
     "--features": {"type": int, "default": MAX_FEATURES, "help": "features to select"},
     "--estimator": {"choices": ESTIMATORS, "default": "binned", "help": "of mutual information"},
     "--epochs": {"type": int, "default": MAX_EPOCHS, "help": "most epochs of a network"},
@@ -97,17 +104,18 @@ def _backfill(store: Store, given: Namespace) -> Run:
     return ingest.run_backfill(store, *feeds, given.as_of, given.years)
 
 
-@_command("hourly", "--no-snapshot")
+@_command("hourly", "--no-snapshot", "--from-exports")
 def _hourly(store: Store, given: Namespace) -> Run:
     """Merge new and corrected hours into the raw stage."""
     feeds = read_feeds(store.spark, given.tables)
-    return ingest.run_hourly(store, *feeds, given.as_of, snapshot=not given.no_snapshot)
+    lines = read_table(store.spark, given.tables, "snapshot_rows") if given.from_exports else None
+    return ingest.run_hourly(store, *feeds, given.as_of, not given.no_snapshot, lines)
 
 
-@_command("train", *_TRAINING_OPTIONS)
+@_command("train", *_TRAINING_OPTIONS, "--label")
 def _train(store: Store, given: Namespace) -> Run:
     """Engineer and select features, train all candidates and publish each family's best."""
-    return training.run_training(store, options=_training_options(given))
+    return training.run_training(store, options=_training_options(given, given.label))
 
 
 @_command("refresh", *_TRAINING_OPTIONS)
@@ -132,15 +140,29 @@ def _full(store: Store, given: Namespace) -> Run:
     )
 
 
-@_command("predict", "--hours-back", "--outlook-hours")
+@_command("predict", "--hours-back", "--outlook-hours", "--model", "--weights")
 def _predict(store: Store, given: Namespace) -> Run:
-    """Estimate each station's index with the best model and extend it into an outlook."""
+    """Estimate each station's index with the chosen model and extend it into an outlook."""
     rows = store.recent_series(given.as_of, serving.days_back(given.hours_back))
     return serving.run_prediction(
-        store, rows, store.models.newest(), given.as_of, given.hours_back, given.outlook_hours
+        store,
+        rows,
+        store.models.newest(),
+        given.as_of,
+        given.hours_back,
+        given.outlook_hours,
+        given.model,
+        _weights(given),
     )
 
 
+@_command("serve", "--weights")
+def _serve(store: Store, given: Namespace) -> Run:
+    """Estimate each station's index and outlook under every model that a user can choose."""
+    rows, models = store.load_series(), store.models.newest()
+    return serving.run_model_choices(store, rows, models, given.as_of, _weights(given))
+
+
 @_command("compare", "--days")
 def _compare(store: Store, given: Namespace) -> Run:
     """Set the models' outlooks against the provider's newest forecasts."""
@@ -150,13 +172,15 @@ def _compare(store: Store, given: Namespace) -> Run:
     return serving.run_comparison(store, rows, models, forecasts, given.as_of, given.days)
 
 
-@_command("dashboard")
+@_command("dashboard", "--model", "--weights")
 def _dashboard(store: Store, given: Namespace) -> Run:
     """Refresh the table behind the dashboard."""
     stations = read_table(store.spark, given.tables, "stations")
     advice = read_table(store.spark, given.tables, "health_advice")
     rows, models = store.load_series(), store.models.newest()
-    return serving.run_dashboard(store, stations, rows, models, advice)
+    return serving.run_dashboard(
+        store, stations, rows, models, advice, given.model, _weights(given)
+    )
 
 
 @_command("import-loads")
@@ -200,7 +224,13 @@ def _compact(store: Store, _: Namespace) -> None:
     store.raw.table().compact()
 
 
-def _training_options(given: Namespace) -> training.TrainingOptions:
+def _weights(given: Namespace) -> dict[str, float] | None:
+    return given.weights and dict(zip(FAMILIES, given.weights, strict=True))
+
+
+def _training_options(given: Namespace, label: str = LABEL) -> training.TrainingOptions:
     families = [family for family in FAMILIES if family != given.skip]
     candidates = default_candidates(given.epochs, families)
-    return training.TrainingOptions(given.features, given.estimator, candidates=candidates)
+    return training.TrainingOptions(
+        given.features, given.estimator, candidates=candidates, label=label
+    )

@@ -3,8 +3,9 @@
 import logging
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.errors import NoModelError
@@ -15,12 +16,17 @@ from airshed.models.split import split_examples
 from airshed.operators.features import engineer_features
 from airshed.operators.histories import Histories
 from airshed.schema import KEY, LABEL, STATION, quoted
-from airshed.session import small_table
+from airshed.session import materialize, small_table
 
 logger = logging.getLogger(__name__)
 
 # The sources of an estimate; a scored row has a column <source>_aqi for each.
 SOURCES = (*FAMILIES, "ensemble")
+CHOICES = (*SOURCES, "best")
+
+_ERRORS_SCHEMA = """
+    model_version bigint, split string, model_type string, model_name string, samples bigint,
+    r2 double, rmse double, mae double"""
 
 
 class ModelSet:
@@ -28,18 +34,39 @@ class ModelSet:
 
     Args:
         weights: Each family's weight in the ensemble. Families that are left out weigh 1.
+        label: What is to be estimated. Models of any other label are ignored.
 
     Raises:
         NoModelError: If there is no model at all.
+        ValueError: If the weights name no family, are negative or add up to zero.
     """
 
-    def __init__(self, models: Iterable[Model], weights: Mapping[str, float] | None = None):
-        self.models = {model.family: model for model in models}
+    def __init__(
+        self,
+        models: Iterable[Model],
+        weights: Mapping[str, float] | None = None,
+        label: str = LABEL,
+    ):
+        self.models = {model.family: model for model in models if model.label == label}
+        self.label, weights = label, weights or {}
         if not self.models:
             raise NoModelError("no model is stored")
-        self.weights = {family: (weights or {}).get(family, 1.0) for family in sorted(self.models)}
-        if min(self.weights.values()) < 0 or not any(self.weights.values()):
-            raise ValueError("ensemble weights must not be negative or all zero")
+        if unknown := set(weights).difference(FAMILIES):
+            raise ValueError(f"ensemble weights name no family: {sorted(unknown)}")
+        self.weights = {family: weights.get(family, 1.0) for family in sorted(self.models)}
+        if min(self.weights.values()) < 0 or not 0 < sum(self.weights.values()) < math.inf:
+            raise ValueError("ensemble weights must be finite, not negative and not all zero")
+
+    @property
+    def choices(self) -> list[str]:
+        """What :meth:`choose` offers."""
+        return [choice for choice in CHOICES if choice in self.models or choice not in FAMILIES]
+
+    @property
+    def ensemble(self) -> Column:
+        """The weighted mean of these models' estimates in scored rows."""
+        weighted = sum(F.col(f"{family}_aqi") * weight for family, weight in self.weights.items())
+        return weighted / sum(self.weights.values())
 
     @property
     def best(self) -> Model:
@@ -56,7 +83,19 @@ class ModelSet:
         return {name for model in self.models.values() for name in model.features}
 
     def best_only(self) -> "ModelSet":
-        return ModelSet([self.best])
+        return self.choose("best")
+
+    def choose(self, choice: str) -> "ModelSet":
+        """The models behind a choice; their ensemble is the chosen estimate.
+
+        Raises:
+            ValueError: If the choice is unknown, or a family without a model.
+        """
+        if choice not in self.choices:
+            raise ValueError(f"the model must be one of {self.choices}, not {choice!r}")
+        if choice == "ensemble":
+            return self
+        return ModelSet([self.models.get(choice, self.best)], label=self.label)
 
     def score(self, engineered: DataFrame, keep: Sequence[str] = KEY) -> DataFrame:
         """The kept columns with the estimate of each family, of their ensemble and of the best."""
@@ -66,11 +105,10 @@ class ModelSet:
                 logger.warning("%s model %s gets no input for %s", family, model.version, missing)
             estimates[family] = model.estimate(engineered)
 
-        weighted = sum(F.col(f"{family}_aqi") * weight for family, weight in self.weights.items())
         scored = engineered.select(*keep, *(e.alias(f"{f}_aqi") for f, e in estimates.items()))
         return scored.withColumns(
             {
-                "ensemble_aqi": weighted / sum(self.weights.values()),
+                "ensemble_aqi": self.ensemble,
                 "best_aqi": F.col(f"{self.best.family}_aqi"),
                 "best_version": F.lit(self.best.version).cast("bigint"),
             }
@@ -86,15 +124,34 @@ class ModelSet:
 
 
 def label_estimates(scored: DataFrame) -> DataFrame:
-    """The best estimate of each scored row as ``aqi``, with its model, category and hazard flag."""
-    estimate = F.col("best_aqi")
-    return scored.select(
-        *KEY,
-        F.col("best_version").alias("model_version"),
+    """The chosen models' estimate as ``aqi``, with its category and hazard flag.
+
+    ``model_version`` is null where several models have a part in it.
+    """
+    is_lone = F.array_size(F.array_compact(F.array(*(f"{f}_aqi" for f in FAMILIES)))) == 1
+    version = F.when(is_lone, F.col("best_version")).alias("model_version")
+    return scored.select(*KEY, version, *_verdict(F.col("ensemble_aqi")))
+
+
+def label_choices(scored: DataFrame, offers: Mapping[str, ModelSet]) -> DataFrame:
+    """The same for each named ``model_choice``, with the version of each model that it uses."""
+
+    def offer(name: str, chosen: ModelSet) -> Column:
+        used = {family: model.version for family, model in chosen.models.items()}
+        versions = [F.lit(used.get(f)).cast("bigint").alias(f"{f}_version") for f in FAMILIES]
+        return F.struct(
+            F.lit(name).alias("model_choice"), TIME, *versions, *_verdict(chosen.ensemble)
+        )
+
+    return scored.select(STATION, F.inline(F.array(*starmap(offer, offers.items()))))
+
+
+def _verdict(estimate: Column) -> list[Column]:
+    return [
         estimate.alias("aqi"),
         aqi.category(estimate).alias("category"),
         aqi.is_hazardous(estimate).alias("is_hazardous"),
-    )
+    ]
 
 
 def summarize_estimates(scored: DataFrame) -> DataFrame:
@@ -132,10 +189,21 @@ def evaluate_by_station(histories: Histories, model: Model) -> DataFrame:
     )
 
 
-def compare_models(histories: Histories, models: Sequence[Model]) -> DataFrame:
-    """The errors of several models on the training and the test rows, from a single pass."""
-    features = {name for model in models for name in model.features}
-    rows = labelled_features(histories, features)
+def compare_models(
+    histories: Histories, features: Iterable[str], pages: Iterable[Sequence[Model]]
+) -> DataFrame:
+    """The errors of any number of models on the training and the test rows.
+
+    Their features are engineered once. Each page of models is then judged in one pass and let go.
+    """
+    rows = materialize(labelled_features(histories, features))
+    errors = small_table(rows.sparkSession, [], _ERRORS_SCHEMA)
+    for models in pages:
+        errors = errors.unionByName(materialize(_errors(rows, models)))
+    return errors
+
+
+def _errors(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     observed, estimate = F.col(LABEL), F.col("estimate")
     identities = small_table(
         rows.sparkSession,
@@ -148,9 +216,7 @@ def compare_models(histories: Histories, models: Sequence[Model]) -> DataFrame:
         .groupBy("place", "split")
         .agg(*regression_metrics(observed, estimate))
     )
-    return errors.join(identities, "place").select(
-        "model_version", "split", "model_type", "model_name", "samples", "r2", "rmse", "mae"
-    )
+    return errors.join(identities, "place").drop("place")
 
 
 def audit_inputs(engineered: DataFrame, model_table: DataFrame) -> DataFrame:

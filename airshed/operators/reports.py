@@ -129,13 +129,13 @@ def dashboard(
     stations: DataFrame, rows: DataFrame, scored: DataFrame, advice: DataFrame
 ) -> DataFrame:
     """Every station with its scored newest hour, status, advice headline and unfilled weather."""
-    best = F.col("best_aqi")
+    chosen = F.col("aqi")
     status = {
-        "category": aqi.category(best),
-        "status_color": aqi.status_color(best),
-        "advisory": aqi.advisory(best),
+        "category": aqi.category(chosen),
+        "status_color": aqi.status_color(chosen),
+        "advisory": aqi.advisory(chosen),
     }
-    estimates = [name for name in scored.columns if name.endswith("_aqi")]
+    estimates = [name for name in scored.columns if name.endswith("aqi")]
     joined = (
         stations.select(STATION, "station_name")
         .join(newest_row(rows).select(*KEY, *HEADLINE_MEASURES), STATION, "left")

@@ -1,14 +1,12 @@
 """Queries that put the stored models to use."""
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.errors import NoModelError
 from airshed.jobs.imports import run_model_import
 from airshed.jobs.run import Run
-from airshed.jobs.serving import run_comparison, run_dashboard, run_prediction
+from airshed.jobs.serving import run_comparison, run_dashboard, run_model_choices, run_prediction
 from airshed.models import scoring
 from airshed.models.scoring import ModelSet
 from airshed.operators import outlooks
@@ -16,8 +14,7 @@ from airshed.operators.features import engineer_features, engineered_columns
 from airshed.plans import inputs
 from airshed.plans.inputs import AS_OF
 from airshed.schema import STATION, TIME
-from airshed.session import small_table
-from airshed.sources.registry import features_in_use, model_pages
+from airshed.sources.registry import describe_models, features_in_use, model_pages
 from airshed.sources.tables import read_loads, read_table
 
 _OUTLOOK_COLUMNS = (STATION, "model_type", "step", "base_datetime", TIME, "aqi", "category")
@@ -30,19 +27,7 @@ def model_registry_publish(spark: SparkSession, folder: str) -> DataFrame:
     """
     store = inputs.new_store(spark)
     run = run_model_import(store, read_table(spark, folder, "model_versions")).or_raise()
-    latest = {(model.family, model.version) for model in store.models.newest()}
-    described = []
-    for family, version, source_version in run.facts["published"]:
-        model = store.models.load(family, version)
-        [probe] = model.predict((model.inputs.means + model.inputs.scales)[None, :]).tolist()
-        identity = family, version, source_version, model.name, model.metrics["test_r2"]
-        size = len(model.features), model.regressor.parameter_count
-        described.append((*identity, *size, probe, (family, version) in latest))
-    schema = """
-        model_type string, registry_version int, source_version bigint, model_name string,
-        test_r2 double, feature_count int, parameter_count bigint, probe_aqi double,
-        is_latest boolean"""
-    return small_table(spark, described, schema)
+    return describe_models(store.models.table(run.facts["published"]))
 
 
 def batch_score(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,11 +57,9 @@ def model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_version_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The errors of every stored model version on the training and the test rows."""
-    histories = inputs.histories(spark, folder)
-    pages = model_pages(read_table(spark, folder, "model_versions"))
-    if not (parts := [scoring.compare_models(histories, page) for page in pages]):
-        raise NoModelError("no model is stored")
-    return reduce(DataFrame.union, parts)
+    table, histories = read_table(spark, folder, "model_versions"), inputs.histories(spark, folder)
+    used = features_in_use(table, engineered_columns(histories.columns))
+    return scoring.compare_models(histories, used, model_pages(table))
 
 
 def outlook_expansion(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -97,6 +80,14 @@ def current_outlook(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -
     return _prediction(spark, folder, as_of).outputs["outlook"].select(*_OUTLOOK_COLUMNS)
 
 
+def model_choice_serving(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each station's estimate, outlook and alerts under every model choice, with a 3:1 ensemble."""
+    loads, models = read_loads(spark, folder), inputs.serving_models(spark, folder)
+    weights = {"classical": 3, "network": 1}
+    run = run_model_choices(inputs.new_store(spark), loads, models, as_of, weights)
+    return run.or_raise().outputs["choices"]
+
+
 def forecast_comparison(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each model's three-day outlook against the provider's newest forecast, by station."""
     return _comparison(spark, folder, as_of).outputs["comparison"]
@@ -116,7 +107,7 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
         inputs.serving_models(spark, folder),
         read_table(spark, folder, "health_advice"),
     )
-    return run.or_raise().outputs["dashboard"]
+    return run.or_raise().outputs["dashboard"].drop("aqi")
 
 
 def _prediction(spark: SparkSession, folder: str, as_of: datetime) -> Run:

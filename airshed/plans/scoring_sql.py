@@ -173,6 +173,31 @@ select station_id, e.datetime, model_version, base as aqi, {category("base")} as
 from estimates e join ({_steps("from estimates")}) s using (station_id)
 group by station_id, e.datetime, model_version, base"""
 
+MODEL_CHOICES = f"""
+with shares (model_choice, model_type, share) as (
+    values ('classical', 'classical', 1), ('network', 'network', 1), ('ensemble', 'classical', 1),
+        ('ensemble', 'network', 1), ('weighted', 'classical', 3), ('weighted', 'network', 1)
+    union all
+    select 'best', model_type, 1 from model_versions where model_version = {_BEST_VERSION}),
+chosen as (
+    select station_id, model_choice, datetime,
+        max(model_version) filter (model_type = 'classical') as classical_version,
+        max(model_version) filter (model_type = 'network') as network_version,
+        sum(share * estimate) / sum(share) as aqi
+    from ({_estimates(_newest(ENGINEERED_STAGE), _SERVING)}) join shares using (model_type)
+    group by all)
+select station_id, model_choice, datetime, classical_version, network_version, aqi,
+    {category("aqi")} as category, aqi > 150 as is_hazardous,
+    avg(level) as outlook_mean, max(level) as outlook_max,
+    avg(level) filter (step < 24) as next_24h_mean, avg(level) filter (step < 48) as next_48h_mean,
+    count(*) filter (level > 150)::int as hazardous_hours,
+    count(*) filter (level > 100)::int as unhealthy_hours,
+    hazardous_hours > 0 as hazard_alert, unhealthy_hours > 12 as warning_alert
+from (
+    select *, least(greatest(aqi + 5 * step / 71, 0), 500) as level
+    from (select *, unnest(range(72)) as step from chosen))
+group by station_id, model_choice, datetime, classical_version, network_version, aqi"""
+
 _LAST_HOURS = f"""
 from ({SERIES}) where datetime >= {NOW} - interval 48 hour and datetime::date <= {TODAY}"""
 _COMPARED_HOURS = f"""

@@ -1,5 +1,6 @@
 """Queries that train and judge models of the index."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +14,18 @@ from airshed.jobs.training import TrainingOptions, run_single_training, run_trai
 from airshed.models import review
 from airshed.models.forest import RandomForest
 from airshed.models.linear import Lasso, Ridge, linear_terms
-from airshed.models.model import Model
+from airshed.models.model import FAMILIES, Model
 from airshed.models.network import DEEP_NETWORK, SIMPLE_NETWORK, WIDE_NETWORK
 from airshed.models.per_station import evaluate_station_models, fit_station_models
 from airshed.models.scaler import Scaler
+from airshed.models.scoring import ModelSet
 from airshed.models.split import split_by_time, split_examples, training_rows
 from airshed.models.training import Candidate, fold_scores
 from airshed.models.training_set import TrainingSet
 from airshed.plans import inputs
 from airshed.plans.inputs import AS_OF
 from airshed.schema import KEY, LABEL, MEASURES, PREDICTORS, STATION, TIME
-from airshed.session import materialize, small_table
+from airshed.session import small_table
 from airshed.sources.tables import read_feeds, read_loads, read_table
 
 _TEST_SCORES = ("test_r2", "test_rmse", "test_mae")
@@ -145,6 +147,26 @@ def daily_training(
     return run.outputs["results"].select("model_name", "model_type", *scores, *judgement)
 
 
+def custom_label_run(
+    spark: SparkSession,
+    folder: str,
+    label: str = "visibility",
+    options: TrainingOptions | None = None,
+) -> DataFrame:
+    """Every hour's estimates of another column than the index, also where it is never reported."""
+    store, options = inputs.new_store(spark), replace(options or TrainingOptions(), label=label)
+    rows = run_training(store, read_loads(spark, folder), options).or_raise().outputs["selected"]
+    labelled = split_examples(rows, label, options.test_percent).select(*rows.columns, "split")
+    others = rows.where(F.isnull(label)).withColumn("split", F.lit("unlabelled"))
+    models = ModelSet(store.models.newest(label), label=label)
+    scored = models.score(labelled.union(others), [*KEY, "split", label])
+    estimates = [f"{name}_aqi as {name}_estimate" for name in (*FAMILIES, "best")]
+    names = {family: model.name for family, model in models.models.items()}
+    served = {f"{family}_model": F.lit(names.get(family)).cast("string") for family in FAMILIES}
+    described = scored.withColumns(served | {"label": F.col(label).cast("double")})
+    return described.selectExpr(*KEY, "split", "label", *served, *estimates)
+
+
 def full_training_run(
     spark: SparkSession,
     folder: str,
@@ -197,7 +219,6 @@ def _trained(examples: DataFrame, candidate: Candidate) -> Model | None:
 
 
 def _estimates(examples: DataFrame, candidate: Candidate) -> DataFrame:
-    examples = materialize(examples)
     model = _trained(examples, candidate)
     if model is None:
         return examples.selectExpr(*KEY, "split", LABEL, "double(null) as prediction").limit(0)

@@ -1,7 +1,8 @@
 """Stored models: rows of a model table, and a versioned registry of such rows."""
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import takewhile
 from urllib.parse import quote
 
 import numpy as np
@@ -13,9 +14,10 @@ from airshed.errors import NoModelError
 from airshed.models.forest import Forest
 from airshed.models.model import FAMILIES, Layers, Model, Regressor
 from airshed.models.scaler import Scaler
-from airshed.operators.ranking import keep_last
+from airshed.operators.ranking import keep_last, number_within
+from airshed.schema import LABEL
 from airshed.session import small_table
-from airshed.sources.ledger import Ledger
+from airshed.sources.ledger import Entry, Ledger
 
 _METRICS = ("train_r2", "test_r2", "test_rmse", "test_mae", "is_healthy", "epochs_trained")
 _MODEL_SCHEMA = """
@@ -23,10 +25,19 @@ _MODEL_SCHEMA = """
     feature_means array<double>, feature_scales array<double>,
     layers array<struct<weights array<array<double>>, bias array<double>>>,
     target_mean double, target_scale double, train_r2 double, test_r2 double, test_rmse double,
-    test_mae double, is_healthy boolean, epochs_trained int"""
+    test_mae double, is_healthy boolean, epochs_trained int, label string, registry_version int,
+    source_version bigint"""
 _TREE_ARRAYS = ("feature", "value", "step")
 _TREE_SCHEMA = "tree bigint, feature array<smallint>, value array<double>, step array<int>"
 
+# Scaled inputs of 1 pass through the layers. They are positive, so every layer's input is rectified.
+_PROBE = """
+    aggregate(layers, array_repeat(1d, size(feature_columns)), (inputs, layer) ->
+        zip_with(layer.weights, layer.bias, (weights, bias) -> aggregate(
+            zip_with(weights, inputs, (weight, input) -> weight * greatest(input, 0d)),
+            bias, (total, term) -> total + term))
+    )[0] * target_scale + target_mean"""
+
 
 def newest_models(table: DataFrame) -> list[Model]:
     """The model with the greatest version of each family in a model table."""
@@ -51,57 +62,114 @@ def features_in_use(table: DataFrame, columns: Sequence[str]) -> set[str]:
     return {row.name for row in features.where(F.col("name").isin(columns)).distinct().collect()}
 
 
+def describe_models(published: DataFrame) -> DataFrame:
+    """The size of each published model, and its estimate one deviation above all feature means."""
+    sizes = "transform(layers, layer -> size(flatten(layer.weights)) + size(layer.bias))"
+    return published.selectExpr(
+        "model_type",
+        "registry_version",
+        "source_version",
+        "model_name",
+        "test_r2",
+        "size(feature_columns) as feature_count",
+        f"aggregate({sizes}, 0L, (total, part) -> total + part) as parameter_count",
+        f"if(size(layers) > 0, {_PROBE}, null) as probe_aqi",
+        "is_latest",
+    )
+
+
 class ModelRegistry:
-    """Numbered versions of each family's model. A version is never overwritten or seen in part."""
+    """Numbered versions of each family's model. A version is never overwritten or seen in part.
+
+    Models of another label than the index are kept apart, and are loaded only by naming it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def versions(self, family: str) -> list[int]:
-        return sorted(entry.number for entry in self._ledger(family).entries())
+    def versions(self, family: str, label: str = LABEL) -> list[int]:
+        return list(range(1, self._ledger(family, label).last_number() + 1))
 
     def publish(self, model: Model) -> int:
-        """Store a model with its scaling, features and metrics, and return its new version."""
+        """Store a model with its label, scaling, features and metrics, and return its version."""
+        ledger = self._ledger(model.family, model.label)
 
         def write(folder: str) -> None:
-            row = small_table(self.spark, [_to_row(model)], _MODEL_SCHEMA)
-            row.write.parquet(f"{folder}/model")
+            row = (*_to_row(model), model.label, ledger.last_number() + 1, model.version)
+            _write_models(small_table(self.spark, [row], _MODEL_SCHEMA), folder)
             if isinstance(model.regressor, Forest):
                 trees = self.spark.createDataFrame(_tree_table(model.regressor))
                 trees.write.parquet(f"{folder}/trees")
 
-        return self._ledger(model.family).add(write).number
+        return ledger.add(write).number
 
-    def load(self, family: str, version: int | None = None) -> Model:
+    def publish_table(self, table: DataFrame) -> dict[str, int]:
+        """Store a model table's rows, oldest first, as the next versions, and count them by family.
+
+        Each family is one write, and no model leaves the executors.
+        """
+        counts = dict(sorted(table.groupBy("model_type").count().collect()))
+        placed = number_within(table, ["model_type"], ["model_version"], "registry_version")
+        for family, count in counts.items():
+            ledger = self._ledger(family)
+            version = (F.col("registry_version") + ledger.last_number() + 1).cast("int")
+            rows = placed.where(F.col("model_type") == family).withColumn("registry_version", version)
+            rows = rows.withColumnRenamed("model_version", "source_version")
+            ledger.add(partial(_write_models, rows), span=count)
+        return counts
+
+    def table(self, families: Iterable[str] = FAMILIES) -> DataFrame:
+        """Every version of these families; ``is_latest`` marks the one that loads by default."""
+        parts = [small_table(self.spark, [], f"{_MODEL_SCHEMA}, is_latest boolean")]
+        for family in families:
+            if entries := list(self._ledger(family).entries()):
+                is_latest = F.col("registry_version") == entries[0].number
+                parts.append(self._read(*entries).withColumn("is_latest", is_latest))
+        return reduce(DataFrame.union, parts)
+
+    def load(self, family: str, version: int | None = None, label: str = LABEL) -> Model:
         """A version of a family's model, by default the highest.
 
         Raises:
             NoModelError: If there is no such version.
         """
-        entry = self._ledger(family).newest(before=math.inf if version is None else version + 1)
-        if entry is None or version not in (None, entry.number):
+        ledger = self._ledger(family, label)
+        version = ledger.last_number() if version is None else version
+        later = list(takewhile(lambda entry: entry.number >= version, ledger.entries()))
+        if not later or version < 1:
             raise NoModelError(f"{self.path} has no such version of a {family} model")
-        forest = None
-        [row] = self.spark.read.schema(_MODEL_SCHEMA).parquet(f"{entry.path}/model").collect()
+        entry, forest = later[-1], None
+        is_wanted = F.coalesce("registry_version", F.lit(entry.number)) == version
+        [row] = self._read(entry).where(is_wanted).collect()
         if not row.layers:
             trees = self.spark.read.schema(_TREE_SCHEMA).parquet(f"{entry.path}/trees")
             forest = _forest(trees.toArrow())
-        return _from_row(row, entry.number, forest)
+        return _from_row(row, version, forest)
 
-    def newest(self) -> list[Model]:
+    def newest(self, label: str = LABEL) -> list[Model]:
         """The highest version of each family that has one."""
-        return [self.load(family) for family in FAMILIES if self._ledger(family).newest()]
+        families = [family for family in FAMILIES if self._ledger(family, label).newest()]
+        return [self.load(family, label=label) for family in families]
+
+    def _read(self, *entries: Entry) -> DataFrame:
+        paths = [f"{entry.path}/model" for entry in entries]
+        return self.spark.read.schema(_MODEL_SCHEMA).parquet(*paths)
+
+    def _ledger(self, family: str, label: str = LABEL) -> Ledger:
+        folder = self.path if label == LABEL else f"{self.path}/labels/{quote(label, safe='')}"
+        return Ledger(self.spark, f"{folder}/{quote(family, safe='')}-versions")
+
 
-    def _ledger(self, family: str) -> Ledger:
-        return Ledger(self.spark, f"{self.path}/{quote(family, safe='')}-versions")
+def _write_models(rows: DataFrame, folder: str) -> None:
+    rows.write.parquet(f"{folder}/model")
 
 
 def _from_row(row: Row, version: int, regressor: Regressor | None = None) -> Model:
     """Tables of older models have no fill values; those models take 0 for a missing input."""
     stored = row.asDict()
     features = tuple(row.feature_columns)
-    fill_values = stored.get("fill_values", [0.0] * len(features))
+    fill_values = stored.get("fill_values") or [0.0] * len(features)
     scaling = fill_values, row.feature_means, row.feature_scales
     layers = tuple((np.array(layer.weights), np.array(layer.bias)) for layer in row.layers)
     return Model(
@@ -113,6 +181,7 @@ def _from_row(row: Row, version: int, regressor: Regressor | None = None) -> Mod
         label_scale=row.target_scale,
         version=version,
         metrics={name: stored[name] for name in _METRICS if name in stored},
+        label=stored.get("label") or LABEL,
     )
 
 

@@ -8,7 +8,7 @@ from airshed.errors import LayoutError, NoDataError, NoModelError
 from airshed.jobs.combined import run_full, run_refresh
 from airshed.jobs.imports import run_export_import, run_export_merge, run_load_import
 from airshed.jobs.ingest import run_backfill, run_hourly
-from airshed.jobs.serving import run_comparison, run_dashboard, run_prediction
+from airshed.jobs.serving import run_comparison, run_dashboard, run_model_choices, run_prediction
 from airshed.jobs.training import TrainingOptions, run_training
 from airshed.models.forest import RandomForest
 from airshed.models.linear import Ridge
@@ -20,17 +20,15 @@ from airshed.plans.ingest_sql import HOURLY_INGEST
 from airshed.plans.inputs import AS_OF
 from airshed.plans.inputs_sql import BUCKET, SERIES
 from airshed.schema import GASES, KEY
-from airshed.sources.payloads import AIR, WEATHER
 from airshed.sources.tables import read_feeds, read_loads
 from tests.support import (
     assert_same_rows,
-    body,
     data_folder,
+    feeds,
     hour,
     hourly_frame,
     linear_model,
     loads,
-    payload,
     sql_frame,
     table,
     values,
@@ -40,15 +38,6 @@ from tests.support import (
 NOON = 3 * 24 + 12
 
 
-def feeds(spark, *fetches):
-    """Both feeds for fetches given as a station, a kind, the hours and their index."""
-    weather, air = [], []
-    for number, (station, kind, hours, index) in enumerate(fetches):
-        weather.append(payload(number, body(WEATHER, hours), station, kind))
-        air.append(payload(number, body(AIR, hours, us_aqi=[index] * len(hours)), station, kind))
-    return table(spark, "weather_payloads", weather), table(spark, "air_payloads", air)
-
-
 @dataclass(frozen=True)
 class Failing:
     name: str = "failing"
@@ -240,3 +229,52 @@ def test_the_dashboard_prefers_stored_features_that_serve_the_model(spark, store
     assert refreshed() == ("selected", [104, None])
     rows = table(spark, "observations", loads(1, ozone=[1.0]) + loads(2, ozone=[7.0]))
     assert refreshed() == ("selected", [104, 107])
+
+
+def test_the_comparison_uses_the_rows_of_a_day_that_has_just_begun(spark, store):
+    rows = table(spark, "observations", loads(first_hour=71, ozone=[1.0, 30.0]))
+    forecasts = table(spark, "forecast_payloads", [])
+    run = run_comparison(store, rows, [linear_model(50)], forecasts, hour(73)).or_raise()
+    assert run.outputs["comparison"].first().min_aqi == 80
+
+
+@pytest.fixture
+def both_families():
+    classical = replace(linear_model(40), version=1, metrics={"test_r2": 0.9})
+    return [classical, replace(linear_model(200), family="network", version=2)]
+
+
+@pytest.mark.parametrize(
+    ("choice", "weights", "version", "estimate", "category"),
+    [
+        ("best", None, 1, 41, "good"),
+        ("classical", None, 1, 41, "good"),
+        ("network", None, 2, 201, "very_unhealthy"),
+        ("ensemble", {"classical": 3}, None, 81, "moderate"),
+    ],
+)
+def test_prediction_and_dashboard_serve_the_chosen_model(
+    spark, store, both_families, choice, weights, version, estimate, category
+):
+    rows = table(spark, "observations", loads(ozone=[1.0]))
+    run = run_prediction(store, rows, both_families, AS_OF, choice=choice, weights=weights)
+    predicted = run.or_raise().outputs["predictions"].first()
+    assert (predicted.model_version, predicted.aqi) == (version, estimate)
+    assert values(run.outputs["outlook"], "aqi")[::71] == [estimate, estimate + 5]
+
+    stations, advice = table(spark, "stations", [{"station_id": 1}]), table(spark, "health_advice", [])
+    run = run_dashboard(store, stations, rows, both_families, advice, choice, weights)
+    shown = run.or_raise().outputs["dashboard"].first()
+    assert (shown.aqi, shown.category, shown.best_aqi) == (estimate, category, 41)
+
+
+def test_choices_that_are_not_on_offer_and_weights_without_a_sum_are_refused(spark, store):
+    rows = table(spark, "observations", loads(ozone=[1.0]))
+    for wish in ({"choice": "oracle"}, {"choice": "network"}, {"weights": {"classical": 0}}):
+        run = run_prediction(store, rows, [linear_model(0)], AS_OF, **wish)
+        assert isinstance(run.failure, ValueError)
+    assert isinstance(run_model_choices(store, rows, [], AS_OF).failure, NoModelError)
+
+    run = run_model_choices(store, rows, [linear_model(0)], AS_OF).or_raise()
+    assert run.facts["choices"] == ["classical", "ensemble", "best"]
+    assert values(run.outputs["outlook"], "datetime")[2:4] == [AS_OF, AS_OF.replace(hour=13)]
