@@ -5,7 +5,6 @@ inside a document, and the cuts with the least total cost are chosen. Ranges of
 apart, each by one task, a few million ids at a time.
 """
 
-import os
 from collections import defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -151,8 +150,6 @@ def _runs(
     definition: str, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[int, list[_Document]]]:
     """Encoded documents of one shard at a time, in runs that fit in memory."""
-    # Spark already gives every core a task.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     encoder, end = word_encoder(definition), np.array([end_id], np.uint32)
     run, held, current = [], 0, None
     for batch in batches:

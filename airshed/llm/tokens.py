@@ -1,6 +1,7 @@
 """Token ids and sentence ends, for tokenizers that drop white space."""
 
 import re
+from array import array
 from functools import lru_cache
 from itertools import islice
 
@@ -14,23 +15,28 @@ CACHED_WORDS = 600_000
 # Set on the last id of a word that ends a sentence.
 _ENDS_SENTENCE = 1 << 31
 _SENTENCE_END = re.compile(r"""[.!?…。！？]["'”’»)\]]{0,3}$""")
-_PROBE = "Two  words,\nthen a\tline's 10 ends. "
 
+# Latin letters followed by punctuation, which is what most words are.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PLAIN_WORD = re.compile(f'([{_LETTERS}]+)([!"#$%&()*,.:;?]*)')
+_PROBE = f"Two  words,\nthen a\tline's 10 ENDS!! {_LETTERS}. "
 
-class WordEncoder:
+
+class WordEncoder(dict[bytes, bytes]):
     """Encodes each distinct word once, which is several times faster than encoding running text.
 
     The ids are the tokenizer's own, provided that it treats words apart and drops the white space
-    between them. One that does not is refused.
+    between them; one that does not is refused. If it also ignores case and splits off punctuation,
+    the forms of a plain word share one entry, and go straight to its model.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        expected = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        if self.encode(_PROBE.encode())[0].tolist() != expected:
+        self._model, splitter = self._tokenizer.model, self._tokenizer.pre_tokenizer
+        self._spelling = {ord(c): splitter.pre_tokenize_str(c)[0][0] for c in _LETTERS if splitter}
+        if not (self._agrees(shares_forms=True) or self._agrees(shares_forms=False)):
             raise ValueError("the tokenizer must treat words apart and drop white space")
 
     def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -38,26 +44,31 @@ class WordEncoder:
         marked = np.frombuffer(b"".join(map(self._marked_ids, pieces(text))), np.uint32)
         return marked & (_ENDS_SENTENCE - 1), np.flatnonzero(marked >= _ENDS_SENTENCE) + 1
 
-    def _marked_ids(self, piece: bytes) -> bytes:
-        if len(self._known) > CACHED_WORDS:
-            # Common words come early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), CACHED_WORDS // 2))
-        words = piece.split()
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        self._learn(list({words[place] for place in missing}))
-        for place in missing:
-            found[place] = self._known[words[place]]
-        return b"".join(found)
-
-    def _learn(self, words: list[bytes]) -> None:
-        texts = [word.decode(errors="replace") for word in words]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        for word, text, encoding in zip(words, texts, encodings, strict=True):
-            ids = encoding.ids
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if not (plain := self._shares_forms and _PLAIN_WORD.fullmatch(text)):
+            ids = array("I", self._tokenizer.encode(text, add_special_tokens=False).ids)
             if ids and _SENTENCE_END.search(text):
                 ids[-1] |= _ENDS_SENTENCE
-            self._known[word] = np.array(ids, np.uint32).tobytes()
+        elif (letters := plain[1].lower()) != text:
+            ids = self[letters.encode()] + self[plain[2].encode()]
+        else:
+            tokens = self._model.tokenize(text.translate(self._spelling))
+            ids = array("I", [token.id for token in tokens])
+        return self.setdefault(word, bytes(ids))
+
+    def _marked_ids(self, piece: bytes) -> bytes:
+        if len(self) > CACHED_WORDS:
+            # Common words come early, so the older half is the one worth keeping.
+            for word in list(islice(self, CACHED_WORDS // 2, None)):
+                del self[word]
+        return b"".join(map(self.__getitem__, piece.split()))
+
+    def _agrees(self, shares_forms: bool) -> bool:
+        self.clear()
+        self._shares_forms = shares_forms
+        expected = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        return self.encode(_PROBE.encode())[0].tolist() == expected
 
 
 @lru_cache(maxsize=1)
