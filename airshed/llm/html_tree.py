@@ -5,8 +5,8 @@ import re
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 
-# Deeper elements become siblings, which changes the layout but loses no text. Mere formatting, which
-# pages often leave open, is ignored from half this depth on.
+# Deeper elements become siblings, which changes the layout but loses no text. Mere formatting,
+# which pages often leave open, is ignored from half this depth on.
 MAX_DEPTH = 128
 
 # Classes of elements, as the HTML standard defines them.

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.operators.ranking import keep_first
 from airshed.session import materialize
 
 MAX_EXAMPLES = 50_000
@@ -19,7 +20,9 @@ def label_sample(labels: DataFrame, column: str, max_examples: int) -> DataFrame
     return F.broadcast(materialize(settled.orderBy(F.xxhash64("doc_id")).limit(max_examples)))
 
 
-def keep_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows, with all their columns, whose ``doc_id`` is chosen. Null counts as one id."""
-    ids = chosen.select(F.col("doc_id").alias("chosen_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["chosen_id"]), "left_semi")
+def keep_ids(docs: DataFrame, chosen: DataFrame, once: bool = False) -> DataFrame:
+    """The whole rows whose ``doc_id`` is chosen, or just one of each id. Null counts as an id."""
+    key = F.struct("doc_id").alias("key")
+    rows = docs.select(F.struct("*").alias("row"), key)
+    rows = keep_first(rows, ["key"], ["row.text"]) if once else rows
+    return rows.join(chosen.select(key), "key", "left_semi").select("row.*")

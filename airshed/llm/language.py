@@ -83,15 +83,13 @@ def train_languages(docs: DataFrame, address_bits: int = ADDRESS_BITS) -> Langua
 
     rate = F.col("n") / F.col("size")
     addresses = [F.shiftright("feature", shift) for shift in _PROBE_SHIFTS]
+    place = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
     words = (
         counts.join(F.broadcast(sizes), "lang")
         .withColumn("top_rate", F.max(rate).over(Window.partitionBy("feature")))
         .where((rate >= _MIN_RATE) & (rate * _MAX_RATIO >= F.col("top_rate")))
         .select("lang", F.explode(F.array(*addresses)).alias("address"))
-        .groupBy(
-            (F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1).alias("place"),
-            F.shiftright(F.pmod("address", F.lit(1 << address_bits)), 6).alias("word"),
-        )
+        .groupBy(place, F.shiftright(F.pmod("address", F.lit(1 << address_bits)), 6))
         .agg(F.expr("bit_or(shiftleft(1L, int(address & 63)))"))
     )
     places, word_numbers, bits = (column.to_numpy() for column in words.toArrow().columns)

@@ -27,7 +27,11 @@ _NAMES = {
     "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0"],
     "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0"],
 }
-_NOTICES = ("Licensed under the {}.", "Released under the {}.", "This work is licensed under the {}.")
+_NOTICES = (
+    "Licensed under the {}.",
+    "Released under the {}.",
+    "This work is licensed under the {}.",
+)
 
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are
 permitted provided that the following conditions are met: Redistributions of source code must retain

@@ -38,6 +38,7 @@ def scan_licenses(
 
     Among several matches a grant beats a mere reservation of rights, then the longer match wins,
     then the first license by name and the least id. ``templates`` has ``license`` and ``text``.
+    License files are compared whole; other files by each passage with a word such as "license".
     """
     templates = default_templates(files.sparkSession) if templates is None else templates
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
@@ -64,7 +65,8 @@ def scan_licenses(
     )
 
     placed = listed.select("file", _directory())
-    declared = own.where("is_license_file").groupBy(_directory()).agg(F.min("own").alias("inherited"))
+    license_files = own.where("is_license_file")
+    declared = license_files.groupBy(_directory()).agg(F.min("own").alias("inherited"))
     inherited = _nearest_declared(placed.select("directory").distinct(), declared)
     found = look_up(placed.join(own, "file", "left"), inherited, ["directory"])
     chosen = F.coalesce("own", "inherited")
@@ -99,7 +101,7 @@ def _passages(text: Column, is_license_file: Column) -> Column:
 def _term_frequencies(rows: DataFrame, *key: str) -> DataFrame:
     """Words and version numbers with their damped counts. 2.0 reads as 2, licence as license."""
     plain = F.regexp_replace(F.lower("text"), r"(?<=\d)\.0\b", "")
-    terms = F.regexp_extract_all(F.replace(plain, F.lit("licenc"), F.lit("licens")), F.lit(_TERM), 0)
+    terms = F.regexp_extract_all(F.regexp_replace(plain, "licenc", "licens"), F.lit(_TERM), 0)
     each = rows.select(*key, F.explode(terms).alias("term"))
     return each.groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
@@ -134,11 +136,12 @@ def _best_templates(passages: DataFrame, templates: DataFrame, min_cosine: float
     )
     hashed = passages.withColumn("passage", F.xxhash64("text"))
     overlap = F.sum(F.col("weight") * F.col("unit"))
+    cosine = overlap / F.max("norm")
     scored = (
         vectors(_term_frequencies(hashed, "passage"), "passage")
         .join(F.broadcast(unit), "term")
         .groupBy("passage", "license", "template")
-        .agg(F.round(overlap, 6).alias("overlap"), F.round(overlap / F.max("norm"), 6).alias("cosine"))
+        .agg(F.round(overlap, 6).alias("overlap"), F.round(cosine, 6).alias("cosine"))
         .where(F.col("cosine") >= min_cosine)
     )
     return keep_first(scored, ["passage"], [F.desc("cosine"), "license"]).drop("template")
@@ -155,5 +158,6 @@ def _nearest_declared(directories: DataFrame, declared: DataFrame) -> DataFrame:
     depth = F.explode(F.sequence(F.lit(0), F.size("directory"))).alias("depth")
     ancestors = directories.dropna().select("directory", depth)
     ancestors = ancestors.withColumn("ancestor", F.slice("directory", 1, F.col("depth")))
-    above = look_up(ancestors, declared.withColumnRenamed("directory", "ancestor"), ["ancestor"], "inner")
+    declared = declared.withColumnRenamed("directory", "ancestor")
+    above = look_up(ancestors, declared, ["ancestor"], "inner")
     return keep_first(above, ["directory"], [F.desc("depth")]).select("directory", "inherited")

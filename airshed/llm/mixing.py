@@ -73,7 +73,8 @@ def _origin() -> Column:
 
 
 def _plan(docs: DataFrame, weights: DataFrame, max_repeats: int) -> DataFrame:
-    sized = materialize(docs.select("doc_id", _origin(), word_count("text").alias("size"), _row_hash()))
+    size = word_count("text").alias("size")
+    sized = materialize(docs.select("doc_id", _origin(), size, _row_hash()))
     histogram = materialize(sized.groupBy("origin", "size").agg(F.sum("size").alias("words")))
     sources = _solve_tilts(histogram, _targets(histogram, weights, max_repeats), max_repeats)
     rated = sized.join(sources, "origin").select(
@@ -88,7 +89,7 @@ def _exact_sum(value: Column) -> Column:
 
 
 def _targets(histogram: DataFrame, weights: DataFrame, max_repeats: int) -> DataFrame:
-    """Each source's ``target``, found by raising the words per unit of weight until all are used."""
+    """Each source's ``target``, from raising the words per unit of weight until all are used."""
     size, weight = F.col("size"), F.col("weight")
     given = weights.where((weight > 0) & (weight < float("inf"))).select(_origin(), "weight")
     sources = materialize(

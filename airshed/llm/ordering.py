@@ -22,11 +22,12 @@ def running_total(
     Ranges of the order are summed apart, and only one total per range is collected. The input is
     read twice, so it should be cheap to compute.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order)
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
     totals = dict(ranged.groupBy("_range").agg(F.sum(value)).collect())
-    before = accumulate((totals.get(place, 0) for place in range(max(totals, default=0))), initial=0)
+    before = [0, *accumulate(totals.get(place, 0) for place in range(max(totals, default=0)))]
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    total = _constants(list(before))[F.col("_range")] + F.sum(value).over(so_far)
+    total = _constants(before)[F.col("_range")] + F.sum(value).over(so_far)
     return ranged.withColumn(name, total).drop("_range")
 
 
@@ -47,7 +48,7 @@ class Shards:
     @classmethod
     def of(cls, rows: DataFrame, id_column: str, weight: Column, capacity: int) -> Self:
         """Ranges of ``capacity`` each, or heavier ones if there would be over ``MAX_SHARDS``."""
-        weight = (F.coalesce(weight, F.lit(0))).cast("bigint").alias("weight")
+        weight = F.coalesce(weight, F.lit(0)).cast("bigint").alias("weight")
         weights = materialize(rows.select(F.col(id_column).alias("id"), weight).dropna())
         total = weights.agg(F.sum("weight")).first()[0] or 0
         capacity = max(capacity, total // MAX_SHARDS + 1)

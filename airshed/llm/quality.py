@@ -81,7 +81,8 @@ def resample_by_quality(
     models = _fit_models(labelled)
     log_weight = per_text(models.log_weight, "double", "text", F.col("in_target"))
     weights = materialize(labelled.select("doc_id", "label", log_weight.alias("log_weight")))
-    return gumbel_top_k(weights.drop("label"), _sample_size(weights) if size is None else size, seed)
+    size = _sample_size(weights) if size is None else size
+    return gumbel_top_k(weights.drop("label"), size, seed)
 
 
 def keep_quality(docs: DataFrame, labels: DataFrame, size: int | None = None) -> DataFrame:

@@ -76,7 +76,9 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document's tokens lie in sequences of 4,096, with a checksum per piece."""
     pieces = pack_documents(read_corpus_table(spark, folder, "documents"), default_tokenizer())
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,8 +75,8 @@ def top_k_search(
     """Each query's k best rows, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both inputs have ``vec_id`` and an integer ``vector``. A query never finds its own id, and ties
-    go to the smaller id. Rows with a null id, vector or component take no part, and of rows with one
-    id the greatest vector counts. Short vectors end in zeros, and scores stop at bigint's limits.
+    go to the smaller id. Rows with a null id, vector or component take no part, and of rows with
+    one id the greatest vector counts. Short vectors end in zeros; scores stop at bigint's limits.
     """
     ship_package(rows.sparkSession)
     rows, queries = materialize(_usable(rows)), materialize(_usable(queries))

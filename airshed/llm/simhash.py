@@ -21,7 +21,6 @@ from airshed.llm.components import as_stars, connected_components
 from airshed.llm.labels import keep_ids
 from airshed.llm.text import per_text, shingle_hashes
 from airshed.operators.joins import look_up
-from airshed.operators.ranking import keep_first
 from airshed.session import materialize, ship_package
 
 BITS = 64
@@ -65,7 +64,7 @@ def drop_near_duplicates(
     """The row with the least id of each group, whole. Of rows that share that id, one stays."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return keep_first(keep_ids(docs, first), ["doc_id"], ["text"])
+    return keep_ids(docs, first, once=True)
 
 
 def group_fingerprints(
@@ -92,10 +91,11 @@ def _tiles(distinct: DataFrame, segments: int, tile_size: int) -> DataFrame:
         first = BITS * place // segments
         width = BITS * (place + 1) // segments - first
         value = F.shiftrightunsigned(F.shiftleft("fingerprint", BITS - first - width), BITS - width)
-        return F.struct(F.lit(first).alias("first"), F.lit(width).alias("width"), value.alias("value"))
+        return F.struct(F.lit(first), F.lit(width), value)
 
     bucket = ["first", "width", "value"]
-    cut = distinct.select("fingerprint", F.inline(F.array(*map(segment, range(segments)))))
+    each = F.inline(F.array(*map(segment, range(segments)))).alias(*bucket)
+    cut = distinct.select("fingerprint", each)
     sizes = cut.groupBy(bucket).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     tile = F.pmod(F.xxhash64("fingerprint"), F.coalesce("tiles", F.lit(1))).cast("int")
     placed = look_up(cut, sizes.where("tiles > 1"), bucket).withColumn("tile", tile)

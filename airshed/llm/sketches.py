@@ -1,8 +1,8 @@
 """Document fingerprints as bottom-k sketches of shingle hashes (Broder, 1997).
 
 A sketch is a sorted array of the ``size`` least distinct hashes, each of 63 bits. It is a uniform
-sample of the shingles that any two texts draw alike, and holds them all if there are fewer. Sketches
-can be compared or merged only if they were made with the same settings.
+sample of the shingles that any two texts draw alike, and holds them all if there are fewer.
+Sketches can be compared or merged only if they were made with the same settings.
 """
 
 from functools import partial

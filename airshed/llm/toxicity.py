@@ -58,7 +58,8 @@ def train_toxicity(
     per term. Only those bits are collected: 26 MB at most, at the default bounds. Without any
     label, the model gives every text a score near 0.
     """
-    examples = docs.select("doc_id", "text").join(label_sample(labels, "toxic", max_examples), "doc_id")
+    sample = label_sample(labels, "toxic", max_examples)
+    examples = docs.select("doc_id", "text").join(sample, "doc_id")
     terms = _telling_terms(examples, max_terms)
     bits = per_text(partial(_packed_presence, terms), "binary", "text").alias("bits")
     reduced = examples.select("doc_id", "label", bits).groupBy("doc_id", "label").agg(F.max("bits"))

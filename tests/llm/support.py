@@ -12,8 +12,8 @@ from airshed.session import small_table
 from tests.support import data_folder
 
 # Names that the operators use for their own columns.
-CLASHING = """score label fingerprint component_id size copies copy shard sketch guess key row origin
-    weight feature n selected license rank chosen_id identity""".split()
+CLASHING = """score label fingerprint component_id size copies copy shard sketch guess key row
+    origin weight feature n selected license rank chosen_id identity""".split()
 
 
 def prose(seed: int, words: int, letters: str = "aeinorst") -> str:

@@ -7,10 +7,11 @@ from xxhash import xxh64_intdigest
 
 from airshed.llm import text
 from airshed.llm.components import as_stars, connected_components
-from airshed.llm.labels import label_sample
+from airshed.llm.labels import keep_ids, label_sample
 from airshed.llm.ordering import Shards, running_total
 from airshed.session import small_table
-from tests.llm.support import prose, shingles
+from tests.llm.support import documents, prose, shingles
+from tests.support import final_plan
 
 
 @pytest.mark.parametrize("words", [0, 1, 3, 4, 5, 200])
@@ -55,3 +56,11 @@ def test_a_label_sample_is_bounded_and_has_one_label_per_document(spark):
     labels = small_table(spark, rows, "doc_id bigint, toxic int")
     assert sorted(label_sample(labels, "toxic", 9).collect()) == [(1, True), (3, False), (4, False)]
     assert label_sample(labels, "toxic", 2).count() == 2
+
+
+def test_keeping_one_row_of_each_chosen_id_shuffles_the_texts_once(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = documents(spark, [(1, "b"), (1, "a"), (2, "c"), (None, "d")])
+    kept = keep_ids(docs, documents(spark, [(1, ""), (None, "")]), once=True)
+    assert sorted(row.text for row in kept.collect()) == ["a", "d"]
+    assert final_plan(kept).count("Exchange") == 2

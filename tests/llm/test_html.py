@@ -12,7 +12,10 @@ from tests.support import data_folder
 
 # Made up for the test, some with deliberately broken markup.
 PAGES = {
-    "blocks": ("<h1>T</h1><p>a\n  b<p>c<br>d</p><div>e</div><div>f</div>", "T\n\na b\n\nc\nd\n\ne\nf"),
+    "blocks": (
+        "<h1>T</h1><p>a\n  b<p>c<br>d</p><div>e</div><div>f</div>",
+        "T\n\na b\n\nc\nd\n\ne\nf",
+    ),
     "inline": ("un<b>bro</b>ken <i> and </i> 1 < 2 &amp; 3&nbsp;m", "unbroken and 1 < 2 & 3 m"),
     "head": ('<head><title>t</title><script>x="</p><!--"</script><p>a<!-- <p>b -->c', "ac"),
     "lists": (
@@ -22,7 +25,8 @@ PAGES = {
     "definitions": ("<dl><dt>term<dd>meaning<dt>next</dl>", "term\n  meaning\nnext"),
     "preformatted": ("a<pre>\n x  y\n\n  z\n</pre>b", "a\n\n x  y\n\n  z\n\nb"),
     "table": (
-        "<table><caption>Sizes</caption><th>name<th>n<tr><td>漢<td>1<tr><td>a<br>bbbbbb<td>22</table>",
+        "<table><caption>Sizes</caption><th>name<th>n"
+        "<tr><td>漢<td>1<tr><td>a<br>bbbbbb<td>22</table>",
         "Sizes\nname    n\n漢      1\na       22\nbbbbbb",
     ),
     "spans": (
@@ -32,9 +36,13 @@ PAGES = {
     "nested table": ("<table><td>a<td><table><td>b<td>c</table><td>d</table>", "a  b  c  d"),
     "stray text": ("<table>x<tfoot><td>z<tbody><td>y</table>", "x\ny\nz"),
     "hidden": ('<p hidden>a<p>b<span style="DISPLAY: none">c</span><template>d</template>', "b"),
-    "shown again": ('<div style="visibility:hidden">a<b style="visibility:visible">b</b></div>', "b"),
+    "shown again": (
+        '<div style="visibility:hidden">a<b style="visibility:visible">b</b></div>',
+        "b",
+    ),
     "style sheet": (
-        "<style>.x,#y{display:none}@media print{p{display:none}}</style><p class='w x'>a<p id=y>b<p>c",
+        "<style>.x,#y{display:none}@media print{p{display:none}}</style>"
+        "<p class='w x'>a<p id=y>b<p>c",
         "c",
     ),
     "closed": ("<details><summary>s</summary>a</details><dialog>b</dialog>", "s"),

@@ -52,7 +52,8 @@ def test_files_state_a_license_or_inherit_the_nearest(spark, no_python):
 
 
 def test_own_templates_and_a_license_at_the_root(spark):
-    templates = small_table(spark, [("House", "Keep it in the family.")], "license string, text string")
+    house_rule = "House", "Keep it in the family."
+    templates = small_table(spark, [house_rule], "license string, text string")
     files = small_table(spark, [(1, "LICENSE", "keep it in the family"), (2, "a/b", "")], SCHEMA)
     found = scan_licenses(files, templates).select("license", "cosine").collect()
     assert found == [("House", 1)] * 2

@@ -32,7 +32,8 @@ def test_ties_are_settled_alike_across_blocks_shards_and_groups(spark):
 
 def test_most_blocks_are_skipped_where_neighbouring_ids_are_alike():
     random = np.random.default_rng(1)
-    vectors = random.integers(-99, 99, (50, 8)).repeat(64, axis=0) + random.integers(5, size=(3200, 8))
+    vectors = random.integers(-99, 99, (50, 8)).repeat(64, axis=0)
+    vectors += random.integers(5, size=vectors.shape)
     index = BlockIndex(np.arange(3200), vectors)
     ids, _ = index.search(vectors[100], 100, 10)
     assert ids.tolist() == [hit[2] for hit in best(vectors, 100, 10)]
