@@ -171,8 +171,8 @@ class Histories:
     def overlapping_segments(self, reach: int, remembered: Sequence[str] = ()) -> DataFrame:
         """The segments, each preceded by what it needs from earlier ones, marked as borrowed.
 
-        That is the last ``reach`` rows and, just out of reach before them, one timeless row with the
-        last known value of each ``remembered`` column, however long ago that was.
+        That is the last ``reach`` rows and, just out of reach before them, one timeless row with
+        the last known value of each ``remembered`` column, however long ago that was.
         """
         size = self.segment_rows
         if reach > size:

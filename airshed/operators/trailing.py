@@ -125,8 +125,8 @@ def fill_gaps(histories: Histories, features: Sequence[Trailing] = ()) -> Histor
 def newest_filled(histories: Histories, count: int, features: Sequence[Trailing] = ()) -> DataFrame:
     """Each station's newest ``count`` rows of :func:`fill_gaps`; older rows never leave a task."""
     ends = _fill_histories(histories, features, newest=count)
-    newest = ends.transform(lambda rows: rows, lambda rows: newest_rows(rows, count).drop("recency"))
-    return newest.rows()
+    ends = ends.transform(lambda rows: rows, lambda rows: newest_rows(rows, count).drop("recency"))
+    return ends.rows()
 
 
 def _fill_histories(

@@ -67,7 +67,7 @@ class KeyedTable:
         return self._ledger.newest(label) is not None
 
     def label_before(self, label: str) -> str:
-        """The label of the last write that changed the rows before a labelled one, if it has one."""
+        """The label, if any, of the last write that changed the rows before a labelled one."""
         entry = self._ledger.newest(before=self._number_of(label))
         return _last_label(entry) if entry else ""
 

@@ -78,7 +78,9 @@ class Ledger:
     def last_number(self) -> int:
         return newest.number if (newest := self.newest()) else 0
 
-    def add(self, write: Callable[[str], None], label: str = "", span: int = 1, **manifest) -> Entry:
+    def add(
+        self, write: Callable[[str], None], label: str = "", span: int = 1, **manifest
+    ) -> Entry:
         """Let ``write`` fill a new folder, then seal it under the last of ``span`` new numbers."""
         number = self.last_number() + span
         name = f"{number:06d}-{label}-{uuid.uuid4().hex[:8]}"

@@ -30,7 +30,7 @@ _MODEL_SCHEMA = """
 _TREE_ARRAYS = ("feature", "value", "step")
 _TREE_SCHEMA = "tree bigint, feature array<smallint>, value array<double>, step array<int>"
 
-# Scaled inputs of 1 pass through the layers. They are positive, so every layer's input is rectified.
+# Scaled inputs of 1 pass through the layers. Being positive, they may be rectified like the rest.
 _PROBE = """
     aggregate(layers, array_repeat(1d, size(feature_columns)), (inputs, layer) ->
         zip_with(layer.weights, layer.bias, (weights, bias) -> aggregate(
@@ -114,8 +114,11 @@ class ModelRegistry:
         for family, count in counts.items():
             ledger = self._ledger(family)
             version = (F.col("registry_version") + ledger.last_number() + 1).cast("int")
-            rows = placed.where(F.col("model_type") == family).withColumn("registry_version", version)
-            rows = rows.withColumnRenamed("model_version", "source_version")
+            rows = (
+                placed.where(F.col("model_type") == family)
+                .withColumn("registry_version", version)
+                .withColumnRenamed("model_version", "source_version")
+            )
             ledger.add(partial(_write_models, rows), span=count)
         return counts
 

@@ -90,7 +90,7 @@ class Store:
             self.raw.save(rows.alias("incoming").join(stored, is_beaten, "left_anti"), label)
 
     def restore_raw(self) -> None:
-        """Rebuild a lost or empty raw stage from its snapshot, and add rows that it failed to take."""
+        """Rebuild a lost or empty raw stage from its snapshot, and add rows it failed to take."""
         if self.raw.table().is_empty() and (history := self.snapshots.last_full()) is not None:
             self.raw.save(stored_as_raw(history, "snapshot"))
         self._merge_stand_ins()

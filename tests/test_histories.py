@@ -138,7 +138,7 @@ def test_a_lookback_remembers_the_last_value_across_any_distance(series, either_
 def test_lags_and_changes_stay_in_the_jvm(spark, either_layout):
     histories = Histories.current(table(spark, "observations", loads(ozone=[1.0] * 30)))
     for features in (lag_features, change_features):
-        plan = optimized_plan(features(histories))
+        plan = final_plan(features(histories))
         assert "Window" in plan
         assert "Arrow" not in plan
 

@@ -262,7 +262,8 @@ def test_prediction_and_dashboard_serve_the_chosen_model(
     assert (predicted.model_version, predicted.aqi) == (version, estimate)
     assert values(run.outputs["outlook"], "aqi")[::71] == [estimate, estimate + 5]
 
-    stations, advice = table(spark, "stations", [{"station_id": 1}]), table(spark, "health_advice", [])
+    stations = table(spark, "stations", [{"station_id": 1}])
+    advice = table(spark, "health_advice", [])
     run = run_dashboard(store, stations, rows, both_families, advice, choice, weights)
     shown = run.or_raise().outputs["dashboard"].first()
     assert (shown.aqi, shown.category, shown.best_aqi) == (estimate, category, 41)

@@ -24,7 +24,8 @@ def test_all_five_candidates_learn_the_index_and_each_family_has_one_best(spark)
 
 def test_a_full_run_describes_its_stage_models_and_prediction(spark):
     folder = data_folder("sf0.001")
-    [row], raw = training.full_training_run(spark, folder).collect(), sql_frame(HISTORICAL_BACKFILL, folder)
+    [row] = training.full_training_run(spark, folder).collect()
+    raw = sql_frame(HISTORICAL_BACKFILL, folder)
     assert row.final_status == "success"
     assert (row.raw_rows, row.engineered_rows, row.selected_features) == (len(raw), len(raw), 25)
     assert (row.first_datetime, row.last_datetime) == (raw.datetime.min(), raw.datetime.max())
@@ -41,7 +42,8 @@ def test_both_families_learn_another_label(spark):
     assert (rows.split == "unlabelled").equals(rows.label.isna())
 
     test = rows[rows.split == "test"]
-    scores = {name: r2(test.label, test[name]) for name in ("network_estimate", "classical_estimate")}
+    estimates = "network_estimate", "classical_estimate"
+    scores = {name: r2(test.label, test[name]) for name in estimates}
     assert min(scores.values()) > 0.6
     assert np.isfinite(rows[list(scores)]).all(axis=None)
     assert rows.best_estimate.equals(rows[max(scores, key=scores.get)])

@@ -13,7 +13,7 @@ from tests.support import NAN, body, hour, loads, payload, write_tables
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
     """Station 1 has four hours, the third corrected. Station 2 has an export, and 3 has nothing."""
-    log = loads(ozone=[10.0, 20.0, 0.0, None], us_aqi=[20, 60, 1, None], temperature=[NAN, 1, 2, 50])
+    log = loads(ozone=[10, 20, 0, None], us_aqi=[20, 60, 1, None], temperature=[NAN, 1, 2, 50])
     log += loads(first_hour=2, first_id=9, ozone=[80.0], us_aqi=[160])
     fetches = [(1, [3, 70]), (1, [70, 71]), (2, [1])]
     old, new = ({"station_id": 2, "created_at": hour(n)} for n in (0, 1))
@@ -51,7 +51,8 @@ def result(spark, folder):
     """Some columns of a query's rows, in order."""
 
     def run(query, *columns, where="true"):
-        return list(map(tuple, query(spark, folder).where(where).select(*columns).sort(*columns).collect()))
+        rows = query(spark, folder).where(where).select(*columns)
+        return list(map(tuple, rows.sort(*columns).collect()))
 
     return run
 
