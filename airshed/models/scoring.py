@@ -15,7 +15,7 @@ from airshed.models.model import FAMILIES, NETWORK, Model, estimate_all, numeric
 from airshed.models.split import split_examples
 from airshed.operators.features import engineer_features
 from airshed.operators.histories import Histories
-from airshed.schema import KEY, LABEL, STATION, quoted
+from airshed.schema import KEY, LABEL, STATION, TIME, quoted
 from airshed.session import materialize, small_table
 
 logger = logging.getLogger(__name__)

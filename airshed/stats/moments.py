@@ -86,7 +86,8 @@ class Spread:
 
     def filled(self, values: np.ndarray, rows: int) -> Spread:
         """The spread once every column is made up to so many rows with its fill value."""
-        return Spread.merge([self, Spread(rows - self.count, values, 0 * values, values, values)])
+        low, high = (np.where(self.count < rows, values, none) for none in (np.inf, -np.inf))
+        return Spread.merge([self, Spread(rows - self.count, values, 0 * values, low, high)])
 
     def __getitem__(self, columns: Sequence[int]) -> Spread:
         return Spread(*(part[columns] for part in astuple(self)))
