@@ -13,16 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.errors import AirshedError
-from airshed.llm.text import (
-    LOWER,
-    MARK,
-    characters,
-    count_features,
-    extend,
-    per_text,
-    pieces,
-    scramble,
-)
+from airshed.llm.text import LOWER, MARK, characters, count_features, extend, per_text, scramble
 from airshed.session import materialize
 
 UNDETERMINED = "und"
@@ -113,7 +104,12 @@ def keep_languages(
     wanted: Collection[str] | None = None,
     min_score: float = MIN_SCORE,
 ) -> DataFrame:
-    """The rows, whole, that read as a wanted language, by default any that was learned."""
+    """The rows, whole, that read as a wanted language, by default any that was learned.
+
+    If none was learned and none is asked for, there is nothing to judge by and all rows stay.
+    """
+    if wanted is None and not filters.languages:
+        return docs
     wanted = set(filters.languages if wanted is None else wanted)
 
     def accepts(text: bytes) -> bool:
@@ -125,8 +121,7 @@ def keep_languages(
 
 def _ngrams(text: bytes) -> Iterator[np.ndarray]:
     """Hashes of the n-grams of lower-case letters, with one blank for whatever lies between."""
-    for piece in pieces(text):
-        codes, kinds = characters(piece)
+    for codes, kinds in characters(text):
         if kinds.max() < LOWER:
             continue
         in_word = kinds >= MARK

@@ -22,7 +22,6 @@ from airshed.llm.text import (
     count_features,
     extend,
     per_text,
-    pieces,
     scramble,
     span_hashes,
 )
@@ -108,8 +107,7 @@ def _ngrams(text: bytes) -> Iterator[np.ndarray]:
     token before it, which exposes shouting and stuffing whatever the words.
     """
     last_token = last_shape = np.zeros(1, np.uint64)
-    for piece in pieces(text):
-        codes, kinds = characters(piece)
+    for codes, kinds in characters(text):
         edges = np.flatnonzero(np.diff(np.minimum(kinds, DIGIT)) != 0) + 1
         is_token = kinds[edges[:-1]] != SPACE
         starts, ends = edges[:-1][is_token], edges[1:][is_token]

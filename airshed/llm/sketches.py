@@ -48,7 +48,7 @@ def merge(first: Column, second: Column, size: int = SKETCH_SIZE) -> Column:
 def merge_by(parts: DataFrame, key: str, size: int = SKETCH_SIZE) -> DataFrame:
     """One ``sketch`` per key, null included, such as for a source or a work in many parts.
 
-    Spark applies the limit on the rank before the shuffle, so a task sends ``size`` hashes per key.
+    Spark limits the rank before it gathers a key, so each task sends it at most ``size`` hashes.
     """
     hashes = parts.select(F.col(key).alias("key"), F.explode_outer("sketch").alias("hash"))
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.asc_nulls_last("hash")))

@@ -62,11 +62,18 @@ def shingle_hashes(text: bytes, size: int) -> Iterator[np.ndarray]:
         yield np.array([xxh64_intdigest(b" ".join(words), SHINGLE_SEED)], np.uint64)
 
 
-def characters(piece: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The lower-case code point and the kind of each character, with a space added at each end."""
-    codes = np.frombuffer(f" {piece.decode(errors='replace')} ".encode("utf-32-le"), np.int32)
+def characters(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each piece's lower-case code points and kinds of character, with a space at both ends.
+
+    Scripts without spaces can make a piece of any length, which is then cut between characters.
+    """
     lowered, kinds = _character_tables()
-    return lowered.take(codes, mode="clip"), kinds.take(codes, mode="clip")
+    for piece in pieces(text):
+        decoded = piece.decode(errors="replace")
+        for start in range(0, len(decoded), 2 * PIECE_BYTES):
+            part = f" {decoded[start : start + 2 * PIECE_BYTES]} "
+            codes = np.frombuffer(part.encode("utf-32-le"), np.int32)
+            yield lowered.take(codes, mode="clip"), kinds.take(codes, mode="clip")
 
 
 @cache

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.labels import MAX_EXAMPLES, label_sample
-from airshed.llm.text import DIGIT, characters, count_features, per_text, pieces, span_hashes
+from airshed.llm.text import DIGIT, characters, count_features, per_text, span_hashes
 
 THRESHOLD = 0.3
 MAX_TERMS = 4096
@@ -82,8 +82,7 @@ def score_toxicity(
 
 
 def _terms(text: bytes) -> Iterator[np.ndarray]:
-    for piece in pieces(text):
-        codes, kinds = characters(piece)
+    for codes, kinds in characters(text):
         starts, ends = (np.flatnonzero(np.diff(kinds >= DIGIT)) + 1).reshape(-1, 2).T
         hashes = span_hashes(codes, starts, np.minimum(starts + _STEM_LENGTHS, ends))
         yield hashes.view(np.int64).ravel()

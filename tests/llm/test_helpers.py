@@ -23,11 +23,17 @@ def test_shingles_run_across_pieces(monkeypatch, words):
 
 
 def test_equal_spans_hash_alike_wherever_they_lie_and_in_any_case():
-    codes, _ = text.characters("Äbc äbc äcb".encode() + b"\xff")
+    [(codes, _)] = text.characters("Äbc äbc äcb".encode() + b"\xff")
     first, second, third = text.span_hashes(codes, np.array([1, 5, 9]), np.array([4, 8, 12]))
     assert first == second != third
 
 
+def test_text_without_spaces_comes_whole_in_bounded_pieces(monkeypatch):
+    monkeypatch.setattr(text, "PIECE_BYTES", 4)
+    found = [codes[1:-1].tolist() for codes, _ in text.characters("漢".encode() * 20)]
+    assert found == [[ord("漢")] * size for size in (8, 8, 4)]
+
+
 def test_a_running_total_crosses_ranges(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     totals = running_total(spark.range(100), [F.desc("id")], F.col("id"), "total")

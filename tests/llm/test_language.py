@@ -51,3 +51,4 @@ def test_an_empty_table_teaches_no_language(spark):
     filters = train_languages(documents(spark, []))
     assert filters.identify(b"words") == ("und", 0)
     assert identify_languages(documents(spark, []), filters).collect() == []
+    assert keep_languages(documents(spark, [(1, "words")]), filters).count() == 1
