@@ -135,6 +135,7 @@ def test_a_full_run_publishes_models_that_reproduce_their_scores(spark, store):
     candidates = [RandomForest(trees=10), Ridge(), replace(SIMPLE_NETWORK, epochs=5)]
     options = TrainingOptions(max_features=8, candidates=candidates)
     store.raw.save(hourly_frame(spark, us_aqi=[5.0]))
+    store.snapshots.write(store.load_series(), hour(0))
     landed = read_feeds(spark, data_folder("sf0.01"))
     run = run_full(store, *landed, AS_OF, options=options, outlook_hours=6, fresh_start=True)
     assert (run.or_raise().status, run.errors) == ("success", [])

@@ -1,4 +1,6 @@
-"""The training jobs with all five candidates at their default settings."""
+"""The networks and the training jobs, with all five candidates, at their default settings."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -10,9 +12,37 @@ from airshed.plans.ingest_sql import HISTORICAL_BACKFILL
 from tests.brute_force import r2
 from tests.support import data_folder, loads, sql_frame, write_tables
 
+NETWORKS = (
+    training.simple_network_regression,
+    training.deep_network_regression,
+    training.wide_network_regression,
+)
+
+
+@pytest.fixture(scope="module")
+def trained(spark):
+    """The result of a training query. All run side by side, as each is a chain of small jobs."""
+    queries = (
+        training.daily_training,
+        training.full_training_run,
+        training.custom_label_run,
+        *NETWORKS,
+    )
+    with ThreadPoolExecutor(len(queries)) as pool:
+        runs = {query: pool.submit(query, spark, data_folder("sf0.001")) for query in queries}
+        yield lambda query: runs[query].result()
+
+
+@pytest.mark.parametrize("query", NETWORKS)
+def test_each_network_predicts_held_out_hours(trained, query):
+    rows = trained(query).toPandas()
+    test = rows[rows.split == "test"]
+    assert np.isfinite(rows.prediction).all()
+    assert r2(test.us_aqi, test.prediction) > 0.8
+
 
-def test_all_five_candidates_learn_the_index_and_each_family_has_one_best(spark):
-    results = training.daily_training(spark, data_folder("sf0.001")).toPandas()
+def test_all_five_candidates_learn_the_index_and_each_family_has_one_best(trained):
+    results = trained(training.daily_training).toPandas()
     names = ["deep_network", "lasso", "random_forest", "ridge", "simple_network"]
     assert sorted(results.model_name) == names
     assert (results.test_r2 > 0.6).all()
@@ -22,9 +52,9 @@ def test_all_five_candidates_learn_the_index_and_each_family_has_one_best(spark)
     assert results.loss_ratio.notna().equals(is_network)
 
 
-def test_a_full_run_describes_its_stage_models_and_prediction(spark):
+def test_a_full_run_describes_its_stage_models_and_prediction(trained):
     folder = data_folder("sf0.001")
-    [row] = training.full_training_run(spark, folder).collect()
+    [row] = trained(training.full_training_run).collect()
     raw = sql_frame(HISTORICAL_BACKFILL, folder)
     assert row.final_status == "success"
     assert (row.raw_rows, row.engineered_rows, row.selected_features) == (len(raw), len(raw), 25)
@@ -34,9 +64,9 @@ def test_a_full_run_describes_its_stage_models_and_prediction(spark):
     assert min(row.classical_test_r2, row.network_test_r2) > 0
 
 
-def test_both_families_learn_another_label(spark):
+def test_both_families_learn_another_label(trained):
     folder = data_folder("sf0.001")
-    rows = training.custom_label_run(spark, folder).orderBy("station_id", "datetime").toPandas()
+    rows = trained(training.custom_label_run).orderBy("station_id", "datetime").toPandas()
     expected = sql_frame(f"from ({ENGINEERED_STAGE}) order by station_id, datetime", folder)
     np.testing.assert_array_equal(rows.label, expected.visibility)
     assert (rows.split == "unlabelled").equals(rows.label.isna())
