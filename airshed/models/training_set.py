@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -17,7 +17,7 @@ from airshed.models.model import Model
 from airshed.models.scaler import Scaler
 from airshed.models.split import FOLDS
 from airshed.schema import LABEL, quoted
-from airshed.stats.blocks import RowBlocks, fill_missing, merge_each
+from airshed.stats.blocks import RowBlocks, StoredColumns, fill_missing, merge_each
 from airshed.stats.draws import ROW_SEED, row_seed
 from airshed.stats.moments import Moments
 from airshed.stats.quantiles import exact_medians
@@ -57,7 +57,7 @@ class Fit:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached training rows with the statistics that all models start from.
+    """Training rows with the statistics that all models start from.
 
     Attributes:
         blocks: The rows as :class:`Examples`, nulls replaced by the exact training median.
@@ -77,15 +77,19 @@ class TrainingSet:
         """Prepare labelled rows that have a ``fold``, for the length of a ``with`` block.
 
         Args:
-            shuffled: Deal the rows at random to evenly sized partitions, as iterative fits need.
+            shuffled: Deal the rows at random to evenly sized partitions, as iterative fits need,
+                and cache them. Otherwise each of a few passes reads the rows, so store them first.
 
         Raises:
             NoDataError: If there are no rows.
         """
         columns = (*features, label)
         seeded = rows.select(*map(quoted, columns), "fold", row_seed().alias(ROW_SEED))
-        dealt = _deal(seeded) if shuffled else seeded
-        with RowBlocks.cached(dealt, seeded.columns, keep_partitions=shuffled) as blocks:
+        with (
+            RowBlocks.cached(_deal(seeded), seeded.columns)
+            if shuffled
+            else nullcontext(StoredColumns.of(seeded, seeded.columns))
+        ) as blocks:
             if not blocks.row_count:
                 raise NoDataError("there are no training rows")
             medians = np.nan_to_num(exact_medians(blocks, len(columns)).values)

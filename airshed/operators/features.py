@@ -6,9 +6,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airshed.functions.numbers import finite, finite_sql
+from airshed.operators.batches import BatchFunction
 from airshed.operators.cleaning import leaky_columns
 from airshed.operators.histories import Histories
-from airshed.operators.trailing import Trail, Trailing, add_trailing, fill_gaps, newest_filled
+from airshed.operators.trailing import (
+    Trail,
+    Trailing,
+    add_trailing,
+    fill_gaps,
+    map_filled,
+    newest_filled,
+)
 from airshed.schema import KEY, TRACKED_MEASURES, quoted
 
 # The lengths of the rolling frames and the distances of the lags, in rows.
@@ -112,6 +120,12 @@ CHANGES = tuple(
 )
 TRAILING = {feature.name: feature for feature in (*ROLLING, *LAGS, *CHANGES)}
 
+# Products, ratios and frame statistics, whose values seldom repeat.
+VARIED_FEATURES = (
+    *INTERACTIONS,
+    *(name for name, each in TRAILING.items() if each.statistic not in (Trail.lag, Trail.change)),
+)
+
 
 def calendar_features(hours: DataFrame) -> DataFrame:
     """The key with its calendar fields, cyclical encodings and time-of-day flags."""
@@ -191,6 +205,15 @@ def engineer_features(
     return filled.selectExpr(*KEY, *map(quoted, wanted))
 
 
+def map_engineered(histories: Histories, function: BatchFunction, schema: str) -> DataFrame:
+    """Pass the rows of :func:`engineer_features` through a function of Arrow batches.
+
+    This spares a consumer in Python two conversions of the wide rows.
+    """
+    wanted = engineered_columns(histories.columns)[len(KEY) :]
+    return map_filled(*_prepare(histories, wanted), function, schema)
+
+
 def unfilled_features(histories: Histories, names: Sequence[str]) -> DataFrame:
     """The named features and columns before gaps are filled.
 

@@ -25,7 +25,7 @@ from airshed.models.training_set import TrainingSet
 from airshed.plans import inputs
 from airshed.plans.inputs import AS_OF
 from airshed.schema import KEY, LABEL, MEASURES, PREDICTORS, STATION, TIME
-from airshed.session import small_table
+from airshed.session import materialize, small_table
 from airshed.sources.tables import read_feeds, read_loads, read_table
 
 _TEST_SCORES = ("test_r2", "test_rmse", "test_mae")
@@ -47,7 +47,8 @@ _RUN_SUMMARY = {
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     """The side and fold of every labelled hour."""
-    return _examples(spark, folder).select(*KEY, LABEL, "bucket", "split", "fold")
+    examples = split_examples(inputs.series(spark, folder))
+    return examples.select(*KEY, LABEL, "bucket", "split", "fold")
 
 
 def feature_standardization(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +109,7 @@ def per_station_ridge(spark: SparkSession, folder: str) -> DataFrame:
 def time_cutoff_backtest(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The errors on each day of this month of a ridge model trained on the months before."""
     examples = split_by_time(inputs.series(spark, folder), inputs.month_start(as_of))
-    estimates = _estimates(examples, Ridge())
+    estimates = _estimates(materialize(examples), Ridge())
     train_rows = F.lit(training_rows(estimates).count()).cast("bigint")
     return (
         estimates.where(F.col("split") == "test")
@@ -200,7 +201,8 @@ def incremental_refresh_run(
 
 
 def _examples(spark: SparkSession, folder: str) -> DataFrame:
-    return split_examples(inputs.series(spark, folder))
+    """The split series, stored once, since fitting, judging and scoring all read it."""
+    return materialize(split_examples(inputs.series(spark, folder)))
 
 
 def _logged_results(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -60,15 +60,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Write rows to shared scratch space and read them back, in another session if one is given.
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Write rows to shared scratch space as Parquet, with any writer options, and read them back.
 
     Unlike a cache, the copy survives lost executors, can be read column by column, and tells
     the planner its true size.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**options or {}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

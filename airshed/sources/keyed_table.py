@@ -38,6 +38,7 @@ class KeyedTable:
             without such columns, the later write wins.
         monthly: Partition by the month of ``datetime``, which must be part of the key.
         max_writes: Recent changes are folded into one once a read would have to open more writes.
+        varied: Columns whose values seldom repeat, for which writing tries no dictionary.
     """
 
     def __init__(
@@ -48,6 +49,7 @@ class KeyedTable:
         version: Sequence[str] = (),
         monthly: bool = False,
         max_writes: int = 16,
+        varied: Collection[str] = (),
     ):
         self.spark = spark
         self.path = path
@@ -55,6 +57,7 @@ class KeyedTable:
         self.version = version
         self.monthly = monthly
         self.max_writes = max_writes
+        self._options = {f"parquet.enable.dictionary#{name}": "false" for name in varied}
         self._ledger = Ledger(spark, path)
         self._scans: dict[str, tuple[DataFrame, list[int]]] = {}
 
@@ -157,7 +160,8 @@ class KeyedTable:
                 .write.partitionBy(_PERIOD)
             )
         schema = rows.schema.toNullable().jsonValue()
-        self._ledger.add(writer.parquet, label, schema=schema, replaces_from=replaces_from, **more)
+        write = writer.options(**self._options).parquet
+        self._ledger.add(write, label, schema=schema, replaces_from=replaces_from, **more)
         if replaces_from:
             self._scans.clear()
 

@@ -1,6 +1,7 @@
 """Stages: named, versioned tables keyed by station and hour."""
 
 import logging
+from collections.abc import Collection
 from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,16 @@ class Stage:
     Args:
         monthly: Partition by month. That suits a stage that takes upserts or is read by date; one
             that is always rebuilt and read whole is better off without the extra shuffle.
+        varied: Columns whose values seldom repeat.
     """
 
-    def __init__(self, spark: SparkSession, path: str, monthly: bool = True):
+    def __init__(
+        self, spark: SparkSession, path: str, monthly: bool = True, varied: Collection[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self.monthly = monthly
+        self.varied = varied
         self._tables: dict[int, KeyedTable] = {}
 
     def versions(self) -> list[int]:
@@ -35,7 +40,7 @@ class Stage:
         version = version or max(self.versions(), default=1)
         if version not in self._tables:
             self._tables[version] = KeyedTable(
-                self.spark, f"{self.path}/v{version}", KEY, monthly=self.monthly
+                self.spark, f"{self.path}/v{version}", KEY, monthly=self.monthly, varied=self.varied
             )
         return self._tables[version]
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from airshed.errors import LayoutError, NoDataError
 from airshed.operators.cleaning import LayoutDifference
+from airshed.operators.features import VARIED_FEATURES
 from airshed.operators.merging import stored_as_raw
 from airshed.schema import KEY, PROVENANCE, TIME
 from airshed.session import cached
@@ -41,7 +42,7 @@ class Store:
         self.runs = Ledger(spark, f"{root}/runs")
 
     def stage(self, name: str, monthly: bool = True) -> Stage:
-        return Stage(self.spark, f"{self.root}/stages/{name}", monthly)
+        return Stage(self.spark, f"{self.root}/stages/{name}", monthly, VARIED_FEATURES)
 
     def table(
         self, name: str, key: Sequence[str] = (), version: Sequence[str] = (), monthly: bool = False

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from airshed.operators.batches import Batches, as_matrix, map_batches, map_each_group
 from airshed.schema import quoted
+from airshed.session import materialize
 
 # Where blocks are cached. NONE reads the input again in every pass, for when they would not fit
 # the executors' disks.
@@ -24,13 +25,11 @@ STORAGE_SETTING = "spark.airshed.blockStorage"
 
 _BLOCK_SCHEMA = "height int, block binary"
 _BLOCK_ROWS = 20_000
+_RUN_BYTES = 4096
 
 # The most summaries that are merged in one place, be it a task or the caller.
 MERGE_FAN_IN = 16
 
-# Passes join small partitions up to about this many rows, since each task yields a summary.
-_TASK_ROWS = 2_000_000
-
 
 @dataclass(frozen=True)
 class RowBlocks:
@@ -48,9 +47,7 @@ class RowBlocks:
 
     @classmethod
     @contextmanager
-    def cached(
-        cls, rows: DataFrame, columns: Sequence[str], keep_partitions: bool = False
-    ) -> Iterator[RowBlocks]:
+    def cached(cls, rows: DataFrame, columns: Sequence[str]) -> Iterator[RowBlocks]:
         """Pack and cache a few columns for the length of a ``with`` block."""
         numbers = _as_doubles(rows, columns)
         packed = map_batches(numbers, lambda batches: map(_pack, batches), _BLOCK_SCHEMA)
@@ -59,12 +56,7 @@ class RowBlocks:
         try:
             totals = packed.select("height", F.spark_partition_id().alias("part"))
             row_count, last = totals.agg(F.sum("height"), F.max("part")).first()
-            row_count, partitions = row_count or 0, (last or 0) + 1
-            cores = packed.sparkSession.sparkContext.defaultParallelism
-            enough = max(cores, math.ceil(row_count / _TASK_ROWS))
-            tasks = partitions if keep_partitions else min(partitions, enough)
-            blocks = packed.coalesce(tasks) if tasks < partitions else packed
-            yield cls(blocks.select("block"), len(columns), row_count, tasks)
+            yield cls(packed.select("block"), len(columns), row_count or 0, (last or 0) + 1)
         finally:
             packed.unpersist()
 
@@ -159,6 +151,34 @@ class StoredColumns(RowBlocks):
         return [_finite_matrix(batch)]
 
 
+class StoredRuns(StoredColumns):
+    """Stored columns whose cells are runs of values, so that the JVM handles no single value."""
+
+    @staticmethod
+    def schema(width: int) -> str:
+        return ", ".join(f"c{place} binary" for place in range(width))
+
+    @staticmethod
+    def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Numeric columns in that schema."""
+        size = 8 * len(batch)
+        borders = np.append(np.arange(0, size, _RUN_BYTES), size).astype(np.int32)
+        buffers = ([None, *map(pa.py_buffer, (borders, each))] for each in _finite_matrix(batch).T)
+        runs = [pa.Array.from_buffers(pa.binary(), len(borders) - 1, each) for each in buffers]
+        return pa.record_batch(runs, [f"c{place}" for place in range(len(runs))])
+
+    @classmethod
+    def store(cls, packed: DataFrame) -> StoredRuns:
+        stored = materialize(packed, {"parquet.enable.dictionary": "false"})
+        parts = stored.select(F.length("c0").alias("size"), F.spark_partition_id().alias("part"))
+        size, last = parts.agg(F.sum("size"), F.max("part")).first()
+        return cls(stored, len(stored.columns), (size or 0) // 8, (last or 0) + 1)
+
+    @staticmethod
+    def _decode(batch: pa.RecordBatch, width: int) -> Iterable[np.ndarray]:
+        return [np.stack([np.frombuffer(b"".join(runs.to_pylist())) for runs in batch.columns]).T]
+
+
 def merge_each[T](merge: Callable[[list[T]], T]) -> Callable[[list[Sequence[T]]], list[T]]:
     """Turn a merge of summaries into a merge of equally long lists of them."""
     return lambda parts: [merge(list(matching)) for matching in zip(*parts, strict=True)]

@@ -77,10 +77,17 @@ def sketch_columns(blocks: RowBlocks, columns: int, size: int = SKETCH_SIZE) ->
     return [tally for _, tally in sketches.values()]
 
 
-def exact_medians(blocks: RowBlocks, columns: int, size: int = SKETCH_SIZE) -> Medians:
-    """The medians of the first columns; for an even count, the mean of the middle two."""
-    sketches = _sketch_ranges(blocks, [_Range(column) for column in range(columns)], size)
-    counts = [tally.total for _, tally in sketches.values()]
+def exact_medians(
+    blocks: RowBlocks, columns: int, size: int = SKETCH_SIZE, tallies: Sequence[Tally] = ()
+) -> Medians:
+    """The medians of the first columns; for an even count, the mean of the middle two.
+
+    Args:
+        tallies: A thinned tally of each column, if an earlier pass has made them.
+    """
+    tallies = tallies or sketch_columns(blocks, columns, size)
+    sketches = {_Range(column): (0, tally) for column, tally in enumerate(tallies)}
+    counts = [tally.total for tally in tallies]
     middles = [((count + 1) // 2, count // 2 + 1) if count else () for count in counts]
 
     targets = [(column, rank) for column, ranks in enumerate(middles) for rank in ranks]
