@@ -122,12 +122,13 @@ def _candidate_tiles(tiles: DataFrame, max_distance: int) -> DataFrame:
         )
     )
     joined = variants.alias("a").join(variants.alias("b"), ["signature", "wildcard", "lane"])
-    # Equal segments share all their variants, so they are paired by the leading one only.
+    # Equal segments share all their variants, so they are paired by the leading one only. Both
+    # sides use the same columns, which lets them share one shuffle.
     paired_once = """
         lane = least(a.tile, b.tile) and case
             when a.hidden_bit != b.hidden_bit then a.hidden_bit < b.hidden_bit
             when a.tile != b.tile then a.leading and a.tile < b.tile
-            else a.leading and size(a.members) > 1 end"""
+            else b.leading and size(a.members) > 1 end"""
     promising = f"""
         size(a.members) * size(b.members) > {_FEW_PAIRS}
         or exists(a.members, x -> exists(b.members, y -> bit_count(x ^ y) <= {max_distance}))"""
