@@ -56,10 +56,10 @@ def plan_mix(docs: DataFrame, weights: DataFrame, max_repeats: int = MAX_REPEATS
 def mix_documents(docs: DataFrame, weights: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """Every row, whole, as often as ``plan_mix`` says."""
     taken = _plan(docs, weights, max_repeats).where("copies > 0")
-    identity = F.struct("doc_id", "row_hash").alias("identity")
-    copies = taken.groupBy(identity).agg(F.sum("copies").alias("copies"))
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", _row_hash()).select("row", identity)
-    joined = keep_first(rows, ["identity"], ["identity"]).join(copies, "identity")
+    key, identity = F.struct("doc_id").alias("key"), ["row_hash", "key"]
+    copies = taken.groupBy("row_hash", key).agg(F.sum("copies").alias("copies"))
+    rows = docs.select(F.struct("*").alias("row"), _row_hash(), key)
+    joined = keep_first(rows, identity, identity).join(copies, identity)
     return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
