@@ -1,13 +1,15 @@
 """Exact top-k search by inner product, with block-max pruning (Mallia et al., 2024).
 
-A vector's dimensions are its terms. Rows are cut by id into small blocks, and each block records
-the greatest and least weight of every term. Those give a query an upper bound on every score in the
-block. Blocks are scored in order of their bounds, until a bound falls below the k-th score.
+A vector's dimensions are its terms. Rows are renumbered so that neighbours are alike, and ranges of
+them form small blocks. Each block records the greatest and least weight of every term, which give a
+query an upper bound on every score in the block. Each query scores blocks in order of its bounds,
+until a bound falls below its k-th score.
 
 Queries grow with the table, so they are not broadcast: each task gets one shard of the rows and one
 group of the queries, and the tasks' winners are merged.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -23,40 +25,98 @@ BLOCK_ROWS = 16
 SHARD_ROWS = 16_384
 GROUP_QUERIES = 4096
 
+# Each wave takes every query this many times as far along its order of blocks.
+_WAVE_GROWTH = 4
+_OFFERS_HELD = 1 << 18
 _LONG = np.iinfo(np.int64)
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
 
 class BlockIndex:
-    """Rows in id order as a forward index per block, with each block's extreme term weights."""
+    """Ranges of rows as a forward index per block, with each block's extreme term weights."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_rows: int = BLOCK_ROWS):
-        places = np.arange(-(-len(ids) // block_rows) * block_rows).reshape(-1, block_rows)
-        rows = np.argsort(ids).take(places, mode="clip")
-        self.filled, self.ids, self.forward = places < len(ids), ids[rows], vectors[rows]
-        self.greatest, self.least = self.forward.max(axis=1), self.forward.min(axis=1)
+        blocks = list(_bisect(np.argsort(ids), vectors.astype(float), block_rows))
+        self.ids = [ids[rows] for rows in blocks]
+        self.forward = [vectors[rows] for rows in blocks]
+        self.greatest = np.stack([block.max(axis=0) for block in self.forward])
+        self.least = np.stack([block.min(axis=0) for block in self.forward])
         self.blocks_scored = 0
 
-    def search(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best k rows other than the query's own."""
-        bounds = _saturate(self.greatest @ np.maximum(query, 0) + self.least @ np.minimum(query, 0))
-        waiting = np.argsort(bounds)[::-1]
-        ids = scores = np.zeros(0, np.int64)
-        threshold, step = _LONG.min, 1
-        while len(waiting):
-            blocks, waiting = waiting[:step], waiting[step:]
-            found = _saturate(self.forward[blocks] @ query)
-            enters = (found >= threshold) & self.filled[blocks] & (self.ids[blocks] != own_id)
-            ids, scores = np.append(ids, self.ids[blocks][enters]), np.append(scores, found[enters])
-            best = np.lexsort((ids, ~scores))[:k]
-            ids, scores = ids[best], scores[best]
-            if len(best) == k:
-                # A bound that only equals the k-th score may still hide a smaller id.
-                threshold = scores[-1]
-                waiting = waiting[bounds[waiting] >= threshold]
-            self.blocks_scored += len(blocks)
-            step *= 2
-        return ids, scores
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+        """Rows of query ids, ids and scores: each query's best k other than its own, best first.
+
+        The queries advance in waves, each along its own order, and those that reach a block in the
+        same wave share one matrix product.
+        """
+        gains, losses = np.maximum(queries, 0).T, np.minimum(queries, 0).T
+        bounds = _as_scores(self.greatest @ gains + self.least @ losses)
+        turns = np.empty(bounds.shape, np.int32)
+        np.put_along_axis(turns, np.argsort(~bounds, axis=0), np.arange(len(bounds))[:, None], 0)
+
+        leaders, start, end = _Leaders(query_ids, k), 0, 1
+        while start < len(bounds):
+            # A bound that only equals the k-th score may still hide a smaller id.
+            wanted = (turns >= start) & (turns < end) & (bounds >= leaders.last_score)
+            for block in np.flatnonzero(wanted.any(axis=1)):
+                asking = np.flatnonzero(wanted[block])
+                scores = _as_scores(queries[asking] @ self.forward[block].T)
+                leaders.offer(asking, self.ids[block], scores)
+                self.blocks_scored += len(asking)
+            leaders.settle()
+            start, end = end, end * _WAVE_GROWTH
+        return np.vstack([query_ids[leaders.best[0]], leaders.best[1:]])
+
+
+class _Leaders:
+    """Each query's best k so far, as rows of its place among the queries, ids and scores."""
+
+    def __init__(self, query_ids: np.ndarray, k: int):
+        self.best = np.zeros((3, 0), np.int64)
+        self.last_score = np.full(len(query_ids), _LONG.min)
+        self._last_id = np.full(len(query_ids), _LONG.max)
+        self._query_ids, self._k = query_ids, k
+        self._offers, self._held = [], 0
+
+    def offer(self, asking: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take note of the scores, a row per asking query, that beat their query's k-th."""
+        rows, columns = np.divmod(np.flatnonzero(scores >= self.last_score[asking, None]), len(ids))
+        if not len(rows):
+            return
+        query, found, score = offers = np.stack([asking[rows], ids[columns], scores[rows, columns]])
+        beats = (score > self.last_score[query]) | (found <= self._last_id[query])
+        self._offers.append(offers[:, beats & (found != self._query_ids[query])])
+        self._held += self._offers[-1].shape[1]
+        if self._held > _OFFERS_HELD:
+            self.settle()
+
+    def settle(self) -> None:
+        """Merge the offers into the best, which raises the bar for later ones."""
+        query, found, score = pooled = np.hstack([self.best, *self._offers])
+        pooled = pooled[:, np.lexsort((found, ~score, query))]
+        rank = np.arange(len(query)) - np.searchsorted(pooled[0], pooled[0]) + 1
+        full, last_id, last_score = pooled[:, rank == self._k]
+        self._last_id[full], self.last_score[full] = last_id, last_score
+        self.best, self._offers, self._held = pooled[:, rank <= self._k], [], 0
+
+
+def _bisect(rows: np.ndarray, vectors: np.ndarray, block_rows: int) -> Iterator[np.ndarray]:
+    """Blocks of like rows, from cutting near the middle of the direction of most spread.
+
+    This decides only how tight the bounds are, never a result.
+    """
+    if len(rows) <= block_rows:
+        yield rows
+        return
+    centred = vectors[rows] - vectors[rows].mean(axis=0)
+    along = centred @ centred[np.einsum("ij,ij->i", centred, centred).argmax()]
+    along = centred @ (along @ centred)
+    order = np.argsort(along, kind="stable")
+    borders = np.arange(block_rows, len(rows), block_rows)
+    borders = borders[len(borders) // 4 : len(borders) - len(borders) // 4]
+    widest_gap = borders[(along[order[borders]] - along[order[borders - 1]]).argmax()]
+    for half in np.split(rows[order], [widest_gap]):
+        yield from _bisect(half, vectors, block_rows)
 
 
 def quantize(vector: str | Column, scale: int) -> Column:
@@ -112,21 +172,19 @@ def _search_shard(rows: pa.Table, queries: pa.Table, *, k: int) -> pa.Table:
         return _HITS.empty_table()
     matrix = _matrix(pa.concat_arrays([*rows["vector"].chunks, *queries["vector"].chunks]))
     index = BlockIndex(rows["vec_id"].to_numpy(), matrix[: rows.num_rows])
-    hits = []
-    for query_id, query in zip(queries["vec_id"].to_numpy(), matrix[rows.num_rows :], strict=True):
-        ids, scores = index.search(query, query_id, k)
-        hits.append(np.stack([np.full(len(ids), query_id), ids, scores]))
-    return pa.table(list(np.hstack(hits)), schema=_HITS)
+    hits = index.search(queries["vec_id"].to_numpy(), matrix[rows.num_rows :], k)
+    return pa.table(list(hits), schema=_HITS)
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    """Vectors as rows, in unlimited integers if a product of two could overflow."""
+    """Vectors as rows, in the quickest type that holds the product of any two exactly."""
     lengths = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(vectors), max(lengths.max(), 1)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    largest = max(int(matrix.max()), -int(matrix.min()))
-    return matrix if largest**2 * matrix.shape[1] <= _LONG.max else matrix.astype(object)
+    reach = max(int(matrix.max()), -int(matrix.min())) ** 2 * matrix.shape[1]
+    return matrix.astype(float if reach <= 2**53 else np.int64 if reach <= _LONG.max else object)
 
 
-def _saturate(scores: np.ndarray) -> np.ndarray:
-    return scores.clip(_LONG.min, _LONG.max).astype(np.int64) if scores.dtype == object else scores
+def _as_scores(products: np.ndarray) -> np.ndarray:
+    within = products.clip(_LONG.min, _LONG.max) if products.dtype == object else products
+    return within.astype(np.int64)

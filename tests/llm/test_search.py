@@ -1,6 +1,7 @@
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from airshed.llm.queries import nearest_embeddings
@@ -30,16 +31,35 @@ def test_ties_are_settled_alike_across_blocks_shards_and_groups(spark):
     assert sorted(found.collect()) == expected
 
 
-def test_most_blocks_are_skipped_where_neighbouring_ids_are_alike():
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_most_blocks_are_skipped_where_rows_form_clusters(shuffled):
     random = np.random.default_rng(1)
     vectors = random.integers(-99, 99, (50, 8)).repeat(64, axis=0)
     vectors += random.integers(5, size=vectors.shape)
+    vectors = random.permutation(vectors) if shuffled else vectors
     index = BlockIndex(np.arange(3200), vectors)
-    ids, _ = index.search(vectors[100], 100, 10)
+    _, ids, _ = index.search(np.array([100]), vectors[[100]], 10)
     assert ids.tolist() == [hit[2] for hit in best(vectors, 100, 10)]
     assert index.blocks_scored < len(index.forward) / 10
 
 
+def test_a_vector_that_half_the_rows_share_gives_its_least_ids():
+    vectors = np.random.default_rng(2).integers(0, 9, (4000, 4))
+    vectors[::2] = 9
+    asking = np.arange(0, 4000, 7)
+    scores = vectors[asking] @ vectors.T
+    scores[np.arange(len(asking)), asking] = -1
+    _, ids, _ = BlockIndex(np.arange(4000), vectors).search(asking, vectors[asking], 10)
+    assert ids.tolist() == np.argsort(-scores, kind="stable")[:, :10].ravel().tolist()
+
+
+@pytest.mark.parametrize("bits", [25, 26, 30])
+def test_scores_stay_exact_beyond_what_a_double_holds(spark, bits):
+    vectors = (1 << bits) - np.random.default_rng(bits).integers(9, size=(40, 4))
+    rows = small_table(spark, enumerate(vectors.tolist()), "vec_id bigint, vector array<bigint>")
+    assert sorted(top_k_search(rows, rows.where("vec_id = 0"), 5).collect()) == best(vectors, 0, 5)
+
+
 def test_odd_rows(spark):
     embeddings = [
         (0, [1.0, -0.0001]),
