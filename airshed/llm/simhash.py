@@ -6,11 +6,13 @@ so an equality join finds every such pair, and the full distance is then checked
 
 Nothing grows with the square of a group of copies. Equal fingerprints are joined once. Those that
 share a segment travel in tiles of bounded size, pairs of tiles are spread over the tasks, and a
-task passes on only enough links to connect what it found.
+task passes on only enough links to connect what it found. Among billions of texts, thousands share
+each segment by chance; within large tiles, further bits are therefore matched before comparing.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +28,13 @@ from airshed.session import materialize, ship_package
 BITS = 64
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-TILE_SIZE = 512
+TILE_SIZE = 8192
 
 # Tiles with more pairs than this between them are compared by NumPy alone.
 _FEW_PAIRS = 64
+_PAIRS_AT_ONCE = 1 << 18
+# Sorting pays from this many pairs on, and a pair found by it costs as much as so many others.
+_MANY_PAIRS, _SORTED_PAIR_COST = 1 << 21, 10
 _LINKS_HELD = 1 << 19
 
 
@@ -142,10 +147,59 @@ def _verified_links(
         found, held = [np.empty((2, 0), np.int64)], 0
         for pair in zip(*batch.columns, strict=True):
             left, right = (members.values.to_numpy() for members in pair)
-            distances = np.bitwise_count((left[:, None] ^ right).view(np.uint64))
-            rows, columns = np.nonzero(distances <= max_distance)
-            found.append(np.stack([left[rows], right[columns]]))
-            held += len(rows)
-            if held > _LINKS_HELD:
-                found, held = [as_stars(np.hstack(found))], 0
+            for links in close_pairs(left, right, max_distance):
+                found.append(links)
+                held += links.shape[1]
+                if held > _LINKS_HELD:
+                    found, held = [as_stars(np.hstack(found))], 0
         yield pa.record_batch(list(as_stars(np.hstack(found))), ["node", "parent"])
+
+
+def close_pairs(left: np.ndarray, right: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+    """Every pair within the distance, at least once, in portions of two rows and bounded size."""
+    pairs = len(left) * len(right)
+    if pairs >= _MANY_PAIRS:
+        masks = _agreement_masks(np.append(left, right), max_distance)
+        matches = [_match_on(mask, left, right) for mask in masks]
+        if sum((ends - starts).sum() for *_, starts, ends in matches) * _SORTED_PAIR_COST < pairs:
+            for match in matches:
+                yield from _close_in_ranges(*match, max_distance)
+            return
+    step = max(_PAIRS_AT_ONCE // len(right), 1)
+    for start in range(0, len(left), step):
+        is_close = _distance(left[start : start + step, None], right) <= max_distance
+        rows, columns = np.divmod(np.flatnonzero(is_close), len(right))
+        yield np.stack([left[start + rows], right[columns]])
+
+
+def _distance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((left ^ right).view(np.uint64))
+
+
+def _agreement_masks(prints: np.ndarray, max_distance: int) -> list[np.int64]:
+    """Masks such that any two of these fingerprints within the distance are equal under one.
+
+    The bits that vary are dealt into two more parts than may differ, so two parts must agree.
+    """
+    bits = np.int64(1) << np.arange(BITS)
+    varying = bits[bits & np.bitwise_or.reduce(prints ^ prints[0]) != 0]
+    count = max_distance + 2
+    parts = [np.bitwise_or.reduce(varying[place::count]) for place in range(count)]
+    return [first | second for first, second in combinations(parts, 2)]
+
+
+def _match_on(mask: np.int64, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Both sides in order of their masked bits, and the range on the right of each on the left."""
+    left, right = (side[np.argsort(side & mask)] for side in (left, right))
+    starts, ends = (np.searchsorted(right & mask, left & mask, end) for end in ("left", "right"))
+    return left, right, starts, ends
+
+
+def _close_in_ranges(
+    left: np.ndarray, right: np.ndarray, starts: np.ndarray, ends: np.ndarray, max_distance: int
+) -> Iterator[np.ndarray]:
+    while len(unfinished := np.flatnonzero(starts < ends)):
+        left, starts, ends = left[unfinished], starts[unfinished], ends[unfinished]
+        if (is_close := _distance(left, right[starts]) <= max_distance).any():
+            yield np.stack([left[is_close], right[starts[is_close]]])
+        starts += 1

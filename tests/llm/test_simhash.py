@@ -3,7 +3,12 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from airshed.llm.queries import near_duplicates
-from airshed.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_groups
+from airshed.llm.simhash import (
+    close_pairs,
+    drop_near_duplicates,
+    group_fingerprints,
+    near_duplicate_groups,
+)
 from airshed.session import small_table
 from tests.llm.support import ODD_ROWS, by_id, documents, odd_documents, shingles, stored
 from tests.support import data_folder
@@ -36,6 +41,19 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, distance, tile_size):
     assert [row.component_id for row in found] == least_reachable(prints, distance)
 
 
+@pytest.mark.parametrize("free_bits", [13, 30, 43, 64])
+@pytest.mark.parametrize("distance", [0, 3, 4])
+def test_large_tiles_lose_no_close_pair(free_bits, distance):
+    random = np.random.default_rng(free_bits)
+    left = random.integers(1 << free_bits, size=2000, dtype=np.uint64)
+    flips = [random.choice(free_bits, n % 7, replace=False).tolist() for n in range(len(left))]
+    right = left ^ np.array([sum(1 << bit for bit in bits) for bits in flips], np.uint64)
+    rows, columns = np.nonzero(np.bitwise_count(left[:, None] ^ right) <= distance)
+    found = np.hstack(list(close_pairs(left.view(np.int64), right.view(np.int64), distance)))
+    expected = set(zip(left[rows].tolist(), right[columns].tolist(), strict=True))
+    assert set(zip(*found.view(np.uint64).tolist(), strict=True)) == expected
+
+
 def test_the_query_equals_brute_force(spark):
     docs = stored("documents").sort_values("doc_id")
     prints = [fingerprint(text) for text in docs.text]
