@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm.labels import MAX_EXAMPLES, label_sample
 from airshed.llm.text import DIGIT, characters, count_features, per_text, span_hashes
+from airshed.session import materialize
 
 THRESHOLD = 0.3
 MAX_TERMS = 4096
@@ -24,6 +25,8 @@ FACTORS = 8
 _STEM_LENGTHS = np.array([[3], [4], [5], [6], [7], [1 << 40]])
 # The likelihood-ratio statistic that one unrelated term in 10,000 reaches by chance.
 _MIN_EVIDENCE = 15.1
+# One example speaks for a stem with at most so many different words.
+_MAX_FORMS = 3
 _STEPS, _BATCH_ROWS, _LEARNING_RATE = 1200, 256, 0.1
 # Penalties on the absolute weights and the squared factors, against the loss summed over examples.
 _WEIGHT_PENALTY, _FACTOR_PENALTY = 0.3, 2.0
@@ -82,16 +85,28 @@ def score_toxicity(
 
 
 def _terms(text: bytes) -> Iterator[np.ndarray]:
+    """Even hashes, a column per word: its stems from short to long, then the word itself."""
     for codes, kinds in characters(text):
         starts, ends = (np.flatnonzero(np.diff(kinds >= DIGIT)) + 1).reshape(-1, 2).T
         hashes = span_hashes(codes, starts, np.minimum(starts + _STEM_LENGTHS, ends))
-        yield hashes.view(np.int64).ravel()
+        yield hashes.view(np.int64) & -2
+
+
+def _mentions(text: bytes) -> list[np.ndarray]:
+    """Each term once, and its hash plus one for each of the next few words that have it."""
+    words = np.zeros((len(_STEM_LENGTHS), 0), np.int64)
+    for hashes in _terms(text):
+        words = np.hstack([words, hashes])
+        words = words[:, np.unique(words[-1], return_index=True)[1]]
+    terms = np.sort(np.append(words[-1], words[:-1][words[:-1] != words[-1]]))
+    form = np.arange(len(terms)) - np.searchsorted(terms, terms)
+    return [(terms + (form > 0))[form < _MAX_FORMS]]
 
 
 def _distinct_terms(text: bytes) -> list[np.ndarray]:
     found = np.zeros(0, np.int64)
     for hashes in _terms(text):
-        found = np.sort(np.concatenate([found, hashes]))
+        found = np.sort(np.append(found, hashes))
         found = np.delete(found, np.flatnonzero(found[1:] == found[:-1]))
     return [found]
 
@@ -110,28 +125,41 @@ def _packed_presence(terms: np.ndarray, text: bytes) -> bytes:
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms whose presence says most about the label, by the G-test."""
-
-    def log_likelihood(toxic: Column, total: Column) -> Column:
-        parts = (F.when(n > 0, n * F.log(n / total)).otherwise(0) for n in (toxic, total - toxic))
-        return sum(parts)
-
-    all_toxic, everything = map(F.lit, examples.agg(F.count_if("label"), F.count("*")).first())
-    toxic, total = F.sum(F.col("n") * F.col("label").cast("int")), F.sum("n")
-    evidence = 2 * (
-        log_likelihood(toxic, total)
-        + log_likelihood(all_toxic - toxic, everything - total)
-        - log_likelihood(all_toxic, everything)
-    )
-    best = (
-        count_features(examples, "label", _distinct_terms)
-        .groupBy("feature")
-        .agg(evidence.alias("evidence"))
-        .where(F.col("evidence") >= _MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(max_terms)
+    """The terms that say most about the label, by the G-test.
+
+    A language with only a handful of toxic examples has no term that enough of them share. Room
+    that is left therefore goes to stems that toxic examples use in tellingly many different words.
+    """
+    n, is_toxic, is_first = F.col("n"), F.col("label"), F.col("feature") % 2 == 0
+    tallies = {
+        "toxic_texts": is_first & is_toxic,
+        "texts": is_first,
+        "toxic_forms": is_toxic,
+        "forms": F.lit(True),
+    }
+    counts = materialize(
+        count_features(examples, "label", _mentions)
+        .groupBy(F.col("feature").bitwiseAND(-2).alias("term"))
+        .agg(*(F.sum(n * counted.cast("int")).alias(name) for name, counted in tallies.items()))
     )
-    return np.array(sorted(row.feature for row in best.collect()), np.int64)
+    toxic_texts, texts, toxic_forms, forms = map(F.col, tallies)
+    by_texts = _g_test(toxic_texts, texts, *examples.agg(F.count_if("label"), F.count("*")).first())
+    by_forms = _g_test(toxic_forms, forms, *counts.agg(F.sum(toxic_forms), F.sum(forms)).first())
+    is_rare_insult = (by_forms >= _MIN_EVIDENCE) & (2 * toxic_forms >= forms) & (toxic_texts > 1)
+    telling = counts.where((by_texts >= _MIN_EVIDENCE) | is_rare_insult)
+    best = telling.orderBy(by_texts.desc(), "term").limit(max_terms)
+    return np.array(sorted(row.term for row in best.collect()), np.int64)
+
+
+def _g_test(toxic: Column, total: Column, all_toxic: int | None, everything: int | None) -> Column:
+    """Twice the log likelihood gained by giving a term a toxic share of its own."""
+
+    def log_likelihood(part: Column, whole: Column) -> Column:
+        return sum(F.when(n > 0, n * F.log(n / whole)).otherwise(0) for n in (part, whole - part))
+
+    overall = F.lit(all_toxic or 0), F.lit(everything or 0)
+    others = overall[0] - toxic, overall[1] - total
+    return 2 * (log_likelihood(toxic, total) + log_likelihood(*others) - log_likelihood(*overall))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
