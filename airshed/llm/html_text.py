@@ -4,6 +4,7 @@ import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -26,10 +27,15 @@ _ON_OWN_LINE = BLOCKS | CELLS | {"caption", "option", "tr"}
 _INDENTED = frozenset({"blockquote", "dd"})
 _PREFORMATTED = frozenset({"listing", "pre", "textarea", "xmp"})
 
+# Roman numerals by value.
+_ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1)
+# The share of a cell's spare width that lies before its text.
+_ALIGNMENTS = {"center": 0.5, "right": 1.0}
+
 _MAX_SPAN, _COLUMN_GAP = 64, 2
 _WHITE_SPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*:\s*([a-z-]+)")
+_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space|text-align)\s*:\s*([a-z-]+)")
 _CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _CSS_PART = re.compile(r"([^{}]*+)([{}]|\Z)")
 
@@ -51,14 +57,22 @@ def render(page: bytes) -> str:
     return "\n".join(_lines(root.children, _Context(_style_rules(root))))
 
 
+@dataclass
+class _Counter:
+    """The number of a list's next item, and the ``type`` of its numerals; None for bullets."""
+
+    numerals: str | None = None
+    number: int = 1
+    step: int = 1
+
+
 class _Context(NamedTuple):
     """What an element inherits."""
 
     rules: dict[str, dict[str, str]]
     visible: bool = True
     preformatted: bool = False
-    # The number of the next item in an ordered list; empty in any other list, None outside lists.
-    counter: list[int] | None = None
+    counter: _Counter | None = None
 
 
 class _Flow:
@@ -170,7 +184,7 @@ def _write_content(element: Element, context: _Context, flow: _Flow) -> None:
         if lines := _lines(children, context):
             flow.put(marker + f"\n{' ' * len(marker)}".join(lines))
     elif tag in LISTS:
-        counter = [_number(element, "start", 1)] if tag == "ol" else []
+        counter = _numbering(element) if tag == "ol" else _Counter()
         _write(children, context._replace(counter=counter), flow)
     elif tag == "details" and "open" not in element.attributes:
         _write([each for each in children if getattr(each, "tag", "") == "summary"], context, flow)
@@ -180,18 +194,41 @@ def _write_content(element: Element, context: _Context, flow: _Flow) -> None:
         _write(children, context, flow)
 
 
-def _marker(item: Element, counter: list[int] | None) -> str:
-    if not counter:
+def _numbering(ordered: Element) -> _Counter:
+    step = -1 if "reversed" in ordered.attributes else 1
+    items = sum(getattr(child, "tag", "") == "li" for child in ordered.children)
+    start = _number(ordered, "start", items if step < 0 else 1)
+    return _Counter(ordered.attributes.get("type", "1"), start, step)
+
+
+def _marker(item: Element, counter: _Counter | None) -> str:
+    if counter is None or counter.numerals is None:
         return "* "
-    number = _number(item, "value", counter[0])
-    counter[0] = number + 1
-    return f"{number}. "
+    number = _number(item, "value", counter.number)
+    counter.number = number + counter.step
+    numeral = _numeral(number, counter.numerals.lower())
+    return f"{numeral.upper() if counter.numerals.isupper() else numeral}. "
+
+
+def _numeral(number: int, kind: str) -> str:
+    """Letters for the kind ``a`` and Roman numerals for ``i``, as far as they go; else digits."""
+    written = ""
+    if kind == "a":
+        while number > 0:
+            number, letter = divmod(number - 1, 26)
+            written = chr(ord("a") + letter) + written
+    elif kind == "i" and 0 < number < 4000:
+        for symbol, value in _ROMAN.items():
+            times, number = divmod(number, value)
+            written += symbol * times
+    return written or str(number)
 
 
 class _Cell(NamedTuple):
     column: int
     span: int
     lines: list[str]
+    alignment: float
 
 
 def _table_lines(table: Element, context: _Context) -> list[str]:
@@ -215,7 +252,9 @@ def _table_lines(table: Element, context: _Context) -> list[str]:
             span, height = (
                 min(max(_number(cell, name, 1), 1), _MAX_SPAN) for name in ("colspan", "rowspan")
             )
-            cells.append(_Cell(column, span, _lines(cell.children, inherited)))
+            align = _style(cell, context.rules).get("text-align", cell.attributes.get("align", ""))
+            alignment = _ALIGNMENTS.get(align.lower(), 0.0)
+            cells.append(_Cell(column, span, _lines(cell.children, inherited), alignment))
             taken_until.update(dict.fromkeys(range(column, column + span), number + height))
         rows.append(cells)
 
@@ -225,7 +264,7 @@ def _table_lines(table: Element, context: _Context) -> list[str]:
 
 def _column_starts(cells: list[_Cell], columns: int) -> list[int]:
     widths = [0] * columns
-    for column, span, lines in sorted(cells, key=lambda cell: cell.span):
+    for column, span, lines, _ in sorted(cells, key=lambda cell: cell.span):
         if lines:
             needed = min(max(map(_width, lines)), MAX_COLUMN_WIDTH) + _COLUMN_GAP
             widths[column + span - 1] += max(needed - sum(widths[column : column + span]), 0)
@@ -235,8 +274,10 @@ def _column_starts(cells: list[_Cell], columns: int) -> list[int]:
 def _row_lines(cells: list[_Cell], starts: list[int]) -> list[str]:
     parts, used = defaultdict(list), defaultdict(int)
     for cell in cells:
+        room = starts[cell.column + cell.span] - starts[cell.column] - _COLUMN_GAP
         for number, line in enumerate(cell.lines):
-            gap = max(starts[cell.column] - used[number], _COLUMN_GAP if used[number] else 0)
+            start = starts[cell.column] + int(max(room - _width(line), 0) * cell.alignment)
+            gap = max(start - used[number], _COLUMN_GAP if used[number] else 0)
             parts[number] += [" " * gap, line]
             used[number] += gap + _width(line)
     return ["".join(parts[number]) for number in range(len(parts))]

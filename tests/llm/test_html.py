@@ -22,6 +22,13 @@ PAGES = {
         "<ol start=9><li>a<ul><li>b<li>c</ul><li>d<br>e<li value=3>f</ol>g",
         "9. a\n   * b\n   * c\n10. d\n    e\n3. f\n\ng",
     ),
+    "letters": ("<ol type=a start=26><li>x<li>y<li value=0>z", "z. x\naa. y\n0. z"),
+    "roman": ("<ol type=I start=1994><li>x<li value=4000>y", "MCMXCIV. x\n4000. y"),
+    "countdown": ("<ol reversed><li>x<li>y", "2. x\n1. y"),
+    "alignment": (
+        "<table><td>a<td align=center>b<td style='text-align: right'>1<tr><td>c<td>ddddd<td>222",
+        "a    b      1\nc  ddddd  222",
+    ),
     "definitions": ("<dl><dt>term<dd>meaning<dt>next</dl>", "term\n  meaning\nnext"),
     "preformatted": ("a<pre>\n x  y\n\n  z\n</pre>b", "a\n\n x  y\n\n  z\n\nb"),
     "table": (
