@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from airshed.llm.text import pieces
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 
 # Set on the last id of a word that ends a sentence.
 _ENDS_SENTENCE = 1 << 31
@@ -19,6 +19,9 @@ _SENTENCE_END = re.compile(r"""[.!?…。！？]["'”’»)\]]{0,3}$""")
 # Latin letters followed by punctuation, which is what most words are.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _PLAIN_WORD = re.compile(f'([{_LETTERS}]+)([!"#$%&()*,.:;?]*)')
+_AFTER_LETTER = {b" .": re.compile(rb"\.(?<=[a-z]\.)"), b" ,": re.compile(rb",(?<=[a-z],)")}
+# The first bytes of combining accents, some of which join only the small form of a letter.
+_ACCENT_BYTES = (b"\xcc", b"\xcd")
 _PROBE = f"Two  words,\nthen a\tline's 10 ENDS!! {_LETTERS}. "
 
 
@@ -36,6 +39,8 @@ class WordEncoder(dict[bytes, bytes]):
         self._tokenizer.no_padding()
         self._model, splitter = self._tokenizer.model, self._tokenizer.pre_tokenizer
         self._spelling = {ord(c): splitter.pre_tokenize_str(c)[0][0] for c in _LETTERS if splitter}
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._delicate = (*_ACCENT_BYTES, *(token.content.encode().lower() for token in added))
         if not (self._agrees(shares_forms=True) or self._agrees(shares_forms=False)):
             raise ValueError("the tokenizer must treat words apart and drop white space")
 
@@ -46,23 +51,36 @@ class WordEncoder(dict[bytes, bytes]):
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode(errors="replace")
-        if not (plain := self._shares_forms and _PLAIN_WORD.fullmatch(text)):
+        if self._shares_forms and word.isalpha() and word.islower():
+            ids = self._model_ids(text)
+        elif not (plain := self._shares_forms and _PLAIN_WORD.fullmatch(text)):
             ids = array("I", self._tokenizer.encode(text, add_special_tokens=False).ids)
             if ids and _SENTENCE_END.search(text):
                 ids[-1] |= _ENDS_SENTENCE
         elif (letters := plain[1].lower()) != text:
             ids = self[letters.encode()] + self[plain[2].encode()]
         else:
-            tokens = self._model.tokenize(text.translate(self._spelling))
-            ids = array("I", [token.id for token in tokens])
+            ids = self._model_ids(text.translate(self._spelling))
         return self.setdefault(word, bytes(ids))
 
+    def _model_ids(self, spelled: str) -> array:
+        return array("I", [token.id for token in self._model.tokenize(spelled)])
+
+    def _bare_words(self, piece: bytes) -> list[bytes]:
+        """The words, in lower case and apart from stops and commas wherever that changes no id."""
+        bare = piece.lower()
+        if not self._shares_forms or any(part in bare for part in self._delicate):
+            return piece.split()
+        for spaced, attached in _AFTER_LETTER.items():
+            bare = attached.sub(spaced, bare)
+        return bare.split()
+
     def _marked_ids(self, piece: bytes) -> bytes:
         if len(self) > CACHED_WORDS:
             # Common words come early, so the older half is the one worth keeping.
             for word in list(islice(self, CACHED_WORDS // 2, None)):
                 del self[word]
-        return b"".join(map(self.__getitem__, piece.split()))
+        return b"".join(map(self.__getitem__, self._bare_words(piece)))
 
     def _agrees(self, shares_forms: bool) -> bool:
         self.clear()
