@@ -3,6 +3,10 @@
 Plain files offer no transactions. Every write therefore goes to a new subfolder and is sealed
 with a manifest afterwards. Readers skip unsealed folders, so a stopped job leaves nothing
 half-written in sight, and nothing is ever overwritten or deleted. One writer at a time is assumed.
+
+A stream adds over 100,000 writes a year. So that no listing has to name them all, only the first
+page of writes lies in the folder itself. Later pages are subfolders, and a label leads to their
+writes through an empty file, made before the seal.
 """
 
 import json
@@ -18,7 +22,10 @@ from pyspark.sql.types import StructType
 
 from airshed import files
 
+PAGE_WRITES = 512
+
 _MANIFEST = "_manifest.json"
+_PAGE_NAME = re.compile(r"page-(\d+)")
 _ENTRY_NAME = re.compile(r"(?P<number>\d+)-(?P<label>[\w-]*)-[0-9a-f]{8}")
 
 
@@ -56,21 +63,30 @@ class Ledger:
     ) -> Iterator[Entry]:
         """The sealed writes, newest first: all, or those with a label or before a number.
 
-        The folder is listed once, and a seal is checked only when its entry is taken.
+        A page is listed, and a seal checked, only when it is reached.
 
         Args:
             first_covered: The number of the oldest write that an entry stands for. Those that it
                 stands for are skipped.
         """
-        listed = filter(None, map(_ENTRY_NAME.fullmatch, files.list_names(self.spark, self.path)))
-        for parts in sorted(listed, key=lambda parts: int(parts["number"]), reverse=True):
-            path, number = f"{self.path}/{parts[0]}", int(parts["number"])
-            if number >= before or label not in (None, parts["label"]):
+        top = files.list_names(self.spark, self.path)
+        pages = [int(parts[1]) for parts in map(_PAGE_NAME.fullmatch, top) if parts]
+        folders = {page * PAGE_WRITES: self._page(page) for page in sorted(pages, reverse=True)}
+        if label and pages:
+            folders = {PAGE_WRITES: self._pointers(label)}
+
+        for first_number, folder in (folders | {0: self.path}).items():
+            if first_number >= before:
                 continue
-            if path in self._sealed or files.exists(self.spark, f"{path}/{_MANIFEST}"):
-                entry = Entry(self.spark, path, number, parts["label"])
-                yield (entry := self._sealed.setdefault(path, entry))
-                before = first_covered(entry) if first_covered else before
+            names = files.list_names(self.spark, folder) if first_number else top
+            for number, written_as, name in _newest_first(names):
+                if number >= before or label not in (None, written_as):
+                    continue
+                path = f"{self._page(number // PAGE_WRITES) if first_number else folder}/{name}"
+                if path in self._sealed or files.exists(self.spark, f"{path}/{_MANIFEST}"):
+                    entry = Entry(self.spark, path, number, written_as)
+                    yield (entry := self._sealed.setdefault(path, entry))
+                    before = first_covered(entry) if first_covered else before
 
     def newest(self, label: str | None = None, before: float = math.inf) -> Entry | None:
         return next(self.entries(label, before), None)
@@ -86,8 +102,23 @@ class Ledger:
         name = f"{number:06d}-{label}-{uuid.uuid4().hex[:8]}"
         if not _ENTRY_NAME.fullmatch(name):
             raise ValueError(f"a label may hold only letters, digits, - and _, not {label!r}")
-        entry = Entry(self.spark, f"{self.path}/{name}", number, label)
+        page = number // PAGE_WRITES
+        entry = Entry(self.spark, f"{self._page(page)}/{name}", number, label)
         write(entry.path)
+        if page and label:
+            files.create(self.spark, f"{self._pointers(label)}/{name}", b"")
         files.create(self.spark, f"{entry.path}/{_MANIFEST}", json.dumps(manifest).encode())
         self._sealed[entry.path] = entry
         return entry
+
+    def _page(self, page: int) -> str:
+        return f"{self.path}/page-{page}" if page else self.path
+
+    def _pointers(self, label: str) -> str:
+        return f"{self.path}/labels/{label}"
+
+
+def _newest_first(names: list[str]) -> list[tuple[int, str, str]]:
+    """The number, label and name of each name that is a write's."""
+    writes = filter(None, map(_ENTRY_NAME.fullmatch, names))
+    return sorted(((int(each["number"]), each["label"], each[0]) for each in writes), reverse=True)

@@ -1,0 +1,62 @@
+import pytest
+
+from airshed import files
+from airshed.session import small_table
+from airshed.sources import ledger
+from airshed.sources.keyed_table import KeyedTable
+from airshed.sources.ledger import Ledger
+
+
+@pytest.fixture(autouse=True)
+def small_pages(monkeypatch):
+    monkeypatch.setattr(ledger, "PAGE_WRITES", 4)
+
+
+def write_nothing(path):
+    pass
+
+
+def test_an_old_ledger_lists_only_the_page_or_label_that_is_asked_for(spark, tmp_path, monkeypatch):
+    for number in range(1, 22):
+        Ledger(spark, str(tmp_path)).add(write_nothing, f"batch-{number}")
+    writes, listed, list_names = Ledger(spark, str(tmp_path)), [], files.list_names
+    assert [entry.number for entry in writes.entries()] == list(range(21, 0, -1))
+
+    def recorded(spark, folder):
+        listed.append(folder.removeprefix(str(tmp_path)))
+        return list_names(spark, folder)
+
+    monkeypatch.setattr(files, "list_names", recorded)
+    assert writes.last_number() == 21
+    assert writes.newest(before=12).label == "batch-11"
+    assert writes.newest("batch-6").number == 6
+    assert writes.newest("batch-2").number == 2
+    assert writes.newest("new") is None
+    labels = ["/labels/batch-6", "/labels/batch-2", "/labels/new"]
+    assert list(filter(None, listed)) == ["/page-5", "/page-2", *labels]
+
+
+def test_a_write_that_stops_before_its_seal_is_not_found_by_its_label(spark, tmp_path):
+    writes = Ledger(spark, str(tmp_path))
+    writes.add(write_nothing, span=7)
+    with pytest.raises(TypeError):
+        writes.add(write_nothing, "next", not_json=object())
+    assert (writes.newest("next"), writes.last_number()) == (None, 7)
+    assert writes.add(write_nothing, "next") == writes.newest("next")
+
+
+def test_a_ledger_that_was_written_without_pages_goes_on(spark, tmp_path, monkeypatch):
+    with monkeypatch.context() as unpaged:
+        unpaged.setattr(ledger, "PAGE_WRITES", 1000)
+        old = Ledger(spark, str(tmp_path)).add(write_nothing, "old", span=9)
+    writes = Ledger(spark, str(tmp_path))
+    new = writes.add(write_nothing, "new")
+    assert (list(writes.entries()), writes.newest("old")) == ([new, old], old)
+
+
+def test_a_table_folds_and_refuses_replays_across_pages(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_writes=3)
+    for batch in (*range(7), 1, 3):
+        table.upsert(small_table(spark, [(batch % 3, batch)], "key int, value int"), f"b{batch}")
+    assert sorted(table.read().collect()) == [(0, 6), (1, 4), (2, 5)]
+    assert sorted(table.read_before("b5").collect()) == [(0, 3), (1, 4), (2, 2)]
