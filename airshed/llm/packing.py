@@ -5,7 +5,7 @@ inside a document, and the cuts with the least total cost are chosen. Ranges of
 apart, each by one task, a few million ids at a time.
 """
 
-from collections import defaultdict, deque
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -19,15 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from airshed.llm.ordering import Shards
-from airshed.llm.tokens import word_encoder
+from airshed.llm.tokens import Encoded, Encoder, encoder_for
 from airshed.session import ship_package
 
 SHARD_BYTES = 8 << 20
-RUN_TOKENS = 4 << 20
+RUN_BYTES = 10 << 20
 
 _COUNTS = ("doc_id", "copy", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema(dict.fromkeys(_COUNTS, pa.int64()) | {"ids": pa.binary()})
-# A document takes about as much memory as so many ids, besides its own.
+# A document takes about as much memory as so many bytes of text, besides its own.
 _DOCUMENT_OVERHEAD = 100
 
 
@@ -51,8 +51,7 @@ class PackingRules:
 class _Document(NamedTuple):
     doc_id: int | None
     copy: int
-    ids: np.ndarray
-    sentence_ends: np.ndarray
+    text: bytes
 
 
 def pack_documents(
@@ -69,11 +68,12 @@ def pack_documents(
     which is all that an empty one has. Rows of one id are numbered by ``copy``, and later copies
     follow the rest of their range, so that they seldom share a sequence.
 
-    The tokenizer file is read where the job is submitted and sent along with the tasks.
+    The tokenizer file, any JSON file of the tokenizers library, is read where the job is submitted
+    and sent along with the tasks.
     """
     ship_package(docs.sparkSession)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    word_encoder(definition)
+    encoder_for(definition)
     text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
     rows = docs.select(F.col("doc_id").cast("bigint"), text)
     shards = Shards.of(rows, "doc_id", F.length("text") + _DOCUMENT_OVERHEAD, shard_bytes)
@@ -106,29 +106,27 @@ def cheapest_cuts(
     the one in reach with the least ``cost[i] + positions[i]``. A monotone queue keeps that start at
     its front. The few windows that are a power of two long are looked up apart.
     """
-    unpadded = defaultdict(list)
-    for bit in range((shortest - 1).bit_length(), length.bit_length()):
-        starts = np.searchsorted(positions, positions - (1 << bit))
-        ends = np.flatnonzero(positions[starts] == positions - (1 << bit))
-        for start, end in zip(starts[ends].tolist(), ends.tolist(), strict=True):
-            unpadded[end].append(start)
-
     places = positions.tolist()
-    costs, previous, queue = [0], [0], deque([(places[0], 0)])
-    for end, (place, penalty) in enumerate(zip(places[1:], penalties[1:].tolist(), strict=True), 1):
-        while places[queue[0][1]] < place - length:
+    first_in_reach = np.searchsorted(positions, positions - length).tolist()
+    unpadded = _unpadded_windows(positions, length, shortest)
+    exact_end, exact_start = next(unpadded, (0, 0))
+
+    # A position's key is the least cost of all windows before it, plus the position itself.
+    keys, previous, queue = [places[0]], [0], deque([0])
+    for end, penalty in enumerate(penalties[1:].tolist(), 1):
+        while (best := queue[0]) < first_in_reach[end]:
             queue.popleft()
-        key, best = queue[0]
-        cost = key + length - place
-        for start in unpadded.get(end, ()):
-            if costs[start] < cost:
-                cost, best = costs[start], start
-        costs.append(cost + penalty)
-        previous.append(best)
-        key = cost + penalty + place
-        while queue and queue[-1][0] >= key:
+        key = keys[best] + length
+        while exact_end == end:
+            if (exact := keys[exact_start] + places[end] - places[exact_start]) < key:
+                key, best = exact, exact_start
+            exact_end, exact_start = next(unpadded, (0, 0))
+        key += penalty
+        while queue and keys[queue[-1]] >= key:
             queue.pop()
-        queue.append((key, end))
+        queue.append(end)
+        keys.append(key)
+        previous.append(best)
 
     chosen = [len(places) - 1]
     while chosen[-1]:
@@ -136,39 +134,52 @@ def cheapest_cuts(
     return positions[chosen[::-1]]
 
 
+def _unpadded_windows(
+    positions: np.ndarray, length: int, shortest: int
+) -> Iterator[tuple[int, int]]:
+    """The end and start of every window that is a power of two long, in order of ends."""
+    found = [np.zeros((2, 0), int)]
+    for bit in range((shortest - 1).bit_length(), length.bit_length()):
+        starts = np.searchsorted(positions, positions - (1 << bit))
+        ends = np.flatnonzero(positions[starts] == positions - (1 << bit))
+        found.append(np.stack([ends, starts[ends]]))
+    windows = np.hstack(found)
+    return zip(*windows[:, np.argsort(windows[0], kind="stable")].tolist(), strict=True)
+
+
 def _pack_partition(
     definition: str, rules: PackingRules, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    next_sequence = 0
-    for shard, run in _runs(definition, rules.end_id, batches):
-        pieces = _pack_run(run, rules, max(next_sequence, shard << 32))
+    encoder, next_sequence = encoder_for(definition), 0
+    for shard, run in _runs(batches):
+        pieces = _pack_run(run, encoder, rules, max(next_sequence, shard << 32))
         next_sequence = pieces["sequence_id"][-1].as_py() + 1
         yield pieces
 
 
-def _runs(
-    definition: str, end_id: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[int, list[_Document]]]:
-    """Encoded documents of one shard at a time, in runs that fit in memory."""
-    encoder, end = word_encoder(definition), np.array([end_id], np.uint32)
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[_Document]]]:
+    """The documents of one shard at a time, in runs that fit in memory."""
     run, held, current = [], 0, None
     for batch in batches:
         keys = (batch[name].to_pylist() for name in ("shard", "doc_id", "copy"))
         for shard, doc_id, copy, text in zip(*keys, batch["text"], strict=True):
-            if run and (shard != current or held >= RUN_TOKENS):
+            if run and (shard != current or held >= RUN_BYTES):
                 yield current, run
                 run, held = [], 0
-            ids, sentence_ends = encoder.encode(text.as_py())
-            run.append(_Document(doc_id, copy, np.concatenate([ids, end]), sentence_ends))
-            held, current = held + len(ids) + _DOCUMENT_OVERHEAD, shard
+            run.append(_Document(doc_id, copy, text.as_py()))
+            held, current = held + len(run[-1].text) + _DOCUMENT_OVERHEAD, shard
     if run:
         yield current, run
 
 
-def _pack_run(run: list[_Document], rules: PackingRules, first_sequence: int) -> pa.RecordBatch:
-    doc_ids, copies, ids, _ = zip(*run, strict=True)
-    borders = np.cumsum([0, *map(len, ids)])
-    cuts = cheapest_cuts(*_possible_cuts(run, borders, rules), rules.length, rules.shortest)
+def _pack_run(
+    run: list[_Document], encoder: Encoder, rules: PackingRules, first_sequence: int
+) -> pa.RecordBatch:
+    doc_ids, copies, texts = zip(*run, strict=True)
+    encoded, end = encoder.encode(texts), np.array([rules.end_id], np.uint32)
+    ids = [part for document in encoded for part in (document.ids, end)]
+    borders = np.cumsum([0, *(len(document.ids) + 1 for document in encoded)])
+    cuts = cheapest_cuts(*_possible_cuts(encoded, borders, rules), rules.length, rules.shortest)
 
     edges = np.union1d(borders, cuts)
     starts = edges[:-1]
@@ -188,12 +199,12 @@ def _pack_run(run: list[_Document], rules: PackingRules, first_sequence: int) ->
 
 
 def _possible_cuts(
-    run: list[_Document], borders: np.ndarray, rules: PackingRules
+    run: list[Encoded], borders: np.ndarray, rules: PackingRules
 ) -> tuple[np.ndarray, np.ndarray]:
     """Where a window may end, and the penalty for ending there."""
     # An end id stays with the last sentence of its document.
     sentences = [
-        start + np.append(0, doc.sentence_ends[doc.sentence_ends < len(doc.ids) - 1])
+        start + np.append(0, doc.sentence_ends[doc.sentence_ends < len(doc.ids)])
         for start, doc in zip(borders[:-1], run, strict=True)
     ]
     natural = np.concatenate([*sentences, borders[-1:]])

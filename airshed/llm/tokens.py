@@ -1,95 +1,153 @@
-"""Token ids and sentence ends, for tokenizers that drop white space."""
+"""Token ids and sentence ends of many texts at once, by any file of the tokenizers library."""
 
 import re
+from abc import ABC, abstractmethod
 from array import array
+from collections.abc import Sequence
 from functools import lru_cache
-from itertools import islice
+from itertools import accumulate, groupby, islice
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from airshed.llm.text import pieces
 
 CACHED_WORDS = 1_000_000
+PORTION_BYTES = 10 << 20
 
 # Set on the last id of a word that ends a sentence.
 _ENDS_SENTENCE = 1 << 31
-_SENTENCE_END = re.compile(r"""[.!?…。！？]["'”’»)\]]{0,3}$""")
+_STOP = r"""[.!?…。！？]["'”’»)\]]{0,3}"""
+_SENTENCE_END, _LAST_OF_SENTENCE = re.compile(rf"{_STOP}(?!\S)"), re.compile(f"{_STOP}$")
 
-# Latin letters followed by punctuation, which is what most words are.
+# Most words are Latin letters, followed by some of this punctuation or none.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
-_PLAIN_WORD = re.compile(f'([{_LETTERS}]+)([!"#$%&()*,.:;?]*)')
-_AFTER_LETTER = {b" .": re.compile(rb"\.(?<=[a-z]\.)"), b" ,": re.compile(rb",(?<=[a-z],)")}
-# The first bytes of combining accents, some of which join only the small form of a letter.
-_ACCENT_BYTES = (b"\xcc", b"\xcd")
-_PROBE = f"Two  words,\nthen a\tline's 10 ENDS!! {_LETTERS}. "
+_PUNCTUATION = '!"#$%&()*,.:;?'
+_PROBE = f"Two  words,\nthen a\tline's 10 ENDS!! {_LETTERS}{_PUNCTUATION} "
 
 
-class WordEncoder(dict[bytes, bytes]):
-    """Encodes each distinct word once, which is several times faster than encoding running text.
+class Encoded(NamedTuple):
+    """A text's ids, and the number of ids up to each end of a sentence."""
 
-    The ids are the tokenizer's own, provided that it treats words apart and drops the white space
-    between them; one that does not is refused. If it also ignores case and splits off punctuation,
-    the forms of a plain word share one entry, and go straight to its model.
+    ids: np.ndarray
+    sentence_ends: np.ndarray
+
+
+class Encoder(ABC):
+    """Gives exactly the tokenizer's ids, without special tokens, truncation or padding."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+
+    def encode(self, texts: Sequence[bytes]) -> list[Encoded]:
+        marked = (np.frombuffer(ids, np.uint32) for ids in self._marked_ids(texts))
+        return [
+            Encoded(ids & (_ENDS_SENTENCE - 1), np.flatnonzero(ids >= _ENDS_SENTENCE) + 1)
+            for ids in marked
+        ]
+
+    @abstractmethod
+    def _marked_ids(self, texts: Sequence[bytes]) -> list[bytes]:
+        """Each text's 32-bit ids, with the ends of sentences marked."""
+
+
+class TextEncoder(Encoder):
+    """Encodes running text, each text in one call. This suits every tokenizer."""
+
+    def _marked_ids(self, texts: Sequence[bytes]) -> list[bytes]:
+        return [self._marked_text(text.decode(errors="replace")) for text in texts]
+
+    def _marked_text(self, text: str) -> bytes:
+        encoding = self._tokenizer.encode(text, add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        stops = [found.end() for found in _SENTENCE_END.finditer(text)]
+        before = np.searchsorted([start for start, _ in encoding.offsets], stops)
+        ids[before[before > 0] - 1] |= _ENDS_SENTENCE
+        return ids.tobytes()
+
+
+class WordEncoder(Encoder):
+    """Encodes each distinct word once, for tokenizers that treat words apart and drop white space.
+
+    Arrow splits the texts, matches their words with those seen before and strings the ids
+    together, so only new words reach Python. With ``shares_forms``, for tokenizers that also ignore
+    case and split off punctuation, the forms of a plain word count as one word, which goes straight
+    to the tokenizer's model.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._model, splitter = self._tokenizer.model, self._tokenizer.pre_tokenizer
-        self._spelling = {ord(c): splitter.pre_tokenize_str(c)[0][0] for c in _LETTERS if splitter}
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._delicate = (*_ACCENT_BYTES, *(token.content.encode().lower() for token in added))
-        if not (self._agrees(shares_forms=True) or self._agrees(shares_forms=False)):
-            raise ValueError("the tokenizer must treat words apart and drop white space")
-
-    def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The text's ids, and the number of ids up to each end of a sentence."""
-        marked = np.frombuffer(b"".join(map(self._marked_ids, pieces(text))), np.uint32)
-        return marked & (_ENDS_SENTENCE - 1), np.flatnonzero(marked >= _ENDS_SENTENCE) + 1
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        if self._shares_forms and word.isalpha() and word.islower():
-            ids = self._model_ids(text)
-        elif not (plain := self._shares_forms and _PLAIN_WORD.fullmatch(text)):
-            ids = array("I", self._tokenizer.encode(text, add_special_tokens=False).ids)
-            if ids and _SENTENCE_END.search(text):
-                ids[-1] |= _ENDS_SENTENCE
-        elif (letters := plain[1].lower()) != text:
-            ids = self[letters.encode()] + self[plain[2].encode()]
-        else:
-            ids = self._model_ids(text.translate(self._spelling))
-        return self.setdefault(word, bytes(ids))
-
-    def _model_ids(self, spelled: str) -> array:
-        return array("I", [token.id for token in self._model.tokenize(spelled)])
-
-    def _bare_words(self, piece: bytes) -> list[bytes]:
-        """The words, in lower case and apart from stops and commas wherever that changes no id."""
-        bare = piece.lower()
-        if not self._shares_forms or any(part in bare for part in self._delicate):
-            return piece.split()
-        for spaced, attached in _AFTER_LETTER.items():
-            bare = attached.sub(spaced, bare)
-        return bare.split()
-
-    def _marked_ids(self, piece: bytes) -> bytes:
-        if len(self) > CACHED_WORDS:
-            # Common words come early, so the older half is the one worth keeping.
-            for word in list(islice(self, CACHED_WORDS // 2, None)):
-                del self[word]
-        return b"".join(map(self.__getitem__, self._bare_words(piece)))
-
-    def _agrees(self, shares_forms: bool) -> bool:
-        self.clear()
-        self._shares_forms = shares_forms
-        expected = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        return self.encode(_PROBE.encode())[0].tolist() == expected
+    def __init__(self, tokenizer: Tokenizer, shares_forms: bool):
+        super().__init__(tokenizer)
+        self._model, splitter = tokenizer.model, tokenizer.pre_tokenizer
+        self._letters = _LETTERS if shares_forms else ""
+        self._spelling = {
+            ord(char): splitter.pre_tokenize_str(char)[0][0] for char in self._letters if splitter
+        }
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def __len__(self) -> int:
+        return len(self._words)
+
+    def _marked_ids(self, texts: Sequence[bytes]) -> list[bytes]:
+        by_text = [list(pieces(text)) for text in texts]
+        parts = [piece for own in by_text for piece in own]
+        placed = zip(accumulate(map(len, parts)), parts, strict=True)
+        found = (
+            ids
+            for _, portion in groupby(placed, lambda pair: pair[0] // PORTION_BYTES)
+            for ids in self._piece_ids([piece for _, piece in portion])
+        )
+        return [b"".join(islice(found, len(own))) for own in by_text]
+
+    def _piece_ids(self, portion: list[bytes]) -> list[bytes]:
+        texts = pa.array((piece.decode(errors="replace") for piece in portion), pa.string())
+        words = pc.ascii_split_whitespace(texts)
+        forms = words.flatten().dictionary_encode()
+        ids = self._form_ids(forms.dictionary).take(forms.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+
+    def _form_ids(self, forms: pa.Array) -> pa.Array:
+        """The ids of words as written: for a plain one, those of its letters and then the rest."""
+        stems, tails = pc.ascii_rtrim(forms, _PUNCTUATION), pc.utf8_ltrim(forms, self._letters)
+        size, stem, tail = (pc.binary_length(part).to_numpy() for part in (forms, stems, tails))
+        is_plain = (stem > 0) & (stem + tail == size)
+        parts = pc.if_else(is_plain, pc.utf8_lower(stems), forms), pc.if_else(is_plain, tails, "")
+        ids = self._look_up(pa.concat_arrays(parts))
+        return pc.binary_join_element_wise(ids[: len(forms)], ids[len(forms) :], b"")
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        known = len(self._words)
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        new_ids = map(self._word_ids, numbered.dictionary[known:].to_numpy(zero_copy_only=False))
+        ids = pa.concat_arrays([self._ids, pa.array(new_ids, pa.binary())])
+        # Common words come early, so the oldest are the ones worth keeping.
+        self._words, self._ids = numbered.dictionary[:CACHED_WORDS], ids[:CACHED_WORDS]
+        return ids.take(numbered.indices[known:])
+
+    def _word_ids(self, word: str) -> bytes:
+        if not word.strip(self._letters):
+            spelled = word if word.isascii() else word.translate(self._spelling)
+            return array("I", map(attrgetter("id"), self._model.tokenize(spelled))).tobytes()
+        ids = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids)
+        if ids and _LAST_OF_SENTENCE.search(word):
+            ids[-1] |= _ENDS_SENTENCE
+        return ids.tobytes()
 
 
 @lru_cache(maxsize=1)
-def word_encoder(definition: str) -> WordEncoder:
-    """The encoder for a tokenizer's JSON text, kept with its words from task to task."""
-    return WordEncoder(definition)
+def encoder_for(definition: str) -> Encoder:
+    """The quickest encoder that agrees with a tokenizer's JSON text, kept from task to task."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    probe = " ".join([_PROBE, *added, *(f"A{token}s. {token.upper()}" for token in added)])
+    expected = tokenizer.encode(probe, add_special_tokens=False).ids
+    for shares_forms in (True, False):
+        encoder = WordEncoder(tokenizer, shares_forms)
+        if encoder.encode([probe.encode()])[0].ids.tolist() == expected:
+            return encoder
+    return TextEncoder(tokenizer)

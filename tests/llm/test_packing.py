@@ -37,21 +37,25 @@ _AWKWARD = [*"aJÉßΣİ'.!<, \n\x1c\x85\xa0\u030c7", "'s", "<|endoftext|>", "<|
 @settings(deadline=None, database=None, max_examples=400)
 @given(st.text() | st.lists(st.sampled_from(_AWKWARD)).map("".join))
 def test_words_encoded_apart_give_the_tokenizers_ids(text):
-    found, _ = tokens.word_encoder(definition()).encode(text.encode())
-    assert found.tolist() == ids_of(text)[:-1].tolist()
+    (found,) = tokens.encoder_for(definition()).encode([text.encode()])
+    assert found.ids.tolist() == ids_of(text)[:-1].tolist()
 
 
 def test_the_word_cache_is_bounded(monkeypatch):
     monkeypatch.setattr(tokens, "CACHED_WORDS", 100)
-    encoder = tokens.WordEncoder(definition())
+    encoder = tokens.WordEncoder(tokenizer(), shares_forms=True)
     for text in (prose(seed, 30) for seed in range(30)):
-        assert encoder.encode(text.encode())[0].tolist() == ids_of(text)[:-1].tolist()
-        assert len(encoder) <= 160
+        assert encoder.encode([text.encode()])[0].ids.tolist() == ids_of(text)[:-1].tolist()
+        assert len(encoder) <= 100
 
 
-def test_a_tokenizer_that_keeps_white_space_is_refused(spark):
-    with pytest.raises(ValueError, match="white space"):
-        pack_documents(documents(spark, []), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+def test_a_tokenizer_that_keeps_white_space_gives_its_own_ids(spark):
+    file = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    rules, by_bytes = PackingRules(length=64, shortest=16, end_id=50256), Tokenizer.from_file(file)
+    pieces = pack_documents(odd_documents(spark), file, rules).orderBy("doc_id", "copy", "start")
+    texts = [row[1] or "" for row in sorted(ODD_ROWS, key=lambda row: row[0] or 0)]
+    expected = [each for text in texts for each in (*by_bytes.encode(text).ids, 50256)]
+    assert np.frombuffer(b"".join(row.ids for row in pieces.collect()), "<u4").tolist() == expected
 
 
 @settings(deadline=None, database=None)

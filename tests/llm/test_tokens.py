@@ -1,26 +1,65 @@
+import os
 import random
 from pathlib import Path
 
+import pytest
 from tokenizers import Tokenizer
 
+from airshed.llm import text, tokens
 from airshed.llm.queries import default_tokenizer
-from airshed.llm.tokens import word_encoder
+from airshed.llm.tokens import TextEncoder, WordEncoder, encoder_for
 
 # Made up for the test: parts on which case, accents and punctuation interact.
 PARTS = [*"abJSTWß'’..!?,,   \n\t\x1c\x85\xa0İΣéÉÿ1<|>漢\u0301\u030a\u030c", "'s", "'LL"]
 PARTS += ["<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
-def test_bare_words_change_no_id():
-    definition, draw = Path(default_tokenizer()).read_text(encoding="utf-8"), random.Random(0)
-    encoder, tokenizer = word_encoder(definition), Tokenizer.from_str(definition)
-    for _ in range(20_000):
-        text = "".join(draw.choices(PARTS, k=draw.randint(0, 10)))
-        expected = tokenizer.encode(text, add_special_tokens=False).ids
-        assert encoder.encode(text.encode())[0].tolist() == expected, text
+def definition_of(name):
+    return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
-def test_only_a_stop_before_white_space_ends_a_sentence():
-    encoder = word_encoder(Path(default_tokenizer()).read_text(encoding="utf-8"))
-    ids, sentence_ends = encoder.encode(b"See a.b, then go. Now! ok")
-    assert (len(ids), sentence_ends.tolist()) == (11, [8, 10])
+def assert_same_ids(definition, texts):
+    tokenizer = Tokenizer.from_str(definition)
+    encoded = encoder_for(definition).encode([each.encode() for each in texts])
+    for each, found in zip(texts, encoded, strict=True):
+        assert found.ids.tolist() == tokenizer.encode(each, add_special_tokens=False).ids, each
+
+
+@pytest.mark.parametrize(
+    ("name", "kind"), [("word_bpe_49k.json", WordEncoder), ("byte_bpe_50k.json", TextEncoder)]
+)
+def test_the_chosen_encoder_changes_no_id(name, kind):
+    definition, draw = definition_of(name), random.Random(0)
+    assert isinstance(encoder_for(definition), kind)
+    for _ in range(20):
+        texts = ["".join(draw.choices(PARTS, k=draw.randint(0, 10))) for _ in range(1000)]
+        assert_same_ids(definition, texts)
+
+
+def test_texts_that_span_pieces_and_portions_stay_whole(monkeypatch):
+    monkeypatch.setattr(text, "PIECE_BYTES", 20)
+    monkeypatch.setattr(tokens, "PORTION_BYTES", 100)
+    draw = random.Random(1)
+    texts = ["".join(draw.choices(PARTS, k=size)) for size in (0, 500, 0, 0, 3, 90, 0)]
+    assert_same_ids(definition_of("word_bpe_49k.json"), texts)
+
+
+@pytest.mark.parametrize("added", ["ozonelayer", "ozone layer"])
+def test_added_tokens_of_plain_letters_are_respected(added):
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    tokenizer.add_tokens([added])
+    assert_same_ids(tokenizer.to_str(), [f"The {added}, and thin{added.upper()}s."])
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_only_a_stop_before_white_space_ends_a_sentence(name):
+    (found,) = encoder_for(definition_of(name)).encode([b"See a.b, then go. Now! ok"])
+    assert (len(found.ids), found.sentence_ends.tolist()) == (11, [8, 10])
+
+
+def test_broken_bytes_read_as_replacement_characters():
+    # Corrupted on purpose for the test.
+    broken = b"caf\xc3 \xff. ok"
+    encoder = encoder_for(definition_of("word_bpe_49k.json"))
+    found, expected = encoder.encode([broken, broken.decode(errors="replace").encode()])
+    assert found.ids.tolist() == expected.ids.tolist()
