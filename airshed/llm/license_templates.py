@@ -1,4 +1,4 @@
-"""The default templates of the license scan: short notices, and each license's opening words."""
+"""The default templates of the license scan: short notices, titles and granting paragraphs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,35 @@ _NOTICES = (
     "This work is licensed under the {}.",
 )
 
+# The titles with which the full texts of licenses begin.
+TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "EPL-1.0": "Eclipse Public License - v 1.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "PSF-2.0": "Python Software Foundation License Version 2",
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "CC-BY-4.0": "Creative Commons Attribution 4.0 International Public License",
+    "CC-BY-SA-4.0": "Creative Commons Attribution-ShareAlike 4.0 International Public License",
+    "CC-BY-NC-4.0": "Creative Commons Attribution-NonCommercial 4.0 International Public License",
+    "CC-BY-ND-4.0": "Creative Commons Attribution-NoDerivatives 4.0 International Public License",
+    "CC-BY-NC-SA-4.0": """Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International
+        Public License""",
+    "CC-BY-NC-ND-4.0": """Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International
+        Public License""",
+}
+
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are
 permitted provided that the following conditions are met: Redistributions of source code must retain
 the above copyright notice, this list of conditions and the following disclaimer. Redistributions in
@@ -73,9 +102,9 @@ GRANTS = {
 
 def default_templates(spark: SparkSession) -> DataFrame:
     """Rows of ``license`` and ``text``, several for each license."""
-    templates = list(GRANTS.items())
+    templates = [*GRANTS.items(), *TITLES.items()]
+    templates += [(each, f"SPDX-License-Identifier: {each}") for each in _NAMES | TITLES]
     for identifier, names in _NAMES.items():
-        templates.append((identifier, f"SPDX-License-Identifier: {identifier}"))
         templates += [(identifier, notice.format(name)) for name in names for notice in _NOTICES]
     identifiers, texts = (F.lit(list(column)) for column in zip(*templates, strict=True))
     return spark.tvf.inline(F.arrays_zip(identifiers, texts)).toDF("license", "text")

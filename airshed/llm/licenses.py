@@ -18,7 +18,7 @@ MAX_TEMPLATE_TERMS = 1_000_000
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-._][^/]*)?$"
 # Parts of words, one of which every statement of a license has.
-_CUES = ("licen", "rights", "copyright", "permission", "redistribut", "released", "public domain")
+_CUES = "(?i)licen|rights|copyright|permission|redistribut|released|public domain|cc0"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_BREAK = r"\n|(?<=[.!?])\s"
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
@@ -36,9 +36,13 @@ def scan_licenses(
     ``inherited`` for the nearest directory at or above it with a recognized license file. With
     neither, all four are null. A null path inherits nothing, and repeated rows each get a result.
 
-    Among several matches a grant beats a mere reservation of rights, then the longer match wins,
-    then the first license by name and the least id. ``templates`` has ``license`` and ``text``.
-    License files are compared whole; other files by each passage with a word such as "license".
+    A grant beats a mere reservation of rights. Of a file's grants the first counts, since those of
+    bundled works follow it. It may be just the start of a longer license of its family, such as
+    ``BSD-``. Among those, and among the license files of one directory, the longer match wins, then
+    the first license by name and the least id.
+
+    ``templates`` has ``license`` and ``text``. Files are compared by each passage with a word such
+    as "license", and license files also whole.
     """
     templates = default_templates(files.sparkSession) if templates is None else templates
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
@@ -49,20 +53,10 @@ def scan_licenses(
             _passages(F.col("text"), is_license_file).alias("passages"),
         )
     )
-    passages = listed.select("file", "is_license_file", F.explode("passages").alias("text"))
+    passages = listed.select("file", "is_license_file", F.inline("passages"))
     matches = _best_templates(passages.select("text").distinct(), templates, min_cosine)
-    finding = F.struct(
-        (F.col("license") == PROPRIETARY).alias("reserved"),
-        (-F.col("overlap")).alias("shortness"),
-        "license",
-        F.col("file.doc_id").alias("stated_in"),
-        "cosine",
-    )
-    own = materialize(
-        look_up(passages.withColumn("passage", F.xxhash64("text")), matches, ["passage"], "inner")
-        .groupBy("file", "is_license_file")
-        .agg(F.min(finding).alias("own"))
-    )
+    hashed = passages.withColumn("passage", F.xxhash64("text"))
+    own = materialize(_first_statements(look_up(hashed, matches, ["passage"], "inner")))
 
     placed = listed.select("file", _directory())
     license_files = own.where("is_license_file")
@@ -76,26 +70,56 @@ def scan_licenses(
 
 
 def _has_cue(text: Column) -> Column:
-    return text.rlike(f"(?i){'|'.join(_CUES)}")
+    return text.rlike(_CUES)
 
 
 def _passages(text: Column, is_license_file: Column) -> Column:
-    """The sentences and runs of paragraphs that speak of licensing, and a license file whole."""
+    """The sentences and runs of paragraphs that speak of licensing, and a license file whole.
 
-    def runs(paragraphs: Column) -> Column:
-        def from_here(_: Column, place: Column) -> Column:
-            counts = range(1, _MAX_PARAGRAPHS + 1)
-            return F.array(*(F.array_join(F.slice(paragraphs, place + 1, n), " ") for n in counts))
+    Each has its ``text``, and the ``first`` and ``last`` of those paragraphs that it covers.
+    """
 
-        return F.flatten(F.transform(paragraphs, from_here))
+    def passage(words: Column, first: Column, last: Column) -> Column:
+        return F.struct(words.alias("text"), first.alias("first"), last.alias("last"))
+
+    def within(paragraphs: Column) -> Column:
+        def from_here(paragraph: Column, first: Column) -> Column:
+            def run(count: Column) -> Column:
+                words = F.array_join(F.slice(paragraphs, first + 1, count), " ")
+                return passage(words, first, first + count - 1)
+
+            sentences = F.array_distinct(F.filter(F.split(paragraph, _SENTENCE_BREAK), _has_cue))
+            longest = F.least(F.size(paragraphs) - first, F.lit(_MAX_PARAGRAPHS))
+            return F.concat(
+                F.transform(sentences, lambda sentence: passage(sentence, first, first)),
+                F.transform(F.sequence(F.lit(1), longest), run),
+            )
+
+        whole = F.when(is_license_file, passage(text, F.lit(0), F.size(paragraphs)))
+        return F.array_compact(F.array_append(F.flatten(F.transform(paragraphs, from_here)), whole))
 
     paragraphs = F.filter(F.split(text, _PARAGRAPH_BREAK), _has_cue)
-    found = F.concat(
-        F.filter(F.split(text, _SENTENCE_BREAK), _has_cue),
-        F.flatten(F.transform(F.array(paragraphs), runs)),
-        F.array_compact(F.array(F.when(is_license_file, text))),
+    return F.when(is_license_file | _has_cue(text), F.transform(F.array(paragraphs), within)[0])
+
+
+def _first_statements(matched: DataFrame) -> DataFrame:
+    """Each file's ``own`` finding: its first grant, or a longer one of that family right there."""
+    reserved = (F.col("license") == PROPRIETARY).alias("reserved")
+    shortness = (-F.col("overlap")).alias("shortness")
+    stated_in = F.col("file.doc_id").alias("stated_in")
+    file = ["file", "is_license_file"]
+    return (
+        matched.withColumn("family", F.substring_index("license", "-", 1))
+        .groupBy(*file, "family", "first")
+        .agg(
+            F.min(F.struct(reserved, shortness, "license", stated_in, "cosine")).alias("own"),
+            F.min(F.struct(reserved, "last", shortness, "family")).alias("opening"),
+        )
+        .withColumn("opening", F.min("opening").over(Window.partitionBy(file)))
+        .where(f"family = opening.family and first < opening.last + {_MAX_PARAGRAPHS}")
+        .groupBy(file)
+        .agg(F.min("own").alias("own"))
     )
-    return F.when(is_license_file | _has_cue(text), F.array_distinct(found))
 
 
 def _term_frequencies(rows: DataFrame, *key: str) -> DataFrame:

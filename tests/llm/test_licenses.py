@@ -3,7 +3,7 @@ import textwrap
 import pytest
 from pyspark.sql import functions as F
 
-from airshed.llm.license_templates import GRANTS, PROPRIETARY
+from airshed.llm.license_templates import GRANTS, PROPRIETARY, TITLES
 from airshed.llm.licenses import scan_licenses
 from airshed.session import small_table
 from tests.llm.support import CLASHING, LONG_TEXT, prose
@@ -51,6 +51,17 @@ def test_files_state_a_license_or_inherit_the_nearest(spark, no_python):
     assert [row.origin for row in (found[0], nameless, found[7])] == ["own", "inherited", None]
 
 
+def test_a_files_own_license_beats_those_of_the_works_that_it_bundles(spark):
+    bundled = f"\n\n{prose(2, 200)}\n\nBundled parts:\n\n{GRANTS['MIT']}\n\n{BSD_FILE}"
+    openings = TITLES | {
+        "BSD-3-Clause": f"BSD 3-Clause License\n\n{BSD_FILE}",
+        "ISC": COPYRIGHT + GRANTS["ISC"],
+    }
+    rows = [(1, f"{name}/LICENSE", opening + bundled) for name, opening in openings.items()]
+    found = scan_licenses(small_table(spark, rows, SCHEMA)).select("path", "license").collect()
+    assert dict(found) == {f"{name}/LICENSE": name for name in openings}
+
+
 def test_own_templates_and_a_license_at_the_root(spark):
     house_rule = "House", "Keep it in the family."
     templates = small_table(spark, [house_rule], "license string, text string")
