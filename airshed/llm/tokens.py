@@ -103,11 +103,12 @@ class WordEncoder(Encoder):
         return [b"".join(islice(found, len(own))) for own in by_text]
 
     def _piece_ids(self, portion: list[bytes]) -> list[bytes]:
-        texts = pa.array((piece.decode(errors="replace") for piece in portion), pa.string())
-        words = pc.ascii_split_whitespace(texts)
-        forms = words.flatten().dictionary_encode()
-        ids = self._form_ids(forms.dictionary).take(forms.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+        offsets, words = _numbered_words(portion)
+        ids = self._form_ids(words.dictionary)
+        # Arrow would otherwise hold on to the memory of its hash tables, in every worker.
+        pa.default_memory_pool().release_unused()
+        by_piece = pa.ListArray.from_arrays(offsets, ids.take(words.indices))
+        return pc.binary_join(by_piece, b"").to_pylist()
 
     def _form_ids(self, forms: pa.Array) -> pa.Array:
         """The ids of words as written: for a plain one, those of its letters and then the rest."""
@@ -137,6 +138,13 @@ class WordEncoder(Encoder):
         return ids.tobytes()
 
 
+def _numbered_words(texts: list[bytes]) -> tuple[pa.Array, pa.DictionaryArray]:
+    """The number of words before each text and in all, and those words."""
+    strings = pa.array((text.decode(errors="replace") for text in texts), pa.string())
+    words = pc.ascii_split_whitespace(strings)
+    return words.offsets, words.flatten().dictionary_encode()
+
+
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
     """The quickest encoder that agrees with a tokenizer's JSON text, kept from task to task."""
