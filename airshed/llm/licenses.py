@@ -1,9 +1,11 @@
 """License scans: TF-IDF cosine against templates, then inheritance down the directory tree.
 
-Everything is a DataFrame operation. Only passages that speak of licensing leave the scan of the
-texts, and a passage is compared once however many files carry it.
+Everything is a DataFrame operation. Only license files and passages that speak of licensing leave
+the scan of the texts, and a passage is compared once however many files carry it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ MAX_TEMPLATE_TERMS = 1_000_000
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-._][^/]*)?$"
 # Parts of words, one of which every statement of a license has.
-_CUES = "(?i)licen|rights|copyright|permission|redistribut|released|public domain|cc0"
+_CUES = r"(?i)licen|rights|copyright|permission|redistribut|released|public domain|cc0[ -]1\.0"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_BREAK = r"\n|(?<=[.!?])\s"
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
@@ -69,6 +71,11 @@ def scan_licenses(
     return found.select("file.*", *details, origin.alias("origin"))
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once, where a lambda that names it would compute it for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _has_cue(text: Column) -> Column:
     return text.rlike(_CUES)
 
@@ -99,7 +106,7 @@ def _passages(text: Column, is_license_file: Column) -> Column:
         return F.array_compact(F.array_append(F.flatten(F.transform(paragraphs, from_here)), whole))
 
     paragraphs = F.filter(F.split(text, _PARAGRAPH_BREAK), _has_cue)
-    return F.when(is_license_file | _has_cue(text), F.transform(F.array(paragraphs), within)[0])
+    return F.when(is_license_file | _has_cue(text), _with(paragraphs, within))
 
 
 def _first_statements(matched: DataFrame) -> DataFrame:
@@ -124,10 +131,23 @@ def _first_statements(matched: DataFrame) -> DataFrame:
 
 def _term_frequencies(rows: DataFrame, *key: str) -> DataFrame:
     """Words and version numbers with their damped counts. 2.0 reads as 2, licence as license."""
+
+    def counted(terms: Column) -> Column:
+        def runs(starts: Column) -> Column:
+            def entry(start: Column, place: Column) -> Column:
+                count = F.coalesce(F.get(starts, place + 1), F.size(terms)) - start
+                return F.struct(terms[start].alias("term"), (1 + F.log(count)).alias("tf"))
+
+            return F.transform(starts, entry)
+
+        def is_start(place: Column) -> Column:
+            return ~F.get(terms, place).eqNullSafe(F.get(terms, place - 1))
+
+        return _with(F.filter(F.transform(terms, lambda _, place: place), is_start), runs)
+
     plain = F.regexp_replace(F.lower("text"), r"(?<=\d)\.0\b", "")
     terms = F.regexp_extract_all(F.regexp_replace(plain, "licenc", "licens"), F.lit(_TERM), 0)
-    each = rows.select(*key, F.explode(terms).alias("term"))
-    return each.groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
+    return rows.select(*key, F.inline(_with(F.sort_array(terms), counted)))
 
 
 def _best_templates(passages: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
@@ -151,9 +171,15 @@ def _best_templates(passages: DataFrame, templates: DataFrame, min_cosine: float
     weight = F.col("tf") * F.coalesce("idf", idf(F.lit(0)))
 
     def vectors(frequencies: DataFrame, *key: str) -> DataFrame:
-        norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*key)))
-        weighted = frequencies.join(rarity, "term", "left")
-        return weighted.select(*key, "term", weight.alias("weight"), norm.alias("norm"))
+        # Terms of no template add only to the norm, so they are summed before the shuffle.
+        known_term = F.when(F.col("idf").isNotNull(), F.col("term")).alias("term")
+        norm = F.sqrt(F.sum("square").over(Window.partitionBy(*key)))
+        return (
+            frequencies.join(rarity, "term", "left")
+            .groupBy(*key, known_term)
+            .agg(F.sum(weight * weight).alias("square"))
+            .select(*key, "term", F.sqrt("square").alias("weight"), norm.alias("norm"))
+        )
 
     unit = vectors(counts, "license", "template").selectExpr(
         "license", "template", "term", "weight / norm as unit"
