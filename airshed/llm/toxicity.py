@@ -5,20 +5,21 @@ product of their vectors. An insult can so count for more next to the name of a
 does alone.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.labels import MAX_EXAMPLES, label_sample
+from airshed.llm.factorization import BUCKETS, Sums, as_blocks, fit, loss_and_gradient, sigmoid
 from airshed.llm.text import DIGIT, characters, count_features, per_text, span_hashes
 from airshed.session import materialize
 
 THRESHOLD = 0.3
-MAX_TERMS = 4096
 FACTORS = 8
 
 # Words also count by their first letters, so that what is learned of one form serves the others.
@@ -27,50 +28,59 @@ _STEM_LENGTHS = np.array([[3], [4], [5], [6], [7], [1 << 40]])
 _MIN_EVIDENCE = 15.1
 # One example speaks for a stem with at most so many different words.
 _MAX_FORMS = 3
-_STEPS, _BATCH_ROWS, _LEARNING_RATE = 1200, 256, 0.1
-# Penalties on the absolute weights and the squared factors, against the loss summed over examples.
-_WEIGHT_PENALTY, _FACTOR_PENALTY = 0.3, 2.0
+# Penalties on the absolute weights, against the loss summed over examples: for a term that is tied
+# to the label, and for any other. The second is just more than a single example can outweigh.
+_WEIGHT_PENALTY, _CHANCE_PENALTY = 0.3, 1.0
+_ID_SLOTS = 1 << 22
+# The most gradients that are added in one place, and the rows of each that travel at a time.
+_FAN_IN, _ROWS_AT_ONCE = 8, 2
+# Examples this small are summed in place, which gives the same sums without a job for each step.
+_LOCAL_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """The sorted hashes of the terms that count, with a weight and a row of factors for each."""
+    """A weight and a row of factors for each of the buckets that terms are hashed into."""
 
-    terms: np.ndarray
     bias: float
     weights: np.ndarray
     factors: np.ndarray
 
     def probability(self, text: bytes) -> float:
-        present = _present(self.terms, text)
-        vectors = self.factors[present]
+        present = _buckets(text)
+        vectors = self.factors.take(present, axis=0)
         pairs = (np.square(vectors.sum(axis=0)).sum() - np.square(vectors).sum()) / 2
-        return float(_sigmoid(self.bias + self.weights[present].sum() + pairs))
+        return float(sigmoid(self.bias + self.weights[present].sum() + pairs))
 
 
 def train_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
-    factors: int = FACTORS,
+    docs: DataFrame, labels: DataFrame, *, factors: int = FACTORS
 ) -> FactorizationMachine:
-    """Learn ``labels.toxic`` from the whole texts of at most ``max_examples`` labelled documents.
+    """Learn ``labels.toxic`` from all terms of all labelled documents.
 
-    Spark finds the ``max_terms`` terms most tied to the label and reduces each example to one bit
-    per term. Only those bits are collected: 26 MB at most, at the default bounds. Without any
-    label, the model gives every text a score near 0.
+    Each distinct text is one example, and is toxic if any copy is labelled so. Null labels are
+    ignored. Unless they are few, the examples stay on the executors, which send back only sums of a
+    fixed size. Without any label, the model gives every text a score near 0.
     """
-    sample = label_sample(labels, "toxic", max_examples)
-    examples = docs.select("doc_id", "text").join(sample, "doc_id")
-    terms = _telling_terms(examples, max_terms)
-    bits = per_text(partial(_packed_presence, terms), "binary", "text").alias("bits")
-    reduced = examples.select("doc_id", "label", bits).groupBy("doc_id", "label").agg(F.max("bits"))
-    table = reduced.toArrow().sort_by("doc_id")
-    if not table.num_rows:
-        return FactorizationMachine(terms, -10.0, np.zeros(0), np.zeros((0, factors)))
-    rows = np.frombuffer(b"".join(table[2].to_pylist()), np.uint8).reshape(table.num_rows, -1)
-    return _fit(terms, rows, table["label"].to_numpy(), factors)
+    examples = materialize(_examples(docs, labels))
+    if examples.isEmpty():
+        return FactorizationMachine(-10.0, np.zeros(BUCKETS), np.zeros((BUCKETS, factors)))
+    penalties = _weight_penalties(examples)
+    blocks = (
+        examples.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+        .rdd.map(lambda row: (row.label, _buckets(row.text.encode())))
+        .mapPartitions(as_blocks)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        if blocks.map(lambda block: sum(part.nbytes for part in block)).sum() <= _LOCAL_BYTES:
+            summed = partial(loss_and_gradient, blocks=blocks.collect())
+        else:
+            summed = partial(_summed, blocks)
+        fitted = fit(summed, penalties, factors)
+    finally:
+        blocks.unpersist()
+    return FactorizationMachine(float(fitted[0, -1]), fitted[0, :-1], fitted[1:, :-1].T.copy())
 
 
 def score_toxicity(
@@ -103,32 +113,60 @@ def _mentions(text: bytes) -> list[np.ndarray]:
     return [(terms + (form > 0))[form < _MAX_FORMS]]
 
 
-def _distinct_terms(text: bytes) -> list[np.ndarray]:
-    found = np.zeros(0, np.int64)
+def _buckets(text: bytes) -> np.ndarray:
+    """The bucket of every term of a text, each once."""
+    found = np.zeros(0, np.int32)
     for hashes in _terms(text):
-        found = np.sort(np.append(found, hashes))
+        found = np.sort(np.append(found, ((hashes >> 1) & (BUCKETS - 1)).astype(np.int32)))
         found = np.delete(found, np.flatnonzero(found[1:] == found[:-1]))
-    return [found]
+    return found
+
+
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every distinct labelled ``text``, with a boolean ``label``."""
+    known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("label")).dropna()
+    # A bounded set of hashed ids keeps most unlabelled texts out of the exact join's shuffle.
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(_ID_SLOTS)).alias("slot")
+    texts = (
+        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), slot)
+        .join(F.broadcast(known.select(slot).distinct()), "slot", "left_semi")
+        .withColumn("digest", F.unhex(F.sha2("text", 256)))
+    )
+    settled = texts.join(known.distinct(), "doc_id").groupBy("digest").agg(F.max("label"))
+    distinct = texts.groupBy("digest").agg(F.first("text"))
+    return distinct.join(settled, "digest").drop("digest").toDF("text", "label")
+
 
+def _summed(blocks: RDD, parameters: np.ndarray) -> Sums:
+    """The loss and gradient of all examples. Only parameters other than zero are sent out."""
+    shape, places = parameters.shape, np.flatnonzero(parameters != 0)
+    shared = blocks.context.broadcast((places, parameters.take(places)))
 
-def _present(terms: np.ndarray, text: bytes) -> np.ndarray:
-    present = np.zeros(len(terms), bool)
-    if len(terms):
-        (found,) = _distinct_terms(text)
-        places = np.searchsorted(terms[:-1], found)
-        present[places[terms[places] == found]] = True
-    return present
+    def partial_sums(wanted: slice, held: Iterator) -> Iterator[Sums]:
+        whole = np.zeros(shape)
+        whole.put(*shared.value)
+        yield loss_and_gradient(whole, held, wanted)
 
+    def add(one: Sums, other: Sums) -> Sums:
+        return one[0] + other[0], one[1] + other[1]
 
-def _packed_presence(terms: np.ndarray, text: bytes) -> bytes:
-    return np.packbits(_present(terms, text)).tobytes()
+    depth = max(math.ceil(math.log(blocks.getNumPartitions(), _FAN_IN)), 1)
+    gradient = np.empty(shape)
+    try:
+        for first in range(0, len(parameters), _ROWS_AT_ONCE):
+            wanted = slice(first, first + _ROWS_AT_ONCE)
+            sums = blocks.mapPartitions(partial(partial_sums, wanted))
+            loss, gradient[wanted] = sums.treeReduce(add, depth)
+        return loss, gradient
+    finally:
+        shared.destroy()
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms that say most about the label, by the G-test.
+def _weight_penalties(examples: DataFrame) -> np.ndarray:
+    """Each bucket's penalty, which is lower where the G-test ties one of its terms to the label.
 
-    A language with only a handful of toxic examples has no term that enough of them share. Room
-    that is left therefore goes to stems that toxic examples use in tellingly many different words.
+    A language with only a handful of toxic examples has no term that enough of them share. Stems
+    that toxic examples use in tellingly many different words therefore get the lower penalty too.
     """
     n, is_toxic, is_first = F.col("n"), F.col("label"), F.col("feature") % 2 == 0
     tallies = {
@@ -147,8 +185,10 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     by_forms = _g_test(toxic_forms, forms, *counts.agg(F.sum(toxic_forms), F.sum(forms)).first())
     is_rare_insult = (by_forms >= _MIN_EVIDENCE) & (2 * toxic_forms >= forms) & (toxic_texts > 1)
     telling = counts.where((by_texts >= _MIN_EVIDENCE) | is_rare_insult)
-    best = telling.orderBy(by_texts.desc(), "term").limit(max_terms)
-    return np.array(sorted(row.term for row in best.collect()), np.int64)
+    buckets = telling.select(F.shiftright("term", 1).bitwiseAND(BUCKETS - 1)).distinct()
+    penalties = np.full(BUCKETS, _CHANCE_PENALTY)
+    penalties[buckets.toArrow()[0].to_numpy()] = _WEIGHT_PENALTY
+    return penalties
 
 
 def _g_test(toxic: Column, total: Column, all_toxic: int | None, everything: int | None) -> Column:
@@ -160,38 +200,3 @@ def _g_test(toxic: Column, total: Column, all_toxic: int | None, everything: int
     overall = F.lit(all_toxic or 0), F.lit(everything or 0)
     others = overall[0] - toxic, overall[1] - total
     return 2 * (log_likelihood(toxic, total) + log_likelihood(*others) - log_likelihood(*overall))
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(logits / 2)) / 2
-
-
-def _fit(terms: np.ndarray, rows: np.ndarray, toxic: np.ndarray, rank: int) -> FactorizationMachine:
-    """Minimize the penalized logistic loss by Adam, on random batches and with a falling rate."""
-    random = np.random.default_rng(0)
-    bias = np.array([np.log((toxic.sum() + 0.5) / ((~toxic).sum() + 0.5))], np.float32)
-    weights = np.zeros(len(terms), np.float32)
-    factors = random.normal(0, 0.01, (len(terms), rank)).astype(np.float32)
-    parameters = bias, weights, factors
-    moments = [(np.zeros(values.shape), np.zeros(values.shape)) for values in parameters]
-
-    for step in range(1, _STEPS + 1):
-        batch = random.integers(len(rows), size=_BATCH_ROWS)
-        present = np.unpackbits(rows[batch], axis=1, count=len(terms)).astype(np.float32)
-        sums = present @ factors
-        alone = weights - np.square(factors).sum(axis=1) / 2
-        logits = bias + present @ alone + np.square(sums).sum(axis=1) / 2
-        errors = (_sigmoid(logits) - toxic[batch]) / _BATCH_ROWS
-        blame = errors @ present
-        gradients = (
-            errors.sum(),
-            blame + _WEIGHT_PENALTY / len(rows) * np.sign(weights),
-            present.T @ (errors[:, None] * sums)
-            + (_FACTOR_PENALTY / len(rows) - blame[:, None]) * factors,
-        )
-        rate = _LEARNING_RATE * (1 - step / _STEPS) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-        for values, gradient, (mean, square) in zip(parameters, gradients, moments, strict=True):
-            mean += 0.1 * (gradient - mean)
-            square += 0.001 * (np.square(gradient) - square)
-            values -= rate * mean / (np.sqrt(square) + 1e-8)
-    return FactorizationMachine(terms, float(bias[0]), weights.astype(float), factors.astype(float))
