@@ -3,7 +3,7 @@
 import re
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Generator, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
@@ -54,7 +54,18 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 def render(page: bytes) -> str:
     root = parse(page.decode(errors="replace"))
-    return "\n".join(_lines(root.children, _Context(_style_rules(root))))
+    flow = _Flow()
+    unfinished = [_write(root.children, _Context(_style_rules(root)), flow)]
+    while unfinished:
+        if inner := next(unfinished[-1], None):
+            unfinished.append(inner)
+        else:
+            unfinished.pop()
+    return "\n".join(flow.lines())
+
+
+# Work that yields the work on each inner element instead of calling it, so pages may nest freely.
+type _Steps[T] = Generator[_Steps[None], None, T]
 
 
 @dataclass
@@ -99,6 +110,10 @@ class _Flow:
         self.put(text.strip(" "))
         self.space |= text.endswith(" ")
 
+    def lines(self) -> list[str]:
+        text = "".join(self.parts).replace("\xa0", " ").rstrip().lstrip("\n")
+        return [line.rstrip(" ") for line in text.split("\n")] if text else []
+
 
 def _style_rules(root: Element) -> dict[str, dict[str, str]]:
     """Declarations by selector. Rules inside others, such as those for print, are left out."""
@@ -144,14 +159,13 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(found[1]) if found else default
 
 
-def _lines(nodes: Iterable[Element | str], context: _Context) -> list[str]:
+def _lines(nodes: Iterable[Element | str], context: _Context) -> _Steps[list[str]]:
     flow = _Flow()
-    _write(nodes, context, flow)
-    text = "".join(flow.parts).replace("\xa0", " ").rstrip().lstrip("\n")
-    return [line.rstrip(" ") for line in text.split("\n")] if text else []
+    yield from _write(nodes, context, flow)
+    return flow.lines()
 
 
-def _write(nodes: Iterable[Element | str], context: _Context, flow: _Flow) -> None:
+def _write(nodes: Iterable[Element | str], context: _Context, flow: _Flow) -> _Steps[None]:
     for node in nodes:
         if isinstance(node, str):
             if not context.visible:
@@ -161,7 +175,7 @@ def _write(nodes: Iterable[Element | str], context: _Context, flow: _Flow) -> No
         elif (style := _style(node, context.rules)).get("display") != "none":
             breaks = _breaks_around(node.tag, style.get("display", ""), context)
             flow.separate(breaks)
-            _write_content(node, _inherit(context, style), flow)
+            yield _write_content(node, _inherit(context, style), flow)
             flow.separate(breaks)
 
 
@@ -173,25 +187,26 @@ def _breaks_around(tag: str, display: str, context: _Context) -> int:
     return int(tag in _ON_OWN_LINE or display in ("block", "flex", "grid", "list-item", "table"))
 
 
-def _write_content(element: Element, context: _Context, flow: _Flow) -> None:
+def _write_content(element: Element, context: _Context, flow: _Flow) -> _Steps[None]:
     tag, children = element.tag, element.children
     if tag == "br":
         flow.breaks += 1
     elif tag == "table":
-        flow.put("\n".join(_table_lines(element, context)))
+        flow.put("\n".join((yield from _table_lines(element, context))))
     elif tag == "li" or tag in _INDENTED:
         marker = _marker(element, context.counter) if tag == "li" else "  "
-        if lines := _lines(children, context):
+        if lines := (yield from _lines(children, context)):
             flow.put(marker + f"\n{' ' * len(marker)}".join(lines))
     elif tag in LISTS:
         counter = _numbering(element) if tag == "ol" else _Counter()
-        _write(children, context._replace(counter=counter), flow)
+        yield from _write(children, context._replace(counter=counter), flow)
     elif tag == "details" and "open" not in element.attributes:
-        _write([each for each in children if getattr(each, "tag", "") == "summary"], context, flow)
+        summaries = [each for each in children if getattr(each, "tag", "") == "summary"]
+        yield from _write(summaries, context, flow)
     elif tag in _PREFORMATTED and children and isinstance(children[0], str):
-        _write([children[0].removeprefix("\n"), *children[1:]], context, flow)
+        yield from _write([children[0].removeprefix("\n"), *children[1:]], context, flow)
     else:
-        _write(children, context, flow)
+        yield from _write(children, context, flow)
 
 
 def _numbering(ordered: Element) -> _Counter:
@@ -231,7 +246,7 @@ class _Cell(NamedTuple):
     alignment: float
 
 
-def _table_lines(table: Element, context: _Context) -> list[str]:
+def _table_lines(table: Element, context: _Context) -> _Steps[list[str]]:
     """The caption and any content outside cells, then the rows with their cells aligned."""
     stray = []
 
@@ -254,12 +269,14 @@ def _table_lines(table: Element, context: _Context) -> list[str]:
             )
             align = _style(cell, context.rules).get("text-align", cell.attributes.get("align", ""))
             alignment = _ALIGNMENTS.get(align.lower(), 0.0)
-            cells.append(_Cell(column, span, _lines(cell.children, inherited), alignment))
+            lines = yield from _lines(cell.children, inherited)
+            cells.append(_Cell(column, span, lines, alignment))
             taken_until.update(dict.fromkeys(range(column, column + span), number + height))
         rows.append(cells)
 
     starts = _column_starts([cell for cells in rows for cell in cells], len(taken_until))
-    return _lines(stray, context) + [line for cells in rows for line in _row_lines(cells, starts)]
+    above = yield from _lines(stray, context)
+    return above + [line for cells in rows for line in _row_lines(cells, starts)]
 
 
 def _column_starts(cells: list[_Cell], columns: int) -> list[int]:

@@ -2,13 +2,10 @@
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 
-# Deeper elements become siblings, which changes the layout but loses no text. Mere formatting,
-# which pages often leave open, is ignored from half this depth on.
-MAX_DEPTH = 128
-
 # Classes of elements, as the HTML standard defines them.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("ul ol menu dir".split())
@@ -97,10 +94,16 @@ def _attributes(source: str) -> dict[str, str]:
 
 
 class _OpenElements:
-    """The path from the root to the element that takes the next content."""
+    """The path from the root to the element that takes the next content.
+
+    Depths are also kept by tag, so that no step walks the path, however long it is. An element
+    that was closed before those inside it leaves a gap.
+    """
 
     def __init__(self):
-        self.stack = [Element("body")]
+        self.stack: list[Element | None] = [Element("body")]
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._inline_depths: list[int] = []
 
     def add_text(self, text: str) -> None:
         if text:
@@ -108,22 +111,16 @@ class _OpenElements:
 
     def find(self, tags: Collection[str], scope: Collection[str]) -> int:
         """The depth of the innermost open element of these, or 0 if there is none in scope."""
-        for depth in range(len(self.stack) - 1, 0, -1):
-            if (tag := self.stack[depth].tag) in tags:
-                return depth
-            if tag in scope:
-                break
-        return 0
+        depth = self._innermost(tags)
+        is_covered = 0 < depth < len(self.stack) - 1 and self._innermost(scope) > depth
+        return 0 if is_covered else depth
 
     def close(self, tags: Collection[str], scope: Collection[str]) -> bool:
         if depth := self.find(tags, scope):
-            del self.stack[depth:]
+            self._close_from(depth)
         return depth > 0
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
-        is_formatting = tag in _FORMATTING and attributes.keys().isdisjoint({"hidden", "style"})
-        if is_formatting and len(self.stack) > MAX_DEPTH // 2:
-            return
         if tag in _TABLE_PARTS:
             self._enter_table(tag)
         if tag in _ENDS:
@@ -131,7 +128,7 @@ class _OpenElements:
         if tag in BLOCKS:
             self.close({"p"}, _SCOPE)
         if tag in HEADINGS and self.stack[-1].tag in HEADINGS:
-            self.stack.pop()
+            self._close_from(len(self.stack) - 1)
         self._open(Element(tag, attributes))
 
     def end(self, tag: str) -> None:
@@ -146,7 +143,25 @@ class _OpenElements:
                 self.stack[-1].children.append(Element(tag))
         elif depth := self.find({tag}, _SCOPE):
             # Blocks that were opened inside an inline element outlive it.
-            self.stack[depth:] = [each for each in self.stack[depth:] if each.tag in BLOCKS]
+            while self._inline_depths and self._inline_depths[-1] >= depth:
+                place = self._inline_depths.pop()
+                self._depths[self.stack[place].tag].pop()
+                self.stack[place] = None
+            self._close_from(len(self.stack))
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        innermost = 0
+        for tag in tags:
+            if (depths := self._depths.get(tag)) and depths[-1] > innermost:
+                innermost = depths[-1]
+        return innermost
+
+    def _close_from(self, depth: int) -> None:
+        while len(self.stack) > depth or self.stack[-1] is None:
+            if element := self.stack.pop():
+                self._depths[element.tag].pop()
+                if element.tag not in BLOCKS:
+                    self._inline_depths.pop()
 
     def _enter_table(self, tag: str) -> None:
         """Return to the parent that a part of a table needs, and give a cell its row."""
@@ -154,14 +169,15 @@ class _OpenElements:
         if tag == "tr" or tag in CELLS:
             parents |= ROW_GROUPS if tag == "tr" else ROW_GROUPS | {"tr"}
         if depth := self.find(parents, _TABLE_SCOPE):
-            del self.stack[depth + 1 :]
+            self._close_from(depth + 1)
             if tag in CELLS and self.stack[-1].tag != "tr":
                 self._open(Element("tr"))
 
     def _open(self, element: Element) -> None:
+        self.stack[-1].children.append(element)
         if element.tag in _VOID:
-            self.stack[-1].children.append(element)
             return
-        del self.stack[MAX_DEPTH:]
-        self.stack[-1].children.append(element)
+        self._depths[element.tag].append(len(self.stack))
+        if element.tag not in BLOCKS:
+            self._inline_depths.append(len(self.stack))
         self.stack.append(element)

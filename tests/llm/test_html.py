@@ -66,6 +66,17 @@ def test_rendering(name):
     assert render(page.encode()).lstrip(" ") == expected
 
 
+@pytest.mark.parametrize("unclosed", ["<div>", "<font>"])
+@pytest.mark.parametrize("depth", [70, 130, 5000])
+def test_unclosed_tags_change_neither_what_is_hidden_nor_the_layout(unclosed, depth):
+    # Made up for the test, with tags deliberately left open.
+    page = (
+        "<style>.x{display:none}</style><div hidden><p>no</p></div><span class=x>no</span>"
+        "<ul><li>a<ul><li>b</ul></ul><table><td>c<td>d<tr><td>eee<td>f</table>"
+    )
+    assert render((unclosed * depth + page).encode()) == "* a\n  * b\n\nc    d\neee  f"
+
+
 _TAGS = "p div b a ul li table tr td tbody caption pre h1 br select option svg dd".split()
 _PARTS = st.sampled_from([" w ", *(f"<{end}{tag}>" for tag in _TAGS for end in ("", "/"))])
 
