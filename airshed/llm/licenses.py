@@ -19,12 +19,14 @@ MIN_COSINE = 0.75
 MAX_TEMPLATE_TERMS = 1_000_000
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-._][^/]*)?$"
-# Parts of words, one of which every statement of a license has.
+# Parts of words, one of which every default template has. Other templates add their own terms.
 _CUES = r"(?i)licen|rights|copyright|permission|redistribut|released|public domain|cc0[ -]1\.0"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_BREAK = r"\n|(?<=[.!?])\s"
+_CLAUSE_BREAK = rf"{_PARAGRAPH_BREAK}|(?<=[.!?:])\s"
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
-# Clauses are often paragraphs of their own, so up to so many are also read together.
+# Clauses are often paragraphs of their own, so up to so many are also read together, or as many
+# as the longest of the caller's templates has clauses.
 _MAX_PARAGRAPHS = 4
 
 
@@ -44,19 +46,25 @@ def scan_licenses(
     the first license by name and the least id.
 
     ``templates`` has ``license`` and ``text``. Files are compared by each passage with a word such
-    as "license", and license files also whole.
+    as "license", and license files also whole. Given templates add words of their own, such that a
+    passage with none of them cannot reach ``min_cosine``.
     """
-    templates = default_templates(files.sparkSession) if templates is None else templates
+    if templates is None:
+        counts, licenses = _template_terms(default_templates(files.sparkSession))
+        cues, most_paragraphs = [], _MAX_PARAGRAPHS
+    else:
+        counts, licenses = _template_terms(templates)
+        cues, most_paragraphs = _cues_and_length(templates, licenses, min_cosine)
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     listed = materialize(
         files.select(
             F.struct("doc_id", "path").alias("file"),
             is_license_file.alias("is_license_file"),
-            _passages(F.col("text"), is_license_file).alias("passages"),
+            _passages(F.col("text"), is_license_file, cues, most_paragraphs).alias("passages"),
         )
     )
     passages = listed.select("file", "is_license_file", F.inline("passages"))
-    matches = _best_templates(passages.select("text").distinct(), templates, min_cosine)
+    matches = _best_templates(passages.select("text").distinct(), counts, licenses, min_cosine)
     hashed = passages.withColumn("passage", F.xxhash64("text"))
     own = materialize(_first_statements(look_up(hashed, matches, ["passage"], "inner")))
 
@@ -76,16 +84,42 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _has_cue(text: Column) -> Column:
-    return text.rlike(_CUES)
+def _cues_and_length(
+    templates: DataFrame, licenses: int, min_cosine: float
+) -> tuple[list[str], int]:
+    """The terms that make a paragraph worth comparing, and the most paragraphs to read together.
 
-
-def _passages(text: Column, is_license_file: Column) -> Column:
+    Every template and each of its clauses gives all terms but its lightest, which together fall
+    short of ``min_cosine``.
+    """
+    named = templates.select("license", "text").dropna()
+    clauses = F.filter(F.split("text", _CLAUSE_BREAK), lambda clause: clause.rlike(_TERM))
+    (longest,) = named.agg(F.max(F.size(clauses))).first()
+    parts = named.select("license", F.explode(F.array_append(clauses, F.col("text"))).alias("text"))
+    parts = parts.distinct().withColumn("part", F.xxhash64("text"))
+    counts = _term_frequencies(parts, "license", "part")
+    users = counts.groupBy("term").agg(F.count_distinct("license").alias("users"))
+    square = (F.col("tf") * _idf(F.col("users"), licenses)) ** 2
+    part = Window.partitionBy("license", "part")
+    lighter = F.sum(square).over(part.orderBy(square, F.length("term"), "term"))
+    reach = F.round(F.sqrt(lighter / F.sum(square).over(part)), 6).alias("reach")
+    cues = counts.join(users, "term").select("term", reach).where(F.col("reach") >= min_cosine)
+    terms = sorted(row.term for row in cues.select("term").distinct().collect())
+    return terms, max(longest or 0, _MAX_PARAGRAPHS)
+
+
+def _passages(
+    text: Column, is_license_file: Column, cues: list[str], most_paragraphs: int
+) -> Column:
     """The sentences and runs of paragraphs that speak of licensing, and a license file whole.
 
     Each has its ``text``, and the ``first`` and ``last`` of those paragraphs that it covers.
     """
 
+    def has_cue(words: Column) -> Column:
+        found = words.rlike(_CUES)
+        return found | F.exists(_terms(words), lambda term: term.isin(cues)) if cues else found
+
     def passage(words: Column, first: Column, last: Column) -> Column:
         return F.struct(words.alias("text"), first.alias("first"), last.alias("last"))
 
@@ -95,8 +129,8 @@ def _passages(text: Column, is_license_file: Column) -> Column:
                 words = F.array_join(F.slice(paragraphs, first + 1, count), " ")
                 return passage(words, first, first + count - 1)
 
-            sentences = F.array_distinct(F.filter(F.split(paragraph, _SENTENCE_BREAK), _has_cue))
-            longest = F.least(F.size(paragraphs) - first, F.lit(_MAX_PARAGRAPHS))
+            sentences = F.array_distinct(F.filter(F.split(paragraph, _SENTENCE_BREAK), has_cue))
+            longest = F.least(F.size(paragraphs) - first, F.lit(most_paragraphs))
             return F.concat(
                 F.transform(sentences, lambda sentence: passage(sentence, first, first)),
                 F.transform(F.sequence(F.lit(1), longest), run),
@@ -105,8 +139,8 @@ def _passages(text: Column, is_license_file: Column) -> Column:
         whole = F.when(is_license_file, passage(text, F.lit(0), F.size(paragraphs)))
         return F.array_compact(F.array_append(F.flatten(F.transform(paragraphs, from_here)), whole))
 
-    paragraphs = F.filter(F.split(text, _PARAGRAPH_BREAK), _has_cue)
-    return F.when(is_license_file | _has_cue(text), _with(paragraphs, within))
+    paragraphs = F.filter(F.split(text, _PARAGRAPH_BREAK), has_cue)
+    return F.when(is_license_file | has_cue(text), _with(paragraphs, within))
 
 
 def _first_statements(matched: DataFrame) -> DataFrame:
@@ -114,12 +148,15 @@ def _first_statements(matched: DataFrame) -> DataFrame:
     reserved = (F.col("license") == PROPRIETARY).alias("reserved")
     shortness = (-F.col("overlap")).alias("shortness")
     stated_in = F.col("file.doc_id").alias("stated_in")
+    # A run that adds an unrelated paragraph to a header overlaps as much, but is farther off.
+    distance = (-F.col("cosine")).alias("distance")
+    own = F.struct(reserved, shortness, "license", stated_in, distance, "cosine")
     file = ["file", "is_license_file"]
     return (
         matched.withColumn("family", F.substring_index("license", "-", 1))
         .groupBy(*file, "family", "first")
         .agg(
-            F.min(F.struct(reserved, shortness, "license", stated_in, "cosine")).alias("own"),
+            F.min(own).alias("own"),
             F.min(F.struct(reserved, "last", shortness, "family")).alias("opening"),
         )
         .withColumn("opening", F.min("opening").over(Window.partitionBy(file)))
@@ -129,8 +166,14 @@ def _first_statements(matched: DataFrame) -> DataFrame:
     )
 
 
+def _terms(text: Column) -> Column:
+    """Words and version numbers. 2.0 reads as 2, licence as license."""
+    plain = F.regexp_replace(F.lower(text), r"(?<=\d)\.0\b", "")
+    return F.regexp_extract_all(F.regexp_replace(plain, "licenc", "licens"), F.lit(_TERM), 0)
+
+
 def _term_frequencies(rows: DataFrame, *key: str) -> DataFrame:
-    """Words and version numbers with their damped counts. 2.0 reads as 2, licence as license."""
+    """The terms of each text with their damped counts."""
 
     def counted(terms: Column) -> Column:
         def runs(starts: Column) -> Column:
@@ -145,17 +188,11 @@ def _term_frequencies(rows: DataFrame, *key: str) -> DataFrame:
 
         return _with(F.filter(F.transform(terms, lambda _, place: place), is_start), runs)
 
-    plain = F.regexp_replace(F.lower("text"), r"(?<=\d)\.0\b", "")
-    terms = F.regexp_extract_all(F.regexp_replace(plain, "licenc", "licens"), F.lit(_TERM), 0)
-    return rows.select(*key, F.inline(_with(F.sort_array(terms), counted)))
+    return rows.select(*key, F.inline(_with(F.sort_array(_terms(F.col("text"))), counted)))
 
 
-def _best_templates(passages: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
-    """The nearest template of each passage that has one within ``min_cosine``.
-
-    A term weighs more the fewer licenses use it, and most if none does, so the result for a text
-    does not depend on the other texts.
-    """
+def _template_terms(templates: DataFrame) -> tuple[DataFrame, int]:
+    """The term frequencies of every template, and the number of licenses."""
     named = templates.select("license", "text").dropna().distinct()
     counts = materialize(
         _term_frequencies(named.withColumn("template", F.xxhash64("text")), "license", "template")
@@ -163,12 +200,24 @@ def _best_templates(passages: DataFrame, templates: DataFrame, min_cosine: float
     size, licenses = counts.agg(F.count("*"), F.count_distinct("license")).first()
     if size > MAX_TEMPLATE_TERMS:
         raise AirshedError(f"the templates hold more than {MAX_TEMPLATE_TERMS} terms")
+    return counts, licenses
+
+
+def _idf(users: Column, licenses: int) -> Column:
+    return 1 + F.log((1 + licenses) / (1 + users))
 
-    def idf(users: Column) -> Column:
-        return 1 + F.log((1 + licenses) / (1 + users))
 
-    rarity = F.broadcast(counts.groupBy("term").agg(idf(F.count_distinct("license")).alias("idf")))
-    weight = F.col("tf") * F.coalesce("idf", idf(F.lit(0)))
+def _best_templates(
+    passages: DataFrame, counts: DataFrame, licenses: int, min_cosine: float
+) -> DataFrame:
+    """The nearest template of each passage that has one within ``min_cosine``.
+
+    A term weighs more the fewer licenses use it, and most if none does, so the result for a text
+    does not depend on the other texts.
+    """
+    idf = _idf(F.count_distinct("license"), licenses).alias("idf")
+    rarity = F.broadcast(counts.groupBy("term").agg(idf))
+    weight = F.col("tf") * F.coalesce("idf", _idf(F.lit(0), licenses))
 
     def vectors(frequencies: DataFrame, *key: str) -> DataFrame:
         # Terms of no template add only to the norm, so they are summed before the shuffle.

@@ -69,3 +69,17 @@ def test_own_templates_and_a_license_at_the_root(spark):
     found = scan_licenses(files, templates).select("license", "cosine").collect()
     assert found == [("House", 1)] * 2
     assert scan_licenses(files.limit(0), templates.limit(0)).collect() == []
+
+
+def test_headers_of_own_templates_are_compared_whole_whatever_their_words(spark, no_python):
+    # Made up for the test: terms without an English word, and terms in twelve paragraphs.
+    terms = {
+        "Haus": "Weitergabe nur innerhalb der Familie.\n\nJeder Verkauf ist untersagt.",
+        "Long": "\n\n".join(f"Permission {prose(n, 12)}" for n in range(12)),
+    }
+    templates = small_table(spark, terms.items(), "license string, text string")
+    # "os" is a word of the long terms, where it would rightly make a longer match.
+    code = {"Haus": "import os", "Long": "import json"}
+    rows = [(1, f"{name}.py", f"{code[name]}\n\n{text}\n\nprint()") for name, text in terms.items()]
+    found = scan_licenses(small_table(spark, rows, SCHEMA), templates).orderBy("path")
+    assert found.select("license", "cosine").collect() == [("Haus", 1), ("Long", 1)]
