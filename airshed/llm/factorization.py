@@ -1,22 +1,30 @@
 """Fitting a factorization machine to sparse rows, from sums over all of them.
 
 The parameters are one matrix with a column per hashed term. Its first row holds the weights and the
-others the factors. One more column belongs to no term, and its weight is the bias.
+others the factors. One more column belongs to no term, and its weight is the bias. A parameter's
+place is its number when the rows are laid end to end.
+
+Penalties on absolute values keep nearly all parameters at zero. Steps therefore ask only for the
+slopes of a working set, and every few steps all other parameters get their chance to join it.
 """
 
+import logging
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
+logger = logging.getLogger(__name__)
+
 BUCKETS = 1 << 18
+BIAS, COLUMNS = BUCKETS, BUCKETS + 1
 
 _BLOCK_TERMS, _BLOCK_ROWS = 1 << 21, 1 << 16
 # Against the loss summed over examples, on the absolute factors and on their squares.
 _FACTOR_PENALTY = 2.0
-_STEPS, _SEED_STEPS, _HALVINGS, _MEMORY = 1200, 8, 20, 10
-# The search ends once the last steps together gain less than this share of the objective.
+_WORKING_SETS, _STEPS_PER_SET, _SEED_STEPS, _HALVINGS, _MEMORY = 120, 10, 8, 20, 10
+# The search ends once a working set's steps together gain less than this share of the objective.
 _TOLERANCE = 0.01
 # Multiples of this add up without rounding, so the order of the examples changes no sum.
 _GRAIN = 2.0**-24
@@ -30,9 +38,39 @@ class Block(NamedTuple):
     sizes: np.ndarray
     rows: np.ndarray
 
+    def only(self, wanted: np.ndarray) -> "Block":
+        """The same examples with just the terms that a mask over all columns marks."""
+        kept = wanted.take(self.terms)
+        rows = self.rows[np.repeat(kept, self.sizes)].astype(np.intp)
+        return Block(self.labels, self.terms[kept], self.sizes[kept], rows)
+
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """For each term, the sum of a value over the examples that have it."""
+        return np.add.reduceat(values.take(self.rows), self.sizes.cumsum() - self.sizes)
+
+
+class Point(NamedTuple):
+    """Some parameters by ascending place. All others are zero."""
+
+    places: np.ndarray
+    values: np.ndarray
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        found = np.searchsorted(self.places, places)
+        return np.append(self.values, 0)[found] * (np.append(self.places, -1)[found] == places)
+
+    def without_zeros(self) -> "Point":
+        return Point(self.places[self.values != 0], self.values[self.values != 0])
 
-type Sums = tuple[float, np.ndarray]
-type Loss = Callable[[np.ndarray], Sums]
+
+class Examples(Protocol):
+    """The training examples, wherever they are."""
+
+    def sums(self, point: Point, places: np.ndarray) -> np.ndarray:
+        """:func:`slopes_and_loss` summed over all of them."""
+
+    def maybe_steep(self, point: Point, limits: np.ndarray) -> np.ndarray:
+        """Ascending places that include all whose summed slope exceeds its row's limit in size."""
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -63,145 +101,184 @@ def as_blocks(examples: Iterable[tuple[bool, np.ndarray]]) -> Iterator[Block]:
         yield block()
 
 
-def loss_and_gradient(
-    parameters: np.ndarray, blocks: Iterable[Block], wanted: slice = slice(None)
-) -> Sums:
-    """The logistic loss summed over the examples, and its slopes along the ``wanted`` rows.
-
-    The slopes of factors still hold each term's pair with itself, which ``fit`` takes off once.
-    """
-    loss, gradient, in_use = 0.0, np.zeros(parameters[wanted].shape), parameters.any(axis=0)
-    weights, factors = parameters[0], parameters[1:]
-    own = weights - np.einsum("kt,kt->t", factors, factors) / 2
-    for labels, terms, sizes, rows in blocks:
-        is_used = in_use.take(terms)
-        users = rows[np.repeat(is_used, sizes)].astype(np.intp)
-        used, uses = terms[is_used], sizes[is_used]
+def slopes_and_loss(point: Point, places: np.ndarray, blocks: Iterable[Block]) -> np.ndarray:
+    """The slopes of the logistic loss of some examples at the given places, then that loss."""
+    rows, terms, columns = _cells(places)
+    slopes, loss, wanted = np.zeros((rows.max(initial=0) + 1, len(terms))), 0.0, _mask(terms)
+    for block, losses, shares in _judged(point, blocks):
+        narrow, loss = block.only(wanted), loss + losses.sum()
+        found = np.searchsorted(terms, narrow.terms)
+        for row, share in zip(slopes, shares):
+            row[found] += narrow.totals(share)
+        slopes[0, terms == BIAS] += shares[0].sum()
+    return np.append(slopes[rows, columns], loss)
+
+
+def steep_places(point: Point, limits: np.ndarray, blocks: Iterable[Block]) -> np.ndarray:
+    """A bit for every place, set where a term's slope over some examples exceeds its limit."""
+    slopes = np.zeros((len(limits), COLUMNS))
+    for block, _, shares in _judged(point, blocks):
+        block = block._replace(terms=block.terms.astype(np.intp), rows=block.rows.astype(np.intp))
+        for row, share in zip(slopes, shares):
+            if share.any():
+                row[block.terms] += block.totals(share)
+    places, values = (each[point.places >= COLUMNS] for each in point)
+    slopes.flat[places] -= slopes[0, places % COLUMNS] * values
+    return np.packbits([np.abs(row) > limit for row, limit in zip(slopes, limits, strict=True)])
+
+
+def loss_and_gradient(examples: Examples, point: Point, places: np.ndarray) -> tuple:
+    """The summed loss and its slopes at some places, without each term's pair with itself."""
+    asked = np.union1d(places, places % COLUMNS)
+    sums = examples.sums(point.without_zeros(), asked)
+    summed = Point(asked, sums[:-1])
+    own_pairs = summed.at(places % COLUMNS) * point.at(places) * (places >= COLUMNS)
+    return sums[-1], summed.at(places) - own_pairs
+
+
+def fit(examples: Examples, weight_penalties: np.ndarray, rank: int, bias: float) -> np.ndarray:
+    """The parameters that minimize the penalized loss: first the weights, then all together."""
+    penalties = np.append(weight_penalties, 0)
+    weights = _minimize(examples, Point(np.array([BIAS]), np.array([bias])), penalties, 0)
+    fitted = np.zeros((1 + rank, COLUMNS))
+    fitted.put(*_minimize(examples, _with_factors(examples, weights, rank), penalties, rank))
+    return fitted
+
+
+def _cells(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row of each place, their distinct terms, and each place's column among those."""
+    rows, terms = np.divmod(places, COLUMNS)
+    return rows, *np.unique(terms, return_inverse=True)
+
+
+def _mask(terms: np.ndarray) -> np.ndarray:
+    mask = np.zeros(COLUMNS, bool)
+    mask[terms] = True
+    return mask
+
+
+def _judged(point: Point, blocks: Iterable[Block]) -> Iterator[tuple]:
+    """Each block with its examples' losses and, by row, their shares in their terms' slopes."""
+    rows, terms, columns = _cells(point.places)
+    parameters, in_use = np.zeros((rows.max(initial=0) + 1, len(terms))), _mask(terms)
+    parameters[rows, columns] = point.values
+    parameters[0] -= sum(map(np.square, parameters[1:])) / 2
+    for block in blocks:
+        labels, used, uses, users = block.only(in_use)
         alone, *sums = (
-            np.bincount(users, np.repeat(each[used], uses), len(labels)) for each in (own, *factors)
+            np.bincount(users, np.repeat(row, uses), len(labels)) if row.any() else 0 * labels
+            for row in parameters[:, np.searchsorted(terms, used)]
         )
-        logits = weights[-1] + alone + sum(map(np.square, sums)) / 2
-        loss += _rounded(np.logaddexp(0, np.where(labels, -logits, logits))).sum()
+        logits = point.at(BIAS) + alone + sum(map(np.square, sums)) / 2
         errors = sigmoid(logits) - labels
-        terms, rows = terms.astype(np.intp), rows.astype(np.intp)
-        starts, shares = sizes.cumsum() - sizes, np.empty(len(rows))
-        for slopes, scale in zip(gradient, (1, *sums)[wanted], strict=True):
-            _rounded(errors * scale).take(rows, out=shares, mode="wrap")
-            slopes[terms] += np.add.reduceat(shares, starts)
-        gradient[0, -1] += _rounded(errors).sum()
-    return loss, gradient
-
-
-def fit(summed: Loss, weight_penalties: np.ndarray, rank: int) -> np.ndarray:
-    """Minimize the penalized loss, given ``loss_and_gradient`` summed over all examples.
-
-    Weights are fitted first, then weights and factors together. Every step looks at the slope of
-    every term, so a term stays at zero only while it gains less than its penalty.
-    """
-
-    def loss(parameters: np.ndarray) -> Sums:
-        # A row of factors that is all zero has no slope, and need not be summed.
-        live = np.flatnonzero(np.append(True, parameters[1:].any(axis=1)))
-        if len(live) == len(parameters):
-            value, gradient = summed(parameters)
-        else:
-            gradient = np.zeros(parameters.shape)
-            value, gradient[live] = summed(parameters[live])
-        for row in live[1:]:
-            gradient[row] -= gradient[0] * parameters[row]
-        # Half an example of each label keeps the bias finite.
-        bias = parameters[0, -1]
-        gradient[0, -1] += sigmoid(bias) - 0.5
-        return value + np.logaddexp(0, bias) - bias / 2, gradient
-
-    def with_squares(parameters: np.ndarray) -> Sums:
-        value, gradient = loss(parameters)
-        factors = parameters[1:, (used := np.flatnonzero(parameters[1:].any(axis=0)))]
-        gradient[1:, used] += _FACTOR_PENALTY * factors
-        return value + _FACTOR_PENALTY * np.square(factors).sum() / 2, gradient
-
-    penalties = np.full((1 + rank, BUCKETS + 1), _FACTOR_PENALTY)
-    penalties[0] = np.append(weight_penalties, 0)
-    weights = _minimize(loss, np.zeros((1, BUCKETS + 1)), penalties[:1])
-    return _minimize(with_squares, _with_factors(loss, weights, rank), penalties)
+        losses = np.logaddexp(0, np.where(labels, -logits, logits))
+        yield block, _rounded(losses), [_rounded(errors * scale) for scale in (1, *sums)]
 
 
 def _rounded(values: np.ndarray) -> np.ndarray:
     return np.rint(values / _GRAIN) * _GRAIN
 
 
-def _unit(rows: np.ndarray, order: int = 2) -> np.ndarray:
-    return rows / np.maximum(np.linalg.norm(rows, order, axis=-1, keepdims=True), _GRAIN)
+def _unit(values: np.ndarray, order: int = 2) -> np.ndarray:
+    return values / max(np.linalg.norm(values[values != 0], order), _GRAIN)
 
 
-def _with_factors(loss: Loss, weights: np.ndarray, rank: int) -> np.ndarray:
+def _with_factors(examples: Examples, weights: Point, rank: int) -> Point:
     """Start the factors at the pairs that the weights explain worst, by sparse power iteration.
 
     Small random factors have next to no slope, and their penalty would just send them to zero.
     """
-    parameters = np.random.default_rng(0).normal(size=(rank, BUCKETS + 1))
-    parameters = np.vstack([weights, *map(_unit, parameters)])
-    factors = parameters[1:]
+
+    def joined(scale: float) -> Point:
+        return Point(*map(np.append, weights, (factors.places, factors.values * scale)))
+
+    if not rank:
+        return weights
+    draw, starts = np.random.default_rng(0), np.arange(1, rank + 1)[:, None] * COLUMNS
+    places = np.sort(draw.choice(starts.ravel(), BUCKETS) + np.arange(BUCKETS))
+    factors = Point(places, draw.normal(scale=np.sqrt(rank / BUCKETS), size=BUCKETS))
+    probes = (starts + weights.places).ravel()
     for _ in range(_SEED_STEPS):
-        factors /= 100
-        for row, slopes in zip(factors, map(_unit, loss(parameters)[1][1:]), strict=True):
-            row[:] = 100 * row - slopes
-        for place, row in enumerate(factors):
-            for earlier in factors[:place]:
+        # Slopes far below one that is known would be cut off anyway, and are not fetched.
+        point, limits = joined(1 / 100), np.append(np.inf, np.full(rank, _GRAIN))
+        known = loss_and_gradient(examples, point, probes)[1]
+        np.maximum.at(limits, probes // COLUMNS, np.abs(known) / 4)
+        places = examples.maybe_steep(point, limits)
+        slopes = loss_and_gradient(examples, point, places)[1]
+        steep = Point(places, slopes * (np.abs(slopes) > limits[places // COLUMNS])).without_zeros()
+
+        grid, rows = starts + np.unique(np.append(steep.places, probes) % COLUMNS), []
+        for cells in grid:
+            row = factors.at(cells) - _unit(steep.at(cells))
+            for earlier in rows:
                 row -= (row * earlier).sum() * earlier
-            row[:] = _unit(np.sign(row) * np.maximum(np.abs(row) - np.abs(row).max() / 4, 0))
-    for row in factors:
-        row[:] = 2 * _unit(row, 1)
-    return parameters
-
-
-def _minimize(loss: Loss, start: np.ndarray, penalties: np.ndarray) -> np.ndarray:
-    """Orthant-wise L-BFGS (Andrew and Gao, 2007), for a loss plus penalties on absolute values."""
-    point, penalties = start.ravel(), penalties.ravel()
-
-    def evaluate() -> Sums:
-        value, gradient = loss(point.reshape(start.shape))
-        used = np.flatnonzero(point != 0)
-        return value + (penalties[used] * np.abs(point[used])).sum(), gradient.ravel()
-
-    value, gradient = evaluate()
-    history, values = deque(maxlen=_MEMORY), deque([np.inf], maxlen=_MEMORY)
-    for _ in range(_STEPS):
-        free = np.flatnonzero((point != 0) | (np.abs(gradient) > penalties))
-        before, smooth = point[free], gradient[free]
-        signs = np.sign(np.where(before == 0, -smooth, before))
-        slope = smooth + penalties[free] * signs
-        if not slope.any() or values[0] - value < _TOLERANCE * value:
-            break
-        values.append(value)
-        direction = _direction(slope, free, history, len(point))
-        for halvings in range(_HALVINGS):
-            point[free] = signs * np.maximum(signs * (before + direction / 2**halvings), 0)
-            moved = point[free] - before
-            del gradient
-            value, gradient = evaluate()
-            if value < values[-1] + 1e-4 * min((slope * moved).sum(), 0):
-                break
-        else:
-            point[free] = before
-            break
-        change = (gradient[free] - smooth) * (moved != 0)
-        if (curvature := (moved * change).sum()) > 0:
-            history.append((free, moved, change, curvature))
-    return point.reshape(start.shape)
+            cut = np.abs(row).max(initial=0) / 4
+            rows.append(_unit(np.sign(row) * np.maximum(np.abs(row) - cut, 0)))
+        factors = Point(grid.ravel(), np.ravel(rows)).without_zeros()
+        probes = factors.places
+    factors = Point(grid.ravel(), np.ravel([_unit(row, 1) for row in rows]))
+    return joined(2).without_zeros()
 
 
-def _direction(slope: np.ndarray, free: np.ndarray, history: deque, size: int) -> np.ndarray:
-    """The step of the free parameters, by the curvature that the last steps met."""
+def _minimize(examples: Examples, point: Point, weight_penalties: np.ndarray, rank: int) -> Point:
+    """Orthant-wise L-BFGS (Andrew and Gao, 2007) on one working set after another."""
+
+    def evaluate() -> tuple[float, np.ndarray]:
+        loss, slopes = loss_and_gradient(examples, Point(places, values), places)
+        factors, bias = values * (places >= COLUMNS), values[places == BIAS][0]
+        # Half an example of each label keeps the bias finite.
+        slopes += _FACTOR_PENALTY * factors + (places == BIAS) * (sigmoid(bias) - 0.5)
+        costs = penalties * np.abs(values) + _FACTOR_PENALTY * np.square(factors) / 2
+        return loss + np.logaddexp(0, bias) - bias / 2 + costs[values != 0].sum(), slopes
+
+    limits = np.array([weight_penalties[:BIAS].min()] + [_FACTOR_PENALTY] * rank)
+    history = deque(maxlen=_MEMORY)
+    for _ in range(_WORKING_SETS):
+        places = np.union1d(np.append(point.places, BIAS), examples.maybe_steep(point, limits))
+        penalties = np.where(places < COLUMNS, weight_penalties[places % COLUMNS], _FACTOR_PENALTY)
+        values = point.at(places)
+        at_start, gradient = evaluate()
+        is_free = (values != 0) | (np.abs(gradient) > penalties) | (places == BIAS)
+        places, values, gradient, penalties = (
+            each[is_free] for each in (places, values, gradient, penalties)
+        )
+
+        objective = at_start
+        for _ in range(_STEPS_PER_SET):
+            before, smooth, reached = values, gradient, objective
+            signs = np.sign(np.where(before == 0, -smooth * (np.abs(smooth) > penalties), before))
+            slope = (smooth + penalties * signs) * np.abs(signs)
+            direction = _direction(Point(places, slope), history)
+            for halvings in range(_HALVINGS if slope.any() else 0):
+                values = signs * np.maximum(signs * (before + direction / 2**halvings), 0)
+                (objective, gradient), moved = evaluate(), values - before
+                if objective < reached + 1e-4 * min((slope * moved).sum(), 0):
+                    break
+            else:
+                values, objective = before, reached
+                break
+            change = (gradient - smooth) * (moved != 0)
+            if (curvature := (moved * change).sum()) > 0:
+                history.append((places, moved, change, curvature))
+        point = Point(places, values).without_zeros()
+        if at_start - objective < _TOLERANCE * objective:
+            return point
+    logger.warning("the fit was ended after %d working sets, still gaining", _WORKING_SETS)
+    return point
+
+
+def _direction(slope: Point, history: deque) -> np.ndarray:
+    """The step of the working set, by the curvature that the last steps met."""
     if not history:
-        return -_unit(slope)
-    step, shares = np.zeros(size), []
-    step[free] = -slope
-    for places, moved, change, curvature in reversed(history):
+        return -_unit(slope.values)
+    known = np.unique(np.concatenate([slope.places, *(places for places, *_ in history)]))
+    steps = [(np.searchsorted(known, places), *rest) for places, *rest in history]
+    step, shares = -slope.at(known), []
+    for places, moved, change, curvature in reversed(steps):
         shares.append((moved * step[places]).sum() / curvature)
         step[places] -= shares[-1] * change
-    *_, change, curvature = history[-1]
+    *_, change, curvature = steps[-1]
     step *= curvature / np.square(change).sum()
-    for places, moved, change, curvature in history:
+    for places, moved, change, curvature in steps:
         step[places] += (shares.pop() - (change * step[places]).sum() / curvature) * moved
-    return step[free]
+    return step[np.searchsorted(known, slope.places)]

@@ -6,17 +6,29 @@ does alone.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.factorization import BUCKETS, Sums, as_blocks, fit, loss_and_gradient, sigmoid
+from airshed.llm.factorization import (
+    BUCKETS,
+    Block,
+    Point,
+    as_blocks,
+    fit,
+    sigmoid,
+    slopes_and_loss,
+    steep_places,
+)
 from airshed.llm.text import DIGIT, characters, count_features, per_text, span_hashes
+from airshed.operators.batches import Batches, map_batches
 from airshed.session import materialize
 
 THRESHOLD = 0.3
@@ -31,11 +43,10 @@ _MAX_FORMS = 3
 # Penalties on the absolute weights, against the loss summed over examples: for a term that is tied
 # to the label, and for any other. The second is just more than a single example can outweigh.
 _WEIGHT_PENALTY, _CHANCE_PENALTY = 0.3, 1.0
-_ID_SLOTS = 1 << 22
-# The most gradients that are added in one place, and the rows of each that travel at a time.
-_FAN_IN, _ROWS_AT_ONCE = 8, 2
-# Examples this small are summed in place, which gives the same sums without a job for each step.
-_LOCAL_BYTES = 16 << 20
+_ID_SLOTS = 1 << 20
+# The most sums of tasks that are added in one place.
+_FAN_IN = 16
+_BLOCK_TYPES = Block(labels=bool, terms=np.int32, sizes=np.int32, rows=np.uint16)
 
 
 @dataclass(frozen=True)
@@ -52,35 +63,77 @@ class FactorizationMachine:
         pairs = (np.square(vectors.sum(axis=0)).sum() - np.square(vectors).sum()) / 2
         return float(sigmoid(self.bias + self.weights[present].sum() + pairs))
 
+    def __reduce__(self) -> tuple:
+        """Only the few buckets in use travel to the tasks."""
+        used = np.flatnonzero((self.weights != 0) | self.factors.any(axis=1))
+        return _from_buckets, (self.bias, used, self.weights[used], self.factors[used])
+
+
+def _from_buckets(
+    bias: float, used: np.ndarray, weights: np.ndarray, factors: np.ndarray
+) -> FactorizationMachine:
+    model = FactorizationMachine(bias, np.zeros(BUCKETS), np.zeros((BUCKETS, factors.shape[1])))
+    model.weights[used], model.factors[used] = weights, factors
+    return model
+
+
+@dataclass(frozen=True)
+class CachedExamples:
+    """Blocks of examples on the executors. Each question to them is one job with a small answer."""
+
+    blocks: RDD
+
+    @classmethod
+    @contextmanager
+    def of(cls, hashed: DataFrame) -> Iterator["CachedExamples"]:
+        """Cache a stored table of ``label`` and ``terms``, from which lost blocks are rebuilt."""
+
+        def pack(batches: Batches) -> Batches:
+            rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
+            for block in as_blocks((label.as_py(), terms.values) for label, terms in rows):
+                yield pa.record_batch([[part.tobytes()] for part in block], list(Block._fields))
+
+        schema = ", ".join(f"{name} binary" for name in Block._fields)
+        packed = map_batches(hashed.select("label", "terms"), pack, schema)
+        blocks = packed.rdd.map(lambda row: Block(*map(np.frombuffer, row, _BLOCK_TYPES)))
+        try:
+            yield cls(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+        finally:
+            blocks.unpersist()
+
+    def sums(self, point: Point, places: np.ndarray) -> np.ndarray:
+        return self._ask(partial(slopes_and_loss, point, places), np.add)
+
+    def maybe_steep(self, point: Point, limits: np.ndarray) -> np.ndarray:
+        """A sum can pass a limit only if some task's part passes an equal share of that limit."""
+        shares = 0.999 * limits / self.blocks.getNumPartitions()
+        marks = self._ask(partial(steep_places, point, shares), np.bitwise_or)
+        return np.flatnonzero(np.unpackbits(marks))
+
+    def _ask(self, question: Callable, merge: Callable) -> np.ndarray:
+        depth = max(math.ceil(math.log(self.blocks.getNumPartitions(), _FAN_IN)), 1)
+        return self.blocks.mapPartitions(lambda held: [question(held)]).treeReduce(merge, depth)
+
 
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, *, factors: int = FACTORS
 ) -> FactorizationMachine:
     """Learn ``labels.toxic`` from all terms of all labelled documents.
 
-    Each distinct text is one example, and is toxic if any copy is labelled so. Null labels are
-    ignored. Unless they are few, the examples stay on the executors, which send back only sums of a
-    fixed size. Without any label, the model gives every text a score near 0.
+    Each distinct text is one example, null as empty, and is toxic if any copy is labelled so. Null
+    labels and ids are ignored, as are other columns whatever their names. The examples stay on the
+    executors, and how they are partitioned does not change the model. Without any label, as for an
+    empty table, the model gives every text a score near 0.
     """
-    examples = materialize(_examples(docs, labels))
-    if examples.isEmpty():
+    terms = per_text(_buckets, "array<int>", "text")
+    examples = materialize(_examples(docs, labels).withColumn("terms", terms))
+    toxic, texts = examples.agg(F.count_if("label"), F.count("*")).first()
+    if not texts:
         return FactorizationMachine(-10.0, np.zeros(BUCKETS), np.zeros((BUCKETS, factors)))
-    penalties = _weight_penalties(examples)
-    blocks = (
-        examples.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
-        .rdd.map(lambda row: (row.label, _buckets(row.text.encode())))
-        .mapPartitions(as_blocks)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        if blocks.map(lambda block: sum(part.nbytes for part in block)).sum() <= _LOCAL_BYTES:
-            summed = partial(loss_and_gradient, blocks=blocks.collect())
-        else:
-            summed = partial(_summed, blocks)
-        fitted = fit(summed, penalties, factors)
-    finally:
-        blocks.unpersist()
-    return FactorizationMachine(float(fitted[0, -1]), fitted[0, :-1], fitted[1:, :-1].T.copy())
+    penalties = _weight_penalties(examples, toxic, texts)
+    with CachedExamples.of(examples) as cached:
+        fitted = fit(cached, penalties, factors, math.log((toxic + 0.5) / (texts - toxic + 0.5)))
+    return FactorizationMachine(float(fitted[0, -1]), fitted[0, :-1], fitted[1:, :-1].T)
 
 
 def score_toxicity(
@@ -88,7 +141,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Each row's ``doc_id``, ``score`` from 0 to 1, and ``predicted``, 1 from the threshold up.
 
-    A null or empty text scores like any other that holds no known term.
+    A null or empty text scores like any other that holds no known term, repeated rows each get a
+    score, other columns are ignored whatever their names, and an empty table gives an empty one.
     """
     scored = docs.select("doc_id", per_text(model.probability, "double", "text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -137,32 +191,7 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return distinct.join(settled, "digest").drop("digest").toDF("text", "label")
 
 
-def _summed(blocks: RDD, parameters: np.ndarray) -> Sums:
-    """The loss and gradient of all examples. Only parameters other than zero are sent out."""
-    shape, places = parameters.shape, np.flatnonzero(parameters != 0)
-    shared = blocks.context.broadcast((places, parameters.take(places)))
-
-    def partial_sums(wanted: slice, held: Iterator) -> Iterator[Sums]:
-        whole = np.zeros(shape)
-        whole.put(*shared.value)
-        yield loss_and_gradient(whole, held, wanted)
-
-    def add(one: Sums, other: Sums) -> Sums:
-        return one[0] + other[0], one[1] + other[1]
-
-    depth = max(math.ceil(math.log(blocks.getNumPartitions(), _FAN_IN)), 1)
-    gradient = np.empty(shape)
-    try:
-        for first in range(0, len(parameters), _ROWS_AT_ONCE):
-            wanted = slice(first, first + _ROWS_AT_ONCE)
-            sums = blocks.mapPartitions(partial(partial_sums, wanted))
-            loss, gradient[wanted] = sums.treeReduce(add, depth)
-        return loss, gradient
-    finally:
-        shared.destroy()
-
-
-def _weight_penalties(examples: DataFrame) -> np.ndarray:
+def _weight_penalties(examples: DataFrame, all_toxic: int, all_texts: int) -> np.ndarray:
     """Each bucket's penalty, which is lower where the G-test ties one of its terms to the label.
 
     A language with only a handful of toxic examples has no term that enough of them share. Stems
@@ -181,7 +210,7 @@ def _weight_penalties(examples: DataFrame) -> np.ndarray:
         .agg(*(F.sum(n * counted.cast("int")).alias(name) for name, counted in tallies.items()))
     )
     toxic_texts, texts, toxic_forms, forms = map(F.col, tallies)
-    by_texts = _g_test(toxic_texts, texts, *examples.agg(F.count_if("label"), F.count("*")).first())
+    by_texts = _g_test(toxic_texts, texts, all_toxic, all_texts)
     by_forms = _g_test(toxic_forms, forms, *counts.agg(F.sum(toxic_forms), F.sum(forms)).first())
     is_rare_insult = (by_forms >= _MIN_EVIDENCE) & (2 * toxic_forms >= forms) & (toxic_texts > 1)
     telling = counts.where((by_texts >= _MIN_EVIDENCE) | is_rare_insult)
