@@ -1,10 +1,12 @@
 """The corpus operators as named queries, each a function of a session and a folder of tables."""
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.llm.exact_dedup import DigestIndex, exact_duplicate_groups
 from airshed.llm.html_text import extract_text
 from airshed.llm.language import identify_languages, train_languages
 from airshed.llm.mixing import cyclic_weights, plan_mix
@@ -13,6 +15,8 @@ from airshed.llm.quality import resample_by_quality
 from airshed.llm.search import quantize, top_k_search
 from airshed.llm.simhash import near_duplicate_groups
 from airshed.llm.toxicity import score_toxicity, train_toxicity
+from airshed.llm.vector_codes import compress_vectors, with_label_errors
+from airshed.session import scratch_folder
 from airshed.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -87,3 +91,26 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     plan = plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which copy of every text stays, once the older and then the newer documents are indexed."""
+    index = DigestIndex(spark, scratch_folder(spark, "digests"))
+    docs = read_corpus_table(spark, folder, "documents")
+    groups = exact_duplicate_groups(docs, index, deliveries=2)
+    return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding, in steps of 1/4096, as eight codebook entries, with the error of that."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    rows = embeddings.select("vec_id", "label", quantize("embedding", 4096).alias("vector"))
+    compressed = compress_vectors(rows, keep=["label"])
+    listed = ",".join(map(str, compressed.codebooks.ravel().tolist()))
+    return with_label_errors(compressed.codes).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"),
+    )

@@ -15,3 +15,16 @@ select query_id, row_number() over (partition by query_id order by score desc, v
 from scores
 qualify rank <= 10
 """
+
+EXACT_DUPLICATES = r"""
+with digests as (
+    select doc_id, length(coalesce(text, '')) as n_chars,
+           sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g')) as text_sha256
+    from documents
+)
+select doc_id,
+       first(doc_id) over (partition by text_sha256 order by n_chars desc, doc_id) as keep_id,
+       count(*) over (partition by text_sha256) as group_size,
+       doc_id = keep_id as kept, text_sha256
+from digests
+"""
