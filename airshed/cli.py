@@ -52,6 +52,7 @@ _OPTIONS = {
     "--mode": {"choices": combined.MODES, "default": "full", "help": "which steps to run"},
     "--fresh-start": {"action": "store_true", "help": "start new, empty versions of all stages"},
     "--job": {"choices": _STREAMS, "required": True, "help": "the stream to run"},
+    "--stream": {"choices": _STREAMS, "help": "take this stopped stream's tables instead"},
     "--every": {"help": "an interval such as '5 minutes'; without it, stop once caught up"},
     "--max-batch-bytes": {"type": int, "help": "most input bytes per micro-batch"},
 }
@@ -218,10 +219,11 @@ def _stream(store: Store, given: Namespace) -> None:
     job.start(*streams, every=given.every).awaitTermination()
 
 
-@_command("compact")
-def _compact(store: Store, _: Namespace) -> None:
-    """Rewrite the raw stage and its changes as one, so that reading it needs no shuffle."""
-    store.raw.table().compact()
+@_command("compact", "--stream")
+def _compact(store: Store, given: Namespace) -> None:
+    """Rewrite the raw stage's batches as one, so that reading it needs no shuffle."""
+    for table in _STREAMS[given.stream](store).tables() if given.stream else [store.raw.table()]:
+        table.compact()
 
 
 def _weights(given: Namespace) -> dict[str, float] | None:

@@ -82,5 +82,5 @@ def recorded(store: Store, job: str) -> Iterator[Run]:
         run.status, run.failure = FAILED, error
         run.errors.append(f"{type(error).__name__}: {error}")
     run.ended_at = datetime.now(UTC)
-    record = run.to_json().encode()
-    store.runs.add(lambda folder: files.create(store.spark, f"{folder}/run.json", record), job)
+    path = f"{store.runs}/{run.ended_at:%Y%m%d_%H%M%S_%f}-{job}.json"
+    files.create(store.spark, path, run.to_json().encode())

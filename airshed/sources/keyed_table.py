@@ -1,10 +1,9 @@
-"""Parquet tables that take upserts."""
+"""Parquet tables that take upserts as appended batches."""
 
-import math
 from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from datetime import date
-from functools import reduce
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +11,14 @@ from pyspark.sql.types import StructType
 
 from airshed import files
 from airshed.errors import NoDataError
+from airshed.operators.joins import look_up
 from airshed.operators.ranking import keep_last
-from airshed.schema import TIME
-from airshed.sources.ledger import Entry, Ledger
+from airshed.schema import STATION, TIME
+from airshed.sources import folders
 
-_PERIOD = "period"
-_WRITE = "_write"
+_BATCH, _PERIOD, _BUCKET = "batch", "period", "station_bucket"
+_DIGITS = 9
+_MAX_PUSHED_STATIONS = 1000
 
 
 def month_number(time: str) -> Column:
@@ -26,18 +27,19 @@ def month_number(time: str) -> Column:
 
 
 class KeyedTable:
-    """A table with one row per key, kept as a first write and the changes made since.
+    """Plain Parquet, partitioned by batch, in which a window picks the winning row of each key.
 
-    An upsert writes only its own rows, and reading picks the winner of each key. A table that is
-    partitioned by month settles only the months that several writes touch; the others are plain
-    scans. A write with a label happens once, which makes a rerun or a replayed batch harmless.
+    A batch is a folder such as ``batch=000000012.upsert.hourly-20240304_122000``: its number, how
+    it was written, and a label. A label is written once, so a rerun or a replay changes nothing.
+    Reads start at the last batch that is no upsert. The table takes one writer at a time.
 
     Args:
         key: The columns that name a row. Without any, the table is a log that keeps all rows.
         version: Columns whose greatest values win, whenever they were written. On a tie, or
-            without such columns, the later write wins.
-        monthly: Partition by the month of ``datetime``, which must be part of the key.
-        max_writes: Recent changes are folded into one once a read would have to open more writes.
+            without such columns, the later batch wins.
+        monthly: Also partition by the month of ``datetime``, which must be part of the key. Months
+            that only one batch holds are then read without a shuffle.
+        station_buckets: Also partition by a hash of the station, for :meth:`read_stations`.
         varied: Columns whose values seldom repeat, for which writing tries no dictionary.
     """
 
@@ -48,36 +50,37 @@ class KeyedTable:
         key: Sequence[str] = (),
         version: Sequence[str] = (),
         monthly: bool = False,
-        max_writes: int = 16,
+        station_buckets: int = 0,
         varied: Collection[str] = (),
     ):
-        self.spark = spark
-        self.path = path
-        self.key = key
-        self.version = version
-        self.monthly = monthly
-        self.max_writes = max_writes
+        self.spark, self.path = spark, path
+        self.key, self.version, self.monthly = key, version, monthly
         self._options = {f"parquet.enable.dictionary#{name}": "false" for name in varied}
-        self._ledger = Ledger(spark, path)
-        self._scans: dict[str, tuple[DataFrame, list[int]]] = {}
+        self._partitions = {_PERIOD: month_number(TIME)} if monthly else {}
+        if station_buckets:
+            self._partitions[_BUCKET] = F.pmod(F.hash(STATION), F.lit(station_buckets))
+        # Finished batches never change, so their folders need not be listed twice.
+        self._scan, self._months = lru_cache(4)(self._scan), lru_cache(4096)(self._months)
 
     @property
     def schema(self) -> StructType | None:
         """The stored columns; None before the first write."""
-        return newest.schema if (newest := self._ledger.newest()) else None
+        newest = next(self._batches(), None)
+        return newest and folders.schema_of(self.spark, self._folder(newest))
 
     def has_write(self, label: str) -> bool:
-        return self._ledger.newest(label) is not None
+        return self._batch_of(label) is not None
 
     def label_before(self, label: str) -> str:
         """The label, if any, of the last write that changed the rows before a labelled one."""
-        entry = self._ledger.newest(before=self._number_of(label))
-        return _last_label(entry) if entry else ""
+        return _label(next(self._batches(self._batch_of(label)), ""))
 
     def is_empty(self) -> bool:
         """Whether the table is absent or has no rows. A monthly one opens no file to tell."""
-        scans = map(self._scan, self._live())
-        return all(not months if self.monthly else rows.isEmpty() for rows, months in scans)
+        live = self._live()
+        if self.monthly:
+            return not any(map(self._months, live))
+        return not live or self._scan(live).isEmpty()
 
     def read(self) -> DataFrame:
         """The current rows.
@@ -85,137 +88,138 @@ class KeyedTable:
         Raises:
             NoDataError: If nothing was ever written.
         """
-        return self._merge(self._live())
+        return self._winners(self._live())
 
     def read_if_any(self) -> DataFrame | None:
         """The current rows; None if the table is absent or empty."""
         return None if self.is_empty() else self.read()
 
-    def read_versions(self) -> DataFrame:
-        """The stored rows before winners are picked, for callers that shuffle them anyway."""
-        scans = (self._scan(entry)[0] for entry in self._live())
-        return reduce(DataFrame.unionByName, scans).drop(_WRITE, _PERIOD)
-
     def read_since(self, day: date) -> DataFrame:
         """The current rows from a day on, without opening the files of earlier months."""
         first = day.year * 100 + day.month
-        rows = self._merge(self._live(), lambda period: period >= first)
+        rows = self._winners(self._live(), lambda period: period >= first)
         return rows.where(F.col(TIME) >= F.lit(day).cast("timestamp_ntz"))
 
+    def read_months(self, months: Collection[int]) -> DataFrame:
+        """The current rows of some months; the files of the others are not opened."""
+        return self._winners(self._live(), lambda period: period in months)
+
+    def read_stations(self, stations: DataFrame) -> DataFrame:
+        """All stored rows of some stations, losers too, for callers that shuffle them anyway.
+
+        Only their buckets are opened. The ids of a few stations also reach the scan, which then
+        skips what lies outside them in the sorted files.
+        """
+        rows = self._scan(self._live())
+        if _BUCKET in self._partitions:
+            buckets = stations.select(self._partitions[_BUCKET]).distinct().collect()
+            rows = rows.where(F.col(_BUCKET).isin([bucket for (bucket,) in buckets]))
+        rows = rows.drop(_BATCH, *self._partitions)
+        ids = [station for (station,) in stations.select(STATION).take(_MAX_PUSHED_STATIONS + 1)]
+        if len(ids) > _MAX_PUSHED_STATIONS:
+            return look_up(rows, stations.select(STATION), [STATION], "left_semi")
+        return rows.where(F.col(STATION).isin(ids))
+
     def read_before(self, label: str, months: Collection[int] | None = None) -> DataFrame | None:
         """The rows as a labelled write found them, or would find them; None if it is the first."""
-        if not (earlier := self._live(before=self._number_of(label))):
+        if not (earlier := self._live(self._batch_of(label))):
             return None
-        return self._merge(earlier, lambda period: months is None or period in months)
+        return self._winners(earlier, lambda period: months is None or period in months)
 
     def read_write(self, label: str) -> DataFrame:
         """The rows that a labelled write brought."""
-        return self._merge([self._ledger.newest(label)])
+        return self._winners((self._batch_of(label),))
 
     def months_of(self, label: str) -> list[int]:
         """The months that a labelled write touched, as :func:`month_number` gives them."""
-        return self._scan(self._ledger.newest(label))[1]
-
-    def read_months(self, months: Collection[int]) -> DataFrame:
-        """The current rows of some months; the files of the others are not opened."""
-        return self._merge(self._live(), lambda period: period in months)
+        return self._months(self._batch_of(label))
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Add rows, which must be unique by key."""
-        self._write(rows, label, replaces_from=None)
-        live = self._live()
-        if len(live) > self.max_writes:
-            self._fold(_recent_changes(live))
+        if not self.has_write(label):
+            self._write(rows, "upsert", label)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make these rows the whole content."""
-        self._write(rows, label, replaces_from=1)
+        if not self.has_write(label):
+            self._write(rows, "replace", label)
 
     def compact(self) -> None:
-        """Rewrite the table as a single write, so that reading it needs no shuffle."""
-        live = self._live()
-        if len(live) > 1:
-            self._fold(live)
-
-    def _live(self, before: float = math.inf) -> list[Entry]:
-        """The writes that no later one replaces, oldest first."""
-        return list(self._ledger.entries(before=before, first_covered=_first_covered))[::-1]
+        """Rewrite the table as a single batch, so that reading it needs no shuffle."""
+        if len(live := self._live()) > 1:
+            self._write(self._winners(live), "compact", _label(live[0]))
 
-    def _number_of(self, label: str) -> float:
-        return write.number if (write := self._ledger.newest(label)) else math.inf
-
-    def _fold(self, entries: Sequence[Entry]) -> None:
-        first, last = _first_covered(entries[0]), _last_label(entries[-1])
-        self._write(self._merge(entries), "", replaces_from=first, last_label=last)
-
-    def _write(self, rows: DataFrame, label: str, replaces_from: int | None, **more: str) -> None:
-        if label and self.has_write(label):
-            return
+    def _write(self, rows: DataFrame, mode: str, label: str) -> None:
+        if not all(char.isalnum() or char in "-_" for char in label):
+            raise ValueError(f"a label may hold only letters, digits, - and _, not {label!r}")
         writer = rows.write
-        if self.monthly:
-            writer = (
-                rows.withColumn(_PERIOD, month_number(TIME))
-                .hint("rebalance", _PERIOD)
-                .sortWithinPartitions(_PERIOD, *self.key)
-                .write.partitionBy(_PERIOD)
-            )
-        schema = rows.schema.toNullable().jsonValue()
-        write = writer.options(**self._options).parquet
-        self._ledger.add(write, label, schema=schema, replaces_from=replaces_from, **more)
-        if replaces_from:
-            self._scans.clear()
-
-    def _scan(self, entry: Entry) -> tuple[DataFrame, list[int]]:
-        """The rows of a write and the months they fall in. A sealed folder is listed only once."""
-        if entry.path not in self._scans:
-            schema, periods = entry.schema, []
-            if self.monthly:
-                schema = schema.add(_PERIOD, "integer")
-                names = files.list_names(self.spark, entry.path)
-                periods = [int(name.split("=")[1]) for name in names if name.startswith(_PERIOD)]
-            rows = self.spark.read.schema(schema).parquet(entry.path)
-            self._scans[entry.path] = rows.withColumn(_WRITE, F.lit(entry.number)), periods
-        return self._scans[entry.path]
-
-    def _merge(
-        self, entries: Sequence[Entry], wanted: Callable[[int], bool] = lambda period: True
+        if names := list(self._partitions):
+            placed = rows.withColumns(self._partitions).hint("rebalance", *names)
+            writer = placed.sortWithinPartitions(*names, *self.key).write.partitionBy(*names)
+        number = int(max(self._names(), default="0")[:_DIGITS]) + 1
+        folder = self._folder(f"{number:0{_DIGITS}d}.{mode}.{label}".rstrip("."))
+        writer = writer.format("parquet").options(**self._options)
+        folders.save(self.spark, writer, rows.schema, folder)
+
+    def _folder(self, batch: str) -> str:
+        return f"{self.path}/{_BATCH}={batch}"
+
+    def _names(self) -> list[str]:
+        return _partition_values(self.spark, self.path, _BATCH)
+
+    def _is_finished(self, batch: str) -> bool:
+        return folders.is_finished(self.spark, self._folder(batch))
+
+    def _batch_of(self, label: str) -> str | None:
+        labelled = (batch for batch in self._names() if label and _label(batch) == label)
+        return next(filter(self._is_finished, labelled), None)
+
+    def _batches(self, before: str | None = None) -> Iterator[str]:
+        """The finished batches, newest first."""
+        earlier = (batch for batch in reversed(self._names()) if not before or batch < before)
+        return filter(self._is_finished, earlier)
+
+    def _live(self, before: str | None = None) -> tuple[str, ...]:
+        live = []
+        for batch in self._batches(before):
+            live.append(batch)
+            if batch.split(".")[1] != "upsert":
+                break
+        return tuple(live)
+
+    def _months(self, batch: str) -> list[int]:
+        return list(map(int, _partition_values(self.spark, self._folder(batch), _PERIOD)))
+
+    def _scan(self, batches: tuple[str, ...]) -> DataFrame:
+        paths = list(map(self._folder, batches))
+        schema = folders.schema_of(self.spark, paths[0]).add(_BATCH, "string")
+        for name in self._partitions:
+            schema.add(name, "integer")
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        return rows.withColumn(_BATCH, F.col(_BATCH).substr(1, _DIGITS).cast("int"))
+
+    def _winners(
+        self, batches: tuple[str, ...], wanted: Callable[[int], bool] = lambda period: True
     ) -> DataFrame:
-        if not entries:
+        if not batches:
             raise NoDataError(f"nothing is stored in {self.path}")
-        scans, periods = zip(*map(self._scan, entries), strict=True)
-        rows = reduce(DataFrame.unionByName, scans)
-        order = [*self.version, _WRITE]
-        if not self.monthly:
-            contested = self.key and len(entries) > 1
-            return (keep_last(rows, self.key, order) if contested else rows).drop(_WRITE)
-
-        writes = Counter(period for held in periods for period in held if wanted(period))
-        contested = [period for period, count in writes.items() if count > 1]
-        current = rows.where(F.col(_PERIOD).isin(sorted(writes.keys() - contested)))
-        if contested:
-            settled = keep_last(rows.where(F.col(_PERIOD).isin(contested)), self.key, order)
-            current = current.unionByName(settled)
-        return current.drop(_WRITE, _PERIOD)
-
-
-def _first_covered(entry: Entry) -> int:
-    return entry.manifest["replaces_from"] or entry.number
-
+        rows, order = self._scan(batches), [*self.version, _BATCH]
+        if self.monthly:
+            holders = Counter(month for batch in batches for month in self._months(batch))
+            months = sorted(filter(wanted, holders))
+            current = rows.where(F.col(_PERIOD).isin([m for m in months if holders[m] == 1]))
+            if contested := [month for month in months if holders[month] > 1]:
+                rivals = rows.where(F.col(_PERIOD).isin(contested))
+                current = current.unionByName(keep_last(rivals, self.key, order))
+        else:
+            current = keep_last(rows, self.key, order) if self.key and len(batches) > 1 else rows
+        return current.drop(_BATCH, *self._partitions)
 
-def _last_label(entry: Entry) -> str:
-    return entry.manifest.get("last_label", entry.label)
 
+def _label(batch: str) -> str:
+    return "".join(batch.split(".")[2:])
 
-def _recent_changes(live: Sequence[Entry]) -> Sequence[Entry]:
-    """The writes after the last one that stands for more writes than all that follow it.
 
-    A row is thus rewritten only when the changes after it have doubled, and the first write, which
-    may hold all history, is left alone.
-    """
-    start = len(live) - 2
-    while start > 1:
-        earlier = live[start - 1]
-        if earlier.number - _first_covered(earlier) >= live[-1].number - earlier.number:
-            break
-        start -= 1
-    return live[start:]
+def _partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    names = (name.partition("=") for name in files.list_names(spark, folder))
+    return [value for name, _, value in names if name == column]

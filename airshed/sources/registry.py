@@ -1,8 +1,8 @@
 """Stored models: rows of a model table, and a versioned registry of such rows."""
 
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial, reduce
-from itertools import takewhile
+from functools import reduce
 from urllib.parse import quote
 
 import numpy as np
@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from airshed import files
 from airshed.errors import NoModelError
 from airshed.models.forest import Forest
 from airshed.models.model import FAMILIES, Layers, Model, Regressor
@@ -17,7 +18,7 @@ from airshed.models.scaler import Scaler
 from airshed.operators.ranking import keep_last, number_within
 from airshed.schema import LABEL
 from airshed.session import small_table
-from airshed.sources.ledger import Entry, Ledger
+from airshed.sources import folders
 
 _METRICS = ("train_r2", "test_r2", "test_rmse", "test_mae", "is_healthy", "epochs_trained")
 _MODEL_SCHEMA = """
@@ -89,20 +90,18 @@ class ModelRegistry:
         self.path = path
 
     def versions(self, family: str, label: str = LABEL) -> list[int]:
-        return list(range(1, self._ledger(family, label).last_number() + 1))
+        return list(range(1, max(self._uploads(family, label), default=0) + 1))
 
     def publish(self, model: Model) -> int:
         """Store a model with its label, scaling, features and metrics, and return its version."""
-        ledger = self._ledger(model.family, model.label)
-
-        def write(folder: str) -> None:
-            row = (*_to_row(model), model.label, ledger.last_number() + 1, model.version)
-            _write_models(small_table(self.spark, [row], _MODEL_SCHEMA), folder)
-            if isinstance(model.regressor, Forest):
-                trees = self.spark.createDataFrame(_tree_table(model.regressor))
-                trees.write.parquet(f"{folder}/trees")
-
-        return ledger.add(write).number
+        version = len(self.versions(model.family, model.label)) + 1
+        folder = self._new_upload(model.family, model.label, version)
+        if isinstance(model.regressor, Forest):
+            trees = self.spark.createDataFrame(_tree_table(model.regressor))
+            trees.write.parquet(f"{folder}/trees")
+        row = (*_to_row(model), model.label, version, model.version)
+        _finish_upload(small_table(self.spark, [row], _MODEL_SCHEMA), folder)
+        return version
 
     def publish_table(self, table: DataFrame) -> dict[str, int]:
         """Store a model table's rows, oldest first, as the next versions, and count them by family.
@@ -112,23 +111,22 @@ class ModelRegistry:
         counts = dict(sorted(table.groupBy("model_type").count().collect()))
         placed = number_within(table, ["model_type"], ["model_version"], "registry_version")
         for family, count in counts.items():
-            ledger = self._ledger(family)
-            version = (F.col("registry_version") + ledger.last_number() + 1).cast("int")
+            before = len(self.versions(family))
             rows = (
                 placed.where(F.col("model_type") == family)
-                .withColumn("registry_version", version)
+                .withColumn("registry_version", F.expr(f"int(registry_version + {before + 1})"))
                 .withColumnRenamed("model_version", "source_version")
             )
-            ledger.add(partial(_write_models, rows), span=count)
+            _finish_upload(rows, self._new_upload(family, LABEL, before + count))
         return counts
 
     def table(self, families: Iterable[str] = FAMILIES) -> DataFrame:
         """Every version of these families; ``is_latest`` marks the one that loads by default."""
         parts = [small_table(self.spark, [], f"{_MODEL_SCHEMA}, is_latest boolean")]
         for family in families:
-            if entries := list(self._ledger(family).entries()):
-                is_latest = F.col("registry_version") == entries[0].number
-                parts.append(self._read(*entries).withColumn("is_latest", is_latest))
+            if uploads := self._uploads(family, LABEL):
+                is_latest = F.col("registry_version") == max(uploads)
+                parts.append(self._read(*uploads.values()).withColumn("is_latest", is_latest))
         return reduce(DataFrame.union, parts)
 
     def load(self, family: str, version: int | None = None, label: str = LABEL) -> Model:
@@ -137,35 +135,47 @@ class ModelRegistry:
         Raises:
             NoModelError: If there is no such version.
         """
-        ledger = self._ledger(family, label)
-        version = ledger.last_number() if version is None else version
-        later = list(takewhile(lambda entry: entry.number >= version, ledger.entries()))
-        if not later or version < 1:
+        uploads = self._uploads(family, label)
+        version = max(uploads, default=0) if version is None else version
+        if not 1 <= version <= max(uploads, default=0):
             raise NoModelError(f"{self.path} has no such version of a {family} model")
-        entry, forest = later[-1], None
-        is_wanted = F.coalesce("registry_version", F.lit(entry.number)) == version
-        [row] = self._read(entry).where(is_wanted).collect()
-        if not row.layers:
-            trees = self.spark.read.schema(_TREE_SCHEMA).parquet(f"{entry.path}/trees")
-            forest = _forest(trees.toArrow())
-        return _from_row(row, version, forest)
+        folder, regressor = uploads[min(last for last in uploads if last >= version)], None
+        [row] = self._read(folder).where(F.col("registry_version") == version).collect()
+        parts = files.list_names(self.spark, folder)
+        if "trees" in parts:
+            trees = self.spark.read.schema(_TREE_SCHEMA).parquet(f"{folder}/trees")
+            regressor = _forest(trees.toArrow())
+        return _from_row(row, version, regressor)
 
     def newest(self, label: str = LABEL) -> list[Model]:
         """The highest version of each family that has one."""
-        families = [family for family in FAMILIES if self._ledger(family, label).newest()]
+        families = [family for family in FAMILIES if self._uploads(family, label)]
         return [self.load(family, label=label) for family in families]
 
-    def _read(self, *entries: Entry) -> DataFrame:
-        paths = [f"{entry.path}/model" for entry in entries]
+    def _read(self, *uploads: str) -> DataFrame:
+        paths = [f"{folder}/model" for folder in uploads]
         return self.spark.read.schema(_MODEL_SCHEMA).parquet(*paths)
 
-    def _ledger(self, family: str, label: str = LABEL) -> Ledger:
+    def _home(self, family: str, label: str) -> str:
         folder = self.path if label == LABEL else f"{self.path}/labels/{quote(label, safe='')}"
-        return Ledger(self.spark, f"{folder}/{quote(family, safe='')}-versions")
+        return f"{folder}/{quote(family, safe='')}-versions"
+
+    def _new_upload(self, family: str, label: str, last_version: int) -> str:
+        return f"{self._home(family, label)}/{last_version:06d}-{uuid.uuid4().hex[:8]}"
+
+    def _uploads(self, family: str, label: str) -> dict[int, str]:
+        """The folders of the finished uploads, by the last version that each holds."""
+        home = self._home(family, label)
+        return {
+            int(name.partition("-")[0]): f"{home}/{name}"
+            for name in files.list_names(self.spark, home)
+            if folders.is_finished(self.spark, f"{home}/{name}/model")
+        }
 
 
-def _write_models(rows: DataFrame, folder: str) -> None:
-    rows.write.parquet(f"{folder}/model")
+def _finish_upload(models: DataFrame, folder: str) -> None:
+    """The models' rows are written last, since an upload counts once they are complete."""
+    models.write.options(**folders.MARKED).parquet(f"{folder}/model")
 
 
 def _from_row(row: Row, version: int, regressor: Regressor | None = None) -> Model:

@@ -1,26 +1,36 @@
 """Timestamped CSV snapshots of a series, for exchange and as a fallback for the raw stage."""
 
+from collections.abc import Iterator
 from datetime import datetime
 from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airshed import files
 from airshed.errors import NoDataError
-from airshed.sources.ledger import Entry, Ledger
+from airshed.sources import folders
 
 _CSV_OPTIONS = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
+class _Snapshot(NamedTuple):
+    """The parts of a folder's name. ``kind`` is ``full`` or ``partial``."""
+
+    number: str
+    name: str
+    kind: str
+
+
 class Snapshots:
     """The snapshots in one folder. Each is named by its time, and all are kept."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self._ledger = Ledger(spark, path)
+        self.spark, self.path = spark, path
 
     def names(self) -> list[str]:
         """The stored snapshots, from the oldest time to the newest."""
-        return sorted({entry.label for entry in self._ledger.entries()})
+        return sorted({snapshot.name for snapshot in self._newest_first()})
 
     def write(self, rows: DataFrame, taken_at: datetime, stand_in: bool = False) -> str:
         """Store rows with a header line and empty cells for nulls, and return the name.
@@ -28,19 +38,21 @@ class Snapshots:
         Args:
             stand_in: These are only the rows of a write that the stage could not take.
         """
-        name, schema = f"{taken_at:%Y%m%d_%H%M%S}", rows.schema.toNullable().jsonValue()
-        writer = rows.write.options(**_CSV_OPTIONS)
-        self._ledger.add(writer.csv, name, schema=schema, stand_in=stand_in)
-        return name
+        number = max((int(snapshot.number) for snapshot in self._begun()), default=0) + 1
+        kind = "partial" if stand_in else "full"
+        snapshot = _Snapshot(f"{number:09d}", f"{taken_at:%Y%m%d_%H%M%S}", kind)
+        writer = rows.write.format("csv").options(**_CSV_OPTIONS)
+        folders.save(self.spark, writer, rows.schema, self._folder(snapshot))
+        return snapshot.name
 
     def stand_ins(self) -> dict[int, DataFrame]:
         """The stand-ins written since the last full snapshot, by number and oldest first."""
-        entries = list(takewhile(_is_stand_in, self._ledger.entries()))
-        return {entry.number: self._read(entry) for entry in reversed(entries)}
+        recent = list(takewhile(lambda each: each.kind == "partial", self._newest_first()))
+        return {int(snapshot.number): self._read(snapshot) for snapshot in reversed(recent)}
 
     def last_full(self) -> DataFrame | None:
         """The snapshot of the whole series that was written last, if there is one."""
-        full = (entry for entry in self._ledger.entries() if not _is_stand_in(entry))
+        full = (snapshot for snapshot in self._newest_first() if snapshot.kind == "full")
         return next(map(self._read, full), None)
 
     def read(self, name: str | None = None) -> DataFrame:
@@ -49,15 +61,22 @@ class Snapshots:
         Raises:
             NoDataError: If there is no such snapshot.
         """
-        entries = list(self._ledger.entries(name))
-        if not entries:
-            raise NoDataError(f"no such snapshot in {self._ledger.path}")
-        return self._read(max(entries, key=lambda entry: (entry.label, entry.number)))
+        if not (named := [each for each in self._newest_first() if name in (None, each.name)]):
+            raise NoDataError(f"no such snapshot in {self.path}")
+        return self._read(max(named, key=lambda snapshot: snapshot.name))
+
+    def _folder(self, snapshot: _Snapshot) -> str:
+        return f"{self.path}/{'-'.join(snapshot)}"
 
-    def _read(self, entry: Entry) -> DataFrame:
-        reader = self.spark.read.schema(entry.schema).options(mode="failfast", **_CSV_OPTIONS)
-        return reader.csv(entry.path)
+    def _begun(self) -> list[_Snapshot]:
+        names = (name.split("-") for name in files.list_names(self.spark, self.path))
+        return [_Snapshot(*parts) for parts in names if len(parts) == 3 and parts[0].isdigit()]
 
+    def _newest_first(self) -> Iterator[_Snapshot]:
+        for snapshot in reversed(self._begun()):
+            if folders.is_finished(self.spark, self._folder(snapshot)):
+                yield snapshot
 
-def _is_stand_in(entry: Entry) -> bool:
-    return entry.manifest.get("stand_in", False)
+    def _read(self, snapshot: _Snapshot) -> DataFrame:
+        reader = self.spark.read.schema(folders.schema_of(self.spark, self._folder(snapshot)))
+        return reader.options(mode="failfast", **_CSV_OPTIONS).csv(self._folder(snapshot))

@@ -16,7 +16,6 @@ from airshed.operators.merging import stored_as_raw
 from airshed.schema import KEY, PROVENANCE, TIME
 from airshed.session import cached
 from airshed.sources.keyed_table import KeyedTable, month_number
-from airshed.sources.ledger import Ledger
 from airshed.sources.registry import ModelRegistry
 from airshed.sources.snapshots import Snapshots
 from airshed.sources.stages import Stage
@@ -39,15 +38,15 @@ class Store:
             spark, f"{root}/quarantine/payloads", ["feed", "fetch_id"]
         )
         self.rejected_lines = KeyedTable(spark, f"{root}/quarantine/lines", ["line_id"])
-        self.runs = Ledger(spark, f"{root}/runs")
+        self.runs = f"{root}/runs"
 
     def stage(self, name: str, monthly: bool = True) -> Stage:
         return Stage(self.spark, f"{self.root}/stages/{name}", monthly, VARIED_FEATURES)
 
     def table(
-        self, name: str, key: Sequence[str] = (), version: Sequence[str] = (), monthly: bool = False
+        self, name: str, key: Sequence[str] = (), version: Sequence[str] = (), **partitioning: int
     ) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/tables/{name}", key, version, monthly)
+        return KeyedTable(self.spark, f"{self.root}/tables/{name}", key, version, **partitioning)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make these rows the content of a result table, and return them as stored."""

@@ -43,7 +43,8 @@ class CurrentEstimates(SeriesUpsert):
     Features depend on a station's whole series, but hours older than ``OPEN_SPAN`` matter only
     through their last rows, each feature's last known value and, for the quartile flags, the counts
     of temperatures and wind speeds. Those are kept with the estimate, beside the newer rows. The
-    stored series is read only for a station whose older hours change, or for another model.
+    stored series is read only for a station whose older hours change, or for another model, and
+    then only that station's share of it.
 
     Args:
         models: The models to choose from; by default the newest in the store's registry.
@@ -54,6 +55,7 @@ class CurrentEstimates(SeriesUpsert):
 
     name = "current_estimates"
     columns = MEASURES
+    station_buckets = 32
 
     def __init__(self, store: Store, models: Sequence[Model] | None = None):
         super().__init__(store)
@@ -108,8 +110,7 @@ class CurrentEstimates(SeriesUpsert):
         recent = recent.withColumns({measure: carried(measure) for measure in TRACKED_MEASURES})
         loads = arrived.unionByName(recent.drop("was_known", "recency"))
         if not (outdated := stations.where("outdated").select(STATION)).isEmpty():
-            history = look_up(self.series.read_versions(), outdated, [STATION], "left_semi")
-            loads = loads.unionByName(history)
+            loads = loads.unionByName(self.series.read_stations(outdated))
         limits = stations.select(STATION, "was_closed_until", "closed_until")
         return look_up(current_series(loads), limits, [STATION]).select(
             *arrived.columns,

@@ -5,8 +5,12 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from airshed.sources.keyed_table import KeyedTable
 from airshed.sources.store import Store
 
+# Tables that are not partitioned by month are compacted after every so many batches.
+COMPACT_EVERY = 64
+
 
 class StreamJob(ABC):
     """A stream that folds each micro-batch into tables of a store.
@@ -46,7 +50,17 @@ class StreamJob(ABC):
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store.root}/checkpoints/{self.name}")
-            .foreachBatch(lambda batch, number: self.update(batch, f"{self.name}-{number}"))
+            .foreachBatch(self._take)
             .trigger(**trigger)
             .start()
         )
+
+    def tables(self) -> list[KeyedTable]:
+        """The tables that the job keeps as its attributes."""
+        return [value for value in vars(self).values() if isinstance(value, KeyedTable)]
+
+    def _take(self, batch: DataFrame, number: int) -> None:
+        self.update(batch, f"{self.name}-{number}")
+        for table in self.tables():
+            if (number + 1) % COMPACT_EVERY == 0 and not table.monthly:
+                table.compact()

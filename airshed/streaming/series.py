@@ -32,10 +32,12 @@ class SeriesUpsert(StreamJob):
 
     name = "observations"
     columns: Sequence[str] = ("loaded_at", *MEASURES)
+    station_buckets = 0
 
     def __init__(self, store: Store):
         super().__init__(store)
-        self.series = store.table(f"{self.name}_series", KEY, [LOAD_ORDER], monthly=True)
+        partitioning = {"monthly": True, "station_buckets": self.station_buckets}
+        self.series = store.table(f"{self.name}_series", KEY, [LOAD_ORDER], **partitioning)
 
     def prepare(self, loads: DataFrame) -> DataFrame:
         return nullify_non_finite(loads.select(*KEY, LOAD_ORDER, *self.columns))

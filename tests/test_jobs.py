@@ -65,7 +65,7 @@ def test_the_first_backfill_of_an_hour_wins_and_a_rerun_changes_nothing(spark, s
 def test_a_backfill_without_rows_fails_and_leaves_a_record(spark, store):
     run = run_backfill(store, *feeds(spark, (1, "incremental", [0], 10)), AS_OF)
     assert isinstance(run.failure, NoDataError)
-    record = json.loads(Path(store.runs.newest().path, "run.json").read_text())
+    record = json.loads(max(Path(store.runs).glob("*.json")).read_text())
     assert (record["status"], record["steps"]) == ("failed", ["validate"])
     assert record["started_at"] <= record["ended_at"]
 
