@@ -1,5 +1,7 @@
 """Arithmetic that keeps a missing value missing."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,3 +34,8 @@ def one_decimal(value: Column) -> Column:
 def holds(condition: Column) -> Column:
     """The condition, false where it cannot be decided."""
     return F.coalesce(condition, F.lit(False))
+
+
+def list_sql(values: Iterable[float]) -> str:
+    """Finite numbers as the SQL text of an array of doubles."""
+    return f"array({', '.join(f'{float(value)}d' for value in values)})"

@@ -23,7 +23,7 @@ from airshed.operators.batches import PACKED_SCHEMA, Batches, map_each_group, pa
 from airshed.session import share
 from airshed.stats.blocks import MERGE_FAN_IN, RowBlocks
 from airshed.stats.draws import uniform
-from airshed.stats.quantiles import sketch_columns
+from airshed.stats.tallies import sketch_columns
 
 # A node's key is its tree in the upper half and its place in the lower: the root is 1, and the
 # children of p are 2p and 2p + 1. Its value is a split's threshold or a leaf's mean.

@@ -18,9 +18,9 @@ from airshed.models.scaler import Scaler
 from airshed.models.split import FOLDS
 from airshed.schema import LABEL, quoted
 from airshed.stats.blocks import RowBlocks, StoredColumns, fill_missing, merge_each
+from airshed.stats.columns import median_fills
 from airshed.stats.draws import ROW_SEED, row_seed
 from airshed.stats.moments import Moments
-from airshed.stats.quantiles import exact_medians
 
 # The number of shards and their size both grow with the square root of the rows, up to a size that
 # fits a task. Neither depends on the cluster, so the same rows give the same model anywhere.
@@ -76,9 +76,11 @@ class TrainingSet:
     ) -> Iterator[TrainingSet]:
         """Prepare labelled rows that have a ``fold``, for the length of a ``with`` block.
 
+        The rows are read in a few passes, so they should be a stored table.
+
         Args:
             shuffled: Deal the rows at random to evenly sized partitions, as iterative fits need,
-                and cache them. Otherwise each of a few passes reads the rows, so store them first.
+                and cache them.
 
         Raises:
             NoDataError: If there are no rows.
@@ -92,7 +94,7 @@ class TrainingSet:
         ) as blocks:
             if not blocks.row_count:
                 raise NoDataError("there are no training rows")
-            medians = np.nan_to_num(exact_medians(blocks, len(columns)).values)
+            medians = median_fills(rows, columns)
             filled = blocks.view(partial(fill_missing, values=np.append(medians, [0, 0])))
             fold_moments = filled.reduce(_moments_by_fold, merge_each(Moments.merge))
             overall = Moments.merge(fold_moments)

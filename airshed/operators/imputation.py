@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from airshed.operators.histories import Histories
 from airshed.schema import quoted
-from airshed.stats.blocks import RowBlocks
-from airshed.stats.quantiles import exact_medians
+from airshed.session import cached
+from airshed.stats.columns import exact_quantiles
 
 
 def impute_medians(histories: Histories, measures: Sequence[str]) -> DataFrame:
@@ -16,8 +16,8 @@ def impute_medians(histories: Histories, measures: Sequence[str]) -> DataFrame:
 
     Where a station has no value at all, the exact median over all stations stands in.
     """
-    with RowBlocks.cached(histories.rows(), measures) as blocks:
-        pooled = exact_medians(blocks, len(measures)).values
+    with cached(histories.rows().select(*map(quoted, measures))) as values:
+        pooled = exact_quantiles(values, measures, [0.5])[:, 0]
 
     medians, filled = {}, []
     for place, name in enumerate(map(quoted, measures)):

@@ -15,9 +15,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.operators.batches import Batches, as_matrix, map_batches, map_each_group
+from airshed.operators.batches import Batches, as_matrix, map_batches
 from airshed.schema import quoted
-from airshed.session import materialize
 
 # Where blocks are cached. NONE reads the input again in every pass, for when they would not fit
 # the executors' disks.
@@ -25,7 +24,6 @@ STORAGE_SETTING = "spark.airshed.blockStorage"
 
 _BLOCK_SCHEMA = "height int, block binary"
 _BLOCK_ROWS = 20_000
-_RUN_BYTES = 4096
 
 # The most summaries that are merged in one place, be it a task or the caller.
 MERGE_FAN_IN = 16
@@ -64,10 +62,6 @@ class RowBlocks:
         """The same cache with a function applied to each block whenever it is read."""
         return replace(self, steps=(*self.steps, step))
 
-    def only(self, columns: Sequence[int]) -> RowBlocks:
-        """The same rows with just these columns, in this order."""
-        return self.view(lambda block: block[:, columns])
-
     def emit(self, function: Callable[[np.ndarray], Batches], schema: str) -> DataFrame:
         """The rows that a function makes of each block."""
         read = self._reader()
@@ -96,21 +90,16 @@ class RowBlocks:
                 summary = pickle.dumps(summarize(chain([first], blocks)))
                 yield pa.record_batch({"summary": [summary]})
 
-        def merge_siblings(siblings: pa.RecordBatch) -> Batches:
-            merged = merge([pickle.loads(part) for part in siblings["summary"].to_pylist()])
-            parent = siblings["parent"][:1]
-            yield pa.record_batch({"summary": [pickle.dumps(merged)], "part": parent})
+        def joined(some: list[T], others: list[T]) -> list[T]:
+            return [merge(some + others)] if some and others else some + others
 
         summaries = map_batches(self.packed, summarize_partition, "summary binary")
-        remaining = self.partitions
-        if remaining > fan_in:
-            summaries = summaries.withColumn("part", F.spark_partition_id())
-        while remaining > fan_in:
-            siblings = summaries.withColumn("parent", F.expr(f"part div {fan_in}"))
-            schema = "summary binary, part bigint"
-            summaries = map_each_group(siblings, ["parent"], ["part"], merge_siblings, schema)
-            remaining = math.ceil(remaining / fan_in)
-        parts = [pickle.loads(row.summary) for row in summaries.collect()]
+        if self.partitions > fan_in:
+            loaded = summaries.rdd.map(lambda row: [pickle.loads(row.summary)])
+            depth = math.ceil(math.log(self.partitions, fan_in))
+            parts = loaded.treeAggregate([], joined, joined, depth)
+        else:
+            parts = [pickle.loads(row.summary) for row in summaries.collect()]
         return merge(parts) if parts else None
 
     @staticmethod
@@ -139,46 +128,11 @@ class StoredColumns(RowBlocks):
         row_count, last = parts.agg(F.count("*"), F.max("part")).first()
         return cls(_as_doubles(rows, columns), len(columns), row_count, (last or 0) + 1)
 
-    def only(self, columns: Sequence[int]) -> RowBlocks:
-        if self.steps:
-            return super().only(columns)
-        names = self.packed.columns
-        narrow = self.packed.selectExpr(*(quoted(names[column]) for column in columns))
-        return replace(self, packed=narrow, width=len(columns))
-
     @staticmethod
     def _decode(batch: pa.RecordBatch, width: int) -> Iterable[np.ndarray]:
         return [_finite_matrix(batch)]
 
 
-class StoredRuns(StoredColumns):
-    """Stored columns whose cells are runs of values, so that the JVM handles no single value."""
-
-    @staticmethod
-    def schema(width: int) -> str:
-        return ", ".join(f"c{place} binary" for place in range(width))
-
-    @staticmethod
-    def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Numeric columns in that schema."""
-        size = 8 * len(batch)
-        borders = np.append(np.arange(0, size, _RUN_BYTES), size).astype(np.int32)
-        buffers = ([None, *map(pa.py_buffer, (borders, each))] for each in _finite_matrix(batch).T)
-        runs = [pa.Array.from_buffers(pa.binary(), len(borders) - 1, each) for each in buffers]
-        return pa.record_batch(runs, [f"c{place}" for place in range(len(runs))])
-
-    @classmethod
-    def store(cls, packed: DataFrame) -> StoredRuns:
-        stored = materialize(packed, {"parquet.enable.dictionary": "false"})
-        parts = stored.select(F.length("c0").alias("size"), F.spark_partition_id().alias("part"))
-        size, last = parts.agg(F.sum("size"), F.max("part")).first()
-        return cls(stored, len(stored.columns), (size or 0) // 8, (last or 0) + 1)
-
-    @staticmethod
-    def _decode(batch: pa.RecordBatch, width: int) -> Iterable[np.ndarray]:
-        return [np.stack([np.frombuffer(b"".join(runs.to_pylist())) for runs in batch.columns]).T]
-
-
 def merge_each[T](merge: Callable[[list[T]], T]) -> Callable[[list[Sequence[T]]], list[T]]:
     """Turn a merge of summaries into a merge of equally long lists of them."""
     return lambda parts: [merge(list(matching)) for matching in zip(*parts, strict=True)]

@@ -8,14 +8,22 @@ from hypothesis import strategies as st
 from airshed.plans import inputs_sql, storage
 from airshed.session import materialize
 from airshed.stats import blocks as blocks_module
-from airshed.stats.blocks import RowBlocks, StoredColumns
+from airshed.stats import strips
+from airshed.stats.blocks import RowBlocks
+from airshed.stats.columns import Spread, cells, correlations, exact_quantiles
 from airshed.stats.draws import uniform
 from airshed.stats.information import neighbour_information
-from airshed.stats.moments import Moments, Spread
+from airshed.stats.moments import Moments
 from airshed.stats.neighbours import NeighbourIndex, closer_than, digamma
-from airshed.stats.quantiles import exact_medians
 from tests.brute_force import neighbour_estimate
-from tests.support import data_folder, final_plan, matrix_frame, optimized_plan, sql_frame
+from tests.support import (
+    data_folder,
+    final_plan,
+    hourly_frame,
+    matrix_frame,
+    optimized_plan,
+    sql_frame,
+)
 
 
 def blocks_of(spark, matrix):
@@ -23,8 +31,8 @@ def blocks_of(spark, matrix):
     return RowBlocks.cached(rows, rows.columns)
 
 
-@pytest.mark.parametrize("sketch_size", [64, 2048])
-def test_medians_are_exact_however_the_values_are_spread(spark, sketch_size):
+@pytest.mark.parametrize("bins", [16, 1024])
+def test_medians_are_exact_however_the_values_are_spread(spark, bins):
     random, count = np.random.default_rng(0), 6000
     spread = random.normal(size=count)
     matrix = np.column_stack(
@@ -37,10 +45,25 @@ def test_medians_are_exact_however_the_values_are_spread(spark, sketch_size):
             np.full(count, 0.1),
         ]
     )
-    with blocks_of(spark, np.column_stack([matrix, np.full(count, np.nan)])) as blocks:
-        medians = exact_medians(blocks, 7, sketch_size)
-    np.testing.assert_array_equal(medians.values, [*np.nanmedian(matrix, axis=0), np.nan])
-    np.testing.assert_array_equal(medians.counts, [*np.sum(~np.isnan(matrix), axis=0), 0])
+    rows = materialize(matrix_frame(spark, np.column_stack([matrix, np.full(count, np.nan)])))
+    found = exact_quantiles(rows, rows.columns, [0.5, 0, 0.25, 1], bins=bins)
+    np.testing.assert_array_equal(found[:, 0], [*np.nanmedian(matrix, axis=0), np.nan])
+    np.testing.assert_allclose(found[:6, 1:].T, np.nanquantile(matrix, [0, 0.25, 1], 0), rtol=1e-14)
+    counts = Spread.of(rows, rows.columns).count
+    np.testing.assert_array_equal(counts, [*np.sum(~np.isnan(matrix), axis=0), 0])
+
+
+def test_filled_variances_and_correlations_lose_no_precision(spark):
+    matrix = np.random.default_rng(1).normal(size=(500, 3)) + [0, 1e9, 0]
+    matrix[:, 2], matrix[::9, 0] = 0.1, np.inf
+    rows, fills = matrix_frame(spark, matrix).repartition(7), np.array([0.5, 1e9, 0.1])
+    spread = Spread.of(rows, rows.columns).filled(fills, 500)
+    matrix[::9, 0] = 0.5
+    assert (spread.mean[2], spread.variance[2], spread.scale[2]) == (0.1, 0, 1)
+    np.testing.assert_allclose(spread.variance[:2], matrix[:, :2].var(axis=0), atol=1e-7)
+    found = correlations(rows, rows.columns, fills, spread)
+    np.testing.assert_allclose(found[:2, :2], np.corrcoef(matrix[:, :2].T), atol=1e-7)
+    assert np.isnan(found[2]).all()
 
 
 def test_moments_merge_in_a_tree_without_losing_precision(spark, monkeypatch):
@@ -59,20 +82,22 @@ def test_passes_also_work_without_a_cache(spark, configure):
     configure(blocks_module.STORAGE_SETTING, "NONE")
     with blocks_of(spark, np.arange(10.0)[:, None]) as blocks:
         assert "InMemory" not in optimized_plan(blocks.packed)
-        assert exact_medians(blocks, 1).values == [4.5]
+        assert blocks.reduce(np.sum, sum) == 45
 
 
 def test_a_pass_over_stored_columns_reads_only_those_it_needs(spark):
     rows = materialize(matrix_frame(spark, np.arange(12.0).reshape(4, 3)))
-    narrow = StoredColumns.of(rows, rows.columns).only([2])
-    assert "ReadSchema: struct<c2:double>" in final_plan(narrow.packed)
-    assert exact_medians(narrow, 1).values == [6.5]
+    plan = final_plan(cells(rows, ["c2"]))
+    assert "ReadSchema: struct<c2:double>" in plan
+    assert "Arrow" not in plan
+    assert exact_quantiles(rows, ["c2"], [0.5]) == [[6.5]]
 
 
 def test_no_rows_give_no_summary(spark):
     with blocks_of(spark, np.empty((0, 2))) as blocks:
         assert blocks.reduce(len, sum) is None
-        assert np.isnan(exact_medians(blocks, 2).values).all()
+    nothing = matrix_frame(spark, np.empty((0, 2)))
+    assert np.isnan(exact_quantiles(nothing, nothing.columns, [0.5])).all()
 
 
 def test_draws_are_uniform_and_independent_between_streams():
@@ -104,30 +129,29 @@ def test_neighbour_distances_equal_brute_force(count, x_levels, y_levels):
     assert np.abs(through - below - closer).sum() <= 1
 
 
-def test_neighbour_information_is_close_to_brute_force_and_the_same_for_any_strips(spark):
+def information(rows, strip_rows):
+    columns = rows.columns[2:]
+    spread = Spread.of(rows, columns)
+    return neighbour_information(rows, columns, spread.mean, spread, strip_rows)
+
+
+def test_neighbour_information_is_near_brute_force_and_the_same_for_any_strips(spark, monkeypatch):
     random, count = np.random.default_rng(2), 3000
     signal = random.normal(size=count)
     label = np.rint(100 + 8 * (signal + random.normal(0, 0.5, count)))
-    features = [signal, np.rint(signal * 3), signal > 1, random.normal(size=count), label]
-    matrix = np.column_stack([*features, label, np.arange(count)])
-    with blocks_of(spark, matrix) as blocks:
-        spread = Spread.of(matrix[:, :-1])
-        found, in_strips = (neighbour_information(blocks, spread, size) for size in (count, 70))
-    np.testing.assert_allclose(in_strips, found, rtol=0, atol=1e-10)
-    expected = [neighbour_estimate(matrix[:, column], label) for column in range(5)]
-    np.testing.assert_allclose(found, expected, atol=0.05)
+    features = [signal, np.rint(signal * 3), 1.0 * (signal > 1), random.normal(size=count), label]
+    rows = hourly_frame(spark, **dict(zip("abcdey", [*features, label]))).repartition(7)
+    found = information(rows, count)
+    monkeypatch.setattr(strips, "MAX_STRIPS", 130)
+    np.testing.assert_allclose(information(rows, 70), found, rtol=0, atol=1e-10)
+    np.testing.assert_allclose(found, [neighbour_estimate(x, label) for x in features], atol=0.05)
 
 
 def test_neighbour_information_does_not_depend_on_partitioning(spark):
     random = np.random.default_rng(4)
     label = random.integers(30, size=2000)
-    matrix = np.column_stack([label // 4 + random.integers(3, size=2000), label, np.arange(2000)])
-    estimates = set()
-    for partitions in (1, 5):
-        rows = matrix_frame(spark, matrix).repartition(partitions)
-        with RowBlocks.cached(rows, rows.columns) as blocks:
-            spread = blocks.reduce(Spread.of, Spread.merge)[[0, 1]]
-            estimates.add(round(neighbour_information(blocks, spread, strip_rows=600)[0], 9))
+    rows = hourly_frame(spark, x=label // 4 + random.integers(3, size=2000), y=label)
+    estimates = {round(information(rows.repartition(parts), 600)[0], 9) for parts in (1, 5)}
     assert len(estimates) == 1
 
 
