@@ -4,11 +4,13 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from pkgutil import resolve_name
 
 from airshed.jobs import combined, imports, ingest, serving, training
 from airshed.jobs.run import SUCCESS, Run, recorded
 from airshed.models.model import FAMILIES
 from airshed.models.network import MAX_EPOCHS
+from airshed.models.own import OwnModel
 from airshed.models.scoring import CHOICES
 from airshed.models.selection import ESTIMATORS, MAX_FEATURES
 from airshed.models.training import default_candidates
@@ -46,6 +48,13 @@ _OPTIONS = {
     "--estimator": {"choices": ESTIMATORS, "default": "binned", "help": "of mutual information"},
     "--epochs": {"type": int, "default": MAX_EPOCHS, "help": "most epochs of a network"},
     "--skip": {"choices": FAMILIES, "help": "a family of models not to train"},
+    "--own": {
+        "nargs": "+",
+        "default": (),
+        "metavar": "MODULE:NAME",
+        "help": "classes or functions that make your own regressors",
+    },
+    "--versions": {"type": int, "nargs": "+", "default": (), "help": "by default the newest"},
     "--hours-back": {"type": int, "default": serving.HOURS_BACK, "help": "history to read"},
     "--outlook-hours": {"type": int, "default": OUTLOOK_HOURS, "help": "steps of the outlook"},
     "--days": {"type": int, "choices": serving.COMPARISON_DAYS, "default": 3, "help": "to compare"},
@@ -56,7 +65,7 @@ _OPTIONS = {
     "--every": {"help": "an interval such as '5 minutes'; without it, stop once caught up"},
     "--max-batch-bytes": {"type": int, "help": "most input bytes per micro-batch"},
 }
-_TRAINING_OPTIONS = ("--features", "--estimator", "--epochs", "--skip")
+_TRAINING_OPTIONS = ("--features", "--estimator", "--epochs", "--skip", "--own")
 
 Command = Callable[[Store, Namespace], Run | None]
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -119,6 +128,20 @@ def _train(store: Store, given: Namespace) -> Run:
     return training.run_training(store, options=_training_options(given, given.label))
 
 
+@_command("bundle", "--own", "--features", "--estimator", "--label")
+def _bundle(store: Store, given: Namespace) -> Run:
+    """Publish each of your own regressors with its fitted selection and scaling."""
+    options = training.TrainingOptions(given.features, given.estimator, label=given.label)
+    return training.run_bundling(store, _own_models(given), options=options)
+
+
+@_command("score", "--versions", "--label")
+def _score(store: Store, given: Namespace) -> Run:
+    """Estimate every hour of the engineered stage with stored classical models."""
+    engineered = store.engineered.table().read()
+    return serving.run_batch_scoring(store, engineered, given.versions, given.label)
+
+
 @_command("refresh", *_TRAINING_OPTIONS)
 def _refresh(store: Store, given: Namespace) -> Run:
     """Run the hourly merge and then the training."""
@@ -230,9 +253,13 @@ def _weights(given: Namespace) -> dict[str, float] | None:
     return given.weights and dict(zip(FAMILIES, given.weights, strict=True))
 
 
+def _own_models(given: Namespace) -> list[OwnModel]:
+    return [OwnModel(path.rpartition(":")[2], resolve_name(path)()) for path in given.own]
+
+
 def _training_options(given: Namespace, label: str = LABEL) -> training.TrainingOptions:
     families = [family for family in FAMILIES if family != given.skip]
-    candidates = default_candidates(given.epochs, families)
+    candidates = [*_own_models(given), *default_candidates(given.epochs, families)]
     return training.TrainingOptions(
         given.features, given.estimator, candidates=candidates, label=label
     )

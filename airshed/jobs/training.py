@@ -3,10 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame
 
 from airshed.errors import LayoutError, NoDataError
 from airshed.jobs.run import PARTIAL_SUCCESS, Run, recorded
+from airshed.ml.selector import FeatureSelector
+from airshed.ml.standardizer import Standardizer
+from airshed.models.model import FEATURES
+from airshed.models.own import OwnModel
 from airshed.models.selection import MAX_FEATURES, FeatureScreen, project_features
 from airshed.models.split import TEST_PERCENT, split_examples, training_rows
 from airshed.models.training import Candidate, default_candidates, evaluate, hold_contest, prepare
@@ -92,6 +97,19 @@ def run_training(
             raise NoDataError("no feature varies enough among the training rows")
 
         examples = split_examples(run.outputs["selected"], options.label, options.test_percent)
+        run.include(run_contest(store, examples, features, options))
+    return run
+
+
+def run_contest(
+    store: Store, examples: DataFrame, features: Sequence[str], options: TrainingOptions
+) -> Run:
+    """Train, cross-validate and judge candidates on split examples; publish each family's best.
+
+    A caller's regressors enter as :class:`OwnModel`, and meet the same rows and folds as the
+    others. A candidate that fails is skipped. Delivers the ``results``, one row per candidate.
+    """
+    with recorded(store, "contest") as run:
         training_id = int(run.started_at.timestamp() * 1000)
         contest = hold_contest(
             examples,
@@ -120,6 +138,37 @@ def run_training(
     return run
 
 
+def run_bundling(
+    store: Store,
+    models: Sequence[OwnModel],
+    rows: DataFrame | None = None,
+    options: TrainingOptions | None = None,
+) -> Run:
+    """Publish each of a caller's models, in order, as one bundle with its selection and scaling.
+
+    Both are fitted once, to the training rows of the engineered stage, and no contest is held.
+    ``versions`` gives each model's number in the registry.
+    """
+    options = options or TrainingOptions()
+    with recorded(store, "bundling") as run:
+        run.include(run_engineering(store, rows))
+        examples = split_examples(run.outputs["engineered"], options.label, options.test_percent)
+        selector = FeatureSelector(
+            labelCol=options.label, maxFeatures=options.max_features, information=options.estimator
+        )
+        pipeline = Pipeline(stages=[selector, Standardizer(outputCol=FEATURES)])
+        stages = pipeline.fit(training_rows(examples)).stages
+        run.completed("select", **stages[0].selection.remaining)
+
+        versions = {}
+        for own in models:
+            model = own.fit_after(stages, training_rows(examples), options.label)
+            judged = replace(model, metrics=evaluate(model, examples))
+            versions[own.name] = store.models.publish(judged)
+        run.completed("publish", versions=versions)
+    return run
+
+
 def run_single_training(
     store: Store, examples: DataFrame, features: Sequence[str], candidate: Candidate
 ) -> Run:

@@ -8,6 +8,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -21,6 +22,9 @@ CLASSICAL = "classical"
 NETWORK = "network"
 FAMILIES = (CLASSICAL, NETWORK)
 
+# MLlib's default names for a regressor's input vector and its output.
+FEATURES, PREDICTION = "features", "prediction"
+
 
 class Regressor(Protocol):
     def predict(self, inputs: np.ndarray) -> np.ndarray: ...
@@ -47,6 +51,7 @@ class Model:
     """A regressor between the scaling of its inputs and the unscaling of its output.
 
     Attributes:
+        regressor: A built-in one, or a bundle of fitted MLlib stages that scales for itself.
         version: Its number where it is stored; None until then.
         metrics: Its scores when it was trained, such as ``test_r2``.
         label: The column that it estimates.
@@ -55,7 +60,7 @@ class Model:
     name: str
     family: str
     inputs: Scaler
-    regressor: Regressor
+    regressor: Regressor | PipelineModel
     label_mean: float = 0.0
     label_scale: float = 1.0
     version: int | None = None
@@ -75,8 +80,17 @@ class Model:
         numeric = numeric_columns(rows)
         return [name for name in self.features if name not in numeric]
 
+    def with_estimate(self, rows: DataFrame, name: str) -> DataFrame:
+        """The rows and their estimates. A null or missing feature takes its fill value."""
+        if not isinstance(self.regressor, PipelineModel):
+            return rows.withColumn(name, self.estimate(rows))
+        # The stages drop and replace columns, so they get copies while the row stays packed.
+        inputs = map("{} as {}".format, _inputs(rows, self.features), map(quoted, self.features))
+        scored = self.regressor.transform(rows.drop(name).selectExpr("struct(*) as _row", *inputs))
+        return scored.select("_row.*", F.col(PREDICTION).alias(name))
+
     def estimate(self, rows: DataFrame) -> Column:
-        """The estimate for each of the rows. A null or missing feature takes its fill value.
+        """The estimate of a built-in regressor as a column of the rows.
 
         A linear model is a plain expression; any other runs on Arrow batches.
         """

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from airshed.functions.numbers import finite_sql
 from airshed.schema import quoted
 from airshed.session import small_table
 from airshed.stats.blocks import fill_missing
@@ -49,10 +50,10 @@ class Scaler:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace the scaler's columns by their standardized values."""
         numbers = zip(self.columns, self.fill_values, self.means, self.scales, strict=True)
-        scaled = {
-            name: f"(coalesce({quoted(name)}, {fill}d) - ({mean}d)) / {scale}d as {quoted(name)}"
-            for name, fill, mean, scale in numbers
-        }
+        scaled = {}
+        for name, fill, mean, scale in numbers:
+            value = f"coalesce({finite_sql(quoted(name))}, {fill}d)"
+            scaled[name] = f"({value} - ({mean}d)) / {scale}d as {quoted(name)}"
         return rows.selectExpr(*(scaled.get(name, quoted(name)) for name in rows.columns))
 
     def restore(self, name: str, scaled: Column) -> Column:

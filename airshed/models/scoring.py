@@ -99,14 +99,13 @@ class ModelSet:
 
     def score(self, engineered: DataFrame, keep: Sequence[str] = KEY) -> DataFrame:
         """The kept columns with the estimate of each family, of their ensemble and of the best."""
-        estimates = dict.fromkeys(FAMILIES, F.lit(None).cast("double"))
+        scored = engineered.withColumns({f"{f}_aqi": F.lit(None).cast("double") for f in FAMILIES})
         for family, model in self.models.items():
             if missing := model.missing_features(engineered):
                 logger.warning("%s model %s gets no input for %s", family, model.version, missing)
-            estimates[family] = model.estimate(engineered)
+            scored = model.with_estimate(scored, f"{family}_aqi")
 
-        scored = engineered.select(*keep, *(e.alias(f"{f}_aqi") for f, e in estimates.items()))
-        return scored.withColumns(
+        return scored.select(*keep, *(f"{family}_aqi" for family in FAMILIES)).withColumns(
             {
                 "ensemble_aqi": self.ensemble,
                 "best_aqi": F.col(f"{self.best.family}_aqi"),
@@ -179,7 +178,7 @@ def evaluate_by_station(histories: Histories, model: Model) -> DataFrame:
     rows = labelled_features(histories, model.features)
     observed, estimate = F.col(LABEL), F.col("estimate")
     return (
-        rows.select(STATION, LABEL, model.estimate(rows).alias("estimate"))
+        model.with_estimate(rows, "estimate")
         .groupBy(STATION)
         .agg(
             *regression_metrics(observed, estimate),

@@ -12,6 +12,8 @@ SEED = 42
 TEST_PERCENT = 20
 FOLDS = 5
 
+SPLIT_COLUMNS = ("bucket", "split", "fold")
+
 
 def split_examples(
     series: DataFrame, label: str = LABEL, test_percent: int = TEST_PERCENT, seed: int = SEED
@@ -21,19 +23,26 @@ def split_examples(
     The side follows from a hash of the row's own station and hour, so it stays the same when data
     is added or a task is retried. The sizes are therefore only close to the wanted shares.
     """
-    return _split(series, label, seed, trains=F.col("bucket") >= test_percent)
+    return _split(series.where(F.isnotnull(label)), seed, trains=F.col("bucket") >= test_percent)
+
+
+def mark_sides(rows: DataFrame, label: str = LABEL, test_percent: int = TEST_PERCENT) -> DataFrame:
+    """All rows with the same ``split``, which is ``unlabelled`` for those without a label."""
+    sided = _split(rows, SEED, trains=F.col("bucket") >= test_percent)
+    side = F.when(F.isnull(label), "unlabelled").otherwise(F.col("split"))
+    return sided.withColumn("split", side).drop("bucket", "fold")
 
 
 def split_by_time(series: DataFrame, cutoff: datetime, label: str = LABEL) -> DataFrame:
     """The same columns, with the past as training rows, so no test row has a trained neighbour."""
-    return _split(series, label, SEED, trains=F.col(TIME) < wall_time(cutoff))
+    return _split(series.where(F.isnotnull(label)), SEED, trains=F.col(TIME) < wall_time(cutoff))
 
 
 def training_rows(examples: DataFrame) -> DataFrame:
     return examples.where(F.col("split") == "train")
 
 
-def _split(series: DataFrame, label: str, seed: int, trains: Column) -> DataFrame:
+def _split(series: DataFrame, seed: int, trains: Column) -> DataFrame:
     hour = F.substring_index(F.col(TIME).cast("string"), ":", 1)
     digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(STATION).cast("string"), hour))
     bucket = (F.conv(digest.substr(1, 8), 16, 10).cast("bigint") % 100).cast("int")
@@ -41,4 +50,4 @@ def _split(series: DataFrame, label: str, seed: int, trains: Column) -> DataFram
         "split": F.when(trains, "train").otherwise("test"),
         "fold": F.when(trains, F.col("bucket") % FOLDS),
     }
-    return series.where(F.col(label).isNotNull()).withColumn("bucket", bucket).withColumns(sides)
+    return series.withColumn("bucket", bucket).withColumns(sides)

@@ -20,6 +20,7 @@ from airshed.models.forest import RandomForest
 from airshed.models.linear import Lasso, LinearCandidate, Ridge
 from airshed.models.model import FAMILIES, Model
 from airshed.models.network import DEEP_NETWORK, MAX_EPOCHS, SIMPLE_NETWORK
+from airshed.models.own import OwnModel
 from airshed.models.review import flag_overfitting, rank_candidates
 from airshed.models.split import FOLDS, training_rows
 from airshed.models.training_set import Fit, TrainingSet
@@ -31,7 +32,7 @@ logger = logging.getLogger(__name__)
 _SIDES = ("train", "test")
 _SCORES = ("r2", "rmse", "mae")
 _RESULT_SCHEMA = """
-    training_id bigint, result_id bigint, model_name string, model_type string,
+    training_id bigint, result_id bigint, model_name string, model_type string, origin string,
     train_rows bigint, train_r2 double, train_rmse double, train_mae double,
     test_rows bigint, test_r2 double, test_rmse double, test_mae double,
     cv_scores array<double>, train_losses array<double>, val_losses array<double>,
@@ -79,14 +80,14 @@ def default_candidates(
 def prepare(
     rows: DataFrame, features: Sequence[str], candidates: Sequence[Candidate], label: str = LABEL
 ) -> AbstractContextManager[TrainingSet]:
-    """The training set for some candidates. Linear models alone need no shuffle."""
-    shuffled = not all(isinstance(candidate, LinearCandidate) for candidate in candidates)
+    """The training set for some candidates. Linear and callers' models need no shuffle."""
+    shuffled = not all(isinstance(each, LinearCandidate | OwnModel) for each in candidates)
     return TrainingSet.of(rows, features, label, shuffled)
 
 
 def evaluate(model: Model, examples: DataFrame) -> dict[str, float | None]:
     """The rows, R², RMSE and MAE of a model on each side of a split, such as ``test_r2``."""
-    scored = examples.select("split", model.label, model.estimate(examples).alias("estimate"))
+    scored = model.with_estimate(examples, "estimate")
     sides = scored.groupBy("split").agg(*regression_metrics(F.col(model.label), F.col("estimate")))
     found = {row["split"]: row.asDict() for row in sides.collect()}
     scores = {}
@@ -138,7 +139,8 @@ def hold_contest(
                 failures[candidate.name] = error
                 continue
             models[candidate.name], scores = entry.result()
-            rows.append((training_id, place, candidate.name, candidate.family, *scores))
+            origin = "caller" if isinstance(candidate, OwnModel) else "built_in"
+            rows.append((training_id, place, candidate.name, candidate.family, origin, *scores))
     results = rank_candidates(flag_overfitting(small_table(spark, rows, _RESULT_SCHEMA)))
     return Contest(models, results, failures)
 

@@ -60,11 +60,13 @@ class TrainingSet:
     """Training rows with the statistics that all models start from.
 
     Attributes:
+        rows: The rows as they were given.
         blocks: The rows as :class:`Examples`, nulls replaced by the exact training median.
         scaler: Medians, means and deviations of the features and, last, of the label.
         fold_moments: The moments of the same columns within each fold.
     """
 
+    rows: DataFrame
     blocks: RowBlocks
     scaler: Scaler
     fold_moments: Sequence[Moments]
@@ -98,7 +100,12 @@ class TrainingSet:
             filled = blocks.view(partial(fill_missing, values=np.append(medians, [0, 0])))
             fold_moments = filled.reduce(_moments_by_fold, merge_each(Moments.merge))
             overall = Moments.merge(fold_moments)
-            yield cls(filled, Scaler(columns, medians, overall.mean, overall.scale), fold_moments)
+            scaler = Scaler(columns, medians, overall.mean, overall.scale)
+            yield cls(rows, filled, scaler, fold_moments)
+
+    @property
+    def label(self) -> str:
+        return self.scaler.columns[-1]
 
     @property
     def inputs(self) -> Scaler:

@@ -6,10 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.models.model import Model
+from airshed.models.split import split_examples
 from airshed.operators.histories import Histories
 from airshed.operators.ranking import current_series
 from airshed.schema import KEY, LOAD_ORDER, MEASURES
-from airshed.session import scratch_folder
+from airshed.session import materialize, scratch_folder
 from airshed.sources.payloads import AIR, WEATHER, parse_payloads
 from airshed.sources.registry import newest_models
 from airshed.sources.store import Store
@@ -32,6 +33,11 @@ def series(spark: SparkSession, folder: str) -> DataFrame:
     return current_series(read_loads(spark, folder)).drop(LOAD_ORDER, "loaded_at")
 
 
+def examples(spark: SparkSession, folder: str) -> DataFrame:
+    """The split series, stored once, since fitting, judging and scoring all read it."""
+    return materialize(split_examples(series(spark, folder)))
+
+
 def histories(spark: SparkSession, folder: str, measures: Sequence[str] = MEASURES) -> Histories:
     """The same series, laid out for work in time order."""
     return Histories.current(read_loads(spark, folder).selectExpr(*KEY, LOAD_ORDER, *measures))

@@ -19,7 +19,7 @@ from airshed.models.network import DEEP_NETWORK, SIMPLE_NETWORK, WIDE_NETWORK
 from airshed.models.per_station import evaluate_station_models, fit_station_models
 from airshed.models.scaler import Scaler
 from airshed.models.scoring import ModelSet
-from airshed.models.split import split_by_time, split_examples, training_rows
+from airshed.models.split import mark_sides, split_by_time, split_examples, training_rows
 from airshed.models.training import Candidate, fold_scores
 from airshed.models.training_set import TrainingSet
 from airshed.plans import inputs
@@ -53,7 +53,7 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_standardization(spark: SparkSession, folder: str) -> DataFrame:
     """All measures of the labelled hours, scaled by a stored scaler fitted to the training rows."""
-    examples = _examples(spark, folder)
+    examples = inputs.examples(spark, folder)
     rows = examples.select(*KEY, "split", *(F.col(name).cast("double") for name in MEASURES))
     try:
         with TrainingSet.of(training_rows(examples), PREDICTORS) as data:
@@ -65,37 +65,38 @@ def feature_standardization(spark: SparkSession, folder: str) -> DataFrame:
 
 def ridge_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Every labelled hour with its estimate by a ridge regression on weather and gases."""
-    return _estimates(_examples(spark, folder), Ridge())
+    return _estimates(inputs.examples(spark, folder), Ridge())
 
 
 def lasso_regression(spark: SparkSession, folder: str) -> DataFrame:
     """The sparse weights of a lasso regression on weather and gases."""
-    return linear_terms(spark, _trained(_examples(spark, folder), Lasso()))
+    return linear_terms(spark, _trained(inputs.examples(spark, folder), Lasso()))
 
 
 def random_forest_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Every labelled hour with its estimate by a random forest."""
-    return _estimates(_examples(spark, folder), RandomForest())
+    return _estimates(inputs.examples(spark, folder), RandomForest())
 
 
 def simple_network_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Every labelled hour with its estimate by the small network."""
-    return _estimates(_examples(spark, folder), SIMPLE_NETWORK)
+    return _estimates(inputs.examples(spark, folder), SIMPLE_NETWORK)
 
 
 def deep_network_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Every labelled hour with its estimate by the deep, batch-normalized network."""
-    return _estimates(_examples(spark, folder), DEEP_NETWORK)
+    return _estimates(inputs.examples(spark, folder), DEEP_NETWORK)
 
 
 def wide_network_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Every labelled hour with its estimate by the network of two wide layers."""
-    return _estimates(_examples(spark, folder), WIDE_NETWORK)
+    return _estimates(inputs.examples(spark, folder), WIDE_NETWORK)
 
 
 def cross_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Five-fold R² of ridge and lasso within the training rows."""
-    return fold_scores(training_rows(_examples(spark, folder)), PREDICTORS, [Ridge(), Lasso()])
+    rows = training_rows(inputs.examples(spark, folder))
+    return fold_scores(rows, PREDICTORS, [Ridge(), Lasso()])
 
 
 def per_station_ridge(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,10 +158,8 @@ def custom_label_run(
     """Every hour's estimates of another column than the index, also where it is never reported."""
     store, options = inputs.new_store(spark), replace(options or TrainingOptions(), label=label)
     rows = run_training(store, read_loads(spark, folder), options).or_raise().outputs["selected"]
-    labelled = split_examples(rows, label, options.test_percent).select(*rows.columns, "split")
-    others = rows.where(F.isnull(label)).withColumn("split", F.lit("unlabelled"))
     models = ModelSet(store.models.newest(label), label=label)
-    scored = models.score(labelled.union(others), [*KEY, "split", label])
+    scored = models.score(mark_sides(rows, label, options.test_percent), [*KEY, "split", label])
     estimates = [f"{name}_aqi as {name}_estimate" for name in (*FAMILIES, "best")]
     names = {family: model.name for family, model in models.models.items()}
     served = {f"{family}_model": F.lit(names.get(family)).cast("string") for family in FAMILIES}
@@ -200,11 +199,6 @@ def incremental_refresh_run(
     return winners.select("model_type", "model_name", *counts, *scores)
 
 
-def _examples(spark: SparkSession, folder: str) -> DataFrame:
-    """The split series, stored once, since fitting, judging and scoring all read it."""
-    return materialize(split_examples(inputs.series(spark, folder)))
-
-
 def _logged_results(spark: SparkSession, folder: str) -> DataFrame:
     results = read_table(spark, folder, "training_results")
     return review.flag_overfitting(results).dropDuplicates(["result_id"])
@@ -224,4 +218,4 @@ def _estimates(examples: DataFrame, candidate: Candidate) -> DataFrame:
     model = _trained(examples, candidate)
     if model is None:
         return examples.selectExpr(*KEY, "split", LABEL, "double(null) as prediction").limit(0)
-    return examples.select(*KEY, "split", LABEL, model.estimate(examples).alias("prediction"))
+    return model.with_estimate(examples, "prediction").select(*KEY, "split", LABEL, "prediction")

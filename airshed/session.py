@@ -7,7 +7,7 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -60,15 +60,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
-    """Write rows to shared scratch space as Parquet, with any writer options, and read them back.
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib's long fits cut their lineage in the shared scratch space."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write rows to shared scratch space as Parquet, and read them back.
 
     Unlike a cache, the copy survives lost executors, can be read column by column, and tells
     the planner its true size.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
-    rows.write.options(**options or {}).parquet(path)
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -7,6 +7,7 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,7 +83,9 @@ def describe_models(published: DataFrame) -> DataFrame:
 class ModelRegistry:
     """Numbered versions of each family's model. A version is never overwritten or seen in part.
 
-    Models of another label than the index are kept apart, and are loaded only by naming it.
+    A version is a folder with the model's row, and beside it a forest's ``trees`` or a bundle's
+    ``pipeline`` in MLlib's own format. Models of another label than the index are kept apart, and
+    are loaded only by naming it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -99,6 +102,8 @@ class ModelRegistry:
         if isinstance(model.regressor, Forest):
             trees = self.spark.createDataFrame(_tree_table(model.regressor))
             trees.write.parquet(f"{folder}/trees")
+        elif isinstance(model.regressor, PipelineModel):
+            model.regressor.save(f"{folder}/pipeline")
         row = (*_to_row(model), model.label, version, model.version)
         _finish_upload(small_table(self.spark, [row], _MODEL_SCHEMA), folder)
         return version
@@ -145,6 +150,8 @@ class ModelRegistry:
         if "trees" in parts:
             trees = self.spark.read.schema(_TREE_SCHEMA).parquet(f"{folder}/trees")
             regressor = _forest(trees.toArrow())
+        elif "pipeline" in parts:
+            regressor = PipelineModel.load(f"{folder}/pipeline")
         return _from_row(row, version, regressor)
 
     def newest(self, label: str = LABEL) -> list[Model]:
@@ -178,7 +185,7 @@ def _finish_upload(models: DataFrame, folder: str) -> None:
     models.write.options(**folders.MARKED).parquet(f"{folder}/model")
 
 
-def _from_row(row: Row, version: int, regressor: Regressor | None = None) -> Model:
+def _from_row(row: Row, version: int, regressor: Regressor | PipelineModel | None = None) -> Model:
     """Tables of older models have no fill values; those models take 0 for a missing input."""
     stored = row.asDict()
     features = tuple(row.feature_columns)
@@ -199,7 +206,7 @@ def _from_row(row: Row, version: int, regressor: Regressor | None = None) -> Mod
 
 
 def _to_row(model: Model) -> tuple:
-    layers = () if isinstance(model.regressor, Forest) else model.regressor.layers
+    layers = model.regressor.layers if isinstance(model.regressor, Layers) else ()
     scaler = model.inputs
     return (
         model.family,

@@ -181,3 +181,16 @@ def linear_model(level: float, features: tuple[str, ...] = ("ozone",)) -> Model:
     zeros, ones = np.zeros(len(features)), np.ones(len(features))
     layer = ones[None, :], np.zeros(1)
     return Model("sum", "classical", Scaler(features, zeros, zeros, ones), Layers((layer,)), level)
+
+
+def array_regressor() -> object:
+    """Least squares that knows nothing of Spark. Being local, its class travels with it."""
+
+    class LeastSquares:
+        def fit(self, inputs, labels):
+            self.weights = np.linalg.lstsq(np.insert(inputs, 0, 1, axis=1), labels)[0]
+
+        def predict(self, inputs):
+            return np.insert(inputs, 0, 1, axis=1) @ self.weights
+
+    return LeastSquares()

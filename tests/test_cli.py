@@ -44,3 +44,11 @@ def test_a_stream_catches_up_and_stops(command, store, tmp_path):
 def test_options_out_of_range_are_refused(command):
     with pytest.raises(SystemExit):
         command("compare", "--days", "6")
+
+
+def test_a_regressor_that_is_named_on_the_command_line_is_published_and_served(command, store):
+    assert command("import-loads")[0] == 0
+    status, record = command("bundle", "--own", "pyspark.ml.regression:DecisionTreeRegressor")
+    assert (status, record["facts"]["versions"]) == (0, {"DecisionTreeRegressor": 1})
+    assert command("score")[0] == 0
+    assert store.table("estimates").read().count() == store.load_series().count()
