@@ -17,11 +17,12 @@ from airshed.models.training import default_candidates
 from airshed.operators.outlooks import OUTLOOK_HOURS
 from airshed.schema import LABEL
 from airshed.session import build_session
+from airshed.sources.landing import follow_landed
 from airshed.sources.store import Store
 from airshed.sources.tables import read_feeds, read_loads, read_stream, read_table
 from airshed.streaming.alerts import AlertBoard, Notifications
 from airshed.streaming.estimates import CurrentEstimates
-from airshed.streaming.ingest import PayloadIngest
+from airshed.streaming.ingest import FileIngest, PayloadIngest
 from airshed.streaming.series import DailySummary, RollingFeatures, SeriesUpsert
 
 _STREAMS = {
@@ -41,6 +42,8 @@ _OPTIONS = {
     "--years": {"type": int, "default": 1, "help": "years to backfill"},
     "--no-snapshot": {"action": "store_true", "help": "do not export the merged stage as CSV"},
     "--from-exports": {"action": "store_true", "help": "rebuild a lost stage from snapshot_rows"},
+    "--landing": {"required": True, "help": "the folder of <feed>/<station>/<fetch>.json files"},
+    "--max-files": {"type": int, "help": "most files per micro-batch"},
     "--label": {"default": LABEL, "help": "the column to learn"},
     "--model": {"choices": CHOICES, "default": "best", "help": "whose estimate to serve"},
     "--weights": {"type": float, "nargs": 2, "metavar": FAMILIES, "help": "in the ensemble"},
@@ -122,6 +125,22 @@ def _hourly(store: Store, given: Namespace) -> Run:
     return ingest.run_hourly(store, *feeds, given.as_of, not given.no_snapshot, lines)
 
 
+@_command("load-files", "--landing")
+def _load_files(store: Store, given: Namespace) -> Run:
+    """Load a folder of the provider's JSON answers into the raw stage, and report on each file."""
+    return ingest.run_file_ingest(store, given.landing)
+
+
+@_command("follow-files", "--landing", "--every", "--max-files")
+def _follow_files(store: Store, given: Namespace) -> None:
+    """Load the provider's JSON answers as they land, reading each file once."""
+    landed = follow_landed(store.spark, given.landing, given.max_files)
+    job = FileIngest(store, given.landing)
+    job.start(landed, every=given.every).awaitTermination()
+    if not job.described.is_empty():
+        store.publish("load_report", job.report())
+
+
 @_command("train", *_TRAINING_OPTIONS, "--label")
 def _train(store: Store, given: Namespace) -> Run:
     """Engineer and select features, train all candidates and publish each family's best."""

@@ -1,6 +1,6 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _java(spark: SparkSession, name: str):
@@ -35,6 +35,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark has listed for a scan, also of those that it skips."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, _java(spark, "spark.sql.Encoders").STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

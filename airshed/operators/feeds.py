@@ -6,8 +6,8 @@ All functions take payloads as :func:`airshed.sources.payloads.parse_payloads` r
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.schema import DEFAULT_VISIBILITY, MEASURES, STATION, TIME
-from airshed.sources.payloads import FETCH_KEY
+from airshed.schema import DEFAULT_VISIBILITY, LABEL, MEASURES, STATION, TIME
+from airshed.sources.payloads import FETCH_KEY, WEATHER
 
 # Tells apart, and orders, the fetched rows that describe the same hour.
 FETCH_ORDER = ("fetch_id", "weather_position", "air_position")
@@ -50,11 +50,36 @@ _MEDIANS = """transform(
 
 def judge_fetches(payloads: DataFrame) -> DataFrame:
     """The payloads of both feeds, with their ``hours`` and whether the fetch is ``paired``."""
-    usable_answers = F.count_if(F.col("verdict") == "ok").over(Window.partitionBy(*FETCH_KEY))
-    return (
-        payloads.withColumn("hours", F.array_size("readings.times"))
-        .drop("readings")
-        .withColumn("paired", usable_answers == 2)
+    sized = payloads.withColumn("hours", F.array_size("readings.times")).drop("readings")
+    return _with_paired(sized)
+
+
+def describe_answers(payloads: DataFrame) -> DataFrame:
+    """Each answer's verdict and, if it is usable, its hours, their span and its null entries."""
+    return payloads.dropna(subset="feed").selectExpr(
+        "feed",
+        *FETCH_KEY,
+        "verdict",
+        "array_size(readings.times) as hours",
+        "array_min(readings.times) as first_datetime",
+        "array_max(readings.times) as last_datetime",
+        "bigint(array_size(filter(flatten(readings.lists), x -> x is null))) as null_entries",
+    )
+
+
+def load_report(described: DataFrame, raw: DataFrame) -> DataFrame:
+    """Described answers with how many hours of the raw stage their fetch holds.
+
+    ``stored_mean`` is those hours' mean temperature for a weather answer, else their mean index.
+    """
+    means = (F.avg(measure).alias(measure) for measure in ("temperature", LABEL))
+    won = raw.groupBy(*FETCH_KEY).agg(F.count("*").alias("stored_hours"), *means)
+    answers = _with_paired(described).join(won, list(FETCH_KEY), "left")
+    return answers.selectExpr(
+        *("feed", *FETCH_KEY, "verdict", "hours", "paired"),
+        *("first_datetime", "last_datetime", "null_entries"),
+        "coalesce(stored_hours, 0) as stored_hours",
+        f"if(feed = '{WEATHER.name}', temperature, {LABEL}) as stored_mean",
     )
 
 
@@ -105,6 +130,11 @@ def combine_feeds(weather: DataFrame, air: DataFrame) -> DataFrame:
     )
 
 
+def _with_paired(answers: DataFrame) -> DataFrame:
+    usable = F.count_if(F.col("verdict") == "ok").over(Window.partitionBy(*FETCH_KEY))
+    return answers.withColumn("paired", usable == 2)
+
+
 def _pair_hours(weather: DataFrame, air: DataFrame) -> DataFrame:
     """One row per fetch with two usable answers, with the ``pairs`` of entries of equal time."""
     weather = weather.select(*FETCH_KEY, "fetch_kind", F.col("readings").alias("weather"))

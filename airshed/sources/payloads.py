@@ -44,7 +44,11 @@ def parse_payloads(payloads: DataFrame, feed: Feed) -> DataFrame:
     """
     copied = [F.first(name).alias(name) for name in ("fetch_kind", "http_status", "body")]
     fetches = payloads.groupBy(*FETCH_KEY).agg(F.count("*").alias("deliveries"), *copied)
+    return judge_payloads(fetches, feed, kept=["deliveries"])
 
+
+def judge_payloads(fetches: DataFrame, feed: Feed, kept: Iterable[str] = ()) -> DataFrame:
+    """The same without a shuffle, for payloads that landed once, with the ``kept`` columns."""
     answer = F.expr(f"if(http_status = 200, {_CLOSED_BODY}, null)")
     parsed = fetches.withColumn("_parsed", F.from_json(answer, feed.json_schema, _STRICT_JSON))
     hourly = f"if(get(_parsed, 1).{_END_MARK}, get(_parsed, 0).hourly, null) as hourly"
@@ -56,7 +60,7 @@ def parse_payloads(payloads: DataFrame, feed: Feed) -> DataFrame:
             f"'{feed.name}' as feed",
             *FETCH_KEY,
             "fetch_kind",
-            "deliveries",
+            *kept,
             "http_status",
             f"if(readings is null, {_fault(feed)}, 'ok') as verdict",
             "readings",

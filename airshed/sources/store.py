@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from airshed.errors import LayoutError, NoDataError
 from airshed.operators.cleaning import LayoutDifference
 from airshed.operators.features import VARIED_FEATURES
-from airshed.operators.merging import stored_as_raw
+from airshed.operators.feeds import combine_feeds, describe_answers
+from airshed.operators.merging import fetched_as_raw, latest_fetched, stored_as_raw
 from airshed.schema import KEY, PROVENANCE, TIME
 from airshed.session import cached
 from airshed.sources.keyed_table import KeyedTable, month_number
+from airshed.sources.payloads import FETCH_KEY, split_feeds
 from airshed.sources.registry import ModelRegistry
 from airshed.sources.snapshots import Snapshots
 from airshed.sources.stages import Stage
@@ -38,6 +40,8 @@ class Store:
             spark, f"{root}/quarantine/payloads", ["feed", "fetch_id"]
         )
         self.rejected_lines = KeyedTable(spark, f"{root}/quarantine/lines", ["line_id"])
+        self.rejected_files = KeyedTable(spark, f"{root}/quarantine/files", ["path"])
+        self.landed_files = self.table("landed_files", ["feed", *FETCH_KEY])
         self.runs = f"{root}/runs"
 
     def stage(self, name: str, monthly: bool = True) -> Stage:
@@ -89,6 +93,17 @@ class Store:
             stored = table.read_months(months).alias("stored")
             self.raw.save(rows.alias("incoming").join(stored, is_beaten, "left_anti"), label)
 
+    def merge_answers(self, parsed: DataFrame, label: str = "") -> None:
+        """Upsert the hours of paired answers. The greatest fetch wins, whenever it came."""
+        rows = fetched_as_raw(latest_fetched(combine_feeds(*split_feeds(parsed))))
+        self.merge_raw(rows, label, "stored.fetch_id > incoming.fetch_id")
+
+    def record_files(self, parsed: DataFrame, label: str = "") -> None:
+        """Note what landed files hold, and set the unusable aside with path, text and reason."""
+        unusable = parsed.where("verdict <> 'ok'").selectExpr("path", "verdict as reason", "body")
+        self.rejected_files.upsert(unusable, label)
+        self.landed_files.upsert(describe_answers(parsed), label)
+
     def restore_raw(self) -> None:
         """Rebuild a lost or empty raw stage from its snapshot, and add rows it failed to take."""
         if self.raw.table().is_empty() and (history := self.snapshots.last_full()) is not None:
