@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from pkgutil import resolve_name
 
-from airshed.jobs import combined, imports, ingest, serving, training
+from airshed.jobs import combined, imports, ingest, quartiles, serving, training
 from airshed.jobs.run import SUCCESS, Run, recorded
 from airshed.models.model import FAMILIES
 from airshed.models.network import MAX_EPOCHS
@@ -58,6 +58,7 @@ _OPTIONS = {
         "help": "classes or functions that make your own regressors",
     },
     "--versions": {"type": int, "nargs": "+", "default": (), "help": "by default the newest"},
+    "--cutoff": {"type": datetime.fromisoformat, "required": True, "help": "the first later hour"},
     "--hours-back": {"type": int, "default": serving.HOURS_BACK, "help": "history to read"},
     "--outlook-hours": {"type": int, "default": OUTLOOK_HOURS, "help": "steps of the outlook"},
     "--days": {"type": int, "choices": serving.COMPARISON_DAYS, "default": 3, "help": "to compare"},
@@ -161,6 +162,20 @@ def _score(store: Store, given: Namespace) -> Run:
     return serving.run_batch_scoring(store, engineered, given.versions, given.label)
 
 
+@_command("fit-quartiles", "--cutoff")
+def _fit_quartiles(store: Store, given: Namespace) -> Run:
+    """Publish the best model anew, with each station's weather quartiles before the cutoff."""
+    rows, models = store.load_series(), store.models.newest()
+    return quartiles.run_quartile_fit(store, rows, models, given.cutoff)
+
+
+@_command("flag", "--cutoff")
+def _flag(store: Store, given: Namespace) -> Run:
+    """Flag and score the hours from the cutoff on against the stored quartiles."""
+    rows, models = store.load_series(), store.models.newest()
+    return quartiles.run_quartile_scoring(store, rows, models, given.cutoff)
+
+
 @_command("refresh", *_TRAINING_OPTIONS)
 def _refresh(store: Store, given: Namespace) -> Run:
     """Run the hourly merge and then the training."""

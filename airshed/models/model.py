@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 import numpy as np
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from airshed.models.quartiles import Quartiles
 from airshed.models.scaler import Scaler
 from airshed.operators.batches import as_floats
 from airshed.schema import LABEL, quoted
@@ -55,6 +56,8 @@ class Model:
         version: Its number where it is stored; None until then.
         metrics: Its scores when it was trained, such as ``test_r2``.
         label: The column that it estimates.
+        source_version: The number that it had where it was published from, if any.
+        quartiles: The limits of its weather flags. Without them, the scored rows set their own.
     """
 
     name: str
@@ -66,6 +69,8 @@ class Model:
     version: int | None = None
     metrics: Mapping[str, float | bool | None] = field(default_factory=dict)
     label: str = LABEL
+    source_version: int | None = None
+    quartiles: Quartiles | None = None
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -108,7 +113,7 @@ class Model:
 
 def estimate_all(models: Sequence[Model], rows: DataFrame) -> Column:
     """The list of several models' estimates, with each feature sent to Python only once."""
-    shared = share(rows.sparkSession, list(models))
+    shared = share(rows.sparkSession, [replace(model, quartiles=None) for model in models])
     features = list(dict.fromkeys(name for model in models for name in model.features))
     places = [[features.index(name) for name in model.features] for model in models]
 

@@ -12,6 +12,7 @@ from airshed.errors import NoModelError
 from airshed.functions import aqi
 from airshed.functions.metrics import agreement, regression_metrics
 from airshed.models.model import FAMILIES, NETWORK, Model, estimate_all, numeric_columns
+from airshed.models.quartiles import FLAGS
 from airshed.models.split import split_examples
 from airshed.operators.features import engineer_features
 from airshed.operators.histories import Histories
@@ -100,8 +101,11 @@ class ModelSet:
     def score(self, engineered: DataFrame, keep: Sequence[str] = KEY) -> DataFrame:
         """The kept columns with the estimate of each family, of their ensemble and of the best."""
         scored = engineered.withColumns({f"{f}_aqi": F.lit(None).cast("double") for f in FAMILIES})
-        for family, model in self.models.items():
-            if missing := model.missing_features(engineered):
+        # Models with flags of their own go last, since they overwrite the common ones.
+        for family, model in sorted(self.models.items(), key=lambda item: bool(item[1].quartiles)):
+            own = {flag: F.col(name) for flag, name in _own_flags(model, scored.columns).items()}
+            scored = scored.withColumns(own)
+            if missing := model.missing_features(scored):
                 logger.warning("%s model %s gets no input for %s", family, model.version, missing)
             scored = model.with_estimate(scored, f"{family}_aqi")
 
@@ -115,11 +119,27 @@ class ModelSet:
 
     def score_history(self, histories: Histories) -> DataFrame:
         """Score every hour, engineering only the features that the models read."""
-        return self.score(engineer_features(histories, self.features))
+        return self.score(self._engineer(histories))
 
     def score_newest(self, histories: Histories) -> DataFrame:
         """Score each station's newest hour, whose features see the whole history."""
-        return self.score(engineer_features(histories, self.features, newest_only=True))
+        return self.score(self._engineer(histories, newest_only=True))
+
+    def _engineer(self, histories: Histories, newest_only: bool = False) -> DataFrame:
+        """The features, and for each model that brings quartiles its own flags."""
+        wanted = self.features
+        for model in self.models.values():
+            if flags := _own_flags(model):
+                histories = model.quartiles.flag(histories, flags)
+                wanted.update(flags.values())
+        return engineer_features(histories, wanted, newest_only)
+
+
+def _own_flags(model: Model, among: Sequence[str] | None = None) -> dict[str, str]:
+    """The columns for the flags that a model reads and sets by its stored quartiles."""
+    read = (flag for flag in FLAGS if model.quartiles and flag in model.features)
+    columns = {flag: f"_{model.family}_{flag}" for flag in read}
+    return {flag: name for flag, name in columns.items() if among is None or name in among}
 
 
 def label_estimates(scored: DataFrame) -> DataFrame:
@@ -175,7 +195,8 @@ def labelled_features(histories: Histories, features: Iterable[str]) -> DataFram
 
 def evaluate_by_station(histories: Histories, model: Model) -> DataFrame:
     """A model's errors against each station's observed index, and how often the bands agree."""
-    rows = labelled_features(histories, model.features)
+    limited = model.quartiles.attach(histories) if model.quartiles else histories
+    rows = labelled_features(limited, model.features)
     observed, estimate = F.col(LABEL), F.col("estimate")
     return (
         model.with_estimate(rows, "estimate")

@@ -65,7 +65,7 @@ INTERACTIONS = _finite(
 )
 
 # What counts as hot or windy depends on the place, so those limits are the station's quartiles.
-_QUARTILES = {"_temperature_quartiles": "temperature", "_wind_quartiles": "wind_speed"}
+QUARTILES = {"_temperature_quartiles": "temperature", "_wind_quartiles": "wind_speed"}
 WEATHER_FLAGS = _flags(
     is_hot="temperature > _temperature_quartiles[1]",
     is_cold="temperature < _temperature_quartiles[0]",
@@ -208,7 +208,7 @@ def unfilled_features(histories: Histories, names: Sequence[str]) -> DataFrame:
 def quartiles_used(names: Collection[str]) -> dict[str, str]:
     """The columns of first and third quartiles that some features need, each with its measure."""
     formulas = " ".join(WEATHER_FLAGS.get(name, "") for name in names)
-    return {name: measure for name, measure in _QUARTILES.items() if name in formulas}
+    return {name: measure for name, measure in QUARTILES.items() if name in formulas}
 
 
 def _prepare(histories: Histories, wanted: Sequence[str]) -> tuple[Histories, list[Trailing]]:

@@ -161,6 +161,14 @@ class Histories:
             lambda rows: _join_by_segment(rows, _bracketed_quantiles(rows, values, shares)),
         )
 
+    def quantiles(self, values: Mapping[str, str], shares: Sequence[float]) -> DataFrame:
+        """The same lists as a table with one row per station."""
+        lists = [F.percentile(F.expr(value), shares).alias(name) for name, value in values.items()]
+        stations = self.whole.groupBy(STATION).agg(*lists)
+        if self.segmented is None:
+            return stations
+        return stations.unionByName(_bracketed_quantiles(self.segmented, values, shares))
+
     def summarize(self, function: Callable, schema: str) -> DataFrame:
         """Run a :func:`map_groups` function over every whole station and every segment."""
         summaries = map_groups(self.whole, [STATION], [TIME], function, schema)

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.jobs.imports import run_model_import
+from airshed.jobs.quartiles import run_quartile_fit, run_quartile_scoring
 from airshed.jobs.run import Run
 from airshed.jobs.serving import run_comparison, run_dashboard, run_model_choices, run_prediction
 from airshed.models import scoring
@@ -36,6 +37,15 @@ def batch_score(spark: SparkSession, folder: str) -> DataFrame:
     return models.score_history(inputs.histories(spark, folder))
 
 
+def stored_quartile_scoring(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """This month's hours, flagged and scored against quartiles that earlier months have fixed."""
+    store, loads = inputs.new_store(spark), read_loads(spark, folder)
+    cutoff = inputs.month_start(as_of)
+    run_quartile_fit(store, loads, inputs.serving_models(spark, folder), cutoff).or_raise()
+    run = run_quartile_scoring(store, loads, store.models.newest(), cutoff)
+    return run.or_raise().outputs["flagged"]
+
+
 def model_input_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Which inputs of each stored model would be replaced by zeros, and how often."""
     table, histories = read_table(spark, folder, "model_versions"), inputs.histories(spark, folder)

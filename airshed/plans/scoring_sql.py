@@ -12,6 +12,7 @@ from airshed.plans.inputs_sql import (
     SERIES,
     TODAY,
     category,
+    each,
     finite,
     strict_category,
 )
@@ -237,3 +238,33 @@ from stations
 left join (select *, {category("best_aqi")} as category from ({NEWEST_SCORED})) using (station_id)
 left join ({SERIES}) using (station_id, datetime)
 left join health_advice using (category)"""
+
+_LIMITS = ("temperature_q25", "temperature_q75", "wind_speed_q25", "wind_speed_q75")
+_QUARTILES = each(
+    "quantile_cont(@, 0.25) as @_q25, quantile_cont(@, 0.75) as @_q75",
+    ("temperature", "wind_speed"),
+)
+_EARLIER = f"from ({SERIES}) where datetime < '2024-03-01'"
+
+_FLAGGED_BY_EARLIER = f"""
+select station_id, datetime, {each("@", _LIMITS)}, is_pooled,
+    if(temperature > temperature_q75 + 1e-9, 1, 0) as is_hot,
+    if(temperature < temperature_q25 - 1e-9, 1, 0) as is_cold,
+    if(wind_speed > wind_speed_q75 + 1e-9, 1, 0) as is_windy,
+    if(wind_speed < wind_speed_q25 - 1e-9, 1, 0) as is_calm
+from (
+    select later.*, {each("coalesce(own.@, pooled.@) as @", _LIMITS)},
+        own.temperature_q25 + own.wind_speed_q25 is null as is_pooled
+    from ({SERIES}) later
+    left join (select station_id, {_QUARTILES} {_EARLIER} group by all) own using (station_id),
+        (select {_QUARTILES} {_EARLIER}) pooled
+    where datetime >= '2024-03-01')"""
+
+_REFLAGGED = f"""
+from (select * exclude (is_hot, is_cold, is_windy, is_calm) from ({ENGINEERED_STAGE}))
+natural join ({_FLAGGED_BY_EARLIER})"""
+
+SCORES_BY_STORED_QUARTILES = f"""
+select station_id, datetime, best_version as model_version,
+    flagged.* exclude (station_id, datetime), best_aqi as aqi
+from ({_FLAGGED_BY_EARLIER}) flagged natural join ({_scored(_REFLAGGED)})"""

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import replace
 from functools import reduce
 from urllib.parse import quote
 
@@ -15,6 +16,7 @@ from airshed import files
 from airshed.errors import NoModelError
 from airshed.models.forest import Forest
 from airshed.models.model import FAMILIES, Layers, Model, Regressor
+from airshed.models.quartiles import Quartiles
 from airshed.models.scaler import Scaler
 from airshed.operators.ranking import keep_last, number_within
 from airshed.schema import LABEL
@@ -84,8 +86,8 @@ class ModelRegistry:
     """Numbered versions of each family's model. A version is never overwritten or seen in part.
 
     A version is a folder with the model's row, and beside it a forest's ``trees`` or a bundle's
-    ``pipeline`` in MLlib's own format. Models of another label than the index are kept apart, and
-    are loaded only by naming it.
+    ``pipeline`` in MLlib's own format, and any ``quartiles``. Models of another label than the
+    index are kept apart, and are loaded only by naming it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -104,6 +106,8 @@ class ModelRegistry:
             trees.write.parquet(f"{folder}/trees")
         elif isinstance(model.regressor, PipelineModel):
             model.regressor.save(f"{folder}/pipeline")
+        if model.quartiles:
+            model.quartiles.to_table().write.parquet(f"{folder}/quartiles")
         row = (*_to_row(model), model.label, version, model.version)
         _finish_upload(small_table(self.spark, [row], _MODEL_SCHEMA), folder)
         return version
@@ -152,7 +156,11 @@ class ModelRegistry:
             regressor = _forest(trees.toArrow())
         elif "pipeline" in parts:
             regressor = PipelineModel.load(f"{folder}/pipeline")
-        return _from_row(row, version, regressor)
+        model = _from_row(row, version, regressor)
+        if "quartiles" not in parts:
+            return model
+        limits = self.spark.read.parquet(f"{folder}/quartiles")
+        return replace(model, quartiles=Quartiles.from_table(limits))
 
     def newest(self, label: str = LABEL) -> list[Model]:
         """The highest version of each family that has one."""
@@ -202,6 +210,7 @@ def _from_row(row: Row, version: int, regressor: Regressor | PipelineModel | Non
         version=version,
         metrics={name: stored[name] for name in _METRICS if name in stored},
         label=stored.get("label") or LABEL,
+        source_version=stored.get("source_version"),
     )
 
 

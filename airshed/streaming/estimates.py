@@ -64,7 +64,9 @@ class CurrentEstimates(SeriesUpsert):
         self.counts = store.table(f"{self.name}_counts", [STATION, "measure", "value"])
         wanted = {*self.model.features, *TRACKED_MEASURES}.difference(KEY)
         self._features = [name for name in engineered_columns(MEASURES) if name in wanted]
-        self._layout = F.lit(zlib.crc32(" ".join(self._features).encode())).cast("bigint")
+        # Stored quartiles need no counts, so a model without them cannot go on from such a memory.
+        layout = [*self._features, *(["uncounted"] if self.model.best.quartiles else [])]
+        self._layout = F.lit(zlib.crc32(" ".join(layout).encode())).cast("bigint")
 
     def update(self, batch: DataFrame, label: str) -> None:
         super().update(batch, label)
@@ -74,7 +76,9 @@ class CurrentEstimates(SeriesUpsert):
             cached(self._rows_in_play(arrived, stations)) as rows,
         ):
             histories = Histories.of(rows)
-            if quartiles_used(self._features):
+            if stored := self.model.best.quartiles:
+                histories = stored.attach(histories)
+            elif quartiles_used(self._features):
                 histories = histories.join(self._quartiles(rows, stations, label))
             derived = unfilled_features(histories, [*self._features, "was_open", "is_open"])
             newest = self._last_known(derived, stations).join(_recent_rows(rows), STATION)
