@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from pkgutil import resolve_name
 
-from airshed.jobs import combined, imports, ingest, quartiles, serving, training
+from airshed.jobs import clocks, combined, imports, ingest, quartiles, serving, training
 from airshed.jobs.run import SUCCESS, Run, recorded
 from airshed.models.model import FAMILIES
 from airshed.models.network import MAX_EPOCHS
@@ -14,6 +14,7 @@ from airshed.models.own import OwnModel
 from airshed.models.scoring import CHOICES
 from airshed.models.selection import ESTIMATORS, MAX_FEATURES
 from airshed.models.training import default_candidates
+from airshed.operators.grid import FRAME_HOURS
 from airshed.operators.outlooks import OUTLOOK_HOURS
 from airshed.schema import LABEL
 from airshed.session import build_session
@@ -59,6 +60,7 @@ _OPTIONS = {
     },
     "--versions": {"type": int, "nargs": "+", "default": (), "help": "by default the newest"},
     "--cutoff": {"type": datetime.fromisoformat, "required": True, "help": "the first later hour"},
+    "--frames": {"type": int, "nargs": "+", "default": FRAME_HOURS, "help": "lengths in hours"},
     "--hours-back": {"type": int, "default": serving.HOURS_BACK, "help": "history to read"},
     "--outlook-hours": {"type": int, "default": OUTLOOK_HOURS, "help": "steps of the outlook"},
     "--days": {"type": int, "choices": serving.COMPARISON_DAYS, "default": 3, "help": "to compare"},
@@ -241,6 +243,19 @@ def _dashboard(store: Store, given: Namespace) -> Run:
     )
 
 
+@_command("grid", "--frames")
+def _grid(store: Store, given: Namespace) -> Run:
+    """Put every station on a gapless hourly clock, with rolling statistics over real hours."""
+    return clocks.run_grid_build(store, store.load_series(), given.frames)
+
+
+@_command("convert-clocks")
+def _convert_clocks(store: Store, given: Namespace) -> Run:
+    """Bring the times of CSV exports onto each station's wall clock and onto UTC."""
+    tables = (read_table(store.spark, given.tables, name) for name in ("snapshot_rows", "stations"))
+    return clocks.run_clock_conversion(store, *tables)
+
+
 @_command("import-loads")
 def _import_loads(store: Store, given: Namespace) -> Run:
     """Store the series in a load log as the raw stage."""

@@ -29,3 +29,8 @@ def start_of_hour(time: Column) -> Column:
 def hours_between(earlier: Column, later: Column) -> Column:
     """Fractional hours from one time to another, negative if they are the other way around."""
     return (later - earlier).cast("decimal(20, 6)").cast("double") / 3600
+
+
+def clock_seconds(time: Column) -> Column:
+    """The whole seconds that the wall clock has advanced since 1970."""
+    return (time - wall_time(datetime(1970, 1, 1))).cast("bigint")

@@ -23,6 +23,15 @@ def cell_time(cell: str) -> str:
     return f"try_cast(regexp_extract({cell}, r'{_CELL_TIME}', 1) as timestamp_ntz)"
 
 
+def cell_offset(cell: str) -> str:
+    """The minutes by which the time in a readable cell is ahead of UTC; null if it does not say."""
+    zone = f"right(trim({cell}), 6)"
+    hours, minutes = (f"try_cast(substr({zone}, {start}, 2) as int)" for start in (2, 5))
+    return rf"""case when endswith({zone}, 'Z') then 0
+        when {zone} rlike r'[+-]\d\d:\d\d'
+        then if(startswith({zone}, '-'), -1, 1) * (60 * {hours} + {minutes}) end"""
+
+
 def cell_number(cell: str) -> str:
     """The ASCII decimal in a CSV cell."""
     number = f"try_cast({cell} as double)"

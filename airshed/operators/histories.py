@@ -16,6 +16,7 @@ from itertools import starmap
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from airshed.functions.clock import clock_seconds
 from airshed.operators.batches import map_groups
 from airshed.operators.ranking import (
     SEGMENT_ROWS_SETTING,
@@ -24,6 +25,7 @@ from airshed.operators.ranking import (
     oversized_groups,
     segment_rows,
 )
+from airshed.operators.spans import LENT, SPAN, SPAN_KEY, overlapping_spans
 from airshed.schema import KEY, LOAD_ORDER, STATION, TIME
 from airshed.session import cached, materialize
 
@@ -141,13 +143,31 @@ class Histories:
 
         return self.transform(lambda rows: rows.withColumns(columns(by_station)), on_segments)
 
-    def with_earlier_max(self, name: str, value: Column) -> Histories:
-        """Add the greatest value among all earlier rows of the station."""
-        return self._with_extreme(name, value, F.max, F.greatest, F.asc)
+    def with_hour_frames(
+        self, lengths: Sequence[int], columns: Callable[[int, WindowSpec], dict[str, Column]]
+    ) -> Histories:
+        """Add ``columns(length, frame)`` for frames of the rows less than so many hours back."""
+
+        def framed(rows: DataFrame, *key: str) -> DataFrame:
+            along, added = Window.partitionBy(*key).orderBy("_seconds"), {}
+            for hours in lengths:
+                added |= columns(hours, along.rangeBetween(1 - hours * 3600, 0))
+            timed = rows.withColumn("_seconds", clock_seconds(F.col(TIME)))
+            return timed.withColumns(added).drop("_seconds")
+
+        def on_spans(rows: DataFrame) -> DataFrame:
+            spans = framed(overlapping_spans(rows, max(lengths)), *SPAN_KEY)
+            return spans.where(~F.col(LENT)).drop(SPAN, LENT)
+
+        return self.transform(lambda rows: framed(rows, STATION), on_spans)
+
+    def with_earlier_max(self, **values: Column) -> Histories:
+        """For each named value, add its greatest among all earlier rows of the station."""
+        return self._with_extremes(values, F.max, F.greatest, F.asc)
 
-    def with_later_min(self, name: str, value: Column) -> Histories:
-        """Add the least value among all later rows of the station."""
-        return self._with_extreme(name, value, F.min, F.least, F.desc)
+    def with_later_min(self, **values: Column) -> Histories:
+        """For each named value, add its least among all later rows of the station."""
+        return self._with_extremes(values, F.min, F.least, F.desc)
 
     def with_quantiles(self, values: Mapping[str, str], shares: Sequence[float]) -> Histories:
         """For each named SQL value, add the list of its exact quantiles within the station."""
@@ -202,24 +222,26 @@ class Histories:
         )
         return rows.unionByName(memory, allowMissingColumns=True)
 
-    def _with_extreme(
-        self, name: str, value: Column, aggregate: Callable, combine: Callable, direction: Callable
+    def _with_extremes(
+        self, values: Mapping[str, Column], extreme: Callable, combine: Callable, order: Callable
     ) -> Histories:
-        def before(key: Sequence[str], order: str) -> WindowSpec:
-            ordered = Window.partitionBy(*key).orderBy(direction(order))
-            return ordered.rowsBetween(Window.unboundedPreceding, -1)
+        def before(of: Mapping[str, Column], key: Sequence[str], by: str) -> dict[str, Column]:
+            ordered = Window.partitionBy(*key).orderBy(order(by))
+            frame = ordered.rowsBetween(Window.unboundedPreceding, -1)
+            return {name: extreme(value).over(frame) for name, value in of.items()}
 
         def on_segments(rows: DataFrame) -> DataFrame:
             carried = (
                 rows.groupBy(*SEGMENT_KEY)
-                .agg(aggregate(value).alias(name))
-                .withColumn(name, aggregate(name).over(before([STATION], SEGMENT)))
+                .agg(*(extreme(value).alias(name) for name, value in values.items()))
+                .withColumns(before({name: F.col(name) for name in values}, [STATION], SEGMENT))
             )
-            own = aggregate(value).over(before(SEGMENT_KEY, TIME))
-            return rows.join(carried, list(SEGMENT_KEY)).withColumn(name, combine(name, own))
+            own = before(values, SEGMENT_KEY, TIME)
+            joined = rows.join(carried, list(SEGMENT_KEY))
+            return joined.withColumns({name: combine(name, own[name]) for name in values})
 
-        over_station = aggregate(value).over(before([STATION], TIME))
-        return self.transform(lambda rows: rows.withColumn(name, over_station), on_segments)
+        over_station = before(values, [STATION], TIME)
+        return self.transform(lambda rows: rows.withColumns(over_station), on_segments)
 
 
 def _join_by_segment(rows: DataFrame, per_station: DataFrame, how: str = "inner") -> DataFrame:

@@ -22,7 +22,7 @@ def due_notices(histories: Histories, worst_before: Column | None = None) -> Dat
         worst_before: The station's worst severity in readings that came before these histories.
     """
     level, worst = aqi.severity(F.col(LABEL)), F.col("_worst")
-    rows = histories.with_earlier_max("_worst", level).rows()
+    rows = histories.with_earlier_max(_worst=level).rows()
     if worst_before is not None:
         worst = F.greatest(worst, worst_before)
     is_due = (level == _ALWAYS_NOTIFIED) | (level > F.greatest(worst, F.lit(_MILDEST_NOTICE - 1)))

@@ -43,7 +43,7 @@ class Notifications(StreamJob):
             memory = small_table(self.store.spark, [], _MEMORY_SCHEMA)
 
         load = F.col(LOAD_ORDER)
-        readings = Histories.of(batch, prefer=[load]).with_later_min("overtaken_at", load)
+        readings = Histories.of(batch, prefer=[load]).with_later_min(overtaken_at=load)
         is_late = (F.col(TIME) <= F.col("newest_hour")) | (F.col("overtaken_at") < load)
         with cached(readings.join(memory).rows().where(~holds(is_late))) as accepted:
             self._notify(accepted, label)

@@ -71,8 +71,8 @@ def test_positions_lookbacks_and_running_extremes_equal_window_functions(series,
         Histories.of(series)
         .with_position("id")
         .with_lookback(5, lambda window: {"lagged": F.lag("ozone", 5).over(window)})
-        .with_earlier_max("highest", F.col("ozone"))
-        .with_later_min("lowest", F.col("ozone"))
+        .with_earlier_max(highest=F.col("ozone"))
+        .with_later_min(lowest=F.col("ozone"))
     )
     expected = series.selectExpr(
         "*",
