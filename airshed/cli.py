@@ -61,6 +61,7 @@ _OPTIONS = {
     "--versions": {"type": int, "nargs": "+", "default": (), "help": "by default the newest"},
     "--cutoff": {"type": datetime.fromisoformat, "required": True, "help": "the first later hour"},
     "--frames": {"type": int, "nargs": "+", "default": FRAME_HOURS, "help": "lengths in hours"},
+    "--no-refit": {"action": "store_true", "help": "use the models of an earlier run"},
     "--hours-back": {"type": int, "default": serving.HOURS_BACK, "help": "history to read"},
     "--outlook-hours": {"type": int, "default": OUTLOOK_HOURS, "help": "steps of the outlook"},
     "--days": {"type": int, "choices": serving.COMPARISON_DAYS, "default": 3, "help": "to compare"},
@@ -216,6 +217,13 @@ def _predict(store: Store, given: Namespace) -> Run:
     )
 
 
+@_command("forecast", "--outlook-hours", "--no-refit")
+def _forecast(store: Store, given: Namespace) -> Run:
+    """Learn the index for each hour ahead from history, and issue every station's forecast."""
+    hours, refit = given.outlook_hours, not given.no_refit
+    return training.run_learned_outlook(store, store.load_series(), hours, refit)
+
+
 @_command("serve", "--weights")
 def _serve(store: Store, given: Namespace) -> Run:
     """Estimate each station's index and outlook under every model that a user can choose."""

@@ -10,6 +10,7 @@ from airshed.errors import LayoutError, NoDataError
 from airshed.jobs.run import PARTIAL_SUCCESS, Run, recorded
 from airshed.ml.selector import FeatureSelector
 from airshed.ml.standardizer import Standardizer
+from airshed.models.leads import fit_lead_models, issue_forecasts
 from airshed.models.model import FEATURES
 from airshed.models.own import OwnModel
 from airshed.models.selection import MAX_FEATURES, FeatureScreen, project_features
@@ -18,7 +19,9 @@ from airshed.models.training import Candidate, default_candidates, evaluate, hol
 from airshed.operators.cleaning import leaky_columns
 from airshed.operators.features import engineer_features
 from airshed.operators.histories import Histories
+from airshed.operators.outlooks import OUTLOOK_HOURS
 from airshed.schema import LABEL, quoted
+from airshed.session import materialize
 from airshed.sources.store import Store
 
 
@@ -169,6 +172,29 @@ def run_bundling(
     return run
 
 
+def run_learned_outlook(
+    store: Store, series: DataFrame, hours: int = OUTLOOK_HOURS, refit: bool = True
+) -> Run:
+    """Learn the index at every lead up to ``hours``, and deliver each station's ``forecasts``.
+
+    The models are stored as ``lead_models``, and the forecasts come from them as loaded back.
+
+    Args:
+        refit: Without it, the models of an earlier run are used.
+    """
+    with recorded(store, "learned-outlook") as run:
+        if refit:
+            series = materialize(split_examples(series))
+            store.publish("lead_models", fit_lead_models(series, hours))
+            run.completed("train")
+        models = store.table("lead_models").read().where(f"lead_hours <= {hours}")
+        forecasts = store.publish("learned_outlooks", issue_forecasts(models, series))
+        run.outputs |= {"models": models, "forecasts": forecasts}
+        skilled = models.where("test_rmse < persistence_rmse")
+        run.completed("forecast", leads_that_beat_no_change=skilled.count())
+    return run
+
+
 def run_single_training(
     store: Store, examples: DataFrame, features: Sequence[str], candidate: Candidate
 ) -> Run:

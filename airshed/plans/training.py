@@ -10,7 +10,12 @@ from airshed.errors import NoDataError
 from airshed.functions.metrics import regression_metrics
 from airshed.jobs.combined import run_full, run_refresh
 from airshed.jobs.imports import run_load_import
-from airshed.jobs.training import TrainingOptions, run_single_training, run_training
+from airshed.jobs.training import (
+    TrainingOptions,
+    run_learned_outlook,
+    run_single_training,
+    run_training,
+)
 from airshed.models import review
 from airshed.models.forest import RandomForest
 from airshed.models.linear import Lasso, Ridge, linear_terms
@@ -121,6 +126,12 @@ def time_cutoff_backtest(spark: SparkSession, folder: str, as_of: datetime = AS_
     )
 
 
+def learned_outlook_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's three-day forecast by one model per lead, tested against no change."""
+    run = run_learned_outlook(inputs.new_store(spark), inputs.series(spark, folder))
+    return run.or_raise().outputs["forecasts"]
+
+
 def overfit_flags(spark: SparkSession, folder: str) -> DataFrame:
     """The signs of overfitting that each logged candidate shows."""
     names = ("result_id", "training_id", "model_name", "cv_std", "loss_ratio")
