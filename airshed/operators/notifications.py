@@ -7,27 +7,27 @@ from airshed.functions import aqi
 from airshed.operators.histories import Histories
 from airshed.schema import LABEL
 
+ALWAYS_NOTIFIED = aqi.CATEGORIES.index("hazardous")
 _MILDEST_NOTICE = aqi.CATEGORIES.index("unhealthy_sensitive")
-_ALWAYS_NOTIFIED = aqi.CATEGORIES.index("hazardous")
 
 
-def due_notices(histories: Histories, worst_before: Column | None = None) -> DataFrame:
+def due_notices(histories: Histories) -> DataFrame:
     """The rows that give a notice, with their category and that of the notice before.
 
     A notice is due for every hazardous hour, and whenever bad air is in a worse category than the
     station's last notice. As better air resets nothing, the last notice always carries the worst
     category so far, and a running maximum replaces a row-by-row state machine.
-
-    Args:
-        worst_before: The station's worst severity in readings that came before these histories.
     """
-    level, worst = aqi.severity(F.col(LABEL)), F.col("_worst")
-    rows = histories.with_earlier_max(_worst=level).rows()
-    if worst_before is not None:
-        worst = F.greatest(worst, worst_before)
-    is_due = (level == _ALWAYS_NOTIFIED) | (level > F.greatest(worst, F.lit(_MILDEST_NOTICE - 1)))
+    rows = histories.with_earlier_max(_worst=aqi.severity(F.col(LABEL))).rows()
+    return as_notices(rows, F.col("_worst")).drop("_worst")
+
+
+def as_notices(rows: DataFrame, worst: Column) -> DataFrame:
+    """The same for rows that know their station's ``worst`` severity before them."""
+    level = aqi.severity(F.col(LABEL))
+    is_due = (level == ALWAYS_NOTIFIED) | (level > F.greatest(worst, F.lit(_MILDEST_NOTICE - 1)))
     categories = {
         "category": aqi.severity_name(level),
         "previous_category": F.when(worst >= _MILDEST_NOTICE, aqi.severity_name(worst)),
     }
-    return rows.where(is_due).withColumns(categories).drop("_worst")
+    return rows.where(is_due).withColumns(categories)

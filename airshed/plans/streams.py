@@ -35,7 +35,8 @@ def stream_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_alert_notifications(spark: SparkSession, folder: str) -> DataFrame:
     """The notices sent as the readings arrive."""
-    return replay(Notifications(inputs.new_store(spark)), folder)
+    cores = spark.sparkContext.defaultParallelism
+    return replay(Notifications(inputs.new_store(spark), state_partitions=cores), folder)
 
 
 def stream_daily_summary(spark: SparkSession, folder: str) -> DataFrame:

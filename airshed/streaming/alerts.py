@@ -1,96 +1,54 @@
-"""Streams that raise notifications and alerts."""
+"""Streams that raise notifications and alerts, from what Spark's state store remembers."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from airshed.functions import aqi
-from airshed.functions.numbers import holds
-from airshed.operators.histories import Histories
-from airshed.operators.notifications import due_notices
+from airshed.operators.notifications import ALWAYS_NOTIFIED, as_notices
 from airshed.operators.outlooks import summarize
 from airshed.schema import KEY, LABEL, LOAD_ORDER, STATION, TIME
-from airshed.session import cached, small_table
-from airshed.sources.store import Store
-from airshed.streaming.job import StreamJob
+from airshed.session import ship_package
+from airshed.streaming.job import StatefulJob
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_MEMORY_SCHEMA = f"{STATION} bigint, newest_hour timestamp_ntz, worst_severity int"
+_MEMORY = "newest_hour bigint, worst_severity int"
 
 
-class Notifications(StreamJob):
+class Notifications(StatefulJob):
     """Logs a notice, exactly once, for each reading that calls for one.
 
     Loads must arrive in load order. A reading counts only if its hour is later than every hour
-    read before for its station, so corrections and late rows never add or withdraw a notice. Each
-    station's memory is a table row rather than keyed state, which lets a busy station's batch be
-    split across tasks.
+    read before for its station, so corrections and late rows never add or withdraw a notice. Such
+    rows are weeded out before the shuffle, and again chunk by chunk after it. However busy a
+    station is, a task thus holds at most one narrow row for each of its new hours.
     """
 
-    name = "notifications"
-
-    def __init__(self, store: Store):
-        super().__init__(store)
-        self.notices = store.table("notices")
-        self.memory = store.table("notice_memory", [STATION])
+    name, table_name = "notifications", "notices"
 
     def prepare(self, loads: DataFrame) -> DataFrame:
-        return loads.select(*KEY, LOAD_ORDER, LABEL).dropna(subset=LABEL)
-
-    def update(self, batch: DataFrame, label: str) -> None:
-        memory = self.memory.read_before(label)
-        if memory is None:
-            memory = small_table(self.store.spark, [], _MEMORY_SCHEMA)
-
-        load = F.col(LOAD_ORDER)
-        readings = Histories.of(batch, prefer=[load]).with_later_min(overtaken_at=load)
-        is_late = (F.col(TIME) <= F.col("newest_hour")) | (F.col("overtaken_at") < load)
-        with cached(readings.join(memory).rows().where(~holds(is_late))) as accepted:
-            self._notify(accepted, label)
-
-    def _notify(self, accepted: DataFrame, label: str) -> None:
-        notices = due_notices(Histories.of(accepted), F.col("worst_severity"))
-        self.notices.upsert(
-            notices.select(*KEY, LOAD_ORDER, LABEL, "category", "previous_category"), label
-        )
-        worst = F.max(F.greatest(aqi.severity(F.col(LABEL)), "worst_severity"))
-        stations = accepted.groupBy(STATION)
-        self.memory.upsert(
-            stations.agg(F.max(TIME).alias("newest_hour"), worst.alias("worst_severity")), label
+        ship_package(loads.sparkSession)
+        severity = aqi.severity(F.col(LABEL)).alias("severity")
+        readings = loads.dropna(subset=LABEL).select(*KEY, LOAD_ORDER, LABEL, severity)
+        layout = readings.schema.toDDL()
+        timely = readings.mapInPandas(lambda chunks: map(_timely, chunks), layout)
+        peaks = timely.groupBy(STATION).applyInPandasWithState(
+            _peaks, f"{layout}, worst int", _MEMORY, "append", GroupStateTimeout.NoTimeout
         )
+        return as_notices(peaks, F.col("worst")).drop("severity", "worst")
 
-    def result(self) -> DataFrame:
-        return self.notices.read()
 
+class AlertBoard(StatefulJob):
+    """Keeps the alerts of each station's newest outlook per model; a calm outlook clears them."""
 
-class AlertBoard(StreamJob):
-    """Keeps the alerts of each station's newest outlook per model; a calm outlook clears them.
-
-    The state is one small row per station and model, so it needs no watermark.
-
-    Args:
-        state_partitions: How many parts the state is kept in, fixed at the first start. Each part
-            writes files in every batch, so the session's shuffle partitions may be far too many.
-    """
-
-    name = "alert_board"
+    name = table_name = "alert_board"
+    key = (STATION, "model_type")
     inputs = ("outlooks",)
     output_mode = "update"
 
-    def __init__(self, store: Store, state_partitions: int | None = None):
-        super().__init__(store)
-        self.board = store.table(self.name, [STATION, "model_type"])
-        self.state_partitions = state_partitions
-
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        settings = self.store.spark.conf
-        usual = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
-        try:
-            return super().start(*streams, every=every)
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, usual)
-
     def prepare(self, outlooks: DataFrame) -> DataFrame:
         entry = F.struct(
             "outlook_id",
@@ -100,14 +58,25 @@ class AlertBoard(StreamJob):
             "hazard_alert",
             "warning_alert",
         )
-        newest = summarize(outlooks).groupBy(*self.board.key).agg(F.max(entry).alias("newest"))
-        return newest.select(*self.board.key, "newest.*")
-
-    def update(self, batch: DataFrame, label: str) -> None:
-        if self.board.has_write(label):
-            # A replayed batch must still be computed, or the state store would miss its version.
-            batch.write.format("noop").mode("append").save()
-        self.board.upsert(batch, label)
-
-    def result(self) -> DataFrame:
-        return self.board.read()
+        newest = summarize(outlooks).groupBy(*self.key).agg(F.max(entry).alias("newest"))
+        return newest.select(*self.key, "newest.*")
+
+
+def _timely(readings: pd.DataFrame) -> pd.DataFrame:
+    """In load order, the readings whose hour is later than all before them at their station."""
+    ordered = readings.sort_values(LOAD_ORDER, ignore_index=True).drop_duplicates(list(KEY))
+    return ordered[ordered[TIME] == ordered.groupby(STATION)[TIME].cummax()]
+
+
+def _peaks(_: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """A station's readings that may give a notice, each with the ``worst`` severity before it."""
+    newest_hour, worst = state.getOption or (np.iinfo(np.int64).min, 0)
+    readings = None
+    for chunk in chunks:
+        readings = _timely(pd.concat([readings, chunk]))
+    hours = readings[TIME].to_numpy("datetime64[us]").view(np.int64)
+    readings = readings[hours > newest_hour]
+    so_far = np.maximum.accumulate([worst, *readings.severity], dtype=np.int32)
+    state.update((int(hours.max(initial=newest_hour)), int(so_far[-1])))
+    is_peak = (readings.severity > so_far[:-1]) | (readings.severity == ALWAYS_NOTIFIED)
+    yield readings.assign(worst=so_far[:-1])[is_peak]

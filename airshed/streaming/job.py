@@ -11,6 +11,8 @@ from airshed.sources.store import Store
 # Tables that are not partitioned by month are compacted after every so many batches.
 COMPACT_EVERY = 64
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """A stream that folds each micro-batch into tables of a store.
@@ -64,3 +66,38 @@ class StreamJob(ABC):
         for table in self.tables():
             if (number + 1) % COMPACT_EVERY == 0 and not table.monthly:
                 table.compact()
+
+
+class StatefulJob(StreamJob):
+    """A stream whose memory is one small row per key in Spark's state store, and fills one table.
+
+    Args:
+        state_partitions: How many parts the state is kept in, fixed at the first start. Each part
+            writes files in every batch, so the session's shuffle partitions may be far too many.
+    """
+
+    table_name: str
+    key: tuple[str, ...] = ()
+
+    def __init__(self, store: Store, state_partitions: int | None = None):
+        super().__init__(store)
+        self.table = store.table(self.table_name, self.key)
+        self.state_partitions = state_partitions
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        settings = self.store.spark.conf
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        try:
+            return super().start(*streams, every=every)
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)
+
+    def update(self, batch: DataFrame, label: str) -> None:
+        if self.table.has_write(label):
+            # A replayed batch must still be computed, or the state store would miss its version.
+            batch.write.format("noop").mode("append").save()
+        self.table.upsert(batch, label)
+
+    def result(self) -> DataFrame:
+        return self.table.read()

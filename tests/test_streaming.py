@@ -101,8 +101,10 @@ def test_arrival_order_and_restarts_do_not_matter(store, tmp_path, load_log, job
     assert_same_rows(result, sql_result(statement, write_tables(tmp_path, observations=load_log)))
 
 
-def test_each_notice_is_sent_once_and_remembered(store, tmp_path, load_log, either_layout):
-    parts = load_log[:4], load_log[2:170], load_log[170:]
+@pytest.mark.parametrize("chunk_rows", [7, 10_000])
+def test_each_notice_is_sent_once_and_remembered(store, tmp_path, load_log, configure, chunk_rows):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", chunk_rows)
+    parts = load_log[:4], random.Random(1).sample(load_log[2:170], 168), load_log[170:]
     notices = feed(Notifications, store, [{"observations": part} for part in parts])
     folder = write_tables(tmp_path, observations=load_log)
     assert_same_rows(notices, sql_result(streams_sql.SENT_NOTICES, folder))
