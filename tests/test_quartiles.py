@@ -2,8 +2,6 @@
 
 from dataclasses import replace
 
-import pytest
-
 from airshed.errors import NoModelError
 from airshed.jobs.quartiles import run_quartile_fit, run_quartile_scoring
 from airshed.models.scoring import ModelSet
