@@ -11,6 +11,7 @@ slopes of a working set, and every few steps all other parameters get their chan
 import logging
 from collections import deque
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -38,12 +39,17 @@ class Block(NamedTuple):
     sizes: np.ndarray
     rows: np.ndarray
 
-    def only(self, wanted: np.ndarray) -> "Block":
-        """The same examples with just the terms that a mask over all columns marks."""
-        kept = wanted.take(self.terms)
-        rows = self.rows[np.repeat(kept, self.sizes)].astype(np.intp)
+    def only(self, terms: np.ndarray) -> "Block":
+        """The same examples with just these terms."""
+        if (kept := np.isin(self.terms, terms, kind="table")).all():
+            return self
+        rows = self.rows[np.repeat(kept, self.sizes)]
         return Block(self.labels, self.terms[kept], self.sizes[kept], rows)
 
+    def widened(self) -> "Block":
+        """With indexes of the type that NumPy would otherwise convert them to at every use."""
+        return self._replace(terms=self.terms.astype(np.intp), rows=self.rows.astype(np.intp))
+
     def totals(self, values: np.ndarray) -> np.ndarray:
         """For each term, the sum of a value over the examples that have it."""
         return np.add.reduceat(values.take(self.rows), self.sizes.cumsum() - self.sizes)
@@ -72,6 +78,9 @@ class Examples(Protocol):
     def maybe_steep(self, point: Point, limits: np.ndarray) -> np.ndarray:
         """Ascending places that include all whose summed slope exceeds its row's limit in size."""
 
+    def narrowed(self, terms: np.ndarray) -> AbstractContextManager["Examples"]:
+        """The same examples with just these terms, for many questions about them."""
+
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
@@ -104,12 +113,13 @@ def as_blocks(examples: Iterable[tuple[bool, np.ndarray]]) -> Iterator[Block]:
 def slopes_and_loss(point: Point, places: np.ndarray, blocks: Iterable[Block]) -> np.ndarray:
     """The slopes of the logistic loss of some examples at the given places, then that loss."""
     rows, terms, columns = _cells(places)
-    slopes, loss, wanted = np.zeros((rows.max(initial=0) + 1, len(terms))), 0.0, _mask(terms)
+    slopes, loss = np.zeros((rows.max(initial=0) + 1, len(terms))), 0.0
     for block, losses, shares in _judged(point, blocks):
-        narrow, loss = block.only(wanted), loss + losses.sum()
+        narrow, loss = block.only(terms).widened(), loss + losses.sum()
         found = np.searchsorted(terms, narrow.terms)
         for row, share in zip(slopes, shares):
-            row[found] += narrow.totals(share)
+            if share.any():
+                row[found] += narrow.totals(share)
         slopes[0, terms == BIAS] += shares[0].sum()
     return np.append(slopes[rows, columns], loss)
 
@@ -118,7 +128,7 @@ def steep_places(point: Point, limits: np.ndarray, blocks: Iterable[Block]) -> n
     """A bit for every place, set where a term's slope over some examples exceeds its limit."""
     slopes = np.zeros((len(limits), COLUMNS))
     for block, _, shares in _judged(point, blocks):
-        block = block._replace(terms=block.terms.astype(np.intp), rows=block.rows.astype(np.intp))
+        block = block.widened()
         for row, share in zip(slopes, shares):
             if share.any():
                 row[block.terms] += block.totals(share)
@@ -151,20 +161,14 @@ def _cells(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows, *np.unique(terms, return_inverse=True)
 
 
-def _mask(terms: np.ndarray) -> np.ndarray:
-    mask = np.zeros(COLUMNS, bool)
-    mask[terms] = True
-    return mask
-
-
 def _judged(point: Point, blocks: Iterable[Block]) -> Iterator[tuple]:
     """Each block with its examples' losses and, by row, their shares in their terms' slopes."""
     rows, terms, columns = _cells(point.places)
-    parameters, in_use = np.zeros((rows.max(initial=0) + 1, len(terms))), _mask(terms)
+    parameters = np.zeros((rows.max(initial=0) + 1, len(terms)))
     parameters[rows, columns] = point.values
     parameters[0] -= sum(map(np.square, parameters[1:])) / 2
     for block in blocks:
-        labels, used, uses, users = block.only(in_use)
+        labels, used, uses, users = block.only(terms).widened()
         alone, *sums = (
             np.bincount(users, np.repeat(row, uses), len(labels)) if row.any() else 0 * labels
             for row in parameters[:, np.searchsorted(terms, used)]
@@ -220,53 +224,67 @@ def _with_factors(examples: Examples, weights: Point, rank: int) -> Point:
     return joined(2).without_zeros()
 
 
-def _minimize(examples: Examples, point: Point, weight_penalties: np.ndarray, rank: int) -> Point:
-    """Orthant-wise L-BFGS (Andrew and Gao, 2007) on one working set after another."""
+class _Objective(NamedTuple):
+    """The penalized loss as a function of the parameters at some places, all others being zero."""
+
+    examples: Examples
+    places: np.ndarray
+    penalties: np.ndarray
 
-    def evaluate() -> tuple[float, np.ndarray]:
-        loss, slopes = loss_and_gradient(examples, Point(places, values), places)
-        factors, bias = values * (places >= COLUMNS), values[places == BIAS][0]
+    def __call__(self, values: np.ndarray) -> tuple[float, np.ndarray]:
+        """Its value, and its slopes but for those of the penalties on absolute values."""
+        loss, slopes = loss_and_gradient(self.examples, Point(self.places, values), self.places)
+        is_bias, factors = self.places == BIAS, values * (self.places >= COLUMNS)
+        costs = self.penalties * np.abs(values) + _FACTOR_PENALTY * np.square(factors) / 2
         # Half an example of each label keeps the bias finite.
-        slopes += _FACTOR_PENALTY * factors + (places == BIAS) * (sigmoid(bias) - 0.5)
-        costs = penalties * np.abs(values) + _FACTOR_PENALTY * np.square(factors) / 2
+        (bias,) = values[is_bias]
+        slopes += _FACTOR_PENALTY * factors + is_bias * (sigmoid(bias) - 0.5)
         return loss + np.logaddexp(0, bias) - bias / 2 + costs[values != 0].sum(), slopes
 
+
+def _minimize(examples: Examples, point: Point, weight_penalties: np.ndarray, rank: int) -> Point:
+    """Descend on one working set after another: the parameters in use, and all that would gain."""
     limits = np.array([weight_penalties[:BIAS].min()] + [_FACTOR_PENALTY] * rank)
     history = deque(maxlen=_MEMORY)
     for _ in range(_WORKING_SETS):
         places = np.union1d(np.append(point.places, BIAS), examples.maybe_steep(point, limits))
         penalties = np.where(places < COLUMNS, weight_penalties[places % COLUMNS], _FACTOR_PENALTY)
         values = point.at(places)
-        at_start, gradient = evaluate()
-        is_free = (values != 0) | (np.abs(gradient) > penalties) | (places == BIAS)
-        places, values, gradient, penalties = (
-            each[is_free] for each in (places, values, gradient, penalties)
-        )
-
-        objective = at_start
-        for _ in range(_STEPS_PER_SET):
-            before, smooth, reached = values, gradient, objective
-            signs = np.sign(np.where(before == 0, -smooth * (np.abs(smooth) > penalties), before))
-            slope = (smooth + penalties * signs) * np.abs(signs)
-            direction = _direction(Point(places, slope), history)
-            for halvings in range(_HALVINGS if slope.any() else 0):
-                values = signs * np.maximum(signs * (before + direction / 2**halvings), 0)
-                (objective, gradient), moved = evaluate(), values - before
-                if objective < reached + 1e-4 * min((slope * moved).sum(), 0):
-                    break
-            else:
-                values, objective = before, reached
-                break
-            change = (gradient - smooth) * (moved != 0)
-            if (curvature := (moved * change).sum()) > 0:
-                history.append((places, moved, change, curvature))
-        point = Point(places, values).without_zeros()
-        if at_start - objective < _TOLERANCE * objective:
+        at_start, gradient = _Objective(examples, places, penalties)(values)
+        free = (values != 0) | (np.abs(gradient) > penalties) | (places == BIAS)
+        with examples.narrowed(places[free] % COLUMNS) as working:
+            objective = _Objective(working, places[free], penalties[free])
+            values, reached = _descend(objective, values[free], at_start, gradient[free], history)
+        point = Point(places[free], values).without_zeros()
+        if at_start - reached < _TOLERANCE * reached:
             return point
     logger.warning("the fit was ended after %d working sets, still gaining", _WORKING_SETS)
     return point
 
 
+def _descend(
+    objective: _Objective, values: np.ndarray, level: float, gradient: np.ndarray, history: deque
+) -> tuple[np.ndarray, float]:
+    """Some steps of orthant-wise L-BFGS (Andrew and Gao, 2007), and the level that they reach."""
+    _, places, penalties = objective
+    for _ in range(_STEPS_PER_SET):
+        before, smooth, reached = values, gradient, level
+        signs = np.sign(np.where(before == 0, -smooth * (np.abs(smooth) > penalties), before))
+        slope = (smooth + penalties * signs) * np.abs(signs)
+        direction = _direction(Point(places, slope), history)
+        for halvings in range(_HALVINGS if slope.any() else 0):
+            values = signs * np.maximum(signs * (before + direction / 2**halvings), 0)
+            (level, gradient), moved = objective(values), values - before
+            if level < reached + 1e-4 * min((slope * moved).sum(), 0):
+                break
+        else:
+            return before, reached
+        change = (gradient - smooth) * (moved != 0)
+        if (curvature := (moved * change).sum()) > 0:
+            history.append((places, moved, change, curvature))
+    return values, level
+
+
 def _direction(slope: Point, history: deque) -> np.ndarray:
     """The step of the working set, by the curvature that the last steps met."""
     if not history:

@@ -7,7 +7,7 @@ does alone.
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -44,8 +44,10 @@ _MAX_FORMS = 3
 # to the label, and for any other. The second is just more than a single example can outweigh.
 _WEIGHT_PENALTY, _CHANCE_PENALTY = 0.3, 1.0
 _ID_SLOTS = 1 << 20
-# The most sums of tasks that are added in one place.
-_FAN_IN = 16
+# Every step is a job, so tasks are kept large enough to outweigh the cost of starting them.
+TASK_BYTES = 24 << 20
+# Answers of tasks are merged in a tree that brings at most so much together in one place.
+_MERGED_BYTES = 8 << 20
 _BLOCK_TYPES = Block(labels=bool, terms=np.int32, sizes=np.int32, rows=np.uint16)
 
 
@@ -85,33 +87,28 @@ class CachedExamples:
 
     @classmethod
     @contextmanager
-    def of(cls, hashed: DataFrame) -> Iterator["CachedExamples"]:
-        """Cache a stored table of ``label`` and ``terms``, from which lost blocks are rebuilt."""
-
-        def pack(batches: Batches) -> Batches:
-            rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
-            for block in as_blocks((label.as_py(), terms.values) for label, terms in rows):
-                yield pa.record_batch([[part.tobytes()] for part in block], list(Block._fields))
-
-        schema = ", ".join(f"{name} binary" for name in Block._fields)
-        packed = map_batches(hashed.select("label", "terms"), pack, schema)
-        blocks = packed.rdd.map(lambda row: Block(*map(np.frombuffer, row, _BLOCK_TYPES)))
+    def of(cls, blocks: RDD) -> Iterator["CachedExamples"]:
+        """Cache blocks for a ``with`` block. Lost ones are rebuilt from the stored examples."""
         try:
             yield cls(blocks.persist(StorageLevel.MEMORY_AND_DISK))
         finally:
             blocks.unpersist()
 
+    def narrowed(self, terms: np.ndarray) -> AbstractContextManager["CachedExamples"]:
+        return self.of(self.blocks.map(lambda block: block.only(terms)))
+
     def sums(self, point: Point, places: np.ndarray) -> np.ndarray:
-        return self._ask(partial(slopes_and_loss, point, places), np.add)
+        return self._ask(partial(slopes_and_loss, point, places), np.add, places.nbytes + 8)
 
     def maybe_steep(self, point: Point, limits: np.ndarray) -> np.ndarray:
         """A sum can pass a limit only if some task's part passes an equal share of that limit."""
         shares = 0.999 * limits / self.blocks.getNumPartitions()
-        marks = self._ask(partial(steep_places, point, shares), np.bitwise_or)
-        return np.flatnonzero(np.unpackbits(marks))
+        question, size = partial(steep_places, point, shares), len(limits) * BUCKETS // 8
+        return np.flatnonzero(np.unpackbits(self._ask(question, np.bitwise_or, size)))
 
-    def _ask(self, question: Callable, merge: Callable) -> np.ndarray:
-        depth = max(math.ceil(math.log(self.blocks.getNumPartitions(), _FAN_IN)), 1)
+    def _ask(self, question: Callable, merge: Callable, answer_bytes: int) -> np.ndarray:
+        fan_in = max(_MERGED_BYTES // answer_bytes, 2)
+        depth = max(math.ceil(math.log(self.blocks.getNumPartitions(), fan_in)), 1)
         return self.blocks.mapPartitions(lambda held: [question(held)]).treeReduce(merge, depth)
 
 
@@ -125,13 +122,13 @@ def train_toxicity(
     executors, and how they are partitioned does not change the model. Without any label, as for an
     empty table, the model gives every text a score near 0.
     """
-    terms = per_text(_buckets, "array<int>", "text")
-    examples = materialize(_examples(docs, labels).withColumn("terms", terms))
-    toxic, texts = examples.agg(F.count_if("label"), F.count("*")).first()
+    examples = materialize(_examples(docs, labels))
+    totals = F.count_if("label"), F.count("*"), F.sum(F.octet_length("text"))
+    toxic, texts, size = examples.agg(*totals).first()
     if not texts:
         return FactorizationMachine(-10.0, np.zeros(BUCKETS), np.zeros((BUCKETS, factors)))
     penalties = _weight_penalties(examples, toxic, texts)
-    with CachedExamples.of(examples) as cached:
+    with CachedExamples.of(_blocks(examples.coalesce(size // TASK_BYTES + 1))) as cached:
         fitted = fit(cached, penalties, factors, math.log((toxic + 0.5) / (texts - toxic + 0.5)))
     return FactorizationMachine(float(fitted[0, -1]), fitted[0, :-1], fitted[1:, :-1].T)
 
@@ -191,6 +188,19 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return distinct.join(settled, "digest").drop("digest").toDF("text", "label")
 
 
+def _blocks(examples: DataFrame) -> RDD:
+    """The hashed examples. As an RDD, they are asked many questions without planning each."""
+
+    def pack(batches: Batches) -> Batches:
+        rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
+        for block in as_blocks((label.as_py(), _buckets(text.as_py())) for label, text in rows):
+            yield pa.record_batch([[part.tobytes()] for part in block], list(Block._fields))
+
+    schema = ", ".join(f"{name} binary" for name in Block._fields)
+    packed = map_batches(examples.selectExpr("label", "binary(text)"), pack, schema)
+    return packed.rdd.map(lambda row: Block(*map(np.frombuffer, row, _BLOCK_TYPES)))
+
+
 def _weight_penalties(examples: DataFrame, all_toxic: int, all_texts: int) -> np.ndarray:
     """Each bucket's penalty, which is lower where the G-test ties one of its terms to the label.
 
