@@ -1,22 +1,19 @@
 """The visible text of web pages, laid out much as a text browser would show it."""
 
+import math
 import re
-import unicodedata
-from collections import defaultdict
 from collections.abc import Generator, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.llm.html_layout import Box, Cell, Flow, table_box
+from airshed.llm.html_style import assign_styles
 from airshed.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse
 from airshed.llm.text import per_text
 
-# Cells are padded to at most this width. Longer ones stay whole and push their neighbours aside.
-MAX_COLUMN_WIDTH = 80
-
 # What a browser's own style sheet hides, sets off by an empty line, indents or leaves unwrapped.
 _HIDDEN = frozenset(
     """audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style
@@ -32,36 +29,37 @@ _ROMAN = dict(m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix
 # The share of a cell's spare width that lies before its text.
 _ALIGNMENTS = {"center": 0.5, "right": 1.0}
 
-_MAX_SPAN, _COLUMN_GAP = 64, 2
+# The limits that the HTML standard sets for a cell's spans.
+_MAX_COLUMNS, _MAX_ROWS = 1000, 65534
+
 _WHITE_SPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space|text-align)\s*:\s*([a-z-]+)")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_CSS_PART = re.compile(r"([^{}]*+)([{}]|\Z)")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by ``text``, the whole visible text. Other columns stay, but for a ``text``.
 
     Blocks start new lines, paragraphs and headings are set off by an empty line, list items get
-    bullets or numbers, and table cells line up in columns. Navigation and footers are kept. Hidden
-    are scripts and the like, closed dialogs and details, and what ``hidden``, ``display: none`` or
-    ``visibility: hidden`` conceals, inline or by a style rule for one tag, class or id. Any markup
-    is accepted, a null page gives an empty text, and each row gives one row.
+    bullets or numbers, and table cells line up in columns, within which long ones wrap. Navigation
+    and footers are kept. Hidden are scripts and the like, closed dialogs and details, and what
+    ``hidden``, ``display: none`` or ``visibility: hidden`` conceals, inline or by the page's style
+    sheets. Any markup is accepted, a null page gives an empty text, and each row gives one row, so
+    an empty table gives an empty one.
     """
     return pages.withColumn("text", per_text(render, "string", F.col("html"))).drop("html")
 
 
 def render(page: bytes) -> str:
-    root = parse(page.decode(errors="replace"))
-    flow = _Flow()
-    unfinished = [_write(root.children, _Context(_style_rules(root)), flow)]
+    """A page that hides its whole body is waiting for a script to show it, and is shown."""
+    assign_styles(root := parse(page.decode(errors="replace")))
+    flow = Flow()
+    unfinished = [_write(root.children[0].children, _Context(), flow)]
     while unfinished:
         if inner := next(unfinished[-1], None):
             unfinished.append(inner)
         else:
             unfinished.pop()
-    return "\n".join(flow.lines())
+    return flow.box().paint()
 
 
 # Work that yields the work on each inner element instead of calling it, so pages may nest freely.
@@ -80,70 +78,20 @@ class _Counter:
 class _Context(NamedTuple):
     """What an element inherits."""
 
-    rules: dict[str, dict[str, str]]
     visible: bool = True
     preformatted: bool = False
+    wraps: bool = False
     counter: _Counter | None = None
 
 
-class _Flow:
-    """Lines under construction. Breaks and spaces wait for text, so that they collapse."""
-
-    def __init__(self):
-        self.parts: list[str] = []
-        self.breaks, self.space = 0, False
-
-    def separate(self, breaks: int) -> None:
-        self.breaks = max(self.breaks, breaks)
-
-    def put(self, text: str) -> None:
-        if content := text.rstrip("\n"):
-            if self.parts:
-                self.parts.append("\n" * self.breaks or " " * self.space)
-            self.parts.append(content)
-            self.breaks, self.space = 0, False
-        self.breaks += len(text) - len(content)
-
-    def put_words(self, text: str) -> None:
-        text = _WHITE_SPACE.sub(" ", text)
-        self.space |= text.startswith(" ")
-        self.put(text.strip(" "))
-        self.space |= text.endswith(" ")
-
-    def lines(self) -> list[str]:
-        text = "".join(self.parts).replace("\xa0", " ").rstrip().lstrip("\n")
-        return [line.rstrip(" ") for line in text.split("\n")] if text else []
-
-
-def _style_rules(root: Element) -> dict[str, dict[str, str]]:
-    """Declarations by selector. Rules inside others, such as those for print, are left out."""
-    rules = defaultdict(dict)
-    for sheet in (each for each in root.descendants() if each.tag == "style" and each.children):
-        if sheet.attributes.get("media") == "print" or not isinstance(sheet.children[0], str):
-            continue
-        selectors = []
-        for text, brace in _CSS_PART.findall(_CSS_COMMENT.sub("", sheet.children[0])):
-            if brace == "{":
-                selectors.append(text.rpartition(";")[2])
-            elif selectors and (names := selectors.pop()) and not selectors:
-                declared = dict(_DECLARATION.findall(text.lower()))
-                for name in names.split(",") if declared else ():
-                    rules[name.strip()].update(declared)
-    return rules
-
-
-def _style(element: Element, rules: dict[str, dict[str, str]]) -> dict[str, str]:
-    tag, attributes, style = element.tag, element.attributes, {}
-    if tag in _HIDDEN or "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
+def _style(element: Element) -> dict[str, str]:
+    """The page's style for an element on top of the browser's own."""
+    tag, attributes = element.tag, element.attributes
+    if tag in _HIDDEN:
         return {"display": "none"}
-    if tag in _PREFORMATTED:
-        style["white-space"] = "pre"
-    if rules:
-        classes = [f".{name}" for name in attributes.get("class", "").split()]
-        for name in (tag, *classes, *(tag + name for name in classes), f"#{attributes.get('id')}"):
-            style.update(rules.get(name, ()))
-    style.update(_DECLARATION.findall(attributes.get("style", "").lower()))
-    return style
+    if "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
+        return {"display": "none"} | element.style
+    return {"white-space": "pre"} | element.style if tag in _PREFORMATTED else element.style
 
 
 def _inherit(context: _Context, style: dict[str, str]) -> _Context:
@@ -159,26 +107,33 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(found[1]) if found else default
 
 
-def _lines(nodes: Iterable[Element | str], context: _Context) -> _Steps[list[str]]:
-    flow = _Flow()
+def _box(nodes: Iterable[Element | str], context: _Context) -> _Steps[Box]:
+    flow = Flow(context.wraps)
     yield from _write(nodes, context, flow)
-    return flow.lines()
+    return flow.box()
 
 
-def _write(nodes: Iterable[Element | str], context: _Context, flow: _Flow) -> _Steps[None]:
+def _write(nodes: Iterable[Element | str], context: _Context, flow: Flow) -> _Steps[None]:
     for node in nodes:
         if isinstance(node, str):
-            if not context.visible:
-                flow.space = True
-            else:
-                (flow.put if context.preformatted else flow.put_words)(node)
-        elif (style := _style(node, context.rules)).get("display") != "none":
+            _write_text(node, context, flow)
+        elif (style := _style(node)).get("display") != "none":
             breaks = _breaks_around(node.tag, style.get("display", ""), context)
             flow.separate(breaks)
             yield _write_content(node, _inherit(context, style), flow)
             flow.separate(breaks)
 
 
+def _write_text(text: str, context: _Context, flow: Flow) -> None:
+    if context.visible and context.preformatted:
+        flow.put(text)
+        return
+    text = _WHITE_SPACE.sub(" ", text) if context.visible else " "
+    flow.space |= text.startswith(" ")
+    flow.put(text.strip(" "))
+    flow.space |= text.endswith(" ")
+
+
 def _breaks_around(tag: str, display: str, context: _Context) -> int:
     if display.startswith("inline"):
         return 0
@@ -187,16 +142,15 @@ def _breaks_around(tag: str, display: str, context: _Context) -> int:
     return int(tag in _ON_OWN_LINE or display in ("block", "flex", "grid", "list-item", "table"))
 
 
-def _write_content(element: Element, context: _Context, flow: _Flow) -> _Steps[None]:
+def _write_content(element: Element, context: _Context, flow: Flow) -> _Steps[None]:
     tag, children = element.tag, element.children
     if tag == "br":
         flow.breaks += 1
     elif tag == "table":
-        flow.put("\n".join((yield from _table_lines(element, context))))
+        yield from _write_table(element, context, flow)
     elif tag == "li" or tag in _INDENTED:
         marker = _marker(element, context.counter) if tag == "li" else "  "
-        if lines := (yield from _lines(children, context)):
-            flow.put(marker + f"\n{' ' * len(marker)}".join(lines))
+        flow.put_box((yield from _box(children, context)).after(marker))
     elif tag in LISTS:
         counter = _numbering(element) if tag == "ol" else _Counter()
         yield from _write(children, context._replace(counter=counter), flow)
@@ -239,14 +193,17 @@ def _numeral(number: int, kind: str) -> str:
     return written or str(number)
 
 
-class _Cell(NamedTuple):
-    column: int
-    span: int
-    lines: list[str]
-    alignment: float
+class _Slot(NamedTuple):
+    """A cell with the column borders that it lies between, and the last row that it covers."""
+
+    start: int
+    end: int
+    last_row: float
+    element: Element
+    context: _Context
 
 
-def _table_lines(table: Element, context: _Context) -> _Steps[list[str]]:
+def _write_table(table: Element, context: _Context, flow: Flow) -> _Steps[None]:
     """The caption and any content outside cells, then the rows with their cells aligned."""
     stray = []
 
@@ -254,55 +211,35 @@ def _table_lines(table: Element, context: _Context) -> _Steps[list[str]]:
         for node in sorted(parent.children, key=lambda node: getattr(node, "tag", "") == "tfoot"):
             if isinstance(node, str) or node.tag not in tags | ROW_GROUPS:
                 stray.append(node)
-            elif (style := _style(node, context.rules)).get("display") != "none":
+            elif (style := _style(node)).get("display") != "none":
                 own = _inherit(inherited, style)
-                yield from [(node, own)] if node.tag in tags else parts(node, own, tags)
-
-    rows, taken_until = [], defaultdict(int)
-    for number, row in enumerate(parts(table, context, frozenset({"tr"}))):
-        cells, column = [], 0
-        for cell, inherited in parts(*row, CELLS):
-            while taken_until[column] > number:
-                column += 1
-            span, height = (
-                min(max(_number(cell, name, 1), 1), _MAX_SPAN) for name in ("colspan", "rowspan")
-            )
-            align = _style(cell, context.rules).get("text-align", cell.attributes.get("align", ""))
-            alignment = _ALIGNMENTS.get(align.lower(), 0.0)
-            lines = yield from _lines(cell.children, inherited)
-            cells.append(_Cell(column, span, lines, alignment))
-            taken_until.update(dict.fromkeys(range(column, column + span), number + height))
-        rows.append(cells)
-
-    starts = _column_starts([cell for cells in rows for cell in cells], len(taken_until))
-    above = yield from _lines(stray, context)
-    return above + [line for cells in rows for line in _row_lines(cells, starts)]
-
-
-def _column_starts(cells: list[_Cell], columns: int) -> list[int]:
-    widths = [0] * columns
-    for column, span, lines, _ in sorted(cells, key=lambda cell: cell.span):
-        if lines:
-            needed = min(max(map(_width, lines)), MAX_COLUMN_WIDTH) + _COLUMN_GAP
-            widths[column + span - 1] += max(needed - sum(widths[column : column + span]), 0)
-    return list(accumulate(widths, initial=0))
-
-
-def _row_lines(cells: list[_Cell], starts: list[int]) -> list[str]:
-    parts, used = defaultdict(list), defaultdict(int)
-    for cell in cells:
-        room = starts[cell.column + cell.span] - starts[cell.column] - _COLUMN_GAP
-        for number, line in enumerate(cell.lines):
-            start = starts[cell.column] + int(max(room - _width(line), 0) * cell.alignment)
-            gap = max(start - used[number], _COLUMN_GAP if used[number] else 0)
-            parts[number] += [" " * gap, line]
-            used[number] += gap + _width(line)
-    return ["".join(parts[number]) for number in range(len(parts))]
-
-
-def _width(line: str) -> int:
-    """Columns on a terminal, where East Asian characters take two and accents none."""
-    if line.isascii():
-        return len(line)
-    shown = (char for char in line if not unicodedata.combining(char))
-    return sum(1 + (unicodedata.east_asian_width(char) in "WF") for char in shown)
+                yield from [(parent, node, own)] if node.tag in tags else parts(node, own, tags)
+
+    grid, above, last_group = [], [], None
+    for number, (group, *row) in enumerate(parts(table, context, frozenset({"tr"}))):
+        above = [slot for slot in above if slot.last_row >= number and group is last_group]
+        grid.append(list(_slots(parts(*row, CELLS), number, above)))
+        above, last_group = sorted(above + grid[-1], key=lambda slot: slot.start), group
+
+    rows, columns = [], max((slots[-1].end for slots in grid if slots), default=0)
+    for slots in grid:
+        rows.append([])
+        for start, end, _, cell, inherited in slots:
+            wraps = inherited.wraps or end < columns
+            content = yield from _box(cell.children, inherited._replace(wraps=wraps))
+            align = cell.style.get("text-align", cell.attributes.get("align", ""))
+            rows[-1].append(Cell(start, end, content, _ALIGNMENTS.get(align.lower(), 0.0)))
+    flow.put_box(caption := (yield from _box(stray, context)))
+    flow.separate(min(caption.height, 1))
+    flow.put_box(table_box(rows))
+
+
+def _slots(cells: Iterable[tuple], row: int, above: list[_Slot]) -> Iterator[_Slot]:
+    """A row's cells from left to right, around those that reach down into it."""
+    column, ahead = 0, above[::-1]
+    for _, cell, context in cells:
+        while ahead and ahead[-1].start <= column:
+            column = max(column, ahead.pop().end)
+        start, column = column, column + min(max(_number(cell, "colspan", 1), 1), _MAX_COLUMNS)
+        height = min(_number(cell, "rowspan", 1), _MAX_ROWS) or math.inf
+        yield _Slot(start, column, row + height - 1, cell, context)

@@ -17,7 +17,6 @@ BLOCKS = (HEADINGS | LISTS).union(
     table xmp""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_FORMATTING = frozenset("a b big code em font i nobr s small span strike strong tt u".split())
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title xmp".split()
 _TABLE_PARTS = CELLS | ROW_GROUPS | {"tr", "caption", "colgroup"}
 _TABLE_SCOPE = frozenset({"table", "template"})
@@ -52,6 +51,7 @@ class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list["Element | str"] = field(default_factory=list)
+    style: dict[str, str] = field(default_factory=dict)
 
     def descendants(self) -> Iterator["Element"]:
         """The elements below this one, in document order."""
@@ -63,13 +63,16 @@ class Element:
 
 
 def parse(page: str) -> Element:
-    """The tree of any text. Head and body are one root, since nothing in a head is visible."""
+    """The ``html`` element of any text. Its one child holds the content of head and body."""
     page = page.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     tree, place = _OpenElements(), 0
+    outermost = {"body": tree.stack[0], "html": Element("html", children=tree.stack[:1])}
     while found := _MARKUP.search(page, place):
         tree.add_text(_unescape(page[place : found.start()]))
         place, tag = found.end(), (found["tag"] or "").lower()
-        if tag in ("", "html", "head", "body"):
+        if tag in outermost:
+            outermost[tag].attributes.update(_attributes(found["attributes"]))
+        if tag in ("", "head", *outermost):
             continue
         if found["end"]:
             tree.end(tag)
@@ -81,7 +84,7 @@ def parse(page: str) -> Element:
             content = page[place : (place := _RAW_TEXT_END[tag].search(page, place).start())]
             tree.add_text(_unescape(content) if tag == "textarea" else content)
     tree.add_text(_unescape(page[place:]))
-    return tree.stack[0]
+    return outermost["html"]
 
 
 def _unescape(text: str) -> str:

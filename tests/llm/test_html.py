@@ -1,4 +1,7 @@
+import random
 import re
+import time
+from itertools import zip_longest
 
 import pytest
 from hypothesis import given, settings
@@ -77,6 +80,83 @@ def test_unclosed_tags_change_neither_what_is_hidden_nor_the_layout(unclosed, de
     assert render((unclosed * depth + page).encode()) == "* a\n  * b\n\nc    d\neee  f"
 
 
+SHEET_PAGE = """<html class=js><div class='menu a' id=top><p class='sub tab'>1
+    <p class='tab active'>2</div><p class='show hide' data-x='on off'>3
+    <p class='a b' hidden>4<p style=display:block>5"""
+
+
+@pytest.mark.parametrize(
+    ("sheet", "shown"),
+    [
+        (".tab{HIDE} .tab.active{SHOW}", "235"),
+        (".tab.active{SHOW} .tab{HIDE}", "235"),
+        (".hide{HIDE} .show{SHOW}", "1235"),
+        (".show{SHOW} .hide{HIDE}", "125"),
+        (".menu .sub, .menu .show{HIDE}", "235"),
+        (".a.b{SHOW} .a.menu{HIDE}", "345"),
+        ("p{HIDE !important} #top .sub{SHOW}", ""),
+        (".js > body > p{HIDE} .no-js .tab{HIDE}", "125"),
+        ("div + p{HIDE} #top ~ [hidden]{SHOW}", "1245"),
+        ("p[data-x~='off'], .tab:not(.active){HIDE}", "25"),
+        (".tab:first-child, .tab:hover, p::after{HIDE}", "235"),
+        (".tab{HIDE} .tab:nth-of-type(odd){SHOW} p:has(b){HIDE}", "1235"),
+        ("@media screen{.sub{HIDE}} @media print{p{HIDE}}", "235"),
+        ("@media (max-width: 40em){p{HIDE}} @media all and (min-width:900px){div{HIDE}}", "35"),
+    ],
+)
+def test_rules_rank_by_importance_specificity_and_order(sheet, shown):
+    sheet = sheet.replace("HIDE", "display:none").replace("SHOW", "display:block")
+    assert render(f"<style>{sheet}</style>{SHEET_PAGE}".encode()).split() == list(shown)
+
+
+@pytest.mark.parametrize("span", [70, 0])
+def test_a_tall_cell_holds_its_column_down_to_the_end_of_its_group(span):
+    page = f"<table><tbody><td rowspan={span}>a<td>b" + "<tr><td>b" * 68 + "<tbody><td>c"
+    assert render(page.encode()).split("\n") == ["a  b", *["   b"] * 68, "c"]
+
+
+def test_long_cells_wrap_within_their_column_and_the_last_needs_not():
+    words = " ".join(["word"] * 20)
+    lines = render(f"<table><td>{words}<td>1<tr><td>{'x' * 90}<td>{words}".encode()).split("\n")
+    assert lines == [f"{words[:79]:92}1", words[80:], f"{'x' * 90}  {words}"]
+
+
+@pytest.mark.parametrize("level", ["<ul><li>x", "<blockquote>x", "<table><td>y<td>x"])
+def test_nests_with_text_at_every_level_render_at_once(level):
+    started = time.process_time()
+    text = render(("<style>ul li ul b{display:none}</style>" + level * 4000).encode())
+    assert text.count("x") == 4000
+    assert time.process_time() - started < 2
+
+
+def random_block(draw, depth):
+    """Made-up markup, and its lines from laying out every level again."""
+    if not depth or draw.random() < 0.2:
+        word = "w" * draw.randint(1, 6)
+        return f"<i>{word}</i><b hidden>no</b>", [word]
+    markup, blocks = zip(*(random_block(draw, depth - 1) for _ in range(4)))
+    kind = draw.choice(["ul", "ol", "blockquote", "table"])
+    if kind == "table":
+        width = max(map(len, blocks[0] + blocks[2])) + 2
+        pairs = [*zip_longest(*blocks[:2], fillvalue=""), *zip_longest(*blocks[2:], fillvalue="")]
+        page = "<table><td>{}<td>{}<tr><td>{}<td>{}</table>".format(*markup)
+        return page, [(left.ljust(width) + right).rstrip() for left, right in pairs]
+    lines = []
+    for number, block in enumerate(blocks, 1):
+        marker = {"ol": f"{number}. ", "blockquote": "  "}.get(kind, "* ")
+        lines += [""] * (kind == "blockquote" and number > 1) + [marker + block[0]]
+        lines += [line and " " * len(marker) + line for line in block[1:]]
+    if kind == "blockquote":
+        return "".join(f"<{kind}>{each}</{kind}>" for each in markup), lines
+    return f"<{kind}><li>{'<li>'.join(markup)}</{kind}>", lines
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_random_pages_equal_a_naive_recursive_layout(seed):
+    page, lines = random_block(random.Random(seed), 4)
+    assert render(page.encode()).split("\n") == lines
+
+
 _TAGS = "p div b a ul li table tr td tbody caption pre h1 br select option svg dd".split()
 _PARTS = st.sampled_from([" w ", *(f"<{end}{tag}>" for tag in _TAGS for end in ("", "/"))])
 
