@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PROPRIETARY = "LicenseRef-Proprietary"
+# Templates of this name state no license, but send the reader to the license file.
+POINTER = "LicenseRef-See-License-File"
 
 # SPDX identifiers, with the names that notices use for them.
 _NAMES = {
@@ -33,6 +35,14 @@ _NOTICES = (
     "This work is licensed under the {}.",
 )
 
+_POINTERS = (
+    "Use of this source code is governed by a license that can be found in the LICENSE file.",
+    """This source code is licensed under the license found in the LICENSE file in the root
+    directory of this source tree.""",
+    "See the LICENSE file in the project root for full license information.",
+    "See the file LICENSE or COPYING for details.",
+)
+
 # The titles with which the full texts of licenses begin.
 TITLES = {
     "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
@@ -103,7 +113,7 @@ GRANTS = {
 def default_templates(spark: SparkSession) -> DataFrame:
     """Rows of ``license`` and ``text``, several for each license."""
     templates = [*GRANTS.items(), *TITLES.items()]
-    templates += [(each, f"SPDX-License-Identifier: {each}") for each in _NAMES | TITLES]
+    templates += [(POINTER, text) for text in _POINTERS]
     for identifier, names in _NAMES.items():
         templates += [(identifier, notice.format(name)) for name in names for notice in _NOTICES]
     identifiers, texts = (F.lit(list(column)) for column in zip(*templates, strict=True))

@@ -1,33 +1,56 @@
 """License scans: TF-IDF cosine against templates, then inheritance down the directory tree.
 
-Everything is a DataFrame operation. Only license files and passages that speak of licensing leave
-the scan of the texts, and a passage is compared once however many files carry it.
+Everything is a DataFrame operation. Only passages that could be close to a template leave the scan
+of the texts, and a passage is compared once however many files carry it.
 """
 
+import math
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.errors import AirshedError
-from airshed.llm.license_templates import PROPRIETARY, default_templates
+from airshed.llm.license_templates import POINTER, PROPRIETARY, default_templates
 from airshed.operators.joins import look_up
 from airshed.operators.ranking import keep_first
 from airshed.session import materialize
 
 MIN_COSINE = 0.75
 MAX_TEMPLATE_TERMS = 1_000_000
+UNKNOWN = "unknown"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-._][^/]*)?$"
-# Parts of words, one of which every default template has. Other templates add their own terms.
-_CUES = r"(?i)licen|rights|copyright|permission|redistribut|released|public domain|cc0[ -]1\.0"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_BREAK = r"\n|(?<=[.!?])\s"
 _CLAUSE_BREAK = rf"{_PARAGRAPH_BREAK}|(?<=[.!?:])\s"
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
-# Clauses are often paragraphs of their own, so up to so many are also read together, or as many
-# as the longest of the caller's templates has clauses.
-_MAX_PARAGRAPHS = 4
+
+# An SPDX tag with its expression, and wordings that put a work under some terms or deny that.
+_TAG, _IDENTIFIER = "SPDX-License-Identifier:", r"\(*+[\w.+-]*[\w+]\)*+"
+_EXPRESSION = rf"{_TAG}[ \t]*({_IDENTIFIER}(?: +(?i:AND|OR|WITH) +{_IDENTIFIER})*+)"
+_CLAIM = r"""(?ix) licen[sc]ed\ under\b | \bunder\ the\ terms\ of\b [^.]{0,200} (licen[sc]e|GPL)
+    | (released|distributed|available)\ under\b [^.]{0,200} (licen[sc]e|GPL)"""
+_DENIAL = r"(?i)(\bnot|n't|\bnever|\bno longer) (licen[sc]ed|released|distributed|available) under"
+
+# What a file can say short of a grant, from the most telling to the least.
+_LESSER_FINDINGS = [POINTER, UNKNOWN, PROPRIETARY]
+
+
+class _Sieve(NamedTuple):
+    """What the templates tell about the passages that can reach ``min_cosine``.
+
+    Attributes:
+        cues: Terms of which such a passage has one.
+        most_paragraphs: As many as the longest template has clauses, which may each be one.
+    """
+
+    licenses: list[str]
+    vocabulary: list[str]
+    cues: list[str]
+    most_paragraphs: int
+    min_cosine: float
 
 
 def scan_licenses(
@@ -37,46 +60,55 @@ def scan_licenses(
 
     Gives ``doc_id``, ``path``, ``license``, its ``cosine``, and ``stated_in``, the id of the file
     that states it. ``origin`` is ``own`` for a header or notice anywhere in the file itself, and
-    ``inherited`` for the nearest directory at or above it with a recognized license file. With
-    neither, all four are null. A null path inherits nothing, and repeated rows each get a result.
-
-    A grant beats a mere reservation of rights. Of a file's grants the first counts, since those of
-    bundled works follow it. It may be just the start of a longer license of its family, such as
-    ``BSD-``. Among those, and among the license files of one directory, the longer match wins, then
-    the first license by name and the least id.
-
-    ``templates`` has ``license`` and ``text``. Files are compared by each passage with a word such
-    as "license", and license files also whole. Given templates add words of their own, such that a
-    passage with none of them cannot reach ``min_cosine``.
+    ``inherited`` for the nearest directory at or above it with a license file that states one. With
+    neither, all four are null. A null text states nothing, a null path inherits nothing, and
+    repeated rows each get a result. Other columns are ignored whatever their names, and an empty
+    table gives an empty one.
+
+    A file that claims terms which match no template, or denies a license, is ``unknown`` and does
+    not inherit. One that points to the license file inherits, or else is ``unknown``. An SPDX tag
+    gives its whole expression, with ``unknown`` for each name that the templates lack.
+
+    A grant beats these, and they beat a mere reservation of rights. Of a file's grants the first
+    counts, since those of bundled works follow it. It may be just the start of a longer license of
+    its family, such as ``BSD-``. Among those, and among the license files of one directory, the
+    longer match wins, then the first license by name and the least id.
+
+    ``templates`` has ``license`` and ``text``. Files are compared by sentences and by runs of
+    paragraphs, and license files also whole.
     """
-    if templates is None:
-        counts, licenses = _template_terms(default_templates(files.sparkSession))
-        cues, most_paragraphs = [], _MAX_PARAGRAPHS
-    else:
-        counts, licenses = _template_terms(templates)
-        cues, most_paragraphs = _cues_and_length(templates, licenses, min_cosine)
+    templates = default_templates(files.sparkSession) if templates is None else templates
+    counts, licenses = _template_terms(templates)
+    sieve = _sieve(templates, licenses, min_cosine)
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     listed = materialize(
         files.select(
             F.struct("doc_id", "path").alias("file"),
             is_license_file.alias("is_license_file"),
-            _passages(F.col("text"), is_license_file, cues, most_paragraphs).alias("passages"),
+            _passages(F.col("text"), is_license_file, sieve).alias("passages"),
         )
     )
     passages = listed.select("file", "is_license_file", F.inline("passages"))
-    matches = _best_templates(passages.select("text").distinct(), counts, licenses, min_cosine)
-    hashed = passages.withColumn("passage", F.xxhash64("text"))
-    own = materialize(_first_statements(look_up(hashed, matches, ["passage"], "inner")))
+    worded = passages.where("license is null").drop("license")
+    matches = _best_templates(worded.select("text").distinct(), counts, licenses, min_cosine)
+    hashed = worded.withColumn("passage", F.xxhash64("text"))
+    matched = look_up(hashed, matches, ["passage"], "inner")
+    certainty = {"overlap": F.lit(math.inf), "cosine": F.when(F.col("license") != UNKNOWN, 1.0)}
+    named = passages.dropna(subset="license").withColumns(certainty)
+    findings = matched.unionByName(named, allowMissingColumns=True)
+    own = materialize(_first_statements(findings, sieve.most_paragraphs))
 
     placed = listed.select("file", _directory())
-    license_files = own.where("is_license_file")
+    license_files = own.where(F.col("is_license_file") & (F.col("own.license") != POINTER))
     declared = license_files.groupBy(_directory()).agg(F.min("own").alias("inherited"))
     inherited = _nearest_declared(placed.select("directory").distinct(), declared)
     found = look_up(placed.join(own, "file", "left"), inherited, ["directory"])
-    chosen = F.coalesce("own", "inherited")
-    origin = F.when(F.col("own").isNotNull(), "own").when(chosen.isNotNull(), "inherited")
+    inherits = F.isnotnull("inherited") & (F.coalesce("own.license", F.lit(POINTER)) == POINTER)
+    chosen = F.when(inherits, F.col("inherited")).otherwise(F.col("own"))
+    origin = F.when(inherits, "inherited").when(chosen.isNotNull(), "own")
     details = [chosen[name].alias(name) for name in ("license", "cosine", "stated_in")]
-    return found.select("file.*", *details, origin.alias("origin"))
+    scanned = found.select("file.*", *details, origin.alias("origin"))
+    return scanned.replace(POINTER, UNKNOWN, "license")
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -84,14 +116,8 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _cues_and_length(
-    templates: DataFrame, licenses: int, min_cosine: float
-) -> tuple[list[str], int]:
-    """The terms that make a paragraph worth comparing, and the most paragraphs to read together.
-
-    Every template and each of its clauses gives all terms but its lightest, which together fall
-    short of ``min_cosine``.
-    """
+def _sieve(templates: DataFrame, licenses: int, min_cosine: float) -> _Sieve:
+    """A template's or clause's cues are all terms but the lightest, which together fall short."""
     named = templates.select("license", "text").dropna()
     clauses = F.filter(F.split("text", _CLAUSE_BREAK), lambda clause: clause.rlike(_TERM))
     (longest,) = named.agg(F.max(F.size(clauses))).first()
@@ -104,63 +130,105 @@ def _cues_and_length(
     lighter = F.sum(square).over(part.orderBy(square, F.length("term"), "term"))
     reach = F.round(F.sqrt(lighter / F.sum(square).over(part)), 6).alias("reach")
     cues = counts.join(users, "term").select("term", reach).where(F.col("reach") >= min_cosine)
-    terms = sorted(row.term for row in cues.select("term").distinct().collect())
-    return terms, max(longest or 0, _MAX_PARAGRAPHS)
+
+    def listed(rows: DataFrame, column: str) -> list[str]:
+        return sorted(rows.agg(F.collect_set(column)).first()[0])
+
+    lists = listed(named, "license"), listed(users, "term"), listed(cues, "term")
+    return _Sieve(*lists, longest or 1, min_cosine)
 
 
-def _passages(
-    text: Column, is_license_file: Column, cues: list[str], most_paragraphs: int
-) -> Column:
-    """The sentences and runs of paragraphs that speak of licensing, and a license file whole.
+def _passages(text: Column, is_license_file: Column, sieve: _Sieve) -> Column:
+    """The sentences and runs of paragraphs that the sieve lets through, and a license file whole.
 
-    Each has its ``text``, and the ``first`` and ``last`` of those paragraphs that it covers.
+    Each has its ``text``, and the ``first`` and ``last`` paragraph that it covers, counting only
+    those with a cue. A tag or a claim has the ``license`` that it amounts to instead of a text.
     """
+    nothing = F.lit(None).cast("string")
+
+    def passage(words: Column, first: Column, last: Column, named: Column = nothing) -> Column:
+        parts = {"text": words, "first": first, "last": last, "license": named}
+        return F.struct(*(value.alias(name) for name, value in parts.items()))
+
+    def described(part: Column, terms: Column) -> Column:
+        foreign = F.filter(terms, lambda term: ~term.isin(sieve.vocabulary))
+        return F.struct(part.alias("text"), F.size(terms).alias("size"), foreign.alias("foreign"))
+
+    def with_cues(parts: Column) -> Column:
+        def weighed(part: Column, terms: Column) -> Column:
+            has_cue = F.exists(terms, lambda term: term.isin(sieve.cues))
+            return F.when(has_cue | _named_license(part, sieve).isNotNull(), described(part, terms))
 
-    def has_cue(words: Column) -> Column:
-        found = words.rlike(_CUES)
-        return found | F.exists(_terms(words), lambda term: term.isin(cues)) if cues else found
+        found = F.transform(parts, lambda part: _with(_terms(part), lambda t: weighed(part, t)))
+        return F.array_compact(found)
 
-    def passage(words: Column, first: Column, last: Column) -> Column:
-        return F.struct(words.alias("text"), first.alias("first"), last.alias("last"))
+    def could_match(parts: Column) -> Column:
+        # Terms of no template weigh most and add only to the norm. Measured by their weight, a
+        # known term that occurs n times adds at most (1 + ln n)² ≤ 4n/e to the squared overlap.
+        foreign = F.flatten(parts["foreign"])
+        known = F.aggregate(parts["size"], -F.size(foreign), lambda total, size: total + size)
+        share = sieve.min_cosine**2 - 1e-5
+        return known * (4 / math.e * (1 - share)) >= F.size(F.array_distinct(foreign)) * share
 
     def within(paragraphs: Column) -> Column:
         def from_here(paragraph: Column, first: Column) -> Column:
-            def run(count: Column) -> Column:
-                words = F.array_join(F.slice(paragraphs, first + 1, count), " ")
-                return passage(words, first, first + count - 1)
-
-            sentences = F.array_distinct(F.filter(F.split(paragraph, _SENTENCE_BREAK), has_cue))
-            longest = F.least(F.size(paragraphs) - first, F.lit(most_paragraphs))
-            return F.concat(
-                F.transform(sentences, lambda sentence: passage(sentence, first, first)),
-                F.transform(F.sequence(F.lit(1), longest), run),
-            )
-
-        whole = F.when(is_license_file, passage(text, F.lit(0), F.size(paragraphs)))
+            def candidate(parts: Column) -> Column:
+                words = F.array_join(parts["text"], " ")
+                is_worthy = could_match(parts) & ~words.rlike(_DENIAL)
+                return F.when(is_worthy, passage(words, first, first + F.size(parts) - 1))
+
+            sentences = with_cues(F.array_distinct(F.split(paragraph["text"], _SENTENCE_BREAK)))
+            longest = F.least(F.size(paragraphs) - first, F.lit(sieve.most_paragraphs))
+            lengths = F.sequence(F.lit(1), longest)
+            runs = F.transform(lengths, lambda length: F.slice(paragraphs, first + 1, length))
+            alone = F.transform(sentences, lambda sentence: F.array(sentence))
+            named = _named_license(paragraph["text"], sieve)
+            stated = F.when(named.isNotNull(), passage(nothing, first, first, named))
+            return F.array_append(F.transform(F.concat(alone, runs), candidate), stated)
+
+        entire = _with(_terms(text), lambda terms: F.array(described(text, terms)))
+        is_whole = is_license_file & (F.size(paragraphs) > 1) & _with(entire, could_match)
+        whole = F.when(is_whole, passage(text, F.lit(0), F.size(paragraphs)))
         return F.array_compact(F.array_append(F.flatten(F.transform(paragraphs, from_here)), whole))
 
-    paragraphs = F.filter(F.split(text, _PARAGRAPH_BREAK), has_cue)
-    return F.when(is_license_file | has_cue(text), _with(paragraphs, within))
+    return _with(with_cues(F.split(text, _PARAGRAPH_BREAK)), within)
+
+
+def _named_license(paragraph: Column, sieve: _Sieve) -> Column:
+    """The expression of a paragraph's tag, or ``unknown`` if it claims some terms; else null."""
+    known = ["and", "or", "with", *map(str.lower, sieve.licenses)]
+
+    def checked(words: Column) -> Column:
+        def word(each: Column, place: Column) -> Column:
+            name = F.regexp_replace(F.lower(each), r"[()+]|-only|-or-later", "")
+            is_sound = name.isin(known) | (F.lower(F.get(words, place - 1)) == "with")
+            return F.when(is_sound, each).otherwise(F.regexp_replace(each, r"[^()]+|^$", UNKNOWN))
+
+        return F.array_join(F.transform(words, word), " ")
+
+    tagged = _with(F.split(F.regexp_extract(paragraph, _EXPRESSION, 1), " +"), checked)
+    is_claim = F.lower(paragraph).contains("under ") & paragraph.rlike(_CLAIM)
+    return F.when(paragraph.contains(_TAG), tagged).when(is_claim, UNKNOWN)
 
 
-def _first_statements(matched: DataFrame) -> DataFrame:
+def _first_statements(matched: DataFrame, most_paragraphs: int) -> DataFrame:
     """Each file's ``own`` finding: its first grant, or a longer one of that family right there."""
-    reserved = (F.col("license") == PROPRIETARY).alias("reserved")
+    weakness = F.array_position(F.lit(_LESSER_FINDINGS), F.col("license")).alias("weakness")
     shortness = (-F.col("overlap")).alias("shortness")
     stated_in = F.col("file.doc_id").alias("stated_in")
     # A run that adds an unrelated paragraph to a header overlaps as much, but is farther off.
     distance = (-F.col("cosine")).alias("distance")
-    own = F.struct(reserved, shortness, "license", stated_in, distance, "cosine")
+    own = F.struct(weakness, shortness, "license", stated_in, distance, "cosine")
     file = ["file", "is_license_file"]
     return (
         matched.withColumn("family", F.substring_index("license", "-", 1))
         .groupBy(*file, "family", "first")
         .agg(
             F.min(own).alias("own"),
-            F.min(F.struct(reserved, "last", shortness, "family")).alias("opening"),
+            F.min(F.struct(weakness, "last", shortness, "family")).alias("opening"),
         )
         .withColumn("opening", F.min("opening").over(Window.partitionBy(file)))
-        .where(f"family = opening.family and first < opening.last + {_MAX_PARAGRAPHS}")
+        .where(f"family = opening.family and first < opening.last + {most_paragraphs}")
         .groupBy(file)
         .agg(F.min("own").alias("own"))
     )

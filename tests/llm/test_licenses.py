@@ -1,9 +1,14 @@
+import math
+import random
+import re
 import textwrap
+from collections import Counter
+from pathlib import PurePath
 
 import pytest
 from pyspark.sql import functions as F
 
-from airshed.llm.license_templates import GRANTS, PROPRIETARY, TITLES
+from airshed.llm.license_templates import GRANTS, PROPRIETARY, TITLES, default_templates
 from airshed.llm.licenses import scan_licenses
 from airshed.session import small_table
 from tests.llm.support import CLASHING, LONG_TEXT, prose
@@ -51,6 +56,78 @@ def test_files_state_a_license_or_inherit_the_nearest(spark, no_python):
     assert [row.origin for row in (found[0], nameless, found[7])] == ["own", "inherited", None]
 
 
+POINTS = """All rights reserved. Use of this source code is governed by a BSD-style
+license that can be found in the LICENSE file."""
+# A made-up header, and the license of its file in a folder under the MIT license.
+HEADERS = {
+    "# SPDX-License-Identifier: GPL-3.0-only": "GPL-3.0-only",
+    "SPDX-License-Identifier: SSPL-1.0": "unknown",
+    "/* SPDX-License-Identifier: Zlib */": "unknown",
+    "<!-- SPDX-License-Identifier: MIT OR Apache-2.0 -->": "MIT OR Apache-2.0",
+    "SPDX-License-Identifier: (GPL-2.0+ WITH Note) AND (Foo)": "(GPL-2.0+ WITH Note) AND (unknown)",
+    "SPDX-License-Identifier: BSD-4-Clause": "unknown",
+    "All rights reserved.\n\nLicensed under the Server Side Covenant.": "unknown",
+    "This work is not licensed under the MIT License.": "unknown",
+    "Not licensed under the MIT License. Released under the GNU GPL v3.": "GPL-3.0",
+}
+
+
+def test_only_a_header_that_points_to_the_license_file_inherits(spark, no_python):
+    texts = [("app/LICENSE", GRANTS["MIT"]), ("app/a", POINTS), ("elsewhere/a", POINTS)]
+    texts += [("app/b", f"{header}\n\nimport os") for header in HEADERS]
+    files = small_table(spark, [(number, *file) for number, file in enumerate(texts)], SCHEMA)
+    _, *found = scan_licenses(files).orderBy("doc_id").select("license", "origin").collect()
+    assert found == [("MIT", "inherited"), *((n, "own") for n in ("unknown", *HEADERS.values()))]
+
+
+def test_the_scan_equals_a_dense_cosine_of_all_passages_and_a_walk_up_the_tree(spark):
+    def terms(text):
+        plain = re.sub(r"(?<=\d)\.0\b", "", text.lower())
+        return Counter(re.findall(r"[a-z]+|\d+(?:\.\d+)?", plain))
+
+    templates = default_templates(spark).collect()
+    uses = {(name, term) for name, text in templates for term in terms(text)}
+    users = Counter(term for _, term in uses)
+    licenses = len({name for name, _ in templates})
+
+    def unit(text):
+        rarity = {term: 1 + math.log((1 + licenses) / (1 + users[term])) for term in terms(text)}
+        weights = {term: (1 + math.log(n)) * rarity[term] for term, n in terms(text).items()}
+        return Counter({term: w / math.hypot(*weights.values()) for term, w in weights.items()})
+
+    units = [(name, unit(text)) for name, text in templates]
+
+    def matches(text):
+        parts = text.split("\n\n")
+        runs = [" ".join(parts[i:j]) for j in range(len(parts) + 1) for i in range(j)]
+        for own in map(unit, runs + re.split(r"\n|(?<=[.!?])\s", text)):
+            cosine, name = max((sum(w * of[t] for t, w in own.items()), n) for n, of in units)
+            if cosine >= 0.75:
+                yield name, pytest.approx(cosine, abs=1e-5)
+
+    # Made up for the test: grants with ever more words replaced, amid other text.
+    draw, rows = random.Random(0), []
+    for number in range(60):
+        grant = GRANTS[draw.choice(["MIT", "ISC", "Apache-2.0", "MPL-2.0", "Unlicense"])]
+        worn = (f"z{word}" if draw.random() < number / 150 else word for word in grant.split())
+        folder = "/".join(draw.choices("ab", k=draw.randint(1, 4)))
+        text = f"{prose(number, 30)}\n\n{' '.join(worn)}\n\n{prose(-number, 9)}"
+        rows.append((number, f"{folder}/{'LICENSE' if number % 5 == 0 else number}", text))
+    rows = list({row[1]: row for row in rows}.values())
+    stated = {}
+    for number, path, text in rows:
+        if found := [*matches(text)] or [("unknown", None)] * ("Licensed under" in text):
+            stated[path] = number, found
+
+    scanned = scan_licenses(small_table(spark, rows, SCHEMA)).collect()
+    for row in scanned:
+        nearest = [row.path, *(f"{folder}/LICENSE" for folder in PurePath(row.path).parents)]
+        source, found = next((stated[p] for p in nearest if p in stated), (None, [(None, None)]))
+        assert row.stated_in == source
+        assert (row.license, row.cosine) in found
+    assert {row.origin for row in scanned} == {"own", "inherited", None}
+
+
 def test_a_files_own_license_beats_those_of_the_works_that_it_bundles(spark):
     bundled = f"\n\n{prose(2, 200)}\n\nBundled parts:\n\n{GRANTS['MIT']}\n\n{BSD_FILE}"
     openings = TITLES | {
