@@ -5,43 +5,68 @@ them form small blocks. Each block records the greatest and least weight of ever
 query an upper bound on every score in the block. Each query scores blocks in order of its bounds,
 until a bound falls below its k-th score.
 
-Queries grow with the table, so they are not broadcast: each task gets one shard of the rows and one
-group of the queries, and the tasks' winners are merged.
+The blocks are built and stored once. Queries grow with the table, so they pass over the blocks in
+sweeps, each with as many as can be broadcast, and the tasks' winners are merged.
 """
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.llm.ordering import Shards
+from airshed.operators.batches import Batches, map_batches
 from airshed.operators.ranking import keep_last
-from airshed.session import materialize, ship_package
+from airshed.session import materialize, scratch_folder, share
 
 BLOCK_ROWS = 16
 SHARD_ROWS = 16_384
 GROUP_QUERIES = 4096
+SWEEP_BYTES = 32 << 20
 
 # Each wave takes every query this many times as far along its order of blocks.
 _WAVE_GROWTH = 4
 _OFFERS_HELD = 1 << 18
 _LONG = np.iinfo(np.int64)
-_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+_HITS = "query_id bigint, vec_id bigint, score bigint"
+_BLOCKS = "ids array<bigint>, forward array<bigint>, greatest array<bigint>, least array<bigint>"
 
 
+@dataclass
 class BlockIndex:
     """Ranges of rows as a forward index per block, with each block's extreme term weights."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_rows: int = BLOCK_ROWS):
-        blocks = list(_bisect(np.argsort(ids), vectors.astype(float), block_rows))
-        self.ids = [ids[rows] for rows in blocks]
-        self.forward = [vectors[rows] for rows in blocks]
-        self.greatest = np.stack([block.max(axis=0) for block in self.forward])
-        self.least = np.stack([block.min(axis=0) for block in self.forward])
-        self.blocks_scored = 0
+    ids: list[np.ndarray]
+    forward: list[np.ndarray]
+    greatest: np.ndarray
+    least: np.ndarray
+    blocks_scored: int = 0
+
+    @classmethod
+    def of(cls, ids: np.ndarray, vectors: np.ndarray) -> Self:
+        blocks = list(_bisect(np.argsort(ids), vectors.astype(float), BLOCK_ROWS))
+        forward = [vectors[rows] for rows in blocks]
+        extremes = (np.stack([end(block, axis=0) for block in forward]) for end in (np.max, np.min))
+        return cls([ids[rows] for rows in blocks], forward, *extremes)
+
+    @classmethod
+    def from_rows(cls, blocks: pa.RecordBatch, kind: type) -> Self:
+        """Stored blocks, with their weights in the given number type."""
+        ids, *weights = (column.flatten().to_numpy() for column in blocks.columns)
+        width = len(weights[-1]) // len(blocks)
+        forward, greatest, least = (each.reshape(-1, width).astype(kind) for each in weights)
+        borders = blocks["ids"].value_lengths().to_numpy().cumsum()[:-1]
+        return cls(np.split(ids, borders), np.split(forward, borders), greatest, least)
+
+    def to_rows(self) -> pa.RecordBatch:
+        names = "ids", "forward", "greatest", "least"
+        return pa.record_batch({name: list(map(np.ravel, getattr(self, name))) for name in names})
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
         """Rows of query ids, ids and scores: each query's best k other than its own, best first.
@@ -130,35 +155,32 @@ def top_k_search(
     queries: DataFrame,
     k: int,
     shard_rows: int = SHARD_ROWS,
-    group_queries: int = GROUP_QUERIES,
+    sweep_bytes: int = SWEEP_BYTES,
 ) -> DataFrame:
     """Each query's k best rows, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both inputs have ``vec_id`` and an integer ``vector``. A query never finds its own id, and ties
     go to the smaller id. Rows with a null id, vector or component take no part, and of rows with
     one id the greatest vector counts. Short vectors end in zeros; scores stop at bigint's limits.
+    Other columns are ignored whatever their names, and an empty table gives an empty one.
     """
-    ship_package(rows.sparkSession)
+    spark = rows.sparkSession
     rows, queries = materialize(_usable(rows)), materialize(_usable(queries))
-    shards = Shards.of(rows, "vec_id", F.lit(1), shard_rows)
-    groups = queries.count() // group_queries + 1
-
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    rows = rows.withColumn("shard", shards.locate("vec_id")).withColumn("group", every(groups))
-    group = F.pmod(F.hash("vec_id"), F.lit(groups))
-    queries = queries.withColumn("shard", every(len(shards))).withColumn("group", group)
-    tasks = len(shards) * groups
-    rows, queries = (
-        side.repartition(min(tasks, 1 << 16), "shard", "group").groupBy("shard", "group")
-        for side in (rows, queries)
-    )
-    hits = rows.cogroup(queries).applyInArrow(
-        partial(_search_shard, k=k), "query_id bigint, vec_id bigint, score bigint"
-    )
+    width, kind = _width_and_kind(rows.union(queries))
+    blocks = materialize(map_batches(rows, partial(_build_blocks, width, shard_rows), _BLOCKS))
+
+    sweeps = max(math.ceil(queries.count() * 8 * (width + 1) / sweep_bytes), 1)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    folder = scratch_folder(spark, "hits")
+    for sweep in range(sweeps):
+        asked = queries.where(F.pmod(F.hash("vec_id"), F.lit(sweeps)) == sweep).toArrow()
+        matrix = _matrix(asked["vector"].combine_chunks(), width).astype(kind)
+        shared = share(spark, (asked["vec_id"].to_numpy(), matrix))
+        hits = map_batches(blocks, partial(_search_blocks, shared, k, shard_rows), _HITS)
+        ranked = hits.select("query_id", rank.alias("rank"), "vec_id", "score")
+        ranked.where(F.col("rank") <= k).write.parquet(folder, mode="append")
+        shared.destroy()
+    return spark.read.schema(ranked.schema).parquet(folder)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -167,22 +189,38 @@ def _usable(rows: DataFrame) -> DataFrame:
     return keep_last(whole, ["vec_id"], ["vector"])
 
 
-def _search_shard(rows: pa.Table, queries: pa.Table, *, k: int) -> pa.Table:
-    if not rows.num_rows or not queries.num_rows:
-        return _HITS.empty_table()
-    matrix = _matrix(pa.concat_arrays([*rows["vector"].chunks, *queries["vector"].chunks]))
-    index = BlockIndex(rows["vec_id"].to_numpy(), matrix[: rows.num_rows])
-    hits = index.search(queries["vec_id"].to_numpy(), matrix[rows.num_rows :], k)
-    return pa.table(list(hits), schema=_HITS)
+def _width_and_kind(rows: DataFrame) -> tuple[int, type]:
+    """The longest vector, and the quickest type that holds the product of any two exactly."""
+    extremes = F.max(F.size("vector")), F.max(F.array_max("vector")), F.min(F.array_min("vector"))
+    width, greatest, least = (value or 0 for value in rows.agg(*extremes).first())
+    reach = max(greatest, -least) ** 2 * width
+    return max(width, 1), float if reach <= 2**53 else np.int64 if reach <= _LONG.max else object
+
+
+def _slices(batches: Batches, size: int) -> Batches:
+    return (batch[at : at + size] for batch in batches for at in range(0, len(batch), size))
+
+
+def _build_blocks(width: int, shard_rows: int, rows: Batches) -> Batches:
+    for shard in _slices(rows, shard_rows):
+        yield BlockIndex.of(shard["vec_id"].to_numpy(), _matrix(shard["vector"], width)).to_rows()
+
+
+def _search_blocks(shared: Broadcast, k: int, shard_rows: int, blocks: Batches) -> Batches:
+    ids, queries = shared.value
+    for shard in _slices(blocks, math.ceil(shard_rows / BLOCK_ROWS)):
+        index = BlockIndex.from_rows(shard, queries.dtype)
+        for first in range(0, len(ids), GROUP_QUERIES):
+            group = slice(first, first + GROUP_QUERIES)
+            hits = index.search(ids[group], queries[group], k)
+            yield pa.record_batch(list(hits), ["query_id", "vec_id", "score"])
 
 
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    """Vectors as rows, in the quickest type that holds the product of any two exactly."""
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), max(lengths.max(), 1)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    reach = max(int(matrix.max()), -int(matrix.min())) ** 2 * matrix.shape[1]
-    return matrix.astype(float if reach <= 2**53 else np.int64 if reach <= _LONG.max else object)
+def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
+    matrix = np.zeros((len(vectors), width), np.int64)
+    is_given = np.arange(width) < vectors.value_lengths().to_numpy()[:, None]
+    matrix[is_given] = vectors.flatten().to_numpy()
+    return matrix
 
 
 def _as_scores(products: np.ndarray) -> np.ndarray:

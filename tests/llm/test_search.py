@@ -23,10 +23,10 @@ def test_the_query_matches_its_sql(spark):
     assert_same_rows(nearest_embeddings(spark, folder), expected)
 
 
-def test_ties_are_settled_alike_across_blocks_shards_and_groups(spark):
+def test_ties_are_settled_alike_across_blocks_shards_and_sweeps(spark):
     vectors = np.random.default_rng(0).integers(-1, 2, (300, 3))
     rows = small_table(spark, enumerate(vectors.tolist()), "vec_id bigint, vector array<int>")
-    found = top_k_search(rows, rows.where("vec_id % 10 = 0"), 7, shard_rows=90, group_queries=20)
+    found = top_k_search(rows, rows.where("vec_id % 10 = 0"), 7, shard_rows=90, sweep_bytes=400)
     expected = [hit for query in range(0, 300, 10) for hit in best(vectors, query, 7)]
     assert sorted(found.collect()) == expected
 
@@ -37,7 +37,7 @@ def test_most_blocks_are_skipped_where_rows_form_clusters(shuffled):
     vectors = random.integers(-99, 99, (50, 8)).repeat(64, axis=0)
     vectors += random.integers(5, size=vectors.shape)
     vectors = random.permutation(vectors) if shuffled else vectors
-    index = BlockIndex(np.arange(3200), vectors)
+    index = BlockIndex.of(np.arange(3200), vectors)
     _, ids, _ = index.search(np.array([100]), vectors[[100]], 10)
     assert ids.tolist() == [hit[2] for hit in best(vectors, 100, 10)]
     assert index.blocks_scored < len(index.forward) / 10
@@ -49,7 +49,7 @@ def test_a_vector_that_half_the_rows_share_gives_its_least_ids():
     asking = np.arange(0, 4000, 7)
     scores = vectors[asking] @ vectors.T
     scores[np.arange(len(asking)), asking] = -1
-    _, ids, _ = BlockIndex(np.arange(4000), vectors).search(asking, vectors[asking], 10)
+    _, ids, _ = BlockIndex.of(np.arange(4000), vectors).search(asking, vectors[asking], 10)
     assert ids.tolist() == np.argsort(-scores, kind="stable")[:, :10].ravel().tolist()
 
 
