@@ -6,6 +6,7 @@ whole vocabulary, and no two words are ever compared directly.
 """
 
 import math
+from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -14,9 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.fm_index import LEFT, RIGHT, WordIndex
-from airshed.operators.batches import Batches, map_each_group
 from airshed.operators.joins import look_up
-from airshed.session import materialize
+from airshed.session import materialize, ship_package
 
 MIN_LENGTH = 6
 MIN_COUNT = 5
@@ -26,6 +26,7 @@ SHARD_LETTERS = 1 << 18
 # The characters that words are made of: A to Z and the upper quarter of Latin-1.
 LETTERS = r"[A-Za-zÀ-ÿ]"
 
+_MAX_TASKS = 1 << 16
 _LINKS = "word string, n bigint, other string, other_n bigint"
 
 
@@ -99,9 +100,13 @@ def near_words(words: DataFrame, shard_letters: int = SHARD_LETTERS) -> DataFram
     letters = seats.agg(F.sum("length")).first()[0] or 1
     is_query = F.length("word") == F.col("length")
     side = F.when(F.col("start") < F.expr("length div 2"), LEFT).otherwise(RIGHT)
-    shard = F.pmod("key", F.lit(math.ceil(letters / shard_letters))).alias("shard")
+    shards = math.ceil(letters / shard_letters)
+    shard = F.pmod("key", F.lit(shards)).cast("int").alias("shard")
     dealt = seats.select(shard, "word", "n", F.when(is_query, side).otherwise(-1).alias("side"))
-    return map_each_group(dealt, ["shard"], [], _search_shard, _LINKS).distinct()
+    # A shard is far more work than its bytes suggest, so Spark is not left to size the tasks.
+    tasks = dealt.repartitionById(min(shards, _MAX_TASKS), "shard")
+    ship_package(words.sparkSession)
+    return tasks.groupBy("shard").applyInArrow(_search_shard, _LINKS).distinct()
 
 
 def _seats(words: DataFrame, shard_letters: int) -> DataFrame:
@@ -131,8 +136,9 @@ def _seats(words: DataFrame, shard_letters: int) -> DataFrame:
         crowded = materialize(look_up(seats, full, ["key"], "semi"))
 
 
-def _search_shard(shard: pa.RecordBatch) -> Batches:
+def _search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """An insertion is found from the longer word, as a deletion."""
+    shard = pa.concat_batches(list(batches))
     numbered = shard["word"].dictionary_encode()
     words, numbers = numbered.dictionary, numbered.indices.to_numpy()
     counts = np.empty(len(words), np.int64)
