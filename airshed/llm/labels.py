@@ -1,12 +1,13 @@
 """Bringing labels and verdicts to the documents that they are about."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators.ranking import keep_first
 from airshed.session import materialize
 
 MAX_EXAMPLES = 50_000
+MAX_BROADCAST_IDS = 1 << 20
 
 
 def label_sample(labels: DataFrame, column: str, max_examples: int) -> DataFrame:
@@ -20,9 +21,18 @@ def label_sample(labels: DataFrame, column: str, max_examples: int) -> DataFrame
     return F.broadcast(materialize(settled.orderBy(F.xxhash64("doc_id")).limit(max_examples)))
 
 
-def keep_ids(docs: DataFrame, chosen: DataFrame, once: bool = False) -> DataFrame:
-    """The whole rows whose ``doc_id`` is chosen, or just one of each id. Null counts as an id."""
+def keep_ids(docs: DataFrame, verdicts: DataFrame, stays: Column, once: bool = False) -> DataFrame:
+    """The whole rows of each ``doc_id`` of which some row ``stays``, or just one row of each.
+
+    ``verdicts`` has a row for every row of the documents, and null counts as an id. If at most
+    ``MAX_BROADCAST_IDS`` ids have to go, they are broadcast and the texts are not shuffled.
+    """
     key = F.struct("doc_id").alias("key")
+    ids = verdicts.groupBy(key).agg(F.bool_or(stays).alias("stays"), F.count("*").alias("rows"))
+    special = materialize(ids.where(~F.col("stays") | ((F.col("rows") > 1) & once)))
+    count, has_repeats = special.agg(F.count("*"), F.bool_or("stays")).first()
+    dropped = special.where("not stays").select("key")
     rows = docs.select(F.struct("*").alias("row"), key)
-    rows = keep_first(rows, ["key"], ["row.text"]) if once else rows
-    return rows.join(chosen.select(key), "key", "left_semi").select("row.*")
+    rows = keep_first(rows, ["key"], ["row.text"]) if has_repeats else rows
+    dropped = F.broadcast(dropped) if count <= MAX_BROADCAST_IDS else dropped.hint("merge")
+    return rows.join(dropped, "key", "left_anti").select("row.*")

@@ -43,11 +43,12 @@ class NgramModels:
     target: np.ndarray
     raw: np.ndarray
 
-    def log_weight(self, text: bytes, in_target: bool) -> float:
+    def log_weight(self, text: bytes, in_target: bool) -> float | None:
         """The log ratio of the text's likelihoods under models fitted without the text itself.
 
         Leaving it out puts labelled and unlabelled documents on one scale. The target model is
-        smoothed towards the raw one, so what is rare in both counts for nothing.
+        smoothed towards the raw one, so what is rare in both counts for nothing. A text without
+        tokens has no weight.
         """
         own = np.zeros(BUCKETS, np.int64)
         for buckets in _ngrams(text):
@@ -57,7 +58,7 @@ class NgramModels:
         raw = (self.raw[used] - own + 1) / (self.raw.sum() - own.sum() + BUCKETS)
         seen = self.target[used] - in_target * own + BUCKETS * raw
         target = seen / (self.target.sum() - in_target * own.sum() + BUCKETS)
-        return float(own @ np.log(target / raw))
+        return float(own @ np.log(target / raw)) if len(own) else None
 
 
 def resample_by_quality(
@@ -72,7 +73,10 @@ def resample_by_quality(
     The target is the documents with ``labels.quality`` 1 among at most ``max_examples`` labelled
     ones; the raw model counts every text. The first ``size`` draws are selected. By default that is
     as many as weigh more than the cut which best separates the labels, or all if no label is 0.
-    An empty text has log weight 0, and repeated rows are drawn one after the other.
+
+    Null, empty and blank texts have log weight 0, are drawn last, and by default are not selected.
+    Ties go to the smaller id, so repeated rows are drawn one after the other. Other columns are
+    ignored whatever their names, and an empty table gives an empty one.
     """
     sample = label_sample(labels, "quality", max_examples)
     labelled = docs.select("doc_id", "text").join(sample, "doc_id", "left")
@@ -80,13 +84,13 @@ def resample_by_quality(
     models = _fit_models(labelled)
     log_weight = per_text(models.log_weight, "double", "text", F.col("in_target"))
     weights = materialize(labelled.select("doc_id", "label", log_weight.alias("log_weight")))
-    size = _sample_size(weights) if size is None else size
-    return gumbel_top_k(weights.drop("label"), size, seed)
+    size = _sample_size(weights.dropna(subset="log_weight")) if size is None else size
+    return gumbel_top_k(weights.drop("label"), size, seed).fillna(0, ["log_weight"])
 
 
 def keep_quality(docs: DataFrame, labels: DataFrame, size: int | None = None) -> DataFrame:
     """The rows, whole, that ``resample_by_quality`` selects. Rows of one id stay or go together."""
-    return keep_ids(docs, resample_by_quality(docs, labels, size).where("selected"))
+    return keep_ids(docs, resample_by_quality(docs, labels, size), F.col("selected"))
 
 
 def gumbel_top_k(weights: DataFrame, size: int, seed: int = 0) -> DataFrame:

@@ -57,7 +57,8 @@ def near_duplicate_groups(
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, the least id that it reaches.
 
     Texts without words have fingerprint 0 and link like any other. Repeated rows each get their
-    result, and a null id names a component only if it has no other.
+    result, and a null id names a component only if it has no other. Other columns are ignored
+    whatever their names, and an empty table gives an empty one.
     """
     prints = docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint"))
     return group_fingerprints(materialize(prints), max_distance)
@@ -68,8 +69,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The row with the least id of each group, whole. Of rows that share that id, one stays."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return keep_ids(docs, first, once=True)
+    return keep_ids(docs, groups, F.expr("doc_id <=> component_id"), once=True)
 
 
 def group_fingerprints(

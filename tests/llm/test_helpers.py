@@ -67,6 +67,11 @@ def test_a_label_sample_is_bounded_and_has_one_label_per_document(spark):
 def test_keeping_one_row_of_each_chosen_id_shuffles_the_texts_once(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     docs = documents(spark, [(1, "b"), (1, "a"), (2, "c"), (None, "d")])
-    kept = keep_ids(docs, documents(spark, [(1, ""), (None, "")]), once=True)
+    kept = keep_ids(docs, docs, F.expr("text in ('b', 'd')"), once=True)
     assert sorted(row.text for row in kept.collect()) == ["a", "d"]
-    assert final_plan(kept).count("Exchange") == 2
+    assert final_plan(kept).count("Exchange hash") == 1
+
+    unique = docs.where("text <> 'a'")
+    kept = keep_ids(unique, unique, F.expr("text <> 'd'"), once=True)
+    assert sorted(row.text for row in kept.collect()) == ["b", "c"]
+    assert "Exchange hash" not in final_plan(kept)

@@ -1,11 +1,15 @@
 import math
 
+import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
-from airshed.llm.quality import gumbel_top_k, keep_quality, resample_by_quality
+from airshed.llm import labels as id_filters
+from airshed.llm import quality
+from airshed.llm.quality import BUCKETS, gumbel_top_k, keep_quality, resample_by_quality
 from airshed.llm.queries import quality_sample
 from airshed.session import small_table
-from tests.llm.support import ODD_ROWS, documents, odd_documents, stored
+from tests.llm.support import ODD_ROWS, documents, odd_documents, prose, stored
 
 
 def labels_of(spark, rows):
@@ -23,6 +27,25 @@ def test_documents_with_unseen_labels_are_told_apart(spark, tmp_path):
     assert sorted(sample.draw) == list(range(1, len(sample) + 1))
 
 
+def test_weights_and_draws_equal_brute_force_where_the_noise_matters(spark):
+    texts = [prose(n, 4, "abc") for n in range(80)]
+    labels = labels_of(spark, [(n, 1) for n in range(30)])
+    found = sorted(resample_by_quality(documents(spark, enumerate(texts)), labels, 25).collect())
+
+    grams = [np.concatenate([*quality._ngrams(text.encode())]) for text in texts]
+    counts, weights, keys = np.array([np.bincount(g, minlength=BUCKETS) for g in grams]), [], []
+    for n, own in enumerate(grams):
+        others = np.arange(80) != n
+        raw = counts[others].sum(axis=0) + 1
+        target = counts[:30][others[:30]].sum(axis=0) + BUCKETS * raw / raw.sum()
+        weights.append(np.log(target[own] / target.sum() / (raw[own] / raw.sum())).sum())
+        draw = xxh64_intdigest(bytes(4), xxh64_intdigest(n.to_bytes(8, "little"), 42))
+        keys.append(weights[-1] - math.log(-math.log(draw / 2**64)))
+    assert [row.log_weight for row in found] == pytest.approx(weights)
+    selected = {row.doc_id for row in found if row.selected}
+    assert set(np.argsort(keys)[-25:]) == selected != set(np.argsort(weights)[-25:])
+
+
 def test_draws_follow_the_weights_whatever_the_partitioning(spark):
     weights = spark.range(40_000).selectExpr("id as doc_id", f"id % 2 * {math.log(3)} log_weight")
     drawn = [
@@ -39,11 +62,15 @@ def test_odd_rows_are_weighed_and_exactly_as_many_drawn_as_asked(spark):
     rows = resample_by_quality(odd_documents(spark), labels, size=3).collect()
     assert (len(rows), sum(row.selected for row in rows)) == (len(ODD_ROWS), 3)
     assert [row.log_weight for row in rows if row.doc_id in (1, 2, 3)] == [0] * 3
+    assert [row.doc_id for row in sorted(rows, key=lambda row: row.draw)[-3:]] == [1, 2, 3]
     assert all(math.isfinite(row.log_weight) for row in rows)
 
 
-def test_nothing_is_rejected_without_a_bad_example(spark):
+@pytest.mark.parametrize("most_broadcast", [0, 100])
+def test_only_empty_texts_are_rejected_without_a_bad_example(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(id_filters, "MAX_BROADCAST_IDS", most_broadcast)
     docs = odd_documents(spark)
     kept = keep_quality(docs, labels_of(spark, [(7, 1)]))
-    assert (kept.columns, kept.count()) == (docs.columns, len(ODD_ROWS))
+    assert (kept.columns, kept.count()) == (docs.columns, len(ODD_ROWS) - 3)
+    assert kept.where("doc_id <= 3").isEmpty()
     assert keep_quality(documents(spark, []), labels_of(spark, [])).collect() == []
