@@ -93,7 +93,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Each row's ``doc_id``, ``lang_pred`` and ``score`` from 0 to 1.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if no language
-    was learned. Ties go to the language with the most training text.
+    was learned. Ties go to the language with the most training text. Each row gets a result.
+    Other columns are ignored whatever their names, and an empty table gives an empty one.
     """
     return docs.select("doc_id", filters.guess("text").alias("guess")).select("doc_id", "guess.*")
 

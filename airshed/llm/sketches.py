@@ -35,7 +35,11 @@ def _least_hashes(size: int, shingle_words: int, text: bytes) -> np.ndarray:
 def sketch_documents(
     docs: DataFrame, size: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``sketch`` and estimated number of distinct ``shingles``."""
+    """Each row's ``doc_id``, ``sketch`` and estimated number of distinct ``shingles``.
+
+    A text that is null or has no words gets an empty sketch, and repeated rows each get theirs.
+    Other columns are ignored whatever their names, and an empty table gives an empty one.
+    """
     sketched = docs.select("doc_id", sketch("text", size, shingle_words).alias("sketch"))
     return sketched.withColumn("shingles", distinct_shingles(F.col("sketch"), size))
 

@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return whole rows of those documents, whatever their columns. The operators in
-``airshed.llm`` say what becomes of nulls, empty texts and repeated rows.
+All but the last return whole rows of those documents, whatever their columns are called. Texts of
+any length are read whole, a null id counts as an id, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +17,42 @@ from airshed.session import materialize
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what importance resampling draws towards the documents labelled as good."""
+    """Keep what importance resampling draws towards the documents labelled as good.
+
+    Null, empty and blank texts go. Rows of one id stay or go together.
+    """
     return keep_quality(docs, read_corpus_table(spark, sf_dir, "labels"))
 
 
 def select_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those that read as none of the corpus's languages."""
+    """Drop texts without letters, and those that read as none of the corpus's languages.
+
+    Each row is judged by itself. One with a null ``lang`` teaches nothing but is judged too.
+    """
     return keep_languages(docs, train_languages(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    A null id stays only if its group has no other. Of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until the sources weigh 5, 2 and 1 in turn."""
+    """Drop and repeat documents until the sources weigh 5, 2 and 1 in turn.
+
+    Null is the last source, repeated rows each count, and a row without words is taken once.
+    """
     return mix_documents(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the tokens of every copy into the pieces of sequences of 4,096."""
+    """Cut the tokens of every copy into the pieces of sequences of 4,096.
+
+    Rows of one id are numbered as copies, and a null or empty text is just the end id.
+    """
     return pack_documents(docs, default_tokenizer())
 
 

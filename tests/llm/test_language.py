@@ -1,6 +1,9 @@
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
+import pytest
 
 from airshed.llm.language import identify_languages, keep_languages, train_languages
 from airshed.llm.queries import document_languages
@@ -15,6 +18,26 @@ def test_held_out_documents_get_their_language(spark):
     assert found.score.between(0, 1).all()
 
 
+def test_shares_equal_those_of_exact_sets_of_ngrams(spark):
+    def ngrams(text):
+        letters = f" {' '.join(re.findall('[a-z]+', text))} "
+        return [letters[at : at + n] for n in (2, 4) for at in range(len(letters) - n + 1)]
+
+    texts = {letters: prose(1, 500, letters) for letters in ("abcdef", "defghi", "aaabhij")}
+    filters = train_languages(documents(spark, [(0, text, lang) for lang, text in texts.items()]))
+    counts = {lang: Counter(ngrams(text)) for lang, text in texts.items()}
+
+    def is_typical(gram, lang):
+        rates = {other: found[gram] / found.total() for other, found in counts.items()}
+        return 4 * rates[lang] >= max(rates.values()) > 0
+
+    for seed, letters in enumerate(["abcde", "cdefgh", "abhij", "efghij"] * 3):
+        grams = ngrams(text := prose(seed + 2, 40, letters))
+        shares = {lang: np.mean([is_typical(gram, lang) for gram in grams]) for lang in texts}
+        best = max(shares, key=shares.get)
+        assert filters.identify(text.encode()) == (best, pytest.approx(shares[best], abs=1e-6))
+
+
 def test_a_crowded_filter_wins_nothing_by_its_false_positives(spark):
     alphabets = ["".join(map(chr, range(0x4E00 + 4 * n, 0x4E04 + 4 * n))) for n in range(10)]
     rows = [(n, prose(n, 900, letters), f"l{n}") for n, letters in enumerate(alphabets)]

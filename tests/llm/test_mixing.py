@@ -10,6 +10,16 @@ from tests.llm.support import documents, odd_documents, stored
 from tests.support import data_folder
 
 
+def by_bisection(sizes, target):
+    """The tilted rates that take so many words, without Newton's method."""
+    low, high = -2.0, 2.0
+    for _ in range(80):
+        tilt = (low + high) / 2
+        rates = np.exp(np.minimum(tilt * sizes.to_numpy(), np.log(3)))
+        low, high = (tilt, high) if rates @ sizes < target else (low, tilt)
+    return rates
+
+
 def test_sources_come_near_their_targets_by_tilted_rates(spark):
     mix = source_mix(spark, data_folder("sf0.01")).toPandas().merge(stored("documents", "sf0.01"))
     assert mix["size"].tolist() == [len(text.encode().split()) for text in mix.text]
@@ -23,6 +33,7 @@ def test_sources_come_near_their_targets_by_tilted_rates(spark):
         assert rows.taken.sum() == pytest.approx(target, rel=0.01)
         tilts = (np.log(rows.rate) / rows["size"])[rows.rate < 3]
         assert tilts.min() == pytest.approx(tilts.max())
+        assert rows.rate.tolist() == pytest.approx(by_bisection(rows["size"], target), abs=1e-3)
 
 
 def test_full_sources_pass_their_excess_on_in_turn(spark):

@@ -1,7 +1,8 @@
 import pandas as pd
 
 import corpus_pipeline
-from tests.llm.support import ODD_ROWS, stored
+from airshed.session import small_table
+from tests.llm.support import ODD_ROWS, documents, odd_documents, stored
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
@@ -32,3 +33,22 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
     assert mixed.doc_id.value_counts().max() == 3
     packed = pieces.groupby("doc_id").length.sum() / pieces.groupby("doc_id").doc_tokens.max()
     assert packed.to_dict() == mixed.doc_id.value_counts().to_dict()
+
+
+def run_on(docs, folder):
+    labels = small_table(docs.sparkSession, [(7, 1)], "doc_id bigint, quality int")
+    docs.write.parquet(str(folder / "documents.parquet"))
+    labels.write.parquet(str(folder / "labels.parquet"))
+    return corpus_pipeline.run(docs.sparkSession, str(folder))
+
+
+def test_odd_rows_pass_and_a_very_long_text_is_packed_whole(spark, tmp_path):
+    pieces = run_on(odd_documents(spark), tmp_path).collect()
+    # The row without an id goes in mixing, where its source has to give up about that many words.
+    assert {piece.doc_id for piece in pieces} == {5, 6, 7}
+    long = [piece for piece in pieces if piece.doc_id == 5]
+    assert sum(piece.length for piece in long) == long[0].doc_tokens > 100_000
+
+
+def test_an_empty_table(spark, tmp_path):
+    assert run_on(documents(spark, []), tmp_path).collect() == []
