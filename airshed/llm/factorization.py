@@ -72,10 +72,10 @@ class Point(NamedTuple):
 class Examples(Protocol):
     """The training examples, wherever they are."""
 
-    def sums(self, point: Point, places: np.ndarray) -> np.ndarray:
+    def sums(self, point: Point, places: np.ndarray, unsigned: bool = False) -> np.ndarray:
         """:func:`slopes_and_loss` summed over all of them."""
 
-    def maybe_steep(self, point: Point, limits: np.ndarray) -> np.ndarray:
+    def maybe_steep(self, point: Point, limits: np.ndarray, unsigned: bool = False) -> np.ndarray:
         """Ascending places that include all whose summed slope exceeds its row's limit in size."""
 
     def narrowed(self, terms: np.ndarray) -> AbstractContextManager["Examples"]:
@@ -110,11 +110,17 @@ def as_blocks(examples: Iterable[tuple[bool, np.ndarray]]) -> Iterator[Block]:
         yield block()
 
 
-def slopes_and_loss(point: Point, places: np.ndarray, blocks: Iterable[Block]) -> np.ndarray:
-    """The slopes of the logistic loss of some examples at the given places, then that loss."""
+def slopes_and_loss(
+    point: Point, places: np.ndarray, blocks: Iterable[Block], unsigned: bool = False
+) -> np.ndarray:
+    """The slopes of the logistic loss of some examples at the given places, then that loss.
+
+    Args:
+        unsigned: Count every example's error as positive, so that none cancel.
+    """
     rows, terms, columns = _cells(places)
     slopes, loss = np.zeros((rows.max(initial=0) + 1, len(terms))), 0.0
-    for block, losses, shares in _judged(point, blocks):
+    for block, losses, shares in _judged(point, blocks, unsigned):
         narrow, loss = block.only(terms).widened(), loss + losses.sum()
         found = np.searchsorted(terms, narrow.terms)
         for row, share in zip(slopes, shares):
@@ -124,10 +130,12 @@ def slopes_and_loss(point: Point, places: np.ndarray, blocks: Iterable[Block]) -
     return np.append(slopes[rows, columns], loss)
 
 
-def steep_places(point: Point, limits: np.ndarray, blocks: Iterable[Block]) -> np.ndarray:
+def steep_places(
+    point: Point, limits: np.ndarray, blocks: Iterable[Block], unsigned: bool = False
+) -> np.ndarray:
     """A bit for every place, set where a term's slope over some examples exceeds its limit."""
     slopes = np.zeros((len(limits), COLUMNS))
-    for block, _, shares in _judged(point, blocks):
+    for block, _, shares in _judged(point, blocks, unsigned):
         block = block.widened()
         for row, share in zip(slopes, shares):
             if share.any():
@@ -161,7 +169,7 @@ def _cells(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows, *np.unique(terms, return_inverse=True)
 
 
-def _judged(point: Point, blocks: Iterable[Block]) -> Iterator[tuple]:
+def _judged(point: Point, blocks: Iterable[Block], unsigned: bool) -> Iterator[tuple]:
     """Each block with its examples' losses and, by row, their shares in their terms' slopes."""
     rows, terms, columns = _cells(point.places)
     parameters = np.zeros((rows.max(initial=0) + 1, len(terms)))
@@ -174,7 +182,7 @@ def _judged(point: Point, blocks: Iterable[Block]) -> Iterator[tuple]:
             for row in parameters[:, np.searchsorted(terms, used)]
         )
         logits = point.at(BIAS) + alone + sum(map(np.square, sums)) / 2
-        errors = sigmoid(logits) - labels
+        errors = np.abs(sigmoid(logits) - labels) if unsigned else sigmoid(logits) - labels
         losses = np.logaddexp(0, np.where(labels, -logits, logits))
         yield block, _rounded(losses), [_rounded(errors * scale) for scale in (1, *sums)]
 
@@ -184,44 +192,35 @@ def _rounded(values: np.ndarray) -> np.ndarray:
 
 
 def _unit(values: np.ndarray, order: int = 2) -> np.ndarray:
-    return values / max(np.linalg.norm(values[values != 0], order), _GRAIN)
+    return values / max(np.linalg.norm(values, order), _GRAIN)
 
 
 def _with_factors(examples: Examples, weights: Point, rank: int) -> Point:
     """Start the factors at the pairs that the weights explain worst, by sparse power iteration.
 
-    Small random factors have next to no slope, and their penalty would just send them to zero.
+    Small random factors have next to no slope, and their penalty would just send them to zero. A
+    pair can gain no more than the errors of either term add up to, so only terms whose errors
+    outweigh a factor's penalty start out. Any other can still join a later working set.
     """
-
-    def joined(scale: float) -> Point:
-        return Point(*map(np.append, weights, (factors.places, factors.values * scale)))
-
-    if not rank:
+    terms = examples.maybe_steep(weights, np.array([_FACTOR_PENALTY]), unsigned=True)
+    terms = terms[examples.sums(weights, terms, unsigned=True)[:-1] > _FACTOR_PENALTY]
+    if not rank or not len(terms):
         return weights
-    draw, starts = np.random.default_rng(0), np.arange(1, rank + 1)[:, None] * COLUMNS
-    places = np.sort(draw.choice(starts.ravel(), BUCKETS) + np.arange(BUCKETS))
-    factors = Point(places, draw.normal(scale=np.sqrt(rank / BUCKETS), size=BUCKETS))
-    probes = (starts + weights.places).ravel()
-    for _ in range(_SEED_STEPS):
-        # Slopes far below one that is known would be cut off anyway, and are not fetched.
-        point, limits = joined(1 / 100), np.append(np.inf, np.full(rank, _GRAIN))
-        known = loss_and_gradient(examples, point, probes)[1]
-        np.maximum.at(limits, probes // COLUMNS, np.abs(known) / 4)
-        places = examples.maybe_steep(point, limits)
-        slopes = loss_and_gradient(examples, point, places)[1]
-        steep = Point(places, slopes * (np.abs(slopes) > limits[places // COLUMNS])).without_zeros()
-
-        grid, rows = starts + np.unique(np.append(steep.places, probes) % COLUMNS), []
-        for cells in grid:
-            row = factors.at(cells) - _unit(steep.at(cells))
-            for earlier in rows:
-                row -= (row * earlier).sum() * earlier
-            cut = np.abs(row).max(initial=0) / 4
-            rows.append(_unit(np.sign(row) * np.maximum(np.abs(row) - cut, 0)))
-        factors = Point(grid.ravel(), np.ravel(rows)).without_zeros()
-        probes = factors.places
-    factors = Point(grid.ravel(), np.ravel([_unit(row, 1) for row in rows]))
-    return joined(2).without_zeros()
+    places = (np.arange(1, rank + 1)[:, None] * COLUMNS + terms).ravel()
+
+    def joined(rows: np.ndarray) -> Point:
+        return Point(*map(np.append, weights, (places, rows)))
+
+    factors = np.array([*map(_unit, np.random.default_rng(0).normal(size=(rank, len(terms))))])
+    with examples.narrowed(np.append(terms, weights.places)) as working:
+        for _ in range(_SEED_STEPS):
+            slopes = loss_and_gradient(working, joined(factors / 100), places)[1]
+            for place, row in enumerate(factors):
+                row -= _unit(slopes.reshape(factors.shape)[place])
+                for earlier in factors[:place]:
+                    row -= (row * earlier).sum() * earlier
+                row[:] = _unit(np.sign(row) * np.maximum(np.abs(row) - np.abs(row).max() / 4, 0))
+    return joined(2 * np.array([_unit(row, 1) for row in factors])).without_zeros()
 
 
 class _Objective(NamedTuple):

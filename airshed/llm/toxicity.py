@@ -97,14 +97,16 @@ class CachedExamples:
     def narrowed(self, terms: np.ndarray) -> AbstractContextManager["CachedExamples"]:
         return self.of(self.blocks.map(lambda block: block.only(terms)))
 
-    def sums(self, point: Point, places: np.ndarray) -> np.ndarray:
-        return self._ask(partial(slopes_and_loss, point, places), np.add, places.nbytes + 8)
+    def sums(self, point: Point, places: np.ndarray, unsigned: bool = False) -> np.ndarray:
+        question = partial(slopes_and_loss, point, places, unsigned=unsigned)
+        return self._ask(question, np.add, places.nbytes + 8)
 
-    def maybe_steep(self, point: Point, limits: np.ndarray) -> np.ndarray:
+    def maybe_steep(self, point: Point, limits: np.ndarray, unsigned: bool = False) -> np.ndarray:
         """A sum can pass a limit only if some task's part passes an equal share of that limit."""
         shares = 0.999 * limits / self.blocks.getNumPartitions()
-        question, size = partial(steep_places, point, shares), len(limits) * BUCKETS // 8
-        return np.flatnonzero(np.unpackbits(self._ask(question, np.bitwise_or, size)))
+        question = partial(steep_places, point, shares, unsigned=unsigned)
+        marks = self._ask(question, np.bitwise_or, len(limits) * BUCKETS // 8)
+        return np.flatnonzero(np.unpackbits(marks))
 
     def _ask(self, question: Callable, merge: Callable, answer_bytes: int) -> np.ndarray:
         fan_in = max(_MERGED_BYTES // answer_bytes, 2)
