@@ -1,5 +1,6 @@
 """Token ids and sentence ends of many texts at once, by any file of the tokenizers library."""
 
+import json
 import re
 from abc import ABC, abstractmethod
 from array import array
@@ -29,6 +30,13 @@ _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x10
 _PUNCTUATION = '!"#$%&()*,.:;?'
 _PROBE = f"Two  words,\nthen a\tline's 10 ENDS!! {_LETTERS}{_PUNCTUATION} "
 
+# Steps of a tokenizer that do not look beyond a word, and those that drop white space.
+_WITHIN_WORDS = {"NFC", "NFD", "Lowercase", "StripAccents", "ByteLevel", "Digits", "Punctuation"}
+_AT_WHITE_SPACE = {"Whitespace", "WhitespaceSplit", "BertPreTokenizer"}
+_SPACE_FOLDING = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+# Patterns that are made only of parts which cannot match white space.
+_SOLID_PATTERN = re.compile(r"(?:[\w'|+]|\[?(?:\\p\{[LMN]\})++\]?|\[\^\\s[^\]]*\])++")
+
 
 class Encoded(NamedTuple):
     """A text's ids, and the number of ids up to each end of a sentence."""
@@ -147,15 +155,36 @@ def _numbered_words(texts: list[bytes]) -> tuple[pa.Array, pa.DictionaryArray]:
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
-    """The quickest encoder that agrees with a tokenizer's JSON text, kept from task to task."""
+    """The quickest encoder that agrees with a tokenizer's JSON text, kept from task to task.
+
+    Words are encoded apart only if the declared steps allow it and a trial text confirms it.
+    """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     probe = " ".join([_PROBE, *added, *(f"A{token}s. {token.upper()}" for token in added)])
     expected = tokenizer.encode(probe, add_special_tokens=False).ids
-    for shares_forms in (True, False):
+    for shares_forms in (True, False) if _treats_words_apart(tokenizer) else ():
         encoder = WordEncoder(tokenizer, shares_forms)
         if encoder.encode([probe.encode()])[0].ids.tolist() == expected:
             return encoder
     return TextEncoder(tokenizer)
+
+
+def _treats_words_apart(tokenizer: Tokenizer) -> bool:
+    def steps(component: object) -> list[dict]:
+        if component is None:
+            return []
+        declared = json.loads(component.__getstate__())
+        return declared.get("normalizers", declared.get("pretokenizers", [declared]))
+
+    def drops_white_space(step: dict) -> bool:
+        keeps_matches = step.get("invert") and step.get("behavior") == "Removed"
+        is_solid = keeps_matches and _SOLID_PATTERN.fullmatch(step["pattern"].get("Regex", ""))
+        return step["type"] in _AT_WHITE_SPACE or bool(is_solid)
+
+    normalizers, splitters = steps(tokenizer.normalizer), steps(tokenizer.pre_tokenizer)
+    others = [step for step in normalizers if step != _SPACE_FOLDING] + splitters[1:]
+    is_local = all(step["type"] in _WITHIN_WORDS for step in others)
+    return is_local and any(map(drops_white_space, splitters[:1]))

@@ -3,7 +3,7 @@ import random
 from pathlib import Path
 
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from airshed.llm import text, tokens
 from airshed.llm.queries import default_tokenizer
@@ -51,6 +51,13 @@ def test_added_tokens_of_plain_letters_are_respected(added):
     assert_same_ids(tokenizer.to_str(), [f"The {added}, and thin{added.upper()}s."])
 
 
+def test_a_rule_that_spans_words_is_respected_though_no_trial_text_meets_it():
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    steps = [normalizers.Lowercase(), normalizers.Replace("ozone layer", "sky")]
+    tokenizer.normalizer = normalizers.Sequence(steps)
+    assert_same_ids(tokenizer.to_str(), ["The ozone layer is thin."])
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_only_a_stop_before_white_space_ends_a_sentence(name):
     (found,) = encoder_for(definition_of(name)).encode([b"See a.b, then go. Now! ok"])
