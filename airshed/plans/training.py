@@ -153,8 +153,10 @@ def training_advice(spark: SparkSession, folder: str) -> DataFrame:
 def daily_training(
     spark: SparkSession, folder: str, options: TrainingOptions | None = None
 ) -> DataFrame:
-    """How the five candidates fare when the daily job trains on the loaded series."""
-    run = run_training(inputs.new_store(spark), read_loads(spark, folder), options).or_raise()
+    """How the five candidates fare when the daily job trains on the stored series, gaps kept."""
+    store = inputs.new_store(spark)
+    store.raw.save(inputs.series(spark, folder))
+    run = run_training(store, options=options).or_raise()
     scores = ("train_rows", "test_rows", "train_r2", *_TEST_SCORES)
     judgement = ("cv_mean", "cv_std", "loss_ratio", "is_healthy", "is_best")
     return run.outputs["results"].select("model_name", "model_type", *scores, *judgement)
