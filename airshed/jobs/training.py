@@ -1,6 +1,6 @@
 """Jobs that turn a series into features and published models."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Pipeline
@@ -141,6 +141,26 @@ def run_contest(
     return run
 
 
+def run_tuning(
+    store: Store,
+    examples: DataFrame,
+    features: Sequence[str],
+    own: OwnModel,
+    grid: Mapping[str, Sequence],
+) -> Run:
+    """Search the settings of a caller's MLlib estimator, and publish it with the best of them.
+
+    Delivers the ``search``, one row per combination. Test rows judge only the published model.
+    """
+    with recorded(store, "tuning") as run:
+        with prepare(training_rows(examples), features, [own]) as data:
+            model, search = own.tune(data, grid)
+        run.outputs["search"] = store.publish("settings_search", search)
+        run.completed("search", **(scores := evaluate(model, examples)))
+        run.completed("publish", version=store.models.publish(replace(model, metrics=scores)))
+    return run
+
+
 def run_bundling(
     store: Store,
     models: Sequence[OwnModel],

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.jobs.clocks import run_clock_conversion, run_grid_build
+from airshed.operators.features import ROLLING_ROWS
+from airshed.operators.grid import rolling_hours
 from airshed.plans import inputs
-from airshed.schema import STATION, TIME
+from airshed.schema import STATION, TIME, TRACKED_MEASURES
 from airshed.sources.tables import read_loads, read_table
 
 
@@ -14,6 +16,13 @@ def hourly_grid_build(spark: SparkSession, folder: str) -> DataFrame:
     return run.or_raise().outputs["grid"]
 
 
+def rolling_hour_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Means and deviations over the last 3, 6, 12 and 24 clock hours, which an outage empties."""
+    histories = inputs.histories(spark, folder, TRACKED_MEASURES)
+    rolled = rolling_hours(histories, ROLLING_ROWS, {name: name for name in TRACKED_MEASURES})
+    return rolled.rows().drop(*TRACKED_MEASURES)
+
+
 def station_clock_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """The time of every readable exported line on its station's wall clock and in UTC."""
     lines, stations = (read_table(spark, folder, name) for name in ("snapshot_rows", "stations"))

@@ -35,3 +35,13 @@ select station_id, datetime, is_observed is not null as is_observed,
     {", ".join(map(_filled, MEASURES))},
     {each(f"avg(@) {_DAY} as @_roll_24h, stddev_samp(@) {_DAY} as @_std_24h", TRACKED_MEASURES)}
 from ({_HOURS}) natural left join ({_READINGS})"""
+
+
+def _rolling(hours: int) -> str:
+    frame = f"over ({HISTORY} range interval {hours * 3600 - 1} seconds preceding)"
+    statistics = f"avg(@) {frame} as @_roll_{hours}h, stddev_samp(@) {frame} as @_std_{hours}h"
+    return each(statistics, TRACKED_MEASURES)
+
+
+ROLLING_HOUR_FEATURES = f"""
+select station_id, datetime, {", ".join(map(_rolling, (3, 6, 12, 24)))} from ({SERIES})"""
