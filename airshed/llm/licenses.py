@@ -25,7 +25,7 @@ _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-._][^/]*)?$"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_BREAK = r"\n|(?<=[.!?])\s"
 _CLAUSE_BREAK = rf"{_PARAGRAPH_BREAK}|(?<=[.!?:])\s"
-_TERM = r"\p{L}+|\d+(?:\.\d+)?"
+_TERM = r"(\p{L}++|\d++(?:\.(?!0\b)\d++)?)(?:(?<=\d)\.0\b)?"
 
 # An SPDX tag with its expression, and wordings that put a work under some terms or deny that.
 _TAG, _IDENTIFIER = "SPDX-License-Identifier:", r"\(*+[\w.+-]*[\w+]\)*+"
@@ -43,12 +43,14 @@ class _Sieve(NamedTuple):
 
     Attributes:
         cues: Terms of which such a passage has one.
+        by_weight: All terms by their squared weight, rounded up, where a foreign term's is 1.
         most_paragraphs: As many as the longest template has clauses, which may each be one.
     """
 
     licenses: list[str]
     vocabulary: list[str]
     cues: list[str]
+    by_weight: dict[float, list[str]]
     most_paragraphs: int
     min_cosine: float
 
@@ -134,8 +136,10 @@ def _sieve(templates: DataFrame, licenses: int, min_cosine: float) -> _Sieve:
     def listed(rows: DataFrame, column: str) -> list[str]:
         return sorted(rows.agg(F.collect_set(column)).first()[0])
 
-    lists = listed(named, "license"), listed(users, "term"), listed(cues, "term")
-    return _Sieve(*lists, longest or 1, min_cosine)
+    weight = F.ceil(8 * (_idf(F.col("users"), licenses) / _idf(F.lit(0), licenses)) ** 2) / 8
+    by_weight = dict(sorted(users.groupBy(weight).agg(F.collect_list("term")).collect()))
+    lists = listed(named, "license"), sum(by_weight.values(), []), listed(cues, "term")
+    return _Sieve(*lists, by_weight, longest or 1, min_cosine)
 
 
 def _passages(text: Column, is_license_file: Column, sieve: _Sieve) -> Column:
@@ -150,48 +154,70 @@ def _passages(text: Column, is_license_file: Column, sieve: _Sieve) -> Column:
         parts = {"text": words, "first": first, "last": last, "license": named}
         return F.struct(*(value.alias(name) for name, value in parts.items()))
 
-    def described(part: Column, terms: Column) -> Column:
-        foreign = F.filter(terms, lambda term: ~term.isin(sieve.vocabulary))
-        return F.struct(part.alias("text"), F.size(terms).alias("size"), foreign.alias("foreign"))
+    def known_weight(total: Column, term: Column) -> Column:
+        levels = (F.when(term.isin(terms), weight) for weight, terms in sieve.by_weight.items())
+        return total + F.coalesce(*levels, F.lit(0.0))
 
-    def with_cues(parts: Column) -> Column:
-        def weighed(part: Column, terms: Column) -> Column:
-            has_cue = F.exists(terms, lambda term: term.isin(sieve.cues))
-            return F.when(has_cue | _named_license(part, sieve).isNotNull(), described(part, terms))
+    def weighed(sentence: Column) -> Column:
+        def of_terms(terms: Column) -> Column:
+            known = F.filter(terms, lambda term: term.isin(sieve.vocabulary))
+            return F.struct(
+                sentence.alias("text"),
+                F.exists(terms, lambda term: term.isin(sieve.cues)).alias("has_cue"),
+                F.aggregate(known, F.lit(0.0), known_weight).alias("known"),
+                F.filter(terms, lambda term: ~term.isin(sieve.vocabulary)).alias("foreign"),
+            )
 
-        found = F.transform(parts, lambda part: _with(_terms(part), lambda t: weighed(part, t)))
-        return F.array_compact(found)
+        return _with(_terms(sentence), of_terms)
 
-    def could_match(parts: Column) -> Column:
-        # Terms of no template weigh most and add only to the norm. Measured by their weight, a
-        # known term that occurs n times adds at most (1 + ln n)² ≤ 4n/e to the squared overlap.
-        foreign = F.flatten(parts["foreign"])
-        known = F.aggregate(parts["size"], -F.size(foreign), lambda total, size: total + size)
-        share = sieve.min_cosine**2 - 1e-5
-        return known * (4 / math.e * (1 - share)) >= F.size(F.array_distinct(foreign)) * share
+    def divided(paragraph: Column) -> Column:
+        sentences = F.transform(F.split(paragraph, _SENTENCE_BREAK), weighed).alias("sentences")
+        named = _named_license(paragraph, sieve).alias("named")
+        return F.struct(paragraph.alias("text"), sentences, named)
+
+    def is_telling(paragraph: Column) -> Column:
+        has_cue = F.array_contains(paragraph["sentences"]["has_cue"], True)
+        return has_cue | paragraph["named"].isNotNull()
+
+    def could_match(sentences: Column) -> Column:
+        # Terms of no template add only to the norm. A known term that occurs n times adds at most
+        # (1 + ln n)² ≤ 4n/e times its weight to the squared overlap.
+        known = F.aggregate(sentences["known"], F.lit(0.0), lambda total, more: total + more)
+        share, foreign = max(sieve.min_cosine**2 - 1e-5, 1e-3), F.flatten(sentences["foreign"])
+        allowed = F.floor(known * (4 / math.e * (1 - share) / share)).cast("int")
+
+        def has_few(most: Column) -> Column:
+            at_first = F.size(F.array_distinct(F.slice(foreign, 1, 2 * most + 2)))
+            return (at_first <= most) & (F.size(F.array_distinct(foreign)) <= most)
+
+        return _with(allowed, has_few)
 
     def within(paragraphs: Column) -> Column:
         def from_here(paragraph: Column, first: Column) -> Column:
-            def candidate(parts: Column) -> Column:
+            def candidate(parts: Column, sentences: Column) -> Column:
                 words = F.array_join(parts["text"], " ")
-                is_worthy = could_match(parts) & ~words.rlike(_DENIAL)
+                is_worthy = could_match(sentences) & ~words.rlike(_DENIAL)
                 return F.when(is_worthy, passage(words, first, first + F.size(parts) - 1))
 
-            sentences = with_cues(F.array_distinct(F.split(paragraph["text"], _SENTENCE_BREAK)))
+            def run(length: Column) -> Column:
+                parts = F.slice(paragraphs, first + 1, length)
+                return candidate(parts, F.flatten(parts["sentences"]))
+
+            cued = F.filter(paragraph["sentences"], lambda sentence: sentence["has_cue"])
+            alone = F.transform(cued, lambda each: candidate(F.array(each), F.array(each)))
             longest = F.least(F.size(paragraphs) - first, F.lit(sieve.most_paragraphs))
-            lengths = F.sequence(F.lit(1), longest)
-            runs = F.transform(lengths, lambda length: F.slice(paragraphs, first + 1, length))
-            alone = F.transform(sentences, lambda sentence: F.array(sentence))
-            named = _named_license(paragraph["text"], sieve)
+            runs, named = F.transform(F.sequence(F.lit(1), longest), run), paragraph["named"]
             stated = F.when(named.isNotNull(), passage(nothing, first, first, named))
-            return F.array_append(F.transform(F.concat(alone, runs), candidate), stated)
+            return F.concat(F.array_distinct(alone), runs, F.array(stated))
+
+        return F.flatten(F.transform(paragraphs, from_here))
 
-        entire = _with(_terms(text), lambda terms: F.array(described(text, terms)))
-        is_whole = is_license_file & (F.size(paragraphs) > 1) & _with(entire, could_match)
-        whole = F.when(is_whole, passage(text, F.lit(0), F.size(paragraphs)))
-        return F.array_compact(F.array_append(F.flatten(F.transform(paragraphs, from_here)), whole))
+    def of_file(paragraphs: Column) -> Column:
+        is_whole = is_license_file & could_match(F.flatten(paragraphs["sentences"]))
+        whole = F.when(is_whole & ~text.rlike(_DENIAL), passage(text, F.lit(0), F.size(paragraphs)))
+        return F.array_append(_with(F.filter(paragraphs, is_telling), within), whole)
 
-    return _with(with_cues(F.split(text, _PARAGRAPH_BREAK)), within)
+    return F.array_compact(_with(F.transform(F.split(text, _PARAGRAPH_BREAK), divided), of_file))
 
 
 def _named_license(paragraph: Column, sieve: _Sieve) -> Column:
@@ -207,7 +233,8 @@ def _named_license(paragraph: Column, sieve: _Sieve) -> Column:
         return F.array_join(F.transform(words, word), " ")
 
     tagged = _with(F.split(F.regexp_extract(paragraph, _EXPRESSION, 1), " +"), checked)
-    is_claim = F.lower(paragraph).contains("under ") & paragraph.rlike(_CLAIM)
+    # Every claim has the word "under", and looking for that is far quicker than the pattern.
+    is_claim = (paragraph.contains("nder") | paragraph.contains("NDER")) & paragraph.rlike(_CLAIM)
     return F.when(paragraph.contains(_TAG), tagged).when(is_claim, UNKNOWN)
 
 
@@ -236,8 +263,8 @@ def _first_statements(matched: DataFrame, most_paragraphs: int) -> DataFrame:
 
 def _terms(text: Column) -> Column:
     """Words and version numbers. 2.0 reads as 2, licence as license."""
-    plain = F.regexp_replace(F.lower(text), r"(?<=\d)\.0\b", "")
-    return F.regexp_extract_all(F.regexp_replace(plain, "licenc", "licens"), F.lit(_TERM), 0)
+    plain = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    return F.regexp_extract_all(plain, F.lit(_TERM), 1)
 
 
 def _term_frequencies(rows: DataFrame, *key: str) -> DataFrame:
