@@ -24,6 +24,8 @@ _SHARES = {"q25": 0.25, "q75": 0.75}
 LIMITS = tuple(map("_".join, product(QUARTILES.values(), _SHARES)))
 FLAGS = tuple(flag for flag in WEATHER_FLAGS if quartiles_used([flag]))
 
+# A later reading can lie exactly on an interpolated limit, and float error must not flag it.
+_MARGIN = 1e-9
 _LIMITS_SCHEMA = ", ".join(f"{limit} double" for limit in LIMITS)
 
 
@@ -63,7 +65,10 @@ class Quartiles:
         """Add ``LIMITS`` and ``is_pooled``. Engineering then sets its flags by these limits."""
         limits = {name: F.coalesce(name, F.lit(value)) for name, value in self.pooled.items()}
         limits["is_pooled"] = F.greatest(*map(F.isnull, LIMITS))
-        lists = {name: F.array(*(f"{of}_{q}" for q in _SHARES)) for name, of in QUARTILES.items()}
+        lists = {
+            name: F.array(F.col(f"{measure}_q25") - _MARGIN, F.col(f"{measure}_q75") + _MARGIN)
+            for name, measure in QUARTILES.items()
+        }
         joined = histories.join(self.stations)
         return joined.transform(lambda rows: rows.withColumns(limits).withColumns(lists))
 

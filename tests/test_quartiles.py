@@ -43,6 +43,12 @@ def test_later_hours_meet_their_stations_limits_or_else_the_pooled(spark, store,
     ]
 
 
+def test_a_reading_right_on_an_interpolated_limit_is_not_flagged(spark, store):
+    models = fitted(spark, store, loads(first_hour=-9, temperature=[0.1, 0.2, 0.2]))
+    run = run_quartile_scoring(store, observed(spark, loads(temperature=[0.15])), models, hour(0))
+    assert run.or_raise().outputs["flagged"].first().is_cold == 0
+
+
 def test_each_version_keeps_its_own_quartiles_even_if_there_were_no_values(spark, store):
     fitted(spark, store)
     [empty] = fitted(spark, store, [])
