@@ -1 +1 @@
-"""MLlib stages: the library's selection and scaling, and an adapter for array regressors."""
+"""MLlib stages: the library's selection and scaling, and adapters for a caller's regressors."""

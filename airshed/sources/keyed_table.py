@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airshed import files
-from airshed.errors import NoDataError
+from airshed.errors import LayoutError, NoDataError
 from airshed.operators.joins import look_up
 from airshed.operators.ranking import keep_last
 from airshed.schema import STATION, TIME
@@ -152,6 +152,8 @@ class KeyedTable:
     def _write(self, rows: DataFrame, mode: str, label: str) -> None:
         if not all(char.isalnum() or char in "-_" for char in label):
             raise ValueError(f"a label may hold only letters, digits, - and _, not {label!r}")
+        if taken := {_BATCH, *self._partitions}.intersection(rows.columns):
+            raise LayoutError(f"{self.path} is partitioned by columns named {sorted(taken)}")
         writer = rows.write
         if names := list(self._partitions):
             placed = rows.withColumns(self._partitions).hint("rebalance", *names)

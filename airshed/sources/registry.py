@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
+from datetime import datetime
 from functools import reduce
 from urllib.parse import quote
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from airshed import files
 from airshed.errors import NoModelError
+from airshed.ml.pickled import storable
 from airshed.models.forest import Forest
 from airshed.models.model import FAMILIES, Layers, Model, Regressor
 from airshed.models.quartiles import Quartiles
@@ -30,7 +32,7 @@ _MODEL_SCHEMA = """
     layers array<struct<weights array<array<double>>, bias array<double>>>,
     target_mean double, target_scale double, train_r2 double, test_r2 double, test_rmse double,
     test_mae double, is_healthy boolean, epochs_trained int, label string, registry_version int,
-    source_version bigint"""
+    source_version bigint, saved_at timestamp_ntz"""
 _TREE_ARRAYS = ("feature", "value", "step")
 _TREE_SCHEMA = "tree bigint, feature array<smallint>, value array<double>, step array<int>"
 
@@ -105,10 +107,10 @@ class ModelRegistry:
             trees = self.spark.createDataFrame(_tree_table(model.regressor))
             trees.write.parquet(f"{folder}/trees")
         elif isinstance(model.regressor, PipelineModel):
-            model.regressor.save(f"{folder}/pipeline")
+            storable(model.regressor).save(f"{folder}/pipeline")
         if model.quartiles:
             model.quartiles.to_table().write.parquet(f"{folder}/quartiles")
-        row = (*_to_row(model), model.label, version, model.version)
+        row = (*_to_row(model), model.label, version, model.version, datetime.now())
         _finish_upload(small_table(self.spark, [row], _MODEL_SCHEMA), folder)
         return version
 

@@ -1,4 +1,4 @@
-"""Means, variances and correlations of many columns from a single pass."""
+"""Means, variances and cross products of many columns from a single pass."""
 
 from __future__ import annotations
 
@@ -49,9 +49,3 @@ class Moments:
     def scale(self) -> np.ndarray:
         """The population standard deviation of each column, or 1 where it is constant."""
         return np.sqrt(np.where(self.variance > 0, self.variance, 1.0))
-
-    @property
-    def correlation(self) -> np.ndarray:
-        """Pearson's r for every two columns; NaN where one of them is constant."""
-        spread = np.sqrt(np.where(self.variance > 0, np.diag(self.scatter), np.nan))
-        return np.clip(self.scatter / np.outer(spread, spread), -1.0, 1.0)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
-from airshed.errors import AirshedError, LayoutError, NoDataError
+from airshed.errors import LayoutError, NoDataError
 from airshed.ml import arrays
 from airshed.ml.arrays import ArrayRegressor
 from airshed.ml.selector import FeatureSelector, FeatureSelectorModel
@@ -64,7 +64,7 @@ def test_gaps_take_the_exact_median_and_constant_or_empty_columns_become_zero(sp
         Standardizer().fit(rows)
 
 
-def test_an_array_regressor_learns_from_every_row_in_bounded_shards(spark, tmp_path, monkeypatch):
+def test_an_array_regressor_learns_from_every_row_in_bounded_shards(spark, tmp_path):
     x = np.random.default_rng(0).normal(size=900)
     rows = hourly_frame(spark, x=x, label=3 * x + 5)
     scaling = Standardizer(inputCols=["x"], outputCol="features")
@@ -76,6 +76,18 @@ def test_an_array_regressor_learns_from_every_row_in_bounded_shards(spark, tmp_p
     model.save(path := str(tmp_path / "bundle"))
     scored = PipelineModel.load(path).transform(rows)
     assert values(scored, "prediction") == pytest.approx(3 * x + 5)
-    monkeypatch.setattr(arrays, "MAX_SHARED_BYTES", 10)
-    with pytest.raises(AirshedError, match="too large"):
-        PipelineModel.load(path)
+
+
+def test_copies_too_large_to_broadcast_predict_the_same_by_committee(spark, monkeypatch):
+    x, noise = np.random.default_rng(1).normal(size=(2, 900))
+    x[::3] = 1
+    rows = hourly_frame(spark, x=x, label=3 * x + noise)
+    scaling = Standardizer(inputCols=["x"], outputCol="features")
+    model = Pipeline(stages=[scaling, ArrayRegressor(array_regressor(), 130)]).fit(rows)
+    monkeypatch.setattr(arrays, "COMMITTEE_SIZE", 2)
+    broadcast = values(model.transform(rows), "prediction")
+    assert broadcast == pytest.approx(3 * x, abs=0.5)
+
+    monkeypatch.setattr(arrays, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(arrays, "SHARD_ROWS", 70)
+    assert values(model.transform(rows), "prediction") == pytest.approx(broadcast)

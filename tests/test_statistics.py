@@ -74,8 +74,8 @@ def test_moments_merge_in_a_tree_without_losing_precision(spark, monkeypatch):
         moments = blocks.reduce(Moments.of, Moments.merge)
     assert moments.count == 500
     assert (moments.mean[2], moments.variance[2], moments.scale[2]) == (0.1, 0, 1)
-    np.testing.assert_allclose(moments.correlation[:2, :2], np.corrcoef(matrix[:, :2].T), atol=1e-7)
-    assert np.isnan(moments.correlation[2]).all()
+    np.testing.assert_allclose(moments.scatter[:2, :2] / 499, np.cov(matrix[:, :2].T), atol=1e-7)
+    assert not moments.scatter[2].any()
 
 
 def test_passes_also_work_without_a_cache(spark, configure):
