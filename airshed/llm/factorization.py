@@ -25,6 +25,8 @@ _BLOCK_TERMS, _BLOCK_ROWS = 1 << 21, 1 << 16
 # Against the loss summed over examples, on the absolute factors and on their squares.
 _FACTOR_PENALTY = 2.0
 _WORKING_SETS, _STEPS_PER_SET, _SEED_STEPS, _HALVINGS, _MEMORY = 120, 10, 8, 20, 10
+# A working set admits so many more new parameters than it has in use.
+_NEWCOMERS = 4096
 # The search ends once a working set's steps together gain less than this share of the objective.
 _TOLERANCE = 0.01
 # Multiples of this add up without rounding, so the order of the examples changes no sum.
@@ -242,20 +244,28 @@ class _Objective(NamedTuple):
 
 
 def _minimize(examples: Examples, point: Point, weight_penalties: np.ndarray, rank: int) -> Point:
-    """Descend on one working set after another: the parameters in use, and all that would gain."""
-    limits = np.array([weight_penalties[:BIAS].min()] + [_FACTOR_PENALTY] * rank)
-    history = deque(maxlen=_MEMORY)
+    """Descend on one working set after another: the parameters in use and others that gain.
+
+    At first nearly all would, but few still do once the steepest have moved. So those go first, and
+    the search does not end while any other is waiting.
+    """
+    limits = np.array([weight_penalties.max()] + [_FACTOR_PENALTY] * rank)
+    # The few weights with a lower penalty, among them the bias, are always looked at.
+    favoured, history = np.flatnonzero(weight_penalties < limits[0]), deque(maxlen=_MEMORY)
     for _ in range(_WORKING_SETS):
-        places = np.union1d(np.append(point.places, BIAS), examples.maybe_steep(point, limits))
+        places = np.union1d(np.append(point.places, favoured), examples.maybe_steep(point, limits))
         penalties = np.where(places < COLUMNS, weight_penalties[places % COLUMNS], _FACTOR_PENALTY)
         values = point.at(places)
         at_start, gradient = _Objective(examples, places, penalties)(values)
-        free = (values != 0) | (np.abs(gradient) > penalties) | (places == BIAS)
+        free, gain = (values != 0) | (places == BIAS), np.abs(gradient) - penalties
+        waiting = np.flatnonzero(~free & (gain > 0))
+        admitted = waiting[np.argsort(-gain[waiting], kind="stable")[: _NEWCOMERS + free.sum()]]
+        free[admitted] = True
         with examples.narrowed(places[free] % COLUMNS) as working:
             objective = _Objective(working, places[free], penalties[free])
             values, reached = _descend(objective, values[free], at_start, gradient[free], history)
         point = Point(places[free], values).without_zeros()
-        if at_start - reached < _TOLERANCE * reached:
+        if at_start - reached < _TOLERANCE * reached and len(admitted) == len(waiting):
             return point
     logger.warning("the fit was ended after %d working sets, still gaining", _WORKING_SETS)
     return point
