@@ -7,7 +7,7 @@ pseudo-class that is not understood may show text but never hides any.
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Set
 from typing import NamedTuple
 
 from airshed.llm.html_tree import Element
@@ -27,6 +27,7 @@ _COMPOUND = re.compile(rf"([>+~]?)\s?((?:{_BRACKETS}|[^\s>+~])++)")
 _SIMPLE = re.compile(rf"(::|[.#:]?)((?:[\w*-]|\\.)++)({_ROUND})?|({_SQUARE})")
 _ATTRIBUTE = re.compile(r"""\[\s*([\w-]+)\s*(?:([~|^$*]?=)\s*["']?([^"'\]]*)["']?\s*)?\]""")
 
+_NO_STEPS = frozenset()
 _HIDING = frozenset({"none", "hidden", "collapse"})
 # States that an untouched page is not in, and the old names of pseudo-elements.
 _NEVER = frozenset(
@@ -66,38 +67,63 @@ _STATES: dict[str, _Test] = {
 
 
 class _Step(NamedTuple):
-    """One compound of a selector. It applies where step ``number - 1`` has handed on to it."""
+    """One compound of a selector, and how it hands on to the next or else what it declares."""
 
-    number: int
-    is_first: bool
     tests: list[_Test]
     combinator: str
     declarations: list[tuple]
 
 
+class _Sheet:
+    """The steps of all selectors, numbered in a row and listed under a name that they ask for."""
+
+    def __init__(self, root: Element):
+        self.steps, self._first, self._by_name = [], set(), defaultdict(set)
+        for order, (selectors, body) in enumerate(_rules(root)):
+            for selector in _SELECTOR.findall(" ".join(selectors.split())):
+                self._add(_COMPOUND.findall(selector), body, order)
+
+    def satisfied(self, subject: _Subject, *handed_on: Set[int]) -> Iterator[int]:
+        """The steps that an element satisfies, of those that start a selector or reach it."""
+        for name in subject.names & self._by_name.keys():
+            due = set().union(*(self._by_name[name] & each for each in (self._first, *handed_on)))
+            yield from (n for n in due if all(test(subject) for test in self.steps[n].tests))
+
+    def _add(self, compounds: list[tuple[str, str]], body: str, order: int) -> None:
+        parts = [_simple_selectors(compound) for _, compound in compounds]
+        simple = [each for part in parts for each in part]
+        declared = _declarations(body, (0, _specificity(simple), order))
+        if not all(parts) or not all(_test(*each) for each in simple):
+            declared = [entry for entry in declared if entry[-1] not in _HIDING]
+        self._first.add(len(self.steps))
+        for place, part in enumerate(parts, 1):
+            names = [kind + name for kind, name, _ in part if name and ":" not in kind]
+            self._by_name[names[-1] if names else "*"].add(len(self.steps))
+            ending = ("end", declared) if place == len(parts) else (compounds[place][0], [])
+            self.steps.append(_Step([*filter(None, (_test(*each) for each in part))], *ending))
+
+
 def assign_styles(root: Element) -> None:
     """Set every element's ``style`` from the page's sheets and its own attribute."""
-    steps, waiting = _steps_by_name(root), [([root], frozenset(), frozenset())]
+    sheet, waiting = _Sheet(root), [([root], _NO_STEPS, _NO_STEPS)]
     while waiting:
         siblings, from_ancestors, from_parent = waiting.pop()
-        from_previous, from_earlier = (), set()
+        from_previous, from_earlier = _NO_STEPS, set()
         for place, element in enumerate(siblings, 1):
             declared = _declarations(element.attributes.get("style"), (1,))
             handed = defaultdict(set)
-            if steps:
+            if sheet.steps:
                 subject = _Subject(element, _names(element), place, len(siblings))
                 sources = from_ancestors, from_parent, from_previous, from_earlier
-                for step in (step for name in subject.names for step in steps.get(name, ())):
-                    is_due = step.is_first or any(step.number in each for each in sources)
-                    if is_due and all(test(subject) for test in step.tests):
-                        declared += step.declarations
-                        handed[step.combinator].add(step.number + 1)
+                for number in sheet.satisfied(subject, *sources):
+                    declared += sheet.steps[number].declarations
+                    handed[sheet.steps[number].combinator].add(number + 1)
                 from_previous = handed["+"]
                 from_earlier |= handed["~"]
             element.style = {name: value for *_, name, value in sorted(declared)}
             if inner := [child for child in element.children if isinstance(child, Element)]:
                 below = from_ancestors | handed[""] if "" in handed else from_ancestors
-                waiting.append((inner, below, handed.get(">", ())))
+                waiting.append((inner, below, handed.get(">", _NO_STEPS)))
 
 
 def _names(element: Element) -> set[str]:
@@ -111,26 +137,6 @@ def _declarations(text: str | None, standing: tuple) -> list[tuple]:
     return [(bool(urgent), standing, order, name, value) for order, (name, value, urgent) in found]
 
 
-def _steps_by_name(root: Element) -> dict[str, list[_Step]]:
-    """The steps of all selectors, each under a name that an element must have to satisfy it."""
-    steps, number = defaultdict(list), 0
-    for order, (selectors, body) in enumerate(_rules(root)):
-        for selector in _SELECTOR.findall(" ".join(selectors.split())):
-            compounds = _COMPOUND.findall(selector)
-            parts = [_simple_selectors(compound) for _, compound in compounds]
-            simple = [each for part in parts for each in part]
-            declared = _declarations(body, (0, _specificity(simple), order))
-            if not all(_test(*each) for each in simple):
-                declared = [entry for entry in declared if entry[-1] not in _HIDING]
-            for place, part in enumerate(parts, 1):
-                tests = list(filter(None, (_test(*each) for each in part)))
-                ending = ("end", declared) if place == len(parts) else (compounds[place][0], [])
-                names = [kind + name for kind, name, _ in part if name and ":" not in kind]
-                steps[names[-1] if names else "*"].append(_Step(number, place == 1, tests, *ending))
-                number += 1
-    return steps
-
-
 def _rules(root: Element) -> Iterator[tuple[str, str]]:
     """The selectors and body of each rule that is in force and concerns text."""
     for sheet in (each for each in root.descendants() if each.tag == "style" and each.children):
