@@ -92,7 +92,7 @@ def group_variants(
 
 
 def near_words(words: DataFrame, shard_letters: int = SHARD_LETTERS) -> DataFrame:
-    """Every ``word`` and ``other`` that are one edit apart, both ways round, with their counts.
+    """Every ``word`` and ``other`` that are one edit apart, in both orders, with their counts.
 
     ``words`` is a stored table of distinct words, none null or empty, with their ``n``.
     """
