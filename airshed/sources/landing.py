@@ -24,8 +24,9 @@ _ANSWER = rf"/({WEATHER.name}|{AIR.name})/{_ID}/{_ID}\.json\z"
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     """Every file as a payload with its ``path``. ``feed`` is null if the path is no answer's."""
-    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return _as_payloads(texts.select(_file_path(), "value")).union(empty_files(spark, folder))
+    scan = _scan(spark, folder)
+    texts = scan.select(_file_path(), F.col("content").cast("string").alias("value"))
+    return _as_payloads(texts.union(_skipped(scan)))
 
 
 def follow_landed(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -37,10 +38,7 @@ def follow_landed(spark: SparkSession, folder: str, max_files: int | None = None
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files without a byte, which Spark's sources list but give no row for. None is opened."""
-    scan = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    listed = files.listed_files(scan).select(_file_path("path"))
-    skipped = listed.join(scan.select(_file_path()), "path", "left_anti")
-    return _as_payloads(skipped.withColumn("value", F.lit("")))
+    return _as_payloads(_skipped(_scan(spark, folder)))
 
 
 def parse_files(landed: DataFrame) -> DataFrame:
@@ -51,6 +49,15 @@ def parse_files(landed: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, parts).unionByName(strays, allowMissingColumns=True)
 
 
+def _scan(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+
+
+def _skipped(scan: DataFrame) -> DataFrame:
+    listed = files.listed_files(scan).select(_file_path("path"), F.lit("").alias("value"))
+    return listed.join(scan.select(_file_path()), "path", "left_anti")
+
+
 def _file_path(column: str = "_metadata.file_path") -> Column:
     """Listings and scans disagree on how to write a path that has no host."""
     return F.replace(column, F.lit(":///"), F.lit(":/")).alias("path")
