@@ -3,7 +3,7 @@
 import json
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -149,10 +149,14 @@ def feeds(spark: SparkSession, *fetches: tuple) -> tuple[DataFrame, DataFrame]:
     return table(spark, "weather_payloads", weather), table(spark, "air_payloads", air)
 
 
+def unreadable_month(folder: str, month: int) -> AbstractContextManager[None]:
+    return unreadable(folder, f"period={month}")
+
+
 @contextmanager
-def unreadable_month(folder: str, month: int) -> Iterator[None]:
-    """Make any read of a month's files fail, by filling them with made-up bytes for a while."""
-    contents = {path: path.read_bytes() for path in Path(folder).rglob(f"period={month}/*.parquet")}
+def unreadable(folder: str, partition: str) -> Iterator[None]:
+    """Make any read of a partition's files fail, by filling them with made-up bytes for a while."""
+    contents = {path: path.read_bytes() for path in Path(folder).rglob(f"{partition}/**/*.parquet")}
     assert contents
     for path, content in contents.items():
         path.write_bytes(bytes(len(content)))

@@ -27,6 +27,7 @@ from tests.support import (
     payload,
     sql_result,
     table,
+    unreadable,
     unreadable_month,
     values,
     write_table,
@@ -183,6 +184,16 @@ def test_new_and_recently_corrected_hours_are_scored_without_old_months(store):
     assert another.result().first().aqi == 3
 
 
+def test_an_old_correction_opens_only_its_own_stations_share_of_the_series(spark, store):
+    job = CurrentEstimates(store, [linear_model(0)])
+    ozone = [5.0] + [None] * 199
+    deliver(job, 0, loads(1, ozone=ozone) + loads(2, ozone=ozone))
+    [(other,)] = spark.sql(f"select pmod(hash(2L), {job.station_buckets})").collect()
+    with unreadable(job.series.path, f"station_bucket={other}"):
+        deliver(job, 1, loads(1, first_id=900, ozone=[8.0]))
+    assert values(job.result(), "aqi", "station_id") == [8, 5]
+
+
 def test_each_late_hour_rewrites_only_the_rows_whose_frames_hold_it(store):
     job = RollingFeatures(store)
     deliver(job, 0, loads(first_hour=-1000, ozone=[1.0] * 1200))
