@@ -260,11 +260,12 @@ from (
         (select {_QUARTILES} {_EARLIER}) pooled
     where datetime >= '2024-03-01')"""
 
-_REFLAGGED = f"""
-from (select * exclude (is_hot, is_cold, is_windy, is_calm) from ({ENGINEERED_STAGE}))
-natural join ({_FLAGGED_BY_EARLIER})"""
-
 SCORES_BY_STORED_QUARTILES = f"""
+with flagged as materialized ({_FLAGGED_BY_EARLIER}),
+    engineered as materialized ({ENGINEERED_STAGE}),
+    reflagged as materialized (
+        from (select * exclude (is_hot, is_cold, is_windy, is_calm) from engineered)
+        natural join flagged)
 select station_id, datetime, best_version as model_version,
     flagged.* exclude (station_id, datetime), best_aqi as aqi
-from ({_FLAGGED_BY_EARLIER}) flagged natural join ({_scored(_REFLAGGED)})"""
+from flagged natural join ({_scored("from reflagged")})"""
