@@ -308,7 +308,8 @@ def _best_templates(
     """The nearest template of each passage that has one within ``min_cosine``.
 
     A term weighs more the fewer licenses use it, and most if none does, so the result for a text
-    does not depend on the other texts.
+    does not depend on the other texts. One shared term is no match, however much it weighs, unless
+    the template has no other: the German "Mit." names no license.
     """
     idf = _idf(F.count_distinct("license"), licenses).alias("idf")
     rarity = F.broadcast(counts.groupBy("term").agg(idf))
@@ -330,7 +331,7 @@ def _best_templates(
     )
     hashed = passages.withColumn("passage", F.xxhash64("text"))
     overlap = F.sum(F.col("weight") * F.col("unit"))
-    cosine = overlap / F.max("norm")
+    cosine = F.when((F.count("*") > 1) | (F.max("unit") == 1), overlap / F.max("norm"))
     scored = (
         vectors(_term_frequencies(hashed, "passage"), "passage")
         .join(F.broadcast(unit), "term")

@@ -35,6 +35,7 @@ TREE = [
     ("both/LICENSE-B", "Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", 12),
     ("both/LICENSE-A", "Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", 13),
     ("both/e", "", "CC-BY-NC-4.0", 12),
+    (None, "Mit oder ohne? Mit. Apache!", None, None),
 ]
 
 
