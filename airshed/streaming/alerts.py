@@ -79,4 +79,5 @@ def _peaks(_: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Itera
     so_far = np.maximum.accumulate([worst, *readings.severity], dtype=np.int32)
     state.update((int(hours.max(initial=newest_hour)), int(so_far[-1])))
     is_peak = (readings.severity > so_far[:-1]) | (readings.severity == ALWAYS_NOTIFIED)
-    yield readings.assign(worst=so_far[:-1])[is_peak]
+    if is_peak.any():
+        yield readings.assign(worst=so_far[:-1])[is_peak]
