@@ -155,6 +155,14 @@ def test_neighbour_information_does_not_depend_on_partitioning(spark):
     assert len(estimates) == 1
 
 
+def test_neighbour_information_holds_when_the_sample_of_borders_is_empty(spark, monkeypatch):
+    label = np.random.default_rng(5).integers(30, size=300)
+    rows = hourly_frame(spark, x=label // 4, y=label)
+    found = information(rows, 50)
+    monkeypatch.setattr(strips, "_SAMPLES_PER_STRIP", 0)
+    np.testing.assert_allclose(information(rows, 50), found, rtol=0, atol=1e-10)
+
+
 def test_approximate_quartiles_are_within_a_thousandth_in_rank(spark):
     folder = data_folder("sf0.01")
     series = sql_frame(inputs_sql.SERIES, folder)
