@@ -1,6 +1,7 @@
 """Loading the raw stage from a folder of JSON answers, at once and as they arrive."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -79,3 +80,14 @@ def test_following_the_folder_gives_the_same_after_a_lost_commit(spark, store, l
     options = ["--store", store.root, "--landing", landing, "--max-files", "3"]
     assert main(["follow-files", *options]) == 0
     assert_all_loaded(store, store.table("load_report").read())
+
+
+def test_a_folder_that_is_followed_before_any_file_lands_has_an_empty_report(spark, store, land):
+    Path(landing := land([])).mkdir()
+    job = FileIngest(store, landing)
+    job.start(follow_landed(spark, landing)).awaitTermination()
+    assert job.report().collect() == []
+
+    land(FILES)
+    job.start(follow_landed(spark, landing)).awaitTermination()
+    assert_all_loaded(store, job.report())
