@@ -116,8 +116,7 @@ def hold_contest(
     spark = examples.sparkSession
 
     def enter(candidate: Candidate, data: TrainingSet) -> tuple[Model, tuple]:
-        fit = candidate.fit(data)
-        cv_scores = candidate.cross_validate(data) if cross_validate else {}
+        fit, cv_scores = _fit_and_validate(candidate, data, cross_validate)
         model = replace(fit.model, label=label)
         scores = evaluate(model, examples)
         logger.info("%s: %s", candidate.name, scores)
@@ -164,3 +163,15 @@ def fold_scores(
     schema = """
         model_name string, fold int, fold_rows bigint, r2 double, cv_mean double, cv_std double"""
     return small_table(rows.sparkSession, table, schema)
+
+
+def _fit_and_validate(
+    candidate: Candidate, data: TrainingSet, cross_validate: bool
+) -> tuple[Fit, dict[int, float]]:
+    """A fit to all rows, and R² by fold. MLlib mostly waits for short jobs, so its fits overlap."""
+    if not (cross_validate and isinstance(candidate, OwnModel)):
+        return candidate.fit(data), candidate.cross_validate(data) if cross_validate else {}
+    with ThreadPoolExecutor(1) as beside:
+        fit = beside.submit(inheritable_thread_target(data.rows.sparkSession)(candidate.fit), data)
+        cv_scores = candidate.cross_validate(data)
+    return fit.result(), cv_scores
