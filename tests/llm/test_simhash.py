@@ -98,3 +98,13 @@ def test_dropping_near_duplicates_broadcasts_no_signatures(spark, signature_join
     docs = documents(spark, [(1, "a b c d e"), (2, "A B C D E"), (3, "v w x y z")])
     assert sorted(row.doc_id for row in drop_near_duplicates(docs).collect()) == [1, 3]
     assert ["SortMergeJoin" in join for join in signature_joins] == [True]
+
+
+def test_signatures_are_shuffled_however_generous_the_broadcast_limit(
+    spark, configure, signature_joins
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1g")
+    prints = spark.range(400).selectExpr("id as doc_id", "xxhash64(id div 2) as fingerprint")
+    groups = group_fingerprints(prints).select("doc_id", "component_id")
+    assert sorted(groups.collect()) == [(n, n - n % 2) for n in range(400)]
+    assert ["SortMergeJoin" in join for join in signature_joins] == [True]
