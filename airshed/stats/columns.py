@@ -8,7 +8,7 @@ is collected depends on the number of columns alone.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import astuple, dataclass
 from functools import reduce
 from itertools import batched, cycle
@@ -20,13 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.numbers import finite_sql, list_sql
-from airshed.operators.batches import Batches, as_matrix, map_batches
+from airshed.operators.batches import Batches, as_floats, map_batches
 from airshed.schema import quoted
 
 QUANTILE_BINS = 1024
 
 # Spark reads whole vectors and generates code only for rows of up to a hundred columns.
 _COLUMNS_AT_ONCE = 48
+# Matrices of so many cells stay in a core's cache.
+_CELLS_AT_ONCE = 1 << 16
 # Scales on which a range is cut evenly, in turn. The last copes with values of all magnitudes.
 _LINEAR = "{0} / 2"
 _SCALES = (_LINEAR, _LINEAR, "if({0} = 0, 0, signum({0}) * (ln(abs({0})) + 746))")
@@ -97,6 +99,30 @@ def cells(rows: DataFrame, columns: Sequence[str], **kept: str) -> DataFrame:
     return reduce(DataFrame.union, (stacked(*part) for part in parts))
 
 
+def map_matrices(
+    rows: DataFrame,
+    columns: Sequence[str],
+    function: Callable[[Iterator[np.ndarray]], Batches],
+    schema: str,
+) -> DataFrame:
+    """The rows that a function makes of each task's matrices, in which a missing value is NaN.
+
+    A row crosses to Python as one list, which costs far less than as many separate columns.
+    """
+    width = len(columns)
+
+    def matrices(batches: Batches) -> Iterator[np.ndarray]:
+        for batch in batches:
+            whole = as_floats(batch[0].flatten()).reshape(-1, width)
+            for first in range(0, len(whole), height := _CELLS_AT_ONCE // width + 1):
+                part = whole[first : first + height]
+                yield np.where(np.isinf(part), np.nan, part)
+
+    values = ", ".join(f"double({quoted(name)})" for name in columns)
+    listed = rows.selectExpr(f"array({values}) as list")
+    return map_batches(listed, lambda batches: function(matrices(batches)), schema)
+
+
 def exact_quantiles(
     rows: DataFrame,
     columns: Sequence[str],
@@ -156,15 +182,14 @@ def correlations(
     """
     upper = np.triu_indices(len(columns))
 
-    def products(batches: Batches) -> Batches:
+    def products(matrices: Iterator[np.ndarray]) -> Batches:
         total = np.zeros((len(columns),) * 2)
-        for matrix in map(as_matrix, batches):
+        for matrix in matrices:
             centred = np.where(np.isfinite(matrix), matrix, fill_values) - filled.mean
             total += centred.T @ centred
         yield pa.record_batch({"cell": np.arange(len(upper[0])), "product": total[upper]})
 
-    numbers = rows.selectExpr(*(f"double({quoted(name)})" for name in columns))
-    shares = map_batches(numbers, products, "cell bigint, product double")
+    shares = map_matrices(rows, columns, products, "cell bigint, product double")
     summed = shares.groupBy("cell").sum("product").toArrow().sort_by("cell")[1].to_numpy()
     scatter = np.zeros((len(columns),) * 2)
     scatter[upper] = scatter.T[upper] = summed if len(summed) else 0

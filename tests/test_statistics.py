@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from airshed.plans import inputs_sql, storage
 from airshed.session import materialize
 from airshed.stats import blocks as blocks_module
+from airshed.stats import columns as columns_module
 from airshed.stats import strips
 from airshed.stats.blocks import RowBlocks
 from airshed.stats.columns import Spread, cells, correlations, exact_quantiles
@@ -189,3 +190,35 @@ def test_approximate_distinct_counts_are_within_five_percent(spark):
     found = storage.load_profile_approx(spark, folder).orderBy("load_day").toArrow().to_pandas()
     assert found.iloc[:, :4].equals(exact.iloc[:, :4])
     np.testing.assert_allclose(found.iloc[:, 4:], exact.iloc[:, 4:], rtol=0.05)
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """For each pass over matrices, the columns that it sends to Python and the rows it returns."""
+    seen, original = [], columns_module.map_batches
+
+    def watched(rows, function, schema):
+        result = original(rows, function, schema)
+        seen.append((len(rows.columns), result.count()))
+        return result
+
+    monkeypatch.setattr(columns_module, "map_batches", watched)
+    return seen
+
+
+@pytest.fixture(scope="module")
+def wide(spark):
+    """A matrix with drifting columns and gaps, and its rows in two partitions."""
+    random = np.random.default_rng(6)
+    matrix = random.normal(size=(3000, 60)) + np.linspace(0, 5, 3000)[:, None]
+    matrix[random.random(matrix.shape) < 0.1] = matrix[:2900, 0] = np.nan
+    return matrix, matrix_frame(spark, matrix).repartition(2)
+
+
+def test_correlations_send_each_row_as_one_list(wide, passes):
+    matrix, rows = wide
+    filled = np.nan_to_num(matrix)
+    spread = Spread(np.full(60, 3000), filled.mean(0), filled.var(0), filled.min(0), filled.max(0))
+    found = correlations(rows, rows.columns, np.zeros(60), spread)
+    np.testing.assert_allclose(found, np.corrcoef(filled.T), atol=1e-12)
+    assert passes == [(1, 60 * 61)]
