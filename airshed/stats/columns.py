@@ -1,8 +1,9 @@
 """Statistics of many numeric columns, pooled over all rows. NaN and infinities count as null.
 
-Columns are stacked into rows and grouped by their number, so one small aggregate serves any number
-of them. Each pass reads only the columns that it needs, so the rows should be a stored table. What
-is collected depends on the number of columns alone.
+Where every cell counts, each task sums up its rows as matrices, and Spark merges the tasks' figures
+by column. Where few do, columns are stacked into rows, filtered and grouped by their number. Each
+pass reads only the columns that it needs, so the rows should be a stored table. What is collected
+depends on the number of columns alone.
 """
 
 from __future__ import annotations
@@ -10,13 +11,13 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import astuple, dataclass
-from functools import reduce
-from itertools import batched, cycle
+from functools import partial, reduce
+from itertools import batched, chain, cycle
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.numbers import finite_sql, list_sql
@@ -49,10 +50,15 @@ class Spread:
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> Spread:
-        statistics = [function("value") for function in (F.count, F.avg, F.var_pop, F.min, F.max)]
+        schema = "column bigint, n double, mean double, scatter double, low double, high double"
+        n, mean, alike = F.col("n"), F.col("mean"), Window.partitionBy("column")
+        tasks = map_matrices(rows, columns, _task_spread, schema).where(n > 0)
+        tasks = tasks.withColumn("pooled", F.sum(n * mean).over(alike) / F.sum(n).over(alike))
+        variance = F.sum(F.col("scatter") + n * (mean - F.col("pooled")) ** 2) / F.sum(n)
+        statistics = F.sum(n), F.first("pooled"), variance, F.min("low"), F.max("high")
         table = np.zeros((len(columns), len(statistics)))
-        for column, *found in cells(rows, columns).groupBy("column").agg(*statistics).collect():
-            table[column] = found if found[0] else 0
+        for column, *found in tasks.groupBy("column").agg(*statistics).collect():
+            table[column] = found
         return cls._exact(table[:, 0].astype(np.int64), *table.T[1:])
 
     def filled(self, values: np.ndarray, rows: int) -> Spread:
@@ -143,10 +149,11 @@ def exact_quantiles(
         for place in places[column]
         for rank in (math.floor(place), math.ceil(place))
     }
-    found, scales = {}, cycle(_SCALES)
+    narrowing = (partial(_histograms, scale=scale) for scale in cycle(_SCALES))
+    found, passes = {}, chain([_whole_histograms], narrowing)
     while pending:
         ranges = sorted({bounds for bounds, _ in pending.values()})
-        histograms = _histograms(rows, columns, ranges, next(scales), bins)
+        histograms = next(passes)(rows, columns, ranges, bins)
         for target, (bounds, rank) in list(pending.items()):
             counts, lows, highs = histograms[bounds]
             at = np.searchsorted(counts.cumsum(), rank, "right")
@@ -197,8 +204,52 @@ def correlations(
     return np.clip(scatter / np.outer(size, size), -1.0, 1.0)
 
 
+def _task_spread(matrices: Iterator[np.ndarray]) -> Batches:
+    """Each column's count, mean, squared deviations and extremes (Chan and others, 1979)."""
+    n, mean, scatter, low, high = 0.0, 0.0, 0.0, np.inf, -np.inf
+    with np.errstate(all="ignore"):
+        for matrix in matrices:
+            known = ~np.isnan(matrix)
+            count = known.sum(axis=0)
+            centre = np.where(known, matrix, 0).sum(axis=0) / np.maximum(count, 1)
+            offsets = np.where(known, matrix - centre, 0)
+            shift, share = centre - mean, count / np.maximum(n + count, 1)
+            scatter = scatter + np.einsum("ij,ij->j", offsets, offsets) + n * share * shift * shift
+            n, mean = n + count, mean + share * shift
+            low, high = np.fmin(low, np.fmin.reduce(matrix)), np.fmax(high, np.fmax.reduce(matrix))
+    if np.any(n):
+        figures = {"n": n, "mean": mean, "scatter": scatter, "low": low, "high": high}
+        yield pa.record_batch({"column": np.arange(len(n))} | figures)
+
+
+def _whole_histograms(
+    rows: DataFrame, columns: Sequence[str], ranges: Sequence[_Range], bins: int
+) -> dict[_Range, np.ndarray]:
+    """:func:`_histograms` on a linear scale, for ranges that hold all values of their columns."""
+    numbers, lows, highs = map(np.array, zip(*ranges, strict=True))
+    spans, first_cells = highs / 2 - lows / 2, np.arange(len(ranges)) * (bins + 1)
+    spans[spans == 0] = 1
+
+    def count(matrices: Iterator[np.ndarray]) -> Batches:
+        n, low, high = np.repeat([[0], [np.inf], [-np.inf]], len(spans) * (bins + 1), axis=1)
+        for matrix in matrices:
+            known, places = ~np.isnan(matrix), np.floor((matrix / 2 - lows / 2) / spans * bins)
+            cell, values = (places + first_cells)[known].astype(np.intp), matrix[known]
+            np.add.at(n, cell, 1.0)
+            np.minimum.at(low, cell, values)
+            np.maximum.at(high, cell, values)
+        used = np.flatnonzero(n)
+        parts = *np.divmod(used, bins + 1), n[used], low[used], high[used]
+        yield pa.record_batch(list(parts), ["column", "bin", "n", "low", "high"])
+
+    schema = "column bigint, bin bigint, n double, low double, high double"
+    tasks = map_matrices(rows, [columns[number] for number in numbers], count, schema)
+    totals = F.sum("n"), F.min("low"), F.max("high")
+    return _by_range(ranges, tasks.groupBy("column", "bin").agg(*totals))
+
+
 def _histograms(
-    rows: DataFrame, columns: Sequence[str], ranges: Sequence[_Range], scale: str, bins: int
+    rows: DataFrame, columns: Sequence[str], ranges: Sequence[_Range], bins: int, scale: str
 ) -> dict[_Range, np.ndarray]:
     """The counts, least and greatest values of each range's bins. Its top value is a bin apart."""
     numbers, lows, highs = zip(*ranges, strict=True)
@@ -211,9 +262,12 @@ def _histograms(
         .where("value between low and high")
         .groupBy("column", F.expr(f"if(value = high, {bins + 1}, {within}) as bin"))
         .agg(F.count("*"), F.min("value"), F.max("value"))
-        .toArrow()
-        .sort_by([("column", "ascending"), ("bin", "ascending")])
     )
-    owner, _, *parts = (column.to_numpy() for column in counted.columns)
+    return _by_range(ranges, counted)
+
+
+def _by_range(ranges: Sequence[_Range], counted: DataFrame) -> dict[_Range, np.ndarray]:
+    ordered = counted.toArrow().sort_by([("column", "ascending"), ("bin", "ascending")])
+    owner, _, *parts = (column.to_numpy() for column in ordered.columns)
     histograms = np.split(np.array(parts), np.flatnonzero(np.diff(owner)) + 1, axis=1)
     return dict(zip(ranges, histograms, strict=True))

@@ -222,3 +222,14 @@ def test_correlations_send_each_row_as_one_list(wide, passes):
     found = correlations(rows, rows.columns, np.zeros(60), spread)
     np.testing.assert_allclose(found, np.corrcoef(filled.T), atol=1e-12)
     assert passes == [(1, 60 * 61)]
+
+
+def test_a_task_hands_on_one_row_per_column_or_bin_and_not_one_per_cell(wide, passes):
+    matrix, rows = wide
+    spread = Spread.of(rows, rows.columns)
+    np.testing.assert_allclose(spread.mean, np.nanmean(matrix, 0), rtol=1e-12)
+    np.testing.assert_allclose(spread.variance, np.nanvar(matrix, 0), rtol=1e-12)
+    assert passes == [(1, 2 * 60)]
+    medians = exact_quantiles(rows, rows.columns, [0.5], spread, bins=16)[:, 0]
+    np.testing.assert_array_equal(medians, np.nanmedian(matrix, 0))
+    assert 60 < passes[1][1] <= 2 * 60 * 17
