@@ -13,7 +13,7 @@ from airshed.stats import strips
 from airshed.stats.blocks import RowBlocks
 from airshed.stats.columns import Spread, cells, correlations, exact_quantiles
 from airshed.stats.draws import uniform
-from airshed.stats.information import neighbour_information
+from airshed.stats.information import binned_information, neighbour_information
 from airshed.stats.moments import Moments
 from airshed.stats.neighbours import NeighbourIndex, closer_than, digamma
 from tests.brute_force import neighbour_estimate
@@ -233,3 +233,13 @@ def test_a_task_hands_on_one_row_per_column_or_bin_and_not_one_per_cell(wide, pa
     medians = exact_quantiles(rows, rows.columns, [0.5], spread, bins=16)[:, 0]
     np.testing.assert_array_equal(medians, np.nanmedian(matrix, 0))
     assert 60 < passes[1][1] <= 2 * 60 * 17
+
+
+def test_joint_histograms_are_counted_within_the_tasks(spark, passes):
+    numbers = np.arange(4000)
+    rows = matrix_frame(spark, np.column_stack([numbers % 2, numbers % 5, numbers % 4])).coalesce(1)
+    spread = Spread.of(rows, rows.columns)
+    passes.clear()
+    found = binned_information(rows, rows.columns, spread.mean, spread)
+    np.testing.assert_allclose(found, [np.log(2), 0], atol=1e-12)
+    assert passes == [(1, 4 + 20)]
