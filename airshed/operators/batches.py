@@ -37,6 +37,7 @@ def map_groups(
     order: Sequence[str],
     function: Callable[[pa.RecordBatch, np.ndarray], Batches],
     schema: StructType | str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Call ``function(batch, starts)`` on batches of whole, sorted groups.
 
@@ -49,7 +50,12 @@ def map_groups(
         for batch in _whole_groups(batches, key):
             yield from function(batch, _group_starts(batch, key))
 
-    return map_batches(rows.repartition(*key).sortWithinPartitions(*key, *order), run, schema)
+    return map_batches(deal(rows, key, tasks).sortWithinPartitions(*key, *order), run, schema)
+
+
+def deal(rows: DataFrame, key: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Shuffle rows by key to so many tasks, by default to as many as Spark sees fit."""
+    return rows.repartition(tasks, *key) if tasks else rows.repartition(*key)
 
 
 def map_each_group(

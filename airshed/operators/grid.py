@@ -73,11 +73,11 @@ def _reading(measure: str) -> str:
 
 def _with_nearest_readings(hours: Histories) -> Histories:
     """They are found before the gaps get rows, since all hours of a gap share the same ones."""
-    last = {f"_last_{name}": F.expr(_reading(name)) for name in MEASURES}
+    last = {f"_last_{name}": _reading(name) for name in MEASURES}
     following = {
-        f"_next_{name}": F.expr(_reading(name)) for name in MEASURES if name not in CARRIED_MEASURES
+        f"_next_{name}": _reading(name) for name in MEASURES if name not in CARRIED_MEASURES
     }
-    return hours.with_later_min(_next_hour=F.col("_hour"), **following).with_earlier_max(**last)
+    return hours.with_nearest(last, {"_next_hour": "_hour"} | following)
 
 
 def _fill_in(observed: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import clock_seconds
-from airshed.operators.batches import map_groups
+from airshed.operators.batches import deal, map_groups
 from airshed.operators.ranking import (
     SEGMENT_ROWS_SETTING,
     keep_first,
@@ -34,6 +34,9 @@ SEGMENT = "_segment"
 BORROWED = "_borrowed"
 SEGMENT_KEY = (STATION, SEGMENT)
 
+# Rows grow several times wider after their shuffle. So many still sort without spilling.
+TASK_ROWS = 250_000
+
 _SKETCH_ACCURACY = 2000
 
 
@@ -46,11 +49,13 @@ class Histories:
         segmented: Rows of the other stations, with their position in the station and their
             segment; None if there is no such station.
         segment_rows: The most rows of one station that a task has to hold.
+        tasks: How many tasks share the whole stations; None if the session's number is enough.
     """
 
     whole: DataFrame
     segmented: DataFrame | None
     segment_rows: int
+    tasks: int | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, prefer: Sequence[str | Column] = ()) -> Histories:
@@ -60,22 +65,29 @@ class Histories:
         def unique(part: DataFrame) -> DataFrame:
             return keep_first(part, KEY, prefer) if prefer else part
 
-        with cached(oversized_groups(rows, [STATION])) as counted:
-            if counted.isEmpty():
-                return cls(unique(rows.repartition(STATION)), None, size)
-            busy = materialize(counted)
+        def laid_out(whole: DataFrame, segmented: DataFrame | None = None) -> Histories:
+            needed = (total or 0) // TASK_ROWS + 1
+            usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            tasks = needed if needed > usual else None
+            return cls(unique(deal(whole, [STATION], tasks)), segmented, size, tasks)
+
+        with cached(rows.groupBy(STATION).count()) as counted:
+            total, most = counted.agg(F.sum("count"), F.max("count")).first()
+            if (most or 0) <= size:
+                return laid_out(rows)
+            busy = materialize(counted.where(F.col("count") > size).select(STATION))
 
         ordinary = rows.join(busy, STATION, "left_anti")
         series = rows.join(busy, STATION, "left_semi")
         if prefer:
             series = materialize(unique(series))
             if oversized_groups(series, [STATION]).isEmpty():
-                return cls(unique(ordinary.unionByName(series).repartition(STATION)), None, size)
+                return laid_out(ordinary.unionByName(series))
 
         dated = series.withColumn("_day", F.col(TIME).cast("date"))
         numbered = number_by_slice(dated, [STATION], "_day", [TIME], POSITION)
         segmented = numbered.withColumn(SEGMENT, F.expr(f"{POSITION} div {size}"))
-        return cls(unique(ordinary.repartition(STATION)), materialize(segmented), size)
+        return laid_out(ordinary, materialize(segmented))
 
     @classmethod
     def current(cls, rows: DataFrame) -> Histories:
@@ -169,6 +181,24 @@ class Histories:
         """For each named value, add its least among all later rows of the station."""
         return self._with_extremes(values, F.min, F.least, F.desc)
 
+    def with_nearest(self, earlier: Mapping[str, str], later: Mapping[str, str]) -> Histories:
+        """For named SQL values that rise with time, add the nearest known before or after each row.
+
+        Whole stations need no sort against time for this, as they would for :meth:`with_later_min`.
+        """
+        along = f"over (partition by {STATION} order by {TIME})"
+        nearest = [
+            f"{shift}({value}) ignore nulls {along} as {name}"
+            for shift, values in (("lead", later), ("lag", earlier))
+            for name, value in values.items()
+        ]
+
+        def on_segments(_: DataFrame) -> DataFrame:
+            before, after = ({name: F.expr(of[name]) for name in of} for of in (earlier, later))
+            return self.with_later_min(**after).with_earlier_max(**before).segmented
+
+        return self.transform(lambda rows: rows.selectExpr("*", *nearest), on_segments)
+
     def with_quantiles(self, values: Mapping[str, str], shares: Sequence[float]) -> Histories:
         """For each named SQL value, add the list of its exact quantiles within the station."""
         listed = ", ".join(f"{share}d" for share in shares)
@@ -191,7 +221,7 @@ class Histories:
 
     def summarize(self, function: Callable, schema: str) -> DataFrame:
         """Run a :func:`map_groups` function over every whole station and every segment."""
-        summaries = map_groups(self.whole, [STATION], [TIME], function, schema)
+        summaries = map_groups(self.whole, [STATION], [TIME], function, schema, self.tasks)
         if self.segmented is None:
             return summaries
         return summaries.union(map_groups(self.segmented, SEGMENT_KEY, [TIME], function, schema))

@@ -104,14 +104,15 @@ def add_trailing(histories: Histories, features: Sequence[Trailing]) -> Historie
     def on_segment(segment: pa.RecordBatch) -> Batches:
         yield _derive_own_rows(segment, features)
 
+    def on_whole(rows: DataFrame) -> DataFrame:
+        schema = _extended(rows, features)
+        return map_groups(rows, [STATION], [TIME], on_stations, schema, histories.tasks)
+
     def on_segments(rows: DataFrame) -> DataFrame:
         context = _with_context(histories, features)
         return map_each_group(context, SEGMENT_KEY, [TIME], on_segment, _extended(rows, features))
 
-    return histories.transform(
-        lambda rows: map_groups(rows, [STATION], [TIME], on_stations, _extended(rows, features)),
-        on_segments,
-    )
+    return histories.transform(on_whole, on_segments)
 
 
 def fill_gaps(histories: Histories, features: Sequence[Trailing] = ()) -> Histories:
@@ -145,7 +146,8 @@ def _fill_histories(
             yield _fill(pa.concat_batches([seed, own]), _ONE_GROUP, wanted)
 
     def on_whole(rows: DataFrame) -> DataFrame:
-        return map_groups(rows, [STATION], [TIME], on_stations, _extended(rows, features))
+        schema = _extended(rows, features)
+        return map_groups(rows, [STATION], [TIME], on_stations, schema, histories.tasks)
 
     def on_segments(rows: DataFrame) -> DataFrame:
         context = _with_context(histories, features)

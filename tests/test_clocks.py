@@ -98,3 +98,8 @@ def test_every_exported_line_converts_as_python_does(spark):
         expected.append((line, station, zone and name, bool(time.tzinfo), wall, utc))
     assert any(row[3] for row in expected)
     assert station_clock_conversion(spark, folder).orderBy("line_id").collect() == expected
+
+
+def test_no_sort_carries_the_nearest_readings(spark):
+    plan = final_plan(hourly_grid(table(spark, "observations", loads(ozone=[1.0, 2.0]))))
+    assert plan.split("Exchange")[0].count("Sort [") == 2

@@ -187,3 +187,14 @@ def test_relative_change_around_zeros_and_gaps():
     with np.errstate(all="ignore"):
         changes = trail([1, 0, 0, 5, None, 10]).relative_change(1)
     np.testing.assert_array_equal(changes, [NAN, -1, NAN, 0, 0, 1])
+
+
+def test_tasks_grow_with_the_rows_and_still_share_one_shuffle(spark, monkeypatch):
+    log = [load for station in range(40) for load in loads(station, ozone=[1.0, None, 3.0])]
+    rows = table(spark, "observations", log)
+    expected = fill_gaps(Histories.current(rows), FEATURES).rows()
+    monkeypatch.setattr("airshed.operators.histories.TASK_ROWS", 10)
+    filled = fill_gaps(Histories.current(rows), FEATURES).rows()
+    assert final_plan(filled).count("Exchange") == 1
+    assert filled.rdd.getNumPartitions() == 13
+    assert_same_rows(filled, expected)
