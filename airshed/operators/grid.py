@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.clock import add_hours, clock_seconds, start_of_hour
 from airshed.operators.histories import Histories
+from airshed.operators.trailing import add_hour_statistics
 from airshed.schema import KEY, LOAD_ORDER, MEASURES, STATION, TIME, TRACKED_MEASURES
 
 FRAME_HOURS = (24,)
@@ -25,24 +26,38 @@ def hourly_grid(rows: DataFrame, frame_hours: Sequence[int] = FRAME_HOURS) -> Da
     """
     hours = _with_nearest_readings(_hourly_readings(rows)).transform(_fill_in)
     readings = {measure: f"_read_{measure}" for measure in TRACKED_MEASURES}
-    rolled = rolling_hours(hours, frame_hours, readings)
+    rolled = rolling_hours(hours, frame_hours, readings, vectorized=False)
     statistics = [name for name in rolled.columns if name not in hours.columns]
     return rolled.rows().select(*KEY, "is_observed", *MEASURES, *statistics)
 
 
 def rolling_hours(
-    histories: Histories, frame_hours: Sequence[int], measures: Mapping[str, str]
+    histories: Histories,
+    frame_hours: Sequence[int],
+    measures: Mapping[str, str],
+    vectorized: bool = True,
 ) -> Histories:
     """Add ``<name>_roll_<n>h`` and ``<name>_std_<n>h`` for each named column and frame length.
 
     They are the mean and sample deviation over the last n hours. Unlike a frame of n rows, such a
     frame does not reach across an outage.
 
+    Args:
+        vectorized: Derive all frames in one pass over arrays. Otherwise they are Spark windows,
+            which give the same values, cost more for each, and keep the rows in the JVM.
+
     Raises:
         ValueError: If there is no frame, or one of less than an hour.
     """
     if min(frame_hours, default=0) < 1:
         raise ValueError("a frame covers at least one hour")
+    if vectorized:
+        frames = {
+            (f"{name}_roll_{hours}h", f"{name}_std_{hours}h"): (column, hours)
+            for hours in frame_hours
+            for name, column in measures.items()
+        }
+        return add_hour_statistics(histories, frames)
 
     def statistics(hours: int, frame: WindowSpec) -> dict[str, Column]:
         return {

@@ -32,6 +32,7 @@ from airshed.session import cached, materialize
 POSITION = "_position"
 SEGMENT = "_segment"
 BORROWED = "_borrowed"
+SECONDS = "_seconds"
 SEGMENT_KEY = (STATION, SEGMENT)
 
 # Rows grow several times wider after their shuffle. So many still sort without spilling.
@@ -161,17 +162,24 @@ class Histories:
         """Add ``columns(length, frame)`` for frames of the rows less than so many hours back."""
 
         def framed(rows: DataFrame, *key: str) -> DataFrame:
-            along, added = Window.partitionBy(*key).orderBy("_seconds"), {}
+            along, added = Window.partitionBy(*key).orderBy(SECONDS), {}
             for hours in lengths:
                 added |= columns(hours, along.rangeBetween(1 - hours * 3600, 0))
-            timed = rows.withColumn("_seconds", clock_seconds(F.col(TIME)))
-            return timed.withColumns(added).drop("_seconds")
+            return rows.withColumns(added)
+
+        return self.along_clock(max(lengths), framed)
+
+    def along_clock(self, reach_hours: int, work: Callable[..., DataFrame]) -> Histories:
+        """Apply ``work(rows, *key)``, which looks back so many hours by ``SECONDS`` in each key."""
+
+        def timed(rows: DataFrame, *key: str) -> DataFrame:
+            return work(rows.withColumn(SECONDS, clock_seconds(F.col(TIME))), *key).drop(SECONDS)
 
         def on_spans(rows: DataFrame) -> DataFrame:
-            spans = framed(overlapping_spans(rows, max(lengths)), *SPAN_KEY)
+            spans = timed(overlapping_spans(rows, reach_hours), *SPAN_KEY)
             return spans.where(~F.col(LENT)).drop(SPAN, LENT)
 
-        return self.transform(lambda rows: framed(rows, STATION), on_spans)
+        return self.transform(lambda rows: timed(rows, STATION), on_spans)
 
     def with_earlier_max(self, **values: Column) -> Histories:
         """For each named value, add its greatest among all earlier rows of the station."""

@@ -9,7 +9,7 @@ sorts the histories, and each task derives all columns in one vectorized pass.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from airshed.operators.batches import Batches, as_floats, map_each_group, map_groups
-from airshed.operators.histories import BORROWED, SEGMENT, SEGMENT_KEY, Histories
+from airshed.operators.histories import BORROWED, SECONDS, SEGMENT, SEGMENT_KEY, Histories
 from airshed.operators.ranking import newest_rows
 from airshed.schema import STATION, TIME
 
@@ -129,6 +129,59 @@ def newest_filled(histories: Histories, count: int, features: Sequence[Trailing]
     return ends.transform(_unchanged, lambda rows: newest_rows(rows, count).drop("recency")).rows()
 
 
+def add_hour_statistics(
+    histories: Histories, frames: Mapping[tuple[str, str], tuple[str, int]]
+) -> Histories:
+    """Append means and sample deviations over the rows less than so many hours back.
+
+    Args:
+        frames: By the names of a mean and a deviation, their column and hours.
+    """
+    added = [name for names in frames for name in names]
+
+    def derive(batch: pa.RecordBatch, starts: np.ndarray) -> Batches:
+        seconds, (age, _) = batch[SECONDS].to_numpy(), _places(len(batch), starts)
+        lengths = {hours for _, hours in frames.values()}
+        bounds = {hours: _frame_bounds(seconds, age, hours * 3600) for hours in lengths}
+        columns = dict(zip(batch.schema.names, batch.columns, strict=True))
+        for names, (measure, hours) in frames.items():
+            columns |= zip(names, _frame_moments(batch[measure], *bounds[hours]), strict=True)
+        yield pa.record_batch(columns)
+
+    def framed(rows: DataFrame, *key: str) -> DataFrame:
+        fields = {field.name: field for field in rows.schema.toNullable()}
+        fields |= {name: StructField(name, DoubleType()) for name in added}
+        schema = StructType(list(fields.values()))
+        return map_groups(rows, key, [TIME], derive, schema, histories.tasks)
+
+    return histories.along_clock(max((hours for _, hours in frames.values()), default=0), framed)
+
+
+def _frame_bounds(seconds: np.ndarray, age: np.ndarray, length: int) -> list[np.ndarray]:
+    """Where each row's frame starts and ends. Histories are laid a whole frame apart for this."""
+    clock = np.where(age > 0, np.diff(seconds, prepend=0), length).cumsum()
+    return [np.searchsorted(clock, moment, "right") for moment in (clock - length, clock)]
+
+
+def _frame_moments(column: pa.Array, starts: np.ndarray, ends: np.ndarray) -> list[pa.Array]:
+    """The mean and sample deviation within each frame, by the updates of Welford (1962)."""
+    known = column.is_valid().to_numpy(zero_copy_only=False)
+    values = np.where(known, as_floats(column), 0.0)
+    count, total, mean, scatter = np.zeros((4, len(column)))
+    with np.errstate(all="ignore"):
+        for step in range((ends - starts).max(initial=0)):
+            counts = (starts + step < ends) & known.take(starts + step, mode="clip")
+            value = np.where(counts, values.take(starts + step, mode="clip"), 0.0)
+            count += counts
+            total += value
+            shift = np.where(counts, value - mean, 0.0)
+            move = shift / np.maximum(count, 1)
+            mean += move
+            scatter += shift * (shift - move)
+        deviation = np.sqrt(scatter / (count - 1))
+        return [pa.array(total / count, mask=count < 1), pa.array(deviation, mask=count < 2)]
+
+
 def _unchanged[T](value: T) -> T:
     return value
 

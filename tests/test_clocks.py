@@ -103,3 +103,16 @@ def test_every_exported_line_converts_as_python_does(spark):
 def test_no_sort_carries_the_nearest_readings(spark):
     plan = final_plan(hourly_grid(table(spark, "observations", loads(ozone=[1.0, 2.0]))))
     assert plan.split("Exchange")[0].count("Sort [") == 2
+
+
+def test_vectorized_hour_frames_equal_windows_to_the_last_bit(spark, either_layout):
+    draw, log = random.Random(1), []
+    for station in (1, 2, 3):
+        for at in {draw.randrange(200) / 4 + draw.choice([0, 0.0001]) for _ in range(20 * station)}:
+            log += loads(station, at, len(log), ozone=[draw.choice([None, 0.1, draw.random()])])
+    histories = Histories.current(table(spark, "observations", log)).select("ozone")
+    found = rolling_hours(histories, [1, 24], {"o3": "ozone"}).rows()
+    expected = rolling_hours(histories, [1, 24], {"o3": "ozone"}, vectorized=False).rows()
+    assert "stddev" not in final_plan(found)
+    assert found.dtypes == expected.dtypes
+    assert sorted(found.collect()) == sorted(expected.collect())
