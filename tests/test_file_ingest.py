@@ -91,3 +91,31 @@ def test_a_folder_that_is_followed_before_any_file_lands_has_an_empty_report(spa
     land(FILES)
     job.start(follow_landed(spark, landing)).awaitTermination()
     assert_all_loaded(store, job.report())
+
+
+@pytest.fixture
+def many_stations(spark, tmp_path, configure):
+    """A folder with a made-up answer for each of many stations, and their number."""
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    count = 40 + 30 * spark.sparkContext.defaultParallelism
+    for station in range(count):
+        (folder := tmp_path / "many" / "air" / str(station)).mkdir(parents=True)
+        (folder / f"{station}.json").write_text(body(AIR, [0]))
+    return str(tmp_path / "many"), count
+
+
+def largest_stage(spark, job_group):
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    return max(stage.numTasks for stage in stages if stage)
+
+
+def test_a_stream_lists_and_reads_many_files_in_few_tasks(spark, many_stations, tmp_path):
+    (folder, count), seen = many_stations, []
+    writer = follow_landed(spark, folder).writeStream.trigger(availableNow=True)
+    writer = writer.foreachBatch(lambda batch, _: seen.extend(batch.select("fetch_id").collect()))
+    stream = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
+    stream.awaitTermination()
+    assert sorted(seen) == [(fetch,) for fetch in range(count)]
+    assert largest_stage(spark, str(stream.runId)) <= 2 * spark.sparkContext.defaultParallelism
