@@ -7,7 +7,7 @@ import pytest
 
 from airshed.cli import main
 from airshed.jobs.ingest import run_file_ingest
-from airshed.sources.landing import follow_landed
+from airshed.sources.landing import follow_landed, read_landed
 from airshed.sources.payloads import AIR, WEATHER
 from airshed.streaming.ingest import FileIngest
 from tests.support import body, hour, values
@@ -119,3 +119,10 @@ def test_a_stream_lists_and_reads_many_files_in_few_tasks(spark, many_stations,
     stream.awaitTermination()
     assert sorted(seen) == [(fetch,) for fetch in range(count)]
     assert largest_stage(spark, str(stream.runId)) <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_a_load_reads_many_files_in_few_tasks(spark, many_stations):
+    folder, count = many_stations
+    landed = read_landed(spark, folder)
+    assert values(landed, "fetch_id", "fetch_id") == list(range(count))
+    assert landed.rdd.getNumPartitions() < count / 4
