@@ -243,3 +243,13 @@ def test_joint_histograms_are_counted_within_the_tasks(spark, passes):
     found = binned_information(rows, rows.columns, spread.mean, spread)
     np.testing.assert_allclose(found, [np.log(2), 0], atol=1e-12)
     assert passes == [(1, 4 + 20)]
+
+
+def test_features_with_many_points_take_turns_and_free_their_shuffles(spark, monkeypatch):
+    a, b, c, noise = np.random.default_rng(7).normal(size=(4, 300))
+    rows, freed = hourly_frame(spark, a=a, b=b, c=c, y=a + c + noise), []
+    at_once = information(rows, 100)
+    monkeypatch.setattr(strips, "MAX_POINTS", 600)
+    monkeypatch.setattr("airshed.stats.information.free_shuffle_files", freed.append)
+    np.testing.assert_allclose(information(rows, 100), at_once, rtol=0, atol=1e-10)
+    assert len(freed) == 1
