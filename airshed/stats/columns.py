@@ -1,7 +1,7 @@
 """Statistics of many numeric columns, pooled over all rows. NaN and infinities count as null.
 
-Where every cell counts, each task sums up its rows as matrices, and Spark merges the tasks' figures
-by column. Where few do, columns are stacked into rows, filtered and grouped by their number. Each
+Columns are stacked into rows and grouped by their number. Where every cell of a wide table counts,
+each task instead sums up its rows as matrices, and Spark merges the tasks' figures by column. Each
 pass reads only the columns that it needs, so the rows should be a stored table. What is collected
 depends on the number of columns alone.
 """
@@ -50,15 +50,10 @@ class Spread:
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> Spread:
-        schema = "column bigint, n double, mean double, scatter double, low double, high double"
-        n, mean, alike = F.col("n"), F.col("mean"), Window.partitionBy("column")
-        tasks = map_matrices(rows, columns, _task_spread, schema).where(n > 0)
-        tasks = tasks.withColumn("pooled", F.sum(n * mean).over(alike) / F.sum(n).over(alike))
-        variance = F.sum(F.col("scatter") + n * (mean - F.col("pooled")) ** 2) / F.sum(n)
-        statistics = F.sum(n), F.first("pooled"), variance, F.min("low"), F.max("high")
-        table = np.zeros((len(columns), len(statistics)))
-        for column, *found in tasks.groupBy("column").agg(*statistics).collect():
-            table[column] = found
+        figures = (_wide_spread if _is_wide(columns) else _narrow_spread)(rows, columns)
+        table = np.zeros((len(columns), len(figures.columns) - 1))
+        for column, *found in figures.collect():
+            table[column] = found if found[0] else 0
         return cls._exact(table[:, 0].astype(np.int64), *table.T[1:])
 
     def filled(self, values: np.ndarray, rows: int) -> Spread:
@@ -150,7 +145,7 @@ def exact_quantiles(
         for rank in (math.floor(place), math.ceil(place))
     }
     narrowing = (partial(_histograms, scale=scale) for scale in cycle(_SCALES))
-    found, passes = {}, chain([_whole_histograms], narrowing)
+    found, passes = {}, chain([_whole_histograms] if _is_wide(columns) else [], narrowing)
     while pending:
         ranges = sorted({bounds for bounds, _ in pending.values()})
         histograms = next(passes)(rows, columns, ranges, bins)
@@ -204,6 +199,26 @@ def correlations(
     return np.clip(scatter / np.outer(size, size), -1.0, 1.0)
 
 
+def _is_wide(columns: Sequence[str]) -> bool:
+    """Whether :func:`cells` would need several scans."""
+    return len(columns) > _COLUMNS_AT_ONCE
+
+
+def _narrow_spread(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    statistics = [function("value") for function in (F.count, F.avg, F.var_pop, F.min, F.max)]
+    return cells(rows, columns).groupBy("column").agg(*statistics)
+
+
+def _wide_spread(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    schema = "column bigint, n double, mean double, scatter double, low double, high double"
+    n, mean, alike = F.col("n"), F.col("mean"), Window.partitionBy("column")
+    tasks = map_matrices(rows, columns, _task_spread, schema).where(n > 0)
+    tasks = tasks.withColumn("pooled", F.sum(n * mean).over(alike) / F.sum(n).over(alike))
+    variance = F.sum(F.col("scatter") + n * (mean - F.col("pooled")) ** 2) / F.sum(n)
+    statistics = F.sum(n), F.first("pooled"), variance, F.min("low"), F.max("high")
+    return tasks.groupBy("column").agg(*statistics)
+
+
 def _task_spread(matrices: Iterator[np.ndarray]) -> Batches:
     """Each column's count, mean, squared deviations and extremes (Chan and others, 1979)."""
     n, mean, scatter, low, high = 0.0, 0.0, 0.0, np.inf, -np.inf

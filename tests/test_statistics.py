@@ -253,3 +253,16 @@ def test_features_with_many_points_take_turns_and_free_their_shuffles(spark, mon
     monkeypatch.setattr("airshed.stats.information.free_shuffle_files", freed.append)
     np.testing.assert_allclose(information(rows, 100), at_once, rtol=0, atol=1e-10)
     assert len(freed) == 1
+
+
+def test_wide_and_narrow_tables_give_the_same_statistics(spark):
+    normal = np.random.default_rng(8).normal(size=500)
+    gappy = np.where(np.arange(500) % 9 == 0, np.inf, normal)
+    columns = [gappy, normal + 1e9, 2.0 ** (90 * normal), np.full(500, 0.1), np.full(500, np.nan)]
+    rows = matrix_frame(spark, np.column_stack(columns)).repartition(3)
+    few, many = rows.columns, rows.columns * 10
+    narrow, broad = Spread.of(rows, few), Spread.of(rows, many)
+    for name, expected in vars(narrow).items():
+        np.testing.assert_allclose(getattr(broad, name)[:5], expected, rtol=1e-6)
+    quantiles = [exact_quantiles(rows, names, [0.25, 0.5])[:5] for names in (few, many)]
+    np.testing.assert_array_equal(*quantiles)
