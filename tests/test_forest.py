@@ -97,3 +97,29 @@ def test_the_full_forest_predicts_held_out_hours(spark):
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     assert r2(test.us_aqi, test.prediction) > 0.8
     assert rows.prediction.between(train.us_aqi.min(), train.us_aqi.max()).all()
+
+
+def test_finished_waves_give_their_disk_space_back(data, monkeypatch):
+    freed = []
+    monkeypatch.setattr(forest_module, "_WAVE_TREES", 2)
+    monkeypatch.setattr(forest_module, "_WAVE_ROWS", 0)
+    monkeypatch.setattr(forest_module, "_ROWS_ON_DISK", 2 * data.blocks.row_count)
+    monkeypatch.setattr(forest_module, "free_shuffle_files", freed.append)
+    SMALL.fit(data)
+    assert len(freed) == 3
+
+
+def test_a_partition_sends_each_node_one_parcel_and_not_one_per_block(
+    spark, inputs, configure, monkeypatch
+):
+    parcels, finish = [], forest_module.map_each_group
+
+    def watched(rows, *arguments):
+        parcels.append(rows.count())
+        return finish(rows, *arguments)
+
+    monkeypatch.setattr(forest_module, "map_each_group", watched)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    with training_set(spark, 10.0 * (inputs[:, 0] > 20), x=inputs[:, 0]) as data:
+        assert SMALL.fit(data).model.predict(np.array([[20.0], [21.0]])).tolist() == [0, 10]
+    assert parcels == [2 * SMALL.trees]
