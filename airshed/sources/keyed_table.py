@@ -45,6 +45,8 @@ class KeyedTable:
             that only one batch holds are then read without a shuffle.
         station_buckets: Also partition by a hash of the station, for :meth:`read_stations`.
         varied: Columns whose values seldom repeat, for which writing tries no dictionary.
+        gathered: Shuffle each partition's rows together, to write few files. Wide rows that come
+            from well-sized tasks are cheaper to write where they are.
     """
 
     def __init__(
@@ -56,9 +58,10 @@ class KeyedTable:
         monthly: bool = False,
         station_buckets: int = 0,
         varied: Collection[str] = (),
+        gathered: bool = True,
     ):
         self.spark, self.path = spark, path
-        self.key, self.version, self.monthly = key, version, monthly
+        self.key, self.version, self.monthly, self.gathered = key, version, monthly, gathered
         self._options = {f"parquet.enable.dictionary#{name}": "false" for name in varied}
         self._partitions = {_PERIOD: month_number(TIME)} if monthly else {}
         if station_buckets:
@@ -133,6 +136,12 @@ class KeyedTable:
             return None
         return self._winners(earlier, lambda period: months is None or period in months)
 
+    def read_all_before(self, label: str, months: Collection[int]) -> DataFrame | None:
+        """:meth:`read_before` with the losers too, for callers that shuffle the rows anyway."""
+        if not (earlier := self._live(self._batch_of(label))):
+            return None
+        return self._winners(earlier, lambda period: period in months, lambda rows, *_: rows)
+
     def read_write(self, label: str) -> DataFrame:
         """The rows that a labelled write brought."""
         return self._winners((self._batch_of(label),))
@@ -163,7 +172,8 @@ class KeyedTable:
             raise LayoutError(f"{self.path} is partitioned by columns named {sorted(taken)}")
         writer = rows.write
         if names := list(self._partitions):
-            placed = rows.withColumns(self._partitions).hint("rebalance", *names)
+            placed = rows.withColumns(self._partitions)
+            placed = placed.hint("rebalance", *names) if self.gathered else placed
             writer = placed.sortWithinPartitions(*names, *self.key).write.partitionBy(*names)
         number = int(max(self._names(), default="0")[:_DIGITS]) + 1
         folder = self._folder(f"{number:0{_DIGITS}d}.{mode}.{label}".rstrip("."))

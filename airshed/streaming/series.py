@@ -87,32 +87,37 @@ class RollingFeatures(SeriesUpsert):
 
     def __init__(self, store: Store):
         super().__init__(store)
-        self.features = store.table(self.name, KEY, monthly=True)
+        self.features = store.table(self.name, KEY, monthly=True, gathered=False)
         self.month_sizes = store.table(f"{self.name}_months", [STATION, "month"])
 
     def update(self, batch: DataFrame, label: str) -> None:
         super().update(batch, label)
-        changed = self.series.read_write(label).select(*KEY, F.lit(1).alias("changed"))
-        spans = changed.groupBy(STATION).agg(*_span())
-        stored = self.series.read_months(self._months_in_reach(changed, label))
-        rows = look_up(stored, spans, [STATION], "inner")
-
-        time, first, last = F.col(TIME), F.col("first"), F.col("last")
-        outward = Window.partitionBy(STATION, time > last).orderBy(F.abs(time - first))
-        margins = rows.where(~time.between(first, last))
-        margins = margins.withColumn("nearness", F.row_number().over(outward))
-        margins = margins.where(F.col("nearness") <= _REACH).drop("nearness")
-        stretch = rows.where(time.between(first, last)).unionByName(margins)
-        marked = stretch.select(*KEY, *self.columns).join(changed, list(KEY), "left")
-
-        with cached(marked.fillna(0, ["changed"])) as needed:
-            redone = add_trailing(Histories.of(needed), [*LIVE_FEATURES, _AFFECTED]).rows()
+        arrived = self.series.read_write(label)
+        with cached(self._loads_around(arrived, label).withColumn("changed", F.lit(0))) as around:
+            loads = arrived.withColumn("changed", F.lit(1)).unionByName(around)
+            histories = Histories.of(loads, prefer=[F.desc(LOAD_ORDER), F.desc("changed")])
+            marked = histories.select(*self.columns, "changed")
+            redone = add_trailing(marked, [*LIVE_FEATURES, _AFFECTED]).rows()
             names = [feature.name for feature in LIVE_FEATURES]
             self.features.upsert(redone.where("affected > 0").select(*KEY, *names), label)
 
     def result(self) -> DataFrame:
         return self.features.read()
 
+    def _loads_around(self, arrived: DataFrame, label: str) -> DataFrame:
+        """Each station's earlier loads, from ``_REACH`` rows before a batch to as many after."""
+        stored = self.series.read_all_before(label, self._months_in_reach(arrived, label))
+        if stored is None:
+            return arrived.limit(0)
+        rows = look_up(stored, arrived.groupBy(STATION).agg(*_span()), [STATION], "inner")
+
+        time, first, last = F.col(TIME), F.col("first"), F.col("last")
+        outward = Window.partitionBy(STATION, time > last).orderBy(F.abs(time - first))
+        margins = rows.where(~time.between(first, last))
+        margins = margins.withColumn("nearness", F.dense_rank().over(outward))
+        margins = margins.where(F.col("nearness") <= _REACH).drop("nearness")
+        return rows.where(time.between(first, last)).unionByName(margins).select(arrived.columns)
+
     def _months_in_reach(self, changed: DataFrame, label: str) -> list[int]:
         """Recount the months that a batch touched, and find those that its frames can reach."""
         time, month, key = F.col(TIME), month_number(TIME).alias("month"), self.month_sizes.key

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from airshed.errors import NoModelError
 from airshed.models.scoring import ModelSet, label_estimates
 from airshed.plans import inputs, streams_sql
+from airshed.sources import folders
 from airshed.sources.payloads import AIR, WEATHER
 from airshed.sources.store import Store
 from airshed.sources.tables import read_stream, table_path
@@ -24,6 +25,7 @@ from tests.support import (
     hour,
     linear_model,
     loads,
+    optimized_plan,
     payload,
     sql_result,
     table,
@@ -202,3 +204,26 @@ def test_each_late_hour_rewrites_only_the_rows_whose_frames_hold_it(store):
         deliver(job, 1, late + loads(first_hour=100, first_id=2001, ozone=[2.0]))
     redone = values(job.features.read_write("batch-1"), "datetime")
     assert redone == [hour(start + step) for start in (-900, 100) for step in range(25)]
+
+
+def test_features_are_written_by_the_tasks_that_derive_them(store, monkeypatch):
+    plans, save = {}, folders.save
+
+    def watched(spark, writer, schema, path):
+        plans[path.rpartition("/")[0]] = optimized_plan(writer._df)
+        save(spark, writer, schema, path)
+
+    monkeypatch.setattr(folders, "save", watched)
+    job = RollingFeatures(store)
+    deliver(job, 0, loads(ozone=[1.0, 3.0]))
+    assert values(job.result(), "ozone_roll_24h") == [1, 2]
+    assert "Rebalance" not in plans[job.features.path].split("MapInArrow")[0]
+
+
+def test_reloaded_hours_count_once_in_a_frame_and_an_older_load_changes_nothing(store):
+    job = RollingFeatures(store)
+    deliver(job, 0, loads(first_id=100, ozone=[1.0] * 30))
+    deliver(job, 1, loads(first_hour=10, first_id=200, ozone=[2.0] * 20))
+    deliver(job, 2, loads(first_hour=29, ozone=[9.0, 5.0]))
+    assert values(job.result(), "ozone_lag_24h")[-1] == 1
+    assert values(job.result(), "ozone_change_1h")[-2:] == [0, 3]
