@@ -14,6 +14,7 @@ from airshed.errors import LayoutError, NoDataError
 from airshed.operators.joins import look_up
 from airshed.operators.ranking import keep_last
 from airshed.schema import STATION, TIME
+from airshed.session import materialize
 from airshed.sources import folders
 
 _BATCH, _PERIOD, _BUCKET = "batch", "period", "station_bucket"
@@ -118,7 +119,8 @@ class KeyedTable:
         """All stored rows of some stations, losers too, for callers that shuffle them anyway.
 
         Only their buckets are opened. The ids of a few stations also reach the scan, which then
-        skips what lies outside them in the sorted files.
+        skips what lies outside them in the sorted files. More ids are stored first: going by the
+        table they were picked from, Spark would shuffle all stations' rows to meet them.
         """
         rows = self._scan(self._live())
         if _BUCKET in self._partitions:
@@ -127,7 +129,7 @@ class KeyedTable:
         rows = rows.drop(_BATCH, *self._partitions)
         ids = [station for (station,) in stations.select(STATION).take(_MAX_PUSHED_STATIONS + 1)]
         if len(ids) > _MAX_PUSHED_STATIONS:
-            return look_up(rows, stations.select(STATION), [STATION], "left_semi")
+            return look_up(rows, materialize(stations.select(STATION)), [STATION], "left_semi")
         return rows.where(F.col(STATION).isin(ids))
 
     def read_before(self, label: str, months: Collection[int] | None = None) -> DataFrame | None:
