@@ -107,3 +107,13 @@ def test_a_forecast_counts_only_with_valid_times_and_equally_long_lists(spark):
     landed = [{"forecast_id": number, "hourly": hourly} for number, hourly in enumerate(variants)]
     decoded = decode_forecasts(table(spark, "forecast_payloads", landed * 2))
     assert values(decoded, "provider_aqi", "forecast_id", "hour_position") == [5, None]
+
+
+@pytest.mark.parametrize("hours", [[0, 1, 2], [2, 0, 1], [0, 1, 1]])
+def test_equal_lists_of_times_give_every_pairing_of_equal_hours(spark, hours):
+    weather, air = body(WEATHER, hours, rain=[0, 1, 2]), body(AIR, hours, ozone=[0, 1, 2])
+    both = parsed(spark, [payload(1, weather)], [payload(1, air)])
+    combined = feeds.combine_feeds(*split_feeds(both))
+    found = combined.select("weather_position", "air_position", "rain", "ozone").collect()
+    pairs = [(w, a) for w in range(3) for a in range(3) if hours[w] == hours[a]]
+    assert sorted(found) == [pair * 2 for pair in pairs]

@@ -22,6 +22,7 @@ from tests.support import (
     NAN,
     assert_same_rows,
     body,
+    feeds,
     hour,
     linear_model,
     loads,
@@ -227,3 +228,21 @@ def test_reloaded_hours_count_once_in_a_frame_and_an_older_load_changes_nothing(
     deliver(job, 2, loads(first_hour=29, ozone=[9.0, 5.0]))
     assert values(job.result(), "ozone_lag_24h")[-1] == 1
     assert values(job.result(), "ozone_change_1h")[-2:] == [0, 3]
+
+
+def test_answers_are_shuffled_once_to_drop_repeats_and_find_those_that_wait(
+    spark, store, monkeypatch
+):
+    job, plans = PayloadIngest(store), []
+    replace = job.waiting.replace
+
+    def watched(rows, label):
+        plans.append(optimized_plan(rows))
+        replace(rows, label)
+
+    monkeypatch.setattr(job.waiting, "replace", watched)
+    weather, air = feeds(spark, (1, "incremental", [0, 1], 7))
+    job.update(job.prepare(weather, air.limit(0)), "first")
+    job.update(job.prepare(weather, air), "second")
+    assert values(job.result(), "us_aqi") == [7, 7]
+    assert not any("Window" in plan.split("InMemoryRelation")[0] for plan in plans)
