@@ -123,3 +123,15 @@ def test_a_partition_sends_each_node_one_parcel_and_not_one_per_block(
     with training_set(spark, 10.0 * (inputs[:, 0] > 20), x=inputs[:, 0]) as data:
         assert SMALL.fit(data).model.predict(np.array([[20.0], [21.0]])).tolist() == [0, 10]
     assert parcels == [2 * SMALL.trees]
+
+
+def test_rows_are_binned_once_however_many_passes_grow_the_trees(spark, data):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(block):
+        rows_read.add(len(block))
+        return block
+
+    replace(SMALL, task_rows=100).fit(replace(data, blocks=data.blocks.view(counted)))
+    # One pass finds the thresholds, and one applies them.
+    assert rows_read.value == 2 * data.blocks.row_count
