@@ -1,7 +1,9 @@
 from dataclasses import replace
+from threading import Barrier
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from airshed import session
 from airshed.errors import AirshedError
@@ -135,3 +137,34 @@ def test_rows_are_binned_once_however_many_passes_grow_the_trees(spark, data):
     replace(SMALL, task_rows=100).fit(replace(data, blocks=data.blocks.view(counted)))
     # One pass finds the thresholds, and one applies them.
     assert rows_read.value == 2 * data.blocks.row_count
+
+
+def test_small_shards_share_a_task_and_give_the_same_trees(spark, monkeypatch):
+    tasks, finish = [], forest_module.map_each_group
+
+    def watched(rows, *arguments):
+        tasks.append(rows.rdd.getNumPartitions())
+        return finish(rows, *arguments)
+
+    monkeypatch.setattr(forest_module, "map_each_group", watched)
+    forests, (a, b) = [], np.random.default_rng(2).integers(0, 40, (2, 5000)).astype(float)
+    with training_set(spark, a * b, a=a, b=b) as data:
+        for cores in (1, 64):
+            monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+            forests.append(replace(SMALL, task_rows=1000).fit(data).model.regressor)
+    assert tasks == [1, 3]
+    for part in ("roots", "feature", "value", "step"):
+        np.testing.assert_array_equal(*(getattr(forest, part) for forest in forests))
+
+
+def test_a_wave_does_not_wait_for_the_one_before_it(data, monkeypatch):
+    together, finish = Barrier(3, timeout=30), forest_module.map_each_group
+
+    def met(*arguments):
+        together.wait()
+        return finish(*arguments)
+
+    monkeypatch.setattr(forest_module, "_WAVE_TREES", 2)
+    monkeypatch.setattr(forest_module, "_WAVE_ROWS", 0)
+    monkeypatch.setattr(forest_module, "map_each_group", met)
+    assert len(SMALL.fit(data).model.regressor.roots) == SMALL.trees
