@@ -9,8 +9,14 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from airshed.operators import trailing
 from airshed.operators.batches import map_groups
-from airshed.operators.features import change_features, lag_features
+from airshed.operators.features import (
+    change_features,
+    engineer_features,
+    engineered_columns,
+    lag_features,
+)
 from airshed.operators.histories import SEGMENT_KEY, Histories
 from airshed.operators.ranking import SEGMENT_ROWS_SETTING
 from airshed.operators.trailing import Trail, Trailing, add_trailing, fill_gaps, newest_filled
@@ -198,3 +204,29 @@ def test_tasks_grow_with_the_rows_and_still_share_one_shuffle(spark, monkeypatch
     assert final_plan(filled).count("Exchange") == 1
     assert filled.rdd.getNumPartitions() == 13
     assert_same_rows(filled, expected)
+
+
+@settings(deadline=None, database=None)
+@given(
+    st.lists(st.lists(st.none() | st.integers(-9, 9), min_size=1), min_size=1, max_size=5),
+    st.integers(0, 11),
+    st.none() | st.integers(1, 3),
+)
+def test_gaps_in_any_slice_of_a_batch_are_filled_within_their_group(groups, skipped, newest):
+    readings = [7] * skipped + [reading for group in groups for reading in group]
+    batch = pa.record_batch({kind: pa.array(readings, kind) for kind in ("double", "int64")})
+    starts = np.cumsum([0, *map(len, groups[:-1])])
+    parts = [pd.Series(group, dtype=float).ffill().bfill() for group in groups]
+    kept = np.concatenate([part.tail(newest or len(part)) for part in parts])
+    expected = [None if np.isnan(value) else value for value in kept]
+    for column in trailing._fill(batch[skipped:], starts, newest).columns:
+        assert column.to_pylist() == expected
+
+
+def test_engineered_rows_leave_their_task_in_order_and_are_not_copied_again(spark):
+    rows = table(spark, "observations", loads(1, ozone=[1.0, None, 3.0]))
+    histories = Histories.current(rows)
+    engineered = engineer_features(histories)
+    assert engineered.columns == engineered_columns(histories.columns)
+    assert "Project" not in final_plan(engineered).partition("MapInArrow")[0]
+    assert [row.ozone for row in sorted(engineered.collect())] == [1, 1, 3]
